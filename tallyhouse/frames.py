@@ -26,9 +26,9 @@ def aliased(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """Stack tables by column name, keeping repeated rows. ``allow_missing`` fills gaps with null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allow_missing), frames)
 
 
 def rows_from(records: Iterable[Mapping[str, object]]) -> Column:

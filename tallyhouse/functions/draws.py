@@ -81,12 +81,13 @@ class Draws:
 
     def normal(self, mean: float = 0.0, deviation: float | Column = 1.0) -> Column:
         """A normal draw, by the Box-Muller transform."""
-        radius = F.sqrt(F.log(self["radius"].unit()) * -2.0)
+        radius = F.sqrt(self["radius"].exponential(2.0))
         return radius * F.cos(self["angle"].unit() * math.tau) * deviation + mean
 
     def exponential(self, mean: float = 1.0) -> Column:
         """An exponential draw. As weights, such draws give flat Dirichlet shares."""
-        return F.log(self.unit()) * -mean
+        # Spark takes any logarithm for nullable, and would add null checks to all that follows.
+        return F.coalesce(F.log(self.unit()), F.lit(0.0)) * -mean
 
     def pareto(self, shape: float) -> Column:
         """A Pareto draw of at least 1. As weights, such draws give a few very heavy keys."""

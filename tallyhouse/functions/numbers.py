@@ -10,16 +10,25 @@ from tallyhouse.frames import ColumnOrName, as_column
 _DECIMAL_NUMBER = r"\A *+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+ *+\z"
 
 
+def is_finite(column: ColumnOrName) -> Column:
+    """False for NaN, which Spark orders above infinity, and for both infinities.
+
+    Unlike a test of the absolute value, two comparisons can be pushed down to a Parquet scan, and
+    they make Spark compute a costly operand only once.
+    """
+    value = as_column(column)
+    return (value > -math.inf) & (value < math.inf)
+
+
 def finite(column: ColumnOrName) -> Column:
-    """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
+    """The value, or null if it is NaN or infinite."""
     value = as_column(column)
-    return F.when(F.abs(value) < math.inf, value)
+    return F.when(is_finite(value), value)
 
 
 def finite_or(column: ColumnOrName, default: float) -> Column:
     """The value, or ``default`` if it is null, NaN or infinite."""
-    value = as_column(column)
-    return F.when(F.abs(value) < math.inf, value).otherwise(default)
+    return finite(column).otherwise(default)
 
 
 def parse_decimal(column: ColumnOrName) -> Column:
@@ -29,7 +38,8 @@ def parse_decimal(column: ColumnOrName) -> Column:
     turns a negative zero into the plain one.
     """
     text = as_column(column)
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")) + 0.0)
+    value = text.try_cast("double")
+    return F.when(is_finite(value) & text.rlike(_DECIMAL_NUMBER), value + 0.0)
 
 
 def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

@@ -15,9 +15,8 @@ from tallyhouse.functions.numbers import round_clip, threshold_flag
 from tallyhouse.metrics.suites import dual_target_metrics, probability_metrics, ranking_metrics, rare_event_metrics
 from tallyhouse.models.linear import fit_linear, fit_logistic
 from tallyhouse.models.preparation import balanced_weight, class_weights
-from tallyhouse.models.trees import fit_forest_classifier
+from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings, fit_forest_classifier
 from tallyhouse.operators import profiling
-from tallyhouse.operators.splits import EVAL
 from tallyhouse.plans.features import coded_transactions
 from tallyhouse.plans.fraud_model import FraudModel
 from tallyhouse.plans.quality import foreign_keys_among, repeats_in
@@ -27,7 +26,7 @@ from tallyhouse.session import run_concurrently
 from tallyhouse.sources.outputs import new_run, publish_tables, write_tables
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.tasks import ADOPTION, CASHFLOW, FRAUD, LOAN_DEFAULT, Task
+from tallyhouse.tasks import ADOPTION, CASHFLOW, EVAL, FRAUD, LOAN_DEFAULT, Task
 
 Tables = Mapping[str, DataFrame]
 
@@ -48,13 +47,16 @@ def adoption_baseline(spark: SparkSession, input_dir: str, output_dir: str | Non
     return _run(spark, input_dir, output_dir, ["bank_customers", "products", "digital_activity"], inspect, predict)
 
 
-def fraud_baseline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def fraud_baseline(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """Each unlabelled transaction's probability of fraud, from a class-balanced random forest."""
 
     def predict() -> Tables:
         rows, codebook = coded_transactions(spark, input_dir)
-        predicted = FraudModel.fit(rows, codebook).forest.predict(rows, "prediction")
-        return _fraud_results(spark, input_dir, materialize(predicted.select("transaction_id", "is_fraud", "prediction")))
+        rows = materialize(rows)
+        predicted = FraudModel.fit(rows, codebook, forest).forest.predict(rows, "prediction")
+        return _fraud_results(materialize(predicted.select("transaction_id", "is_fraud", "prediction")), input_dir)
 
     def inspect(tables: Tables) -> Tables:
         to_predict = tables["card_transactions"].where(F.col("is_fraud").isNull())
@@ -80,21 +82,24 @@ def loan_default_baseline(spark: SparkSession, input_dir: str, output_dir: str |
         delays = tables["payment_history"].select("days_delinquent")
         return {"days_late": profiling.describe_numeric({"payment_history": delays})}
 
-    days = round_clip("prediction", 0, _EARLIEST_DEFAULT_DAYS, _LATEST_DEFAULT_DAYS)
+    days = round_clip("prediction", 0, _EARLIEST_DEFAULT_DAYS, _LATEST_DEFAULT_DAYS).cast("int")
     predict = partial(_predict_dual, spark, input_dir, LOAN_DEFAULT, days)
-    return _run(spark, input_dir, output_dir, ["loans", "bank_customers", "payment_history"], inspect, predict)
+    written = _run(spark, input_dir, output_dir, ["loans", "bank_customers", "payment_history"], inspect, predict)
+    return written.withColumn(LOAN_DEFAULT.prediction_column, F.col(LOAN_DEFAULT.prediction_column).cast("double"))
 
 
-def fraud_history_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def fraud_history_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """Fraud probabilities from a balanced forest that also sees the time and the customer's history.
 
     Returns the history features beside each probability. The run holds no audit of the raw tables.
     """
     rows = materialize(fraud_history_features(spark, input_dir))
     train = rows.dropna(subset="is_fraud")
-    forest = fit_forest_classifier(train, HISTORY_MODEL_FEATURES, "is_fraud", balanced_weight(train, "is_fraud"))
-    predicted = materialize(forest.predict(rows.where(F.col("is_fraud").isNull()), "prediction"))
-    publish_tables(spark, _fraud_results(spark, input_dir, predicted), output_dir)
+    model = fit_forest_classifier(train, HISTORY_MODEL_FEATURES, "is_fraud", balanced_weight(train, "is_fraud"), forest)
+    predicted = materialize(model.predict(rows.where(F.col("is_fraud").isNull()), "prediction"))
+    publish_tables(spark, _fraud_results(predicted, input_dir), output_dir)
     return predicted.select("transaction_id", *HISTORY_FEATURES, F.col("prediction").alias(FRAUD.prediction_column))
 
 
@@ -117,9 +122,7 @@ def _run(
 
         parts = {"model": predict, "audit": partial(_audit, tables), "details": partial(inspect, tables)}
         outputs = run_concurrently(spark, {name: partial(written, build) for name, build in parts.items()})
-    predictions = outputs["model"]["predictions"]
-    # Whole amounts are integers in the file, but every job returns its prediction as a double.
-    return predictions.withColumn(predictions.columns[1], predictions[1].cast("double"))
+    return outputs["model"]["predictions"]
 
 
 def _audit(tables: Tables) -> Tables:
@@ -144,8 +147,8 @@ def _predict_dual(spark: SparkSession, input_dir: str, task: Task, final_amount:
     return _results(task, _held_out(scored), scored, dual_target_metrics(scored, ["split"]).join(areas, "split"))
 
 
-def _fraud_results(spark: SparkSession, input_dir: str, predicted: DataFrame) -> Tables:
-    scored = label_transactions(predicted, read_table(spark, input_dir, "outcomes"))
+def _fraud_results(predicted: DataFrame, input_dir: str) -> Tables:
+    scored = label_transactions(predicted, read_table(predicted.sparkSession, input_dir, "outcomes"))
     unlabelled = predicted.where(F.col("is_fraud").isNull()).withColumnRenamed("transaction_id", "entity_id")
     return _results(FRAUD, unlabelled, scored, rare_event_metrics(scored, ["split"]))
 
@@ -155,8 +158,6 @@ def _held_out(scored: DataFrame) -> DataFrame:
 
 
 def _results(task: Task, predicted: DataFrame, scored: DataFrame, metrics: DataFrame) -> Tables:
-    if task.whole_amounts:
-        predicted = predicted.withColumn("prediction", F.col("prediction").cast("long"))
     return {
         "predictions": predicted.select(*[F.col(field).alias(name) for field, name in task.prediction_fields.items()]),
         "metrics": metrics,

@@ -18,7 +18,7 @@ from tallyhouse.sources.outputs import new_run, publish_tables
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import entities, read_table
 from tallyhouse.synthetic.faults import Damage, make_messy
-from tallyhouse.tasks import ADOPTION, CASHFLOW, LOAN_DEFAULT, Task
+from tallyhouse.tasks import ADOPTION, CASHFLOW, EVAL, LOAN_DEFAULT, TRAIN, Task
 
 DamageByTable = Mapping[str, Damage]
 
@@ -150,7 +150,7 @@ def fraud_holdout_bundle(
     labelled = read_table(spark, input_dir, "card_transactions").dropna(subset="is_fraud")
     draws = Draws("transaction_id", seed)["split"]
     rows = splits.split_rows(_source(labelled, "card_transactions"), draws, TRAIN_SHARE)
-    train, held_out = (rows.where(F.col("split") == side).drop("split") for side in (splits.TRAIN, splits.EVAL))
+    train, held_out = (rows.where(F.col("split") == side).drop("split") for side in (TRAIN, EVAL))
 
     parents = parent_ids(spark, input_dir, "card_transactions")
     messy = partial(make_messy, damage=damage["card_transactions"], seed=seed, parent_ids=parents)
@@ -170,10 +170,11 @@ def split_by_entity(
 
     Writes ``train``, ``eval`` and ``answer_key``, and returns every entity with its ``new_split``.
     """
-    known = read_table(spark, input_dir, "outcomes").where(F.col("split") == splits.TRAIN).drop("split")
+    known = read_table(spark, input_dir, "outcomes").where(F.col("split") == TRAIN).drop("split")
     draws = Draws("entity_id", seed)["split"]
     labels = materialize(splits.split_within_groups(known, ["task"], draws, EVAL_SHARE, "new_split"))
-    publish_tables(spark, splits.label_files(labels, ["entity_id", "task"], ["flag", "amount"], "new_split"), output_dir)
+    files = splits.label_files(labels, ["entity_id", "task"], ["flag", "amount"], "new_split")
+    publish_tables(spark, files, output_dir)
     return labels.select("entity_id", "task", "new_split", "flag", "amount")
 
 

@@ -2,33 +2,62 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.models.comparison import compare_models
+from tallyhouse.models.examples import Examples
+from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings
 from tallyhouse.plans.training import task_examples
 from tallyhouse.sources.outputs import publish_tables
+from tallyhouse.sources.tables import read_entities
+from tallyhouse.synthetic.recipes import signal_examples
 from tallyhouse.tasks import ADOPTION, CASHFLOW, FRAUD, LOAN_DEFAULT, Task
 
 
-def compare_adoption_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_adoption_models(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """Logistic regression against a forest on ROC area and the precision of a call list."""
-    return _compare(spark, input_dir, output_dir, ADOPTION)
+    return _report(task_examples(spark, input_dir, ADOPTION), ADOPTION, forest, output_dir)
 
 
-def compare_fraud_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_fraud_models(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """Logistic regression against a forest on the metrics for rare events."""
-    return _compare(spark, input_dir, output_dir, FRAUD)
+    return _report(task_examples(spark, input_dir, FRAUD), FRAUD, forest, output_dir)
 
 
-def compare_cashflow_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_cashflow_models(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """Linear models against forests on the amount of a shortfall and on whether there is one."""
-    return _compare(spark, input_dir, output_dir, CASHFLOW)
+    return _report(task_examples(spark, input_dir, CASHFLOW), CASHFLOW, forest, output_dir)
 
 
-def compare_loan_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_loan_models(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """Linear models against forests on the days to a default and on whether there is one."""
-    return _compare(spark, input_dir, output_dir, LOAN_DEFAULT)
+    return _report(task_examples(spark, input_dir, LOAN_DEFAULT), LOAN_DEFAULT, forest, output_dir)
 
 
-def _compare(spark: SparkSession, input_dir: str, output_dir: str | None, task: Task) -> DataFrame:
-    report = compare_models(task_examples(spark, input_dir, task), task.kind)
-    publish_tables(spark, {"benchmark": report}, output_dir)
+def compare_signal_models(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = DEFAULT_FOREST,
+    task: Task = ADOPTION,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """A task's benchmark on a clean generated signal, with one example for each of its entities.
+
+    This shows what models can reach before any fault is planted, which calibrates an exercise.
+    """
+    ids = read_entities(spark, input_dir, task.entity_table)
+    return _report(signal_examples(ids, task, seed), task, forest, output_dir)
+
+
+def _report(examples: Examples, task: Task, forest: ForestSettings, output_dir: str | None) -> DataFrame:
+    report = compare_models(examples, task.kind, forest)
+    publish_tables(report.sparkSession, {"benchmark": report}, output_dir)
     return report

@@ -2,4 +2,5 @@
 
 Scored rows hold a ``prediction`` and the true ``flag``, of which 1 is positive. Rows of dual-target
 tasks also hold the true ``amount`` and a ``predicted_flag``. The columns ``by`` tell the sets apart.
+Rows whose prediction is null are ignored.
 """

@@ -22,22 +22,20 @@ def class_counts() -> list[Column]:
     return [F.count_if(is_positive).alias("pos"), F.count_if(~is_positive).alias("neg")]
 
 
-def cumulative_confusion(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def cumulative_confusion(scored: DataFrame, by: Sequence[str], mark_corners: bool = False) -> DataFrame:
     """One row per set and distinct score, the ``threshold``, numbered by ``point`` from the top.
 
     ``pos`` and ``neg`` count the rows at that score, ``tp`` and ``fp`` those at or above it, and
-    ``tp_total`` and ``fp_total`` those of the whole set. ``is_corner`` is false for an inner point
-    whose step equals the next one, which the ROC curve can do without.
+    ``tp_total`` and ``fp_total`` those of the whole set. The functions that speak of corners need
+    ``mark_corners``: ``is_corner`` is then false for an inner point whose step equals the next one.
     """
-    counts = materialize(scored.groupBy(*by, F.col("prediction").alias("threshold")).agg(*class_counts()))
-    points = (
-        order_groups(counts, by, [-F.col("threshold")])
-        .running_totals({"tp": F.col("pos"), "fp": F.col("neg"), "point": F.lit(1)})
-        .with_next("_next", ["pos", "neg"])
-        .rows
-    )
+    counts = scored.groupBy(*by, F.col("prediction").alias("threshold")).agg(*class_counts())
+    ordered = order_groups(materialize(counts).dropna(subset="threshold"), by, [-F.col("threshold")])
+    points = ordered.running_totals({"tp": F.col("pos"), "fp": F.col("neg"), "point": F.lit(1)})
+    if not mark_corners:
+        return points.rows
     is_corner = (F.col("point") == 1) | ~F.col("_next").eqNullSafe(F.struct("pos", "neg"))
-    return points.withColumn("is_corner", is_corner).drop("_next", "point_total")
+    return points.with_next("_next", ["pos", "neg"]).rows.withColumn("is_corner", is_corner).drop("_next")
 
 
 def roc_auc() -> Column:

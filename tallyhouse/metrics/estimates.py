@@ -29,7 +29,7 @@ def estimate_curve_areas(
     cells = scored.groupBy(*by, _cell(score).alias("cell")).agg(
         *class_counts(), (F.min(score) < F.max(score)).alias("is_mixed")
     )
-    ordered = order_groups(materialize(cells), by, [-F.col("cell")])
+    ordered = order_groups(materialize(cells).dropna(subset="cell"), by, [-F.col("cell")])
     confusion = ordered.running_totals({"tp": F.col("pos"), "fp": F.col("neg")}).rows
     is_close = (_roc_error_bound() <= roc_error) & (_pr_error_bound() <= pr_error)
     estimates = materialize(confusion.groupBy(*by).agg(*_areas(), is_close.alias("is_close")))

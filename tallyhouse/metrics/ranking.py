@@ -16,7 +16,7 @@ def running_precision(scored: DataFrame, by: Sequence[str], k: int) -> DataFrame
     mean precision at those positives.
     """
     rows = scored.select(*by, "entity_id", "prediction", "flag")
-    top = top_k(rows, by, [F.desc("prediction"), "entity_id"], k, "list_rank")
+    top = top_k(rows, by, [F.desc("prediction"), "entity_id"], k, "list_rank").dropna(subset="prediction")
     so_far = Window.partitionBy(*by).orderBy("list_rank").rowsBetween(Window.unboundedPreceding, 0)
     is_hit = F.col("flag") == 1
     return (

@@ -39,7 +39,7 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def rare_event_metrics(scored: DataFrame, by: Sequence[str], flag_at_cutoff: bool = True) -> DataFrame:
     """Precision-recall area, F1 at the decision cutoff, and recall at 5% false positives."""
-    return cumulative_confusion(scored, by).groupBy(*by).agg(
+    return cumulative_confusion(scored, by, mark_corners=True).groupBy(*by).agg(
         pr_auc().alias("auc_pr"),
         _f1_at_cutoff(flag_at_cutoff),
         recall_at_fpr(_FALSE_POSITIVE_LIMIT).alias("recall_at_5fpr"),

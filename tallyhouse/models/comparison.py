@@ -19,10 +19,9 @@ from tallyhouse.models.trees import (
     fit_forest_classifier,
     fit_forest_regressor,
 )
-from tallyhouse.operators.splits import EVAL, TRAIN
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.tasks import TaskKind
+from tallyhouse.tasks import EVAL, TRAIN, TaskKind
 
 _REPORT_SCHEMA = "model STRING, metric STRING, value DOUBLE, n_train BIGINT, n_eval BIGINT, positive_rate DOUBLE"
 
@@ -62,9 +61,10 @@ def _contests(examples: Examples, kind: TaskKind, settings: ForestSettings) -> l
         "linear": partial(fit_linear, *data, "amount"),
         "forest_regressor": partial(fit_forest_regressor, *data, "amount", settings),
     }
+    classifiers = {"logistic": logistic, "forest_classifier": forest}
     return [
         _Contest(regressors, amount_metrics),
-        _Contest({"logistic": logistic, "forest_classifier": forest}, partial(probability_metrics, flag_at_cutoff=False)),
+        _Contest(classifiers, partial(probability_metrics, flag_at_cutoff=False)),
     ]
 
 

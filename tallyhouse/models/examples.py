@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.preparation import fit_scaler
 from tallyhouse.operators.joins import repeat_rows
-from tallyhouse.operators.splits import EVAL, TRAIN
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.tasks import Task
+from tallyhouse.tasks import EVAL, TRAIN, Task
 
 
 @dataclass(frozen=True)

@@ -15,8 +15,9 @@ from tallyhouse.models.trees import DEFAULT_BOOSTING, BoostingSettings, TreeMode
 from tallyhouse.operators.cleaning import sanitize_features
 from tallyhouse.operators.encoding import rate_codes
 from tallyhouse.operators.profiling import null_counts
-from tallyhouse.operators.splits import EVAL, TEST, TRAIN, split_three_way
+from tallyhouse.operators.splits import split_three_way
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.tasks import EVAL, TEST, TRAIN
 
 _MISSING_NUMBER = -1
 
@@ -72,7 +73,7 @@ def fit_probe(table: LabelledTable, settings: BoostingSettings = DEFAULT_BOOSTIN
 def learnability_report(table: LabelledTable, settings: BoostingSettings = DEFAULT_BOOSTING) -> dict[str, DataFrame]:
     """The tables ``summary``, ``features``, ``performance``, ``thresholds`` and ``feature_ranking``."""
     spark, probe = table.rows.sparkSession, fit_probe(table, settings)
-    confusion = cumulative_confusion(probe.model.predict(probe.rows, "prediction"), ["split"])
+    confusion = cumulative_confusion(probe.model.predict(probe.rows, "prediction"), ["split"], mark_corners=True)
     measured = confusion.groupBy("split").agg(F.sum(F.col("pos") + F.col("neg")), F.sum("pos"), roc_auc())
     splits = {name: (0, 0, None) for name in (TRAIN, EVAL, TEST)} | {row[0]: row[1:] for row in measured.collect()}
     n_rows, n_positive, _ = zip(*splits.values(), strict=True)

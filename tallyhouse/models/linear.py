@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import ColumnOrName
-from tallyhouse.functions.numbers import finite
+from tallyhouse.functions.numbers import is_finite
 from tallyhouse.models.preparation import (
     FEATURES,
     LABEL,
@@ -73,7 +73,7 @@ def fit_linear(train: DataFrame, features: Sequence[str], target: str) -> Linear
     pseudo-inverse gives the smallest weights where features are collinear, such as two rates that
     sum to 1. MLlib's solvers would return an arbitrary one of the best fits.
     """
-    rows = assembler([*features, target]).transform(train.where(finite(target).isNotNull()))
+    rows = assembler([*features, target]).transform(train.where(is_finite(target)))
     moments = Summarizer.metrics("mean", "std").summary(F.col(FEATURES))
     if rows.isEmpty():
         raise ValueError("There are no training rows to fit on.")

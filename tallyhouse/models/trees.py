@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import ColumnOrName
 from tallyhouse.functions.draws import DEFAULT_SEED
-from tallyhouse.functions.numbers import finite
+from tallyhouse.functions.numbers import is_finite
 from tallyhouse.models.preparation import (
     FEATURES,
     LABEL,
@@ -31,7 +31,7 @@ class ForestSettings:
     """The shape of a forest. MLlib grows all trees a level per pass, so depth sets the cost."""
 
     trees: int = 100
-    max_depth: int = 8
+    max_depth: int = 6
     min_leaf_rows: int = 5
     max_bins: int = 32
     seed: int = DEFAULT_SEED
@@ -122,7 +122,7 @@ def fit_forest_regressor(
 ) -> TreeModel:
     """A forest for an amount, on the rows where that is finite. Each split tries all features."""
     forest = RandomForestRegressor(featureSubsetStrategy="all", **settings.parameters())
-    return _fit(forest, train.where(finite(target).isNotNull()), features, [F.col(target).alias(LABEL)])
+    return _fit(forest, train.where(is_finite(target)), features, [F.col(target).alias(LABEL)])
 
 
 def fit_boosted_classifier(

@@ -51,7 +51,7 @@ def label_codes(df: DataFrame, columns: Sequence[str]) -> Codebook:
 
     To give training and evaluation rows one vocabulary, pass them together.
     """
-    vocabulary = df.select(_stack(columns)).distinct()
+    vocabulary = df.select(*columns).distinct().select(_stack(columns)).distinct()
     few = _if_few(vocabulary)
     if few is None:
         ranked = ordinal_rank(materialize(vocabulary), ["column_name"], ["value"], "rank")

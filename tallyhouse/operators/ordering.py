@@ -18,6 +18,7 @@ from tallyhouse.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_for_
 from tallyhouse.session import hot_group_rows, max_slices
 
 _SLICE = "_slice"
+_COMPUTED_KEY = "_sort_key"
 _TOP_K_FAN_IN = 256
 
 
@@ -31,13 +32,13 @@ class OrderedGroups:
 
     _rows: DataFrame
     _by: Sequence[str]
-    _order: Sequence[Column]
+    _order: Sequence[str]
     _rows_of_cut_groups: DataFrame | None
 
     @property
     def rows(self) -> DataFrame:
         """The table with all columns added so far."""
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_SLICE, *[name for name in self._order if name.startswith(_COMPUTED_KEY)])
 
     def running_totals(self, sums: Mapping[str, Column]) -> "OrderedGroups":
         """Add each sum of non-null values up to this row, and as ``<name>_total`` over the group."""
@@ -101,7 +102,9 @@ def order_groups(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
     ``order`` is ascending with nulls first (negate a number to descend) and must tell the rows of a
     group apart. The cuts come from a sample of bounded size and affect balance, never results.
     """
-    spark, order = df.sparkSession, [as_column(column) for column in order]
+    # Windows share a sort only if they order by the same columns, so expressions become columns.
+    keys = {key if isinstance(key, str) else f"{_COMPUTED_KEY}{n}": as_column(key) for n, key in enumerate(order)}
+    spark, df, order = df.sparkSession, df.withColumns(keys), list(keys)
     uncut = OrderedGroups(df.withColumn(_SLICE, F.lit(0)), by, order, None)
     n_rows = df.count()
     if n_rows < 2 * hot_group_rows(spark):
@@ -120,7 +123,7 @@ def order_groups(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
     listed = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
     cut_places = F.sort_array(F.from_json(listed, ArrayType(places.schema["place"].dataType)))
     is_cut = group.isin(sorted({cut.hash for cut in cuts}))
-    rows = df.withColumn(_SLICE, F.when(is_cut, _count_below(cut_places, len(cuts), place)).otherwise(0))
+    rows = _with_slice(df, F.when(is_cut, place), cut_places, len(cuts))
     return OrderedGroups(rows, by, order, rows.where(is_cut))
 
 
@@ -148,15 +151,17 @@ def top_k(
     return leading(leading(batched, *by, "_batch").drop("_batch"), *by)
 
 
-def _sort_key(columns: Sequence[Column]) -> Column:
-    return F.struct(*[column.alias(f"k{n}") for n, column in enumerate(columns)])
+def _sort_key(columns: Sequence[ColumnOrName]) -> Column:
+    return F.struct(*[as_column(column).alias(f"k{n}") for n, column in enumerate(columns)])
 
 
-def _count_below(sorted_array: Column, size: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are smaller than the value."""
+def _with_slice(df: DataFrame, place: Column, cuts: Column, n_cuts: int) -> DataFrame:
+    """Add the number of cuts before each row's place, or 0 for a null place, by binary search.
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_array, found + step - 1) < value, found + step).otherwise(found)
-
-    steps = [1 << power for power in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    Each step is a projection, because a loop over a higher-order function would not be compiled.
+    """
+    rows, found = df.withColumns({"_place": place, _SLICE: F.lit(0)}), F.col(_SLICE)
+    for power in reversed(range(n_cuts.bit_length())):
+        further = found + (1 << power)
+        rows = rows.withColumn(_SLICE, F.when(F.get(cuts, further - 1) < F.col("_place"), further).otherwise(found))
+    return rows.drop("_place")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import ColumnOrName, as_column, rows_from, small_table, union_all
-from tallyhouse.functions.numbers import finite
+from tallyhouse.functions.numbers import finite, is_finite
 from tallyhouse.operators.ordering import ordinal_rank
 
 _CELLS_PER_DOUBLING = 64
@@ -141,7 +141,7 @@ def _stacked(sources: ColumnsOfTables) -> tuple[DataFrame, int]:
         stacked = df.select(F.posexplode(cells).alias("series", "value"))
         parts.append(stacked.withColumn("series", F.col("series") + n_series))
         n_series += len(columns)
-    return union_all(parts).where(F.abs("value") < math.inf), n_series
+    return union_all(parts).where(is_finite("value")), n_series
 
 
 def _histograms(values: DataFrame, search: Column, cell: Sequence[Column]) -> dict[int, pd.DataFrame]:

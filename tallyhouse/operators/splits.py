@@ -11,8 +11,7 @@ from tallyhouse.functions.draws import Draws
 from tallyhouse.operators.ordering import ordinal_rank
 from tallyhouse.operators.random_order import leading_rows
 from tallyhouse.sources.scratch import materialize
-
-TRAIN, EVAL, TEST = "train", "eval", "test"
+from tallyhouse.tasks import EVAL, TEST, TRAIN
 
 
 def split_rows(df: DataFrame, draws: Draws, train_share: float, name: str = "split") -> DataFrame:

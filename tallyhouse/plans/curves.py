@@ -23,12 +23,12 @@ def pr_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def roc_points(spark: SparkSession, folder: str) -> DataFrame:
     """The ROC curve of every prediction set, without the points that it doesn't need."""
-    return curves.roc_curve(_confusion(spark, folder), FILE)
+    return curves.roc_curve(_confusion(spark, folder, mark_corners=True), FILE)
 
 
 def threshold_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each set's cutoff and detection rate at false-positive rates from 1% to 10%."""
-    return curves.cutoffs_by_fpr(_confusion(spark, folder), FILE)
+    return curves.cutoffs_by_fpr(_confusion(spark, folder, mark_corners=True), FILE)
 
 
 def best_f1_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,8 @@ def best_f1_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def recall_at_review_budget(spark: SparkSession, folder: str) -> DataFrame:
     """How much fraud each team catches when analysts can review only 5% of all transactions."""
-    return curves.recall_at_budget(_confusion(spark, folder, [FRAUD]), ["team"], REVIEW_BUDGET)
+    confusion = curves.cumulative_confusion(_scored(spark, folder, [FRAUD]), ["team"])
+    return curves.recall_at_budget(confusion, ["team"], REVIEW_BUDGET)
 
 
 def approx_curve_areas(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,5 +59,5 @@ def _scored(spark: SparkSession, folder: str, tasks: Sequence[Task]) -> DataFram
     return scored_lines(read_table(spark, folder, "submissions"), read_table(spark, folder, "outcomes"), tasks)
 
 
-def _confusion(spark: SparkSession, folder: str, tasks: Sequence[Task] = PROBABILITY_TASKS) -> DataFrame:
-    return curves.cumulative_confusion(_scored(spark, folder, tasks), FILE)
+def _confusion(spark: SparkSession, folder: str, mark_corners: bool = False) -> DataFrame:
+    return curves.cumulative_confusion(_scored(spark, folder, PROBABILITY_TASKS), FILE, mark_corners)

@@ -48,7 +48,8 @@ def plant_duplicates(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
 def plant_orphans(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Transactions of which three in a thousand point to no customer, and as many to no merchant."""
     transactions = read_table(spark, folder, "card_transactions").select("row_no", *_TRANSACTION_IDS)
-    return faults.plant_orphans(transactions, Draws("row_no", seed), parent_ids(spark, folder, "card_transactions"), 0.003)
+    parents = parent_ids(spark, folder, "card_transactions")
+    return faults.plant_orphans(transactions, Draws("row_no", seed), parents, 0.003)
 
 
 def parent_ids(spark: SparkSession, folder: str, name: str) -> dict[str, DataFrame]:

@@ -1,7 +1,6 @@
 """Model-ready feature tables for the four prediction tasks.
 
-Children are rolled up before they are joined, so most joins are one to one. The joined rows are
-stored once, because fitting category codes and applying them both read them.
+Children are rolled up before they are joined, so most joins are one to one.
 """
 
 from collections.abc import Mapping
@@ -15,7 +14,6 @@ from tallyhouse.operators.cleaning import first_per_key, normalize_strings, sani
 from tallyhouse.operators.encoding import Codebook, label_codes
 from tallyhouse.operators.joins import enrich, lookup, repeat_rows
 from tallyhouse.operators.rollups import debt_rollup, holdings_rollup, payment_rollup, period_rollup
-from tallyhouse.operators.splits import EVAL, TRAIN
 from tallyhouse.sources.catalog import (
     ACTIVITY_MEASURES,
     ARRIVAL_ORDER,
@@ -25,6 +23,7 @@ from tallyhouse.sources.catalog import (
 )
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_entities, read_table
+from tallyhouse.tasks import EVAL, TRAIN
 
 FIRST_MONTH, LATEST_MONTH = "2025-10", "2025-12"
 
@@ -39,9 +38,9 @@ _BORROWER_MEASURES = [
     "previous_defaults",
     "months_since_last_inquiry",
 ]
-_PAYMENT_CATEGORIES = ["is_online", "card_present"]
+PAYMENT_CATEGORIES = ["is_online", "card_present"]
 MERCHANT_CATEGORIES = ["merchant_category", "is_international"]
-FRAUD_CATEGORIES = [*_PAYMENT_CATEGORIES, *MERCHANT_CATEGORIES]
+FRAUD_CATEGORIES = [*PAYMENT_CATEGORIES, *MERCHANT_CATEGORIES]
 
 ADOPTION_FEATURES = [
     *_CUSTOMER_MEASURES,
@@ -144,10 +143,12 @@ def coded_transactions(spark: SparkSession, folder: str) -> tuple[DataFrame, Cod
     to_predict = first_per_key(delivered.where(~is_labelled), "transaction_id", ARRIVAL_ORDER)
     kept = delivered.where(is_labelled).unionByName(to_predict)
     dimensions = transaction_dimensions(spark, folder)
-    rows = materialize(enrich_transactions(kept, dimensions, keys_like=delivered).drop(*dimensions))
+    rows = enrich_transactions(kept, dimensions, keys_like=delivered).drop(*dimensions)
+    # Finding the codes reads only a few columns and skips the join to customers, which costs less
+    # than storing all rows first.
     codebook = label_codes(rows, FRAUD_CATEGORIES)
     split = F.when(is_labelled, TRAIN).otherwise(EVAL)
-    return encode_transactions(rows, codebook).withColumn("split", split), codebook
+    return encode_transactions(rows, codebook).drop(*FRAUD_CATEGORIES).withColumn("split", split), codebook
 
 
 def transaction_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -172,7 +173,7 @@ def enrich_transactions(
     ``copies`` is the number of rows that a join to the raw tables would have given.
     """
     counts = ["_customer_rows", "_merchant_rows"]
-    joined = enrich(normalize_strings(transactions, _PAYMENT_CATEGORIES), dimensions, keys_like)
+    joined = enrich(normalize_strings(transactions, PAYMENT_CATEGORIES), dimensions, keys_like)
     filled = joined.fillna(dict.fromkeys(FRAUD_CATEGORIES, UNKNOWN) | dict.fromkeys(counts, 1))
     return filled.withColumn("copies", F.col("_customer_rows") * F.col("_merchant_rows")).drop(*counts)
 
@@ -184,7 +185,10 @@ def encode_transactions(enriched: DataFrame, codebook: Codebook) -> DataFrame:
 
 
 def _model_ready(joined: DataFrame, key: str, features: list[str], codes: Mapping[str, str]) -> DataFrame:
-    """Clean and code the categories in ``codes``, and put 0 for every number still missing."""
+    """Clean and code the categories in ``codes``, and put 0 for every number still missing.
+
+    The joined rows are stored, because both finding the codes and applying them read them.
+    """
     numbers = [name for name in features if name not in codes.values()]
     cleaned = normalize_strings(joined.select(key, *numbers, *codes), codes).fillna(UNKNOWN, list(codes))
     rows = materialize(sanitize_features(cleaned, numbers))

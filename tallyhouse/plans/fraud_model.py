@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.preparation import balanced_weight
-from tallyhouse.models.trees import TreeModel, fit_forest_classifier
+from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings, TreeModel, fit_forest_classifier
 from tallyhouse.operators.encoding import CODEBOOK_SCHEMA, Codebook
 from tallyhouse.plans.features import FRAUD_FEATURES, encode_transactions, enrich_transactions
 from tallyhouse.sources.filesystem import literal_path
@@ -20,11 +20,11 @@ class FraudModel:
     codebook: Codebook
 
     @classmethod
-    def fit(cls, rows: DataFrame, codebook: Codebook) -> "FraudModel":
+    def fit(cls, rows: DataFrame, codebook: Codebook, settings: ForestSettings = DEFAULT_FOREST) -> "FraudModel":
         """Learn from the labelled rows of ``features.coded_transactions``."""
         train = rows.dropna(subset="is_fraud")
         weight = balanced_weight(train, "is_fraud", count="copies")
-        return cls(fit_forest_classifier(train, FRAUD_FEATURES, "is_fraud", weight), codebook)
+        return cls(fit_forest_classifier(train, FRAUD_FEATURES, "is_fraud", weight, settings), codebook)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FraudModel":

@@ -21,10 +21,9 @@ from tallyhouse.sources.tables import read_entities, read_table
 from tallyhouse.synthetic import expansion, keys
 from tallyhouse.synthetic.expansion import Noise
 from tallyhouse.synthetic.pools import Pool, with_identities
-from tallyhouse.synthetic.signal import ClassSignal, LinearSignal, with_class_signal, with_linear_signal
-
-ADOPTION_SIGNAL = ClassSignal(10, 7, class_shares=(0.65, 0.35), separation=0.5, redraw_rate=0.08)
-CASHFLOW_SIGNAL = LinearSignal(12, 6, noise=250.0)
+from tallyhouse.synthetic.recipes import SIGNALS
+from tallyhouse.synthetic.signal import with_class_signal, with_linear_signal
+from tallyhouse.tasks import ADOPTION, CASHFLOW
 
 # The order in which customers take up products, and the kinds of business debt.
 PRODUCT_TIERS = ("checking", "savings", "credit_card", "mortgage", "investment", "auto_loan")
@@ -44,13 +43,13 @@ SECOND_LOAN = {
 def classification_signal(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Ten features and a label of known difficulty for every customer."""
     customers = read_entities(spark, folder, "bank_customers")
-    return with_class_signal(customers, Draws("customer_id", seed), ADOPTION_SIGNAL)
+    return with_class_signal(customers, Draws("customer_id", seed), SIGNALS[ADOPTION])
 
 
 def regression_signal(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Twelve normal features and a noisy target that depends on six of them, for every business."""
     businesses = read_entities(spark, folder, "businesses")
-    return with_linear_signal(businesses, Draws("business_id", seed), CASHFLOW_SIGNAL)
+    return with_linear_signal(businesses, Draws("business_id", seed), SIGNALS[CASHFLOW])
 
 
 def surrogate_ids(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:

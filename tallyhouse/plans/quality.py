@@ -1,6 +1,6 @@
 """Audits of the raw tables, and the treatment of their outliers."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,9 @@ from tallyhouse.models.preparation import class_weights
 from tallyhouse.operators import profiling, quantiles
 from tallyhouse.operators.joins import find_orphans
 from tallyhouse.operators.outliers import Bounds, blank_out_of_range, deviation_bounds
-from tallyhouse.operators.splits import TRAIN
 from tallyhouse.sources.catalog import ARRIVAL_ORDER, TABLES
 from tallyhouse.sources.tables import read_entities, read_table, read_tables
-from tallyhouse.tasks import FRAUD
+from tallyhouse.tasks import FRAUD, TRAIN
 
 CATEGORY_COLUMNS = {
     "products": ["product_type", "status"],
@@ -80,9 +79,9 @@ def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def column_profile(spark: SparkSession, folder: str, names: Iterable[str] = PROFILED_TABLES) -> DataFrame:
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Exact missing and distinct counts per column, and whether each stays within half of the rows."""
-    return profiling.per_table(read_tables(spark, folder, names), profiling.profile_columns)
+    return profiling.per_table(read_tables(spark, folder, PROFILED_TABLES), profiling.profile_columns)
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:

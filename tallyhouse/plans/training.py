@@ -11,12 +11,12 @@ from tallyhouse.models.learnability import LabelledTable, fit_probe
 from tallyhouse.models.linear import fit_linear, fit_logistic
 from tallyhouse.models.preparation import fit_scaler
 from tallyhouse.operators.cleaning import sanitize_features
-from tallyhouse.operators.splits import EVAL, TRAIN
 from tallyhouse.plans import features
 from tallyhouse.scoring.lines import answer_key
 from tallyhouse.sources.catalog import TRANSACTION_MEASURES
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
-from tallyhouse.tasks import ADOPTION, CASHFLOW, FRAUD, LOAN_DEFAULT, Task
+from tallyhouse.tasks import ADOPTION, CASHFLOW, EVAL, FRAUD, LOAN_DEFAULT, TRAIN, Task
 
 _ENTITY_FEATURES = {
     ADOPTION: features.adoption_features,
@@ -30,7 +30,7 @@ def task_examples(spark: SparkSession, folder: str, task: Task) -> Examples:
     outcomes = read_table(spark, folder, "outcomes")
     if task is FRAUD:
         rows, _ = features.coded_transactions(spark, folder)
-        return Examples(label_transactions(rows, outcomes), features.FRAUD_FEATURES, copies="copies")
+        return Examples(label_transactions(materialize(rows), outcomes), features.FRAUD_FEATURES, copies="copies")
     return attach_labels(_ENTITY_FEATURES[task](spark, folder), outcomes, task)
 
 
@@ -49,7 +49,7 @@ def label_transactions(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
 def labelled_deliveries(spark: SparkSession, folder: str) -> LabelledTable:
     """All labelled transaction rows as delivered, with their raw measures and categories."""
     rows = read_table(spark, folder, "card_transactions").dropna(subset="is_fraud")
-    return LabelledTable(rows, Draws("row_no")["split"], "is_fraud", TRANSACTION_MEASURES, ["is_online", "card_present"])
+    return LabelledTable(rows, Draws("row_no")["split"], "is_fraud", TRANSACTION_MEASURES, features.PAYMENT_CATEGORIES)
 
 
 def fraud_logistic_weights(spark: SparkSession, folder: str) -> DataFrame:

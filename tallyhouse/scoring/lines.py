@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import parse_decimal, truncated_flag
 from tallyhouse.functions.text import null_markers
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.splits import EVAL
-from tallyhouse.tasks import Task
+from tallyhouse.tasks import EVAL, Task
 
 FILE = ["team", "task"]
 FIELDS = ("entity_id", "prediction", "predicted_flag")
@@ -57,6 +56,5 @@ def match_lines(lines: DataFrame, key: DataFrame, how: str = "left") -> DataFram
 
 
 def scored_lines(lines: DataFrame, outcomes: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """Every line with a numeric prediction for an id of the answer key, in a valid file or not."""
-    numeric = parse_lines(lines, tasks).dropna(subset="prediction")
-    return match_lines(numeric, answer_key(outcomes, tasks), "inner")
+    """Every line for an id of the answer key, in a valid file or not. Its prediction may be null."""
+    return match_lines(parse_lines(lines, tasks), answer_key(outcomes, tasks), "inner")

@@ -2,7 +2,7 @@
 
 import csv
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,27 +29,32 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, markers_as_null: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    markers_as_null: bool = True,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Read a CSV file or folder into the declared columns, which are found by name.
 
     Text keeps its padding and line breaks. A cell is null if it is empty, can't be read as its
-    declared type or, with ``markers_as_null``, is exactly a missing marker such as ``NA``. Without
-    a schema, all columns are returned as text.
+    declared type or, with ``markers_as_null``, is exactly a missing marker such as ``NA``. Columns
+    that are ``optional`` are left out if the files lack them. Without a schema, all columns are
+    returned as text.
     """
     files = [file for file in data_files(spark, path) if file.size]
     if not files:
         raise FileNotFoundError(f"No CSV data at {path}")
     header = read_header(spark, files[0].path)
     schema = schema or _text_schema(header)
-    absent = [name for name in schema.names if name not in header]
+    absent = [name for name in schema.names if name not in header and name not in optional]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
 
     reader = _reader(spark, files).option("enforceSchema", False)
     cells = reader.schema(_text_schema(header)).csv(literal_path(path))
     text = null_markers if markers_as_null else F.col
-    return cells.select(*[_typed(text(f.name), f.dataType).alias(f.name) for f in schema])
+    return cells.select(*[_typed(text(f.name), f.dataType).alias(f.name) for f in schema if f.name in header])
 
 
 def read_cells(spark: SparkSession, files: Sequence[Entry], names: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ Nothing is overwritten or renamed, so a stopped run can't damage the last good o
 cleaning up first, and the scheme also holds on object stores.
 """
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -15,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.csv_files import write_csv
-from tallyhouse.sources.filesystem import glob_entries, open_path, touch
+from tallyhouse.sources.filesystem import exists, glob_entries, open_path, touch
 from tallyhouse.sources.scratch import scratch_path
 
+_LOG = logging.getLogger(__name__)
+
 COMPLETE_MARKER = "_COMPLETE"
 
 
@@ -48,6 +51,7 @@ def new_run(spark: SparkSession, output_dir: str | None) -> Iterator[str]:
     number = max(complete_folders(spark, parent, "run"), default=0) + 1
     with numbered_folder(spark, parent, "run", number) as folder:
         yield folder
+    _LOG.info("Wrote %s", folder)
 
 
 def latest_run(spark: SparkSession, output_dir: str) -> str | None:
@@ -56,6 +60,16 @@ def latest_run(spark: SparkSession, output_dir: str) -> str | None:
     return runs[max(runs)] if runs else None
 
 
+def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The path of a table in a folder or in the folder's newest complete run, if there is one."""
+    for suffix in (".parquet", ".csv", ""):
+        path = f"{folder}/{name}{suffix}"
+        if exists(spark, path):
+            return path
+    run = latest_run(spark, folder)
+    return find_table(spark, run, name) if run else None
+
+
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each table as a CSV folder of its name."""
     run_concurrently(

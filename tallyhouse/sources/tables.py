@@ -3,26 +3,34 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import first_per_key
 from tallyhouse.sources.catalog import ARRIVAL_ORDER, FEATURE_TABLES, TABLES
 from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.filesystem import exists, glob_entries, literal_path
-from tallyhouse.sources.outputs import latest_run
+from tallyhouse.sources.exercises import read_exercise
+from tallyhouse.sources.filesystem import glob_entries, literal_path
+from tallyhouse.sources.outputs import find_table
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows of ``<name>.parquet``, ``<name>.csv`` or a folder ``<name>`` of either kind.
 
-    ``folder`` may also be the output folder of a job, which stands for its newest complete run.
+    ``folder`` may also be the output folder of a job, which stands for its newest complete run, or
+    a packaged exercise (see ``sources.exercises``).
     """
-    path = find_table(spark, folder, name)
-    if path is None:
-        raise FileNotFoundError(f"{folder} holds no table {name}, neither as Parquet nor as CSV")
-    schema = TABLES[name].schema
-    if path.endswith(".parquet") or glob_entries(spark, path, "*.parquet"):
+    path, schema = find_table(spark, folder, name), TABLES[name].schema
+    if path and (path.endswith(".parquet") or glob_entries(spark, path, "*.parquet")):
         return spark.read.schema(schema).parquet(literal_path(path))
-    return read_csv(spark, path, schema)
+
+    rows = read_csv(spark, path, schema, optional=[ARRIVAL_ORDER]) if path else read_exercise(spark, folder, name)
+    if rows is None:
+        raise FileNotFoundError(f"{folder} holds no table {name}, neither as Parquet nor as CSV")
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
+    if ARRIVAL_ORDER in absent:
+        # Files without arrival numbers are taken in the order of the scan, which a retry repeats.
+        absent[ARRIVAL_ORDER] = F.monotonically_increasing_id()
+    return rows.withColumns(absent).select(*schema.names)
 
 
 def read_tables(
@@ -47,13 +55,3 @@ def entities(rows: DataFrame, name: str, *columns: str) -> DataFrame:
     if ARRIVAL_ORDER in rows.columns:
         return first_per_key(rows, key, ARRIVAL_ORDER, columns)
     return rows.select(*key, *columns).dropDuplicates(key)
-
-
-def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The path of a table in a folder or in the folder's newest complete run, if there is one."""
-    for suffix in (".parquet", ".csv", ""):
-        path = f"{str(folder).rstrip('/')}/{name}{suffix}"
-        if exists(spark, path):
-            return path
-    run = latest_run(spark, str(folder))
-    return find_table(spark, run, name) if run else None

@@ -24,7 +24,8 @@ def start_fraud_scoring(
     dimensions = {key: materialize(df) for key, df in transaction_dimensions(spark, input_dir).items()}
 
     def score(fresh: DataFrame, batch_id: int) -> None:
-        table.append(model.score(fresh, dimensions).withColumn("flagged", threshold_flag("fraud_probability")), batch_id)
+        scored = model.score(fresh, dimensions)
+        table.append(scored.withColumn("flagged", threshold_flag("fraud_probability")), batch_id)
 
     unlabelled = transactions.where(F.col("is_fraud").isNull())
     return RunningStream(start_first_deliveries(unlabelled, "transaction_id", score, work_dir, interval), table)
@@ -33,6 +34,7 @@ def start_fraud_scoring(
 def stored_model(spark: SparkSession, input_dir: str, model_dir: str) -> FraudModel:
     """Load the newest stored model. Only if there is none, fit one on ``input_dir`` and store it."""
     if latest_run(spark, model_dir) is None:
+        rows, codebook = coded_transactions(spark, input_dir)
         with new_run(spark, model_dir) as folder:
-            FraudModel.fit(*coded_transactions(spark, input_dir)).save(folder)
+            FraudModel.fit(materialize(rows), codebook).save(folder)
     return FraudModel.load(spark, latest_run(spark, model_dir))

@@ -12,8 +12,15 @@ from tallyhouse.streaming.store import AppendTable, KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Spark's default state store keeps all state on the heap. RocksDB spills it, uploads only each
+# batch's changes, and saves a lookup per write if it needn't count its rows.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -43,8 +50,7 @@ def start_batches(stream: DataFrame, handle: BatchHandler, work_dir: str, interv
     """Hand each batch's new or changed rows to ``handle``.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it works off
-    what has arrived and ends. State goes to RocksDB unless the session names another store, because
-    the default one keeps all of it on the heap.
+    what has arrived and ends. State goes to RocksDB unless the session names another store.
     """
     writer = (
         stream.writeStream.outputMode("update")
@@ -53,13 +59,14 @@ def start_batches(stream: DataFrame, handle: BatchHandler, work_dir: str, interv
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
     settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return writer.start()
-    settings.set(_STATE_STORE, _ROCKSDB)
+    borrowed = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
+    for name in borrowed:
+        settings.set(name, _STATE_SETTINGS[name])
     try:
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE)
+        for name in borrowed:
+            settings.unset(name)
 
 
 def start_first_deliveries(

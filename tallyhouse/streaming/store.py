@@ -54,7 +54,8 @@ class KeyedTable:
         live = self._live_folders()
         if batch_id in live:
             return
-        kind, versions = "batch", rows.to(StructType.fromDDL(self.schema)).withColumn(_VERSION, F.lit(batch_id).cast("long"))
+        kind = "batch"
+        versions = rows.to(StructType.fromDDL(self.schema)).withColumn(_VERSION, F.lit(batch_id).cast("long"))
         if len(live) >= self.snapshot_every:
             kind, versions = "snapshot", self._newest(self._versions(live.values()).unionByName(versions))
         with numbered_folder(self.spark, self.path, kind, batch_id) as folder:
@@ -74,11 +75,13 @@ class KeyedTable:
 
     def _live_folders(self, as_of_batch: int | None = None) -> dict[int, str]:
         """The newest snapshot and the batches after it."""
-        snapshots, batches = (
-            {n: folder for n, folder in complete_folders(self.spark, self.path, kind).items() if as_of_batch is None or n <= as_of_batch}
-            for kind in ("snapshot", "batch")
-        )
-        return {n: folder for n, folder in (batches | snapshots).items() if n >= max(snapshots, default=0)}
+
+        def written(kind: str) -> dict[int, str]:
+            folders = complete_folders(self.spark, self.path, kind)
+            return {n: folder for n, folder in folders.items() if as_of_batch is None or n <= as_of_batch}
+
+        snapshots = written("snapshot")
+        return {n: folder for n, folder in (written("batch") | snapshots).items() if n >= max(snapshots, default=0)}
 
     def _versions(self, folders: Iterable[str]) -> DataFrame:
         return _scan(self.spark, folders, f"{self.schema}, {_VERSION} BIGINT")

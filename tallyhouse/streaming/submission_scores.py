@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import finite
+from tallyhouse.functions.numbers import is_finite
 from tallyhouse.metrics.pointwise import f1, mae, rmse
 from tallyhouse.scoring.lines import FILE, answer_key, parse_lines
 from tallyhouse.sources.tables import read_table
@@ -23,7 +23,7 @@ def start_submission_scores(
     """
     spark = submissions.sparkSession
     table = KeyedTable(spark, f"{work_dir}/scores", _SCHEMA, FILE)
-    key = answer_key(read_table(spark, input_dir, "outcomes"), DUAL_TASKS).where(finite("amount").isNotNull())
+    key = answer_key(read_table(spark, input_dir, "outcomes"), DUAL_TASKS).where(is_finite("amount"))
     usable = parse_lines(submissions, DUAL_TASKS).dropna(subset=["prediction", "predicted_flag"])
     scores = usable.join(key, ["entity_id", "task"]).groupBy(*FILE).agg(
         F.count("*").alias("n_scored"),

@@ -36,8 +36,8 @@ class Noise:
 def expand_tiers(parents: DataFrame, count: ColumnOrName, tiers: Sequence[str], name: str) -> DataFrame:
     """One row for each of a parent's first ``count`` tiers, numbered by ``tier_no``."""
     taken = clip(finite_or(count, 0.0), 0, len(tiers)).cast("int")
-    numbered = F.array(*[F.struct(F.lit(n).alias("tier_no"), F.lit(tier).alias(name)) for n, tier in enumerate(tiers, 1)])
-    return parents.select("*", F.inline(F.slice(numbered, 1, taken)))
+    children = parents.select("*", F.posexplode(F.slice(F.lit(list(tiers)), 1, taken)).alias("tier_no", name))
+    return children.withColumn("tier_no", F.col("tier_no") + 1)
 
 
 def expand_periods(
@@ -59,10 +59,11 @@ def expand_optional(
     chosen = parents.where(finite(gate) > F.lit(exact_percentile(parents, gate, pct)))
     n_children = as_flag(draws["second"].chance(second_rate)) + 1
     children = chosen.withColumn("child_no", F.explode(F.sequence(F.lit(1), n_children)))
-    is_first = F.col("child_no") == 1
-    return children.withColumns(
-        {name: F.when(is_first, finite(name)).otherwise(noise.apply(name, draws[name])) for name, noise in second.items()}
-    )
+    values = {
+        name: F.when(F.col("child_no") == 1, finite(name)).otherwise(noise.apply(name, draws[name]))
+        for name, noise in second.items()
+    }
+    return children.withColumns(values)
 
 
 def monthly_installments(loans: DataFrame, months: ColumnOrName, start: str, due_day: int = 15) -> DataFrame:

@@ -45,8 +45,9 @@ def draw_weighted_parents(facts: DataFrame, draws: Draws, parents: DataFrame, ke
         first.alias("_ticket"),
         F.struct(*parents.columns).alias("_parent"),
     )
-    drawn = facts.withColumn("_ticket", draws["ticket"].index(max(n_tickets, 1)))
-    both = drawn.withColumn("_range", F.floor(F.col("_ticket") / per_range)).unionByName(owners, allowMissingColumns=True)
+    ticket = draws["ticket"].index(max(n_tickets, 1))
+    drawn = facts.withColumns({"_ticket": ticket, "_range": F.floor(ticket / per_range)})
+    both = drawn.unionByName(owners, allowMissingColumns=True)
 
     is_fact = F.col("_parent").isNull()
     so_far = Window.partitionBy("_range").orderBy("_ticket", is_fact).rowsBetween(Window.unboundedPreceding, 0)

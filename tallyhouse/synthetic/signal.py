@@ -3,7 +3,7 @@
 The few parameters that all rows share are drawn once from the seed and enter the plan as constants.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,24 +57,24 @@ def with_class_signal(df: DataFrame, draws: Draws, signal: ClassSignal) -> DataF
     shared = np.random.default_rng(draws.seed)
     size, n_classes = signal.n_informative, len(signal.class_shares)
     corners = _distinct_corners(shared, signal.n_clusters, size) * signal.separation
-    shapes = shared.uniform(-1, 1, (signal.n_clusters, size * size))
+    shapes = shared.uniform(-1, 1, (signal.n_clusters, size, size))
     mixes = shared.uniform(-1, 1, (signal.n_features - size, size))
 
     shares = list(signal.class_shares) * signal.clusters_per_class
     cluster = draws["cluster"].choice(range(signal.n_clusters), shares)
     normals = {f"_z{i}": draws["normal"][i].normal() for i in range(size)}
-    drawn = df.withColumns({"cluster_no": cluster, **normals}).withColumns(
-        {"_corner": _of_cluster(corners), "_shape": _of_cluster(shapes)}
-    )
-    informative = {
-        f"x{j}": F.col("_corner")[j] + _dot(normals, [F.col("_shape")[i * size + j] for i in range(size)])
-        for j in range(size)
-    }
+    # Each feature is one row of its cluster's matrix times the normals, plus the row's last entry.
+    # Spelled out for all clusters, this would be a method too long for the JVM to compile.
+    matrices = F.lit(np.concatenate([shapes, corners[:, :, None]], axis=2).tolist())
+    point = F.transform(matrices[F.col("cluster_no")], lambda row: _dot(normals, row) + row[size])
+    informative = {f"x{j}": F.col("_point")[j] for j in range(size)}
     redundant = {f"x{size + j}": _dot(informative, mix) for j, mix in enumerate(mixes.tolist())}
     is_redrawn = draws["redraw"].chance(signal.redraw_rate)
     label = F.when(is_redrawn, draws["label"].index(n_classes)).otherwise(F.col("cluster_no") % n_classes)
     return (
-        drawn.withColumns(informative)
+        df.withColumns({"cluster_no": cluster, **normals})
+        .withColumn("_point", point)
+        .withColumns(informative)
         .withColumns(redundant)
         .select(*df.columns, *informative, *redundant, "cluster_no", label.cast("int").alias("label"))
     )
@@ -100,9 +100,5 @@ def _distinct_corners(shared: np.random.Generator, count: int, size: int) -> np.
     return np.array(list(corners))
 
 
-def _of_cluster(per_cluster: np.ndarray) -> Column:
-    return F.array(*map(F.lit, per_cluster))[F.col("cluster_no")]
-
-
-def _dot(names: Sequence[str], factors: Sequence[float | Column]) -> Column:
-    return sum((F.col(name) * factor for name, factor in zip(names, factors, strict=True)), F.lit(0.0))
+def _dot(names: Iterable[str], factors: Sequence[float] | Column) -> Column:
+    return sum((F.col(name) * factors[n] for n, name in enumerate(names)), F.lit(0.0))

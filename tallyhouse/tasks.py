@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from enum import Enum
 
+TRAIN, EVAL, TEST = "train", "eval", "test"
+
 
 class TaskKind(Enum):
     """What a task predicts. The value lists its metrics in the order of the leaderboard."""
@@ -24,6 +26,7 @@ class Task:
     kind: TaskKind
     prefix: str
     primary_metric: str
+    entity_table: str
     id_column: str
     flag_column: str
     prediction_column: str
@@ -55,6 +58,7 @@ ADOPTION = Task(
     kind=TaskKind.RANKING,
     prefix="pr",
     primary_metric="auc_roc",
+    entity_table="bank_customers",
     id_column="customer_id",
     flag_column="adopted_new_product",
     prediction_column="adoption_probability",
@@ -64,6 +68,7 @@ FRAUD = Task(
     kind=TaskKind.RARE_EVENT,
     prefix="fd",
     primary_metric="auc_pr",
+    entity_table="card_transactions",
     id_column="transaction_id",
     flag_column="is_fraud",
     prediction_column="fraud_probability",
@@ -73,6 +78,7 @@ CASHFLOW = Task(
     kind=TaskKind.DUAL_TARGET,
     prefix="cf",
     primary_metric="r2",
+    entity_table="businesses",
     id_column="business_id",
     flag_column="shortfall_flag",
     prediction_column="predicted_shortfall_amount",
@@ -84,6 +90,7 @@ LOAN_DEFAULT = Task(
     kind=TaskKind.DUAL_TARGET,
     prefix="ld",
     primary_metric="r2",
+    entity_table="loans",
     id_column="loan_id",
     flag_column="default_flag",
     prediction_column="predicted_days_to_default",

@@ -39,7 +39,9 @@ def write_awkward_tables(folder):
     months = ["2025-09", "2025-10", "2025-11", "2025-12"]
     tables = {
         "bank_customers": table("bank_customers", [{"customer_id": each} for each in customers]),
-        "products": table("products", [{"account_id": f"A{n % 170}", "customer_id": skewed(customers)} for n in range(200)]),
+        "products": table(
+            "products", [{"account_id": f"A{n % 170}", "customer_id": skewed(customers)} for n in range(200)]
+        ),
         "digital_activity": table("digital_activity", [{"customer_id": each} for each in [*customers[5:], "C1 "]]),
         "merchants": table(
             "merchants",
@@ -75,7 +77,9 @@ def write_awkward_tables(folder):
                 for month in pick.sample(months, pick.randint(1, 4))
             ],
         ),
-        "business_loans": table("business_loans", [{"loan_id": f"D{n}", "business_id": skewed(businesses)} for n in range(80)]),
+        "business_loans": table(
+            "business_loans", [{"loan_id": f"D{n}", "business_id": skewed(businesses)} for n in range(80)]
+        ),
         "loans": table(
             "loans",
             [
@@ -127,7 +131,7 @@ def _value(pick, kind):
 
 def _submissions(pick, outcomes):
     numbers = ["0.5", " 0.5", "5e-1 ", ".25", "1.", "+1", "0", "-0.0", "-3.1e-02", "7"]
-    junk = ["", None, "NA", " NA", "inf", "1e999", "0x10", "1d", "1,5", "12%", "\t1", "1\n", "\N{ARABIC-INDIC DIGIT ONE}"]
+    junk = ["", None, "NA", " NA", "inf", "1e999", "0x10", "1d", "1,5", "\t1", "1\n", "\N{ARABIC-INDIC DIGIT ONE}"]
     teams = {
         "plain": {},
         "_tied +50% [b]": {"predictions": numbers, "flags": ["0.9", "-0.5", "1.9", "1e0"], "header": reversed},

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import HOT_GROUP_ROWS, build_session
+from tallyhouse.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import session_settings, write_bank
+from tests.support import AS_IF_HUGE, session_settings, write_bank
 
 
 @pytest.fixture(scope="session")
@@ -26,8 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths of large ones: no broadcast, and groups hot at a few rows."""
-    with session_settings(spark, {HOT_GROUP_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    """Make small tables take the paths of large ones."""
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -10,8 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhouse.session import HOT_GROUP_ROWS
 from tallyhouse.sources.catalog import TABLES
 
+# Nothing fits a broadcast, and a group is hot at a few rows.
+AS_IF_HUGE = {HOT_GROUP_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def session_settings(spark, settings):
@@ -69,6 +73,10 @@ def only_run(output_dir):
     return marker.parent
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as connection:
         for name in TABLES:

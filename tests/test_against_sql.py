@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives what DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.jobs import cleaning, cleaning_sql, leaderboard, leaderboard_sql, publishing, publishing_sql
@@ -21,8 +23,9 @@ from tallyhouse.plans import (
     transactions,
     transactions_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, plan_of, session_settings
 
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 MODULES = {
     curves: curves_sql,
     features: features_sql,
@@ -45,20 +48,27 @@ STATEMENTS = {
 }
 
 
-def for_queries(queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
-
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def checks(request, spark):
+    """The checks of all queries on one set of tables, run side by side to save time.
 
-@for_queries(STATEMENTS)
-def test_on_delivered_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), small_dir, STATEMENTS[query])
+    The awkward tables also take the paths that are meant for huge ones.
+    """
+    folder = request.getfixturevalue(request.param)
 
+    def check(query):
+        if query is leaderboard.leaderboard and request.param == "empty_dir":
+            with pytest.raises(ValueError, match="No team was found"):
+                query(spark, folder)
+            return
+        result = query(spark, folder)
+        assert_matches_sql(result, folder, STATEMENTS[query])
+        assert not [step for step in SLOW_STEPS if step in plan_of(result)]
 
-@for_queries(STATEMENTS)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, as_if_huge, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
+    with session_settings(spark, AS_IF_HUGE if request.param == "awkward_dir" else {}), ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(check, query) for query in STATEMENTS}
 
 
-@for_queries([query for query in STATEMENTS if query is not leaderboard.leaderboard])
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, STATEMENTS[query])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_sql(checks, query):
+    checks[query].result()

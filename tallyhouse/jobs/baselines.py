@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import round_clip, threshold_flag
 from tallyhouse.metrics.suites import dual_target_metrics, probability_metrics, ranking_metrics, rare_event_metrics
 from tallyhouse.models.linear import fit_linear, fit_logistic
-from tallyhouse.models.preparation import balanced_weight, class_weights
+from tallyhouse.models.preparation import TrainingRows, class_weights
 from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings, fit_forest_classifier
 from tallyhouse.operators import profiling
-from tallyhouse.plans.features import coded_transactions
+from tallyhouse.plans.features import fraud_transactions
 from tallyhouse.plans.fraud_model import FraudModel
 from tallyhouse.plans.quality import foreign_keys_among, repeats_in
 from tallyhouse.plans.training import label_transactions, task_examples
@@ -38,7 +38,7 @@ def adoption_baseline(spark: SparkSession, input_dir: str, output_dir: str | Non
 
     def predict() -> Tables:
         examples = task_examples(spark, input_dir, ADOPTION).standardized()
-        scored = fit_logistic(examples.train, examples.features, "flag").predict(examples.rows, "prediction")
+        scored = fit_logistic(examples.train, "flag").predict(examples.rows, "prediction")
         return _results(ADOPTION, _held_out(scored), scored, ranking_metrics(scored, ["split"]))
 
     def inspect(tables: Tables) -> Tables:
@@ -53,9 +53,8 @@ def fraud_baseline(
     """Each unlabelled transaction's probability of fraud, from a class-balanced random forest."""
 
     def predict() -> Tables:
-        rows, codebook = coded_transactions(spark, input_dir)
-        rows = materialize(rows)
-        predicted = FraudModel.fit(rows, codebook, forest).forest.predict(rows, "prediction")
+        rows = materialize(fraud_transactions(spark, input_dir))
+        predicted = FraudModel.fit(rows, forest).predict(rows, "prediction")
         return _fraud_results(materialize(predicted.select("transaction_id", "is_fraud", "prediction")), input_dir)
 
     def inspect(tables: Tables) -> Tables:
@@ -96,8 +95,8 @@ def fraud_history_model(
     Returns the history features beside each probability. The run holds no audit of the raw tables.
     """
     rows = materialize(fraud_history_features(spark, input_dir))
-    train = rows.dropna(subset="is_fraud")
-    model = fit_forest_classifier(train, HISTORY_MODEL_FEATURES, "is_fraud", balanced_weight(train, "is_fraud"), forest)
+    train = TrainingRows(rows.dropna(subset="is_fraud"), "transaction_id", HISTORY_MODEL_FEATURES)
+    model = fit_forest_classifier(train.balanced("is_fraud"), "is_fraud", forest)
     predicted = materialize(model.predict(rows.where(F.col("is_fraud").isNull()), "prediction"))
     publish_tables(spark, _fraud_results(predicted, input_dir), output_dir)
     return predicted.select("transaction_id", *HISTORY_FEATURES, F.col("prediction").alias(FRAUD.prediction_column))
@@ -135,8 +134,8 @@ def _audit(tables: Tables) -> Tables:
 
 def _predict_dual(spark: SparkSession, input_dir: str, task: Task, final_amount: Column) -> Tables:
     examples = task_examples(spark, input_dir, task).standardized()
-    data = examples.train, examples.features
-    fits = {"prediction": partial(fit_linear, *data, "amount"), "probability": partial(fit_logistic, *data, "flag")}
+    train = examples.train
+    fits = {"prediction": partial(fit_linear, train, "amount"), "probability": partial(fit_logistic, train, "flag")}
     scored = examples.rows
     for name, model in run_concurrently(spark, fits).items():
         scored = model.predict(scored, name)

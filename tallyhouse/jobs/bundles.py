@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_table
-from tallyhouse.functions.draws import DEFAULT_SEED, Draws
+from tallyhouse.functions.draws import DEFAULT_SEED, Draws, row_fingerprint
 from tallyhouse.operators import splits
 from tallyhouse.plans.damage import parent_ids
 from tallyhouse.scoring.lines import of_tasks
@@ -23,6 +23,7 @@ from tallyhouse.tasks import ADOPTION, CASHFLOW, EVAL, LOAN_DEFAULT, TRAIN, Task
 DamageByTable = Mapping[str, Damage]
 
 TRAIN_SHARE, EVAL_SHARE = 0.70, 0.30
+_ROW_KEY = "_row"
 
 ADOPTION_DAMAGE = {
     "bank_customers": Damage(
@@ -153,7 +154,7 @@ def fraud_holdout_bundle(
     train, held_out = (rows.where(F.col("split") == side).drop("split") for side in (TRAIN, EVAL))
 
     parents = parent_ids(spark, input_dir, "card_transactions")
-    messy = partial(make_messy, damage=damage["card_transactions"], seed=seed, parent_ids=parents)
+    messy = partial(make_messy, draws=Draws(_ROW_KEY, seed), damage=damage["card_transactions"], parent_ids=parents)
     dimensions = {name: faults for name, faults in damage.items() if name != "card_transactions"}
     tables = {
         "transactions_train": partial(messy, train),
@@ -195,16 +196,18 @@ def _messy_tables(
 ) -> dict[str, Callable[[], DataFrame]]:
     def build(name: str) -> DataFrame:
         rows = _source(read_table(spark, input_dir, name), name)
-        return make_messy(rows, damage[name], seed, parent_ids(spark, input_dir, name))
+        return make_messy(rows, Draws(_ROW_KEY, seed), damage[name], parent_ids(spark, input_dir, name))
 
     return {name: partial(build, name) for name in damage}
 
 
 def _source(rows: DataFrame, name: str) -> DataFrame:
-    """A table's distinct rows or, if it records arrival order, its first deliveries without that."""
+    """A table's distinct rows, or its first deliveries without arrival numbers, with a key for draws."""
     if ARRIVAL_ORDER in rows.columns:
-        return materialize(entities(rows, name, *rows.drop(ARRIVAL_ORDER).columns))
-    return materialize(rows.distinct())
+        distinct = entities(rows, name, *rows.drop(ARRIVAL_ORDER).columns)
+    else:
+        distinct = rows.distinct()
+    return materialize(distinct.withColumn(_ROW_KEY, row_fingerprint(distinct.columns)))
 
 
 def _write_bundle(
@@ -217,7 +220,7 @@ def _write_bundle(
     with new_run(spark, output_dir) as folder:
 
         def deliver(name: str) -> tuple[int, int, int]:
-            write_csv(labels[name] if name in labels else features[name](), f"{folder}/{name}")
+            write_csv(labels[name] if name in labels else features[name]().drop(_ROW_KEY), f"{folder}/{name}")
             written = read_csv(spark, f"{folder}/{name}", markers_as_null=False)
             return *written.agg(F.count("*"), F.count_distinct(written[0])).first(), len(written.columns)
 

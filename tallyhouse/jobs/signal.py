@@ -5,7 +5,6 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.numbers import as_flag
 from tallyhouse.models.learnability import LabelledTable, learnability_report
 from tallyhouse.operators.profiling import profile_columns
@@ -61,5 +60,4 @@ def _load_spec(spark: SparkSession, spec_file: str | None) -> TableSpec:
 def _labelled(table: DataFrame, spec: TableSpec) -> LabelledTable:
     is_positive = as_flag(F.col(spec.label_column) == list(spec.classes)[1])
     rows = table.withColumn(spec.label_column, is_positive)
-    draws = Draws("row_no", spec.seed)["split"]
-    return LabelledTable(rows, draws, spec.label_column, list(spec.numeric), list(spec.categorical))
+    return LabelledTable(rows, "row_no", spec.label_column, list(spec.numeric), list(spec.categorical), spec.seed)

@@ -12,6 +12,7 @@ from tallyhouse.functions.numbers import as_flag
 from tallyhouse.metrics.suites import amount_metrics, probability_metrics, ranking_metrics, rare_event_metrics
 from tallyhouse.models.examples import Examples
 from tallyhouse.models.linear import LinearModel, fit_linear, fit_logistic
+from tallyhouse.models.preparation import TrainingRows
 from tallyhouse.models.trees import (
     DEFAULT_FOREST,
     ForestSettings,
@@ -41,25 +42,25 @@ def compare_models(examples: Examples, kind: TaskKind, forest: ForestSettings =
     counts as negative.
     """
     spark, examples = examples.rows.sparkSession, examples.standardized()
-    contests = {n: partial(_hold, contest, examples) for n, contest in enumerate(_contests(examples, kind, forest))}
-    results = [result for held in run_concurrently(spark, contests).values() for result in held]
+    contests = _contests(examples.train, kind, forest)
+    held = run_concurrently(spark, {n: partial(_hold, contest, examples) for n, contest in enumerate(contests)})
+    results = [result for contest_results in held.values() for result in contest_results]
     context = examples.one_by_one(examples.rows).agg(
         F.count_if(F.col("split") == TRAIN), F.count_if(F.col("split") == EVAL), F.avg(as_flag(F.col("flag") == 1))
     ).first()
     return small_table(spark, [(*result, *context) for result in results], _REPORT_SCHEMA)
 
 
-def _contests(examples: Examples, kind: TaskKind, settings: ForestSettings) -> list[_Contest]:
-    data = examples.train, examples.features
-    logistic = partial(fit_logistic, *data, "flag", examples.copies)
-    forest = partial(fit_forest_classifier, *data, "flag", examples.copies, settings)
+def _contests(train: TrainingRows, kind: TaskKind, settings: ForestSettings) -> list[_Contest]:
+    logistic = partial(fit_logistic, train, "flag")
+    forest = partial(fit_forest_classifier, train, "flag", settings)
     if kind is TaskKind.RANKING:
         return [_Contest({"logistic": logistic, "forest": forest}, _list_metrics)]
     if kind is TaskKind.RARE_EVENT:
         return [_Contest({"logistic": logistic, "forest": forest}, partial(rare_event_metrics, flag_at_cutoff=False))]
     regressors = {
-        "linear": partial(fit_linear, *data, "amount"),
-        "forest_regressor": partial(fit_forest_regressor, *data, "amount", settings),
+        "linear": partial(fit_linear, train, "amount"),
+        "forest_regressor": partial(fit_forest_regressor, train, "amount", settings),
     }
     classifiers = {"logistic": logistic, "forest_classifier": forest}
     return [

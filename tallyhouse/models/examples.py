@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.preparation import fit_scaler
+from tallyhouse.models.preparation import TrainingRows, fit_scaler
 from tallyhouse.operators.joins import repeat_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.tasks import EVAL, TRAIN, Task
@@ -16,16 +16,18 @@ from tallyhouse.tasks import EVAL, TRAIN, Task
 class Examples:
     """Rows with ``entity_id``, ``split``, the label ``flag``, possibly ``amount``, and features.
 
-    If ``copies`` names a column, each row stands for that many identical ones.
+    ``key`` tells rows apart. If ``copies`` names a column, a row stands for that many identical ones.
     """
 
     rows: DataFrame
     features: Sequence[str]
+    key: str = "entity_id"
     copies: str | None = None
 
     @property
-    def train(self) -> DataFrame:
-        return self.rows.where(F.col("split") == TRAIN)
+    def train(self) -> TrainingRows:
+        weight = F.col(self.copies) if self.copies else F.lit(1)
+        return TrainingRows(self.rows.where(F.col("split") == TRAIN), self.key, self.features, weight)
 
     @property
     def held_out(self) -> DataFrame:
@@ -37,7 +39,7 @@ class Examples:
 
     def standardized(self) -> "Examples":
         """The same rows with features scaled by the training rows' mean and deviation."""
-        return replace(self, rows=fit_scaler(self.one_by_one(self.train), self.features).apply(self.rows))
+        return replace(self, rows=fit_scaler(self.one_by_one(self.train.rows), self.features).apply(self.rows))
 
 
 def attach_labels(feature_rows: DataFrame, outcomes: DataFrame, task: Task) -> Examples:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_table
-from tallyhouse.functions.draws import Draws
+from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.functions.numbers import as_flag
 from tallyhouse.metrics.curves import cumulative_confusion, cutoffs_by_fpr, roc_auc
 from tallyhouse.models.attribution import boosted_shapley_values, rank_features
+from tallyhouse.models.preparation import TrainingRows
 from tallyhouse.models.trees import DEFAULT_BOOSTING, BoostingSettings, TreeModel, fit_boosted_classifier
 from tallyhouse.operators.cleaning import sanitize_features
 from tallyhouse.operators.encoding import rate_codes
@@ -24,13 +25,14 @@ _MISSING_NUMBER = -1
 
 @dataclass(frozen=True)
 class LabelledTable:
-    """Rows with a unique key (that of ``draws``), a label of which 1 is positive, and raw features."""
+    """Rows with a unique ``key``, a ``label`` of which 1 is positive, and raw features."""
 
     rows: DataFrame
-    draws: Draws
+    key: str
     label: str
     numeric: Sequence[str]
     categorical: Sequence[str] = ()
+    seed: int = DEFAULT_SEED
 
     @property
     def features(self) -> list[str]:
@@ -58,16 +60,17 @@ def fit_probe(table: LabelledTable, settings: BoostingSettings = DEFAULT_BOOSTIN
     # The prefix keeps null apart from every real spelling.
     categories = [F.coalesce(F.concat(F.lit("="), name), F.lit("")).alias(name) for name in table.categorical]
     flag = as_flag(F.col(table.label) == 1).alias("flag")
-    split = split_three_way(table.rows, table.draws).select("split", flag, *table.numeric, *categories)
-    rows = sanitize_features(split, table.numeric, _MISSING_NUMBER)
+    split = split_three_way(table.rows, Draws(table.key, table.seed)["split"])
+    rows = split.select(table.key, "split", flag, *table.numeric, *categories)
+    rows = sanitize_features(rows, table.numeric, _MISSING_NUMBER)
     if table.categorical:
         codebook = rate_codes(rows.where(F.col("split") == TRAIN), table.categorical, "flag")
         rates = {name: f"_{name}_rate" for name in table.categorical}
         coded = codebook.encode(rows, rates).withColumns({name: F.col(rate) for name, rate in rates.items()})
         rows = coded.select(*rows.columns)
     rows = materialize(rows)
-    seen = rows.where(F.col("split") != TEST)
-    return Probe(fit_boosted_classifier(seen, table.features, "flag", F.col("split") == EVAL, settings), rows)
+    seen = TrainingRows(rows.where(F.col("split") != TEST), table.key, table.features)
+    return Probe(fit_boosted_classifier(seen, "flag", F.col("split") == EVAL, settings), rows)
 
 
 def learnability_report(table: LabelledTable, settings: BoostingSettings = DEFAULT_BOOSTING) -> dict[str, DataFrame]:

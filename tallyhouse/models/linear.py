@@ -1,25 +1,16 @@
 """Least squares and ridge logistic regression. Their predictions are plain column arithmetic."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import ColumnOrName
 from tallyhouse.functions.numbers import is_finite
-from tallyhouse.models.preparation import (
-    FEATURES,
-    LABEL,
-    WEIGHT,
-    assembler,
-    class_label,
-    row_weight,
-    training_set,
-)
+from tallyhouse.models.preparation import FEATURES, LABEL, NO_TRAINING_ROWS, WEIGHT, TrainingRows, class_label
 
 _MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-9
@@ -48,42 +39,53 @@ class LogisticModel(LinearModel):
         return df.withColumn(name, 1 / (1 + F.exp(-self.margin())))
 
 
-def fit_logistic(
-    train: DataFrame, features: Sequence[str], label: str, weight: ColumnOrName | None = None
-) -> LogisticModel:
+def fit_logistic(train: TrainingRows, label: str) -> LogisticModel:
     """Minimize summed log loss plus half the squared weights; the intercept is not penalized."""
-    with training_set(train, features, [class_label(label), row_weight(weight)]) as rows:
-        # MLlib averages the loss, so the penalty is divided by the same total.
-        fitted = LogisticRegression(
-            featuresCol=FEATURES,
-            labelCol=LABEL,
-            weightCol=WEIGHT,
-            regParam=1 / rows.agg(F.sum(WEIGHT)).first()[0],
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-            tol=_TOLERANCE,
-        ).fit(rows)
-    return LogisticModel(_by_name(features, fitted.coefficients.toArray()), fitted.intercept)
-
-
-def fit_linear(train: DataFrame, features: Sequence[str], target: str) -> LinearModel:
-    """Least squares with an intercept on the rows with a finite target.
-
-    Spark computes the covariance matrix, whose size depends on the features alone. Solving it by
+    is_positive = F.col(label) == 1
+    total_weight, some, every = train.rows.agg(F.sum(train.weight), F.some(is_positive), F.every(is_positive)).first()
+    if total_weight is None:
+        raise ValueError(NO_TRAINING_ROWS)
+    if every or not some:
+        return LogisticModel(dict.fromkeys(train.features, 0.0), math.inf if every else -math.inf)
+
+    # MLlib averages the loss, so the penalty is divided by the same total.
+    fitted = LogisticRegression(
+        featuresCol=FEATURES,
+        labelCol=LABEL,
+        weightCol=WEIGHT,
+        regParam=1 / total_weight,
+        standardization=False,
+        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
+    ).fit(train.as_vectors(class_label(label)))
+    return LogisticModel(_by_name(train.features, fitted.coefficients.toArray()), fitted.intercept)
+
+
+def fit_linear(train: TrainingRows, target: str) -> LinearModel:
+    """Unweighted least squares with an intercept, on the rows with a finite target.
+
+    One scan gives the covariance matrix, whose size depends on the features alone. Solving it by
     pseudo-inverse gives the smallest weights where features are collinear, such as two rates that
     sum to 1. MLlib's solvers would return an arbitrary one of the best fits.
     """
-    rows = assembler([*features, target]).transform(train.where(is_finite(target)))
-    moments = Summarizer.metrics("mean", "std").summary(F.col(FEATURES))
-    if rows.isEmpty():
-        raise ValueError("There are no training rows to fit on.")
-    means, deviations = (vector.toArray() for vector in rows.agg(moments).first()[0])
-    correlation = np.nan_to_num(Correlation.corr(rows, FEATURES).first()[0].toArray())
-    covariance = correlation * np.outer(deviations, deviations)
-
+    means, covariance = _moments(train.rows.where(is_finite(target)), [*train.features, target])
     weights = np.linalg.pinv(covariance[:-1, :-1], _RANK_CUTOFF, hermitian=True) @ covariance[:-1, -1]
-    weights[deviations[:-1] == 0] = 0.0
-    return LinearModel(_by_name(features, weights), float(means[-1] - weights @ means[:-1]))
+    weights[covariance.diagonal()[:-1] == 0] = 0.0
+    return LinearModel(_by_name(train.features, weights), float(means[-1] - weights @ means[:-1]))
+
+
+def _moments(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The columns' means and covariance matrix. Each row of the matrix is one group of an aggregate."""
+    stacked = rows.select(*columns, F.posexplode(F.array(*columns)).alias("_row", "_value"))
+    matrix_rows = stacked.groupBy("_row").agg(
+        F.avg("_value"),
+        F.min("_value") < F.max("_value"),
+        F.array(*[F.covar_pop("_value", name) for name in columns]),
+    ).collect()
+    if not matrix_rows:
+        raise ValueError(NO_TRAINING_ROWS)
+    _, means, varies, covariance = map(np.array, zip(*sorted(matrix_rows), strict=True))
+    return means, covariance * np.outer(varies, varies)
 
 
 def _by_name(features: Sequence[str], weights: np.ndarray) -> dict[str, float]:

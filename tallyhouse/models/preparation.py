@@ -1,18 +1,17 @@
 """Getting feature rows ready for an estimator: scaling, class weights and a stable layout."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import ColumnOrName, as_column
 from tallyhouse.session import shuffle_partitions
 
 FEATURES, LABEL, WEIGHT = "_features", "_label", "_weight"
+NO_TRAINING_ROWS = "There are no training rows to fit on."
 _MIN_ROWS_PER_PARTITION = 5_000
 
 
@@ -40,7 +39,7 @@ def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:
 
     centers, spreads = zip(*train.agg(*map(measure, features)).first(), strict=True)
     if None in centers:
-        raise ValueError("There are no training rows to fit on.")
+        raise ValueError(NO_TRAINING_ROWS)
     return Scaler(dict(zip(features, centers, strict=True)), dict(zip(features, spreads, strict=True)))
 
 
@@ -52,52 +51,50 @@ def class_weights(df: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
     return sizes.withColumns({"share": n_rows / n_all, "weight": n_all / (n_rows * F.count("*").over(classes))})
 
 
-def balanced_weight(train: DataFrame, label: str, count: ColumnOrName | None = None) -> Column:
-    """Row weights that give each class the same total. A row stands for ``count`` rows, or for one.
-
-    Weights are cut to single precision, so that their sums in double precision are exact and a fit
-    doesn't depend on the order in which tasks finish.
-    """
-    rows = F.lit(1) if count is None else as_column(count)
-    sizes = dict(train.groupBy(label).agg(F.sum(rows)).collect())
-    n_all = sum(sizes.values())
-    weights = [F.when(F.col(label) == value, n_all / (len(sizes) * size)) for value, size in sizes.items()]
-    return F.coalesce(*weights, F.lit(1.0)).cast("float").cast("double") * rows
-
-
-def assembler(features: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol=FEATURES)
-
-
-@contextmanager
-def training_set(
-    train: DataFrame, features: Sequence[str], targets: Sequence[Column]
-) -> Iterator[DataFrame]:
-    """The feature vector and ``targets`` of each row, cached for as long as a fit takes.
-
-    MLlib draws its samples by position within partitions. Rows are therefore placed and sorted by
-    their values, which makes a fit independent of the input's layout and rebuilds a lost partition
-    exactly as it was.
-    """
-    rows = train.select(*features, *targets)
-    n_rows = rows.count()
-    if not n_rows:
-        raise ValueError("There are no training rows to fit on.")
-    partitions = min(math.ceil(n_rows / _MIN_ROWS_PER_PARTITION), shuffle_partitions(train.sparkSession))
-    placed = rows.repartition(partitions, *rows.columns).sortWithinPartitions(F.xxhash64(*rows.columns))
-    vectors = assembler(features).transform(placed).drop(*features).persist()
-    try:
-        yield vectors
-    finally:
-        vectors.unpersist()
+@dataclass(frozen=True)
+class TrainingRows:
+    """Rows to learn from: a unique ``key``, finite ``features``, and a ``weight`` for each row."""
+
+    rows: DataFrame
+    key: str
+    features: Sequence[str]
+    weight: Column = field(default_factory=lambda: F.lit(1))
+
+    def where(self, condition: Column) -> "TrainingRows":
+        return replace(self, rows=self.rows.where(condition))
+
+    def balanced(self, label: str) -> "TrainingRows":
+        """The same rows, weighted so that positives and negatives have the same total.
+
+        The factors are cut to single precision, so that their sums in double precision are exact
+        and a fit doesn't depend on the order in which tasks finish.
+        """
+        is_positive = F.col(label) == 1
+        sizes = dict(self.rows.groupBy(is_positive).agg(F.sum(self.weight)).collect())
+        factors = {side: sum(sizes.values()) / (len(sizes) * size) for side, size in sizes.items()}
+        factor = F.when(is_positive, factors.get(True, 1.0)).otherwise(factors.get(False, 1.0))
+        return replace(self, weight=factor.cast("float").cast("double") * self.weight)
+
+    def assembler(self) -> VectorAssembler:
+        return VectorAssembler(inputCols=list(self.features), outputCol=FEATURES)
+
+    def as_vectors(self, *targets: Column) -> DataFrame:
+        """The feature vector, weight and ``targets`` of each row.
+
+        MLlib draws its samples by position within partitions. Rows are therefore placed and sorted
+        by key, which makes a fit independent of the input's layout and rebuilds a lost partition
+        exactly as it was.
+        """
+        n_rows = self.rows.count()
+        if not n_rows:
+            raise ValueError(NO_TRAINING_ROWS)
+        partitions = min(math.ceil(n_rows / _MIN_ROWS_PER_PARTITION), shuffle_partitions(self.rows.sparkSession))
+        rows = self.rows.select(self.key, *self.features, self.weight.cast("double").alias(WEIGHT), *targets)
+        placed = rows.repartition(partitions, self.key).sortWithinPartitions(self.key)
+        return self.assembler().transform(placed).drop(self.key, *self.features)
 
 
 def class_label(label: str) -> Column:
     """The target of a binary classifier. The metadata declares both classes, even if one is absent."""
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     return (F.col(label) == 1).cast("double").alias(LABEL, metadata=two_classes)
-
-
-def row_weight(weight: ColumnOrName | None) -> Column:
-    """The weight column of a fit; 1 unless given."""
-    return (F.lit(1) if weight is None else as_column(weight)).cast("double").alias(WEIGHT)

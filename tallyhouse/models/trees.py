@@ -1,6 +1,5 @@
 """Random forests and gradient-boosted trees."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -10,18 +9,9 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import ColumnOrName
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.functions.numbers import is_finite
-from tallyhouse.models.preparation import (
-    FEATURES,
-    LABEL,
-    WEIGHT,
-    assembler,
-    class_label,
-    row_weight,
-    training_set,
-)
+from tallyhouse.models.preparation import FEATURES, LABEL, WEIGHT, TrainingRows, class_label
 
 _IS_VALIDATION = "_is_validation"
 
@@ -51,8 +41,8 @@ class BoostingSettings:
     """The shape of a boosted model. It stops once a tree gains under ``min_gain`` of validation loss."""
 
     max_trees: int = 100
-    max_depth: int = 4
-    learning_rate: float = 0.3
+    max_depth: int = 5
+    learning_rate: float = 0.6
     min_gain: float = 0.002
     min_leaf_rows: int = 20
     seed: int = DEFAULT_SEED
@@ -105,41 +95,33 @@ class TreeModel:
         return {self.ensemble.getParam(output): f"_{output}" for output in outputs}
 
 
-def fit_forest_classifier(
-    train: DataFrame,
-    features: Sequence[str],
-    label: str,
-    weight: ColumnOrName | None = None,
-    settings: ForestSettings = DEFAULT_FOREST,
-) -> TreeModel:
+def fit_forest_classifier(train: TrainingRows, label: str, settings: ForestSettings = DEFAULT_FOREST) -> TreeModel:
     """A forest for the probability of label 1. Each split tries the square root of the features."""
-    forest = RandomForestClassifier(weightCol=WEIGHT, featureSubsetStrategy="sqrt", **settings.parameters())
-    return _fit(forest, train, features, [class_label(label), row_weight(weight)])
+    forest = RandomForestClassifier(featureSubsetStrategy="sqrt", **settings.parameters())
+    return _fit(forest, train, class_label(label))
 
 
-def fit_forest_regressor(
-    train: DataFrame, features: Sequence[str], target: str, settings: ForestSettings = DEFAULT_FOREST
-) -> TreeModel:
+def fit_forest_regressor(train: TrainingRows, target: str, settings: ForestSettings = DEFAULT_FOREST) -> TreeModel:
     """A forest for an amount, on the rows where that is finite. Each split tries all features."""
     forest = RandomForestRegressor(featureSubsetStrategy="all", **settings.parameters())
-    return _fit(forest, train.where(is_finite(target)), features, [F.col(target).alias(LABEL)])
+    return _fit(forest, train.where(is_finite(target)), F.col(target).alias(LABEL))
 
 
 def fit_boosted_classifier(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    is_validation: Column,
-    settings: BoostingSettings = DEFAULT_BOOSTING,
+    seen: TrainingRows, label: str, is_validation: Column, settings: BoostingSettings = DEFAULT_BOOSTING
 ) -> TreeModel:
     """Boosted trees for the probability of label 1. Validation rows only choose how many are kept."""
     booster = GBTClassifier(**settings.parameters())
-    if not rows.where(is_validation).isEmpty():
+    if not seen.rows.where(is_validation).isEmpty():
         booster.setValidationIndicatorCol(_IS_VALIDATION)
-    return _fit(booster, rows, features, [class_label(label), is_validation.alias(_IS_VALIDATION)])
+    return _fit(booster, seen, class_label(label), is_validation.alias(_IS_VALIDATION))
 
 
-def _fit(estimator: Estimator, train: DataFrame, features: Sequence[str], targets: Sequence[Column]) -> TreeModel:
-    with training_set(train, features, targets) as rows:
-        fitted = estimator.setFeaturesCol(FEATURES).setLabelCol(LABEL).fit(rows)
-    return TreeModel(PipelineModel([assembler(features), fitted]))
+def _fit(estimator: Estimator, train: TrainingRows, *targets: Column) -> TreeModel:
+    estimator.setParams(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT)
+    # The learners read their input several times before they cache its binned form.
+    vectors = train.as_vectors(*targets).persist()
+    try:
+        return TreeModel(PipelineModel([train.assembler(), estimator.fit(vectors)]))
+    finally:
+        vectors.unpersist()

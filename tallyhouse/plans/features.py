@@ -129,26 +129,22 @@ def fraud_features(spark: SparkSession, folder: str) -> DataFrame:
 
     As in a plain join to the raw tables, repeated customer or merchant rows multiply a transaction.
     """
-    rows, _ = coded_transactions(spark, folder)
-    return repeat_rows(rows, F.col("copies")).select("row_no", "transaction_id", "split", *FRAUD_FEATURES, "is_fraud")
-
+    rows = fraud_transactions(spark, folder)
+    # Finding the codes reads only a few columns and skips the join to customers, which costs less
+    # than storing all rows first.
+    coded = encode_transactions(rows, label_codes(rows, FRAUD_CATEGORIES))
+    split = F.when(F.col("is_fraud").isNotNull(), TRAIN).otherwise(EVAL).alias("split")
+    return repeat_rows(coded, F.col("copies")).select("row_no", "transaction_id", split, *FRAUD_FEATURES, "is_fraud")
 
-def coded_transactions(spark: SparkSession, folder: str) -> tuple[DataFrame, Codebook]:
-    """The rows of ``fraud_features``, each once with its number of ``copies``, and their codes.
 
-    Labelled deliveries all count as ``train``. Of the others, each id's first one is ``eval``.
-    """
+def fraud_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """All labelled deliveries and the first delivery of each unlabelled id, enriched but not coded."""
     delivered = read_table(spark, folder, "card_transactions").drop("transaction_datetime")
     is_labelled = F.col("is_fraud").isNotNull()
     to_predict = first_per_key(delivered.where(~is_labelled), "transaction_id", ARRIVAL_ORDER)
     kept = delivered.where(is_labelled).unionByName(to_predict)
     dimensions = transaction_dimensions(spark, folder)
-    rows = enrich_transactions(kept, dimensions, keys_like=delivered).drop(*dimensions)
-    # Finding the codes reads only a few columns and skips the join to customers, which costs less
-    # than storing all rows first.
-    codebook = label_codes(rows, FRAUD_CATEGORIES)
-    split = F.when(is_labelled, TRAIN).otherwise(EVAL)
-    return encode_transactions(rows, codebook).drop(*FRAUD_CATEGORIES).withColumn("split", split), codebook
+    return enrich_transactions(kept, dimensions, keys_like=delivered).drop(*dimensions)
 
 
 def transaction_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -1,30 +1,31 @@
 """The fraud model as it is deployed: a class-balanced forest together with its category codes."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.models.preparation import balanced_weight
+from tallyhouse.models.preparation import TrainingRows
 from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings, TreeModel, fit_forest_classifier
-from tallyhouse.operators.encoding import CODEBOOK_SCHEMA, Codebook
-from tallyhouse.plans.features import FRAUD_FEATURES, encode_transactions, enrich_transactions
+from tallyhouse.operators.encoding import CODEBOOK_SCHEMA, Codebook, label_codes
+from tallyhouse.plans.features import FRAUD_CATEGORIES, FRAUD_FEATURES, encode_transactions
 from tallyhouse.sources.filesystem import literal_path
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """Everything needed to score a raw transaction the way the training rows were prepared."""
+    """Everything needed to score a transaction the way the training rows were prepared."""
 
     forest: TreeModel
     codebook: Codebook
 
     @classmethod
-    def fit(cls, rows: DataFrame, codebook: Codebook, settings: ForestSettings = DEFAULT_FOREST) -> "FraudModel":
-        """Learn from the labelled rows of ``features.coded_transactions``."""
-        train = rows.dropna(subset="is_fraud")
-        weight = balanced_weight(train, "is_fraud", count="copies")
-        return cls(fit_forest_classifier(train, FRAUD_FEATURES, "is_fraud", weight, settings), codebook)
+    def fit(cls, enriched: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> "FraudModel":
+        """Learn the codes from all of the enriched transactions, and the forest from the labelled ones."""
+        codebook = label_codes(enriched, FRAUD_CATEGORIES)
+        labelled = encode_transactions(enriched.dropna(subset="is_fraud"), codebook)
+        train = TrainingRows(labelled, "row_no", FRAUD_FEATURES, F.col("copies")).balanced("is_fraud")
+        return cls(fit_forest_classifier(train, "is_fraud", settings), codebook)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
@@ -35,7 +36,6 @@ class FraudModel:
         self.forest.save(f"{folder}/forest")
         self.codebook.entries.write.parquet(f"{folder}/codes")
 
-    def score(self, transactions: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-        """Add features and ``fraud_probability`` to raw transactions. A new category gets code -1."""
-        rows = encode_transactions(enrich_transactions(transactions, dimensions), self.codebook)
-        return self.forest.predict(rows, "fraud_probability")
+    def predict(self, enriched: DataFrame, name: str) -> DataFrame:
+        """Add features and the probability of fraud to enriched transactions. New categories get -1."""
+        return self.forest.predict(encode_transactions(enriched, self.codebook), name)

@@ -15,7 +15,8 @@ from tallyhouse.tasks import ADOPTION, DUAL_TASKS, FRAUD, TASKS, Task
 def submission_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every problem that voids a team's file for one of the four tasks."""
     submissions, key = _submissions(spark, folder), answer_key(read_table(spark, folder, "outcomes"), TASKS)
-    return file_problems(submissions, match_lines(parse_lines(submissions.lines, TASKS), key), key, TASKS)
+    parsed = parse_lines(submissions.lines, TASKS)
+    return file_problems(submissions, parsed, match_lines(parsed, key, "inner"), key, TASKS)
 
 
 def submission_format_audit(spark: SparkSession, folder: str) -> DataFrame:

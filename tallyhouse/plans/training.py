@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_table
-from tallyhouse.functions.draws import Draws
 from tallyhouse.models.attribution import linear_shapley_values, rank_features
 from tallyhouse.models.examples import Examples, attach_labels
 from tallyhouse.models.learnability import LabelledTable, fit_probe
 from tallyhouse.models.linear import fit_linear, fit_logistic
-from tallyhouse.models.preparation import fit_scaler
+from tallyhouse.models.preparation import TrainingRows, fit_scaler
 from tallyhouse.operators.cleaning import sanitize_features
+from tallyhouse.operators.encoding import label_codes
 from tallyhouse.plans import features
 from tallyhouse.scoring.lines import answer_key
 from tallyhouse.sources.catalog import TRANSACTION_MEASURES
@@ -29,8 +29,9 @@ def task_examples(spark: SparkSession, folder: str, task: Task) -> Examples:
     """A task's unscaled feature rows that have a label, of both splits."""
     outcomes = read_table(spark, folder, "outcomes")
     if task is FRAUD:
-        rows, _ = features.coded_transactions(spark, folder)
-        return Examples(label_transactions(materialize(rows), outcomes), features.FRAUD_FEATURES, copies="copies")
+        rows = materialize(features.fraud_transactions(spark, folder))
+        coded = features.encode_transactions(rows, label_codes(rows, features.FRAUD_CATEGORIES))
+        return Examples(label_transactions(coded, outcomes), features.FRAUD_FEATURES, key="row_no", copies="copies")
     return attach_labels(_ENTITY_FEATURES[task](spark, folder), outcomes, task)
 
 
@@ -49,14 +50,14 @@ def label_transactions(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
 def labelled_deliveries(spark: SparkSession, folder: str) -> LabelledTable:
     """All labelled transaction rows as delivered, with their raw measures and categories."""
     rows = read_table(spark, folder, "card_transactions").dropna(subset="is_fraud")
-    return LabelledTable(rows, Draws("row_no")["split"], "is_fraud", TRANSACTION_MEASURES, features.PAYMENT_CATEGORIES)
+    return LabelledTable(rows, "row_no", "is_fraud", TRANSACTION_MEASURES, features.PAYMENT_CATEGORIES)
 
 
 def fraud_logistic_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The scaler and weights of a ridge logistic regression of fraud on the five measures."""
     train = sanitize_features(labelled_deliveries(spark, folder).rows, TRANSACTION_MEASURES)
     scaler = fit_scaler(train, TRANSACTION_MEASURES)
-    model = fit_logistic(scaler.apply(train), TRANSACTION_MEASURES, "is_fraud")
+    model = fit_logistic(TrainingRows(scaler.apply(train), "row_no", TRANSACTION_MEASURES), "is_fraud")
     rows = [(name, scaler.centers[name], scaler.spreads[name], weight) for name, weight in model.weights.items()]
     rows.append(("intercept", None, None, model.intercept))
     return small_table(spark, rows, "feature STRING, center DOUBLE, spread DOUBLE, weight DOUBLE")
@@ -65,7 +66,7 @@ def fraud_logistic_weights(spark: SparkSession, folder: str) -> DataFrame:
 def linear_feature_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Features ranked by the dollars they move the shortfall model's held-out predictions."""
     examples = task_examples(spark, folder, CASHFLOW).standardized()
-    model = fit_linear(examples.train, examples.features, "amount")
+    model = fit_linear(examples.train, "amount")
     return rank_features(linear_shapley_values(model, examples.held_out))
 
 

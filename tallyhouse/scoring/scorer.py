@@ -40,9 +40,10 @@ def score_submissions(
 ) -> Results:
     """Validate and score the teams' files. Lines are parsed and joined to the answer key once."""
     key = answer_key(outcomes, tasks)
-    matched = materialize(match_lines(parse_lines(submissions.lines, tasks), key))
-    problems = materialize(file_problems(submissions, matched, key, tasks))
-    scored = lookup(matched.dropna(subset="flag"), problems.select(*FILE), FILE, "left_anti")
+    lines = materialize(match_lines(parse_lines(submissions.lines, tasks), key))
+    matched = lines.dropna(subset="flag")
+    problems = materialize(file_problems(submissions, lines, matched, key, tasks))
+    scored = lookup(matched, problems.select(*FILE), FILE, "left_anti")
 
     def score(kind: TaskKind) -> DataFrame:
         metrics = _SUITES[kind](of_tasks(scored, [task for task in tasks if task.kind is kind]), FILE)
@@ -74,7 +75,8 @@ def rank_teams(teams: DataFrame, results: Results, tasks: Sequence[Task] = TASKS
     rated = materialize(board.withColumns({"composite": composite, "tasks_scored": n_scored}))
 
     ranked = ordinal_rank(rated, [], [F.col("composite").isNull(), -F.col("composite"), "team"], "team_rank")
-    return ranked.select(F.col("team_rank").cast("int"), "team", "composite", "tasks_scored", *board.columns[1:])
+    leading = [F.col("team_rank").cast("int"), "team", "composite", "tasks_scored"]
+    return materialize(ranked.select(*leading, *board.drop("team").columns))
 
 
 def _rounded(metric: str) -> Column:

@@ -25,21 +25,23 @@ _MESSAGES = {
 
 
 def file_problems(
-    submissions: Submissions, matched: DataFrame, key: DataFrame, tasks: Sequence[Task]
+    submissions: Submissions, parsed: DataFrame, matched: DataFrame, key: DataFrame, tasks: Sequence[Task]
 ) -> DataFrame:
     """One row per ``team``, ``task``, ``problem`` and ``field``, with its count ``n``.
 
-    ``matched`` holds the parsed lines, left-joined to the answer ``key``. A file without a row here
-    is valid. Unknown or repeated ids, extra columns and probabilities outside 0..1 are no problem.
+    ``parsed`` holds all parsed lines, and ``matched`` those whose id is in the answer ``key``. A file
+    without a row here is valid. Unknown or repeated ids, extra columns and probabilities outside 0..1
+    are no problem.
     """
-    counts = {"n_ids": F.count_distinct(F.when(F.col("flag").isNotNull(), F.col("entity_id")))}
+    counts = {"n_lines": F.count("*")}
     for field in FIELDS:
         counts[f"{field}_unnamed"] = F.bool_or(_requires(tasks, field) & F.col(f"{field}_unnamed"))
     for field in VALUE_FIELDS:
         is_required, is_blank = _requires(tasks, field), F.col(f"{field}_blank")
         counts[f"{field}_blank"] = F.count_if(is_required & is_blank)
         counts[f"{field}_bad"] = F.count_if(is_required & ~is_blank & F.col(field).isNull())
-    handed_in = matched.groupBy(*FILE).agg(*aliased(counts))
+    ids_found = matched.groupBy(*FILE).agg(F.count_distinct("entity_id").alias("n_ids"))
+    handed_in = parsed.groupBy(*FILE).agg(*aliased(counts)).join(ids_found, FILE, "left").fillna(0, "n_ids")
 
     expected = submissions.teams.select("team", F.explode(F.lit([task.name for task in tasks])).alias("task"))
     readable = expected.join(submissions.rejected, FILE, "left_anti")
@@ -47,7 +49,7 @@ def file_problems(
 
     has_columns = ~F.greatest(*[f"{field}_unnamed" for field in FIELDS])
     checks = [
-        ("no_file", "file", as_flag(F.col("n_ids").isNull())),
+        ("no_file", "file", as_flag(F.col("n_lines").isNull())),
         *[("missing_column", field, as_flag(F.col(f"{field}_unnamed"))) for field in FIELDS],
         ("missing_ids", "entity_id", F.when(has_columns, F.col("n_key_ids") - F.col("n_ids"))),
         *[("missing_values", field, F.when(has_columns, F.col(f"{field}_blank"))) for field in VALUE_FIELDS],

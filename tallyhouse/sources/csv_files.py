@@ -14,6 +14,8 @@ from tallyhouse.sources.filesystem import Entry, data_files, literal_path, read_
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this option makes the reader drop NUL characters within quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import threshold_flag
-from tallyhouse.plans.features import coded_transactions, transaction_dimensions
+from tallyhouse.plans.features import enrich_transactions, fraud_transactions, transaction_dimensions
 from tallyhouse.plans.fraud_model import FraudModel
 from tallyhouse.sources.outputs import latest_run, new_run
 from tallyhouse.sources.scratch import materialize
@@ -24,7 +24,7 @@ def start_fraud_scoring(
     dimensions = {key: materialize(df) for key, df in transaction_dimensions(spark, input_dir).items()}
 
     def score(fresh: DataFrame, batch_id: int) -> None:
-        scored = model.score(fresh, dimensions)
+        scored = model.predict(enrich_transactions(fresh, dimensions), "fraud_probability")
         table.append(scored.withColumn("flagged", threshold_flag("fraud_probability")), batch_id)
 
     unlabelled = transactions.where(F.col("is_fraud").isNull())
@@ -34,7 +34,6 @@ def start_fraud_scoring(
 def stored_model(spark: SparkSession, input_dir: str, model_dir: str) -> FraudModel:
     """Load the newest stored model. Only if there is none, fit one on ``input_dir`` and store it."""
     if latest_run(spark, model_dir) is None:
-        rows, codebook = coded_transactions(spark, input_dir)
         with new_run(spark, model_dir) as folder:
-            FraudModel.fit(materialize(rows), codebook).save(folder)
+            FraudModel.fit(materialize(fraud_transactions(spark, input_dir))).save(folder)
     return FraudModel.load(spark, latest_run(spark, model_dir))

@@ -52,9 +52,19 @@ def start_batches(stream: DataFrame, handle: BatchHandler, work_dir: str, interv
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it works off
     what has arrived and ends. State goes to RocksDB unless the session names another store.
     """
+
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        # Cached, so that state is updated once however often the rows are read. The count also
+        # updates it in a replayed batch, for which the handler may have nothing left to do.
+        batch.persist().count()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
+        .foreachBatch(handle_cached)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
@@ -82,13 +92,7 @@ def start_first_deliveries(
     earliest = stream.groupBy(key).agg(F.min(ARRIVAL_ORDER).alias("_earliest")).drop(key)
 
     def pass_first(batch: DataFrame, batch_id: int) -> None:
-        # Cached, so that the state is updated once however often the rows are read. The count also
-        # updates it in a replayed batch, for which the handler may have nothing left to do.
-        batch.persist().count()
-        try:
-            winners = batch.select(F.col("_earliest").alias(ARRIVAL_ORDER)).dropna()
-            handle(batch.drop("_earliest").join(winners, ARRIVAL_ORDER, "left_semi"), batch_id)
-        finally:
-            batch.unpersist()
+        winners = batch.select(F.col("_earliest").alias(ARRIVAL_ORDER)).dropna()
+        handle(batch.drop("_earliest").join(winners, ARRIVAL_ORDER, "left_semi"), batch_id)
 
     return start_batches(stream.unionByName(earliest, allowMissingColumns=True), pass_first, work_dir, interval)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
-from tallyhouse.functions.draws import Draws, row_fingerprint
+from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.identifiers import ID_SPACE, scrambled_id
 from tallyhouse.functions.numbers import as_flag
 from tallyhouse.functions.text import title_case
@@ -134,20 +134,19 @@ def plant_orphans(df: DataFrame, draws: Draws, parent_ids: Mapping[str, DataFram
 
 
 def make_messy(
-    df: DataFrame, damage: Damage, seed: int, parent_ids: Mapping[str, DataFrame] | None = None
+    df: DataFrame, draws: Draws, damage: Damage, parent_ids: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
-    """Plant all faults in a table of distinct rows, and return it shuffled, with its own columns.
+    """Plant all faults in a table and return it shuffled, with its own columns.
 
     The order is nulls, case, padding, outliers, duplicates, orphans. Orphans come last so that two
-    copies of a row can differ, as they do in real extracts.
+    copies of a row can differ, as they do in real extracts. The key must not be among the damaged
+    columns; a fingerprint of the row serves for a table that has no such key.
     """
-    draws = Draws("_row", seed)
-    rows = df.withColumn("_row", row_fingerprint(df.columns))
-    rows = scatter_nulls(rows, draws, damage.null_rate, damage.spared)
+    rows = scatter_nulls(df, draws, damage.null_rate, damage.spared)
     rows = vary_case(rows, draws, damage.case_columns, damage.case_rate)
     rows = pad_whitespace(rows, draws, damage.padded_columns, damage.padding_rate)
     rows = plant_outliers(rows, draws, damage.outlier_columns, damage.outlier_rate)
-    rows = plant_duplicates(rows.select("_row", *df.columns), draws, damage.duplicate_rate)
+    rows = plant_duplicates(rows.select(*df.columns), draws, damage.duplicate_rate)
     draws = draws.per("copy_no")
     if parent_ids and damage.orphan_rate:
         rows = plant_orphans(rows, draws, parent_ids, damage.orphan_rate)

@@ -16,7 +16,7 @@ from tests.support import write_bank
 TEXTS = (
     None, "", " ", "NA", " NA", "none", "unknown", "Yes", "YES\t", "\xa0no", "No\N{EM SPACE}", "active", " Mortgage",
     "credit_card", "Zoë", "ΩΜΕΓΑ", "\N{GRINNING FACE}", "\N{FULLWIDTH LATIN SMALL LETTER Z}", "0042", "#tag",
-    'say "hi", twice', "back\\slash\\", 'a\\"b', "two\nlines", "old\rmac", "dos\r\nline", '"', '""',
+    'say "hi", twice', "back\\slash\\", 'a\\"b', "two\nlines", "old\rmac", "dos\r\nline", '"', '""', 'nul\0"\0',
 )
 NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.0, 3.0, 12.0, 12.0, 36.0, 84.0, 12.5, 0.125, -7.0, 850.0)
 # The night on which clocks in much of North America go back an hour.

@@ -10,7 +10,7 @@ from tallyhouse.functions.draws import Draws
 from tallyhouse.models import trees
 from tallyhouse.models.attribution import boosted_shapley_values, linear_shapley_values, rank_features
 from tallyhouse.models.linear import fit_linear, fit_logistic
-from tallyhouse.models.preparation import balanced_weight, fit_scaler
+from tallyhouse.models.preparation import TrainingRows, fit_scaler
 from tallyhouse.sources.scratch import materialize
 from tests import brute_force
 from tests.support import frame_of, rows_of
@@ -42,13 +42,19 @@ def test_scaler_uses_the_population_deviation_and_spares_constants(rows):
 
 
 def test_balanced_weights_give_each_class_half(rows):
-    weighted = frame_of(rows.withColumn("weight", balanced_weight(rows, "flag", "copies")))
+    train = TrainingRows(rows, "id", FEATURES, F.col("copies")).balanced("flag")
+    weighted = frame_of(rows.withColumn("weight", train.weight))
     assert list(weighted.groupby("flag").weight.sum()) == pytest.approx([weighted.copies.sum() / 2] * 2)
 
 
+def test_identical_training_rows_are_spread_over_tasks(spark):
+    copies = TrainingRows(spark.range(40_000).withColumn("x", F.lit(1.0)), "id", ["x"]).as_vectors()
+    assert max(row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()) < 6000
+
+
 def test_logistic_fit_reaches_the_optimum_with_rows_standing_for_copies(rows):
     features = [*FEATURES, "complement"]
-    model = fit_logistic(rows, features, "flag", "copies")
+    model = fit_logistic(TrainingRows(rows, "id", features, F.col("copies")), "flag")
     repeated = frame_of(rows).pipe(lambda table: table.loc[table.index.repeat(table.copies)])
     weights, intercept = brute_force.logistic_fit(repeated[features].to_numpy(), repeated.flag.to_numpy())
     assert [*model.weights.values(), model.intercept] == pytest.approx([*weights, intercept], abs=1e-5)
@@ -57,7 +63,7 @@ def test_logistic_fit_reaches_the_optimum_with_rows_standing_for_copies(rows):
 @pytest.mark.parametrize("n_rows", [1500, 5, 3], ids=["many rows", "fewer rows than features", "one usable row"])
 def test_least_squares_takes_the_smallest_of_the_best_fits(rows, n_rows):
     features, train = [*FEATURES, "complement", "constant"], rows.where(F.col("id") < n_rows)
-    model, table = fit_linear(train, features, "amount"), frame_of(train)
+    model, table = fit_linear(TrainingRows(train, "id", features), "amount"), frame_of(train)
     weights, intercept = brute_force.least_squares_fit(table[features].to_numpy(), table.amount.to_numpy())
     assert [*model.weights.values(), model.intercept] == pytest.approx([*weights, intercept], abs=1e-9)
     contributions = frame_of(linear_shapley_values(model, rows)).sum(axis=1)
@@ -66,22 +72,21 @@ def test_least_squares_takes_the_smallest_of_the_best_fits(rows, n_rows):
 
 @pytest.mark.parametrize("flag", [0, 1])
 def test_classifiers_cope_with_a_single_class(rows, flag):
-    train = rows.where(F.col("flag") == flag)
-    forest = trees.fit_forest_classifier(train, FEATURES, "flag", settings=SMALL_FOREST)
-    for model in (fit_logistic(train, FEATURES, "flag"), forest):
+    train = TrainingRows(rows.where(F.col("flag") == flag), "id", FEATURES).balanced("flag")
+    for model in (fit_logistic(train, "flag"), trees.fit_forest_classifier(train, "flag", SMALL_FOREST)):
         assert set(frame_of(model.predict(rows, "p")).p) == {flag}
 
 
 def test_fitting_on_nothing_fails_clearly(rows):
     for fit in (fit_linear, fit_logistic, trees.fit_forest_regressor):
         with pytest.raises(ValueError, match="no training rows"):
-            fit(rows.limit(0), FEATURES, "amount")
+            fit(TrainingRows(rows.limit(0), "id", FEATURES), "amount")
 
 
 def test_a_forest_ignores_row_layout_and_survives_storage(rows, tmp_path):
     train, held_out = rows.where("id < 1000"), rows.where("id >= 1000")
     forest, again = (
-        trees.fit_forest_classifier(layout, FEATURES, "flag", balanced_weight(train, "flag"), SMALL_FOREST)
+        trees.fit_forest_classifier(TrainingRows(layout, "id", FEATURES).balanced("flag"), "flag", SMALL_FOREST)
         for layout in (train, train.orderBy(F.desc("noise")).repartition(3))
     )
     again.save(f"{tmp_path}/forest")
@@ -93,7 +98,7 @@ def test_a_forest_ignores_row_layout_and_survives_storage(rows, tmp_path):
 
 def test_tree_shapley_values_match_the_definition(rows):
     settings = trees.BoostingSettings(max_trees=3, max_depth=4, min_gain=0.0)
-    model = trees.fit_boosted_classifier(rows, FEATURES, "flag", F.col("id") % 10 == 0, settings)
+    model = trees.fit_boosted_classifier(TrainingRows(rows, "id", FEATURES), "flag", F.col("id") % 10 == 0, settings)
     roots = [as_dict(tree._java_obj.rootNode()) for tree in model.ensemble.trees]
 
     def log_odds(values, known):

@@ -3,6 +3,7 @@
 import gzip
 import math
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -32,9 +33,16 @@ def test_csv_round_trip_loses_only_missing_markers(spark, awkward_dir, tmp_path,
     assert_same_rows(rows_of(read_back), rows_of(small_table(spark, expected, original.schema)))
 
 
+def test_every_short_mix_of_special_characters_survives(spark, tmp_path):
+    texts = ["".join(mix) for size in (1, 2, 3) for mix in product('a"\0,\n\r \\#', repeat=size)]
+    original = small_table(spark, zip(texts, texts, strict=True), "first STRING, last STRING")
+    write_csv(original, f"{tmp_path}/out")
+    assert rows_of(read_csv(spark, f"{tmp_path}/out", markers_as_null=False)) == rows_of(original)
+
+
 def test_other_tools_read_the_written_text_unchanged(spark, tmp_path):
     write_csv(small_table(spark, [(text, n) for n, text in enumerate(TEXTS)], "text STRING, n INT"), f"{tmp_path}/out")
-    written = csv_frame(tmp_path / "out", keep_default_na=False, dtype={"text": str}).sort_values("n")
+    written = csv_frame(tmp_path / "out", engine="python", keep_default_na=False, dtype={"text": str}).sort_values("n")
     assert list(written.text) == [text or "" for text in TEXTS]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_table
 from tallyhouse.models.trees import ForestSettings
-from tallyhouse.plans.features import coded_transactions
+from tallyhouse.plans.features import fraud_transactions
 from tallyhouse.plans.fraud_model import FraudModel
 from tallyhouse.sources.outputs import new_run
 from tallyhouse.streaming import results_sql
@@ -80,8 +80,8 @@ def test_submission_scores(run_with_a_crash, awkward_dir, tmp_path):
 
 
 def test_fraud_scores_equal_those_of_the_stored_model(spark, run_with_a_crash, awkward_dir, tmp_path):
-    rows, codebook = coded_transactions(spark, awkward_dir)
-    model = FraudModel.fit(rows, codebook, ForestSettings(trees=5, max_depth=3))
+    rows = fraud_transactions(spark, awkward_dir)
+    model = FraudModel.fit(rows, ForestSettings(trees=5, max_depth=3))
     with new_run(spark, f"{tmp_path}/work/model") as folder:
         model.save(folder)
 
@@ -89,7 +89,7 @@ def test_fraud_scores_equal_those_of_the_stored_model(spark, run_with_a_crash, a
         return start_fraud_scoring(stream, awkward_dir, f"{tmp_path}/work", interval)
 
     result = run_with_a_crash("card_transactions", AppendTable, "append", start)
-    expected = model.forest.predict(rows.where("split = 'eval'"), "p")
+    expected = model.predict(rows.where("is_fraud IS NULL"), "p")
     flagged = (F.col("p") >= 0.5).cast("int")
     assert rows_of(result.drop("customer_id")) == rows_of(expected.select("transaction_id", "row_no", "p", flagged))
     assert str(only_run(tmp_path / "work/model")) == folder

@@ -17,8 +17,8 @@ from tallyhouse.models.linear import fit_linear, fit_logistic
 from tallyhouse.models.preparation import TrainingRows, class_weights
 from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings, fit_forest_classifier
 from tallyhouse.operators import profiling
-from tallyhouse.plans.features import fraud_transactions
 from tallyhouse.plans.fraud_model import FraudModel
+from tallyhouse.plans.fraud_rows import fraud_transactions
 from tallyhouse.plans.quality import foreign_keys_among, repeats_in
 from tallyhouse.plans.training import label_transactions, task_examples
 from tallyhouse.plans.transactions import HISTORY_FEATURES, HISTORY_MODEL_FEATURES, fraud_history_features

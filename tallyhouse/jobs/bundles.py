@@ -10,13 +10,14 @@ from tallyhouse.frames import small_table
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws, row_fingerprint
 from tallyhouse.operators import splits
 from tallyhouse.plans.damage import parent_ids
+from tallyhouse.plans.entities import entities
 from tallyhouse.scoring.lines import of_tasks
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.catalog import ACTIVITY_MEASURES, ARRIVAL_ORDER, FINANCIAL_MEASURES
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.outputs import new_run, publish_tables
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import entities, read_table
+from tallyhouse.sources.tables import read_table
 from tallyhouse.synthetic.faults import Damage, make_messy
 from tallyhouse.tasks import ADOPTION, CASHFLOW, EVAL, LOAN_DEFAULT, TRAIN, Task
 

@@ -75,9 +75,10 @@ def rank_features(shapley_values: DataFrame) -> DataFrame:
 def _leaves(model: TreeModel, df: DataFrame) -> Iterator[tuple[float, dict[int, _Condition]]]:
     """Every leaf's value and path. MLlib shows its nodes only in the table of a saved model."""
     path = scratch_path(df.sparkSession, "model")
-    model.ensemble.save(path)
+    [ensemble] = model.ensembles
+    ensemble.save(path)
     saved = df.sparkSession.read.parquet(f"{path}/data").collect()
-    for tree, weight in enumerate(model.ensemble.treeWeights):
+    for tree, weight in enumerate(ensemble.treeWeights):
         nodes = {row.nodeData.id: row.nodeData for row in saved if row.treeID == tree}
         for value, conditions in _descend(nodes, nodes[0], {}):
             yield value * weight * _LOG_ODDS_PER_MARGIN, conditions

@@ -84,7 +84,7 @@ def learnability_report(table: LabelledTable, settings: BoostingSettings = DEFAU
     return {
         "summary": small_table(
             spark,
-            [(table.label, sum(n_rows), sum(n_positive), len(table.features), probe.model.ensemble.getNumTrees)],
+            [(table.label, sum(n_rows), sum(n_positive), len(table.features), probe.model.n_trees)],
             "label STRING, n_rows BIGINT, n_positive BIGINT, n_features INT, n_trees INT",
         ),
         "features": null_counts(table.rows.select(*table.features)).withColumn("kind", kind),

@@ -1,6 +1,5 @@
-"""Getting feature rows ready for an estimator: scaling, class weights and a stable layout."""
+"""Getting feature rows ready for an estimator: scaling, class weights and vectors."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -8,11 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_partitions
-
 FEATURES, LABEL, WEIGHT = "_features", "_label", "_weight"
 NO_TRAINING_ROWS = "There are no training rows to fit on."
-_MIN_ROWS_PER_PARTITION = 5_000
 
 
 @dataclass(frozen=True)
@@ -79,19 +75,9 @@ class TrainingRows:
         return VectorAssembler(inputCols=list(self.features), outputCol=FEATURES)
 
     def as_vectors(self, *targets: Column) -> DataFrame:
-        """The feature vector, weight and ``targets`` of each row.
-
-        MLlib draws its samples by position within partitions. Rows are therefore placed and sorted
-        by key, which makes a fit independent of the input's layout and rebuilds a lost partition
-        exactly as it was.
-        """
-        n_rows = self.rows.count()
-        if not n_rows:
-            raise ValueError(NO_TRAINING_ROWS)
-        partitions = min(math.ceil(n_rows / _MIN_ROWS_PER_PARTITION), shuffle_partitions(self.rows.sparkSession))
-        rows = self.rows.select(self.key, *self.features, self.weight.cast("double").alias(WEIGHT), *targets)
-        placed = rows.repartition(partitions, self.key).sortWithinPartitions(self.key)
-        return self.assembler().transform(placed).drop(self.key, *self.features)
+        """The feature vector, weight and ``targets`` of each row."""
+        assembled = self.assembler().transform(self.rows)
+        return assembled.select(FEATURES, self.weight.cast("double").alias(WEIGHT), *targets)
 
 
 def class_label(label: str) -> Column:

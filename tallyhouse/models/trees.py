@@ -1,6 +1,9 @@
 """Random forests and gradient-boosted trees."""
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -9,31 +12,35 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.draws import DEFAULT_SEED
+from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.functions.numbers import is_finite
-from tallyhouse.models.preparation import FEATURES, LABEL, WEIGHT, TrainingRows, class_label
+from tallyhouse.models.preparation import FEATURES, LABEL, NO_TRAINING_ROWS, WEIGHT, TrainingRows, class_label
+from tallyhouse.session import run_concurrently, shuffle_partitions
 
 _IS_VALIDATION = "_is_validation"
+_MIN_ROWS_PER_PARTITION = 10_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest. MLlib grows all trees a level per pass, so depth sets the cost."""
+    """The shape of a forest. MLlib grows its trees one level per pass, so depth sets the cost.
+
+    A pass costs rows times trees, but a tree gains little from more than ``ample_leaf_rows`` for
+    each leaf it can have. Beyond that size the rows are dealt into up to ``max_shards`` random
+    shards, and each shard grows its share of the trees. Every row is still learned from, at a
+    fraction of the cost. With ``max_shards=1`` every tree draws from all rows.
+    """
 
     trees: int = 100
     max_depth: int = 6
     min_leaf_rows: int = 5
-    max_bins: int = 32
+    ample_leaf_rows: int = 500
+    max_shards: int = 10
     seed: int = DEFAULT_SEED
 
-    def parameters(self) -> dict[str, int]:
-        return {
-            "numTrees": self.trees,
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "maxBins": self.max_bins,
-            "seed": self.seed,
-        }
+    def trees_per_shard(self, n_rows: int) -> list[int]:
+        shards = max(1, min(n_rows // (self.ample_leaf_rows << self.max_depth), self.max_shards, self.trees))
+        return [(self.trees + shard) // shards for shard in range(shards)]
 
 
 @dataclass(frozen=True)
@@ -64,24 +71,33 @@ DEFAULT_BOOSTING = BoostingSettings()
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble behind the assembler that names its features."""
+    """Fitted ensembles behind the assembler that names their features. All trees count alike."""
 
     stages: PipelineModel
 
+    @classmethod
+    def of(cls, train: TrainingRows, ensembles: Sequence[Model]) -> "TreeModel":
+        for n, ensemble in enumerate(ensembles):
+            for output in filter(ensemble.hasParam, ("predictionCol", "probabilityCol", "rawPredictionCol")):
+                ensemble.set(ensemble.getParam(output), f"_{output}{n}")
+        return cls(PipelineModel([train.assembler(), *ensembles]))
+
     @property
     def features(self) -> list[str]:
         return self.stages.stages[0].getInputCols()
 
     @property
-    def ensemble(self) -> Model:
-        return self.stages.stages[1]
+    def ensembles(self) -> list[Model]:
+        return self.stages.stages[1:]
+
+    @property
+    def n_trees(self) -> int:
+        return sum(ensemble.getNumTrees for ensemble in self.ensembles)
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add a classifier's probability of label 1, or a regressor's estimate."""
-        applied = self.stages.copy(self._private_outputs()).transform(df)
-        is_classifier = self.ensemble.hasParam("probabilityCol")
-        value = vector_to_array("_probabilityCol")[1] if is_classifier else F.col("_predictionCol")
-        return applied.select(*df.columns, value.alias(name))
+        votes = sum(_output(ensemble) * ensemble.getNumTrees for ensemble in self.ensembles)
+        return self.stages.transform(df).select(*df.columns, (votes / self.n_trees).alias(name))
 
     def save(self, path: str) -> None:
         self.stages.save(path)
@@ -90,21 +106,17 @@ class TreeModel:
     def load(cls, path: str) -> "TreeModel":
         return cls(PipelineModel.load(path))
 
-    def _private_outputs(self) -> dict:
-        outputs = filter(self.ensemble.hasParam, ("predictionCol", "probabilityCol", "rawPredictionCol"))
-        return {self.ensemble.getParam(output): f"_{output}" for output in outputs}
-
 
 def fit_forest_classifier(train: TrainingRows, label: str, settings: ForestSettings = DEFAULT_FOREST) -> TreeModel:
     """A forest for the probability of label 1. Each split tries the square root of the features."""
-    forest = RandomForestClassifier(featureSubsetStrategy="sqrt", **settings.parameters())
-    return _fit(forest, train, class_label(label))
+    forest = partial(RandomForestClassifier, featureSubsetStrategy="sqrt")
+    return _fit_forest(forest, train, class_label(label), settings)
 
 
 def fit_forest_regressor(train: TrainingRows, target: str, settings: ForestSettings = DEFAULT_FOREST) -> TreeModel:
     """A forest for an amount, on the rows where that is finite. Each split tries all features."""
-    forest = RandomForestRegressor(featureSubsetStrategy="all", **settings.parameters())
-    return _fit(forest, train.where(is_finite(target)), F.col(target).alias(LABEL))
+    forest = partial(RandomForestRegressor, featureSubsetStrategy="all")
+    return _fit_forest(forest, train.where(is_finite(target)), F.col(target).alias(LABEL), settings)
 
 
 def fit_boosted_classifier(
@@ -114,14 +126,47 @@ def fit_boosted_classifier(
     booster = GBTClassifier(**settings.parameters())
     if not seen.rows.where(is_validation).isEmpty():
         booster.setValidationIndicatorCol(_IS_VALIDATION)
-    return _fit(booster, seen, class_label(label), is_validation.alias(_IS_VALIDATION))
+    return TreeModel.of(seen, [_fit(booster, seen, class_label(label), is_validation.alias(_IS_VALIDATION))])
 
 
-def _fit(estimator: Estimator, train: TrainingRows, *targets: Column) -> TreeModel:
-    estimator.setParams(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT)
-    # The learners read their input several times before they cache its binned form.
-    vectors = train.as_vectors(*targets).persist()
+def _output(ensemble: Model) -> Column:
+    if ensemble.hasParam("probabilityCol"):
+        return vector_to_array(ensemble.getProbabilityCol())[1]
+    return F.col(ensemble.getPredictionCol())
+
+
+def _fit_forest(
+    forest: Callable[..., Estimator], train: TrainingRows, target: Column, settings: ForestSettings
+) -> TreeModel:
+    sizes = settings.trees_per_shard(train.rows.count())
+    shard_of_row = Draws(train.key, settings.seed)["shard"].index(len(sizes))
+
+    def grow(shard: int) -> Model:
+        estimator = forest(
+            numTrees=sizes[shard],
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            seed=settings.seed + shard,
+        )
+        return _fit(estimator, train.where(shard_of_row == shard), target)
+
+    grown = run_concurrently(train.rows.sparkSession, {shard: partial(grow, shard) for shard in range(len(sizes))})
+    return TreeModel.of(train, list(grown.values()))
+
+
+def _fit(estimator: Estimator, train: TrainingRows, *targets: Column) -> Model:
+    """Fit on rows that are placed and sorted by their key.
+
+    MLlib draws its samples by position within partitions. This layout makes a fit independent of
+    how the input was stored, and rebuilds a lost partition exactly as it was.
+    """
+    n_rows = train.rows.count()
+    if not n_rows:
+        raise ValueError(NO_TRAINING_ROWS)
+    partitions = min(math.ceil(n_rows / _MIN_ROWS_PER_PARTITION), shuffle_partitions(train.rows.sparkSession))
+    placed = train.rows.repartition(partitions, train.key).sortWithinPartitions(train.key)
+    vectors = replace(train, rows=placed).as_vectors(*targets).persist()
     try:
-        return TreeModel(PipelineModel([train.assembler(), estimator.fit(vectors)]))
+        return estimator.setParams(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT).fit(vectors)
     finally:
         vectors.unpersist()

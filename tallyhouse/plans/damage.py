@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
+from tallyhouse.plans.entities import read_entities
 from tallyhouse.sources.catalog import TABLES
-from tallyhouse.sources.tables import read_entities, read_table
+from tallyhouse.sources.tables import read_table
 from tallyhouse.synthetic import faults
 
 _TRANSACTION_IDS = ["transaction_id", "customer_id", "merchant_id"]

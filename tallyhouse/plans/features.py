@@ -10,19 +10,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import as_flag, safe_ratio
 from tallyhouse.functions.text import UNKNOWN
-from tallyhouse.operators.cleaning import first_per_key, normalize_strings, sanitize_features
-from tallyhouse.operators.encoding import Codebook, label_codes
-from tallyhouse.operators.joins import enrich, lookup, repeat_rows
+from tallyhouse.operators.cleaning import normalize_strings, sanitize_features
+from tallyhouse.operators.encoding import label_codes
+from tallyhouse.operators.joins import lookup, repeat_rows
 from tallyhouse.operators.rollups import debt_rollup, holdings_rollup, payment_rollup, period_rollup
-from tallyhouse.sources.catalog import (
-    ACTIVITY_MEASURES,
-    ARRIVAL_ORDER,
-    FINANCIAL_MEASURES,
-    LOAN_MEASURES,
-    TRANSACTION_MEASURES,
-)
+from tallyhouse.plans.entities import read_entities
+from tallyhouse.plans.fraud_rows import FRAUD_CATEGORIES, FRAUD_FEATURES, encode_transactions, fraud_transactions
+from tallyhouse.sources.catalog import ACTIVITY_MEASURES, FINANCIAL_MEASURES, LOAN_MEASURES
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_entities, read_table
+from tallyhouse.sources.tables import read_table
 from tallyhouse.tasks import EVAL, TRAIN
 
 FIRST_MONTH, LATEST_MONTH = "2025-10", "2025-12"
@@ -38,9 +34,6 @@ _BORROWER_MEASURES = [
     "previous_defaults",
     "months_since_last_inquiry",
 ]
-PAYMENT_CATEGORIES = ["is_online", "card_present"]
-MERCHANT_CATEGORIES = ["merchant_category", "is_international"]
-FRAUD_CATEGORIES = [*PAYMENT_CATEGORIES, *MERCHANT_CATEGORIES]
 
 ADOPTION_FEATURES = [
     *_CUSTOMER_MEASURES,
@@ -52,7 +45,6 @@ ADOPTION_FEATURES = [
     *ACTIVITY_MEASURES,
     "channel_encoded",
 ]
-FRAUD_FEATURES = [*TRANSACTION_MEASURES, "account_age_days", *[f"{name}_enc" for name in FRAUD_CATEGORIES]]
 CASHFLOW_FEATURES = [
     "years_in_business",
     "num_employees",
@@ -137,49 +129,6 @@ def fraud_features(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_rows(coded, F.col("copies")).select("row_no", "transaction_id", split, *FRAUD_FEATURES, "is_fraud")
 
 
-def fraud_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """All labelled deliveries and the first delivery of each unlabelled id, enriched but not coded."""
-    delivered = read_table(spark, folder, "card_transactions").drop("transaction_datetime")
-    is_labelled = F.col("is_fraud").isNotNull()
-    to_predict = first_per_key(delivered.where(~is_labelled), "transaction_id", ARRIVAL_ORDER)
-    kept = delivered.where(is_labelled).unionByName(to_predict)
-    dimensions = transaction_dimensions(spark, folder)
-    return enrich_transactions(kept, dimensions, keys_like=delivered).drop(*dimensions)
-
-
-def transaction_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """By foreign key: one row per customer and per merchant, with how often it was delivered."""
-    customers = read_table(spark, folder, "bank_customers").groupBy("customer_id")
-    merchants = normalize_strings(read_table(spark, folder, "merchants"), MERCHANT_CATEGORIES).groupBy("merchant_id")
-    return {
-        "customer_id": customers.agg(
-            F.first("account_age_days").alias("account_age_days"), F.count("*").alias("_customer_rows")
-        ),
-        "merchant_id": merchants.agg(
-            *[F.first(name).alias(name) for name in MERCHANT_CATEGORIES], F.count("*").alias("_merchant_rows")
-        ),
-    }
-
-
-def enrich_transactions(
-    transactions: DataFrame, dimensions: Mapping[str, DataFrame], keys_like: DataFrame | None = None
-) -> DataFrame:
-    """Clean the categories and add the customer's and merchant's attributes, row for row.
-
-    ``copies`` is the number of rows that a join to the raw tables would have given.
-    """
-    counts = ["_customer_rows", "_merchant_rows"]
-    joined = enrich(normalize_strings(transactions, PAYMENT_CATEGORIES), dimensions, keys_like)
-    filled = joined.fillna(dict.fromkeys(FRAUD_CATEGORIES, UNKNOWN) | dict.fromkeys(counts, 1))
-    return filled.withColumn("copies", F.col("_customer_rows") * F.col("_merchant_rows")).drop(*counts)
-
-
-def encode_transactions(enriched: DataFrame, codebook: Codebook) -> DataFrame:
-    """Turn enriched transactions into rows that hold all of ``FRAUD_FEATURES``."""
-    coded = codebook.encode(enriched, {name: f"{name}_enc" for name in FRAUD_CATEGORIES})
-    return sanitize_features(coded, FRAUD_FEATURES)
-
-
 def _model_ready(joined: DataFrame, key: str, features: list[str], codes: Mapping[str, str]) -> DataFrame:
     """Clean and code the categories in ``codes``, and put 0 for every number still missing.
 

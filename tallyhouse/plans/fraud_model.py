@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.preparation import TrainingRows
 from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings, TreeModel, fit_forest_classifier
 from tallyhouse.operators.encoding import CODEBOOK_SCHEMA, Codebook, label_codes
-from tallyhouse.plans.features import FRAUD_CATEGORIES, FRAUD_FEATURES, encode_transactions
+from tallyhouse.plans.fraud_rows import FRAUD_CATEGORIES, FRAUD_FEATURES, encode_transactions
 from tallyhouse.sources.filesystem import literal_path
 
 

@@ -13,11 +13,13 @@ from tallyhouse.functions.text import clean_category, strip_space
 from tallyhouse.functions.times import iso_date
 from tallyhouse.operators.cleaning import normalize_strings
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.features import LATEST_MONTH, MERCHANT_CATEGORIES
+from tallyhouse.plans.entities import read_entities
+from tallyhouse.plans.features import LATEST_MONTH
+from tallyhouse.plans.fraud_rows import MERCHANT_CATEGORIES
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.catalog import FINANCIAL_MEASURES
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_entities, read_table
+from tallyhouse.sources.tables import read_table
 from tallyhouse.synthetic import expansion, keys
 from tallyhouse.synthetic.expansion import Noise
 from tallyhouse.synthetic.pools import Pool, with_identities

@@ -8,9 +8,10 @@ from tallyhouse.operators.cleaning import keep_finite, normalize_strings
 from tallyhouse.operators.history import period_change
 from tallyhouse.operators.joins import drop_orphans, lookup
 from tallyhouse.operators.rollups import first_per_entity, period_spread, repayment_detail
+from tallyhouse.plans.entities import read_entities
 from tallyhouse.sources.catalog import ARRIVAL_ORDER, FINANCIAL_MEASURES
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_entities, read_table
+from tallyhouse.sources.tables import read_table
 from tallyhouse.synthetic.expansion import monthly_installments
 
 _SHORTEST_TERM, _LONGEST_TERM = 12, 84

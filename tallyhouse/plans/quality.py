@@ -11,8 +11,9 @@ from tallyhouse.models.preparation import class_weights
 from tallyhouse.operators import profiling, quantiles
 from tallyhouse.operators.joins import find_orphans
 from tallyhouse.operators.outliers import Bounds, blank_out_of_range, deviation_bounds
+from tallyhouse.plans.entities import read_entities
 from tallyhouse.sources.catalog import ARRIVAL_ORDER, TABLES
-from tallyhouse.sources.tables import read_entities, read_table, read_tables
+from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.tasks import FRAUD, TRAIN
 
 CATEGORY_COLUMNS = {

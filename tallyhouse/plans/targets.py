@@ -6,8 +6,9 @@ from tallyhouse.frames import aliased
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.numbers import finite
 from tallyhouse.operators import binning
+from tallyhouse.plans.entities import read_entities
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_entities, read_table
+from tallyhouse.sources.tables import read_table
 
 GAP_BANDS = ("short", "medium", "long", "very_long")
 

@@ -11,7 +11,7 @@ from tallyhouse.models.linear import fit_linear, fit_logistic
 from tallyhouse.models.preparation import TrainingRows, fit_scaler
 from tallyhouse.operators.cleaning import sanitize_features
 from tallyhouse.operators.encoding import label_codes
-from tallyhouse.plans import features
+from tallyhouse.plans import features, fraud_rows
 from tallyhouse.scoring.lines import answer_key
 from tallyhouse.sources.catalog import TRANSACTION_MEASURES
 from tallyhouse.sources.scratch import materialize
@@ -29,9 +29,9 @@ def task_examples(spark: SparkSession, folder: str, task: Task) -> Examples:
     """A task's unscaled feature rows that have a label, of both splits."""
     outcomes = read_table(spark, folder, "outcomes")
     if task is FRAUD:
-        rows = materialize(features.fraud_transactions(spark, folder))
-        coded = features.encode_transactions(rows, label_codes(rows, features.FRAUD_CATEGORIES))
-        return Examples(label_transactions(coded, outcomes), features.FRAUD_FEATURES, key="row_no", copies="copies")
+        rows = materialize(fraud_rows.fraud_transactions(spark, folder))
+        coded = fraud_rows.encode_transactions(rows, label_codes(rows, fraud_rows.FRAUD_CATEGORIES))
+        return Examples(label_transactions(coded, outcomes), fraud_rows.FRAUD_FEATURES, key="row_no", copies="copies")
     return attach_labels(_ENTITY_FEATURES[task](spark, folder), outcomes, task)
 
 
@@ -50,7 +50,7 @@ def label_transactions(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
 def labelled_deliveries(spark: SparkSession, folder: str) -> LabelledTable:
     """All labelled transaction rows as delivered, with their raw measures and categories."""
     rows = read_table(spark, folder, "card_transactions").dropna(subset="is_fraud")
-    return LabelledTable(rows, "row_no", "is_fraud", TRANSACTION_MEASURES, features.PAYMENT_CATEGORIES)
+    return LabelledTable(rows, "row_no", "is_fraud", TRANSACTION_MEASURES, fraud_rows.PAYMENT_CATEGORIES)
 
 
 def fraud_logistic_weights(spark: SparkSession, folder: str) -> DataFrame:

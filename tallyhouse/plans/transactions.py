@@ -16,9 +16,10 @@ from tallyhouse.functions.times import time_parts
 from tallyhouse.operators.cleaning import sanitize_features
 from tallyhouse.operators.history import ratio_to_group_median, time_since_previous, trailing_count
 from tallyhouse.operators.quantiles import group_medians
+from tallyhouse.plans.entities import read_entities
 from tallyhouse.sources.catalog import TRANSACTION_MEASURES
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_entities, read_table
+from tallyhouse.sources.tables import read_table
 
 _ID, _CUSTOMER, _TIME, _AMOUNT = "transaction_id", "customer_id", "transaction_datetime", "transaction_amount"
 

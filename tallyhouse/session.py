@@ -13,7 +13,7 @@ Result = TypeVar("Result")
 HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 50_000
 _SLICES_PER_PARTITION = 4
-_MAX_CONCURRENT_STEPS = 8
+_MAX_CONCURRENT_STEPS = 10
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",

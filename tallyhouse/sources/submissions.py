@@ -2,8 +2,9 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import small_table, union_all
 from tallyhouse.functions.numbers import parse_decimal
 from tallyhouse.functions.text import null_markers
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.csv_files import read_cells, read_header
 from tallyhouse.sources.filesystem import Entry, data_files, list_entries
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.tasks import TASKS, Task
 
 _LOG = logging.getLogger(__name__)
@@ -51,6 +54,9 @@ class _Layout(NamedTuple):
     depth_below_team: int
 
 
+_Parts = dict[Entry, _Layout]
+
+
 def submissions_from_table(table: DataFrame) -> Submissions:
     """The files that a ``submissions`` table holds. A name starting with a dot is not a team."""
     lines = table.where(~F.col("team").startswith(".")).select(*_LINE_COLUMNS)
@@ -62,24 +68,24 @@ def scan_team_folders(spark: SparkSession, root: str) -> Submissions:
     """Find the teams under ``root`` and read their files, each by its own header.
 
     Every folder not starting with a dot is a team. ``<task>.csv`` is a file or a folder of parts.
-    Only headers are read up front; files with the same header then share one distributed scan.
+    Files with the same header share one distributed scan. All are parsed once, here, so that a file
+    that can't be is set aside before anything depends on it.
     """
     teams = [e for e in list_entries(spark, root) if e.is_folder and not e.name.startswith(".")]
     _LOG.info("Teams found in %s: %s", root, ", ".join(team.name for team in teams))
-    files, unreadable = defaultdict(list), []
-    for team in teams:
-        for task in TASKS:
-            try:
-                layouts = _layouts(spark, team, task)
-            except (ValueError, Py4JJavaError) as error:
-                _LOG.warning("Can't read the %s file of %s: %s", task.name, team.name, error)
-                unreadable.append((team.name, task.name, "unreadable_file", 1))
-                continue
-            for file, layout in layouts.items():
-                files[layout].append(file)
-
-    no_lines = small_table(spark, [], ", ".join(f"{name} STRING" for name in (*_LINE_COLUMNS, "surplus")))
-    lines = union_all([no_lines, *[_read_lines(spark, layout, parts) for layout, parts in files.items()]])
+    found = {(team.name, task.name): _layouts(spark, team, task) for team in teams for task in TASKS}
+    files = {file: parts for file, parts in found.items() if parts != {}}
+    readable = {file: parts for file, parts in files.items() if parts}
+
+    lines = _parse(spark, readable.values())
+    if lines is None:
+        alone = run_concurrently(spark, {file: partial(_parse, spark, [parts]) for file, parts in readable.items()})
+        readable = {file: parts for file, parts in readable.items() if alone[file] is not None}
+        lines = materialize(_scan(spark, readable.values()))
+
+    unreadable = [(*file, "unreadable_file", 1) for file in files if file not in readable]
+    for team, task, *_ in unreadable:
+        _LOG.warning("The %s file of %s can't be read", task, team)
     too_long = lines.dropna(subset="surplus").groupBy("team", "task", F.lit("surplus_cells").alias("problem"))
     return Submissions(
         lines=lines.drop("surplus"),
@@ -88,13 +94,37 @@ def scan_team_folders(spark: SparkSession, root: str) -> Submissions:
     )
 
 
-def _layouts(spark: SparkSession, team: Entry, task: Task) -> dict[Entry, _Layout]:
+def _layouts(spark: SparkSession, team: Entry, task: Task) -> _Parts | None:
+    """The parts of a team's file, if any, or ``None`` if one has no readable header."""
+    try:
+        headers = {part: read_header(spark, part.path) for part in data_files(spark, f"{team.path}/{task.name}.csv")}
+    except (ValueError, Py4JJavaError):
+        return None
     return {
-        file: _Layout(task, tuple(read_header(spark, file.path)), file.path.count("/") - team.path.count("/"))
-        for file in data_files(spark, f"{team.path}/{task.name}.csv")
+        part: _Layout(task, tuple(header), part.path.count("/") - team.path.count("/"))
+        for part, header in headers.items()
     }
 
 
+def _parse(spark: SparkSession, files: Iterable[_Parts]) -> DataFrame | None:
+    """The files' lines as a stored table, or ``None`` if one of the files breaks the reader."""
+    try:
+        return materialize(_scan(spark, files))
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        return None
+
+
+def _scan(spark: SparkSession, files: Iterable[_Parts]) -> DataFrame:
+    alike = defaultdict(list)
+    for parts in files:
+        for part, layout in parts.items():
+            alike[layout].append(part)
+    no_lines = small_table(spark, [], ", ".join(f"{name} STRING" for name in (*_LINE_COLUMNS, "surplus")))
+    return union_all([no_lines, *[_read_lines(spark, layout, parts) for layout, parts in alike.items()]])
+
+
 def _read_lines(spark: SparkSession, layout: _Layout, files: Sequence[Entry]) -> DataFrame:
     def cell(field: str) -> Column:
         name = layout.task.prediction_fields.get(field)

@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleaning import first_per_key
 from tallyhouse.sources.catalog import ARRIVAL_ORDER, FEATURE_TABLES, TABLES
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.exercises import read_exercise
@@ -38,20 +37,3 @@ def read_tables(
 ) -> dict[str, DataFrame]:
     """Several tables by name; by default the ten feature tables."""
     return {name: read_table(spark, folder, name) for name in names}
-
-
-def read_entities(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
-    """One row per key of a stored table, with the key and the named columns."""
-    return entities(read_table(spark, folder, name), name, *columns)
-
-
-def entities(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-    """One row per key of the catalog's table ``name``, with the key and the named columns.
-
-    Where a table records arrival order, its repeats may differ and the first delivery wins. In the
-    other tables repeats are copies, so any one serves.
-    """
-    key = list(TABLES[name].key)
-    if ARRIVAL_ORDER in rows.columns:
-        return first_per_key(rows, key, ARRIVAL_ORDER, columns)
-    return rows.select(*key, *columns).dropDuplicates(key)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import threshold_flag
-from tallyhouse.plans.features import enrich_transactions, fraud_transactions, transaction_dimensions
 from tallyhouse.plans.fraud_model import FraudModel
+from tallyhouse.plans.fraud_rows import enrich_transactions, fraud_transactions, transaction_dimensions
 from tallyhouse.sources.outputs import latest_run, new_run
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming.runner import RunningStream, start_first_deliveries

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.cleaning import keep_finite
-from tallyhouse.plans.features import enrich_transactions, transaction_dimensions
+from tallyhouse.plans.fraud_rows import enrich_transactions, transaction_dimensions
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming.runner import RunningStream, start_first_deliveries
 from tallyhouse.streaming.store import AppendTable

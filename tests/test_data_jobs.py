@@ -30,7 +30,8 @@ def test_adoption_bundle_can_be_solved_by_the_baseline(spark, small_dir, tmp_pat
 
     run = only_run(tmp_path)
     train, to_predict, answers = (csv_frame(run / name) for name in ("train", "eval", "answer_key"))
-    assert list(train) == list(answers) == ["customer_id", "adopted_new_product"] and list(to_predict) == ["customer_id"]
+    assert list(train) == list(answers) == ["customer_id", "adopted_new_product"]
+    assert list(to_predict) == ["customer_id"]
     assert len(train) == int((len(train) + len(answers)) * (1 - 0.30))
     assert set(to_predict.customer_id) == set(answers.customer_id) - set(train.customer_id)
     products, original = csv_frame(run / "products"), stored_frame(small_dir, "products")
@@ -50,10 +51,12 @@ def test_fraud_bundle_hides_the_eval_labels(spark, awkward_dir, tmp_path):
     assert list(sizes.n_columns) == [12, 11, 19, 6, 2]
 
     run = only_run(tmp_path)
-    train, answers = (csv_frame(run / name).set_index("transaction_id") for name in ("transactions_train", "answer_key"))
+    train = csv_frame(run / "transactions_train").set_index("transaction_id")
+    answers = csv_frame(run / "answer_key").set_index("transaction_id")
     assert set(csv_frame(run / "transactions_eval").transaction_id) == set(answers.index) - set(train.index)
     assert train.is_fraud.to_dict() | answers.is_fraud.to_dict() == labels.to_dict()
-    assert set(frame_of(fraud_features(spark, str(tmp_path)).where("split = 'eval'")).transaction_id) == set(answers.index)
+    to_predict = frame_of(fraud_features(spark, str(tmp_path)).where("split = 'eval'"))
+    assert set(to_predict.transaction_id) == set(answers.index)
 
 
 @pytest.mark.parametrize(

@@ -131,7 +131,8 @@ def test_surrogate_ids_are_one_to_one(spark, awkward_dir):
 
 
 def test_identities_are_visibly_fake_and_come_from_the_pools(spark, small_dir):
-    rows, real = frame_of(generation.placeholder_identities(spark, small_dir)), stored_frame(small_dir, "bank_customers")
+    rows = frame_of(generation.placeholder_identities(spark, small_dir))
+    real = stored_frame(small_dir, "bank_customers")
     assert sorted(rows.customer_id) == sorted(set(real.customer_id))
     assert set(rows.city) <= set(real.city.str.strip()) - {"", None}
     assert set(rows.street.str.extract(r"(?s)^\d+ (.*) Fake St\.$")[0]) <= set(real.last_name.dropna().str.strip())

@@ -52,6 +52,16 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_a_file_that_breaks_the_reader_halfway_stops_no_other(spark, tmp_path):
+    files = {
+        "good/product_recommendation.csv": HEADER + b"C1,0.9\n",
+        "garbled/product_recommendation.csv": HEADER + b"C1,0.9\n" + b"x," * 30_000 + b"\n",
+    }
+    found = scan_team_folders(spark, lay_out(tmp_path, files))
+    assert rows_of(found.lines.select("team", "entity_id")) == [("good", "C1")]
+    assert rows_of(found.rejected) == [("garbled", "product_recommendation", "unreadable_file", 1)]
+
+
 def test_broken_files_become_errors_and_the_rest_is_ranked(spark, tmp_path):
     keys, teams = lay_out(tmp_path / "keys", ANSWER_KEYS), lay_out(tmp_path / "teams", FILES)
     leaderboard(spark, keys, f"{tmp_path}/out", teams_dir=teams)

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from itertools import permutations
 
 import numpy as np
@@ -47,11 +48,6 @@ def test_balanced_weights_give_each_class_half(rows):
     assert list(weighted.groupby("flag").weight.sum()) == pytest.approx([weighted.copies.sum() / 2] * 2)
 
 
-def test_identical_training_rows_are_spread_over_tasks(spark):
-    copies = TrainingRows(spark.range(40_000).withColumn("x", F.lit(1.0)), "id", ["x"]).as_vectors()
-    assert max(row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()) < 6000
-
-
 def test_logistic_fit_reaches_the_optimum_with_rows_standing_for_copies(rows):
     features = [*FEATURES, "complement"]
     model = fit_logistic(TrainingRows(rows, "id", features, F.col("copies")), "flag")
@@ -96,13 +92,25 @@ def test_a_forest_ignores_row_layout_and_survives_storage(rows, tmp_path):
     assert brute_force.roc_area(*frame_of(predicted)[["flag", "p"]].to_numpy().T) > 0.93
 
 
+def test_a_sharded_forest_learns_from_every_row_and_keeps_its_accuracy(rows, tmp_path):
+    train, held_out = TrainingRows(rows.where("id < 1000"), "id", FEATURES), rows.where("id >= 1000")
+    forest = trees.fit_forest_classifier(train, "flag", replace(SMALL_FOREST, ample_leaf_rows=20))
+    assert [ensemble.getNumTrees for ensemble in forest.ensembles] == [3, 3, 4]
+    assert sum(ensemble.summary.predictions.count() for ensemble in forest.ensembles) == 1000
+    forest.save(f"{tmp_path}/forest")
+    predicted = frame_of(trees.TreeModel.load(f"{tmp_path}/forest").predict(held_out, "p"))
+    assert predicted.equals(frame_of(forest.predict(held_out, "p")))
+    assert brute_force.roc_area(predicted.flag.to_numpy(), predicted.p.to_numpy()) > 0.93
+
+
 def test_tree_shapley_values_match_the_definition(rows):
     settings = trees.BoostingSettings(max_trees=3, max_depth=4, min_gain=0.0)
     model = trees.fit_boosted_classifier(TrainingRows(rows, "id", FEATURES), "flag", F.col("id") % 10 == 0, settings)
-    roots = [as_dict(tree._java_obj.rootNode()) for tree in model.ensemble.trees]
+    [ensemble] = model.ensembles
+    roots = [as_dict(tree._java_obj.rootNode()) for tree in ensemble.trees]
 
     def log_odds(values, known):
-        return 2 * np.dot(model.ensemble.treeWeights, [expected_output(root, values, known) for root in roots])
+        return 2 * np.dot(ensemble.treeWeights, [expected_output(root, values, known) for root in roots])
 
     sample = small_table(rows.sparkSession, rows.select(*FEATURES).take(12), "a DOUBLE, b DOUBLE, noise DOUBLE")
     explained = zip(model.predict(sample, "p").collect(), boosted_shapley_values(model, sample).collect(), strict=True)

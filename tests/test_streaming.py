@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_table
 from tallyhouse.models.trees import ForestSettings
-from tallyhouse.plans.features import fraud_transactions
 from tallyhouse.plans.fraud_model import FraudModel
+from tallyhouse.plans.fraud_rows import fraud_transactions
 from tallyhouse.sources.outputs import new_run
 from tallyhouse.streaming import results_sql
 from tallyhouse.streaming.fraud_scoring import start_fraud_scoring

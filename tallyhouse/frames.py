@@ -1,6 +1,7 @@
 """Small helpers for naming columns and for building, stacking and sizing DataFrames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -21,6 +22,11 @@ def as_names(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def quoted(name: str) -> str:
+    """A column's name for use in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def aliased(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     """The values of a mapping as columns named by its keys."""
     return [as_column(column).alias(name) for name, column in columns.items()]
@@ -47,6 +53,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """The table, cached while the block runs. Its lineage stays, so lost partitions are rebuilt."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

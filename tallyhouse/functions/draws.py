@@ -21,12 +21,6 @@ DEFAULT_SEED = 42
 _FRACTION_BITS = 52
 
 
-def stream_number(seed: int, *names: object) -> int:
-    """A 64-bit number that tells one named stream of draws from all others."""
-    digest = hashlib.blake2b(repr((seed, *names)).encode(), digest_size=8).digest()
-    return int.from_bytes(digest, "big", signed=True)
-
-
 def row_fingerprint(columns: Sequence[ColumnOrName]) -> Column:
     """A 64-bit hash of whole rows. ``xxhash64`` skips nulls, so their places are hashed too."""
     values = [as_column(column) for column in columns]
@@ -56,9 +50,14 @@ class Draws:
         """The same stream with a longer key, for the rows that a parent row was expanded into."""
         return replace(self, key=(*self.key_columns, *columns))
 
+    def stream_id(self) -> Column:
+        """A 64-bit constant that tells this seed and stream from all others."""
+        digest = hashlib.blake2b(repr((self.seed, *self.stream)).encode(), digest_size=8).digest()
+        return F.lit(int.from_bytes(digest, "big", signed=True))
+
     def bits(self) -> Column:
         """64 random bits."""
-        return F.xxhash64(F.xxhash64(*self.key_columns), F.lit(stream_number(self.seed, *self.stream)))
+        return F.xxhash64(F.xxhash64(*self.key_columns), self.stream_id())
 
     def unit(self) -> Column:
         """Uniform strictly between 0 and 1, so that its logarithm is finite."""

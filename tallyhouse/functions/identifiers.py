@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.draws import Draws, stream_number
+from tallyhouse.functions.draws import Draws
 
 # The two numbers of an id such as C4711-220033.
 _HEAD = range(100, 99_999)
@@ -15,15 +15,15 @@ _CONSONANTS = "bdfgklmnprstvz"
 _VOWELS = "aeiou"
 
 
-def scrambled_id(ordinal: Column, prefix: str, seed: int, stream: str = "") -> Column:
-    """Map each ordinal below ``ID_SPACE`` to an id of its own.
+def scrambled_id(ordinal: Column, prefix: str, draws: Draws) -> Column:
+    """Map each ordinal below ``ID_SPACE`` to an id of its own. Each stream maps differently.
 
     The ordinal is split into the id's two numbers, and each is shifted in turn by a hash of the
     other. Every such Feistel step can be undone, so different ordinals never share an id.
     """
 
     def shifted(number: Column, by: Column, size: int, step: int) -> Column:
-        shift = F.xxhash64(by, F.lit(stream_number(seed, prefix, stream, step)))
+        shift = F.xxhash64(by, draws[step].stream_id())
         return (number + F.pmod(shift, F.lit(size))) % size
 
     head, tail = ordinal % len(_HEAD), F.floor(ordinal / len(_HEAD))

@@ -155,11 +155,11 @@ def fraud_holdout_bundle(
     train, held_out = (rows.where(F.col("split") == side).drop("split") for side in (TRAIN, EVAL))
 
     parents = parent_ids(spark, input_dir, "card_transactions")
-    messy = partial(make_messy, draws=Draws(_ROW_KEY, seed), damage=damage["card_transactions"], parent_ids=parents)
+    messy = partial(make_messy, damage=damage["card_transactions"], parent_ids=parents)
     dimensions = {name: faults for name, faults in damage.items() if name != "card_transactions"}
     tables = {
-        "transactions_train": partial(messy, train),
-        "transactions_eval": partial(messy, held_out.drop("is_fraud")),
+        "transactions_train": partial(messy, train, Draws(_ROW_KEY, seed)[TRAIN]),
+        "transactions_eval": partial(messy, held_out.drop("is_fraud"), Draws(_ROW_KEY, seed)[EVAL]),
         **_messy_tables(spark, input_dir, dimensions, seed),
     }
     return _write_bundle(spark, output_dir, tables, {"answer_key": held_out.select("transaction_id", "is_fraud")})
@@ -197,7 +197,7 @@ def _messy_tables(
 ) -> dict[str, Callable[[], DataFrame]]:
     def build(name: str) -> DataFrame:
         rows = _source(read_table(spark, input_dir, name), name)
-        return make_messy(rows, Draws(_ROW_KEY, seed), damage[name], parent_ids(spark, input_dir, name))
+        return make_messy(rows, Draws(_ROW_KEY, seed)[name], damage[name], parent_ids(spark, input_dir, name))
 
     return {name: partial(build, name) for name in damage}
 

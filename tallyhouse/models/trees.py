@@ -12,6 +12,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import cached
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.models.preparation import FEATURES, LABEL, NO_TRAINING_ROWS, WEIGHT, TrainingRows, class_label
@@ -78,8 +79,10 @@ class TreeModel:
     @classmethod
     def of(cls, train: TrainingRows, ensembles: Sequence[Model]) -> "TreeModel":
         for n, ensemble in enumerate(ensembles):
-            for output in filter(ensemble.hasParam, ("predictionCol", "probabilityCol", "rawPredictionCol")):
-                ensemble.set(ensemble.getParam(output), f"_{output}{n}")
+            if ensemble.hasParam("probabilityCol"):
+                ensemble.setProbabilityCol(f"_output{n}").setRawPredictionCol("").setPredictionCol("")
+            else:
+                ensemble.setPredictionCol(f"_output{n}")
         return cls(PipelineModel([train.assembler(), *ensembles]))
 
     @property
@@ -165,8 +168,5 @@ def _fit(estimator: Estimator, train: TrainingRows, *targets: Column) -> Model:
         raise ValueError(NO_TRAINING_ROWS)
     partitions = min(math.ceil(n_rows / _MIN_ROWS_PER_PARTITION), shuffle_partitions(train.rows.sparkSession))
     placed = train.rows.repartition(partitions, train.key).sortWithinPartitions(train.key)
-    vectors = replace(train, rows=placed).as_vectors(*targets).persist()
-    try:
+    with cached(replace(train, rows=placed).as_vectors(*targets)) as vectors:
         return estimator.setParams(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT).fit(vectors)
-    finally:
-        vectors.unpersist()

@@ -12,7 +12,7 @@ from tallyhouse.functions.times import epoch_micros, hours_between
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import order_groups
 from tallyhouse.operators.quantiles import group_medians
-from tallyhouse.operators.skew import group_hash, hot_hashes
+from tallyhouse.operators.skew import group_hash, hot_shares
 from tallyhouse.sources.scratch import materialize
 
 
@@ -48,7 +48,7 @@ def trailing_count(
     """
     span_micros = span // timedelta(microseconds=1)
     rows = events.withColumn("_at", epoch_micros(time))
-    hot = hot_hashes(events, [entity])
+    hot = list(hot_shares(events, [entity]))
     is_hot = group_hash([entity]).isin(hot)
     counted = _count_by_window(rows.where(~is_hot), entity, span_micros, name)
     if hot:

@@ -1,15 +1,18 @@
 """Joins from facts to dimensions that stay balanced when one key holds much of the facts."""
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import Names, as_names, fits_broadcast
-from tallyhouse.operators.skew import group_hash, hot_hashes
+from tallyhouse.operators.skew import group_hash, hot_shares
 from tallyhouse.session import max_slices
 
 _SALT = "_salt"
+_SALTS_PER_SLICE = 4
 _REPEATS_PER_BLOCK = 65_536
 
 
@@ -31,16 +34,15 @@ def lookup(
     keys = as_names(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot = hot_hashes(facts if keys_like is None else keys_like, keys)
+    hot = hot_shares(facts if keys_like is None else keys_like, keys)
     if not hot:
         return facts.join(dimension, keys, how)
 
-    ways = max_slices(facts.sparkSession)
-    is_hot = group_hash([F.col(key).try_cast(facts.schema[key].dataType) for key in keys]).isin(hot)
+    key_hash = group_hash([F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    n_salts = _salt_count(key_hash, hot, max_slices(facts.sparkSession))
     # The partition number also separates identical rows, and a retried task gets the same one.
-    spread = facts.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    copied = dimension.withColumn(_SALT, F.explode(salts))
+    spread = facts.withColumn(_SALT, F.spark_partition_id() % n_salts)
+    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -90,3 +92,14 @@ def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
     block = F.least(times - F.col("_start"), F.lit(_REPEATS_PER_BLOCK)).cast("int")
     blocks = df.withColumn("_start", F.explode(starts))
     return blocks.withColumn("_repeat", F.explode(F.array_repeat(F.lit(0), block))).select(*df.columns)
+
+
+def _salt_count(key_hash: Column, hot: Mapping[int, float], n_slices: int) -> Column:
+    """Salts in proportion to a key's share, so that all copies together stay few; 1 for other keys.
+
+    Counts are powers of two, which keeps the expression short however many keys are hot.
+    """
+    by_count = defaultdict(list)
+    for key, share in hot.items():
+        by_count[2 ** math.ceil(math.log2(share * n_slices * _SALTS_PER_SLICE))].append(key)
+    return F.coalesce(*[F.when(key_hash.isin(hashes), count) for count, hashes in by_count.items()], F.lit(1))

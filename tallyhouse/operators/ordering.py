@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.frames import ColumnOrName, aliased, as_column
-from tallyhouse.operators.skew import SAMPLES_PER_SLICE, group_hash, sample_for_slices
+from tallyhouse.operators.skew import SAMPLES_PER_SLICE, deal_out, group_hash, sample_for_slices
 from tallyhouse.session import hot_group_rows, max_slices
 
 _SLICE = "_slice"
 _COMPUTED_KEY = "_sort_key"
+_FIRST_SLICES = 1 << 30
 _TOP_K_FAN_IN = 256
 
 
@@ -79,7 +80,7 @@ class OrderedGroups:
 
     @property
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._by, _SLICE).orderBy(*self._order)
+        return Window.partitionBy(_SLICE, *self._by).orderBy(*self._order)
 
     @property
     def _over_slices(self) -> WindowSpec:
@@ -124,7 +125,9 @@ def order_groups(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
     cut_places = F.sort_array(F.from_json(listed, ArrayType(places.schema["place"].dataType)))
     is_cut = group.isin(sorted({cut.hash for cut in cuts}))
     rows = _with_slice(df, F.when(is_cut, place), cut_places, len(cuts))
-    return OrderedGroups(rows, by, order, rows.where(is_cut))
+    # A group's slices keep their order but start at a number of its own, which spreads the groups.
+    rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.pmod(group, F.lit(_FIRST_SLICES)).cast("int"))
+    return OrderedGroups(deal_out(rows, _SLICE), by, order, rows.where(is_cut))
 
 
 def ordinal_rank(

@@ -1,14 +1,18 @@
-"""Data-quality reports on raw tables: sizes, gaps, spellings, distributions, repeats and keys."""
+"""Data-quality reports on raw tables: sizes, gaps, spellings, distributions, repeats and keys.
+
+Reports with several expressions per column write them as SQL text, which reaches the JVM in one call
+instead of dozens per column.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import rows_from, small_table, union_all
+from tallyhouse.frames import quoted, rows_from, small_table, union_all
 from tallyhouse.functions.draws import row_fingerprint
-from tallyhouse.functions.numbers import finite, ratio_or_zero, safe_ratio, total
-from tallyhouse.operators.cleaning import floating_columns
+from tallyhouse.functions.numbers import ratio_or_zero, safe_ratio, total
+from tallyhouse.operators.cleaning import floating_columns, keep_finite
 from tallyhouse.operators.joins import known_keys
 from tallyhouse.operators.ordering import ordinal_rank, top_k
 from tallyhouse.operators.quantiles import exact_percentiles
@@ -38,11 +42,7 @@ def table_size(df: DataFrame) -> DataFrame:
 
 def null_counts(df: DataFrame) -> DataFrame:
     """Per ``column_name``: ``n_rows``, and ``n_missing`` values, which are null or NaN."""
-    counts = _present(df).agg(F.count("*").alias("_rows"), *[F.count(c).alias(c) for c in df.columns])
-    n_rows = F.col("_rows")
-    return counts.select(
-        rows_from({"column_name": c, "n_rows": n_rows, "n_missing": n_rows - F.col(c)} for c in df.columns)
-    )
+    return _per_column(df, "count(*) AS n_rows, count(*) - count({value}) AS n_missing")
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], top: int | None = None) -> DataFrame:
@@ -113,18 +113,15 @@ def key_integrity(child: DataFrame, column: str, parent: DataFrame, parent_key:
 
 def profile_columns(df: DataFrame, limit: float = 0.5) -> DataFrame:
     """Per column: type, exact missing and distinct counts, their shares, and whether those pass."""
-    kinds = dict(df.dtypes)
-    slots = {kind: f"_value{n}" for n, kind in enumerate(dict.fromkeys(kinds.values()))}
     # One slot per type keeps stacked cells narrow; a distinct count per column would pad each
     # of them to the table's full width.
-    cells = _present(df).select(
-        rows_from(
-            {"_column": n}
-            | {slot: F.col(name) if kind == kinds[name] else F.lit(None).cast(kind) for kind, slot in slots.items()}
-            for n, name in enumerate(df.columns)
-        )
-    )
-    has_value = F.greatest(F.lit(False), *[F.col(slot).isNotNull() for slot in slots.values()])
+    slots = list(dict.fromkeys(kind for _, kind in df.dtypes))
+    stacked = [
+        ", ".join([str(n), *(_present(name, kind) if slot == kind else "NULL" for slot in slots)])
+        for n, (name, kind) in enumerate(df.dtypes)
+    ]
+    cells = df.selectExpr(f"stack({len(stacked)}, {', '.join(stacked)})").withColumnRenamed("col0", "_column")
+    has_value = F.greatest(F.lit(False), *[F.col(slot).isNotNull() for slot in cells.columns[1:]])
     counts = (
         cells.groupBy(*cells.columns)
         .count()
@@ -148,33 +145,26 @@ def profile_columns(df: DataFrame, limit: float = 0.5) -> DataFrame:
 
 def approx_profile_columns(df: DataFrame, limit: float = 0.5) -> DataFrame:
     """Per column: exact row and value counts and a sketched distinct count, in a single scan."""
-
-    def measure(name: str) -> Column:
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_PRECISION))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count(name).alias("n_not_null"),
-            F.least(estimate, F.count(name)).alias("n_distinct"),
-        )
-
-    measured = _present(df).agg(F.array(*map(measure, df.columns)).alias("columns"))
-    profile = measured.select(F.inline("columns"))
+    hashed = "CASE WHEN {value} IS NOT NULL THEN xxhash64({value}) END"
+    estimate = f"least(hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_PRECISION})), count({{value}}))"
+    profile = _per_column(df, f"count(*) AS n_rows, count({{value}}) AS n_not_null, {estimate} AS n_distinct")
     return profile.withColumn("distinct_ok", F.col("n_distinct") <= F.col("n_rows") * limit)
 
 
-def _present(df: DataFrame) -> DataFrame:
-    """The table with null for NaN."""
-    return df.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floating_columns(df)})
+def _present(name: str, kind: str) -> str:
+    """SQL for a column's value, with null for NaN."""
+    return f"nanvl({quoted(name)}, CAST(NULL AS {kind}))" if kind in ("float", "double") else quoted(name)
 
 
-def _moments(df: DataFrame) -> DataFrame:
-    figures = {"n_values": F.count, "mean": F.avg, "std": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+def _per_column(df: DataFrame, aggregates: str) -> DataFrame:
+    """One row per ``column_name`` with some SQL aggregates of its ``{value}``, all from one scan."""
+    figures = [f"struct({aggregates.format(value=_present(*column))}) AS {quoted(column[0])}" for column in df.dtypes]
+    return df.selectExpr(*figures).unpivot([], None, "column_name", "figures").select("column_name", "figures.*")
 
-    def measure(name: str) -> Column:
-        value = finite(name)
-        return F.struct(F.lit(name).alias("column_name"), *[of(value).alias(as_) for as_, of in figures.items()])
 
-    measured = df.agg(F.array(*map(measure, floating_columns(df))).alias("columns"))
-    return measured.select(F.inline("columns"))
+def _moments(df: DataFrame) -> DataFrame:
+    return _per_column(
+        keep_finite(df.select(*floating_columns(df))),
+        "count({value}) AS n_values, avg({value}) AS mean, stddev_samp({value}) AS std, "
+        "min({value}) AS min_value, max({value}) AS max_value",
+    )

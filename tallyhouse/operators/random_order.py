@@ -14,31 +14,28 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
 from tallyhouse.operators.quantiles import OrderStatistics, order_statistics
-from tallyhouse.session import max_slices, shuffle_partitions
+from tallyhouse.operators.skew import deal_out
+from tallyhouse.session import shuffle_partitions
 
 
 def shuffled(df: DataFrame, draws: Draws) -> DataFrame:
     """The rows physically in random order, across partitions and within them, ready to write."""
-    partitions = shuffle_partitions(df.sparkSession)
-    drawn = df.withColumn("_draw", draws.unit())
-    spread = drawn.repartitionById(partitions, (F.col("_draw") * partitions).cast("int"))
-    return spread.sortWithinPartitions("_draw", *draws.key_columns).drop("_draw")
+    spread = deal_out(_sliced(df, draws), "_slice")
+    return spread.sortWithinPartitions("_draw", *draws.key_columns).drop("_draw", "_slice")
 
 
 def random_running_total(
     df: DataFrame, draws: Draws, weight: Column, name: str
 ) -> tuple[DataFrame, int]:
     """Add the running total of a whole-number weight in random order. Also returns the grand total."""
-    n_slices = max_slices(df.sparkSession)
-    drawn = df.withColumn("_draw", draws.unit())
-    sliced = drawn.withColumn("_slice", (F.col("_draw") * n_slices).cast("int"))
+    sliced, n_slices = _sliced(df, draws), shuffle_partitions(df.sparkSession)
     totals = dict(sliced.groupBy("_slice").agg(F.sum(weight)).collect())
     offsets = list(accumulate((totals.get(n, 0) for n in range(n_slices)), initial=0))
 
     in_slice = Window.partitionBy("_slice").orderBy("_draw", *draws.key_columns)
     so_far = F.sum(weight).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     before = F.lit(np.array(offsets, dtype=np.int64))[F.col("_slice")]
-    return sliced.withColumn(name, before + so_far).drop("_draw", "_slice"), offsets[-1]
+    return deal_out(sliced, "_slice").withColumn(name, before + so_far).drop("_draw", "_slice"), offsets[-1]
 
 
 def random_positions(df: DataFrame, draws: Draws, name: str) -> tuple[DataFrame, int]:
@@ -63,6 +60,12 @@ def leading_rows(
     return [_leading(df, draws, ranked, size) for size in sizes(ranked.n_values)]
 
 
+def _sliced(df: DataFrame, draws: Draws) -> DataFrame:
+    """Add each row's ``_draw``, and as ``_slice`` the part of the unit interval that it lies in."""
+    drawn = df.withColumn("_draw", draws.unit())
+    return drawn.withColumn("_slice", (F.col("_draw") * shuffle_partitions(df.sparkSession)).cast("int"))
+
+
 def _leading(df: DataFrame, draws: Draws, ranked: OrderStatistics, size: int) -> Column:
     if not 0 < size < ranked.n_values:
         return F.lit(size > 0)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import ColumnOrName
-from tallyhouse.session import hot_group_rows, max_slices
+from tallyhouse.session import hot_group_rows, max_slices, shuffle_partitions
 
 SAMPLES_PER_SLICE = 32
 
@@ -25,13 +25,26 @@ def sample_for_slices(df: DataFrame, rows_per_slice: float) -> DataFrame:
     return df.sample(min(1.0, SAMPLES_PER_SLICE / rows_per_slice), seed=0)
 
 
-def hot_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the heaviest keys, at most ``max_slices`` of them.
+def deal_out(df: DataFrame, number: str) -> DataFrame:
+    """Send consecutive values of an integer column to consecutive partitions.
 
-    Any other key is therefore either small or holds a fraction of one partition's share of rows.
+    Hashing a few equal slices per partition would give some partitions twice their share. A window
+    that has the column among its keys needs no further shuffle.
+    """
+    return df.repartitionById(shuffle_partitions(df.sparkSession), number)
+
+
+def hot_shares(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The estimated share of the rows that each hot key holds, by the key's hash.
+
+    A key is hot if it isn't small and holds at least a slice of the table, so there are at most
+    ``max_slices`` of them.
     """
     spark = df.sparkSession
     sample = sample_for_slices(df.select(*keys), hot_group_rows(spark))
-    sizes = sample.groupBy(group_hash(keys).alias("hash")).count()
-    heaviest = sizes.where(F.col("count") >= SAMPLES_PER_SLICE).orderBy(F.desc("count"), "hash")
-    return [row.hash for row in heaviest.limit(max_slices(spark)).collect()]
+    sizes = sample.select(group_hash(keys).alias("hash")).rollup("hash").count()
+    heaviest = sizes.where(F.col("count") >= SAMPLES_PER_SLICE).orderBy(F.desc("count"))
+    counts = dict(heaviest.take(max_slices(spark) + 1))
+    n_sampled = counts.pop(None, 0)
+    slice_size = n_sampled / max_slices(spark)
+    return {key: n / n_sampled for key, n in counts.items() if n >= slice_size}

@@ -19,6 +19,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.StringType())
 _MAX_HEADER_BYTES = 1 << 16
 _FIRST_LINE = re.compile(rb"[\r\n]*([^\r\n]*)")
 
@@ -42,7 +43,7 @@ def read_csv(
     Text keeps its padding and line breaks. A cell is null if it is empty, can't be read as its
     declared type or, with ``markers_as_null``, is exactly a missing marker such as ``NA``. Columns
     that are ``optional`` are left out if the files lack them. Without a schema, all columns are
-    returned as text.
+    returned as text; see also ``infer_schema``.
     """
     files = [file for file in data_files(spark, path) if file.size]
     if not files:
@@ -59,6 +60,24 @@ def read_csv(
     return cells.select(*[_typed(text(f.name), f.dataType).alias(f.name) for f in schema if f.name in header])
 
 
+def infer_schema(spark: SparkSession, path: str) -> T.StructType:
+    """A schema for a table that has none declared, from one scan of all its cells.
+
+    A column is ``BIGINT`` or ``DOUBLE`` if all its values can be read as that, and otherwise text.
+    Missing markers don't count, and digits with a leading zero are a code rather than a number.
+    """
+
+    def narrowest(name: str) -> Column:
+        text = F.col(name)
+        is_code = text.rlike("^0[0-9]")
+        fits = [F.when(_typed(text, kind).isNotNull() & ~is_code, n) for n, kind in enumerate(_INFERRED_TYPES[:-1])]
+        return F.max(F.coalesce(*fits, F.when(text.isNotNull(), len(fits))))
+
+    cells = read_csv(spark, path)
+    found = zip(cells.columns, cells.agg(*map(narrowest, cells.columns)).first(), strict=True)
+    return T.StructType([T.StructField(name, _INFERRED_TYPES[-1 if n is None else n]) for name, n in found])
+
+
 def read_cells(spark: SparkSession, files: Sequence[Entry], names: Sequence[str]) -> DataFrame:
     """The leading cells of each data line as text, named by position whatever the headers say."""
     paths = [literal_path(file.path) for file in files]

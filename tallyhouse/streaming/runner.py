@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.frames import cached
 from tallyhouse.sources.catalog import ARRIVAL_ORDER, TABLES
 from tallyhouse.streaming.store import AppendTable, KeyedTable
 
@@ -56,11 +57,9 @@ def start_batches(stream: DataFrame, handle: BatchHandler, work_dir: str, interv
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         # Cached, so that state is updated once however often the rows are read. The count also
         # updates it in a replayed batch, for which the handler may have nothing left to do.
-        batch.persist().count()
-        try:
+        with cached(batch):
+            batch.count()
             handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     writer = (
         stream.writeStream.outputMode("update")

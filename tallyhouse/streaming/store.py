@@ -64,9 +64,7 @@ class KeyedTable:
     def read(self, as_of_batch: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows; optionally as they were after a batch, or only for another table's keys."""
         versions = self._versions(self._live_folders(as_of_batch).values())
-        if keys_of is not None:
-            versions = lookup(versions, keys_of.select(*self.key).distinct(), self.key, "left_semi")
-        return self._newest(versions).to(StructType.fromDDL(self.schema))
+        return self._newest(versions, keys_of).to(StructType.fromDDL(self.schema))
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -86,8 +84,10 @@ class KeyedTable:
     def _versions(self, folders: Iterable[str]) -> DataFrame:
         return _scan(self.spark, folders, f"{self.schema}, {_VERSION} BIGINT")
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _newest(self, versions: DataFrame, keys_of: DataFrame | None = None) -> DataFrame:
         newest = versions.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
+        if keys_of is not None:
+            newest = newest.join(keys_of.select(*self.key).distinct(), list(self.key))
         return lookup(versions, newest, [*self.key, _VERSION], "left_semi")
 
 

@@ -128,7 +128,7 @@ def plant_orphans(df: DataFrame, draws: Draws, parent_ids: Mapping[str, DataFram
 
     for column, parent in parent_ids.items():
         in_use = df.select(column).union(parent).where(F.col(column).startswith(ORPHAN_PREFIX))
-        fresh = _fresh_ids(touched.where(is_hit[column]).select("_position"), n_touched, in_use, draws, column)
+        fresh = _fresh_ids(touched.where(is_hit[column]).select("_position"), n_touched, in_use, draws["id"][column])
         touched = touched.join(fresh, "_position", "left").withColumn(column, F.coalesce("_id", column)).drop("_id")
     return df.where(~is_touched).unionByName(touched.drop("_position"))
 
@@ -158,7 +158,7 @@ def _exact(share: float) -> Fraction:
     return Fraction(str(share))
 
 
-def _fresh_ids(positions: DataFrame, block: int, in_use: DataFrame, draws: Draws, stream: str) -> DataFrame:
+def _fresh_ids(positions: DataFrame, block: int, in_use: DataFrame, draws: Draws) -> DataFrame:
     """An unused ``_id`` for each ``_position`` from 1 to ``block``.
 
     A position whose id is taken tries again in the next block of ordinals. Blocks don't overlap, so
@@ -167,7 +167,7 @@ def _fresh_ids(positions: DataFrame, block: int, in_use: DataFrame, draws: Draws
     in_use, settled = in_use.toDF("_id").distinct(), []
     for offset in range(0, ID_SPACE - block + 1, max(block, 1)):
         ordinal = F.col("_position") + (offset - 1)
-        tried = positions.withColumn("_id", scrambled_id(ordinal, ORPHAN_PREFIX, draws.seed, stream))
+        tried = positions.withColumn("_id", scrambled_id(ordinal, ORPHAN_PREFIX, draws))
         clashes = tried.join(in_use, "_id", "left_semi")
         if clashes.isEmpty():
             return union_all([*settled, tried])

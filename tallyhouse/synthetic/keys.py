@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
@@ -10,7 +10,8 @@ from tallyhouse.functions.identifiers import ID_SPACE, scrambled_id
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import ordinal_rank
 from tallyhouse.operators.random_order import random_positions, random_running_total
-from tallyhouse.session import max_slices
+from tallyhouse.operators.skew import deal_out
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def with_surrogate_ids(df: DataFrame, draws: Draws, prefix: str, name: str) -> D
     numbered, n_rows = random_positions(df, draws["surrogate"], "_position")
     if n_rows > ID_SPACE:
         raise ValueError(f"There are only {ID_SPACE} ids for {n_rows} rows.")
-    return numbered.select(*df.columns, scrambled_id(F.col("_position") - 1, prefix, draws.seed).alias(name))
+    return numbered.select(*df.columns, scrambled_id(F.col("_position") - 1, prefix, draws["id"]).alias(name))
 
 
 def number_members(members: DataFrame, group: Sequence[str], key: str) -> DataFrame:
@@ -37,17 +38,20 @@ def draw_weighted_parents(facts: DataFrame, draws: Draws, parents: DataFrame, ke
     """
     weighted = parents.where(F.col(weight) > 0)
     runs, n_tickets = random_running_total(weighted, Draws(key, draws.seed)["runs"], F.col(weight), "_end")
-    per_range = n_tickets // max_slices(facts.sparkSession) + 1
+    per_range = n_tickets // shuffle_partitions(facts.sparkSession) + 1
+
+    def range_of(ticket: Column) -> Column:
+        return (ticket / per_range).cast("int")
 
     first, last = F.col("_end") - F.col(weight), F.col("_end") - 1
     owners = runs.select(
-        F.explode(F.sequence(F.floor(first / per_range), F.floor(last / per_range))).alias("_range"),
+        F.explode(F.sequence(range_of(first), range_of(last))).alias("_range"),
         first.alias("_ticket"),
         F.struct(*parents.columns).alias("_parent"),
     )
     ticket = draws["ticket"].index(max(n_tickets, 1))
-    drawn = facts.withColumns({"_ticket": ticket, "_range": F.floor(ticket / per_range)})
-    both = drawn.unionByName(owners, allowMissingColumns=True)
+    drawn = facts.withColumns({"_ticket": ticket, "_range": range_of(ticket)})
+    both = deal_out(drawn.unionByName(owners, allowMissingColumns=True), "_range")
 
     is_fact = F.col("_parent").isNull()
     so_far = Window.partitionBy("_range").orderBy("_ticket", is_fact).rowsBetween(Window.unboundedPreceding, 0)

@@ -116,7 +116,7 @@ def test_fingerprint_tells_where_the_null_is(spark):
 
 def test_scrambled_ids_are_distinct_and_spread(spark):
     ordinals = spark.range(300_000).union(spark.range(ID_SPACE - 1000, ID_SPACE))
-    ids = frame_of(ordinals.select(scrambled_id(F.col("id"), "T", 42).alias("id"))).id
+    ids = frame_of(ordinals.select(scrambled_id(F.col("id"), "T", Draws("id")).alias("id"))).id
     assert ids.is_unique
     parts = ids.str.extract(r"^T([1-9]\d*)-([1-9]\d*)$").astype(int)
     assert 100 <= parts[0].min() < 110 and 99_988 < parts[0].max() <= 99_998

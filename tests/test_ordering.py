@@ -54,7 +54,14 @@ def test_a_hot_group_is_spread_over_tasks(spark, as_if_huge):
         ranked = ordinal_rank(rows, ["grp"], ["id"], "rank").withColumn("task", F.spark_partition_id())
         ranks = frame_of(ranked)
     assert (ranks["rank"] == ranks.id + 1).all()
-    assert ranks.task.value_counts(normalize=True).max() < 0.35
+    assert ranks.task.value_counts(normalize=True).max() < 0.2
+
+
+def test_chained_computations_shuffle_and_sort_the_rows_once(table, as_if_huge):
+    ordered = order_groups(table, ["grp"], [-F.col("score"), "id"])
+    plan = plan_of(ordered.running_totals({"sum": F.col("amount")}).with_next("after", ["id"]).rows)
+    steps_on_rows = [line for line in plan.splitlines() if "passthrough" in line or "Sort [_slice" in line]
+    assert len(steps_on_rows) == 2 and "hashpartitioning(_slice" not in plan
 
 
 def test_top_k(table, entries):

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.frames import small_table
 from tallyhouse.functions.text import MISSING_MARKERS
 from tallyhouse.sources import scratch
-from tallyhouse.sources.csv_files import read_csv, write_csv
+from tallyhouse.sources.csv_files import infer_schema, read_csv, write_csv
 from tallyhouse.sources.outputs import latest_run, new_run, publish_tables
 from tallyhouse.sources.tables import read_table
 from tests.awkward_tables import TEXTS
@@ -56,6 +56,20 @@ def test_columns_are_found_by_name_and_typed_leniently(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/t [1].csv.gz", StructType.fromDDL("y INT"))
 
 
+def test_inferred_types_ignore_markers_and_keep_codes_as_text(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("whole,real,code,text,empty\n712.0,1,0042,3,\nNA,0.5,1234,x,NULL\n")
+    expected = "struct<whole:bigint,real:double,code:string,text:string,empty:string>"
+    assert infer_schema(spark, f"{tmp_path}/t.csv").simpleString() == expected
+
+
+def test_an_exercise_may_name_its_tables_and_keys_differently(spark, tmp_path):
+    (tmp_path / "borrowers.csv").write_text("borrower_id,credit_score\nBR1,712\n")
+    (tmp_path / "train.csv").write_text("loan_id,days_to_early_default,default_flag\nL1,1095,0\n")
+    [customer] = read_table(spark, str(tmp_path), "bank_customers").collect()
+    assert (customer.customer_id, customer.credit_score, customer.email) == ("BR1", 712, None)
+    assert rows_of(read_table(spark, str(tmp_path), "outcomes")) == [("L1", "loan_default", "train", 0, 1095)]
+
+
 @pytest.mark.parametrize(("cell", "is_split"), [("a, b", True), ("a\nb", False)])
 def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, cell, is_split):
     (tmp_path / "t.csv").write_text("n,text\n" + "".join(f'{n},"{cell}"\n' for n in range(1000)))

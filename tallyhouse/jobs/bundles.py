@@ -26,6 +26,7 @@ DamageByTable = Mapping[str, Damage]
 TRAIN_SHARE, EVAL_SHARE = 0.70, 0.30
 _ROW_KEY = "_row"
 
+# The faults that each exercise gets by default, by table.
 ADOPTION_DAMAGE = {
     "bank_customers": Damage(
         null_rate=0.12,

@@ -1,7 +1,7 @@
 """Least squares and ridge logistic regression. Their predictions are plain column arithmetic."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,6 @@ from tallyhouse.functions.numbers import is_finite
 from tallyhouse.models.preparation import FEATURES, LABEL, NO_TRAINING_ROWS, WEIGHT, TrainingRows, class_label
 
 _MAX_ITERATIONS = 1000
-_TOLERANCE = 1e-9
 # Directions with less than this share of the largest variance are exact dependencies plus noise.
 _RANK_CUTOFF = 1e-12
 
@@ -40,7 +39,11 @@ class LogisticModel(LinearModel):
 
 
 def fit_logistic(train: TrainingRows, label: str) -> LogisticModel:
-    """Minimize summed log loss plus half the squared weights; the intercept is not penalized."""
+    """Minimize summed log loss plus half the squared weights; the intercept is not penalized.
+
+    MLlib's L-BFGS gets close in cheap passes, but would need many more for the last digits. One
+    Newton step from there supplies them.
+    """
     is_positive = F.col(label) == 1
     total_weight, some, every = train.rows.agg(F.sum(train.weight), F.some(is_positive), F.every(is_positive)).first()
     if total_weight is None:
@@ -56,9 +59,9 @@ def fit_logistic(train: TrainingRows, label: str) -> LogisticModel:
         regParam=1 / total_weight,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
-        tol=_TOLERANCE,
     ).fit(train.as_vectors(class_label(label)))
-    return LogisticModel(_by_name(train.features, fitted.coefficients.toArray()), fitted.intercept)
+    close = LogisticModel(_by_name(train.features, fitted.coefficients.toArray()), fitted.intercept)
+    return _newton_step(close, train, is_positive)
 
 
 def fit_linear(train: TrainingRows, target: str) -> LinearModel:
@@ -74,18 +77,48 @@ def fit_linear(train: TrainingRows, target: str) -> LinearModel:
     return LinearModel(_by_name(train.features, weights), float(means[-1] - weights @ means[:-1]))
 
 
+def _newton_step(model: LogisticModel, train: TrainingRows, is_positive: Column) -> LogisticModel:
+    chance, terms = F.col("_chance"), [*train.features, "_one"]
+    slopes = {
+        "_one": F.lit(1.0),
+        "_residual": train.weight * (chance - is_positive.cast("double")),
+        "_curvature": train.weight * chance * (1 - chance),
+    }
+
+    def derivatives(term: Column) -> list[Column]:
+        curved = term * F.col("_curvature")
+        return [F.sum(term * F.col("_residual")), *[F.sum(curved * F.col(other)) for other in terms]]
+
+    sums = _aggregate_each(model.predict(train.rows, "_chance").withColumns(slopes), terms, derivatives)
+    solution = np.array([*model.weights.values(), model.intercept])
+    penalty = np.array([1.0] * len(train.features) + [0.0])
+    solution -= np.linalg.solve(sums[:, 1:] + np.diag(penalty), sums[:, 0] + penalty * solution)
+    return LogisticModel(_by_name(train.features, solution[:-1]), float(solution[-1]))
+
+
 def _moments(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The columns' means and covariance matrix. Each row of the matrix is one group of an aggregate."""
-    stacked = rows.select(*columns, F.posexplode(F.array(*columns)).alias("_row", "_value"))
-    matrix_rows = stacked.groupBy("_row").agg(
-        F.avg("_value"),
-        F.min("_value") < F.max("_value"),
-        F.array(*[F.covar_pop("_value", name) for name in columns]),
-    ).collect()
-    if not matrix_rows:
+    """The columns' means and covariance matrix, which is exactly 0 for a constant column."""
+
+    def moments(column: Column) -> list[Column]:
+        varies = (F.min(column) < F.max(column)).cast("double")
+        return [F.avg(column), varies, *[F.covar_pop(column, other) for other in columns]]
+
+    figures = _aggregate_each(rows, columns, moments)
+    return figures[:, 0], figures[:, 2:] * np.outer(figures[:, 1], figures[:, 1])
+
+
+def _aggregate_each(
+    rows: DataFrame, columns: Sequence[str], aggregates: Callable[[Column], list[Column]]
+) -> np.ndarray:
+    """A matrix with one row of aggregates per column, from one scan.
+
+    Grouping by column keeps the plan linear in the number of features rather than quadratic.
+    """
+    stacked = rows.select("*", F.posexplode(F.array(*columns)).alias("_column", "_each"))
+    found = dict(stacked.groupBy("_column").agg(F.array(*aggregates(F.col("_each")))).collect())
+    if not found:
         raise ValueError(NO_TRAINING_ROWS)
-    _, means, varies, covariance = map(np.array, zip(*sorted(matrix_rows), strict=True))
-    return means, covariance * np.outer(varies, varies)
+    return np.array([found[n] for n in range(len(columns))])
 
 
 def _by_name(features: Sequence[str], weights: np.ndarray) -> dict[str, float]:

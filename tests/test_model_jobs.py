@@ -53,7 +53,7 @@ def test_adoption_baseline(spark, awkward_dir, tmp_path):
     predicted = frame_of(baselines.adoption_baseline(spark, awkward_dir, str(tmp_path))).sort_values("customer_id")
     exact, run = exact_predictions(awkward_dir, ADOPTION), only_run(tmp_path)
     assert list(predicted.customer_id) == list(exact.index)
-    assert list(predicted.adoption_probability) == pytest.approx(list(exact.probability), abs=1e-6)
+    assert list(predicted.adoption_probability) == pytest.approx(list(exact.probability), abs=1e-9)
     assert tables_in(run) == AUDITED_RUN | {"product_types"}
     assert len(csv_frame(run / "predictions")) == len(exact)
     areas = csv_frame(run / "metrics").set_index("split").auc_roc
@@ -111,7 +111,7 @@ def test_fraud_logistic_weights(spark, awkward_dir):
     measures = np.nan_to_num(labelled[TRANSACTION_MEASURES].to_numpy(), posinf=0, neginf=0)
     weights, intercept = brute_force.logistic_fit(*brute_force.standardized(measures), labelled.is_fraud.to_numpy())
     assert list(fitted.feature) == [*TRANSACTION_MEASURES, "intercept"]
-    assert list(fitted.weight) == pytest.approx([*weights, intercept], abs=1e-6)
+    assert list(fitted.weight) == pytest.approx([*weights, intercept], abs=1e-9)
     assert list(fitted.spread[:-1]) == pytest.approx(measures.std(axis=0))
 
 

@@ -53,7 +53,7 @@ def test_logistic_fit_reaches_the_optimum_with_rows_standing_for_copies(rows):
     model = fit_logistic(TrainingRows(rows, "id", features, F.col("copies")), "flag")
     repeated = frame_of(rows).pipe(lambda table: table.loc[table.index.repeat(table.copies)])
     weights, intercept = brute_force.logistic_fit(repeated[features].to_numpy(), repeated.flag.to_numpy())
-    assert [*model.weights.values(), model.intercept] == pytest.approx([*weights, intercept], abs=1e-5)
+    assert [*model.weights.values(), model.intercept] == pytest.approx([*weights, intercept], abs=1e-8)
 
 
 @pytest.mark.parametrize("n_rows", [1500, 5, 3], ids=["many rows", "fewer rows than features", "one usable row"])

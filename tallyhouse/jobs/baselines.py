@@ -5,7 +5,6 @@ tables ``table_sizes``, ``null_counts``, ``foreign_keys`` and ``class_balance``.
 for the metrics only.
 """
 
-from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,68 +22,64 @@ from tallyhouse.plans.quality import foreign_keys_among, repeats_in
 from tallyhouse.plans.training import label_transactions, task_examples
 from tallyhouse.plans.transactions import HISTORY_FEATURES, HISTORY_MODEL_FEATURES, fraud_history_features
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.outputs import new_run, publish_tables, write_tables
+from tallyhouse.sources.outputs import publish_tables
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.tasks import ADOPTION, CASHFLOW, EVAL, FRAUD, LOAN_DEFAULT, Task
 
-Tables = Mapping[str, DataFrame]
+Tables = dict[str, DataFrame]
 
 _EARLIEST_DEFAULT_DAYS, _LATEST_DEFAULT_DAYS = 1, 3650
 
 
 def adoption_baseline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each held-out customer's probability of taking a new product, from a logistic regression."""
+    tables = read_tables(spark, input_dir, ["bank_customers", "products", "digital_activity"])
+    audit = _audit(tables, product_types=profiling.value_counts(tables["products"], ["product_type"], top=10))
 
-    def predict() -> Tables:
-        examples = task_examples(spark, input_dir, ADOPTION).standardized()
-        scored = fit_logistic(examples.train, "flag").predict(examples.rows, "prediction")
-        return _results(ADOPTION, _held_out(scored), scored, ranking_metrics(scored, ["split"]))
-
-    def inspect(tables: Tables) -> Tables:
-        return {"product_types": profiling.value_counts(tables["products"], ["product_type"], top=10)}
-
-    return _run(spark, input_dir, output_dir, ["bank_customers", "products", "digital_activity"], inspect, predict)
+    examples = task_examples(spark, input_dir, ADOPTION).standardized()
+    scored = fit_logistic(examples.train, "flag").predict(examples.rows, "prediction")
+    results = _results(ADOPTION, _held_out(scored), scored, ranking_metrics(scored, ["split"]))
+    publish_tables(spark, results | audit, output_dir)
+    return results["predictions"]
 
 
 def fraud_baseline(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Each unlabelled transaction's probability of fraud, from a class-balanced random forest."""
+    tables = read_tables(spark, input_dir, ["card_transactions", "bank_customers", "merchants"])
+    to_predict = tables["card_transactions"].where(F.col("is_fraud").isNull())
+    audit = _audit(tables, eval_repeats=repeats_in({"card_transactions": to_predict}))
 
-    def predict() -> Tables:
-        rows = materialize(fraud_transactions(spark, input_dir))
-        predicted = FraudModel.fit(rows, forest).predict(rows, "prediction")
-        return _fraud_results(materialize(predicted.select("transaction_id", "is_fraud", "prediction")), input_dir)
-
-    def inspect(tables: Tables) -> Tables:
-        to_predict = tables["card_transactions"].where(F.col("is_fraud").isNull())
-        return {"eval_repeats": repeats_in({"card_transactions": to_predict})}
-
-    return _run(spark, input_dir, output_dir, ["card_transactions", "bank_customers", "merchants"], inspect, predict)
+    rows = materialize(fraud_transactions(spark, input_dir))
+    predicted = FraudModel.fit(rows, forest).predict(rows, "prediction")
+    results = _fraud_results(materialize(predicted.select("transaction_id", "is_fraud", "prediction")), input_dir)
+    publish_tables(spark, results | audit, output_dir)
+    return results["predictions"]
 
 
 def cashflow_baseline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each held-out business's shortfall in cents, by least squares, and its flag, by logistic fit."""
+    tables = read_tables(spark, input_dir, ["businesses", "financials", "business_loans"])
+    audit = _audit(tables, months=profiling.value_counts(tables["financials"], ["reporting_month"]))
 
-    def inspect(tables: Tables) -> Tables:
-        return {"months": profiling.value_counts(tables["financials"], ["reporting_month"])}
-
-    predict = partial(_predict_dual, spark, input_dir, CASHFLOW, round_clip("prediction", 2))
-    return _run(spark, input_dir, output_dir, ["businesses", "financials", "business_loans"], inspect, predict)
+    results = _dual_results(spark, input_dir, CASHFLOW, round_clip("prediction", 2))
+    publish_tables(spark, results | audit, output_dir)
+    return results["predictions"]
 
 
 def loan_default_baseline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each held-out loan's whole days to default, by least squares, and its flag, by logistic fit."""
+    tables = read_tables(spark, input_dir, ["loans", "bank_customers", "payment_history"])
+    delays = tables["payment_history"].select("days_delinquent")
+    audit = _audit(tables, days_late=profiling.describe_numeric({"payment_history": delays}))
 
-    def inspect(tables: Tables) -> Tables:
-        delays = tables["payment_history"].select("days_delinquent")
-        return {"days_late": profiling.describe_numeric({"payment_history": delays})}
-
-    days = round_clip("prediction", 0, _EARLIEST_DEFAULT_DAYS, _LATEST_DEFAULT_DAYS).cast("int")
-    predict = partial(_predict_dual, spark, input_dir, LOAN_DEFAULT, days)
-    written = _run(spark, input_dir, output_dir, ["loans", "bank_customers", "payment_history"], inspect, predict)
-    return written.withColumn(LOAN_DEFAULT.prediction_column, F.col(LOAN_DEFAULT.prediction_column).cast("double"))
+    whole_days = round_clip("prediction", 0, _EARLIEST_DEFAULT_DAYS, _LATEST_DEFAULT_DAYS).cast("int")
+    results = _dual_results(spark, input_dir, LOAN_DEFAULT, whole_days)
+    publish_tables(spark, results | audit, output_dir)
+    days = LOAN_DEFAULT.prediction_column
+    return results["predictions"].withColumn(days, F.col(days).cast("double"))
 
 
 def fraud_history_model(
@@ -102,37 +97,17 @@ def fraud_history_model(
     return predicted.select("transaction_id", *HISTORY_FEATURES, F.col("prediction").alias(FRAUD.prediction_column))
 
 
-def _run(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None,
-    table_names: Sequence[str],
-    inspect: Callable[[Tables], Tables],
-    predict: Callable[[], Tables],
-) -> DataFrame:
-    """Audit the tables while the model trains, write both as one run, and return the predictions."""
-    tables = read_tables(spark, input_dir, table_names)
-    with new_run(spark, output_dir) as folder:
-
-        def written(build: Callable[[], Tables]) -> Tables:
-            outputs = build()
-            write_tables(spark, outputs, folder)
-            return outputs
-
-        parts = {"model": predict, "audit": partial(_audit, tables), "details": partial(inspect, tables)}
-        outputs = run_concurrently(spark, {name: partial(written, build) for name, build in parts.items()})
-    return outputs["model"]["predictions"]
-
-
-def _audit(tables: Tables) -> Tables:
+def _audit(tables: Tables, **details: DataFrame) -> Tables:
     return {
+        **details,
         "table_sizes": profiling.per_table(tables, profiling.table_size),
         "null_counts": profiling.per_table(tables, profiling.null_counts),
         "foreign_keys": foreign_keys_among(tables),
     }
 
 
-def _predict_dual(spark: SparkSession, input_dir: str, task: Task, final_amount: Column) -> Tables:
+def _dual_results(spark: SparkSession, input_dir: str, task: Task, final_amount: Column) -> Tables:
+    """Fit both targets. ``final_amount`` turns the raw ``prediction`` into the one to hand in."""
     examples = task_examples(spark, input_dir, task).standardized()
     train = examples.train
     fits = {"prediction": partial(fit_linear, train, "amount"), "probability": partial(fit_logistic, train, "flag")}

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import is_finite
-from tallyhouse.models.preparation import FEATURES, LABEL, NO_TRAINING_ROWS, WEIGHT, TrainingRows, class_label
+from tallyhouse.models.preparation import ESTIMATOR_COLUMNS, NO_TRAINING_ROWS, TrainingRows, class_label
 
 _MAX_ITERATIONS = 1000
 # Directions with less than this share of the largest variance are exact dependencies plus noise.
@@ -53,12 +53,7 @@ def fit_logistic(train: TrainingRows, label: str) -> LogisticModel:
 
     # MLlib averages the loss, so the penalty is divided by the same total.
     fitted = LogisticRegression(
-        featuresCol=FEATURES,
-        labelCol=LABEL,
-        weightCol=WEIGHT,
-        regParam=1 / total_weight,
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
+        regParam=1 / total_weight, standardization=False, maxIter=_MAX_ITERATIONS, **ESTIMATOR_COLUMNS
     ).fit(train.as_vectors(class_label(label)))
     close = LogisticModel(_by_name(train.features, fitted.coefficients.toArray()), fitted.intercept)
     return _newton_step(close, train, is_positive)

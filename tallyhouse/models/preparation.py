@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURES, LABEL, WEIGHT = "_features", "_label", "_weight"
+ESTIMATOR_COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
 NO_TRAINING_ROWS = "There are no training rows to fit on."
 
 

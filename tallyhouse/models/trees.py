@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import cached
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.functions.numbers import is_finite
-from tallyhouse.models.preparation import FEATURES, LABEL, NO_TRAINING_ROWS, WEIGHT, TrainingRows, class_label
+from tallyhouse.models.preparation import ESTIMATOR_COLUMNS, LABEL, NO_TRAINING_ROWS, TrainingRows, class_label
 from tallyhouse.session import run_concurrently, shuffle_partitions
 
 _IS_VALIDATION = "_is_validation"
@@ -55,16 +55,6 @@ class BoostingSettings:
     min_leaf_rows: int = 20
     seed: int = DEFAULT_SEED
 
-    def parameters(self) -> dict[str, float]:
-        return {
-            "maxIter": self.max_trees,
-            "maxDepth": self.max_depth,
-            "stepSize": self.learning_rate,
-            "validationTol": self.min_gain,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "seed": self.seed,
-        }
-
 
 DEFAULT_FOREST = ForestSettings()
 DEFAULT_BOOSTING = BoostingSettings()
@@ -126,10 +116,20 @@ def fit_boosted_classifier(
     seen: TrainingRows, label: str, is_validation: Column, settings: BoostingSettings = DEFAULT_BOOSTING
 ) -> TreeModel:
     """Boosted trees for the probability of label 1. Validation rows only choose how many are kept."""
-    booster = GBTClassifier(**settings.parameters())
-    if not seen.rows.where(is_validation).isEmpty():
+    booster = GBTClassifier(
+        maxIter=settings.max_trees,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate,
+        validationTol=settings.min_gain,
+        minInstancesPerNode=settings.min_leaf_rows,
+        seed=settings.seed,
+        **ESTIMATOR_COLUMNS,
+    )
+    n_rows, n_validation = seen.rows.agg(F.count("*"), F.count_if(is_validation)).first()
+    if n_validation:
         booster.setValidationIndicatorCol(_IS_VALIDATION)
-    return TreeModel.of(seen, [_fit(booster, seen, class_label(label), is_validation.alias(_IS_VALIDATION))])
+    with cached(_placed(seen, n_rows).as_vectors(class_label(label), is_validation.alias(_IS_VALIDATION))) as vectors:
+        return TreeModel.of(seen, [booster.fit(vectors)])
 
 
 def _output(ensemble: Model) -> Column:
@@ -141,32 +141,35 @@ def _output(ensemble: Model) -> Column:
 def _fit_forest(
     forest: Callable[..., Estimator], train: TrainingRows, target: Column, settings: ForestSettings
 ) -> TreeModel:
-    sizes = settings.trees_per_shard(train.rows.count())
+    n_rows = train.rows.count()
+    sizes = settings.trees_per_shard(n_rows)
     shard_of_row = Draws(train.key, settings.seed)["shard"].index(len(sizes))
+    # Sorted by shard, the cached batches of all other shards are skipped without being read.
+    placed = _placed(train, math.ceil(n_rows / len(sizes)), shard_of_row)
 
-    def grow(shard: int) -> Model:
+    def grow(vectors: DataFrame, shard: int) -> Model:
         estimator = forest(
             numTrees=sizes[shard],
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
             seed=settings.seed + shard,
+            **ESTIMATOR_COLUMNS,
         )
-        return _fit(estimator, train.where(shard_of_row == shard), target)
+        return estimator.fit(vectors.where(F.col("_shard") == shard))
 
-    grown = run_concurrently(train.rows.sparkSession, {shard: partial(grow, shard) for shard in range(len(sizes))})
+    with cached(placed.as_vectors(target, shard_of_row.alias("_shard"))) as vectors:
+        grown = run_concurrently(vectors.sparkSession, {n: partial(grow, vectors, n) for n in range(len(sizes))})
     return TreeModel.of(train, list(grown.values()))
 
 
-def _fit(estimator: Estimator, train: TrainingRows, *targets: Column) -> Model:
-    """Fit on rows that are placed and sorted by their key.
+def _placed(train: TrainingRows, rows_per_fit: int, *sorted_first_by: Column) -> TrainingRows:
+    """The rows partitioned and sorted by their key.
 
     MLlib draws its samples by position within partitions. This layout makes a fit independent of
     how the input was stored, and rebuilds a lost partition exactly as it was.
     """
-    n_rows = train.rows.count()
-    if not n_rows:
+    if not rows_per_fit:
         raise ValueError(NO_TRAINING_ROWS)
-    partitions = min(math.ceil(n_rows / _MIN_ROWS_PER_PARTITION), shuffle_partitions(train.rows.sparkSession))
-    placed = train.rows.repartition(partitions, train.key).sortWithinPartitions(train.key)
-    with cached(replace(train, rows=placed).as_vectors(*targets)) as vectors:
-        return estimator.setParams(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT).fit(vectors)
+    partitions = min(math.ceil(rows_per_fit / _MIN_ROWS_PER_PARTITION), shuffle_partitions(train.rows.sparkSession))
+    rows = train.rows.repartition(partitions, train.key).sortWithinPartitions(*sorted_first_by, train.key)
+    return replace(train, rows=rows)

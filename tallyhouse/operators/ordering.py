@@ -9,7 +9,7 @@ lost partition can't move it.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -105,26 +105,14 @@ def order_groups(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
     """
     # Windows share a sort only if they order by the same columns, so expressions become columns.
     keys = {key if isinstance(key, str) else f"{_COMPUTED_KEY}{n}": as_column(key) for n, key in enumerate(order)}
-    spark, df, order = df.sparkSession, df.withColumns(keys), list(keys)
-    uncut = OrderedGroups(df.withColumn(_SLICE, F.lit(0)), by, order, None)
-    n_rows = df.count()
-    if n_rows < 2 * hot_group_rows(spark):
-        return uncut
-
-    group = group_hash(by)
+    df, order, group = df.withColumns(keys), list(keys), group_hash(by)
     place = _sort_key([group, *order])
-    sample = sample_for_slices(df, max(hot_group_rows(spark), n_rows / max_slices(spark)))
-    places = sample.select(group.alias("hash"), place.alias("place"))
-    numbered = places.withColumn("n", F.row_number().over(Window.partitionBy("hash").orderBy("place")))
-    spaced = numbered.where(F.col("n") % SAMPLES_PER_SLICE == 0)
-    cuts = spaced.select("hash", F.to_json("place").alias("place")).collect()
+    cuts = _find_cuts(df.select(group.alias("hash"), place.alias("place")))
     if not cuts:
-        return uncut
+        return OrderedGroups(df.withColumn(_SLICE, F.lit(0)), by, order, None)
 
-    listed = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
-    cut_places = F.sort_array(F.from_json(listed, ArrayType(places.schema["place"].dataType)))
     is_cut = group.isin(sorted({cut.hash for cut in cuts}))
-    rows = _with_slice(df, F.when(is_cut, place), cut_places, len(cuts))
+    rows = _with_slice(df, F.when(is_cut, place), [cut.place for cut in cuts])
     # A group's slices keep their order but start at a number of its own, which spreads the groups.
     rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.pmod(group, F.lit(_FIRST_SLICES)).cast("int"))
     return OrderedGroups(deal_out(rows, _SLICE), by, order, rows.where(is_cut))
@@ -158,13 +146,26 @@ def _sort_key(columns: Sequence[ColumnOrName]) -> Column:
     return F.struct(*[as_column(column).alias(f"k{n}") for n, column in enumerate(columns)])
 
 
-def _with_slice(df: DataFrame, place: Column, cuts: Column, n_cuts: int) -> DataFrame:
-    """Add the number of cuts before each row's place, or 0 for a null place, by binary search.
+def _find_cuts(places: DataFrame) -> list[Row]:
+    """Places a slice apart within each group, as JSON and in order. A smaller group gets none."""
+    spark, n_rows = places.sparkSession, places.count()
+    if n_rows < 2 * hot_group_rows(spark):
+        return []
+    sample = sample_for_slices(places, max(hot_group_rows(spark), n_rows / max_slices(spark)))
+    numbered = sample.withColumn("n", F.row_number().over(Window.partitionBy("hash").orderBy("place")))
+    spaced = numbered.where(F.col("n") % SAMPLES_PER_SLICE == 0)
+    return sorted(spaced.select("hash", "n", F.to_json("place").alias("place")).collect())
+
+
+def _with_slice(df: DataFrame, place: Column, cuts: Sequence[str]) -> DataFrame:
+    """Add the number of cuts, given in order as JSON, before each row's place; 0 for a null place.
 
-    Each step is a projection, because a loop over a higher-order function would not be compiled.
+    This is a binary search with one projection per level, because a loop over a higher-order
+    function would not be compiled. It keeps rows in order even where JSON has rounded a cut.
     """
-    rows, found = df.withColumns({"_place": place, _SLICE: F.lit(0)}), F.col(_SLICE)
-    for power in reversed(range(n_cuts.bit_length())):
-        further = found + (1 << power)
-        rows = rows.withColumn(_SLICE, F.when(F.get(cuts, further - 1) < F.col("_place"), further).otherwise(found))
+    rows, node = df.withColumns({"_place": place, _SLICE: F.lit(0)}), F.col(_SLICE)
+    places = ArrayType(rows.schema["_place"].dataType)
+    for power in reversed(range(len(cuts).bit_length())):
+        level = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 ** (power + 1)])}]"), places)
+        rows = rows.withColumn(_SLICE, node * 2 + F.when(F.get(level, node) < F.col("_place"), 1).otherwise(0))
     return rows.drop("_place")

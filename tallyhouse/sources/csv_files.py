@@ -4,6 +4,7 @@ import csv
 import re
 from collections.abc import Collection, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,10 @@ _MAX_HEADER_BYTES = 1 << 16
 _FIRST_LINE = re.compile(rb"[\r\n]*([^\r\n]*)")
 
 
+class UnreadableCsv(ValueError):
+    """A file that can't be opened, or doesn't start with a header line in UTF-8."""
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header. Null becomes an empty cell."""
     # The writer's own format would cut times to milliseconds.
@@ -85,11 +90,15 @@ def read_cells(spark: SparkSession, files: Sequence[Entry], names: Sequence[str]
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The names in a file's first line. Raises ``ValueError`` if it has no readable header."""
-    line = _FIRST_LINE.match(read_bytes(spark, path, _MAX_HEADER_BYTES))
-    if not line[1] or line.end() == _MAX_HEADER_BYTES:
-        raise ValueError(f"{path} has no header line")
-    return next(csv.reader([line[1].decode("utf-8-sig")]))
+    """The names in a file's first line."""
+    try:
+        line = _FIRST_LINE.match(read_bytes(spark, path, _MAX_HEADER_BYTES))
+        names = next(csv.reader([line[1].decode("utf-8-sig")]))
+    except (Py4JJavaError, UnicodeDecodeError) as error:
+        raise UnreadableCsv(f"{path}: {error}") from error
+    if not names or line.end() == _MAX_HEADER_BYTES:
+        raise UnreadableCsv(f"{path} has no header line")
+    return names
 
 
 def _reader(spark: SparkSession, files: Sequence[Entry]):

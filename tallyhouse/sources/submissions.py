@@ -2,9 +2,8 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -14,8 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import small_table, union_all
 from tallyhouse.functions.numbers import parse_decimal
 from tallyhouse.functions.text import null_markers
-from tallyhouse.session import run_concurrently
-from tallyhouse.sources.csv_files import read_cells, read_header
+from tallyhouse.sources.csv_files import UnreadableCsv, read_cells, read_header
 from tallyhouse.sources.filesystem import Entry, data_files, list_entries
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.tasks import TASKS, Task
@@ -54,7 +52,12 @@ class _Layout(NamedTuple):
     depth_below_team: int
 
 
-_Parts = dict[Entry, _Layout]
+class _File(NamedTuple):
+    """A team's file for one task, which may be stored in several parts."""
+
+    team: Entry
+    task: Task
+    parts: tuple[Entry, ...]
 
 
 def submissions_from_table(table: DataFrame) -> Submissions:
@@ -73,56 +76,46 @@ def scan_team_folders(spark: SparkSession, root: str) -> Submissions:
     """
     teams = [e for e in list_entries(spark, root) if e.is_folder and not e.name.startswith(".")]
     _LOG.info("Teams found in %s: %s", root, ", ".join(team.name for team in teams))
-    found = {(team.name, task.name): _layouts(spark, team, task) for team in teams for task in TASKS}
-    files = {file: parts for file, parts in found.items() if parts != {}}
-    readable = {file: parts for file, parts in files.items() if parts}
-
-    lines = _parse(spark, readable.values())
-    if lines is None:
-        alone = run_concurrently(spark, {file: partial(_parse, spark, [parts]) for file, parts in readable.items()})
-        readable = {file: parts for file, parts in readable.items() if alone[file] is not None}
-        lines = materialize(_scan(spark, readable.values()))
-
-    unreadable = [(*file, "unreadable_file", 1) for file in files if file not in readable]
-    for team, task, *_ in unreadable:
-        _LOG.warning("The %s file of %s can't be read", task, team)
-    too_long = lines.dropna(subset="surplus").groupBy("team", "task", F.lit("surplus_cells").alias("problem"))
+    expected = [
+        _File(team, task, tuple(data_files(spark, f"{team.path}/{task.name}.csv"))) for team in teams for task in TASKS
+    ]
+    parsed, unreadable = _parse(spark, [file for file in expected if file.parts])
+
+    no_lines = small_table(spark, [], ", ".join(f"{name} STRING" for name in (*_LINE_COLUMNS, "surplus")))
+    lines = union_all([no_lines, *parsed])
+    too_long = lines.dropna(subset="surplus").groupBy("team", "task", F.lit("surplus_cells").alias("problem")).count()
+    failures = [(file.team.name, file.task.name, "unreadable_file", 1) for file in unreadable]
     return Submissions(
         lines=lines.drop("surplus"),
         teams=small_table(spark, [(team.name,) for team in teams], "team STRING"),
-        rejected=small_table(spark, unreadable, _REJECTED_SCHEMA).union(too_long.count()),
+        rejected=small_table(spark, failures, _REJECTED_SCHEMA).union(too_long),
     )
 
 
-def _layouts(spark: SparkSession, team: Entry, task: Task) -> _Parts | None:
-    """The parts of a team's file, if any, or ``None`` if one has no readable header."""
+def _parse(spark: SparkSession, files: Sequence[_File]) -> tuple[list[DataFrame], list[_File]]:
+    """Stored tables of the files' lines, and the files that can't be read, found by halving."""
+    if not files:
+        return [], []
     try:
-        headers = {part: read_header(spark, part.path) for part in data_files(spark, f"{team.path}/{task.name}.csv")}
-    except (ValueError, Py4JJavaError):
-        return None
-    return {
-        part: _Layout(task, tuple(header), part.path.count("/") - team.path.count("/"))
-        for part, header in headers.items()
-    }
-
-
-def _parse(spark: SparkSession, files: Iterable[_Parts]) -> DataFrame | None:
-    """The files' lines as a stored table, or ``None`` if one of the files breaks the reader."""
-    try:
-        return materialize(_scan(spark, files))
-    except Py4JJavaError as error:
-        if "FAILED_READ_FILE" not in str(error):
+        return [materialize(_scan(spark, files))], []
+    except (UnreadableCsv, Py4JJavaError) as error:
+        if isinstance(error, Py4JJavaError) and "FAILED_READ_FILE" not in str(error):
             raise
-        return None
+        if len(files) == 1:
+            _LOG.warning("The %s file of %s can't be read: %.500s", files[0].task.name, files[0].team.name, error)
+            return [], list(files)
+    middle = len(files) // 2
+    (lines, unreadable), (more_lines, more_unreadable) = _parse(spark, files[:middle]), _parse(spark, files[middle:])
+    return lines + more_lines, unreadable + more_unreadable
 
 
-def _scan(spark: SparkSession, files: Iterable[_Parts]) -> DataFrame:
+def _scan(spark: SparkSession, files: Sequence[_File]) -> DataFrame:
     alike = defaultdict(list)
-    for parts in files:
-        for part, layout in parts.items():
-            alike[layout].append(part)
-    no_lines = small_table(spark, [], ", ".join(f"{name} STRING" for name in (*_LINE_COLUMNS, "surplus")))
-    return union_all([no_lines, *[_read_lines(spark, layout, parts) for layout, parts in alike.items()]])
+    for team, task, parts in files:
+        for part in parts:
+            depth = part.path.count("/") - team.path.count("/")
+            alike[_Layout(task, tuple(read_header(spark, part.path)), depth)].append(part)
+    return union_all(_read_lines(spark, layout, parts) for layout, parts in alike.items())
 
 
 def _read_lines(spark: SparkSession, layout: _Layout, files: Sequence[Entry]) -> DataFrame:

@@ -61,7 +61,7 @@ def test_chained_computations_shuffle_and_sort_the_rows_once(table, as_if_huge):
     ordered = order_groups(table, ["grp"], [-F.col("score"), "id"])
     plan = plan_of(ordered.running_totals({"sum": F.col("amount")}).with_next("after", ["id"]).rows)
     steps_on_rows = [line for line in plan.splitlines() if "passthrough" in line or "Sort [_slice" in line]
-    assert len(steps_on_rows) == 2 and "hashpartitioning(_slice" not in plan
+    assert len(steps_on_rows) == 2 and "hashpartitioning(_slice" not in plan and "from_json" not in plan
 
 
 def test_top_k(table, entries):

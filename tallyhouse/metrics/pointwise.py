@@ -1,4 +1,4 @@
-"""Aggregates that need no order: errors of amounts and agreement of flags. They also run on streams."""
+"""Aggregates that need no order: errors of amounts and agreement of flags."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -40,20 +40,21 @@ def boosted_shapley_values(model: TreeModel, df: DataFrame) -> DataFrame:
     """
     features = model.features
     leaves = [
-        (list(path), [(c.above, c.at_most) for c in path.values()], _contribution_table(value, path))
+        ([(feature, c.above, c.at_most) for feature, c in path.items()], _contribution_table(value, path))
         for value, path in _leaves(model, df)
         if path
     ]
+    bits = np.arange(len(features), dtype=np.uint32)[:, None]
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [column.to_numpy() for column in batch.columns]
             contributions = np.zeros((len(features), batch.num_rows))
-            for used, limits, table in leaves:
-                met = 0
-                for bit, (feature, (above, at_most)) in enumerate(zip(used, limits, strict=True)):
-                    met += ((values[feature] > above) & (values[feature] <= at_most)) * (1 << bit)
-                contributions[used] += table[:, met]
+            for asked, table in leaves:
+                is_met = [(values[feature] > above) & (values[feature] <= at_most) for feature, above, at_most in asked]
+                pattern = (np.array(is_met) << bits[: len(asked)]).sum(axis=0, dtype=bits.dtype).astype(np.intp)
+                for (feature, _, _), by_pattern in zip(asked, table, strict=True):
+                    contributions[feature] += by_pattern.take(pattern)
             yield pa.RecordBatch.from_arrays(list(contributions), names=features)
 
     inputs = df.select(*[F.col(name).cast("double") for name in features])
@@ -112,4 +113,4 @@ def _contribution_table(value: float, path: Mapping[int, _Condition]) -> np.ndar
     points, weights = np.polynomial.legendre.leggauss(depth)
     factors = shares + (points[:, None, None] + 1) / 2 * gains
     others = factors.prod(axis=2, keepdims=True) / factors
-    return (value * gains * np.tensordot(weights / 2, others, axes=1)).T
+    return (value * gains * np.tensordot(weights / 2, others, axes=1)).T.copy()

@@ -1,6 +1,6 @@
 """Reading a table as a stream, and running batch logic on what arrives."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +26,16 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class RunningStream:
-    """A started query and the table that it maintains."""
+    """A started query, the table that it maintains, and the columns that only serve its upkeep."""
 
     query: StreamingQuery
     table: AppendTable | KeyedTable
+    working_columns: Sequence[str] = ()
 
     def result(self) -> DataFrame:
         """Wait until the query ends, and read the table."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.table.read().drop(*self.working_columns)
 
 
 def read_table_stream(
@@ -53,17 +54,9 @@ def start_batches(stream: DataFrame, handle: BatchHandler, work_dir: str, interv
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it works off
     what has arrived and ends. State goes to RocksDB unless the session names another store.
     """
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        # Cached, so that state is updated once however often the rows are read. The count also
-        # updates it in a replayed batch, for which the handler may have nothing left to do.
-        with cached(batch):
-            batch.count()
-            handle(batch, batch_id)
-
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle_cached)
+        .foreachBatch(handle)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
@@ -91,7 +84,11 @@ def start_first_deliveries(
     earliest = stream.groupBy(key).agg(F.min(ARRIVAL_ORDER).alias("_earliest")).drop(key)
 
     def pass_first(batch: DataFrame, batch_id: int) -> None:
-        winners = batch.select(F.col("_earliest").alias(ARRIVAL_ORDER)).dropna()
-        handle(batch.drop("_earliest").join(winners, ARRIVAL_ORDER, "left_semi"), batch_id)
+        # Cached, so that the state is updated once however often the rows are read. The count also
+        # updates it in a replayed batch, for which the handler may have nothing left to do.
+        with cached(batch):
+            batch.count()
+            winners = batch.select(F.col("_earliest").alias(ARRIVAL_ORDER)).dropna()
+            handle(batch.drop("_earliest").join(winners, ARRIVAL_ORDER, "left_semi"), batch_id)
 
     return start_batches(stream.unionByName(earliest, allowMissingColumns=True), pass_first, work_dir, interval)

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import is_finite
-from tallyhouse.metrics.pointwise import f1, mae, rmse
-from tallyhouse.scoring.lines import FILE, answer_key, parse_lines
+from tallyhouse.frames import cached
+from tallyhouse.functions.numbers import is_finite, ratio_or_zero
+from tallyhouse.scoring.lines import FILE, VALUE_FIELDS, scored_lines
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.runner import RunningStream, start_batches
 from tallyhouse.streaming.store import KeyedTable
 from tallyhouse.tasks import DUAL_TASKS
 
-_SCHEMA = "team STRING, task STRING, n_scored BIGINT, rmse DOUBLE, mae DOUBLE, f1 DOUBLE"
+_WORKING_SUMS = ("squared_errors", "absolute_errors", "true_positives", "wrong_flags")
+_SCHEMA = """
+    team STRING, task STRING, n_scored BIGINT, rmse DOUBLE, mae DOUBLE, f1 DOUBLE,
+    squared_errors DOUBLE, absolute_errors DOUBLE, true_positives BIGINT, wrong_flags BIGINT
+"""
 
 
 def start_submission_scores(
@@ -19,16 +23,41 @@ def start_submission_scores(
 ) -> RunningStream:
     """Keep the table ``scores``: errors and F1 per team and task over all usable lines so far.
 
-    Files aren't validated, since they may still be incomplete. The state is a few sums per file.
+    Files aren't validated, since they may still be incomplete. Each row also stores the sums behind
+    its scores, to which later batches add. A streaming aggregate could hold those, but the join
+    before it could then not split an id that a team repeats without end.
     """
     spark = submissions.sparkSession
     table = KeyedTable(spark, f"{work_dir}/scores", _SCHEMA, FILE)
-    key = answer_key(read_table(spark, input_dir, "outcomes"), DUAL_TASKS).where(is_finite("amount"))
-    usable = parse_lines(submissions, DUAL_TASKS).dropna(subset=["prediction", "predicted_flag"])
-    scores = usable.join(key, ["entity_id", "task"]).groupBy(*FILE).agg(
+    outcomes = read_table(spark, input_dir, "outcomes").where(is_finite("amount"))
+
+    def update(lines: DataFrame, batch_id: int) -> None:
+        with cached(_sums(scored_lines(lines, outcomes, DUAL_TASKS).dropna(subset=VALUE_FIELDS))) as added:
+            known = table.read(as_of_batch=batch_id - 1, keys_of=added).select(*added.columns)
+            table.upsert(_scores(added.union(known)), batch_id)
+
+    return RunningStream(start_batches(submissions, update, work_dir, interval), table, _WORKING_SUMS)
+
+
+def _sums(scored: DataFrame) -> DataFrame:
+    error = F.col("prediction") - F.col("amount")
+    is_positive, is_flagged = F.col("flag") == 1, F.col("predicted_flag") == 1
+    return scored.groupBy(*FILE).agg(
         F.count("*").alias("n_scored"),
-        rmse("amount", "prediction").alias("rmse"),
-        mae("amount", "prediction").alias("mae"),
-        f1("flag", "predicted_flag").alias("f1"),
+        F.sum(error * error).alias("squared_errors"),
+        F.sum(F.abs(error)).alias("absolute_errors"),
+        F.count_if(is_positive & is_flagged).alias("true_positives"),
+        F.count_if(is_positive != is_flagged).alias("wrong_flags"),
+    )
+
+
+def _scores(partial_sums: DataFrame) -> DataFrame:
+    sums = partial_sums.groupBy(*FILE).agg(*[F.sum(name).alias(name) for name in ("n_scored", *_WORKING_SUMS)])
+    n_scored, doubled_hits = F.col("n_scored"), F.col("true_positives") * 2
+    return sums.withColumns(
+        {
+            "rmse": F.sqrt(F.col("squared_errors") / n_scored),
+            "mae": F.col("absolute_errors") / n_scored,
+            "f1": ratio_or_zero(doubled_hits, doubled_hits + F.col("wrong_flags")),
+        }
     )
-    return RunningStream(start_batches(scores, table.upsert, work_dir, interval), table)

@@ -1,4 +1,4 @@
-"""Linear models against random forests, trained on the same rows and judged on the held-out ones."""
+"""Linear models against random forests, trained on the same rows and scored on the held-out ones."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -29,10 +29,10 @@ _REPORT_SCHEMA = "model STRING, metric STRING, value DOUBLE, n_train BIGINT, n_e
 
 @dataclass(frozen=True)
 class _Contest:
-    """Models of the same target, and the metrics that judge them."""
+    """Models of the same target, and the metrics that compare them."""
 
     entrants: Mapping[str, Callable[[], LinearModel | TreeModel]]
-    judge: Callable[[DataFrame, Sequence[str]], DataFrame]
+    measure: Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def compare_models(examples: Examples, kind: TaskKind, forest: ForestSettings = DEFAULT_FOREST) -> DataFrame:
@@ -79,6 +79,6 @@ def _hold(contest: _Contest, examples: Examples) -> list[tuple[str, str, float |
         model.predict(examples.held_out, "prediction").drop(*examples.features).withColumn("model", F.lit(name))
         for name, model in models.items()
     )
-    metrics = contest.judge(examples.one_by_one(materialize(predictions)), ["model"])
+    metrics = contest.measure(examples.one_by_one(materialize(predictions)), ["model"])
     values = {row.model: row.asDict() for row in metrics.collect()}
     return [(name, metric, values.get(name, {}).get(metric)) for name in models for metric in metrics.columns[1:]]

@@ -1,4 +1,4 @@
-"""How learnable a labelled table is, judged by boosted trees on an 80/10/10 split."""
+"""How learnable a labelled table is, measured with boosted trees on an 80/10/10 split."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

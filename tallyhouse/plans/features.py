@@ -121,10 +121,9 @@ def fraud_features(spark: SparkSession, folder: str) -> DataFrame:
 
     As in a plain join to the raw tables, repeated customer or merchant rows multiply a transaction.
     """
-    rows = fraud_transactions(spark, folder)
-    # Finding the codes reads only a few columns and skips the join to customers, which costs less
-    # than storing all rows first.
-    coded = encode_transactions(rows, label_codes(rows, FRAUD_CATEGORIES))
+    # Finding the codes reads a few columns and needs no customers, which costs less than storing all rows.
+    codebook = label_codes(fraud_transactions(spark, folder, ["merchant_id"]), FRAUD_CATEGORIES)
+    coded = encode_transactions(fraud_transactions(spark, folder), codebook)
     split = F.when(F.col("is_fraud").isNotNull(), TRAIN).otherwise(EVAL).alias("split")
     return repeat_rows(coded, F.col("copies")).select("row_no", "transaction_id", split, *FRAUD_FEATURES, "is_fraud")
 

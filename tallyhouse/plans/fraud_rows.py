@@ -1,6 +1,7 @@
 """Preparing card transactions for the fraud models, alike in batch jobs and in streams."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,17 @@ PAYMENT_CATEGORIES = ["is_online", "card_present"]
 MERCHANT_CATEGORIES = ["merchant_category", "is_international"]
 FRAUD_CATEGORIES = [*PAYMENT_CATEGORIES, *MERCHANT_CATEGORIES]
 FRAUD_FEATURES = [*TRANSACTION_MEASURES, "account_age_days", *[f"{name}_enc" for name in FRAUD_CATEGORIES]]
+_FOREIGN_KEYS = ("customer_id", "merchant_id")
 
 
-def fraud_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """All labelled deliveries and the first delivery of each unlabelled id, enriched but not coded."""
+def fraud_transactions(spark: SparkSession, folder: str, keys: Sequence[str] = _FOREIGN_KEYS) -> DataFrame:
+    """All labelled deliveries and the first delivery of each unlabelled id, enriched along ``keys``."""
     delivered = read_table(spark, folder, "card_transactions").drop("transaction_datetime")
     is_labelled = F.col("is_fraud").isNotNull()
     to_predict = first_per_key(delivered.where(~is_labelled), "transaction_id", ARRIVAL_ORDER)
     kept = delivered.where(is_labelled).unionByName(to_predict)
-    dimensions = transaction_dimensions(spark, folder)
-    return enrich_transactions(kept, dimensions, keys_like=delivered).drop(*dimensions)
+    dimensions = {key: table for key, table in transaction_dimensions(spark, folder).items() if key in keys}
+    return enrich_transactions(kept, dimensions, keys_like=delivered).drop(*_FOREIGN_KEYS)
 
 
 def transaction_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -34,10 +36,10 @@ def transaction_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFr
     merchants = normalize_strings(read_table(spark, folder, "merchants"), MERCHANT_CATEGORIES).groupBy("merchant_id")
     return {
         "customer_id": customers.agg(
-            F.first("account_age_days").alias("account_age_days"), F.count("*").alias("_customer_rows")
+            F.first("account_age_days").alias("account_age_days"), F.count("*").alias("_customer_id_rows")
         ),
         "merchant_id": merchants.agg(
-            *[F.first(name).alias(name) for name in MERCHANT_CATEGORIES], F.count("*").alias("_merchant_rows")
+            *[F.first(name).alias(name) for name in MERCHANT_CATEGORIES], F.count("*").alias("_merchant_id_rows")
         ),
     }
 
@@ -49,10 +51,10 @@ def enrich_transactions(
 
     ``copies`` is the number of rows that a join to the raw tables would have given.
     """
-    counts = ["_customer_rows", "_merchant_rows"]
+    counts = [f"_{key}_rows" for key in dimensions]
     joined = enrich(normalize_strings(transactions, PAYMENT_CATEGORIES), dimensions, keys_like)
     filled = joined.fillna(dict.fromkeys(FRAUD_CATEGORIES, UNKNOWN) | dict.fromkeys(counts, 1))
-    return filled.withColumn("copies", F.col("_customer_rows") * F.col("_merchant_rows")).drop(*counts)
+    return filled.withColumn("copies", math.prod(map(F.col, counts))).drop(*counts)
 
 
 def encode_transactions(enriched: DataFrame, codebook: Codebook) -> DataFrame:

@@ -1,5 +1,6 @@
 """Drawing from pools of values, and fake identities built from such draws."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from tallyhouse.frames import ColumnOrName, aliased, as_column
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.identifiers import fake_email, fake_name, fake_phone, fake_street
 from tallyhouse.functions.text import or_unknown
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import enrich
 from tallyhouse.operators.random_order import random_positions
 from tallyhouse.sources.scratch import materialize
 
@@ -28,18 +29,21 @@ class Pool:
         entries, size = random_positions(values, Draws("value")["pool"], "position")
         return cls(entries, size)
 
-    def sample(self, df: DataFrame, draws: Draws, name: str) -> DataFrame:
-        """Add a value drawn uniformly with replacement; null if the pool is empty."""
-        drawn = df.withColumn("_position", draws.index(max(self.size, 1)) + 1)
-        entries = self.entries.select(F.col("position").alias("_position"), F.col("value").alias(name))
-        return lookup(drawn, entries, "_position").select(*df.columns, name)
+
+def sample_from_pools(df: DataFrame, draws: Draws, pools: Mapping[str, Pool]) -> DataFrame:
+    """Add one column per pool, drawn uniformly with replacement; null if the pool is empty."""
+    positions = {f"{name}_position": draws[name].index(max(pool.size, 1)) + 1 for name, pool in pools.items()}
+    entries = {
+        position: pool.entries.select(F.col("position").alias(position), F.col("value").alias(name))
+        for position, (name, pool) in zip(positions, pools.items(), strict=True)
+    }
+    return enrich(df.withColumns(positions), entries).select(*df.columns, *pools)
 
 
 def with_identities(df: DataFrame, draws: Draws, first_names: Pool, last_names: Pool, cities: Pool) -> DataFrame:
     """Add a visibly fake ``full_name``, ``city``, ``street``, ``email`` and ``phone``."""
-    drawn = df
-    for name, pool in {"_first": first_names, "_last": last_names, "_city": cities, "_street": last_names}.items():
-        drawn = pool.sample(drawn, draws[name], name)
+    pools = {"_first": first_names, "_last": last_names, "_city": cities, "_street": last_names}
+    drawn = sample_from_pools(df, draws, pools)
     details = {
         "full_name": fake_name(or_unknown("_first"), or_unknown("_last")),
         "city": or_unknown("_city"),

@@ -1,7 +1,11 @@
 """The streams give the batch answer, wherever batches end and wherever a run is stopped."""
 
+import math
+import re
+from collections import defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -9,9 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import small_table
 from tallyhouse.models.trees import ForestSettings
 from tallyhouse.plans.fraud_model import FraudModel
-from tallyhouse.plans.fraud_rows import fraud_transactions
+from tallyhouse.plans.fraud_rows import FRAUD_CATEGORIES, fraud_transactions
 from tallyhouse.sources.outputs import new_run
-from tallyhouse.streaming import results_sql
 from tallyhouse.streaming.fraud_scoring import start_fraud_scoring
 from tallyhouse.streaming.intake import start_transaction_intake
 from tallyhouse.streaming.runner import read_table_stream
@@ -19,7 +22,7 @@ from tallyhouse.streaming.store import AppendTable, KeyedTable
 from tallyhouse.streaming.submission_scores import start_submission_scores
 from tallyhouse.streaming.velocity import start_customer_velocity
 from tests.awkward_tables import FIRST_MOMENT
-from tests.support import assert_matches_sql, only_run, rows_of, session_settings, stored_rows, write_rows
+from tests.support import assert_same_rows, only_run, rows_of, session_settings, stored_rows, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -55,12 +58,33 @@ def run_with_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
     return run
 
 
+def first_deliveries(folder):
+    latest_first = sorted(stored_rows(folder, "card_transactions"), key=lambda row: -row["row_no"])
+    return [row for _, row in sorted({row["transaction_id"]: row for row in latest_first}.items())]
+
+
+def finite(number):
+    return number if number is not None and math.isfinite(number) else None
+
+
+def decimal_number(cell):
+    return finite(float(cell)) if re.fullmatch(r" *[-+]?[0-9.]+(e[-+]?[0-9]+)? *", cell or "") else None
+
+
 def test_transaction_intake(run_with_a_crash, awkward_dir, tmp_path):
     def start(stream, interval):
         return start_transaction_intake(stream, awkward_dir, f"{tmp_path}/work", interval)
 
     result = run_with_a_crash("card_transactions", AppendTable, "append", start)
-    assert_matches_sql(result, awkward_dir, results_sql.ENRICHED_TRANSACTIONS)
+    customers = {row["customer_id"]: row for row in stored_rows(awkward_dir, "bank_customers")}
+    merchants = {row["merchant_id"]: row for row in stored_rows(awkward_dir, "merchants")}
+    expected = []
+    for delivered in first_deliveries(awkward_dir):
+        row = delivered | customers.get(delivered["customer_id"], {}) | merchants.get(delivered["merchant_id"], {})
+        row |= {name: finite(row.get(name)) for name in ("transaction_amount", "account_age_days")}
+        row |= {name: "unknown" if row.get(name) is None else row[name].strip().lower() for name in FRAUD_CATEGORIES}
+        expected.append([row[name] for name in result.columns])
+    assert_same_rows(rows_of(result), expected)
 
 
 def test_customer_velocity(run_with_a_crash, awkward_dir, tmp_path):
@@ -68,7 +92,14 @@ def test_customer_velocity(run_with_a_crash, awkward_dir, tmp_path):
         return start_customer_velocity(stream, f"{tmp_path}/work", interval)
 
     result = run_with_a_crash("card_transactions", KeyedTable, "upsert", start)
-    assert_matches_sql(result, awkward_dir, results_sql.CUSTOMER_VELOCITY)
+    histories, expected = defaultdict(list), []
+    for row in first_deliveries(awkward_dir):
+        if row["transaction_datetime"]:
+            histories[row["customer_id"]].append(row["transaction_datetime"])
+    for customer, times in sorted(histories.items()):
+        ages = sorted((max(times) - time) / timedelta(hours=1) for time in times)
+        expected.append((customer, len(times), max(times), [*ages, None][1], sum(0 < age <= 24 for age in ages)))
+    assert_same_rows(rows_of(result), expected)
 
 
 def test_submission_scores(run_with_a_crash, awkward_dir, tmp_path):
@@ -76,7 +107,18 @@ def test_submission_scores(run_with_a_crash, awkward_dir, tmp_path):
         return start_submission_scores(stream, awkward_dir, f"{tmp_path}/work", interval)
 
     result = run_with_a_crash("submissions", KeyedTable, "upsert", start)
-    assert_matches_sql(result, awkward_dir, results_sql.PROVISIONAL_SCORES)
+    answers = {(row["task"], row["split"], row["entity_id"]): row for row in stored_rows(awkward_dir, "outcomes")}
+    files, expected = defaultdict(list), []
+    for line in stored_rows(awkward_dir, "submissions"):
+        answer = answers.get((line["task"], "eval", line["entity_id"]), {})
+        estimate, guess = decimal_number(line["prediction"]), decimal_number(line["predicted_flag"])
+        if None not in (finite(answer.get("amount")), estimate, guess) and int(guess) in (0, 1):
+            files[line["team"], line["task"]].append((estimate - answer["amount"], answer["flag"], int(guess)))
+    for file, lines in sorted(files.items()):
+        errors, flags, guesses = np.array(lines).T
+        f1 = 2 * flags @ guesses / max(flags.sum() + guesses.sum(), 1)
+        expected.append((*file, len(lines), math.sqrt(np.mean(errors**2)), np.abs(errors).mean(), f1))
+    assert_same_rows(rows_of(result), expected)
 
 
 def test_fraud_scores_equal_those_of_the_stored_model(spark, run_with_a_crash, awkward_dir, tmp_path):

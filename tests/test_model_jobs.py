@@ -153,6 +153,23 @@ def test_compare_dual_target_models(spark, small_dir, compare, task):
     assert report["forest_regressor", "r2"] > 0.25 and report["forest_classifier", "auc_roc"] > 0.75
 
 
+def test_flipping_the_answers_only_mirrors_the_compared_areas(spark, awkward_dir, tmp_path):
+    tables = {name: stored_rows(awkward_dir, name) for name in TABLES}
+    flipped = [row | {"flag": 1 - row["flag"]} if row["split"] == "eval" else row for row in tables["outcomes"]]
+    first, second = (
+        report_of(comparisons.compare_loan_models(spark, folder, forest=ForestSettings(trees=5, max_depth=3)))
+        for folder in (awkward_dir, write_bank(tmp_path, **tables | {"outcomes": flipped}))
+    )
+    for model in ("logistic", "forest_classifier"):
+        assert first[model, "auc_roc"] + second[model, "auc_roc"] == pytest.approx(1)
+
+
+def test_without_answers_every_metric_is_listed_as_null(spark, awkward_dir, tmp_path):
+    folder = write_bank(tmp_path, **{name: stored_rows(awkward_dir, name) for name in TABLES if name != "outcomes"})
+    report = report_of(comparisons.compare_fraud_models(spark, folder, forest=ForestSettings(trees=5, max_depth=3)))
+    assert list(report.values()) == [None] * 6
+
+
 def test_a_forest_beats_the_linear_model_on_the_clustered_signal(spark, small_dir):
     report = report_of(comparisons.compare_signal_models(spark, small_dir, forest=ForestSettings(trees=20)))
     assert report["forest", "auc_roc"] > report["logistic", "auc_roc"] + 0.05 > 0.6

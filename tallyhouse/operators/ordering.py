@@ -168,4 +168,6 @@ def _with_slice(df: DataFrame, place: Column, cuts: Sequence[str]) -> DataFrame:
     for power in reversed(range(len(cuts).bit_length())):
         level = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 ** (power + 1)])}]"), places)
         rows = rows.withColumn(_SLICE, node * 2 + F.when(F.get(level, node) < F.col("_place"), 1).otherwise(0))
-    return rows.drop("_place")
+    # The optimizer traces join keys back through projections, which would double in cost with each
+    # level. It stops at a generator.
+    return rows.withColumn(_SLICE, F.explode(F.array(node))).drop("_place")

@@ -1,18 +1,21 @@
 """Ordered computations, percentiles and exact splits against brute force."""
 
+import json
 import math
 import random
+import time
 from dataclasses import dataclass
 
 import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_table
 from tallyhouse.functions.draws import Draws
-from tallyhouse.operators import quantiles, splits
+from tallyhouse.operators import ordering, quantiles, splits
 from tallyhouse.operators.ordering import order_groups, ordinal_rank, top_k
 from tallyhouse.operators.random_order import leading_rows, random_positions, shuffled
 from tests.support import assert_share, frame_of, plan_of, rows_of, session_settings
@@ -64,6 +67,14 @@ def test_chained_computations_shuffle_and_sort_the_rows_once(table, as_if_huge):
     assert len(steps_on_rows) == 2 and "hashpartitioning(_slice" not in plan and "from_json" not in plan
 
 
+def test_planning_stays_quick_with_as_many_cuts_as_a_large_cluster_makes(spark, monkeypatch):
+    cuts = [Row(hash=0, place=json.dumps({"k0": 0, "k1": n})) for n in range(100_000)]
+    monkeypatch.setattr(ordering, "_find_cuts", lambda places: cuts)
+    start = time.monotonic()
+    plan_of(ordinal_rank(spark.range(100_000), [], ["id"], "rank"))
+    assert time.monotonic() - start < 20
+
+
 def test_top_k(table, entries):
     best = top_k(table.repartition(5), ["grp"], [F.desc("amount"), "id"], 3).where("grp = 'hot'")
     hot = sorted((entry for entry in entries if entry[0] == "hot"), key=lambda entry: (-entry[3], entry[2]))

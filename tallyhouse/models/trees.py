@@ -16,10 +16,9 @@ from tallyhouse.frames import cached
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.models.preparation import ESTIMATOR_COLUMNS, LABEL, NO_TRAINING_ROWS, TrainingRows, class_label
-from tallyhouse.session import run_concurrently, shuffle_partitions
+from tallyhouse.session import partitions_for, run_concurrently
 
 _IS_VALIDATION = "_is_validation"
-_MIN_ROWS_PER_PARTITION = 10_000
 
 
 @dataclass(frozen=True)
@@ -170,6 +169,6 @@ def _placed(train: TrainingRows, rows_per_fit: int, *sorted_first_by: Column) ->
     """
     if not rows_per_fit:
         raise ValueError(NO_TRAINING_ROWS)
-    partitions = min(math.ceil(rows_per_fit / _MIN_ROWS_PER_PARTITION), shuffle_partitions(train.rows.sparkSession))
+    partitions = partitions_for(train.rows.sparkSession, rows_per_fit)
     rows = train.rows.repartition(partitions, train.key).sortWithinPartitions(*sorted_first_by, train.key)
     return replace(train, rows=rows)

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.draws import Draws
 from tallyhouse.operators.quantiles import OrderStatistics, order_statistics
 from tallyhouse.operators.skew import deal_out
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import partitions_for, shuffle_partitions
 
 
-def shuffled(df: DataFrame, draws: Draws) -> DataFrame:
-    """The rows physically in random order, across partitions and within them, ready to write."""
-    spread = deal_out(_sliced(df, draws), "_slice")
+def shuffled(df: DataFrame, draws: Draws, about_rows: int) -> DataFrame:
+    """The rows physically in random order, across partitions and within them, ready to write.
+
+    ``about_rows`` only sets the number of partitions, and so of files.
+    """
+    partitions = partitions_for(df.sparkSession, about_rows)
+    spread = deal_out(_sliced(df, draws, partitions), "_slice", partitions)
     return spread.sortWithinPartitions("_draw", *draws.key_columns).drop("_draw", "_slice")
 
 
@@ -28,14 +32,17 @@ def random_running_total(
     df: DataFrame, draws: Draws, weight: Column, name: str
 ) -> tuple[DataFrame, int]:
     """Add the running total of a whole-number weight in random order. Also returns the grand total."""
-    sliced, n_slices = _sliced(df, draws), shuffle_partitions(df.sparkSession)
-    totals = dict(sliced.groupBy("_slice").agg(F.sum(weight)).collect())
+    n_slices = shuffle_partitions(df.sparkSession)
+    sliced = _sliced(df, draws, n_slices)
+    measured = sliced.groupBy("_slice").agg(F.sum(weight).alias("total"), F.count("*").alias("n_rows")).collect()
+    totals = {row["_slice"]: row.total for row in measured}
     offsets = list(accumulate((totals.get(n, 0) for n in range(n_slices)), initial=0))
 
     in_slice = Window.partitionBy("_slice").orderBy("_draw", *draws.key_columns)
     so_far = F.sum(weight).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     before = F.lit(np.array(offsets, dtype=np.int64))[F.col("_slice")]
-    return deal_out(sliced, "_slice").withColumn(name, before + so_far).drop("_draw", "_slice"), offsets[-1]
+    dealt = deal_out(sliced, "_slice", partitions_for(df.sparkSession, sum(row.n_rows for row in measured)))
+    return dealt.withColumn(name, before + so_far).drop("_draw", "_slice"), offsets[-1]
 
 
 def random_positions(df: DataFrame, draws: Draws, name: str) -> tuple[DataFrame, int]:
@@ -60,10 +67,10 @@ def leading_rows(
     return [_leading(df, draws, ranked, size) for size in sizes(ranked.n_values)]
 
 
-def _sliced(df: DataFrame, draws: Draws) -> DataFrame:
+def _sliced(df: DataFrame, draws: Draws, n_slices: int) -> DataFrame:
     """Add each row's ``_draw``, and as ``_slice`` the part of the unit interval that it lies in."""
     drawn = df.withColumn("_draw", draws.unit())
-    return drawn.withColumn("_slice", (F.col("_draw") * shuffle_partitions(df.sparkSession)).cast("int"))
+    return drawn.withColumn("_slice", (F.col("_draw") * n_slices).cast("int"))
 
 
 def _leading(df: DataFrame, draws: Draws, ranked: OrderStatistics, size: int) -> Column:

@@ -25,13 +25,13 @@ def sample_for_slices(df: DataFrame, rows_per_slice: float) -> DataFrame:
     return df.sample(min(1.0, SAMPLES_PER_SLICE / rows_per_slice), seed=0)
 
 
-def deal_out(df: DataFrame, number: str) -> DataFrame:
+def deal_out(df: DataFrame, number: str, partitions: int | None = None) -> DataFrame:
     """Send consecutive values of an integer column to consecutive partitions.
 
     Hashing a few equal slices per partition would give some partitions twice their share. A window
     that has the column among its keys needs no further shuffle.
     """
-    return df.repartitionById(shuffle_partitions(df.sparkSession), number)
+    return df.repartitionById(partitions or shuffle_partitions(df.sparkSession), number)
 
 
 def hot_shares(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:

@@ -13,6 +13,7 @@ Result = TypeVar("Result")
 HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 50_000
 _SLICES_PER_PARTITION = 4
+_MIN_ROWS_PER_PARTITION = 10_000
 _MAX_CONCURRENT_STEPS = 10
 
 _DEFAULT_SETTINGS = {
@@ -42,6 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """The session's shuffle partitions, or fewer for a table that would leave them nearly empty."""
+    return min(n_rows // _MIN_ROWS_PER_PARTITION + 1, shuffle_partitions(spark))
+
+
 def max_slices(spark: SparkSession) -> int:
     """The most pieces an ordered table is cut into: several per partition, so that they even out."""
     return _SLICES_PER_PARTITION * shuffle_partitions(spark)

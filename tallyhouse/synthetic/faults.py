@@ -150,7 +150,7 @@ def make_messy(
     draws = draws.per("copy_no")
     if parent_ids and damage.orphan_rate:
         rows = plant_orphans(rows, draws, parent_ids, damage.orphan_rate)
-    return shuffled(rows, draws["order"]).select(*df.columns)
+    return shuffled(rows, draws["order"], df.count()).select(*df.columns)
 
 
 def _exact(share: float) -> Fraction:

@@ -117,7 +117,7 @@ def test_random_order_depends_on_keys_and_seed_alone(spark):
     assert n_rows == 2000 and list(order.position) == list(range(1, 2001))
     assert abs(order.id.corr(order.position)) < 5 / math.sqrt(2000)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert [row.id for row in shuffled(rows.repartition(7), draws).collect()] == list(order.id)
+        assert [row.id for row in shuffled(rows.repartition(7), draws, 10**6).collect()] == list(order.id)
     assert rows_of(random_positions(rows, Draws("id", 43), "position")[0]) != rows_of(numbered)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -63,12 +64,12 @@ def run_concurrently(
 ) -> dict[Name, Result]:
     """Run steps that each start Spark jobs, so that small stages don't leave the cluster idle.
 
-    The steps inherit the caller's job group and tags. The first failure is raised once all steps
-    have ended, so that none is still writing while the caller cleans up.
+    The steps inherit the caller's job group, tags and context variables. The first failure is raised
+    once all steps have ended, so that none is still writing while the caller cleans up.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
     return {name: future.result() for name, future in running.items()}

@@ -8,14 +8,23 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.filesystem import literal_path, open_path
 
+Arguments = ParamSpec("Arguments")
+
 _OWN_FOLDER = f"tallyhouse-{uuid4().hex}"
 _SETUP = threading.Lock()
+# The paths of the tables that this process has written and not yet removed, by their unique names.
+_TABLES: dict[str, str] = {}
+_MADE_IN_CALL: ContextVar[dict[str, SparkSession]] = ContextVar("made_in_call")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -23,29 +32,78 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a table once and return a scan of it, with its lineage cut."""
+def materialize(df: DataFrame, replaces: Iterable[DataFrame] = ()) -> DataFrame:
+    """Compute a table once and return a scan of it, with its lineage cut.
+
+    ``replaces`` lists earlier results of this function that nothing needs any more. They are
+    removed once the new table is written.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, "table")
+    name = path.rpartition("/")[2]
+    _TABLES[name] = path
+    _MADE_IN_CALL.get({})[name] = spark
     df.write.parquet(path)
+    for table in replaces:
+        [superseded] = _scanned_names(table)
+        _remove(spark, superseded)
     return spark.read.schema(df.schema).parquet(literal_path(path))
 
 
+def releases_scratch(function: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function remove the tables that it materialized, except those its result still reads."""
+
+    @wraps(function)
+    def scoped(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        of_caller, made = _MADE_IN_CALL.get({}), {}
+        token = _MADE_IN_CALL.set(made)
+        try:
+            result = function(*args, **kwargs)
+            if made:
+                of_caller.update({name: made.pop(name) for name in _scanned_names(result) & made.keys()})
+            return result
+        finally:
+            _MADE_IN_CALL.reset(token)
+            for name, spark in made.items():
+                _remove(spark, name)
+
+    return scoped
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Results that read from it become invalid."""
     store, own_folder = open_path(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER}")
     store.delete(own_folder, True)
 
 
+def _remove(spark: SparkSession, name: str) -> None:
+    if path := _TABLES.pop(name, None):
+        store, own_table = open_path(spark, path)
+        store.delete(own_table, True)
+
+
+def _scanned_names(df: DataFrame) -> set[str]:
+    """The names of the folders that a plan scans, found without listing their files."""
+    leaves, names = df._jdf.queryExecution().analyzed().collectLeaves().iterator(), set()
+    while leaves.hasNext():
+        leaf = leaves.next()
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            names.add(leaf.relation().location().rootPaths().head().getName())
+    return names
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     with _SETUP:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if folder:
-            return folder.rstrip("/")
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
-        return context.getCheckpointDir()
+        return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tallyhouse-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"

@@ -33,9 +33,12 @@ def wrap_rows(df: DataFrame, **working: Column) -> DataFrame:
 
 def unwrap_rows(df: DataFrame, results: Mapping[str, ColumnOrName]) -> DataFrame:
     """The wrapped columns followed by ``results``. A result replaces a wrapped column of its name."""
+    # The results get a projection of their own. Beside the unwrapped columns, a lambda that names a
+    # working column would read the caller's column of that name instead.
+    computed = df.select("row", *aliased(results))
     spelling = {name.lower(): name for name in results}
     own = {spelling.get(name.lower(), name): F.col("row")[name] for name in df.schema["row"].dataType.names}
-    return df.select(*aliased({**own, **results}))
+    return computed.select(*aliased(own | {name: name for name in results}))
 
 
 def stored_with_numbers(df: DataFrame, name: str, replaces: Iterable[DataFrame] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import ColumnOrName, as_column
 
-_DECIMAL_NUMBER = r"\A *+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+ *+\z"
+DECIMAL_NUMBER = r"\A *+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+ *+\z"
 
 
 def is_finite(column: ColumnOrName) -> Column:
@@ -39,7 +39,7 @@ def parse_decimal(column: ColumnOrName) -> Column:
     """
     text = as_column(column)
     value = text.try_cast("double")
-    return F.when(is_finite(value) & text.rlike(_DECIMAL_NUMBER), value + 0.0)
+    return F.when(is_finite(value) & text.rlike(DECIMAL_NUMBER), value + 0.0)
 
 
 def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

@@ -35,9 +35,9 @@ def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(df.select(F.lit(name).alias("table_name"), "*") for name, df in reports.items())
 
 
-def table_size(df: DataFrame) -> DataFrame:
-    """``n_rows`` and ``n_columns``."""
-    return df.agg(F.count("*").alias("n_rows"), F.lit(len(df.columns)).alias("n_columns"))
+def table_sizes(gaps: DataFrame) -> DataFrame:
+    """Each table's ``n_rows`` and ``n_columns``, from their stacked ``null_counts`` and without a scan."""
+    return gaps.groupBy("table_name").agg(F.max("n_rows").alias("n_rows"), F.count("*").alias("n_columns"))
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -113,6 +113,8 @@ def key_integrity(child: DataFrame, column: str, parent: DataFrame, parent_key:
 
 def profile_columns(df: DataFrame, limit: float = 0.5) -> DataFrame:
     """Per column: type, exact missing and distinct counts, their shares, and whether those pass."""
+    # A delivered header may repeat a name, so the columns go by their places.
+    names, df = df.columns, df.toDF(*[f"c{n}" for n in range(len(df.columns))])
     # One slot per type keeps stacked cells narrow; a distinct count per column would pad each
     # of them to the table's full width.
     slots = list(dict.fromkeys(kind for _, kind in df.dtypes))
@@ -134,7 +136,7 @@ def profile_columns(df: DataFrame, limit: float = 0.5) -> DataFrame:
     )
     declared = small_table(
         df.sparkSession,
-        [(n, name, kind.upper()) for n, (name, kind) in enumerate(df.dtypes)],
+        [(n, names[n], kind.upper()) for n, (_, kind) in enumerate(df.dtypes)],
         "_column INT, column_name STRING, data_type STRING",
     )
     n_rows = F.col("n_null") + F.col("n_not_null")

@@ -1,39 +1,27 @@
 """CSV with a header, in the common dialect: UTF-8, inner quotes doubled, padding significant."""
 
-import csv
-import re
-from collections.abc import Collection, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.frames import quoted, union_all
+from tallyhouse.functions.numbers import DECIMAL_NUMBER
 from tallyhouse.functions.text import null_markers
-from tallyhouse.sources.filesystem import Entry, data_files, literal_path, read_bytes
+from tallyhouse.sources.csv_records import DIALECT, CsvFile, number_records, read_cells, survey
+from tallyhouse.sources.filesystem import data_files
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    # Left at its default, this option makes the reader drop NUL characters within quotes.
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.StringType())
-_MAX_HEADER_BYTES = 1 << 16
-_FIRST_LINE = re.compile(rb"[\r\n]*([^\r\n]*)")
-
-
-class UnreadableCsv(ValueError):
-    """A file that can't be opened, or doesn't start with a header line in UTF-8."""
+_WHOLE_NUMBER = r"\A *+[+-]?+[0-9]++ *+\z"
+_INFINITY = r"(?i)\A *+[+-]?+inf(inity)?+ *+\z"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header. Null becomes an empty cell."""
     # The writer's own format would cut times to milliseconds.
-    times = {name: F.col(name).cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"}
-    df.withColumns(times).write.options(**_DIALECT).csv(path)
+    times = {name: F.col(quoted(name)).cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"}
+    df.withColumns(times).write.options(**DIALECT).csv(path)
 
 
 def read_csv(
@@ -42,80 +30,76 @@ def read_csv(
     schema: T.StructType | None = None,
     markers_as_null: bool = True,
     optional: Collection[str] = (),
+    order_column: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file or folder into the declared columns, which are found by name.
+    """Read a CSV file or folder into the declared columns, which are found by name in each part.
 
     Text keeps its padding and line breaks. A cell is null if it is empty, can't be read as its
     declared type or, with ``markers_as_null``, is exactly a missing marker such as ``NA``. Columns
-    that are ``optional`` are left out if the files lack them. Without a schema, all columns are
-    returned as text; see also ``infer_schema``.
+    that are ``optional`` are left out if the files lack them. If they lack the declared
+    ``order_column``, it numbers the rows by file name and place in the file. Without a schema, all
+    columns are returned as text; see also ``infer_schema``.
     """
-    files = [file for file in data_files(spark, path) if file.size]
-    if not files:
-        raise FileNotFoundError(f"No CSV data at {path}")
-    header = read_header(spark, files[0].path)
-    schema = schema or _text_schema(header)
-    absent = [name for name in schema.names if name not in header and name not in optional]
-    if absent:
+    alike = defaultdict(list)
+    for file in _surveyed(spark, path):
+        alike[file.header].append(file)
+    schema = schema or _text_schema(next(iter(alike)))
+    fields = [field for field in schema if all(field.name in header for header in alike)]
+    if absent := [field.name for field in schema if field not in fields and field.name not in (*optional, order_column)]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
 
-    reader = _reader(spark, files).option("enforceSchema", False)
-    cells = reader.schema(_text_schema(header)).csv(literal_path(path))
-    text = null_markers if markers_as_null else F.col
-    return cells.select(*[_typed(text(f.name), f.dataType).alias(f.name) for f in schema if f.name in header])
-
+    names, text = [field.name for field in fields], null_markers if markers_as_null else F.col
 
-def infer_schema(spark: SparkSession, path: str) -> T.StructType:
-    """A schema for a table that has none declared, from one scan of all its cells.
+    def typed(header: Sequence[str], files: Sequence[CsvFile]) -> DataFrame:
+        places = {name: place for place, name in enumerate(_told_apart(header))}
+        cells = [text(f"cell{places[name]}") for name in _told_apart(names)]
+        values = [_typed(cells[n], field.dataType).alias(f"value{n}") for n, field in enumerate(fields)]
+        return read_cells(spark, files, len(header)).select(*values, "file", "block", "position")
 
-    A column is ``BIGINT`` or ``DOUBLE`` if all its values can be read as that, and otherwise text.
-    Missing markers don't count, and digits with a leading zero are a code rather than a number.
-    """
+    rows = union_all(typed(header, files) for header, files in alike.items())
+    if order_column in schema.names and order_column not in names:
+        rows, names = number_records(rows, f"value{len(names)}"), [*names, order_column]
+    return rows.select(*[f"value{n}" for n in range(len(names))]).toDF(*names)
 
-    def narrowest(name: str) -> Column:
-        text = F.col(name)
-        is_code = text.rlike("^0[0-9]")
-        fits = [F.when(_typed(text, kind).isNotNull() & ~is_code, n) for n, kind in enumerate(_INFERRED_TYPES[:-1])]
-        return F.max(F.coalesce(*fits, F.when(text.isNotNull(), len(fits))))
 
-    cells = read_csv(spark, path)
-    found = zip(cells.columns, cells.agg(*map(narrowest, cells.columns)).first(), strict=True)
-    return T.StructType([T.StructField(name, _INFERRED_TYPES[-1 if n is None else n]) for name, n in found])
+def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names of a CSV file, or of a folder's first part."""
+    return _surveyed(spark, path)[0].header
 
 
-def read_cells(spark: SparkSession, files: Sequence[Entry], names: Sequence[str]) -> DataFrame:
-    """The leading cells of each data line as text, named by position whatever the headers say."""
-    paths = [literal_path(file.path) for file in files]
-    return _reader(spark, files).schema(_text_schema(names)).csv(paths)
+def infer_schema(spark: SparkSession, path: str) -> T.StructType:
+    """A schema for a table that has none declared, from one scan of all its cells.
 
+    As in pandas, a column is ``BIGINT`` if every cell is a 64-bit integer, else ``DOUBLE`` if every
+    cell is a number or missing, else ``BOOLEAN`` if every cell is true or false. Any other column is
+    text, and so are all columns of a table without rows.
+    """
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The names in a file's first line."""
-    try:
-        line = _FIRST_LINE.match(read_bytes(spark, path, _MAX_HEADER_BYTES))
-        names = next(csv.reader([line[1].decode("utf-8-sig")]))
-    except (Py4JJavaError, UnicodeDecodeError) as error:
-        raise UnreadableCsv(f"{path}: {error}") from error
-    if not names or line.end() == _MAX_HEADER_BYTES:
-        raise UnreadableCsv(f"{path} has no header line")
-    return names
+    def fits(cell: Column) -> Column:
+        is_whole = cell.rlike(_WHOLE_NUMBER) & cell.try_cast("long").isNotNull()
+        is_real = cell.isNull() | cell.rlike(DECIMAL_NUMBER) | cell.rlike(_INFINITY)
+        is_truth = cell.isNotNull() & F.lower(cell).isin("true", "false")
+        return F.array(F.every(is_whole), F.every(is_real), F.every(is_truth), F.lit(True))
 
+    cells, kinds = read_csv(spark, path), (T.LongType(), T.DoubleType(), T.BooleanType(), T.StringType())
+    by_place = cells.toDF(*[f"cell{n}" for n in range(len(cells.columns))])
+    found = zip(cells.columns, by_place.agg(*[fits(F.col(name)) for name in by_place.columns]).first(), strict=True)
+    return T.StructType([T.StructField(name, kinds[fitting.index(True)]) for name, fitting in found])
 
-def _reader(spark: SparkSession, files: Sequence[Entry]):
-    return spark.read.options(**_DIALECT, multiLine=not _worth_splitting(spark, files))
 
+def _surveyed(spark: SparkSession, path: str) -> list[CsvFile]:
+    if files := [file for file in data_files(spark, path) if file.size]:
+        return survey(spark, files)
+    raise FileNotFoundError(f"No CSV data at {path}")
 
-def _worth_splitting(spark: SparkSession, files: Sequence[Entry]) -> bool:
-    """Whether some file is too large for one task, and no quoted cell spans lines.
 
-    Only then may the files be cut at any line break. Smaller files are read whole in any case,
-    which saves the look at their lines.
-    """
-    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if all(file.size <= task_bytes for file in files):
-        return False
-    lines = spark.read.text([literal_path(file.path) for file in files])
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _told_apart(names: Iterable[str]) -> list[tuple[str, int]]:
+    """Each name with the number of times it came before, since a header may repeat one."""
+    seen, numbered = Counter(), []
+    for name in names:
+        numbered.append((name, seen[name]))
+        seen[name] += 1
+    return numbered
 
 
 def _text_schema(names: Sequence[str]) -> T.StructType:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.frames import union_all
-from tallyhouse.sources.catalog import TABLES
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.catalog import ARRIVAL_ORDER, TABLES
+from tallyhouse.sources.csv_files import read_csv, read_header
 from tallyhouse.sources.outputs import find_table
 from tallyhouse.tasks import EVAL, TASKS, TRAIN
 
@@ -32,9 +32,20 @@ def read_exercise(spark: SparkSession, folder: str, name: str) -> DataFrame | No
     else:
         found = {find_table(spark, folder, file): names for file, names in _FILES.get(name, {}).items()}
         parts = [_read_as(spark, path, name, names) for path, names in found.items() if path]
+        if ARRIVAL_ORDER in TABLES[name].columns:
+            parts = _one_after_another(parts)
     return union_all(parts, allow_missing=True) if parts else None
 
 
+def _one_after_another(parts: list[DataFrame]) -> list[DataFrame]:
+    """Shift the arrival numbers of each table beyond those of the one before it."""
+    shifted, start = parts[:1], 0
+    for part in parts[1:]:
+        start = shifted[-1].agg(F.max(ARRIVAL_ORDER) + 1).first()[0] or start
+        shifted.append(part.withColumn(ARRIVAL_ORDER, F.col(ARRIVAL_ORDER) + start))
+    return shifted
+
+
 def _label_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
     """The label files in a folder. A file's task is the one whose label columns it has."""
     found = {find_table(spark, folder, file): split for file, split in _LABEL_FILES.items()}
@@ -44,12 +55,13 @@ def _label_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
         )
         for path, split in found.items()
         for task in TASKS
-        if path and task.flag_column in read_csv(spark, path).columns
+        if path and task.flag_column in read_header(spark, path)
     ]
 
 
 def _read_as(spark: SparkSession, path: str, name: str, file_names: dict[str, str]) -> DataFrame:
     table = TABLES[name]
     schema = StructType([StructField(file_names.get(f.name, f.name), f.dataType) for f in table.schema])
-    rows = read_csv(spark, path, schema, optional=set(table.columns) - {*table.key, *table.parents})
+    optional = set(table.columns) - {*table.key, *table.parents}
+    rows = read_csv(spark, path, schema, optional=optional, order_column=ARRIVAL_ORDER)
     return rows.withColumnsRenamed({theirs: ours for ours, theirs in file_names.items()})

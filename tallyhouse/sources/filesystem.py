@@ -15,6 +15,7 @@ class Entry:
     path: str
     is_folder: bool
     size: int
+    modified: int
 
     @property
     def name(self) -> str:
@@ -58,6 +59,30 @@ def data_files(spark: SparkSession, path: str) -> list[Entry]:
     ]
 
 
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """Some file of a table, however deep its partitions lie, found without listing all the others."""
+    store, location = open_path(spark, path)
+    children = store.listStatusIterator(location)
+    while children.hasNext():
+        [entry] = _entries([children.next()])
+        if not entry.name.startswith((".", "_")):
+            if found := first_data_file(spark, entry.path) if entry.is_folder else entry.size and entry.path:
+                return found
+    return None
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in a Parquet file's footer. Spark's own reader would start a job for them."""
+    store, location = open_path(spark, path)
+    file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, store.getConf())
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+    try:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(n) for n in range(schema.getFieldCount())]
+    finally:
+        reader.close()
+
+
 def read_bytes(spark: SparkSession, path: str, limit: int) -> bytes:
     """Up to ``limit`` bytes from the start of a file, unpacked if its name shows a compression."""
     store, location = open_path(spark, path)
@@ -77,5 +102,5 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def _entries(statuses) -> list[Entry]:
-    found = [Entry(s.getPath().toString(), s.isDirectory(), s.getLen()) for s in statuses]
+    found = [Entry(s.getPath().toString(), s.isDirectory(), s.getLen(), s.getModificationTime()) for s in statuses]
     return sorted(found, key=lambda entry: entry.path)

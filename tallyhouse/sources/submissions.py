@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import small_table, union_all
 from tallyhouse.functions.numbers import parse_decimal
 from tallyhouse.functions.text import null_markers
-from tallyhouse.sources.csv_files import UnreadableCsv, read_cells, read_header
+from tallyhouse.sources.csv_records import CsvFile, UnreadableCsv, read_cells, survey
 from tallyhouse.sources.filesystem import Entry, data_files, list_entries
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.tasks import TASKS, Task
@@ -110,29 +110,26 @@ def _parse(spark: SparkSession, files: Sequence[_File]) -> tuple[list[DataFrame]
 
 
 def _scan(spark: SparkSession, files: Sequence[_File]) -> DataFrame:
-    alike = defaultdict(list)
-    for team, task, parts in files:
-        for part in parts:
-            depth = part.path.count("/") - team.path.count("/")
-            alike[_Layout(task, tuple(read_header(spark, part.path)), depth)].append(part)
+    owners, alike = {part: file for file in files for part in file.parts}, defaultdict(list)
+    for part, (team, task, _) in zip(survey(spark, list(owners)), owners.values(), strict=True):
+        alike[_Layout(task, part.header, part.path.count("/") - team.path.count("/"))].append(part)
     return union_all(_read_lines(spark, layout, parts) for layout, parts in alike.items())
 
 
-def _read_lines(spark: SparkSession, layout: _Layout, files: Sequence[Entry]) -> DataFrame:
+def _read_lines(spark: SparkSession, layout: _Layout, files: Sequence[CsvFile]) -> DataFrame:
     def cell(field: str) -> Column:
         name = layout.task.prediction_fields.get(field)
         if name not in layout.header:
             return F.lit(None).cast("string")
         return null_markers(f"cell{layout.header.index(name)}")
 
-    below_root = F.substring_index("_metadata.file_path", "/", -layout.depth_below_team - 1)
+    below_root = F.substring_index("file", "/", -layout.depth_below_team - 1)
     # File paths are percent-encoded, but a plus sign in them is not a space.
     team = F.url_decode(F.replace(F.substring_index(below_root, "/", 1), F.lit("+"), F.lit("%2B")))
-    cells = read_cells(spark, files, [*(f"cell{n}" for n in range(len(layout.header))), "surplus"])
-    return cells.select(
+    return read_cells(spark, files, len(layout.header) + 1).select(
         team.alias("team"),
         F.lit(layout.task.name).alias("task"),
         F.lit(",".join(layout.header)).alias("header"),
         *[cell(field).alias(field) for field in _FIELDS],
-        "surplus",
+        F.col(f"cell{len(layout.header)}").alias("surplus"),
     )

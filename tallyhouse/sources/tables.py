@@ -4,31 +4,32 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.catalog import ARRIVAL_ORDER, FEATURE_TABLES, TABLES
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.exercises import read_exercise
-from tallyhouse.sources.filesystem import glob_entries, literal_path
+from tallyhouse.sources.filesystem import first_data_file, literal_path, parquet_columns
 from tallyhouse.sources.outputs import find_table
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows of ``<name>.parquet``, ``<name>.csv`` or a folder ``<name>`` of either kind.
 
-    ``folder`` may also be the output folder of a job, which stands for its newest complete run, or
-    a packaged exercise (see ``sources.exercises``).
+    Parquet may be partitioned. A declared column that the table lacks is an error, except that CSV
+    rows without arrival numbers are numbered by file name and place in the file. ``folder`` may also
+    be the output folder of a job, which stands for its newest complete run, or a packaged exercise
+    (see ``sources.exercises``).
     """
     path, schema = find_table(spark, folder, name), TABLES[name].schema
-    if path and (path.endswith(".parquet") or glob_entries(spark, path, "*.parquet")):
-        return spark.read.schema(schema).parquet(literal_path(path))
+    sample = path and first_data_file(spark, path)
+    if path and (path.endswith(".parquet") or sample and sample.endswith(".parquet")):
+        return _read_parquet(spark, path, sample, schema)
 
-    rows = read_csv(spark, path, schema, optional=[ARRIVAL_ORDER]) if path else read_exercise(spark, folder, name)
+    rows = read_csv(spark, path, schema, order_column=ARRIVAL_ORDER) if path else read_exercise(spark, folder, name)
     if rows is None:
         raise FileNotFoundError(f"{folder} holds no table {name}, neither as Parquet nor as CSV")
     absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
-    if ARRIVAL_ORDER in absent:
-        # Files without arrival numbers are taken in the order of the scan, which a retry repeats.
-        absent[ARRIVAL_ORDER] = F.monotonically_increasing_id()
     return rows.withColumns(absent).select(*schema.names)
 
 
@@ -37,3 +38,13 @@ def read_tables(
 ) -> dict[str, DataFrame]:
     """Several tables by name; by default the ten feature tables."""
     return {name: read_table(spark, folder, name) for name in names}
+
+
+def _read_parquet(spark: SparkSession, path: str, sample: str | None, schema: StructType) -> DataFrame:
+    """Spark would fill an absent column with nulls, so one file's columns and folders are checked."""
+    if sample:
+        partitions = [folder.partition("=")[0] for folder in sample.split("/") if "=" in folder]
+        stored = {column.lower() for column in (*parquet_columns(spark, sample), *partitions)}
+        if absent := [column for column in schema.names if column.lower() not in stored]:
+            raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    return spark.read.schema(schema).parquet(literal_path(path)).select(*schema.names)

@@ -52,6 +52,15 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_mixed_line_ends_and_breaks_in_the_header_void_no_file(spark, tmp_path):
+    files = {
+        "mixed/product_recommendation.csv": b"customer_id,adoption_probability\r\nC1,0.9\nC2,0.1\r\nC3,0.8\n",
+        "noted/product_recommendation.csv": b'"my\nnote",' + HEADER + b'"a\r\nb",C1,0.9\r\n,C2,0.1\n,C3,0.8',
+    }
+    board = leaderboard(spark, lay_out(tmp_path / "keys", ANSWER_KEYS), teams_dir=lay_out(tmp_path / "teams", files))
+    assert rows_of(board.select("team", "composite")) == [("mixed", 1.0), ("noted", 1.0)]
+
+
 def test_a_file_that_breaks_the_reader_halfway_stops_no_other(spark, tmp_path):
     files = {
         "good/product_recommendation.csv": HEADER + b"C1,0.9\n",

@@ -1,7 +1,10 @@
 """CSV round trips, table lookup, run folders and the scratch folder."""
 
+import csv
 import gzip
+import io
 import math
+import random
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -13,13 +16,30 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.frames import small_table
 from tallyhouse.functions.text import MISSING_MARKERS
+from tallyhouse.jobs.first_look import csv_inferred_profile
+from tallyhouse.plans.sampling import split_three_way
+from tallyhouse.plans.transactions import fraud_history_features
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources import scratch
 from tallyhouse.sources.csv_files import infer_schema, read_csv, write_csv
+from tallyhouse.sources.csv_records import UnreadableCsv
 from tallyhouse.sources.outputs import latest_run, new_run, publish_tables
 from tallyhouse.sources.tables import read_table
 from tests.awkward_tables import TEXTS
 from tests.support import assert_same_rows, csv_frame, only_run, plan_of, rows_of, session_settings
 
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+# Made up for the test: contents on which simple ways of reading CSV disagree.
+TRICKY_FILES = {
+    "mixed line ends": "a,b\r\n" + "1,x\n2,y\r\n\r\n3,\"z\"\r\n" * 60,
+    "blank values": "a\n" + "x\n \n\t\r\n\n" * 100,
+    "breaks in quotes": '\n"a\r\n.1",b\r\n' + '1,"x\r\n\n""y"",\n"\r\n2,"z\r"\n3,w\r\n' * 40,
+    "stray quotes": "a,b\n" + '5" disk,"x"y"\n"two\nlines", "z\n' * 40,
+    "carriage returns": "a,b\r" + '1,x\r2,"y\rz"\r' * 60,
+    "one long cell": 'a,b\n1,"' + "x,y\n" * 500 + '"\n2,z',
+    "anything": "a,b,c\n" + "".join(random.Random(0).choices('x",\n\r ', k=3000)) + 'x"\n',
+}
+
 
 @pytest.mark.parametrize("name", ["bank_customers", "card_transactions"])
 def test_csv_round_trip_loses_only_missing_markers(spark, awkward_dir, tmp_path, name):
@@ -56,10 +76,22 @@ def test_columns_are_found_by_name_and_typed_leniently(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/t [1].csv.gz", StructType.fromDDL("y INT"))
 
 
-def test_inferred_types_ignore_markers_and_keep_codes_as_text(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("whole,real,code,text,empty\n712.0,1,0042,3,\nNA,0.5,1234,x,NULL\n")
-    expected = "struct<whole:bigint,real:double,code:string,text:string,empty:string>"
-    assert infer_schema(spark, f"{tmp_path}/t.csv").simpleString() == expected
+def test_types_are_inferred_from_every_cell_and_names_are_kept(spark, tmp_path):
+    header = 'a.b,"two\nlines",huge,say `x`,truth,TRUTH,truth,\n'
+    (tmp_path / "t.csv").write_text(f"{header}007,1,9223372036854775808, -Inf,TRUE,true,3,\n +7 ,NA,1,1e3,false,,x,NULL\n")
+    assert [row[:5] for row in rows_of(csv_inferred_profile(spark, f"{tmp_path}/t.csv", f"{tmp_path}/out"))] == [
+        ("", "DOUBLE", 2, 0, 0),
+        ("TRUTH", "STRING", 1, 1, 1),
+        ("a.b", "BIGINT", 0, 2, 1),
+        ("huge", "DOUBLE", 0, 2, 2),
+        ("say `x`", "DOUBLE", 0, 2, 2),
+        ("truth", "BOOLEAN", 0, 2, 2),
+        ("truth", "STRING", 0, 2, 2),
+        ("two\nlines", "DOUBLE", 1, 1, 1),
+    ]
+    assert len(csv_frame(only_run(tmp_path / "out") / "profile")) == 8
+    (tmp_path / "no rows.csv").write_text("a,b")
+    assert infer_schema(spark, f"{tmp_path}/no rows.csv").simpleString() == "struct<a:string,b:string>"
 
 
 def test_an_exercise_may_name_its_tables_and_keys_differently(spark, tmp_path):
@@ -70,13 +102,53 @@ def test_an_exercise_may_name_its_tables_and_keys_differently(spark, tmp_path):
     assert rows_of(read_table(spark, str(tmp_path), "outcomes")) == [("L1", "loan_default", "train", 0, 1095)]
 
 
-@pytest.mark.parametrize(("cell", "is_split"), [("a, b", True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, cell, is_split):
-    (tmp_path / "t.csv").write_text("n,text\n" + "".join(f'{n},"{cell}"\n' for n in range(1000)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = read_csv(spark, f"{tmp_path}/t.csv", StructType.fromDDL("n INT, text STRING"))
-        assert rows_of(rows) == [(n, cell) for n in range(1000)]
-        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+@pytest.mark.parametrize("name", TRICKY_FILES)
+def test_records_do_not_depend_on_how_a_file_is_split(spark, tmp_path, name):
+    (tmp_path / "t.csv").write_bytes(TRICKY_FILES[name].encode())
+    header, *records = filter(None, csv.reader(io.StringIO(TRICKY_FILES[name], newline="")))
+    expected = [tuple(cell or None for cell in (record + [""] * 3)[: len(header)]) for record in records]
+    for split_size in ("200", "1g"):
+        with session_settings(spark, {SPLIT_SIZE: split_size}):
+            rows = read_csv(spark, f"{tmp_path}/t.csv")
+            assert rows.columns == header and sorted(map(tuple, rows.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_a_cell_that_spans_lines_leaves_the_other_files_to_the_split_scan(spark, tmp_path):
+    for name, cell in {"plain": "a, b", "spanning": "a\nb"}.items():
+        (tmp_path / f"{name}.csv").write_text("n,text\n" + "".join(f'{n},"{cell}"\n' for n in range(1000)))
+    with session_settings(spark, {SPLIT_SIZE: "2000"}):
+        rows = read_csv(spark, str(tmp_path), StructType.fromDDL("n INT, text STRING"))
+        assert rows_of(rows) == [(n, cell) for n in range(1000) for cell in ("a\nb", "a, b")]
+        assert [Path(file).name for file in rows.inputFiles() if file.endswith(".csv")] == ["plain.csv"]
+        assert rows.where("text = 'a, b'").select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_quote_that_never_closes_is_refused(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('a,b\n1,"x\n2,y\n')
+    with pytest.raises(UnreadableCsv, match="ends within a quoted cell"):
+        read_csv(spark, f"{tmp_path}/t.csv")
+
+
+def test_arrival_numbers_follow_file_names_and_lines_at_any_split_size(spark, tmp_path):
+    parts = {"transactions_train/part-0": range(3), "transactions_train/part-1": range(3, 300), "transactions_eval/a": range(300, 400)}
+    for name, numbers in parts.items():
+        lines = [f'T{n},C,"M\n"\n' if n == 350 else f"T{n},C,M\n" for n in numbers]
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / f"{name}.csv").write_text("".join(["transaction_id,customer_id,merchant_id\n", *lines]))
+    splits = []
+    for split_size in ("500", "1g"):
+        with session_settings(spark, {SPLIT_SIZE: split_size}):
+            splits.append(rows_of(split_three_way(spark, str(tmp_path))))
+    assert splits[0] == splits[1] and [row[:2] for row in splits[0]] == [(n, f"T{n}") for n in range(400)]
+
+
+def test_parquet_may_be_partitioned_but_may_not_lack_a_column(spark, tiny_dir, tmp_path):
+    payments = read_table(spark, tiny_dir, "payment_history")
+    payments.withColumn("batch", F.lit(7)).write.partitionBy("batch", "month_number").parquet(f"{tmp_path}/payment_history")
+    assert rows_of(read_table(spark, str(tmp_path), "payment_history")) == rows_of(payments)
+    read_table(spark, tiny_dir, "products").withColumnRenamed("balance", "amount").write.parquet(f"{tmp_path}/products")
+    with pytest.raises(ValueError, match="lacks the columns balance"):
+        read_table(spark, str(tmp_path), "products")
 
 
 def test_filters_and_columns_reach_the_parquet_scan(spark, tiny_dir):
@@ -114,6 +186,27 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_call_leaves_only_the_scratch_tables_that_its_result_reads(spark, tiny_dir, tmp_path):
+    @scratch.releases_scratch
+    def job(given, fails):
+        steps = run_concurrently(spark, {n: lambda: scratch.materialize(given) for n in range(2)})
+        if fails:
+            raise ZeroDivisionError
+        return scratch.materialize(steps[0].union(steps[1]))
+
+    def tables_read_by(*results):
+        return {file.split("/")[-2] for result in results for file in result.inputFiles()}
+
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            given = scratch.materialize(spark.range(3))
+            with pytest.raises(ZeroDivisionError):
+                job(given, fails=True)
+            result, history = job(given, fails=False), fraud_history_features(spark, tiny_dir)
+    assert {path.name for path in tmp_path.glob("*/table-*")} == tables_read_by(given, result, history)
+    assert result.count() == 6
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

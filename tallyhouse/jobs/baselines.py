@@ -5,6 +5,7 @@ tables ``table_sizes``, ``null_counts``, ``foreign_keys`` and ``class_balance``.
 for the metrics only.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tallyhouse.models.linear import fit_linear, fit_logistic
 from tallyhouse.models.preparation import TrainingRows, class_weights
 from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings, fit_forest_classifier
 from tallyhouse.operators import profiling
+from tallyhouse.operators.joins import repeat_rows
 from tallyhouse.plans.fraud_model import FraudModel
 from tallyhouse.plans.fraud_rows import fraud_transactions
 from tallyhouse.plans.quality import foreign_keys_among, repeats_in
@@ -23,65 +25,64 @@ from tallyhouse.plans.training import label_transactions, task_examples
 from tallyhouse.plans.transactions import HISTORY_FEATURES, HISTORY_MODEL_FEATURES, fraud_history_features
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.outputs import publish_tables
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, releases_scratch
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.tasks import ADOPTION, CASHFLOW, EVAL, FRAUD, LOAN_DEFAULT, Task
+from tallyhouse.tasks import ADOPTION, CASHFLOW, EVAL, FRAUD, LOAN_DEFAULT, TRAIN, Task
 
 Tables = dict[str, DataFrame]
 
 _EARLIEST_DEFAULT_DAYS, _LATEST_DEFAULT_DAYS = 1, 3650
 
 
+@releases_scratch
 def adoption_baseline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each held-out customer's probability of taking a new product, from a logistic regression."""
     tables = read_tables(spark, input_dir, ["bank_customers", "products", "digital_activity"])
-    audit = _audit(tables, product_types=profiling.value_counts(tables["products"], ["product_type"], top=10))
-
-    examples = task_examples(spark, input_dir, ADOPTION).standardized()
-    scored = fit_logistic(examples.train, "flag").predict(examples.rows, "prediction")
-    results = _results(ADOPTION, _held_out(scored), scored, ranking_metrics(scored, ["split"]))
-    publish_tables(spark, results | audit, output_dir)
-    return results["predictions"]
+    product_types = profiling.value_counts(tables["products"], ["product_type"], top=10)
+    return _run(spark, output_dir, partial(_adoption_results, spark, input_dir), tables, product_types=product_types)
 
 
+@releases_scratch
 def fraud_baseline(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
-    """Each unlabelled transaction's probability of fraud, from a class-balanced random forest."""
+    """Each unlabelled transaction's probability of fraud, from a class-balanced random forest.
+
+    A training row counts as often as repeated customers and merchants multiply it, in the fit and
+    in the reports. A held-out transaction counts once.
+    """
+
+    def predict() -> Tables:
+        rows = materialize(fraud_transactions(spark, input_dir))
+        predicted = FraudModel.fit(rows, forest).predict(rows, "prediction")
+        kept = predicted.select("transaction_id", "is_fraud", "copies", "prediction")
+        return _fraud_results(materialize(kept, replaces=[rows]), input_dir, F.col("copies"))
+
     tables = read_tables(spark, input_dir, ["card_transactions", "bank_customers", "merchants"])
     to_predict = tables["card_transactions"].where(F.col("is_fraud").isNull())
-    audit = _audit(tables, eval_repeats=repeats_in({"card_transactions": to_predict}))
-
-    rows = materialize(fraud_transactions(spark, input_dir))
-    predicted = FraudModel.fit(rows, forest).predict(rows, "prediction")
-    results = _fraud_results(materialize(predicted.select("transaction_id", "is_fraud", "prediction")), input_dir)
-    publish_tables(spark, results | audit, output_dir)
-    return results["predictions"]
+    return _run(spark, output_dir, predict, tables, eval_repeats=repeats_in({"card_transactions": to_predict}))
 
 
+@releases_scratch
 def cashflow_baseline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each held-out business's shortfall in cents, by least squares, and its flag, by logistic fit."""
     tables = read_tables(spark, input_dir, ["businesses", "financials", "business_loans"])
-    audit = _audit(tables, months=profiling.value_counts(tables["financials"], ["reporting_month"]))
-
-    results = _dual_results(spark, input_dir, CASHFLOW, round_clip("prediction", 2))
-    publish_tables(spark, results | audit, output_dir)
-    return results["predictions"]
+    months = profiling.value_counts(tables["financials"], ["reporting_month"])
+    predict = partial(_dual_results, spark, input_dir, CASHFLOW, round_clip("prediction", 2))
+    return _run(spark, output_dir, predict, tables, months=months)
 
 
+@releases_scratch
 def loan_default_baseline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each held-out loan's whole days to default, by least squares, and its flag, by logistic fit."""
     tables = read_tables(spark, input_dir, ["loans", "bank_customers", "payment_history"])
-    delays = tables["payment_history"].select("days_delinquent")
-    audit = _audit(tables, days_late=profiling.describe_numeric({"payment_history": delays}))
-
+    days_late = profiling.describe_numeric({"payment_history": tables["payment_history"].select("days_delinquent")})
     whole_days = round_clip("prediction", 0, _EARLIEST_DEFAULT_DAYS, _LATEST_DEFAULT_DAYS).cast("int")
-    results = _dual_results(spark, input_dir, LOAN_DEFAULT, whole_days)
-    publish_tables(spark, results | audit, output_dir)
-    days = LOAN_DEFAULT.prediction_column
-    return results["predictions"].withColumn(days, F.col(days).cast("double"))
+    predict, days = partial(_dual_results, spark, input_dir, LOAN_DEFAULT, whole_days), LOAN_DEFAULT.prediction_column
+    return _run(spark, output_dir, predict, tables, days_late=days_late).withColumn(days, F.col(days).cast("double"))
 
 
+@releases_scratch
 def fraud_history_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -93,17 +94,28 @@ def fraud_history_model(
     train = TrainingRows(rows.dropna(subset="is_fraud"), "transaction_id", HISTORY_MODEL_FEATURES)
     model = fit_forest_classifier(train.balanced("is_fraud"), "is_fraud", forest)
     predicted = materialize(model.predict(rows.where(F.col("is_fraud").isNull()), "prediction"))
-    publish_tables(spark, _fraud_results(predicted, input_dir), output_dir)
+    publish_tables(spark, _fraud_results(predicted, input_dir, F.lit(1)), output_dir)
     return predicted.select("transaction_id", *HISTORY_FEATURES, F.col("prediction").alias(FRAUD.prediction_column))
 
 
-def _audit(tables: Tables, **details: DataFrame) -> Tables:
-    return {
-        **details,
-        "table_sizes": profiling.per_table(tables, profiling.table_size),
-        "null_counts": profiling.per_table(tables, profiling.null_counts),
-        "foreign_keys": foreign_keys_among(tables),
-    }
+def _run(
+    spark: SparkSession, output_dir: str | None, predict: Callable[[], Tables], tables: Tables, **details: DataFrame
+) -> DataFrame:
+    """Predict while the raw tables are audited, write both, and return the predictions."""
+
+    def count_gaps() -> DataFrame:
+        return materialize(profiling.per_table(tables, profiling.null_counts))
+
+    results, gaps = run_concurrently(spark, {"results": predict, "gaps": count_gaps}).values()
+    audit = {"table_sizes": profiling.table_sizes(gaps), "null_counts": gaps, "foreign_keys": foreign_keys_among(tables)}
+    publish_tables(spark, results | audit | details, output_dir)
+    return results["predictions"]
+
+
+def _adoption_results(spark: SparkSession, input_dir: str) -> Tables:
+    examples = task_examples(spark, input_dir, ADOPTION).standardized()
+    scored = fit_logistic(examples.train, "flag").predict(examples.rows, "prediction")
+    return _results(ADOPTION, _held_out(scored), scored, ranking_metrics(scored, ["split"]))
 
 
 def _dual_results(spark: SparkSession, input_dir: str, task: Task, final_amount: Column) -> Tables:
@@ -121,8 +133,9 @@ def _dual_results(spark: SparkSession, input_dir: str, task: Task, final_amount:
     return _results(task, _held_out(scored), scored, dual_target_metrics(scored, ["split"]).join(areas, "split"))
 
 
-def _fraud_results(predicted: DataFrame, input_dir: str) -> Tables:
-    scored = label_transactions(predicted, read_table(predicted.sparkSession, input_dir, "outcomes"))
+def _fraud_results(predicted: DataFrame, input_dir: str, copies: Column) -> Tables:
+    labelled = label_transactions(predicted, read_table(predicted.sparkSession, input_dir, "outcomes"))
+    scored = repeat_rows(labelled, F.when(F.col("split") == TRAIN, copies).otherwise(1))
     unlabelled = predicted.where(F.col("is_fraud").isNull()).withColumnRenamed("transaction_id", "entity_id")
     return _results(FRAUD, unlabelled, scored, rare_event_metrics(scored, ["split"]))
 

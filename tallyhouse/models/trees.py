@@ -1,7 +1,6 @@
 """Random forests and gradient-boosted trees."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -13,35 +12,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached
-from tallyhouse.functions.draws import DEFAULT_SEED, Draws
+from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.models.preparation import ESTIMATOR_COLUMNS, LABEL, NO_TRAINING_ROWS, TrainingRows, class_label
-from tallyhouse.session import partitions_for, run_concurrently
+from tallyhouse.session import partitions_for
 
-_IS_VALIDATION = "_is_validation"
+_IS_VALIDATION, _OUTPUT = "_is_validation", "_output"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest. MLlib grows its trees one level per pass, so depth sets the cost.
+    """The shape of a forest. Every tree draws from all training rows.
 
-    A pass costs rows times trees, but a tree gains little from more than ``ample_leaf_rows`` for
-    each leaf it can have. Beyond that size the rows are dealt into up to ``max_shards`` random
-    shards, and each shard grows its share of the trees. Every row is still learned from, at a
-    fraction of the cost. With ``max_shards=1`` every tree draws from all rows.
+    MLlib grows its trees one level per pass, so depth sets the cost.
     """
 
     trees: int = 100
-    max_depth: int = 6
+    max_depth: int = 10
     min_leaf_rows: int = 5
-    ample_leaf_rows: int = 500
-    max_shards: int = 10
     seed: int = DEFAULT_SEED
 
-    def trees_per_shard(self, n_rows: int) -> list[int]:
-        shards = max(1, min(n_rows // (self.ample_leaf_rows << self.max_depth), self.max_shards, self.trees))
-        return [(self.trees + shard) // shards for shard in range(shards)]
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -61,35 +51,35 @@ DEFAULT_BOOSTING = BoostingSettings()
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Fitted ensembles behind the assembler that names their features. All trees count alike."""
+    """A fitted ensemble behind the assembler that names its features."""
 
     stages: PipelineModel
 
     @classmethod
-    def of(cls, train: TrainingRows, ensembles: Sequence[Model]) -> "TreeModel":
-        for n, ensemble in enumerate(ensembles):
-            if ensemble.hasParam("probabilityCol"):
-                ensemble.setProbabilityCol(f"_output{n}").setRawPredictionCol("").setPredictionCol("")
-            else:
-                ensemble.setPredictionCol(f"_output{n}")
-        return cls(PipelineModel([train.assembler(), *ensembles]))
+    def of(cls, train: TrainingRows, ensemble: Model) -> "TreeModel":
+        if ensemble.hasParam("probabilityCol"):
+            ensemble.setProbabilityCol(_OUTPUT).setRawPredictionCol("").setPredictionCol("")
+        else:
+            ensemble.setPredictionCol(_OUTPUT)
+        return cls(PipelineModel([train.assembler(), ensemble]))
 
     @property
     def features(self) -> list[str]:
         return self.stages.stages[0].getInputCols()
 
     @property
-    def ensembles(self) -> list[Model]:
-        return self.stages.stages[1:]
+    def ensemble(self) -> Model:
+        [_, ensemble] = self.stages.stages
+        return ensemble
 
     @property
     def n_trees(self) -> int:
-        return sum(ensemble.getNumTrees for ensemble in self.ensembles)
+        return self.ensemble.getNumTrees
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add a classifier's probability of label 1, or a regressor's estimate."""
-        votes = sum(_output(ensemble) * ensemble.getNumTrees for ensemble in self.ensembles)
-        return self.stages.transform(df).select(*df.columns, (votes / self.n_trees).alias(name))
+        output = vector_to_array(_OUTPUT)[1] if self.ensemble.hasParam("probabilityCol") else F.col(_OUTPUT)
+        return self.stages.transform(df).select(*df.columns, output.alias(name))
 
     def save(self, path: str) -> None:
         self.stages.save(path)
@@ -128,47 +118,30 @@ def fit_boosted_classifier(
     if n_validation:
         booster.setValidationIndicatorCol(_IS_VALIDATION)
     with cached(_placed(seen, n_rows).as_vectors(class_label(label), is_validation.alias(_IS_VALIDATION))) as vectors:
-        return TreeModel.of(seen, [booster.fit(vectors)])
-
-
-def _output(ensemble: Model) -> Column:
-    if ensemble.hasParam("probabilityCol"):
-        return vector_to_array(ensemble.getProbabilityCol())[1]
-    return F.col(ensemble.getPredictionCol())
+        return TreeModel.of(seen, booster.fit(vectors))
 
 
 def _fit_forest(
     forest: Callable[..., Estimator], train: TrainingRows, target: Column, settings: ForestSettings
 ) -> TreeModel:
-    n_rows = train.rows.count()
-    sizes = settings.trees_per_shard(n_rows)
-    shard_of_row = Draws(train.key, settings.seed)["shard"].index(len(sizes))
-    # Sorted by shard, the cached batches of all other shards are skipped without being read.
-    placed = _placed(train, math.ceil(n_rows / len(sizes)), shard_of_row)
-
-    def grow(vectors: DataFrame, shard: int) -> Model:
-        estimator = forest(
-            numTrees=sizes[shard],
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            seed=settings.seed + shard,
-            **ESTIMATOR_COLUMNS,
-        )
-        return estimator.fit(vectors.where(F.col("_shard") == shard))
-
-    with cached(placed.as_vectors(target, shard_of_row.alias("_shard"))) as vectors:
-        grown = run_concurrently(vectors.sparkSession, {n: partial(grow, vectors, n) for n in range(len(sizes))})
-    return TreeModel.of(train, list(grown.values()))
-
-
-def _placed(train: TrainingRows, rows_per_fit: int, *sorted_first_by: Column) -> TrainingRows:
+    estimator = forest(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        seed=settings.seed,
+        **ESTIMATOR_COLUMNS,
+    )
+    with cached(_placed(train, train.rows.count()).as_vectors(target)) as vectors:
+        return TreeModel.of(train, estimator.fit(vectors))
+
+
+def _placed(train: TrainingRows, n_rows: int) -> TrainingRows:
     """The rows partitioned and sorted by their key.
 
     MLlib draws its samples by position within partitions. This layout makes a fit independent of
     how the input was stored, and rebuilds a lost partition exactly as it was.
     """
-    if not rows_per_fit:
+    if not n_rows:
         raise ValueError(NO_TRAINING_ROWS)
-    partitions = partitions_for(train.rows.sparkSession, rows_per_fit)
-    rows = train.rows.repartition(partitions, train.key).sortWithinPartitions(*sorted_first_by, train.key)
-    return replace(train, rows=rows)
+    partitions = partitions_for(train.rows.sparkSession, n_rows)
+    return replace(train, rows=train.rows.repartition(partitions, train.key).sortWithinPartitions(train.key))

@@ -17,7 +17,6 @@ from tallyhouse.operators.rollups import debt_rollup, holdings_rollup, payment_r
 from tallyhouse.plans.entities import read_entities
 from tallyhouse.plans.fraud_rows import FRAUD_CATEGORIES, FRAUD_FEATURES, encode_transactions, fraud_transactions
 from tallyhouse.sources.catalog import ACTIVITY_MEASURES, FINANCIAL_MEASURES, LOAN_MEASURES
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 from tallyhouse.tasks import EVAL, TRAIN
 
@@ -131,9 +130,8 @@ def fraud_features(spark: SparkSession, folder: str) -> DataFrame:
 def _model_ready(joined: DataFrame, key: str, features: list[str], codes: Mapping[str, str]) -> DataFrame:
     """Clean and code the categories in ``codes``, and put 0 for every number still missing.
 
-    The joined rows are stored, because both finding the codes and applying them read them.
+    Finding the codes reads only the category columns, and Catalyst drops the joins that add none.
     """
     numbers = [name for name in features if name not in codes.values()]
     cleaned = normalize_strings(joined.select(key, *numbers, *codes), codes).fillna(UNKNOWN, list(codes))
-    rows = materialize(sanitize_features(cleaned, numbers))
-    return label_codes(rows, list(codes)).encode(rows, codes).select(key, *features)
+    return label_codes(cleaned, list(codes)).encode(sanitize_features(cleaned, numbers), codes).select(key, *features)

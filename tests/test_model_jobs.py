@@ -7,6 +7,8 @@ from tallyhouse.jobs import baselines, comparisons
 from tallyhouse.jobs.signal import signal_report
 from tallyhouse.models.trees import ForestSettings
 from tallyhouse.plans import features_sql, training, transactions_sql
+from tallyhouse.plans.fraud_model import FraudModel
+from tallyhouse.plans.fraud_rows import FRAUD_FEATURES, fraud_transactions
 from tallyhouse.sources.catalog import TABLES, TRANSACTION_MEASURES
 from tallyhouse.tasks import ADOPTION, CASHFLOW, LOAN_DEFAULT
 from tests import brute_force
@@ -88,6 +90,19 @@ def test_fraud_baseline(spark, small_dir, tmp_path):
     assert reported.min() > 0.4
 
 
+def test_the_fraud_report_counts_multiplied_training_rows(spark, awkward_dir, tmp_path):
+    forest, rows = ForestSettings(trees=5, max_depth=3), fraud_transactions(spark, awkward_dir)
+    baselines.fraud_baseline(spark, awkward_dir, str(tmp_path), forest)
+    predicted = frame_of(FraudModel.fit(rows, forest).predict(rows, "p").select("row_no", "p"))
+    delivered = stored_frame(awkward_dir, "card_transactions").dropna(subset="is_fraud").merge(predicted)
+    train = delivered.merge(stored_frame(awkward_dir, "bank_customers"), "left").merge(stored_frame(awkward_dir, "merchants"), "left")
+    run = only_run(tmp_path)
+    assert csv_frame(run / "class_balance").query("split == 'train'").n_rows.sum() == len(train) > len(delivered)
+    area = brute_force.pr_area(train.is_fraud.to_numpy(), train.p.to_numpy())
+    assert csv_frame(run / "metrics").set_index("split").auc_pr["train"] == pytest.approx(area)
+    assert tuple(csv_frame(run / "table_sizes").set_index("table_name").loc["merchants"]) == stored_frame(awkward_dir, "merchants").shape
+
+
 def test_answers_never_reach_the_fraud_model(spark, awkward_dir, tmp_path):
     tables = {name: stored_rows(awkward_dir, name)[::-1] for name in TABLES}
     without_answers = write_bank(tmp_path, **tables | {"outcomes": []})
@@ -134,9 +149,19 @@ def test_compare_adoption_models(spark, small_dir, tmp_path):
 
 def test_compare_fraud_models_counts_multiplied_rows(spark, small_dir):
     result = comparisons.compare_fraud_models(spark, small_dir)
-    sizes = run_sql(small_dir, features_sql.FRAUD_FEATURES).to_pandas().split.value_counts()
-    assert rows_of(result.select("n_train", "n_eval").distinct()) == [(sizes["train"], sizes["eval"])]
-    assert len(report_of(result)) == 6 and report_of(result)["forest", "auc_pr"] > 0.4
+    rows, report = run_sql(small_dir, features_sql.FRAUD_FEATURES).to_pandas(), report_of(result)
+    train, held_out = rows[rows.split == "train"], rows[rows.split == "eval"]
+    assert rows_of(result.select("n_train", "n_eval").distinct()) == [(len(train), len(held_out))]
+    assert len(report) == 6 and report["forest", "auc_pr"] > 0.4
+
+    seen, unseen = brute_force.standardized(*(side[FRAUD_FEATURES].to_numpy(float) for side in (train, held_out)))
+    weights, intercept = brute_force.logistic_fit(seen, train.is_fraud.to_numpy(float))
+    chances = brute_force.sigmoid(unseen @ weights + intercept)
+    is_fraud = stored_frame(small_dir, "outcomes").set_index("entity_id").flag[held_out.transaction_id].to_numpy() == 1
+    recalls = [(chances[is_fraud] >= cut).mean() for cut in chances if (chances[~is_fraud] >= cut).mean() <= 0.05]
+    assert report["logistic", "auc_pr"] == pytest.approx(brute_force.pr_area(is_fraud.astype(int), chances))
+    assert report["logistic", "f1"] == pytest.approx(2 * sum(is_fraud & (chances > 0.5)) / (sum(is_fraud) + sum(chances > 0.5)))
+    assert report["logistic", "recall_at_5fpr"] == pytest.approx(max(recalls), abs=0.02)
 
 
 @pytest.mark.parametrize(
@@ -182,6 +207,9 @@ def test_signal_report(spark, small_dir, tmp_path):
     assert list(performance.n_rows) == [len(labels) - held_out, held_out // 2, held_out - held_out // 2]
     assert performance.n_positive.sum() == labels.sum() and performance.auc_roc.min() > 0.75
     assert tables_in(run) == {"_COMPLETE", "summary", "features", "performance", "thresholds", "feature_ranking"}
+    [summary] = csv_frame(run / "summary").itertuples()
+    has_gap = stored_frame(small_dir, "card_transactions").dropna(subset="is_fraud").isna().any(axis=1)
+    assert (summary.name, summary.missing_share) == ("card_transactions", pytest.approx(has_gap.mean()))
     thresholds = csv_frame(run / "thresholds")
     assert thresholds.tpr.is_monotonic_increasing and thresholds.threshold.is_monotonic_decreasing
     assert set(csv_frame(run / "feature_ranking").feature) == {*TRANSACTION_MEASURES, "is_online", "card_present"}

@@ -1,5 +1,4 @@
 import math
-from dataclasses import replace
 from itertools import permutations
 
 import numpy as np
@@ -92,21 +91,17 @@ def test_a_forest_ignores_row_layout_and_survives_storage(rows, tmp_path):
     assert brute_force.roc_area(*frame_of(predicted)[["flag", "p"]].to_numpy().T) > 0.93
 
 
-def test_a_sharded_forest_learns_from_every_row_and_keeps_its_accuracy(rows, tmp_path):
-    train, held_out = TrainingRows(rows.where("id < 1000"), "id", FEATURES), rows.where("id >= 1000")
-    forest = trees.fit_forest_classifier(train, "flag", replace(SMALL_FOREST, ample_leaf_rows=20))
-    assert [ensemble.getNumTrees for ensemble in forest.ensembles] == [3, 3, 4]
-    assert sum(ensemble.summary.predictions.count() for ensemble in forest.ensembles) == 1000
-    forest.save(f"{tmp_path}/forest")
-    predicted = frame_of(trees.TreeModel.load(f"{tmp_path}/forest").predict(held_out, "p"))
-    assert predicted.equals(frame_of(forest.predict(held_out, "p")))
-    assert brute_force.roc_area(predicted.flag.to_numpy(), predicted.p.to_numpy()) > 0.93
+def test_every_tree_of_a_large_forest_draws_from_all_rows(spark):
+    many = spark.range(70_000).withColumn("a", Draws("id").unit()).withColumn("flag", (F.col("a") > 0.5).cast("int"))
+    forest = trees.fit_forest_classifier(TrainingRows(many, "id", ["a"]), "flag", trees.ForestSettings(max_depth=1))
+    drawn = [tree._java_obj.rootNode().impurityStats().rawCount() for tree in forest.ensemble.trees]
+    assert drawn == pytest.approx([70_000] * 100, rel=0.02)
 
 
 def test_tree_shapley_values_match_the_definition(rows):
     settings = trees.BoostingSettings(max_trees=3, max_depth=4, min_gain=0.0)
     model = trees.fit_boosted_classifier(TrainingRows(rows, "id", FEATURES), "flag", F.col("id") % 10 == 0, settings)
-    [ensemble] = model.ensembles
+    ensemble = model.ensemble
     roots = [as_dict(tree._java_obj.rootNode()) for tree in ensemble.trees]
 
     def log_odds(values, known):

@@ -6,7 +6,7 @@ from tallyhouse.operators.cleaning import keep_finite
 from tallyhouse.plans.fraud_rows import enrich_transactions, transaction_dimensions
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming.runner import RunningStream, start_first_deliveries
-from tallyhouse.streaming.store import AppendTable
+from tallyhouse.streaming.store import KeyedTable
 
 _DELIVERED = (
     "transaction_id",
@@ -23,18 +23,24 @@ _SCHEMA = """
     transaction_datetime TIMESTAMP_NTZ, transaction_amount DOUBLE, account_age_days DOUBLE,
     is_online STRING, card_present STRING, merchant_category STRING, is_international STRING
 """
+# Few rows are ever replaced here, so rewriting the table seldom pays.
+_SNAPSHOT_EVERY = 1024
 
 
 def start_transaction_intake(
     transactions: DataFrame, input_dir: str, work_dir: str, interval: str | None = None
 ) -> RunningStream:
-    """Keep the table ``transactions``: one clean, enriched row per id, from its first delivery."""
+    """Keep the table ``transactions``: one clean, enriched row per id, from its first delivery.
+
+    Batches may come in any order: a lower ``row_no`` replaces the row that is stored.
+    """
     spark = transactions.sparkSession
-    table = AppendTable(spark, f"{work_dir}/transactions", _SCHEMA)
+    table = KeyedTable(spark, f"{work_dir}/transactions", _SCHEMA, ["transaction_id"], _SNAPSHOT_EVERY)
     dimensions = {key: materialize(df) for key, df in transaction_dimensions(spark, input_dir).items()}
 
     def merge(fresh: DataFrame, batch_id: int) -> None:
-        table.append(keep_finite(enrich_transactions(fresh, dimensions)), batch_id)
+        table.upsert(keep_finite(enrich_transactions(fresh, dimensions)), batch_id)
 
     stream = transactions.select(*_DELIVERED)
-    return RunningStream(start_first_deliveries(stream, "transaction_id", merge, work_dir, interval), table)
+    query = start_first_deliveries(stream, "transaction_id", merge, work_dir, interval, corrections=True)
+    return RunningStream(query, table)

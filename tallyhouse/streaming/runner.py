@@ -72,23 +72,30 @@ def start_batches(stream: DataFrame, handle: BatchHandler, work_dir: str, interv
 
 
 def start_first_deliveries(
-    stream: DataFrame, key: str, handle: BatchHandler, work_dir: str, interval: str | None
+    stream: DataFrame, key: str, handle: BatchHandler, work_dir: str, interval: str | None, corrections: bool = False
 ) -> StreamingQuery:
-    """Hand ``handle`` only each key's first delivery. Batches must come in arrival order.
+    """Hand ``handle`` each key once: its row with the lowest arrival number in the batch that brings it.
+
+    With ``corrections``, a key passes again if a later batch holds an even earlier delivery, so that
+    a handler that merges by key ends with the first one whatever the order of the batches.
 
     ``dropDuplicates`` would keep an arbitrary row among those of one batch. Instead the state holds
-    each key's lowest arrival number and nothing else, and a row passes if it has that number. There
-    is no watermark, because a repeat may come any time later. A batch's work doesn't grow with the
-    history.
+    just each key's lowest arrival number and its count. There is no watermark, because a repeat may
+    come any time later. A batch's work doesn't grow with the history.
     """
-    earliest = stream.groupBy(key).agg(F.min(ARRIVAL_ORDER).alias("_earliest")).drop(key)
+    state = stream.groupBy(key).agg(F.min(ARRIVAL_ORDER).alias("_earliest"), F.count("*").alias("_n_ever"))
+    passes = F.col(f"_first.{ARRIVAL_ORDER}") == F.col("_earliest") if corrections else F.col("_n_now") == F.col("_n_ever")
 
     def pass_first(batch: DataFrame, batch_id: int) -> None:
+        by_key = batch.groupBy(key).agg(
+            F.min_by(F.struct(*stream.columns), ARRIVAL_ORDER).alias("_first"),
+            F.count(ARRIVAL_ORDER).alias("_n_now"),
+            *[F.max(name).alias(name) for name in ("_earliest", "_n_ever")],
+        )
         # Cached, so that the state is updated once however often the rows are read. The count also
         # updates it in a replayed batch, for which the handler may have nothing left to do.
-        with cached(batch):
-            batch.count()
-            winners = batch.select(F.col("_earliest").alias(ARRIVAL_ORDER)).dropna()
-            handle(batch.drop("_earliest").join(winners, ARRIVAL_ORDER, "left_semi"), batch_id)
+        with cached(by_key.where(passes).select("_first.*")) as firsts:
+            firsts.count()
+            handle(firsts, batch_id)
 
-    return start_batches(stream.unionByName(earliest, allowMissingColumns=True), pass_first, work_dir, interval)
+    return start_batches(stream.unionByName(state, allowMissingColumns=True), pass_first, work_dir, interval)

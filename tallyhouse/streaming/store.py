@@ -1,22 +1,25 @@
 """Parquet tables that micro-batches write to exactly once.
 
 Each batch writes a folder of its own, which counts once it is marked complete. Spark replays a
-batch that was cut short; if its folder is already complete, the replay writes nothing.
+batch that was cut short; if its folder is already complete, the replay writes nothing. Consecutive
+batches share a parent folder, their era, so that a batch never has to list the whole history.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import small_table
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.filesystem import literal_path
+from tallyhouse.sources.filesystem import glob_entries, literal_path
 from tallyhouse.sources.outputs import complete_folders, numbered_folder
 
-_VERSION = "_batch_id"
+_VERSION, _BUCKET = "_batch_id", "_bucket"
+_N_BUCKETS = 4096
+_APPENDS_PER_ERA = 64
 
 
 @dataclass(frozen=True)
@@ -28,12 +31,15 @@ class AppendTable:
     schema: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id not in complete_folders(self.spark, self.path, "batch"):
-            with numbered_folder(self.spark, self.path, "batch", batch_id) as folder:
+        era = _era_folder(self.path, batch_id // _APPENDS_PER_ERA)
+        if batch_id not in complete_folders(self.spark, era, "batch"):
+            with numbered_folder(self.spark, era, "batch", batch_id) as folder:
                 rows.to(StructType.fromDDL(self.schema)).write.parquet(folder)
 
     def read(self) -> DataFrame:
-        return _scan(self.spark, complete_folders(self.spark, self.path, "batch").values(), self.schema)
+        eras = [_era_folder(self.path, era) for era in _eras(self.spark, self.path)]
+        folders = [folder for era in eras for folder in complete_folders(self.spark, era, "batch").values()]
+        return _scan(self.spark, folders, self.schema)
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,8 @@ class KeyedTable:
     """A table in which a batch's rows replace all earlier rows of the same keys.
 
     A batch writes only what changed, and readers take each key's newest version. So that reading
-    doesn't slow down for ever, every ``snapshot_every`` batches the whole table is written instead.
+    doesn't slow down for ever, an era lasts ``snapshot_every`` batches and begins with the whole
+    table. Files are sorted by a hash bucket of the key, so a reader of few keys skips most of them.
     """
 
     spark: SparkSession
@@ -51,44 +58,59 @@ class KeyedTable:
     snapshot_every: int = 32
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        live = self._live_folders()
+        live, era = self._live_folders(batch_id), batch_id // self.snapshot_every
         if batch_id in live:
             return
-        kind = "batch"
-        versions = rows.to(StructType.fromDDL(self.schema)).withColumn(_VERSION, F.lit(batch_id).cast("long"))
-        if len(live) >= self.snapshot_every:
-            kind, versions = "snapshot", self._newest(self._versions(live.values()).unionByName(versions))
-        with numbered_folder(self.spark, self.path, kind, batch_id) as folder:
-            versions.write.parquet(folder)
+        marks = {_VERSION: F.lit(batch_id).cast("long"), _BUCKET: self._bucket}
+        versions = rows.to(StructType.fromDDL(self.schema)).withColumns(marks)
+        if live and max(live) // self.snapshot_every < era:
+            versions = self._newest(self._versions(live.values()).unionByName(versions))
+        with numbered_folder(self.spark, _era_folder(self.path, era), "batch", batch_id) as folder:
+            versions.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET).write.parquet(folder)
 
     def read(self, as_of_batch: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows; optionally as they were after a batch, or only for another table's keys."""
-        versions = self._versions(self._live_folders(as_of_batch).values())
-        return self._newest(versions, keys_of).to(StructType.fromDDL(self.schema))
+        versions = stored = self._versions(self._live_folders(as_of_batch).values())
+        if keys_of is not None:
+            keys = keys_of.select(*self.key).distinct()
+            buckets = ", ".join(str(bucket) for (bucket,) in keys.select(self._bucket).distinct().collect())
+            stored = stored.where(f"{_BUCKET} IN ({buckets or 'NULL'})")
+            versions = lookup(stored, keys, self.key, "left_semi")
+        return self._newest(versions, keys_like=stored).to(StructType.fromDDL(self.schema))
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
         versions = self._versions([self._live_folders(batch_id)[batch_id]])
-        return versions.where(F.col(_VERSION) == batch_id).drop(_VERSION)
-
-    def _live_folders(self, as_of_batch: int | None = None) -> dict[int, str]:
-        """The newest snapshot and the batches after it."""
+        return versions.where(F.col(_VERSION) == batch_id).drop(_VERSION, _BUCKET)
 
-        def written(kind: str) -> dict[int, str]:
-            folders = complete_folders(self.spark, self.path, kind)
-            return {n: folder for n, folder in folders.items() if as_of_batch is None or n <= as_of_batch}
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(_N_BUCKETS)).cast("int")
 
-        snapshots = written("snapshot")
-        return {n: folder for n, folder in (written("batch") | snapshots).items() if n >= max(snapshots, default=0)}
+    def _live_folders(self, as_of_batch: int | None = None) -> dict[int, str]:
+        """The batches of the latest era that has any."""
+        if as_of_batch is None:
+            as_of_batch = (max(_eras(self.spark, self.path), default=0) + 1) * self.snapshot_every - 1
+        for era in range(as_of_batch // self.snapshot_every, -1, -1):
+            folders = complete_folders(self.spark, _era_folder(self.path, era), "batch")
+            if live := {n: folder for n, folder in folders.items() if n <= as_of_batch}:
+                return live
+        return {}
 
     def _versions(self, folders: Iterable[str]) -> DataFrame:
-        return _scan(self.spark, folders, f"{self.schema}, {_VERSION} BIGINT")
+        return _scan(self.spark, folders, f"{self.schema}, {_VERSION} BIGINT, {_BUCKET} INT")
 
-    def _newest(self, versions: DataFrame, keys_of: DataFrame | None = None) -> DataFrame:
+    def _newest(self, versions: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
         newest = versions.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
-        if keys_of is not None:
-            newest = newest.join(keys_of.select(*self.key).distinct(), list(self.key))
-        return lookup(versions, newest, [*self.key, _VERSION], "left_semi")
+        return lookup(versions, newest, [*self.key, _VERSION], "left_semi", keys_like)
+
+
+def _era_folder(path: str, era: int) -> str:
+    return f"{path}/era-{era:06d}"
+
+
+def _eras(spark: SparkSession, path: str) -> list[int]:
+    return [int(entry.name.removeprefix("era-")) for entry in glob_entries(spark, path, "era-[0-9]*")]
 
 
 def _scan(spark: SparkSession, folders: Iterable[str], schema: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streams give the batch answer, wherever batches end and wherever a run is stopped."""
 
 import math
+import os
 import re
 from collections import defaultdict
 from datetime import timedelta
@@ -22,7 +23,7 @@ from tallyhouse.streaming.store import AppendTable, KeyedTable
 from tallyhouse.streaming.submission_scores import start_submission_scores
 from tallyhouse.streaming.velocity import start_customer_velocity
 from tests.awkward_tables import FIRST_MOMENT
-from tests.support import assert_same_rows, only_run, rows_of, session_settings, stored_rows, write_rows
+from tests.support import assert_same_rows, only_run, plan_of, rows_of, session_settings, stored_rows, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -75,7 +76,7 @@ def test_transaction_intake(run_with_a_crash, awkward_dir, tmp_path):
     def start(stream, interval):
         return start_transaction_intake(stream, awkward_dir, f"{tmp_path}/work", interval)
 
-    result = run_with_a_crash("card_transactions", AppendTable, "append", start)
+    result = run_with_a_crash("card_transactions", KeyedTable, "upsert", start)
     customers = {row["customer_id"]: row for row in stored_rows(awkward_dir, "bank_customers")}
     merchants = {row["merchant_id"]: row for row in stored_rows(awkward_dir, "merchants")}
     expected = []
@@ -147,7 +148,31 @@ def test_velocity_state_does_not_grow_with_history(spark, tmp_path):
     write_rows(tmp_path / "landing/a.parquet", "card_transactions", rows)
     stream = read_table_stream(spark, f"{tmp_path}/landing", "card_transactions")
     assert rows_of(start_customer_velocity(stream, f"{tmp_path}/work").result()) == [("C", 100, moments[-1], 12.0, 2)]
-    assert spark.read.parquet(*map(str, tmp_path.glob("work/moments/*"))).count() == 4
+    assert spark.read.parquet(*map(str, tmp_path.glob("work/moments/*/*"))).count() == 4
+
+
+def test_batches_out_of_order_leave_one_row_and_one_count_per_id(spark, awkward_dir, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for second, numbers in enumerate([(20, 21), (10, 21), (30, 31)], start=1):
+        rows = [
+            {"row_no": n, "transaction_id": f"T{n % 10}", "customer_id": "C", "transaction_datetime": FIRST_MOMENT}
+            for n in numbers
+        ]
+        write_rows(tmp_path / f"landing/{second}.parquet", "card_transactions", rows)
+        os.utime(tmp_path / f"landing/{second}.parquet", (second, second))
+    stream = read_table_stream(spark, f"{tmp_path}/landing", "card_transactions", files_per_batch=1)
+    stored = start_transaction_intake(stream, awkward_dir, f"{tmp_path}/intake").result()
+    assert rows_of(stored.select("transaction_id", "row_no")) == [("T0", 10), ("T1", 21)]
+    assert start_customer_velocity(stream, f"{tmp_path}/velocity").result().first().n_transactions == 2
+
+
+def test_reading_some_keys_filters_before_it_aggregates(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"])
+    table.upsert(spark.range(1000), 0)
+    found = table.read(keys_of=spark.range(5, 8))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan.partition("max(_batch_id")[2] and "In(_bucket" in plan_of(found)
+    assert rows_of(found) == [(5,), (6,), (7,)] and table.read(keys_of=spark.range(0)).isEmpty()
 
 
 def test_keyed_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path):

@@ -11,13 +11,15 @@ from tallyhouse.operators.profiling import profile_columns
 from tallyhouse.plans.training import labelled_deliveries
 from tallyhouse.sources.filesystem import read_bytes
 from tallyhouse.sources.outputs import new_run, publish_tables, write_tables
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, releases_scratch
 from tallyhouse.sources.tables import read_table
-from tallyhouse.synthetic.spec import TableSpec, build_table
+from tallyhouse.synthetic.pools import identity_pools
+from tallyhouse.synthetic.spec import REPORTS_FOLDER, TableSpec, build_table
 
 _MAX_SPEC_BYTES = 1 << 24
 
 
+@releases_scratch
 def signal_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure how well boosted trees learn fraud from the raw columns. Returns ROC area per split.
 
@@ -29,21 +31,27 @@ def signal_report(spark: SparkSession, input_dir: str, output_dir: str | None =
     return report["performance"]
 
 
+@releases_scratch
 def table_from_spec(
     spark: SparkSession, input_dir: str | None = None, output_dir: str | None = None, spec_file: str | None = None
 ) -> DataFrame:
     """Generate the labelled table that a JSON spec declares, profile it and write it.
 
-    ``input_dir`` is needed only if the spec takes its rows from a table. Without ``spec_file``, the
-    packaged ``orders.json`` applies. See ``synthetic.spec.TableSpec`` for the fields.
+    A run holds the table under its name, and its profile and any signal report under ``reports``.
+    ``input_dir`` is needed only if the spec takes rows or labels from a table. Without ``spec_file``,
+    the packaged ``orders.json`` applies. See ``synthetic.spec.TableSpec`` for the fields.
     """
     spec = _load_spec(spark, spec_file)
+    if input_dir is None and (spec.rows_from or spec.needs_pools):
+        raise ValueError(f"The spec {spec.name} reads the bank's tables, so it needs an input folder.")
     keys = read_table(spark, input_dir, spec.rows_from) if spec.rows_from else spark.range(spec.n_rows).toDF("row_no")
-    table = materialize(build_table(keys, spec))
+    pools = identity_pools(read_table(spark, input_dir, "bank_customers")) if spec.needs_pools else ()
+    table = materialize(build_table(keys, spec, pools))
 
-    outputs = {spec.name: table, "profile": profile_columns(table)}
+    reports = {"profile": profile_columns(table)}
     if spec.signal_report:
-        outputs |= learnability_report(_labelled(table, spec))
+        reports |= learnability_report(_labelled(table, spec))
+    outputs = {spec.name: table} | {f"{REPORTS_FOLDER}/{name}": report for name, report in reports.items()}
     with new_run(spark, output_dir) as folder:
         write_tables(spark, outputs, folder)
         if spec.publish_to:
@@ -60,4 +68,5 @@ def _load_spec(spark: SparkSession, spec_file: str | None) -> TableSpec:
 def _labelled(table: DataFrame, spec: TableSpec) -> LabelledTable:
     is_positive = as_flag(F.col(spec.label_column) == list(spec.classes)[1])
     rows = table.withColumn(spec.label_column, is_positive)
-    return LabelledTable(rows, "row_no", spec.label_column, list(spec.numeric), list(spec.categorical), spec.seed)
+    features = list(spec.numeric), list(spec.categorical)
+    return LabelledTable(spec.name, rows, "row_no", spec.label_column, *features, spec.seed)

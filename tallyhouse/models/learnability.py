@@ -21,12 +21,16 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.tasks import EVAL, TEST, TRAIN
 
 _MISSING_NUMBER = -1
+_SUMMARY_SCHEMA = """
+    name STRING, label STRING, n_rows BIGINT, n_positive BIGINT, missing_share DOUBLE, n_features INT, n_trees INT
+"""
 
 
 @dataclass(frozen=True)
 class LabelledTable:
-    """Rows with a unique ``key``, a ``label`` of which 1 is positive, and raw features."""
+    """A named data set with a unique ``key``, a ``label`` of which 1 is positive, and raw features."""
 
+    name: str
     rows: DataFrame
     key: str
     label: str
@@ -74,19 +78,20 @@ def fit_probe(table: LabelledTable, settings: BoostingSettings = DEFAULT_BOOSTIN
 
 
 def learnability_report(table: LabelledTable, settings: BoostingSettings = DEFAULT_BOOSTING) -> dict[str, DataFrame]:
-    """The tables ``summary``, ``features``, ``performance``, ``thresholds`` and ``feature_ranking``."""
+    """The tables ``summary``, ``features``, ``performance``, ``thresholds`` and ``feature_ranking``.
+
+    The summary's ``missing_share`` is that of the rows with a null or NaN in any column.
+    """
     spark, probe = table.rows.sparkSession, fit_probe(table, settings)
     confusion = cumulative_confusion(probe.model.predict(probe.rows, "prediction"), ["split"], mark_corners=True)
     measured = confusion.groupBy("split").agg(F.sum(F.col("pos") + F.col("neg")), F.sum("pos"), roc_auc())
     splits = {name: (0, 0, None) for name in (TRAIN, EVAL, TEST)} | {row[0]: row[1:] for row in measured.collect()}
     n_rows, n_positive, _ = zip(*splits.values(), strict=True)
     kind = F.when(F.col("column_name").isin(list(table.numeric)), "numeric").otherwise("categorical")
+    missing_share = 1 - table.rows.dropna().count() / sum(n_rows)
+    summary = table.name, table.label, sum(n_rows), sum(n_positive), missing_share, len(table.features)
     return {
-        "summary": small_table(
-            spark,
-            [(table.label, sum(n_rows), sum(n_positive), len(table.features), probe.model.n_trees)],
-            "label STRING, n_rows BIGINT, n_positive BIGINT, n_features INT, n_trees INT",
-        ),
+        "summary": small_table(spark, [(*summary, probe.model.n_trees)], _SUMMARY_SCHEMA),
         "features": null_counts(table.rows.select(*table.features)).withColumn("kind", kind),
         "performance": small_table(
             spark,

@@ -2,29 +2,29 @@
 
 from datetime import date, datetime
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import aliased
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
-from tallyhouse.functions.text import clean_category, strip_space
+from tallyhouse.functions.text import clean_category
 from tallyhouse.functions.times import iso_date
+from tallyhouse.operators.binning import observe_ranges
 from tallyhouse.operators.cleaning import normalize_strings
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.entities import read_entities
 from tallyhouse.plans.features import LATEST_MONTH
 from tallyhouse.plans.fraud_rows import MERCHANT_CATEGORIES
-from tallyhouse.session import run_concurrently
 from tallyhouse.sources.catalog import FINANCIAL_MEASURES
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, releases_scratch
 from tallyhouse.sources.tables import read_table
 from tallyhouse.synthetic import expansion, keys
 from tallyhouse.synthetic.expansion import Noise
-from tallyhouse.synthetic.pools import Pool, with_identities
+from tallyhouse.synthetic.pools import identity_pools, with_identities
 from tallyhouse.synthetic.recipes import SIGNALS
 from tallyhouse.synthetic.signal import with_class_signal, with_linear_signal
+from tallyhouse.synthetic.spec import GeneratedLabels
 from tallyhouse.tasks import ADOPTION, CASHFLOW
 
 # The order in which customers take up products, and the kinds of business debt.
@@ -79,16 +79,19 @@ def random_columns(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -
 
 def placeholder_identities(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Visibly fake contact details for every customer, mixed from the table's own names and cities."""
-    customers = read_table(spark, folder, "bank_customers")
-    pools = run_concurrently(
-        spark,
-        {
-            column: partial(Pool.of, customers, F.nullif(strip_space(column), F.lit("")))
-            for column in ("first_name", "last_name", "city")
-        },
-    )
-    ids = read_entities(spark, folder, "bank_customers")
-    return with_identities(ids, Draws("customer_id", seed), pools["first_name"], pools["last_name"], pools["city"])
+    pools = identity_pools(read_table(spark, folder, "bank_customers"))
+    return with_identities(read_entities(spark, folder, "bank_customers"), Draws("customer_id", seed), *pools)
+
+
+@releases_scratch
+def generated_categories(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Amounts and gaps cut into equal bins, labelled by up to 100 drawn cities and 100 fake names."""
+    rows, pools = read_table(spark, folder, "card_transactions"), identity_pools(read_table(spark, folder, "bank_customers"))
+    ranges, columns = observe_ranges(rows, ["transaction_amount", "hours_since_last_txn"]), {}
+    for (name, generator), observed in zip({"city": "city", "name": "full_name"}.items(), ranges, strict=True):
+        labels = GeneratedLabels(generator, n_categories=100).draw(spark, seed, name, pools)
+        columns |= {f"{name}_category": observed.to_categories(labels), f"n_{name}_labels": F.lit(len(labels))}
+    return rows.select("row_no", *aliased(columns))
 
 
 def quota_dimension(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import union_all
+from tallyhouse.frames import rows_from, union_all
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.identifiers import ID_SPACE, scrambled_id
 from tallyhouse.functions.numbers import as_flag
@@ -51,11 +51,13 @@ def scatter_nulls(df: DataFrame, draws: Draws, rate: float, spared: Sequence[str
     return df.withColumns({name: F.when(~draws["null"][name].chance(per_cell), F.col(name)) for name in eligible})
 
 
-def null_one_per_row(df: DataFrame, draws: Draws, share: float, columns: Sequence[str]) -> DataFrame:
-    """Make an exact share of rows each lose one of ``columns``, which ``blanked`` then names."""
+def null_one_per_row(
+    df: DataFrame, draws: Draws, share: float, columns: Sequence[str], marker: str = "blanked"
+) -> DataFrame:
+    """Make an exact share of rows each lose one of ``columns``, which the column ``marker`` then names."""
     [is_chosen] = leading_rows(df, draws["blank row"], lambda n_rows: [round(n_rows * _exact(share))])
-    marked = df.withColumn("blanked", F.when(is_chosen, draws["blank column"].choice(columns)))
-    return marked.withColumns({name: F.when(~F.col("blanked").eqNullSafe(name), F.col(name)) for name in columns})
+    marked = df.withColumn(marker, F.when(is_chosen, draws["blank column"].choice(columns)))
+    return marked.withColumns({name: F.when(~F.col(marker).eqNullSafe(name), F.col(name)) for name in columns})
 
 
 def vary_case(df: DataFrame, draws: Draws, columns: Sequence[str], rate: float = 0.10) -> DataFrame:
@@ -102,17 +104,7 @@ def plant_duplicates(df: DataFrame, draws: Draws, rate: float = 0.01) -> DataFra
     are hit once, twice and so on. Those counts then go to the first rows in random order, which
     gives the same distribution without numbering or shuffling the table.
     """
-
-    def rows_hit_at_least(n_rows: int) -> list[int]:
-        row_hit = Draws("id", draws.seed, draws.stream)["copied row"].index(n_rows)
-        hits = df.sparkSession.range(int(n_rows * _exact(rate))).groupBy(row_hit).agg(F.count("*").alias("times"))
-        rows_hit = dict(hits.groupBy("times").count().collect())
-        return [
-            sum(n for times, n in rows_hit.items() if times > fewer) for fewer in range(max(rows_hit, default=0))
-        ]
-
-    n_copies = sum(map(as_flag, leading_rows(df, draws["copy"], rows_hit_at_least)), F.lit(0))
-    return df.withColumn("copy_no", F.explode(F.sequence(F.lit(0), n_copies)))
+    return df.withColumn("copy_no", _copy_numbers(df, draws, rate)[0])
 
 
 def plant_orphans(df: DataFrame, draws: Draws, parent_ids: Mapping[str, DataFrame], rate: float) -> DataFrame:
@@ -126,11 +118,15 @@ def plant_orphans(df: DataFrame, draws: Draws, parent_ids: Mapping[str, DataFram
     touched, n_touched = random_positions(df.where(is_touched), draws["orphan order"], "_position")
     touched = materialize(touched)
 
-    for column, parent in parent_ids.items():
-        in_use = df.select(column).union(parent).where(F.col(column).startswith(ORPHAN_PREFIX))
-        fresh = _fresh_ids(touched.where(is_hit[column]).select("_position"), n_touched, in_use, draws["id"][column])
-        touched = touched.join(fresh, "_position", "left").withColumn(column, F.coalesce("_id", column)).drop("_id")
-    return df.where(~is_touched).unionByName(touched.drop("_position"))
+    hits = touched.select("_position", rows_from({"_key": column, "_is_hit": hit} for column, hit in is_hit.items()))
+    own_ids = df.select(rows_from({"_key": column, "_id": F.col(column)} for column in parent_ids))
+    known = [own_ids, *(parent.toDF("_id").withColumn("_key", F.lit(column)) for column, parent in parent_ids.items())]
+    in_use = union_all(known).where(F.col("_id").startswith(ORPHAN_PREFIX))
+    streams = {column: draws["id"][column] for column in parent_ids}
+    fresh = _fresh_ids(hits.where("_is_hit").drop("_is_hit"), n_touched, in_use, streams)
+    by_row = fresh.groupBy("_position").agg(F.map_from_entries(F.collect_list(F.struct("_key", "_id"))).alias("_ids"))
+    replaced = {column: F.coalesce(F.try_element_at("_ids", F.lit(column)), column) for column in parent_ids}
+    return df.where(~is_touched).unionByName(touched.join(by_row, "_position").withColumns(replaced).select(*df.columns))
 
 
 def make_messy(
@@ -146,11 +142,11 @@ def make_messy(
     rows = vary_case(rows, draws, damage.case_columns, damage.case_rate)
     rows = pad_whitespace(rows, draws, damage.padded_columns, damage.padding_rate)
     rows = plant_outliers(rows, draws, damage.outlier_columns, damage.outlier_rate)
-    rows = plant_duplicates(rows.select(*df.columns), draws, damage.duplicate_rate)
-    draws = draws.per("copy_no")
+    copy_no, n_rows = _copy_numbers(df, draws, damage.duplicate_rate)
+    rows, draws = rows.select(*df.columns).withColumn("copy_no", copy_no), draws.per("copy_no")
     if parent_ids and damage.orphan_rate:
         rows = plant_orphans(rows, draws, parent_ids, damage.orphan_rate)
-    return shuffled(rows, draws["order"], df.count()).select(*df.columns)
+    return shuffled(rows, draws["order"], n_rows).select(*df.columns)
 
 
 def _exact(share: float) -> Fraction:
@@ -158,19 +154,37 @@ def _exact(share: float) -> Fraction:
     return Fraction(str(share))
 
 
-def _fresh_ids(positions: DataFrame, block: int, in_use: DataFrame, draws: Draws) -> DataFrame:
-    """An unused ``_id`` for each ``_position`` from 1 to ``block``.
+def _copy_numbers(df: DataFrame, draws: Draws, rate: float) -> tuple[Column, int]:
+    """A generator of each row's ``copy_no``, and the table's number of rows, which is learned on the way."""
+    counted = []
+
+    def rows_hit_at_least(n_rows: int) -> list[int]:
+        counted.append(n_rows)
+        row_hit = Draws("id", draws.seed, draws.stream)["copied row"].index(n_rows)
+        hits = df.sparkSession.range(int(n_rows * _exact(rate))).groupBy(row_hit).agg(F.count("*").alias("times"))
+        rows_hit = dict(hits.groupBy("times").count().collect())
+        return [
+            sum(n for times, n in rows_hit.items() if times > fewer) for fewer in range(max(rows_hit, default=0))
+        ]
+
+    n_copies = sum(map(as_flag, leading_rows(df, draws["copy"], rows_hit_at_least)), F.lit(0))
+    return F.explode(F.sequence(F.lit(0), n_copies)), counted[-1]
+
+
+def _fresh_ids(hits: DataFrame, block: int, in_use: DataFrame, streams: Mapping[str, Draws]) -> DataFrame:
+    """An ``_id`` that its column doesn't use, for each column ``_key`` and ``_position`` from 1 to ``block``.
 
     A position whose id is taken tries again in the next block of ordinals. Blocks don't overlap, so
     the ids stay distinct, and nearly always the first block is enough.
     """
-    in_use, settled = in_use.toDF("_id").distinct(), []
+    taken, settled = ["_key", "_id"], []
     for offset in range(0, ID_SPACE - block + 1, max(block, 1)):
         ordinal = F.col("_position") + (offset - 1)
-        tried = positions.withColumn("_id", scrambled_id(ordinal, ORPHAN_PREFIX, draws))
-        clashes = tried.join(in_use, "_id", "left_semi")
+        ids = [F.when(F.col("_key") == key, scrambled_id(ordinal, ORPHAN_PREFIX, own)) for key, own in streams.items()]
+        tried = hits.withColumn("_id", F.coalesce(*ids))
+        clashes = tried.join(in_use.distinct(), taken, "left_semi")
         if clashes.isEmpty():
             return union_all([*settled, tried])
-        settled.append(tried.join(in_use, "_id", "left_anti"))
-        positions = materialize(clashes.select("_position"))
+        settled.append(tried.join(in_use.distinct(), taken, "left_anti"))
+        hits = materialize(clashes.select("_position", "_key"))
     raise ValueError("There are not enough unused ids left to plant orphans.")

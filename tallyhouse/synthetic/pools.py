@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import ColumnOrName, aliased, as_column
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.identifiers import fake_email, fake_name, fake_phone, fake_street
-from tallyhouse.functions.text import or_unknown
+from tallyhouse.functions.text import or_unknown, strip_space
 from tallyhouse.operators.joins import enrich
 from tallyhouse.operators.random_order import random_positions
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import materialize
 
 
@@ -40,6 +42,13 @@ def sample_from_pools(df: DataFrame, draws: Draws, pools: Mapping[str, Pool]) ->
     return enrich(df.withColumns(positions), entries).select(*df.columns, *pools)
 
 
+def identity_pools(people: DataFrame) -> list[Pool]:
+    """The pools for ``with_identities``: a table's ``first_name``, ``last_name`` and ``city``, stripped."""
+    columns = ("first_name", "last_name", "city")
+    steps = {column: partial(Pool.of, people, F.nullif(strip_space(column), F.lit(""))) for column in columns}
+    return list(run_concurrently(people.sparkSession, steps).values())
+
+
 def with_identities(df: DataFrame, draws: Draws, first_names: Pool, last_names: Pool, cities: Pool) -> DataFrame:
     """Add a visibly fake ``full_name``, ``city``, ``street``, ``email`` and ``phone``."""
     pools = {"_first": first_names, "_last": last_names, "_city": cities, "_street": last_names}

@@ -1,10 +1,11 @@
 """A labelled test table, declared as data rather than as code."""
 
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import aliased
@@ -12,6 +13,7 @@ from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.functions.identifiers import fake_email, fake_name, fake_phone, fake_street, invented_word
 from tallyhouse.operators.binning import observe_ranges
 from tallyhouse.synthetic.faults import null_one_per_row
+from tallyhouse.synthetic.pools import Pool, with_identities
 from tallyhouse.synthetic.signal import ClassSignal, with_class_signal
 
 
@@ -27,6 +29,35 @@ IDENTITY_KINDS: Mapping[str, Callable[[Draws], Column]] = {
     "id": lambda draws: F.concat_ws("-", draws["head"].integer(10, 900), draws["tail"].integer(1000, 90_000)),
     "blank": lambda draws: F.lit(""),
 }
+# Label generators that mix the customers' own names and cities.
+POOLED_KINDS = ("full_name", "city")
+
+REPORTS_FOLDER = "reports"
+_TABLE_NAME = re.compile(r"[^\W_][\w .-]*")
+# A leading underscore marks the library's working columns.
+_COLUMN_NAME = re.compile(r"[^_.`*][^.`]*")
+_REPORT_COLUMNS = ("split", "flag", "prediction")
+
+
+@dataclass(frozen=True)
+class GeneratedLabels:
+    """Category labels that are drawn, not listed. The generator is of ``IDENTITY_KINDS`` or ``POOLED_KINDS``."""
+
+    generator: str
+    n_categories: int
+
+    def __post_init__(self) -> None:
+        if self.generator not in (*IDENTITY_KINDS, *POOLED_KINDS) or self.n_categories < 1:
+            raise ValueError(f"Labels need n_categories and one of {', '.join((*IDENTITY_KINDS, *POOLED_KINDS))}.")
+
+    def draw(self, spark: SparkSession, seed: int, column: str, pools: Sequence[Pool]) -> list[str]:
+        """The distinct labels among ``n_categories`` independent draws for a column."""
+        tickets, draws = spark.range(self.n_categories, numPartitions=1), Draws("id", seed)["labels"][column]
+        if self.generator in POOLED_KINDS:
+            drawn = with_identities(tickets, draws, *pools).select("id", self.generator)
+        else:
+            drawn = tickets.select("id", IDENTITY_KINDS[self.generator](draws))
+        return list(dict.fromkeys(label for _, label in sorted(drawn.collect())))
 
 
 @dataclass(frozen=True)
@@ -34,8 +65,9 @@ class TableSpec:
     """What a generated table holds. The JSON form is one object with these field names.
 
     The table has ``n_rows`` rows, or one per ``row_no`` of the catalog table ``rows_from``. Each
-    ``numeric`` column (first and last whole number) and ``categorical`` column (its labels) is cut
-    from one informative feature of a class signal. ``identity`` columns carry no signal: each names
+    ``numeric`` column (first and last whole number) and ``categorical`` column is cut from one
+    informative feature of a class signal. The latter lists its labels, or has them drawn, as in
+    ``{"generator": "city", "n_categories": 100}``. ``identity`` columns carry no signal: each names
     one of ``IDENTITY_KINDS``, or is ``{"sql": ...}`` with a Spark SQL expression over ``row_no``.
     ``classes`` gives the share of each label; a signal report takes the second one for positive.
     """
@@ -45,7 +77,7 @@ class TableSpec:
     n_rows: int | None = None
     rows_from: str | None = None
     numeric: Mapping[str, Sequence[int]] = field(default_factory=dict)
-    categorical: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    categorical: Mapping[str, Sequence[str] | Mapping[str, str | int]] = field(default_factory=dict)
     identity: Mapping[str, str | Mapping[str, str]] = field(default_factory=dict)
     label_column: str = "event_label"
     separation: float = 1.0
@@ -61,23 +93,40 @@ class TableSpec:
         for column, kind in self.identity.items():
             if isinstance(kind, str) and kind not in IDENTITY_KINDS:
                 raise ValueError(f"{column}: {kind!r} is none of {', '.join(IDENTITY_KINDS)}.")
+        if not _TABLE_NAME.fullmatch(self.name) or self.name.lower() == REPORTS_FOLDER:
+            raise ValueError(f"{self.name!r} can't name the table's folder.")
+        taken = {"row_no", *(_REPORT_COLUMNS if self.signal_report else ())}
+        for column in (*self.numeric, *self.categorical, *self.identity, self.label_column):
+            if not _COLUMN_NAME.fullmatch(column) or column.lower() in taken:
+                raise ValueError(f"The column name {column!r} is taken, or starts with _ or holds a dot.")
+            taken.add(column.lower())
+        self.generated_labels()
+
+    def generated_labels(self) -> dict[str, GeneratedLabels]:
+        """The categorical columns whose labels are drawn."""
+        return {name: GeneratedLabels(**how) for name, how in self.categorical.items() if isinstance(how, Mapping)}
+
+    @property
+    def needs_pools(self) -> bool:
+        return any(labels.generator in POOLED_KINDS for labels in self.generated_labels().values())
 
     @classmethod
     def from_json(cls, text: str | bytes) -> "TableSpec":
         return cls(**json.loads(text))
 
 
-def build_table(keys: DataFrame, spec: TableSpec) -> DataFrame:
-    """The spec's table, with one row for each ``row_no`` of ``keys``."""
+def build_table(keys: DataFrame, spec: TableSpec, pools: Sequence[Pool] = ()) -> DataFrame:
+    """The spec's table, with one row for each ``row_no`` of ``keys``. For ``pools`` see ``identity_pools``."""
+    drawn = {name: how.draw(keys.sparkSession, spec.seed, name, pools) for name, how in spec.generated_labels().items()}
     draws, measured = Draws("row_no", spec.seed), [*spec.numeric, *spec.categorical]
     signal = ClassSignal(len(measured), len(measured), list(spec.classes.values()), spec.separation, spec.redraw_rate)
     hidden = with_class_signal(keys.select("row_no"), draws, signal)
     ranges = dict(zip(measured, observe_ranges(hidden, [f"x{n}" for n in range(len(measured))]), strict=True))
 
     columns = {name: ranges[name].to_integers(*ends).cast("double") for name, ends in spec.numeric.items()}
-    columns |= {name: ranges[name].to_categories(labels) for name, labels in spec.categorical.items()}
+    columns |= {name: ranges[name].to_categories(labels) for name, labels in {**spec.categorical, **drawn}.items()}
     for name, kind in spec.identity.items():
         columns[name] = IDENTITY_KINDS[kind](draws["identity"][name]) if isinstance(kind, str) else F.expr(kind["sql"])
     label = F.lit(list(spec.classes))[F.col("label")].alias(spec.label_column)
     table = hidden.select("row_no", *aliased(columns), label)
-    return null_one_per_row(table, draws, spec.missing_share, list(columns)).drop("blanked")
+    return null_one_per_row(table, draws, spec.missing_share, list(columns), "_blanked").drop("_blanked")

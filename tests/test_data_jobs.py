@@ -1,16 +1,21 @@
 """The jobs that write tables: cleaning, bundles, splits and tables from specs."""
 
 import json
+import math
+from datetime import date
 
+import numpy as np
 import pytest
 
 from tallyhouse.jobs import baselines, bundles
 from tallyhouse.jobs.cleaning import clean_dataset
 from tallyhouse.jobs.signal import table_from_spec
 from tallyhouse.plans.features import cashflow_features, fraud_features, loan_features
+from tallyhouse.plans.generation import generated_categories
+from tallyhouse.sources.catalog import TABLES
 from tallyhouse.sources.tables import read_table
 from tallyhouse.synthetic.spec import TableSpec
-from tests.support import assert_share, csv_frame, frame_of, only_run, stored_frame
+from tests.support import assert_share, csv_frame, frame_of, only_run, stored_frame, write_bank
 
 
 def test_cleaning_the_cleaned_tables_changes_nothing(spark, awkward_dir, tmp_path):
@@ -71,6 +76,44 @@ def test_dual_target_bundles_keep_their_labels_and_entities(spark, tiny_dir, tmp
     assert sorted(frame_of(features(spark, str(tmp_path))).iloc[:, 0]) == sorted(labels.index)
 
 
+# By table: the rate of nulls, the columns it covers, one in varied case, one with outliers, and the orphans' share.
+PLANTED = {
+    bundles.cashflow_holdout_bundle: {
+        "businesses": (0.10, 7, "industry", "num_employees", 0),
+        "financials": (0.15, 5, None, "cash_on_hand", 0.005),
+        "business_loans": (0.08, 5, "loan_type", "outstanding_balance", 0.005),
+    },
+    bundles.loan_holdout_bundle: {
+        "bank_customers": (0.08, 18, "state", "credit_score", 0),
+        "loans": (0.06, 7, "loan_type", "principal", 0.004),
+        "payment_history": (0.10, 4, None, None, 0),
+    },
+}
+
+
+@pytest.mark.parametrize("bundle", PLANTED, ids=["cashflow", "loan"])
+def test_dual_target_bundles_plant_their_rates_in_clean_tables(spark, tmp_path, bundle):
+    def clean(name, n):
+        values = {"string": "two words", "double": n % 100, "date": date(2024, 1, 1)}
+        row = {column: values.get(kind.simpleString(), n) for column, kind in TABLES[name].columns.items()}
+        return row | {column: f"K{n}" for column in row if column.endswith("_id")}
+
+    n_rows = 12_000
+    folder = write_bank(tmp_path / "in", **{name: [clean(name, n) for n in range(n_rows)] for name in PLANTED[bundle]})
+    bundle(spark, folder, f"{tmp_path}/out")
+    for name, (null_rate, n_exposed, cased, stretched, orphan_rate) in PLANTED[bundle].items():
+        table = csv_frame(only_run(tmp_path / "out") / name)
+        assert len(table) == n_rows + (0 if name == "payment_history" else n_rows // 100)
+        assert table.isna().any().sum() == n_exposed
+        assert_share(table.loc[:, table.isna().any()].isna().to_numpy().ravel(), 1 - math.exp(-null_rate / n_exposed))
+        for key in TABLES[name].parents:
+            assert_share(~table[key].str.startswith("K"), orphan_rate)
+        if cased:
+            assert_share(table[cased].dropna() != "two words", 0.1 * 4 / 5)
+        if stretched:
+            assert_share(~table[stretched].dropna().between(0, 99), 0.005)
+
+
 def test_split_by_entity(spark, awkward_dir, tmp_path):
     sides, run = frame_of(bundles.split_by_entity(spark, awkward_dir, str(tmp_path))), only_run(tmp_path)
     known = stored_frame(awkward_dir, "outcomes").query("split == 'train'")
@@ -90,7 +133,7 @@ def test_packaged_spec(spark, small_dir, tmp_path):
     assert table.phone.dropna().str.fullmatch(r"\(555\)\d{3} - \d{4}").all()
     assert_share(table.event_label == "fraud", 0.0441)
     assert len(csv_frame(run / "orders")) == len(table)
-    assert dict(csv_frame(run / "profile").set_index("column_name").n_null) == dict(table.isna().sum())
+    assert dict(csv_frame(run / "reports/profile").set_index("column_name").n_null) == dict(table.isna().sum())
 
 
 def test_own_spec_with_report_and_second_copy(spark, tmp_path):
@@ -111,10 +154,45 @@ def test_own_spec_with_report_and_second_copy(spark, tmp_path):
     table = csv_frame(published / "claims")
     assert table.equals(csv_frame(run / "claims")) and (table.n == table.row_no * 2).all()
     assert table.who.str.fullmatch(r"fake_[A-Z][a-z]+ [A-Z][a-z]+").all()
-    assert csv_frame(published / "performance").auc_roc.min() > 0.85
+    assert csv_frame(published / "reports/performance").auc_roc.min() > 0.85
+
+
+def test_a_spec_may_draw_its_labels_and_use_the_names_of_reports(spark, tiny_dir, tmp_path):
+    drawn = {"town": {"generator": "city", "n_categories": 6}, "x0": {"generator": "email", "n_categories": 3}}
+    spec = {"name": "profile", "n_rows": 500, "classes": {"a": 0.5, "b": 0.5}, "numeric": {"blanked": [1, 9]}, "categorical": drawn}
+    (tmp_path / "spec.json").write_text(json.dumps(spec))
+    table_from_spec(spark, tiny_dir, f"{tmp_path}/out", f"{tmp_path}/spec.json")
+    table, profile = (csv_frame(only_run(tmp_path / "out") / name) for name in ("profile", "reports/profile"))
+    assert len(table) == 500 and set(table) == set(profile.column_name) == {"row_no", "blanked", "town", "x0", "event_label"}
+    assert 3 < table.town.nunique() <= 6 and set(table.town.dropna()) <= set(stored_frame(tiny_dir, "bank_customers").city.str.strip())
+    assert table.x0.nunique() == 3 and table.x0.str.endswith(".example").all()
 
 
-@pytest.mark.parametrize("fields", [{}, {"n_rows": 5, "identity": {"x": "passport"}}])
+def test_generated_labels_stand_for_equal_width_bins(spark, small_dir):
+    found = frame_of(generated_categories(spark, small_dir)).merge(stored_frame(small_dir, "card_transactions"))
+    for name, column in {"city": "transaction_amount", "name": "hours_since_last_txn"}.items():
+        [n_labels], labels, values = found[f"n_{name}_labels"].unique(), found[f"{name}_category"], found[column]
+        bins = np.ceil((values - values.min()) / (values.max() - values.min()) * n_labels).clip(1)
+        assert 1 < n_labels <= 100 and labels.isna().equals(values.isna())
+        assert (labels.groupby(bins).nunique() == 1).all() and labels.nunique() == bins.nunique()
+    assert found.name_category.dropna().str.startswith("fake_").all()
+
+
+@pytest.mark.parametrize(
+    "fields",
+    [
+        {"n_rows": None},
+        {"identity": {"x": "passport"}},
+        {"name": "Reports"},
+        {"name": "../t"},
+        {"numeric": {"x": [1, 2]}, "identity": {"X": "email"}},
+        {"numeric": {"_blanked": [1, 2]}},
+        {"numeric": {"split": [1, 2]}, "signal_report": True},
+        {"categorical": {"x": {"generator": "planet", "n_categories": 3}}},
+    ],
+)
 def test_a_faulty_spec_is_refused(fields):
+    sound = {"name": "t", "classes": {"a": 0.5, "b": 0.5}, "n_rows": 5}
+    TableSpec(**sound)
     with pytest.raises(ValueError):
-        TableSpec(name="t", classes={"a": 0.5, "b": 0.5}, **fields)
+        TableSpec(**sound | fields)

@@ -66,7 +66,7 @@ def fit_linear(train: TrainingRows, target: str) -> LinearModel:
     pseudo-inverse gives the smallest weights where features are collinear, such as two rates that
     sum to 1. MLlib's solvers would return an arbitrary one of the best fits.
     """
-    means, covariance = _moments(train.rows.where(is_finite(target)), [*train.features, target])
+    means, covariance = moments(train.rows.where(is_finite(target)), [*train.features, target])
     weights = np.linalg.pinv(covariance[:-1, :-1], _RANK_CUTOFF, hermitian=True) @ covariance[:-1, -1]
     weights[covariance.diagonal()[:-1] == 0] = 0.0
     return LinearModel(_by_name(train.features, weights), float(means[-1] - weights @ means[:-1]))
@@ -91,14 +91,14 @@ def _newton_step(model: LogisticModel, train: TrainingRows, is_positive: Column)
     return LogisticModel(_by_name(train.features, solution[:-1]), float(solution[-1]))
 
 
-def _moments(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def moments(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The columns' means and covariance matrix, which is exactly 0 for a constant column."""
 
-    def moments(column: Column) -> list[Column]:
+    def figures_of(column: Column) -> list[Column]:
         varies = (F.min(column) < F.max(column)).cast("double")
         return [F.avg(column), varies, *[F.covar_pop(column, other) for other in columns]]
 
-    figures = _aggregate_each(rows, columns, moments)
+    figures = _aggregate_each(rows, columns, figures_of)
     return figures[:, 0], figures[:, 2:] * np.outer(figures[:, 1], figures[:, 1])
 
 

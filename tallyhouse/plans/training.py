@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_table
+from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.models.attribution import linear_shapley_values, rank_features
 from tallyhouse.models.examples import Examples, attach_labels
 from tallyhouse.models.learnability import LabelledTable, fit_probe
 from tallyhouse.models.linear import fit_linear, fit_logistic
 from tallyhouse.models.preparation import TrainingRows, fit_scaler
+from tallyhouse.models.rebalancing import rebalance
+from tallyhouse.models.selection import forward_selection
 from tallyhouse.operators.cleaning import sanitize_features
 from tallyhouse.operators.encoding import label_codes
 from tallyhouse.plans import features, fraud_rows
+from tallyhouse.plans.entities import entities
 from tallyhouse.scoring.lines import answer_key
 from tallyhouse.sources.catalog import TRANSACTION_MEASURES
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, releases_scratch
 from tallyhouse.sources.tables import read_table
 from tallyhouse.tasks import ADOPTION, CASHFLOW, EVAL, FRAUD, LOAN_DEFAULT, TRAIN, Task
 
@@ -50,7 +54,8 @@ def label_transactions(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
 def labelled_deliveries(spark: SparkSession, folder: str) -> LabelledTable:
     """All labelled transaction rows as delivered, with their raw measures and categories."""
     rows = read_table(spark, folder, "card_transactions").dropna(subset="is_fraud")
-    return LabelledTable(rows, "row_no", "is_fraud", TRANSACTION_MEASURES, fraud_rows.PAYMENT_CATEGORIES)
+    features = TRANSACTION_MEASURES, fraud_rows.PAYMENT_CATEGORIES
+    return LabelledTable("card_transactions", rows, "row_no", "is_fraud", *features)
 
 
 def fraud_logistic_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +68,7 @@ def fraud_logistic_weights(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, rows, "feature STRING, center DOUBLE, spread DOUBLE, weight DOUBLE")
 
 
+@releases_scratch
 def linear_feature_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Features ranked by the dollars they move the shortfall model's held-out predictions."""
     examples = task_examples(spark, folder, CASHFLOW).standardized()
@@ -70,6 +76,22 @@ def linear_feature_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return rank_features(linear_shapley_values(model, examples.held_out))
 
 
+@releases_scratch
 def boosted_feature_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Features ranked by how far they move the log odds of the signal report's boosted trees."""
     return fit_probe(labelled_deliveries(spark, folder)).feature_ranking()
+
+
+@releases_scratch
+def select_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The cash-flow features in the order that best explains the training shortfalls, and which are worth it."""
+    return forward_selection(task_examples(spark, folder, CASHFLOW).train, "amount")
+
+
+@releases_scratch
+def rebalance_classes(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A fraud training set with equal classes: fraud is tripled by SMOTE and the rest is undersampled."""
+    labelled = read_table(spark, folder, "card_transactions").where(F.col("is_fraud").isin(0, 1))
+    first = entities(labelled, "card_transactions", "row_no", *TRANSACTION_MEASURES, "is_fraud").drop("transaction_id")
+    rows = materialize(sanitize_features(first, TRANSACTION_MEASURES))
+    return rebalance(rows, Draws("row_no", seed), TRANSACTION_MEASURES, "is_fraud")

@@ -10,7 +10,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import baselines, bundles, cleaning, comparisons, leaderboard, publishing, signal
+from tallyhouse.jobs import baselines, bundles, cleaning, comparisons, first_look, leaderboard, publishing, signal
 from tallyhouse.models.trees import ForestSettings
 from tallyhouse.plans import (
     curves,
@@ -51,6 +51,7 @@ def _commands(modules: Sequence[ModuleType], folder_parameter: str) -> dict[str,
 
 
 JOBS = _commands([baselines, bundles, cleaning, comparisons, leaderboard, publishing, signal], "input_dir")
+JOBS |= _commands([first_look], "csv_path")
 QUERIES = _commands(
     [curves, damage, features, generation, lending, quality, sampling, scores, targets, training, transactions],
     "folder",
@@ -137,6 +138,7 @@ def _task(name: str) -> Task:
 _OPTIONS = {
     "folder": ("--input", str, "folder of the tables"),
     "input_dir": ("--input", str, "folder of the tables"),
+    "csv_path": ("--input", str, "CSV file or folder of parts, with a header"),
     "output_dir": ("--output", str, "folder that receives this run's tables"),
     "work_dir": ("--output", str, "folder for the stream's checkpoint and tables"),
     "teams_dir": ("--teams", str, "folder of <team>/<task>.csv files, instead of the submissions table"),

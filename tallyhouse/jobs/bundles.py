@@ -16,7 +16,7 @@ from tallyhouse.session import run_concurrently
 from tallyhouse.sources.catalog import ACTIVITY_MEASURES, ARRIVAL_ORDER, FINANCIAL_MEASURES
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.outputs import new_run, publish_tables
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, releases_scratch
 from tallyhouse.sources.tables import read_table
 from tallyhouse.synthetic.faults import Damage, make_messy
 from tallyhouse.tasks import ADOPTION, CASHFLOW, EVAL, LOAN_DEFAULT, TRAIN, Task
@@ -106,6 +106,7 @@ LOAN_DAMAGE = {
 }
 
 
+@releases_scratch
 def holdout_bundle(
     spark: SparkSession,
     input_dir: str,
@@ -117,6 +118,7 @@ def holdout_bundle(
     return _entity_bundle(spark, input_dir, output_dir, ADOPTION, damage, seed)
 
 
+@releases_scratch
 def cashflow_holdout_bundle(
     spark: SparkSession,
     input_dir: str,
@@ -128,6 +130,7 @@ def cashflow_holdout_bundle(
     return _entity_bundle(spark, input_dir, output_dir, CASHFLOW, damage, seed)
 
 
+@releases_scratch
 def loan_holdout_bundle(
     spark: SparkSession,
     input_dir: str,
@@ -139,6 +142,7 @@ def loan_holdout_bundle(
     return _entity_bundle(spark, input_dir, output_dir, LOAN_DEFAULT, damage, seed)
 
 
+@releases_scratch
 def fraud_holdout_bundle(
     spark: SparkSession,
     input_dir: str,
@@ -163,9 +167,11 @@ def fraud_holdout_bundle(
         "transactions_eval": partial(messy, held_out.drop("is_fraud"), Draws(_ROW_KEY, seed)[EVAL]),
         **_messy_tables(spark, input_dir, dimensions, seed),
     }
-    return _write_bundle(spark, output_dir, tables, {"answer_key": held_out.select("transaction_id", "is_fraud")})
+    answer_key = held_out.select("transaction_id", "is_fraud")
+    return _write_bundle(spark, output_dir, tables, {"answer_key": answer_key}, count_ids=True)
 
 
+@releases_scratch
 def split_by_entity(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -190,7 +196,7 @@ def _entity_bundle(
         labels = labels.withColumn("amount", F.col("amount").try_cast("long"))
     id_column, *targets = task.label_fields.values()
     label_tables = splits.label_files(labels.withColumnsRenamed(task.label_fields), [id_column], targets)
-    return _write_bundle(spark, output_dir, _messy_tables(spark, input_dir, damage, seed), label_tables).drop("n_ids")
+    return _write_bundle(spark, output_dir, _messy_tables(spark, input_dir, damage, seed), label_tables)
 
 
 def _messy_tables(
@@ -217,15 +223,18 @@ def _write_bundle(
     output_dir: str | None,
     features: Mapping[str, Callable[[], DataFrame]],
     labels: Mapping[str, DataFrame],
+    count_ids: bool = False,
 ) -> DataFrame:
     """Build and write all tables side by side, and measure each from its written files."""
     with new_run(spark, output_dir) as folder:
 
-        def deliver(name: str) -> tuple[int, int, int]:
+        def deliver(name: str) -> tuple[int, ...]:
             write_csv(labels[name] if name in labels else features[name]().drop(_ROW_KEY), f"{folder}/{name}")
             written = read_csv(spark, f"{folder}/{name}", markers_as_null=False)
-            return *written.agg(F.count("*"), F.count_distinct(written[0])).first(), len(written.columns)
+            counts = [F.count("*"), F.count_distinct(written[0])] if count_ids else [F.count("*")]
+            return *written.agg(*counts).first(), len(written.columns)
 
         sizes = run_concurrently(spark, {name: partial(deliver, name) for name in (*features, *labels)})
     rows = [(name, *size) for name, size in sizes.items()]
-    return small_table(spark, rows, "table_name STRING, n_rows BIGINT, n_ids BIGINT, n_columns INT")
+    counted = "n_rows BIGINT, n_ids BIGINT" if count_ids else "n_rows BIGINT"
+    return small_table(spark, rows, f"table_name STRING, {counted}, n_columns INT")

@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import small_table
+from tallyhouse.frames import aliased, small_table
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import clean_category
 from tallyhouse.operators.cleaning import normalize_strings
@@ -14,6 +14,7 @@ from tallyhouse.operators.joins import known_keys, lookup
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.catalog import ARRIVAL_ORDER, TABLES
 from tallyhouse.sources.outputs import new_run, write_tables
+from tallyhouse.sources.scratch import releases_scratch
 from tallyhouse.sources.tables import read_tables
 
 CATEGORY_COLUMNS = (
@@ -42,6 +43,7 @@ ONE_ROW_PER_KEY = ("bank_customers", "digital_activity", "businesses", "financia
 _ACCOUNT_SCHEMA = "table_name STRING, n_in BIGINT, n_orphans BIGINT, n_repeats BIGINT, n_out BIGINT, n_edited BIGINT"
 
 
+@releases_scratch
 def clean_dataset(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop orphans and repeats, normalize categories, and account for every dropped row and edit."""
     tables = read_tables(spark, input_dir)
@@ -52,22 +54,25 @@ def clean_dataset(spark: SparkSession, input_dir: str, output_dir: str | None =
     return account
 
 
-def _clean_table(tables: Mapping[str, DataFrame], name: str, folder: str) -> Row:
+def _clean_table(tables: Mapping[str, DataFrame], name: str, folder: str) -> list[int]:
+    """Write one clean table. Its account is counted on the way, so nothing is computed twice."""
     raw = tables[name]
     categories = [column for column in raw.columns if column in CATEGORY_COLUMNS]
     # Where both rules apply, the key includes the foreign key, so their order doesn't matter.
     marked = _mark_known(_collapse_repeats(raw, name), tables, name)
     is_kept, copies = F.col("_known").isNotNull(), F.col("_copies")
-    normalize_strings(marked.where(is_kept).select(*raw.columns), categories).write.parquet(f"{folder}/{name}.parquet")
-
     edits = [F.count_if(is_kept & (clean_category(column) != F.col(column))) for column in categories]
-    return marked.agg(
-        total(copies),
-        total(F.when(~is_kept, copies)),
-        total(F.when(is_kept, copies - 1)),
-        F.count_if(is_kept),
-        sum(edits, F.lit(0)),
-    ).first()
+    figures = {
+        "n_in": total(copies),
+        "n_orphans": total(F.when(~is_kept, copies)),
+        "n_repeats": total(F.when(is_kept, copies - 1)),
+        "n_out": F.count_if(is_kept),
+        "n_edited": sum(edits, F.lit(0)),
+    }
+    account = Observation()
+    kept = marked.observe(account, *aliased(figures)).where(is_kept).select(*raw.columns)
+    normalize_strings(kept, categories).write.parquet(f"{folder}/{name}.parquet")
+    return [account.get[figure] for figure in figures]
 
 
 def _collapse_repeats(raw: DataFrame, name: str) -> DataFrame:

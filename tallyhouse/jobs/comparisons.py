@@ -9,10 +9,12 @@ from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings
 from tallyhouse.plans.entities import read_entities
 from tallyhouse.plans.training import task_examples
 from tallyhouse.sources.outputs import publish_tables
+from tallyhouse.sources.scratch import releases_scratch
 from tallyhouse.synthetic.recipes import signal_examples
 from tallyhouse.tasks import ADOPTION, CASHFLOW, FRAUD, LOAN_DEFAULT, Task
 
 
+@releases_scratch
 def compare_adoption_models(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -20,6 +22,7 @@ def compare_adoption_models(
     return _report(task_examples(spark, input_dir, ADOPTION), ADOPTION, forest, output_dir)
 
 
+@releases_scratch
 def compare_fraud_models(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -27,6 +30,7 @@ def compare_fraud_models(
     return _report(task_examples(spark, input_dir, FRAUD), FRAUD, forest, output_dir)
 
 
+@releases_scratch
 def compare_cashflow_models(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -34,6 +38,7 @@ def compare_cashflow_models(
     return _report(task_examples(spark, input_dir, CASHFLOW), CASHFLOW, forest, output_dir)
 
 
+@releases_scratch
 def compare_loan_models(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -41,6 +46,7 @@ def compare_loan_models(
     return _report(task_examples(spark, input_dir, LOAN_DEFAULT), LOAN_DEFAULT, forest, output_dir)
 
 
+@releases_scratch
 def compare_signal_models(
     spark: SparkSession,
     input_dir: str,

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.scoring.scorer import rank_teams, score_submissions
 from tallyhouse.scoring.validation import explain_problems
 from tallyhouse.sources.outputs import publish_tables
+from tallyhouse.sources.scratch import releases_scratch
 from tallyhouse.sources.submissions import scan_team_folders, submissions_from_table
 from tallyhouse.sources.tables import read_table
 from tallyhouse.tasks import TASKS
 
 
+@releases_scratch
 def leaderboard(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, teams_dir: str | None = None
 ) -> DataFrame:

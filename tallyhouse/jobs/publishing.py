@@ -10,11 +10,13 @@ from tallyhouse.functions.numbers import total
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.outputs import new_run
+from tallyhouse.sources.scratch import releases_scratch
 from tallyhouse.sources.tables import read_tables
 
 _RECEIPT_SCHEMA = "table_name STRING, target STRING, n_rows BIGINT, n_empty_cells BIGINT, n_text_chars BIGINT"
 
 
+@releases_scratch
 def csv_publish(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, publish_to: str | None = None
 ) -> DataFrame:

@@ -32,11 +32,17 @@ def time_since_previous(events: DataFrame, entity: str, time: str, event_id: str
     )
 
 
-def ratio_to_group_median(events: DataFrame, entity: str, column: str, event_id: str) -> DataFrame:
-    """Add the exact ``median`` of the entity's finite values, and ``ratio_to_median``."""
-    medians = materialize(group_medians(events, [entity], column, event_id).drop("n_values"))
+def ratio_to_group_median(
+    events: DataFrame, entity: str, column: str, event_id: str, same_as: DataFrame | None = None
+) -> DataFrame:
+    """Add the exact ``median`` of the entity's finite values, and ``ratio_to_median``.
+
+    ``same_as`` names a table of the same events that is cheaper to read, to take the medians from.
+    """
+    measured = events if same_as is None else same_as
+    medians = materialize(group_medians(measured, [entity], column, event_id).drop("n_values"))
     ratio = safe_ratio(finite(column), "median").alias("ratio_to_median")
-    return lookup(events, medians, entity).select(*events.columns, "median", ratio)
+    return lookup(events, medians, entity, keys_like=measured).select(*events.columns, "median", ratio)
 
 
 def trailing_count(

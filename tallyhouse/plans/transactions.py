@@ -46,9 +46,9 @@ def trailing_day_count(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_history_features(spark: SparkSession, folder: str) -> DataFrame:
     """One model-ready row per transaction: its measures, its time of week and its history features."""
     log = _log(spark, folder, _TIME, *TRANSACTION_MEASURES, "is_fraud")
-    log = materialize(ratio_to_group_median(log, _CUSTOMER, _AMOUNT, _ID).drop("median"))
-    log = materialize(time_since_previous(log, _CUSTOMER, _TIME, _ID).drop(f"previous_{_ID}"))
-    rows = _with_day_count(log).withColumns(time_parts(_TIME))
+    log = materialize(time_since_previous(log, _CUSTOMER, _TIME, _ID).drop(f"previous_{_ID}"), replaces=[log])
+    rows = ratio_to_group_median(_with_day_count(log), _CUSTOMER, _AMOUNT, _ID, same_as=log)
+    rows = rows.withColumns(time_parts(_TIME))
     return sanitize_features(rows.select(_ID, *HISTORY_MODEL_FEATURES, "is_fraud"), HISTORY_MODEL_FEATURES)
 
 

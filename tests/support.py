@@ -79,8 +79,8 @@ def plan_of(df):
 
 def run_sql(folder, statement):
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(str(Path(folder) / f"{name}.parquet")).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -41,18 +41,18 @@ def count_tokens(docs: DataFrame, tokenizer: "CompiledTokenizer", text_column: s
 class CompiledTokenizer:
     """A byte-level BPE tokenizer, from the JSON of the ``tokenizers`` library. Other kinds are refused.
 
-    ``window_chars`` characters are read at a time, and compiled transitions are dropped once there
-    are ``max_transitions``. Both bound a worker's memory, and neither affects a count.
+    ``window_chars`` characters are read at a time, and compiled states are dropped once there
+    are ``max_states``. Both bound a worker's memory, and neither affects a count.
     """
 
-    def __init__(self, tokenizer_json: str, window_chars: int = 1 << 22, max_transitions: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, window_chars: int = 1 << 20, max_states: int = 500_000):
         definition = json.loads(tokenizer_json)
         _check_supported(definition)
         added = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
         self._added_tokens = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self._classes = _character_classes()
         self._splitter, self._counter = fst.Splitter(), fst.Counter(_byte_merges(definition["model"]["merges"]))
-        self._window_chars, self._max_transitions = window_chars, max_transitions
+        self._window_chars, self._max_states = window_chars, max_states
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -92,12 +92,11 @@ class CompiledTokenizer:
         offsets = np.concatenate([[0], byte_cuts, [len(window)]]).astype(np.int32)
         pieces = pa.Array.from_buffers(pa.binary(), len(cuts) + 1, [None, pa.py_buffer(offsets), pa.py_buffer(window)])
         coded, run = pieces.dictionary_encode(), self._counter.run
-        counts = np.array([run(piece)[0] for piece in coded.dictionary.to_numpy(zero_copy_only=False)])
-        counts = counts.take(coded.indices.to_numpy())
+        counts = self._counter.run_all(coded.dictionary).take(coded.indices.to_numpy())
         counts[0], state = run(pieces[0].as_py(), state)
         if len(cuts):
             _, state = run(pieces[-1].as_py())
-        is_full = self._counter.n_transitions > self._max_transitions
+        is_full = self._counter.n_states > self._max_states
         return counts, self._counter.forget(state) if is_full else state
 
 

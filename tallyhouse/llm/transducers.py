@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
 # Classes of characters. Some letters have their own, for the endings 's 't 'm 'd 're 've and 'll.
 OTHER, DIGIT, BLANK, SPACE, QUOTE, BORDER, LETTER, STMD, RV, E, L = range(11)
@@ -20,6 +21,8 @@ START = _FRESH
 CUT_HERE, CUT_BEFORE = 1, 2
 
 _CHUNK_CHARS = 64
+_LOCKSTEP_BYTES = 64
+_TABLE_BITS = 22
 
 
 class Splitter:
@@ -90,8 +93,8 @@ class Counter:
     tokens have been counted since. A transition emits the change of the count, which is negative
     where a byte joins earlier tokens into one.
 
-    The states are finite but too many to list, so a transition is compiled when it is first taken.
-    State 0 starts a piece.
+    The states are finite but too many to list, so a transition is compiled when it is first taken,
+    into a table of fixed size where it may displace another. State 0 starts a piece.
     """
 
     def __init__(self, merges: Sequence[tuple[bytes, bytes]]):
@@ -103,29 +106,55 @@ class Counter:
         self._beginnings = {token[:n]: token[:n] for token in self._origins for n in range(1, len(token) + 1)}
         self._unfinished = {beginning[:-1] for beginning in self._beginnings}
         self._states: list[tuple] = [(b"", None, 0)]
-        self.forget(0)
+        self._numbers, self._table = {self._states[0]: 0}, None
 
     @property
-    def n_transitions(self) -> int:
-        return len(self._transitions)
+    def n_states(self) -> int:
+        return len(self._states)
 
     def run(self, piece: bytes, state: int = 0) -> tuple[int, int]:
         """The tokens emitted on reading some bytes in a state, and the state after them."""
-        transitions, total = self._transitions, 0
+        table, total = memoryview(self._transitions()), 0
         for byte in piece:
-            packed = transitions.get(state + byte) or self._compile(state, byte)
-            state = packed >> 16
-            total += packed & 0xFFFF
-        return total - 0x8000 * len(piece), state
+            slot = _slot(state + byte)
+            if table[slot, 0] != state + byte:
+                table[slot, 0], table[slot, 1], table[slot, 2] = self._compile(state + byte)
+            state, total = table[slot, 1], total + table[slot, 2]
+        return total, state
+
+    def run_all(self, pieces: pa.BinaryArray) -> np.ndarray:
+        """The tokens of many whole pieces. All but the very long ones take their steps together."""
+        offsets, data = np.frombuffer(pieces.buffers()[1], np.int32), np.frombuffer(pieces.buffers()[2], np.uint8)
+        lengths, table = np.diff(offsets[: len(pieces) + 1]), self._transitions()
+        totals, states = np.zeros((2, len(pieces)), np.int64)
+        reading, place = np.flatnonzero(lengths <= _LOCKSTEP_BYTES), 0
+        while len(reading := reading[lengths[reading] > place]):
+            names = states[reading] + data[offsets[reading] + place]
+            steps = table.take(_slot(names), axis=0)
+            if (missed := steps[:, 0] != names).any():
+                new, which = np.unique(names[missed], return_inverse=True)
+                table[_slot(new)] = compiled = np.array(list(map(self._compile, new.tolist())))
+                steps[missed] = compiled[which]
+            states[reading], place = steps[:, 1], place + 1
+            totals[reading] += steps[:, 2]
+        for long in np.flatnonzero(lengths > _LOCKSTEP_BYTES):
+            totals[long], _ = self.run(pieces[long].as_py())
+        return totals
 
     def forget(self, state: int) -> int:
-        """Drop all compiled transitions to free their memory. Returns the new number of ``state``."""
+        """Drop all that was compiled to free its memory. Returns the new number of ``state``."""
         start, current = self._states[0], self._states[state >> 8]
-        self._states, self._numbers, self._transitions = [start], {start: 0}, {}
+        self._states, self._numbers, self._table = [start], {start: 0}, None
         return self._number(current)
 
-    def _compile(self, state: int, byte: int) -> int:
-        flat, ending = self._states[state >> 8], bytes([byte])
+    def _transitions(self) -> np.ndarray:
+        """Rows of a transition's name, its next state and the tokens it emits."""
+        if self._table is None:
+            self._table = np.full((1 << _TABLE_BITS, 3), -1, np.int32)
+        return self._table
+
+    def _compile(self, name: int) -> tuple[int, int, int]:
+        flat, ending = self._states[name >> 8], bytes([name & 0xFF])
         grown = [
             (self._beginnings[flat[n] + ending], flat[n + 1], flat[n + 2])
             for n in range(0, len(flat), 3)
@@ -140,9 +169,7 @@ class Counter:
         for token, before, since in grown:
             if token in self._unfinished:
                 under_way += (token, before, since + emitted)
-        packed = self._number((*under_way, b"", last, 0)) << 16 | emitted + 0x8000
-        self._transitions[state + byte] = packed
-        return packed
+        return name, self._number((*under_way, b"", last, 0)), emitted
 
     def _number(self, flat: tuple) -> int:
         """States are numbered 256 apart, so that a state plus a byte names a transition."""
@@ -165,3 +192,8 @@ class Counter:
             else:
                 return True
         return False
+
+
+def _slot(name: int | np.ndarray) -> int | np.ndarray:
+    """A transition's row in the table, by Fibonacci hashing."""
+    return (name * 0x9E3779B1 & 0xFFFFFFFF) >> 32 - _TABLE_BITS

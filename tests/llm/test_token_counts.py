@@ -28,7 +28,7 @@ def compiled():
 
 @pytest.fixture(scope="module")
 def cramped():
-    return CompiledTokenizer(tokenizer_json("byte_bpe_50k.json"), window_chars=7, max_transitions=20)
+    return CompiledTokenizer(tokenizer_json("byte_bpe_50k.json"), window_chars=7, max_states=100)
 
 
 @settings(max_examples=500, deadline=None)
@@ -39,7 +39,7 @@ def test_counts_equal_those_of_the_library(compiled, count, texts):
 
 @settings(max_examples=100, deadline=None)
 @given(TEXTS)
-def test_tiny_windows_and_forgotten_transitions_change_nothing(cramped, count, texts):
+def test_tiny_windows_and_forgotten_states_change_nothing(cramped, count, texts):
     assert cramped.count(pa.array(texts, pa.string())).tolist() == list(map(count, texts))
 
 

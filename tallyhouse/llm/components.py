@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = materialize(roots.select("node", F.col("component").alias("left"), chosen.alias("right")))
     bridges = materialize(roots.where(F.col("left") != F.col("right")).drop("node").distinct())
     merged = connected_components(bridges).withColumnRenamed("node", "right")
-    nodes = lookup(roots.where(F.col("left") == F.col("right")), merged, "right")
+    nodes = lookup(roots.select("node", "right").distinct(), merged, "right", keys_like=roots)
     return materialize(nodes.select("node", F.coalesce("component", "right").alias("component")))
 
 

@@ -48,7 +48,7 @@ def components(nodes, links):
 
 
 def edited(base, *places):
-    return " ".join(f"edit{places}" if n in places else word for n, word in enumerate(base))
+    return " ".join(f"edit{hash(places)}" if n in places else word for n, word in enumerate(base))
 
 
 def sketch(text, minhash):
@@ -86,7 +86,8 @@ def test_components_of_chains_stars_and_random_links(spark, either_scale):
     links += [(draw.randrange(200, 260), draw.randrange(200, 260)) for _ in range(35)]
     rows = connected_components(small_table(spark, links, "left BIGINT, right BIGINT")).collect()
     expected = components({node for link in links for node in link}, links)
-    assert len(rows) == len(expected) and components(expected, rows) == expected
+    assert len(rows) == len(expected)
+    assert {node: {other for other, its in rows if its == component} for node, component in rows} == expected
 
 
 def test_classes_equal_those_of_aligning_all_pairs(spark, monkeypatch):

@@ -6,6 +6,7 @@ a table with one row per slice. A row's slice is a function of its values alone,
 lost partition can't move it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -97,17 +98,20 @@ class OrderedGroups:
         return rows.join(carries, address == F.col("_address"), "left").drop("_address")
 
 
-def order_groups(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
+def order_groups(
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], hot_rows: float = math.inf
+) -> OrderedGroups:
     """Prepare ordered computations on the groups ``by``, cutting those too large for one task.
 
     ``order`` is ascending with nulls first (negate a number to descend) and must tell the rows of a
     group apart. The cuts come from a sample of bounded size and affect balance, never results.
+    ``hot_rows`` lets groups be cut from a smaller size on than the session's.
     """
     # Windows share a sort only if they order by the same columns, so expressions become columns.
     keys = {key if isinstance(key, str) else f"{_COMPUTED_KEY}{n}": as_column(key) for n, key in enumerate(order)}
     df, order, group = df.withColumns(keys), list(keys), group_hash(by)
     place = _sort_key([group, *order])
-    cuts = _find_cuts(df.select(group.alias("hash"), place.alias("place")))
+    cuts = _find_cuts(df.select(group.alias("hash"), place.alias("place")), hot_rows)
     if not cuts:
         return OrderedGroups(df.withColumn(_SLICE, F.lit(0)), by, order, None)
 
@@ -119,10 +123,10 @@ def order_groups(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
 
 
 def ordinal_rank(
-    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str, hot_rows: float = math.inf
 ) -> DataFrame:
     """Number each group's rows from 1 as ``name``, with the group's size as ``<name>_total``."""
-    return order_groups(df, by, order).running_totals({name: F.lit(1)}).rows
+    return order_groups(df, by, order, hot_rows).running_totals({name: F.lit(1)}).rows
 
 
 def top_k(
@@ -146,12 +150,13 @@ def _sort_key(columns: Sequence[ColumnOrName]) -> Column:
     return F.struct(*[as_column(column).alias(f"k{n}") for n, column in enumerate(columns)])
 
 
-def _find_cuts(places: DataFrame) -> list[Row]:
+def _find_cuts(places: DataFrame, hot_rows: float) -> list[Row]:
     """Places a slice apart within each group, as JSON and in order. A smaller group gets none."""
     spark, n_rows = places.sparkSession, places.count()
-    if n_rows < 2 * hot_group_rows(spark):
+    hot_rows = min(hot_rows, hot_group_rows(spark))
+    if n_rows < 2 * hot_rows:
         return []
-    sample = sample_for_slices(places, max(hot_group_rows(spark), n_rows / max_slices(spark)))
+    sample = sample_for_slices(places, max(hot_rows, n_rows / max_slices(spark)))
     numbered = sample.withColumn("n", F.row_number().over(Window.partitionBy("hash").orderBy("place")))
     spaced = numbered.where(F.col("n") % SAMPLES_PER_SLICE == 0)
     return sorted(spaced.select("hash", "n", F.to_json("place").alias("place")).collect())

@@ -72,7 +72,7 @@ def _classified_texts(rows: DataFrame, minhash: OrderMinHash) -> DataFrame:
     texts = _sketched_texts(rows, minhash)
     members = _bucket_members(texts)
     wanted = texts.select("node", "doc").join(members, "node", "left_semi")
-    bodies = materialize(rows.join(wanted, "doc").select("node", "text").dropDuplicates(["node"]))
+    bodies = materialize(rows.dropDuplicates(["doc"]).join(wanted, "doc").select("node", "text"))
 
     centres = members.groupBy("group").agg(F.max_by("node", F.struct("centrality", "node")).alias("pivot"))
     followers = lookup(members, materialize(centres), "group", "inner").where(F.col("node") != F.col("pivot"))

@@ -23,7 +23,11 @@ def count_at_most(bounds: Sequence[str], key: Column) -> Column:
     """How many of the sorted ``bounds`` are at most ``key``, by binary search."""
     known = constant_array(bounds, "string")
     steps = constant_array([1 << power for power in reversed(range(len(bounds).bit_length()))], "int")
-    return F.aggregate(steps, F.lit(0), lambda n, step: n + F.when(F.get(known, n + step - 1) <= key, step).otherwise(0))
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(known, found + step - 1) <= key, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -33,8 +37,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """
     zero = F.lit(0).cast("long")
 
+    def extend(results: Column, value: Column) -> Column:
+        return F.array_append(results, combine(F.element_at(results, -1), value))
+
     def scan(items: Column, start: Column) -> Column:
-        return F.aggregate(items, F.array(start), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
+        return F.aggregate(items, F.array(start), extend)
 
     def cut(items: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_SCAN_BLOCK))

@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.rows import stored_with_numbers
-from tallyhouse.llm.vectors import QUERY, Tiles, as_matrix, as_queries, best_hits, finite_vectors, search_tiles, shard_of
+from tallyhouse.llm.vectors import (
+    QUERY,
+    Tiles,
+    as_matrix,
+    as_queries,
+    best_hits,
+    finite_vectors,
+    search_tiles,
+    shard_of,
+)
 from tallyhouse.sources.scratch import materialize, releases_scratch
 
 _WAVE_GROWTH = 16
@@ -107,6 +116,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> Iterator[tuple[np
     largest = max(np.abs(matrix.astype(float)).max() for matrix in (points, queries))
     exact = float if largest**2 * points.shape[1] < 2**53 else object
     tree = KdTree(shard["id"].to_numpy(), points.astype(exact))
-    for query, own_id, kth in zip(queries.astype(exact), block["query_id"].to_pylist(), block["kth"].to_pylist(), strict=True):
+    own_ids, kth_scores = block["query_id"].to_pylist(), block["kth"].to_pylist()
+    for query, own_id, kth in zip(queries.astype(exact), own_ids, kth_scores, strict=True):
         hits, _ = tree.search(query, own_id, k, kth)
         yield np.array([found for _, found in hits], np.int64), np.array([-int(cost) for cost, _ in hits], np.int64)

@@ -113,7 +113,8 @@ def build_index(
     empty index finds nothing.
     """
     usable = materialize(_usable(vectors, id_column, vector_column))
-    sample = _unit_rows(bounded_sample(usable.select("vector"), settings.max_fit_rows, settings.seed).toArrow()["vector"])
+    drawn = bounded_sample(usable.select("vector"), settings.max_fit_rows, settings.seed)
+    sample = _unit_rows(drawn.toArrow()["vector"])
     wanted = min(math.sqrt(2 * usable.count()), len(sample) / _MIN_SAMPLES_PER_PARTITION)
     router = fit_router(sample, int(math.log2(max(wanted, 1))), settings.seed)
 

@@ -43,7 +43,10 @@ def duplicate_classes(
     totals = texts.groupBy("class").agg(F.min("doc.id").alias("class_id"), F.sum("n_rows").alias("class_size"))
     known = lookup(texts, materialize(totals), "class").select("doc.text_hash", "class_id", "class_size")
     labelled = lookup(wrap_rows(docs, text_hash=_digest(text_column)), materialize(known), "text_hash")
-    results = {"class_id": F.coalesce("class_id", F.col("row")[id_column]), "class_size": F.coalesce("class_size", F.lit(1))}
+    results = {
+        "class_id": F.coalesce("class_id", F.col("row")[id_column]),
+        "class_size": F.coalesce("class_size", F.lit(1)),
+    }
     return unwrap_rows(labelled, results)
 
 
@@ -112,7 +115,8 @@ def _verified(candidates: DataFrame, bodies: DataFrame, minhash: OrderMinHash) -
     rows = pairs = materialize(candidates.withColumns(ends).select(*ends).distinct())
     for side in ends:
         rows = lookup(rows, bodies.toDF(side, f"{side}_text"), side, "inner", keys_like=pairs)
-    return materialize(rows.where(per_row(aligns, "boolean")("left_text", "right_text")).select(*ends), replaces=[pairs])
+    links = rows.where(per_row(aligns, "boolean")("left_text", "right_text"))
+    return materialize(links.select(*ends), replaces=[pairs])
 
 
 def _with_class(nodes: DataFrame, classes: DataFrame) -> DataFrame:
@@ -138,10 +142,12 @@ def _rare_kmers(texts: DataFrame, minhash: OrderMinHash) -> DataFrame:
         return label_occurrences(minhash.shingles(text)).view(np.int64)
 
     listed = materialize(texts.select("node", "class", per_row(kmers, "array<long>")("text").alias("kmers")))
-    entries = listed.withColumn("length", F.size("kmers")).select("node", "class", "length", F.explode("kmers").alias("group"))
+    sized, length = listed.withColumn("length", F.size("kmers")), F.col("length")
+    entries = sized.select("node", "class", length, F.explode("kmers").alias("group"))
     reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "group"))
     shared = _in_mixed_groups(entries).select("group", "node", "length", reach.alias("reach"))
-    return materialize(shared.where(F.col("reach") >= minhash.needed_matches(F.col("length"), F.col("length") * minhash.threshold)))
+    with_shortest_partner = minhash.needed_matches(length, length * minhash.threshold)
+    return materialize(shared.where(F.col("reach") >= with_shortest_partner))
 
 
 def _settle(members: DataFrame, classes: DataFrame, bodies: DataFrame, minhash: OrderMinHash) -> DataFrame:

@@ -56,7 +56,10 @@ def _is_card(match: Column) -> Column:
     def luhn(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).when(digit < 5, digit * 2).otherwise(digit * 2 - 9)
 
-    return let(_digits(match), lambda digits: F.when(F.length(digits).between(14, 19), _digit_sum(digits, luhn) % 10 == 0))
+    def is_valid(digits: Column) -> Column:
+        return F.when(F.length(digits).between(14, 19), _digit_sum(digits, luhn) % 10 == 0)
+
+    return let(_digits(match), is_valid)
 
 
 def _is_iban(match: Column) -> Column:

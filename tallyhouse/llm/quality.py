@@ -17,6 +17,8 @@ from tallyhouse.frames import cached
 from tallyhouse.llm.rows import bounded_sample, named, whole_text
 
 _SAMPLE_BLOCKS_PER_TEXT = 4
+# Dictionaries are made of 200-byte segments, rated by their 8-byte runs. Fixing both saves a search.
+_SEGMENTS = {"k": 200, "d": 8}
 # A text of this many bytes is trusted by half; shorter ones stay near the share of good texts.
 _HALF_TRUST_BYTES = 256
 _RIDGE = 1e-2
@@ -93,7 +95,8 @@ def fit_quality_classifier(
         def evidence(batch: pa.Array) -> pa.Array:
             return pa.array(list(dictionaries.evidence(batch)), pa.list_(pa.float64()))
 
-        seen = sorted(sample.where(calibrates).select(F.arrow_udf(evidence, "array<double>")("text"), "label").collect())
+        scored = sample.where(calibrates).select(F.arrow_udf(evidence, "array<double>")("text"), "label")
+        seen = sorted(scored.collect())
     features = np.array([row[0] for row in seen]).reshape(-1, 3)
     return QualityClassifier(dictionaries, _platt_weights(features, np.array([row[1] == 1 for row in seen], bool)))
 
@@ -118,7 +121,10 @@ class _Dictionaries:
 
     def _compressor(self, dictionary: bytes) -> zstandard.ZstdCompressor:
         return zstandard.ZstdCompressor(
-            self.settings.level, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False, write_content_size=False
+            level=self.settings.level,
+            dict_data=zstandard.ZstdCompressionDict(dictionary),
+            write_dict_id=False,
+            write_content_size=False,
         )
 
 
@@ -134,7 +140,8 @@ def _build_dictionaries(sample: DataFrame, settings: CompressionSettings) -> _Di
 
 def _train(blocks: list[bytes], settings: CompressionSettings) -> bytes:
     try:
-        return zstandard.train_dictionary(settings.dictionary_bytes, blocks, k=200, d=8, level=settings.level).as_bytes()
+        trained = zstandard.train_dictionary(settings.dictionary_bytes, blocks, level=settings.level, **_SEGMENTS)
+        return trained.as_bytes()
     except zstandard.ZstdError:
         # The trainer refuses a handful of blocks, which then serve as the dictionary as they are.
         return b"".join(blocks)[: settings.dictionary_bytes]

@@ -32,7 +32,7 @@ RECIPE = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of exact and near copies, named by its lowest id."""
-    return duplicate_classes(read_corpus(spark, folder)).select("doc_id", "class_id", "class_size")
+    return duplicate_classes(read_corpus(spark, folder)).select("doc_id", "class_id")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +112,8 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     tokenizer = CompiledTokenizer(read_tokenizer(spark, COUNTING_TOKENIZER, tokenizer_dir))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     counted = count_tokens(read_corpus(spark, folder), tokenizer)
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (counted.n_tokens > TOKEN_LIMIT).alias("over_limit"))
+    over_limit = F.col("n_tokens") > TOKEN_LIMIT
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", over_limit.alias("over_limit"))
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -122,7 +123,8 @@ def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> D
 
 def corpus_classifier(spark: SparkSession, folder: str) -> QualityClassifier:
     """The quality classifier, fitted without the fifth of the labels that is held out to test it."""
-    return fit_quality_classifier(read_corpus(spark, folder), read_corpus(spark, folder, "labels").where(~_is_held_out()))
+    labels = read_corpus(spark, folder, "labels").where(~_is_held_out())
+    return fit_quality_classifier(read_corpus(spark, folder), labels)
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

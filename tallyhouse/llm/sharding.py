@@ -46,7 +46,9 @@ class Sharding:
 
 
 @releases_scratch
-def shard_by_bytes(docs: DataFrame, sharding: Sharding, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def shard_by_bytes(
+    docs: DataFrame, sharding: Sharding, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Add each row's ``size``, its ``shard`` from 0, and its ``slot`` there, gapless from 0.
 
     The size is the text's UTF-8 bytes plus 1, so null and empty texts weigh 1. Equal texts follow
@@ -128,7 +130,7 @@ class _Layout:
         self._bytes_below = [0, *accumulate(cell.size for cell in self._cells)]
 
     def _refine(self, too_coarse: Callable[[], Iterable[_Cell]]) -> None:
-        while finer := {key for cell in too_coarse() for key in _probes_between(cell.first, cell.last, _PROBES_PER_CELL)}:
+        while finer := {key for cell in too_coarse() for key in _probes_between(cell.first, cell.last)}:
             self._count(finer | {cell.first for cell in self._cells})
 
     def _off_target(self, targets: Iterable[float], tolerance: float, group_bytes: float) -> Iterator[_Cell]:
@@ -147,7 +149,7 @@ def _digits(*values: Column) -> Column:
     return F.lpad(F.lower(F.hex(F.xxhash64(*values))), _HASH_DIGITS, "0")
 
 
-def _probes_between(first: str, last: str, count: int) -> set[str]:
+def _probes_between(first: str, last: str, count: int = _PROBES_PER_CELL) -> set[str]:
     """Evenly spaced keys above ``first``, up to ``last``."""
     low, span = int(first, 16), int(last, 16) - int(first, 16)
     return {f"{low + span * n // count + 1:0{len(first)}x}" for n in range(1, count) if span}

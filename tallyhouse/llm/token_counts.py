@@ -126,7 +126,7 @@ def _character_classes() -> np.ndarray:
     classes = np.full(sys.maxunicode + 1, fst.OTHER, np.uint8)
     for kind, others in ((fst.LETTER, r"\P{L}+"), (fst.DIGIT, r"\P{N}+"), (fst.BLANK, r"\S+")):
         classes[_code_points(normalizers.Replace(Regex(others), "").normalize_str(everything))] = kind
-    for kind, members in {fst.SPACE: " ", fst.QUOTE: "'", fst.STMD: "stmd", fst.RV: "rv", fst.E: "e", fst.L: "l"}.items():
+    for kind, members in fst.OWN_CLASSES.items():
         classes[_code_points(members)] = kind
     return classes
 

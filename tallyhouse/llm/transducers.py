@@ -13,6 +13,7 @@ import pyarrow as pa
 # Classes of characters. Some letters have their own, for the endings 's 't 'm 'd 're 've and 'll.
 OTHER, DIGIT, BLANK, SPACE, QUOTE, BORDER, LETTER, STMD, RV, E, L = range(11)
 _N_CLASSES = 11
+OWN_CLASSES = {SPACE: " ", QUOTE: "'", STMD: "stmd", RV: "rv", E: "e", L: "l"}
 # States of the splitter: what the piece read so far consists of.
 _FRESH, _LETTERS, _DIGITS, _OTHERS, _ENDS_BLANK, _ENDS_SPACE, _QUOTED, _QUOTED_RV, _QUOTED_L = range(9)
 _N_STATES = 9
@@ -40,7 +41,8 @@ class Splitter:
             maps.extend(sorted(set(map(tuple, self._next[list(known)].T)) - set(maps)))
         number = {state_map: n for n, state_map in enumerate(maps)}
         self._maps = np.array(maps, np.uint8)
-        self._then_class = np.array([[number[tuple(m)] for m in self._next[first].T] for first in self._maps], np.uint16)
+        longer = [[number[tuple(m)] for m in self._next[first].T] for first in self._maps]
+        self._then_class = np.array(longer, np.uint16)
         self._then_map = np.array([[number[tuple(m)] for m in self._maps[:, first]] for first in self._maps], np.uint16)
 
     def run(self, classes: np.ndarray, state: int) -> tuple[np.ndarray, np.ndarray]:

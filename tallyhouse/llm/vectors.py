@@ -35,7 +35,7 @@ class Tiles:
 
 def finite_vectors(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id`` and ``vector`` of the rows that have an id and a vector of finite numbers only."""
-    rows = df.select(named(id_column).cast("long").alias("id"), named(vector_column).cast("array<double>").alias("vector"))
+    rows = df.select(named(id_column).cast("long"), named(vector_column).cast("array<double>")).toDF("id", "vector")
     return rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < float("inf")))
 
 
@@ -60,7 +60,8 @@ def search_tiles(rows: DataFrame, queries: DataFrame, n_blocks: Column, search:
 
     shards = rows.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     blocks = queries.withColumn("block", F.pmod(F.xxhash64(*QUERY), n_blocks).cast("int"))
-    tiles = shards.select("shard", "block", "id", "vector").groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
+    tile = ["shard", "block"]
+    tiles = shards.select(*tile, "id", "vector").groupBy(*tile).cogroup(blocks.groupBy(*tile))
     return tiles.applyInArrow(search_tile, f"query_id long, query_hash long, id long, score {score_type}")
 
 

@@ -32,7 +32,8 @@ def assert_clashes_survive(rows):
 
 def words(seed, count):
     draw = random.Random(seed)
-    return ["".join(draw.choices(["ka", "lo", "mi", "ne", "ru", "ta", "vé", "zo"], k=draw.randint(2, 5))) for _ in range(count)]
+    syllables = ["ka", "lo", "mi", "ne", "ru", "ta", "vé", "zo"]
+    return ["".join(draw.choices(syllables, k=draw.randint(2, 5))) for _ in range(count)]
 
 
 def prose(seed, count):

@@ -37,7 +37,8 @@ def assert_account(found, weights, recipe):
     assert Counter(row[:3] for row in found) == Counter(ROWS)
     assert taken == pytest.approx(targets, abs=0.5)
     for row in found:
-        assert (row.size, row.source_size, row.target) == (row.n or 0, sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.size, row.source_size) == (row.n or 0, sizes[row.source])
+        assert row.target == pytest.approx(targets[row.source])
         epochs = taken[row.source] / max(row.source_size, 1)
         assert np.floor(epochs) * row.size <= row.taken <= np.ceil(epochs) * row.size <= recipe.max_epochs * row.size
 

@@ -101,10 +101,12 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, monkeypatch):
     rows = [*enumerate(texts), (3, texts[3]), (3, prose(5, 20)), (None, texts[70]), (None, prose(6, 20))]
 
     listed = [shingles(text) for _, text in rows]
-    classes = components(range(len(rows)), [(a, b) for a, b in combinations(range(len(rows)), 2) if are_similar(listed[a], listed[b])])
+    links = [(a, b) for a, b in combinations(range(len(rows)), 2) if are_similar(listed[a], listed[b])]
+    classes = components(range(len(rows)), links)
     lowest = {n: min((rows[m][0] for m in own if rows[m][0] is not None), default=None) for n, own in classes.items()}
     # Wide buckets make many texts meet that don't link, which the later rounds must sort out.
-    found = duplicate_classes(with_clashes(documents(spark, rows), "class_id"), OrderMinHash(samples_per_band=1, bands=8)).collect()
+    minhash = OrderMinHash(samples_per_band=1, bands=8)
+    found = duplicate_classes(with_clashes(documents(spark, rows), "class_id"), minhash).collect()
     expected = [(*row, lowest[n], len(classes[n])) for n, row in enumerate(rows)]
     assert Counter((row.doc_id, row.text, row.class_id, row.class_size) for row in found) == Counter(expected)
     assert_clashes_survive(found)
@@ -114,6 +116,7 @@ def test_one_row_of_each_class_stays_when_groups_are_hot(spark, as_if_huge):
     base, long = words(1, 200), words(2, 60_000)
     rows = [(n, edited(base, n)) for n in range(10, 50)] + [(5, "the same row")] * 40
     rows += [(60, edited(long)), (61, edited(long[300:], *range(0, 50_000, 100))), (62, edited(long[:30_000]))]
-    kept = drop_near_duplicates(with_clashes(documents(spark, [*rows, (None, None), (None, "alone"), (70, "")]))).collect()
+    rows += [(None, None), (None, "alone"), (70, "")]
+    kept = drop_near_duplicates(with_clashes(documents(spark, rows))).collect()
     assert Counter(row.doc_id for row in kept) == Counter([5, 10, 60, 62, 70, None])
     assert_clashes_survive(kept)

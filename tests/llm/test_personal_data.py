@@ -27,7 +27,12 @@ PLAIN_RULES = {
 
 
 def base_spans(text):
-    found = [(kind, *m.span()) for kind, (rule, holds) in PLAIN_RULES.items() for m in re.finditer(rule, text or "") if holds(m[0])]
+    found = [
+        (kind, *match.span())
+        for kind, (rule, holds) in PLAIN_RULES.items()
+        for match in re.finditer(rule, text or "")
+        if holds(match[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -37,8 +42,10 @@ def search(spark, texts, **options):
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
     draw = random.Random(0)
-    fragments = [*"aZ_.@+-( )\n7😀é", "0", "255", "256", ".1.2.3", "a@b.c", "+1", CARD, "0000000", "555-0100", " version ", " order "]
-    texts = ["".join(draw.choices(fragments, k=draw.randrange(25))) for _ in range(4000)] + ["a@b.c_d@e.f", "1.2.3." + "0" * 40]
+    fragments = [*"aZ_.@+-( )\n7😀é", "0", "255", "256", ".1.2.3", "a@b.c", "+1", CARD, "0000000", "555-0100"]
+    fragments += [" version ", " order "]
+    texts = ["".join(draw.choices(fragments, k=draw.randrange(25))) for _ in range(4000)]
+    texts += ["a@b.c_d@e.f", "1.2.3." + "0" * 40]
     found = [[span[:3] for span in row.spans if span.kind in PLAIN_RULES] for row in search(spark, texts)]
     assert found == list(map(base_spans, texts))
     assert {span[0] for spans in found for span in spans} == {recognizer.kind for recognizer in BASE_RECOGNIZERS}
@@ -76,7 +83,7 @@ def test_redaction_on_odd_rows(spark):
         (None, None),
         ("", ""),
         ("nothing 42", "nothing 42"),
-        (f"😀 a@b.example﻿, {CARD}", "😀 [EMAIL]﻿, [CARD]"),
+        (f"😀 a@b.example\ufeff, {CARD}", "😀 [EMAIL]\ufeff, [CARD]"),
         ("root@192.0.2.1.example ends", "[EMAIL] ends"),
         ("root@192.0.2.1.example ends", "[EMAIL] ends"),
     ]

@@ -67,7 +67,9 @@ def test_layout_repeats_and_useless_labels_do_not_change_the_fit(spark, classifi
     assert scores(again, docs) == scores(classifier, docs)
 
 
-@pytest.mark.parametrize(("condition", "low", "high"), [("false", 0.5, 0.5), ("quality = 1", 0.95, 1), ("quality = 0", 0, 0.1)])
+@pytest.mark.parametrize(
+    ("condition", "low", "high"), [("false", 0.5, 0.5), ("quality = 1", 0.95, 1), ("quality = 0", 0, 0.1)]
+)
 def test_without_both_classes_all_texts_score_alike(docs, labels, condition, low, high):
     found = list(scores(fit_quality_classifier(docs, labels.where(condition)), docs).values())
     assert low <= min(found) <= high and np.ptp(found) < 1e-9

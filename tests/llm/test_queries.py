@@ -14,15 +14,16 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyhouse.frames import small_table
+from tallyhouse.llm import __main__ as command
 from tallyhouse.llm import queries
 from tallyhouse.llm.queries_sql import EXACT_NEIGHBOURS
 from tallyhouse.sources.scratch import materialize
 from tests.llm.support import assert_clashes_survive, corpus_rows, tokenizer_json, with_clashes
 from tests.llm.test_personal_data import base_spans
-from tests.support import frame_of, rows_of, stored_frame
+from tests.support import frame_of, only_run, rows_of, stored_frame
 
 COLUMNS = {
-    queries.near_duplicates: "doc_id bigint, class_id bigint, class_size bigint",
+    queries.near_duplicates: "doc_id bigint, class_id bigint",
     queries.quality_scores: "doc_id bigint, held_out boolean, score double, predicted int",
     queries.approximate_neighbours: "query_id bigint, rank int, vec_id bigint, score double",
     queries.deduplicated_lines: "doc_id bigint, text string, removed_lines array<int>, n_removed_lines bigint",
@@ -64,9 +65,11 @@ def test_quality_holds_on_labels_that_the_fit_never_saw(spark, small_dir, tmp_pa
     labelled = frame_of(scored).merge(stored_frame(small_dir, "labels"))
     assert list(labelled.held_out) == [zlib.crc32(str(n).encode()) % 5 == 0 for n in labelled.doc_id]
     held_out = labelled[labelled.held_out]
-    assert held_out[held_out.quality == 1].predicted.mean() > 0.97 and held_out[held_out.quality == 0].predicted.mean() < 0.25
+    kept = held_out.groupby("quality").predicted.mean()
+    assert kept[1] > 0.97 and kept[0] < 0.25
 
-    labelled.assign(quality=labelled.quality ^ labelled.held_out)[["doc_id", "quality"]].to_parquet(tmp_path / "labels.parquet")
+    flipped = labelled.assign(quality=labelled.quality ^ labelled.held_out)
+    flipped[["doc_id", "quality"]].to_parquet(tmp_path / "labels.parquet")
     stored_frame(small_dir, "documents")[["doc_id", "text"]].to_parquet(tmp_path / "documents.parquet")
     assert rows_of(queries.quality_scores(spark, str(tmp_path))) == rows_of(scored)
 
@@ -83,20 +86,23 @@ def test_approximate_neighbours_have_a_recall_of_nine_tenths(spark, small_dir):
 def test_exact_neighbours_match_their_sql(spark, small_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{small_dir}/embeddings.parquet").create_view("embeddings")
-        assert rows_of(queries.exact_neighbours(spark, small_dir)) == sorted(connection.sql(EXACT_NEIGHBOURS).fetchall())
+        expected = sorted(connection.sql(EXACT_NEIGHBOURS).fetchall())
+        assert rows_of(queries.exact_neighbours(spark, small_dir)) == expected
 
 
 def test_packing_holds_every_token_in_nearly_the_fewest_sequences(spark, small_dir, texts):
-    library, pieces = Tokenizer.from_str(tokenizer_json("word_bpe_49k.json")), rows_of(queries.packed_sequences(spark, small_dir))
-    encoded = {n: np.array([*library.encode(text, add_special_tokens=False).ids, 1], "<u4") for n, text in texts.items()}
+    library = Tokenizer.from_str(tokenizer_json("word_bpe_49k.json"))
+    pieces = rows_of(queries.packed_sequences(spark, small_dir))
+    encoded = {n: np.array([*library.encode(t, add_special_tokens=False).ids, 1], "<u4") for n, t in texts.items()}
     cut = [(n, at, ids[at : at + 4096]) for n, ids in sorted(encoded.items()) for at in range(0, len(ids), 4096)]
     assert [piece[:5] for piece in pieces] == [(n, at // 4096, at, len(ids), zlib.crc32(ids)) for n, at, ids in cut]
     assert len({piece[5] for piece in pieces}) <= sum(map(len, encoded.values())) / 4096 + 2
 
 
 def test_shards_and_token_counts_describe_the_whole_texts(spark, small_dir, texts):
-    library, shards = Tokenizer.from_str(tokenizer_json("byte_bpe_50k.json")), frame_of(queries.balanced_shards(spark, small_dir))
-    assert dict(zip(shards.doc_id, shards.text_crc32, strict=True)) == {n: zlib.crc32(t.encode()) for n, t in texts.items()}
+    library = Tokenizer.from_str(tokenizer_json("byte_bpe_50k.json"))
+    shards = frame_of(queries.balanced_shards(spark, small_dir))
+    assert dict(shards.set_index("doc_id").text_crc32) == {n: zlib.crc32(text.encode()) for n, text in texts.items()}
     assert list(shards.groupby("shard")["size"].sum()) == pytest.approx([shards["size"].sum() / 8] * 8, rel=0.1)
     counts = [(n, len(text.encode()), len(library.encode(text))) for n, text in sorted(texts.items())]
     assert rows_of(queries.token_counts(spark, small_dir)) == [(*row, row[2] > 512) for row in counts]
@@ -115,15 +121,25 @@ def test_personal_data_digests(spark, small_dir, texts):
         spans = base_spans(texts[row.doc_id])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
-        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest() and set(listed) <= set(row.spans.split(","))
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(","))
+
+
+def test_the_command_line_writes_a_complete_run(spark, tiny_dir, tmp_path, monkeypatch):
+    released = []
+    monkeypatch.setattr(command, "release_scratch", released.append)
+    command.main(["balanced_shards", "--input", tiny_dir, "--output", str(tmp_path)])
+    assert len(stored_frame(only_run(tmp_path), "balanced_shards")) == len(corpus_rows(tiny_dir)) and released
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, small_dir, texts):
     good = {row["doc_id"] for row in corpus_rows(small_dir, "labels") if row["quality"]}
-    first, second = (texts[n].split()[::-1][:300] for n in sorted(good, key=lambda n: -len(set(texts[n].split())))[::40][:2])
+    richest = sorted(good, key=lambda n: -len(set(texts[n].split())))
+    first, second = (texts[richest[place]].split()[::-1][:300] for place in (0, 40))
     # Made up for the test from the corpus's own words: near copies on one line, an exact copy, and junk.
     planted = [(5000, " ".join(first)), (5001, " ".join(first[3:])), (5002, " ".join(second)), (5003, " ".join(second))]
-    planted += [(5002, " ".join(second)), (5004, "!! ".join(first).upper()), (5005, None), (5006, ""), (None, " ".join(second[::2]))]
+    planted += [(5002, " ".join(second)), (5004, "!! ".join(first).upper())]
+    planted += [(5005, None), (5006, ""), (None, " ".join(second[::2]))]
     corpus = queries.read_corpus(spark, small_dir)
     extra = small_table(spark, [(n, text, None, None, len(text or "")) for n, text in planted], corpus.schema)
     tables = [with_clashes(corpus.union(extra), "size", "taken", "epoch", "score", "removed_lines", "length")]

@@ -13,9 +13,11 @@ ROWS = [(n, prose(n % 2500, random.Random(n % 2500).randrange(1, 20))) for n in
 def checked(sharded, rows):
     """The result as a pandas table, after making sure that it is whole and that its slots are gapless."""
     found = sharded.collect()
-    assert Counter((r.doc_id, r.text, r.size) for r in found) == Counter((n, t, len((t or "").encode()) + 1) for n, t in rows)
+    expected = Counter((n, text, len((text or "").encode()) + 1) for n, text in rows)
+    assert Counter((row.doc_id, row.text, row.size) for row in found) == expected
     sizes = Counter(row.shard for row in found)
-    assert sorted((row.shard, row.slot) for row in found) == [(s, slot) for s in sorted(sizes) for slot in range(sizes[s])]
+    places = [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in found) == places
     return frame_of(sharded.select("shard", "size", "text"))
 
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.token_counts import CompiledTokenizer, count_tokens
 from tests.llm.support import assert_clashes_survive, documents, prose, tokenizer_json, with_clashes
 
-FRAGMENTS = [*"'strevlmdS  \n\t\xa0\x85\x1c\0-=1²é中😀́", "aaaa", "----", "the", "ing", "<|", "<|endoftext|>"]
+FRAGMENTS = [*"'strevlmdS  \n\t\xa0\x85\x1c\0-=1²é中😀\u0301", "aaaa", "----", "the", "ing", "<|", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=60).map("".join), max_size=6)
 
 
@@ -57,7 +57,7 @@ def test_odd_rows(spark, compiled, count):
 
 def test_broken_utf8_counts_as_the_replacement_character(spark, compiled, count):
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    assert count_tokens(broken, compiled).select("n_tokens").first()[0] == count("a�b")
+    assert count_tokens(broken, compiled).select("n_tokens").first()[0] == count("a\ufffdb")
 
 
 def test_other_kinds_of_tokenizer_are_refused():

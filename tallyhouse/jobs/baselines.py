@@ -107,7 +107,8 @@ def _run(
         return materialize(profiling.per_table(tables, profiling.null_counts))
 
     results, gaps = run_concurrently(spark, {"results": predict, "gaps": count_gaps}).values()
-    audit = {"table_sizes": profiling.table_sizes(gaps), "null_counts": gaps, "foreign_keys": foreign_keys_among(tables)}
+    sizes, foreign_keys = profiling.table_sizes(gaps), foreign_keys_among(tables)
+    audit = {"table_sizes": sizes, "null_counts": gaps, "foreign_keys": foreign_keys}
     publish_tables(spark, results | audit | details, output_dir)
     return results["predictions"]
 

@@ -39,34 +39,42 @@ def with_nearest(df: DataFrame, key: str, coordinates: Sequence[Column], k: int,
     placed = df.withColumn("_point", F.array(*[coordinate.cast("double") + 0.0 for coordinate in coordinates]))
     points = placed.select(F.col(key).cast("long").alias("id"), F.col("_point").alias("point"))
     points = materialize(top_k(points, ["point"], ["id"], k + 1))
-    spark, width = df.sparkSession, len(coordinates)
-    cell_rows = max(hot_group_rows(spark), points.count() / max_slices(spark))
+    by_point = materialize(_nearest_by_point(points, len(coordinates), k + 1).toDF("_point", "_nearest"))
+    others = F.slice(F.array_remove("_nearest", F.col(key)), 1, k)
+    return lookup(placed, by_point, "_point").select(*df.columns, others.alias(name))
+
+
+def _nearest_by_point(points: DataFrame, width: int, k: int) -> DataFrame:
+    """Each distinct point, with the ids of the ``k`` nearest rows, its own included."""
+    cell_rows = max(hot_group_rows(points.sparkSession), points.count() / max_slices(points.sparkSession))
     cuts = _Cuts.fit(_matrix(sample_for_slices(points, cell_rows).toArrow()["point"], width), SAMPLES_PER_SLICE)
 
     def touched(centres: pa.Array, squared_radii: pa.Array) -> pa.Array:
         balls, cells = cuts.touched(_matrix(centres, width), squared_radii.to_numpy())
         return pa.ListArray.from_arrays(np.searchsorted(balls, np.arange(len(centres) + 1)).astype(np.int32), cells)
 
-    def search(members: pa.Table, queries: pa.Table) -> pa.Table:
-        ids, squared = _nearest(members["id"].to_numpy(), _matrix(members["point"], width), _matrix(queries["point"], width), k + 1)
-        askers, places = np.nonzero(np.isfinite(squared))
-        return pa.table({"query": queries["query"].take(askers), "id": ids[askers, places], "squared": squared[askers, places]})
-
     cells_within = F.arrow_udf(touched, "array<long>")
-    homed = materialize(points.withColumn("cell", cells_within("point", F.lit(0.0))[0]), replaces=[points])
-    queries = homed.where(F.col("rank") == 1).select(F.col("id").alias("query"), "point", "cell")
+    homed = materialize(points.withColumn("cell", cells_within("point", F.lit(0.0))[0]))
+    queries = homed.where(F.col("rank") == 1).select("id", "point", "cell").toDF("query", "point", "cell")
+    at_home = materialize(_search_cells(homed, queries, width, k))
+
+    radius = F.when(F.count("*") == k, F.max("squared")).otherwise(math.inf)
+    balls = queries.join(at_home.groupBy("query").agg(radius.alias("squared")), "query")
+    other_cells = F.explode(F.array_remove(cells_within("point", "squared"), F.col("cell")))
+    hits = at_home.union(_search_cells(homed, balls.select("query", "point", other_cells.alias("cell")), width, k))
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("squared", "id"))), 1, k)["id"]
+    return queries.join(hits.groupBy("query").agg(nearest.alias("nearest")), "query").select("point", "nearest")
+
 
-    def hits_of(asking: DataFrame) -> DataFrame:
-        tiles = homed.groupBy("cell").cogroup(asking.toDF(*asking.columns).groupBy("cell"))
-        return tiles.applyInArrow(search, "query long, id long, squared double")
+def _search_cells(points: DataFrame, queries: DataFrame, width: int, k: int) -> DataFrame:
+    def search(members: pa.Table, asking: pa.Table) -> pa.Table:
+        known, asked = _matrix(members["point"], width), _matrix(asking["point"], width)
+        ids, squared = _nearest(members["id"].to_numpy(), known, asked, k)
+        found = np.nonzero(np.isfinite(squared))
+        return pa.table({"query": asking["query"].take(found[0]), "id": ids[found], "squared": squared[found]})
 
-    at_home = materialize(hits_of(queries))
-    radii = at_home.groupBy("query").agg(F.when(F.count("*") > k, F.max("squared")).otherwise(math.inf).alias("squared"))
-    others = F.explode(F.array_remove(cells_within("point", "squared"), F.col("cell"))).alias("cell")
-    hits = at_home.union(hits_of(queries.join(radii, "query").select("query", "point", others)))
-    ranked = hits.groupBy("query").agg(F.slice(F.sort_array(F.collect_list(F.struct("squared", "id"))), 1, k + 1).alias("best"))
-    by_point = materialize(queries.join(ranked, "query").select(F.col("point").alias("_point"), F.col("best.id").alias(name)))
-    return lookup(placed, by_point, "_point").select(*df.columns, F.slice(F.array_remove(name, F.col(key)), 1, k).alias(name))
+    cells = points.groupBy("cell").cogroup(queries.groupBy("cell"))
+    return cells.applyInArrow(search, "query long, id long, squared double")
 
 
 @dataclass(frozen=True)
@@ -116,7 +124,8 @@ def _nearest(ids: np.ndarray, points: np.ndarray, queries: np.ndarray, k: int) -
                 squared = np.hstack([best[block], ((queries[block, None] - points[own]) ** 2).sum(axis=2)])
                 known = np.hstack([best_ids[block], np.tile(ids[own], (len(block), 1))])
                 order = np.lexsort((known, squared))[:, :k]
-                best[block], best_ids[block] = np.take_along_axis(squared, order, 1), np.take_along_axis(known, order, 1)
+                best[block] = np.take_along_axis(squared, order, axis=1)
+                best_ids[block] = np.take_along_axis(known, order, axis=1)
 
     everyone, homes = cuts.touched(queries, np.zeros(len(queries)))
     scan(everyone, homes)

@@ -86,7 +86,8 @@ def placeholder_identities(spark: SparkSession, folder: str, seed: int = DEFAULT
 @releases_scratch
 def generated_categories(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Amounts and gaps cut into equal bins, labelled by up to 100 drawn cities and 100 fake names."""
-    rows, pools = read_table(spark, folder, "card_transactions"), identity_pools(read_table(spark, folder, "bank_customers"))
+    rows = read_table(spark, folder, "card_transactions")
+    pools = identity_pools(read_table(spark, folder, "bank_customers"))
     ranges, columns = observe_ranges(rows, ["transaction_amount", "hours_since_last_txn"]), {}
     for (name, generator), observed in zip({"city": "city", "name": "full_name"}.items(), ranges, strict=True):
         labels = GeneratedLabels(generator, n_categories=100).draw(spark, seed, name, pools)

@@ -45,7 +45,8 @@ def read_csv(
         alike[file.header].append(file)
     schema = schema or _text_schema(next(iter(alike)))
     fields = [field for field in schema if all(field.name in header for header in alike)]
-    if absent := [field.name for field in schema if field not in fields and field.name not in (*optional, order_column)]:
+    dispensable = (*optional, order_column)
+    if absent := [field.name for field in schema if field not in fields and field.name not in dispensable]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
 
     names, text = [field.name for field in fields], null_markers if markers_as_null else F.col

@@ -168,7 +168,8 @@ def _joined_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     placed = lines.join(_block_starts(lines), ["file", "block"])
     is_last = F.col("is_filled") & (_as_entered("open") == 0)
     number = (F.col("n_before") + _as_entered("ended") - as_flag(is_last)).alias("record")
-    parts = placed.groupBy("file", number).agg(F.sort_array(F.collect_list(F.struct("block", "position", text))).alias("parts"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "position", text)))
+    parts = placed.groupBy("file", number).agg(in_order.alias("parts"))
     record = F.btrim(F.concat_ws("", "parts.text"), F.lit("\r\n"))
     records = parts.where((F.col("record") > 0) & (record != ""))
     return materialize(records.select("file", F.col("record").alias("position"), _split_cells(record).alias("cells")))
@@ -182,8 +183,9 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     blocks = blocks.withColumn("starts_open", F.lag("open0", default=0).over(in_file))
     n_before = F.sum(_as_entered("ended")).over(_so_far(in_file)) - _as_entered("ended")
     never_closes = (F.col("open0") == 1) & F.lead("block").over(in_file).isNull()
-    starts = materialize(blocks.select("file", "block", "starts_open", n_before.alias("n_before"), never_closes.alias("never_closes")))
-    if broken := starts.where("never_closes").first():
+    starts = blocks.select("file", "block", "starts_open", n_before.alias("n_before"), never_closes.alias("is_broken"))
+    starts = materialize(starts)
+    if broken := starts.where("is_broken").first():
         raise UnreadableCsv(f"{unquote(broken.file)} ends within a quoted cell")
     return starts
 

@@ -84,7 +84,7 @@ def start_first_deliveries(
     come any time later. A batch's work doesn't grow with the history.
     """
     state = stream.groupBy(key).agg(F.min(ARRIVAL_ORDER).alias("_earliest"), F.count("*").alias("_n_ever"))
-    passes = F.col(f"_first.{ARRIVAL_ORDER}") == F.col("_earliest") if corrections else F.col("_n_now") == F.col("_n_ever")
+    is_earliest, is_new = F.col("_first")[ARRIVAL_ORDER] == F.col("_earliest"), F.col("_n_now") == F.col("_n_ever")
 
     def pass_first(batch: DataFrame, batch_id: int) -> None:
         by_key = batch.groupBy(key).agg(
@@ -94,7 +94,7 @@ def start_first_deliveries(
         )
         # Cached, so that the state is updated once however often the rows are read. The count also
         # updates it in a replayed batch, for which the handler may have nothing left to do.
-        with cached(by_key.where(passes).select("_first.*")) as firsts:
+        with cached(by_key.where(is_earliest if corrections else is_new).select("_first.*")) as firsts:
             firsts.count()
             handle(firsts, batch_id)
 

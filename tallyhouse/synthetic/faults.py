@@ -126,7 +126,8 @@ def plant_orphans(df: DataFrame, draws: Draws, parent_ids: Mapping[str, DataFram
     fresh = _fresh_ids(hits.where("_is_hit").drop("_is_hit"), n_touched, in_use, streams)
     by_row = fresh.groupBy("_position").agg(F.map_from_entries(F.collect_list(F.struct("_key", "_id"))).alias("_ids"))
     replaced = {column: F.coalesce(F.try_element_at("_ids", F.lit(column)), column) for column in parent_ids}
-    return df.where(~is_touched).unionByName(touched.join(by_row, "_position").withColumns(replaced).select(*df.columns))
+    orphans = touched.join(by_row, "_position").withColumns(replaced)
+    return df.where(~is_touched).unionByName(orphans.select(*df.columns))
 
 
 def make_messy(

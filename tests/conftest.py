@@ -39,13 +39,20 @@ def either_scale(request):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tiny_dir(data_dir):
+    return str(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_dir):
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -159,12 +159,15 @@ def test_own_spec_with_report_and_second_copy(spark, tmp_path):
 
 def test_a_spec_may_draw_its_labels_and_use_the_names_of_reports(spark, tiny_dir, tmp_path):
     drawn = {"town": {"generator": "city", "n_categories": 6}, "x0": {"generator": "email", "n_categories": 3}}
-    spec = {"name": "profile", "n_rows": 500, "classes": {"a": 0.5, "b": 0.5}, "numeric": {"blanked": [1, 9]}, "categorical": drawn}
+    spec = {"name": "profile", "n_rows": 500, "classes": {"a": 0.5, "b": 0.5}}
+    spec |= {"numeric": {"blanked": [1, 9]}, "categorical": drawn}
     (tmp_path / "spec.json").write_text(json.dumps(spec))
     table_from_spec(spark, tiny_dir, f"{tmp_path}/out", f"{tmp_path}/spec.json")
     table, profile = (csv_frame(only_run(tmp_path / "out") / name) for name in ("profile", "reports/profile"))
-    assert len(table) == 500 and set(table) == set(profile.column_name) == {"row_no", "blanked", "town", "x0", "event_label"}
-    assert 3 < table.town.nunique() <= 6 and set(table.town.dropna()) <= set(stored_frame(tiny_dir, "bank_customers").city.str.strip())
+    assert len(table) == 500
+    assert set(table) == set(profile.column_name) == {"row_no", "blanked", "town", "x0", "event_label"}
+    cities = stored_frame(tiny_dir, "bank_customers").city.str.strip()
+    assert 3 < table.town.nunique() <= 6 and set(table.town.dropna()) <= set(cities)
     assert table.x0.nunique() == 3 and table.x0.str.endswith(".example").all()
 
 

@@ -95,12 +95,13 @@ def test_the_fraud_report_counts_multiplied_training_rows(spark, awkward_dir, tm
     baselines.fraud_baseline(spark, awkward_dir, str(tmp_path), forest)
     predicted = frame_of(FraudModel.fit(rows, forest).predict(rows, "p").select("row_no", "p"))
     delivered = stored_frame(awkward_dir, "card_transactions").dropna(subset="is_fraud").merge(predicted)
-    train = delivered.merge(stored_frame(awkward_dir, "bank_customers"), "left").merge(stored_frame(awkward_dir, "merchants"), "left")
+    customers, merchants = (stored_frame(awkward_dir, name) for name in ("bank_customers", "merchants"))
+    train = delivered.merge(customers, "left").merge(merchants, "left")
     run = only_run(tmp_path)
     assert csv_frame(run / "class_balance").query("split == 'train'").n_rows.sum() == len(train) > len(delivered)
     area = brute_force.pr_area(train.is_fraud.to_numpy(), train.p.to_numpy())
     assert csv_frame(run / "metrics").set_index("split").auc_pr["train"] == pytest.approx(area)
-    assert tuple(csv_frame(run / "table_sizes").set_index("table_name").loc["merchants"]) == stored_frame(awkward_dir, "merchants").shape
+    assert tuple(csv_frame(run / "table_sizes").set_index("table_name").loc["merchants"]) == merchants.shape
 
 
 def test_answers_never_reach_the_fraud_model(spark, awkward_dir, tmp_path):
@@ -160,7 +161,8 @@ def test_compare_fraud_models_counts_multiplied_rows(spark, small_dir):
     is_fraud = stored_frame(small_dir, "outcomes").set_index("entity_id").flag[held_out.transaction_id].to_numpy() == 1
     recalls = [(chances[is_fraud] >= cut).mean() for cut in chances if (chances[~is_fraud] >= cut).mean() <= 0.05]
     assert report["logistic", "auc_pr"] == pytest.approx(brute_force.pr_area(is_fraud.astype(int), chances))
-    assert report["logistic", "f1"] == pytest.approx(2 * sum(is_fraud & (chances > 0.5)) / (sum(is_fraud) + sum(chances > 0.5)))
+    is_flagged = chances > 0.5
+    assert report["logistic", "f1"] == pytest.approx(2 * sum(is_fraud & is_flagged) / (sum(is_fraud) + sum(is_flagged)))
     assert report["logistic", "recall_at_5fpr"] == pytest.approx(max(recalls), abs=0.02)
 
 

@@ -78,7 +78,8 @@ def test_columns_are_found_by_name_and_typed_leniently(spark, tmp_path):
 
 def test_types_are_inferred_from_every_cell_and_names_are_kept(spark, tmp_path):
     header = 'a.b,"two\nlines",huge,say `x`,truth,TRUTH,truth,\n'
-    (tmp_path / "t.csv").write_text(f"{header}007,1,9223372036854775808, -Inf,TRUE,true,3,\n +7 ,NA,1,1e3,false,,x,NULL\n")
+    lines = "007,1,9223372036854775808, -Inf,TRUE,true,3,\n +7 ,NA,1,1e3,false,,x,NULL\n"
+    (tmp_path / "t.csv").write_text(header + lines)
     assert [row[:5] for row in rows_of(csv_inferred_profile(spark, f"{tmp_path}/t.csv", f"{tmp_path}/out"))] == [
         ("", "DOUBLE", 2, 0, 0),
         ("TRUTH", "STRING", 1, 1, 1),
@@ -130,7 +131,11 @@ def test_a_quote_that_never_closes_is_refused(spark, tmp_path):
 
 
 def test_arrival_numbers_follow_file_names_and_lines_at_any_split_size(spark, tmp_path):
-    parts = {"transactions_train/part-0": range(3), "transactions_train/part-1": range(3, 300), "transactions_eval/a": range(300, 400)}
+    parts = {
+        "transactions_train/part-0": range(3),
+        "transactions_train/part-1": range(3, 300),
+        "transactions_eval/a": range(300, 400),
+    }
     for name, numbers in parts.items():
         lines = [f'T{n},C,"M\n"\n' if n == 350 else f"T{n},C,M\n" for n in numbers]
         (tmp_path / name).parent.mkdir(exist_ok=True)
@@ -144,7 +149,8 @@ def test_arrival_numbers_follow_file_names_and_lines_at_any_split_size(spark, tm
 
 def test_parquet_may_be_partitioned_but_may_not_lack_a_column(spark, tiny_dir, tmp_path):
     payments = read_table(spark, tiny_dir, "payment_history")
-    payments.withColumn("batch", F.lit(7)).write.partitionBy("batch", "month_number").parquet(f"{tmp_path}/payment_history")
+    writer = payments.withColumn("batch", F.lit(7)).write.partitionBy("batch", "month_number")
+    writer.parquet(f"{tmp_path}/payment_history")
     assert rows_of(read_table(spark, str(tmp_path), "payment_history")) == rows_of(payments)
     read_table(spark, tiny_dir, "products").withColumnRenamed("balance", "amount").write.parquet(f"{tmp_path}/products")
     with pytest.raises(ValueError, match="lacks the columns balance"):

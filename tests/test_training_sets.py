@@ -12,13 +12,14 @@ from tallyhouse.models.selection import forward_selection
 from tallyhouse.operators.neighbours import with_nearest
 from tallyhouse.plans import training
 from tallyhouse.sources.catalog import TRANSACTION_MEASURES
-from tests.support import assert_mean, assert_share, frame_of, rows_of, stored_frame
+from tests.support import assert_mean, assert_share, frame_of, stored_frame
 
 
 def test_nearest_rows_are_exact_with_ties_outliers_and_a_hot_point(spark, either_scale):
     points = np.random.default_rng(0).standard_cauchy((1500, 3)).round()
     points[1000:] = 0
-    rows = small_table(spark, [(n, *point) for n, point in enumerate(points.tolist())], "id INT, x DOUBLE, y DOUBLE, z DOUBLE")
+    numbered = [(n, *point) for n, point in enumerate(points.tolist())]
+    rows = small_table(spark, numbered, "id INT, x DOUBLE, y DOUBLE, z DOUBLE")
     squared = ((points[:, None] - points) ** 2).sum(axis=2) + np.diag(np.full(len(points), np.inf))
     found = with_nearest(rows, "id", [F.col(name) for name in "xyz"], 5, "nearest")
     assert [row.nearest for row in sorted(found.collect())] == squared.argsort(kind="stable")[:, :5].tolist()
@@ -31,7 +32,8 @@ def test_rebalanced_rows_lie_between_near_neighbours(spark, small_dir):
     values = labelled[TRANSACTION_MEASURES].replace([np.inf, -np.inf], 0).fillna(0)
     fraud = (values / values.std(ddof=0))[labelled.is_fraud == 1]
     real, made = found[found.sample_no == 0], found[found.sample_no > 0]
-    assert list(found.is_fraud.value_counts()) == [3 * len(fraud)] * 2 and not found.duplicated(["row_no", "sample_no"]).any()
+    assert list(found.is_fraud.value_counts()) == [3 * len(fraud)] * 2
+    assert not found.duplicated(["row_no", "sample_no"]).any()
     assert (real[TRANSACTION_MEASURES].to_numpy() == values.loc[real.row_no].to_numpy()).all() and real.gap.isna().all()
 
     own, other = values.loc[made.row_no].to_numpy(), values.loc[made.neighbour_row_no].to_numpy()
@@ -45,9 +47,12 @@ def test_rebalanced_rows_lie_between_near_neighbours(spark, small_dir):
     assert_share(real[real.is_fraud == 0].row_no < np.median(labelled.index), 0.5)
 
 
-@pytest.mark.parametrize(("n_rare", "n_common", "expected"), [(0, 4, [0, 0]), (1, 4, [1, 1]), (2, 4, [4, 6]), (0, 0, [0, 0])])
+@pytest.mark.parametrize(
+    ("n_rare", "n_common", "expected"), [(0, 4, [0, 0]), (1, 4, [1, 1]), (2, 4, [4, 6]), (0, 0, [0, 0])]
+)
 def test_rebalancing_very_few_rows(spark, n_rare, n_common, expected):
-    rows = small_table(spark, [(n, 1.0, int(n < n_rare)) for n in range(n_rare + n_common)], "id BIGINT, x DOUBLE, y INT")
+    labelled = [(n, 1.0, int(n < n_rare)) for n in range(n_rare + n_common)]
+    rows = small_table(spark, labelled, "id BIGINT, x DOUBLE, y INT")
     labels = [row.y for row in rebalance(rows, Draws("id"), ["x"], "y").collect()]
     assert [labels.count(0), labels.count(1)] == expected
 
@@ -58,7 +63,7 @@ def test_forward_selection_equals_refitting_at_every_step(spark):
     target = 3 * strong + weak + error
     table = np.column_stack([*columns.values(), target]).tolist() + [[9.0] * 5 + [np.inf]]
     rows = small_table(spark, table, ", ".join(f"{name} DOUBLE" for name in (*columns, "target")))
-    steps = sorted(forward_selection(TrainingRows(rows, "weak", list(columns)), "target").collect(), key=lambda row: row.step_no)
+    steps = forward_selection(TrainingRows(rows, "weak", list(columns)), "target").orderBy("step_no").collect()
     assert [(row.feature, row.selected) for row in steps] == [
         ("copy", True), ("weak", True), ("noise", False), ("flat", False), ("strong", False),
     ]

@@ -48,7 +48,8 @@ BANK = {
         ("M2", "dining", None),
     ),
     "card_transactions": table(
-        f"row_no transaction_id customer_id merchant_id transaction_datetime is_online is_fraud {' '.join(TRANSACTION_MEASURES)}",
+        "row_no transaction_id customer_id merchant_id transaction_datetime is_online is_fraud "
+        + " ".join(TRANSACTION_MEASURES),
         (1, "T1", "C1", "M1", datetime(2025, 11, 1, 9), "YES", 1, 10, 1, 2, inf, 4),
         (2, "T3", "C1", "M2", datetime(2025, 11, 2, 9), "no", None, 30, 2),
         (3, "T2", "C1", "MX", datetime(2025, 11, 2, 9), None, 0, 80, 3),
@@ -98,7 +99,7 @@ BANK = {
     "outcomes": table("entity_id task split flag", *[(f"E{n}", ADOPTION, "eval", int(n < 2)) for n in range(22)]),
     "submissions": table(
         "row_no team task header entity_id prediction",
-        *[(n, "a", ADOPTION, HEADER, f"E{n}", {0: "0.9", 2: " 0.8", 1: "0.614", 3: "0.614"}.get(n, "0")) for n in range(22)],
+        *[(n, "a", ADOPTION, HEADER, f"E{n}", p) for n, p in enumerate(["0.9", "0.614", " 0.8", "0.614", *"0" * 18])],
         (30, "b", ADOPTION, f"{HEADER},note", "E5", "1.5"),
         (31, "b", ADOPTION, f"{HEADER},note", "E5", "high"),
         (32, "b", ADOPTION, f"{HEADER},note", None, "0.5"),

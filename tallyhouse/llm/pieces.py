@@ -1,5 +1,7 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,22 +16,21 @@ TOKEN_ID = np.dtype("<u4")
 
 _SLAB_BYTES = 8 << 20
 _WORDS_PER_CALL = 4096
-_MAX_CACHED_WORD_CHARS = 32
 
 
 class Encoder:
     """Turns texts into token ids with the ``tokenizers`` library, and ends each text with ``end_id``.
 
     A tokenizer that drops white space encodes a word alike wherever it stands. For such a one, set
-    ``by_word``: each distinct word is then encoded once, and ``max_cached_words`` are remembered.
+    ``by_word``: each distinct word is then encoded once, and about ``cache_bytes`` of them are kept.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, by_word: bool = False, max_cached_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, end_id: int, by_word: bool = False, cache_bytes: int = 48 << 20):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._end, self._by_word = np.array([end_id], TOKEN_ID).tobytes(), by_word
-        self._cache, self._max_cached_words = {}, max_cached_words
+        self._cache, self._cache_bytes = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table(), cache_bytes
         probe = " One, two\tand\n\nthree "
         if by_word and self._ids([probe]) != [b"".join(self._ids(probe.split()))]:
             raise ValueError("This tokenizer keeps white space, so it can't encode by word")
@@ -37,25 +38,28 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as little-endian unsigned 32-bit numbers."""
         encode_slab = self._encode_words if self._by_word else self._encode_texts
-        bodies = pa.chunked_array(map(encode_slab, slabs(texts, _SLAB_BYTES)), pa.binary()).combine_chunks()
-        return pc.binary_join_element_wise(bodies, self._end, b"")
+        ended = [pc.binary_join_element_wise(encode_slab(slab), self._end, b"") for slab in slabs(texts, _SLAB_BYTES)]
+        return pa.chunked_array(ended, pa.binary()).combine_chunks()
 
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._ids([text])[0] for text in texts.to_pylist()], pa.binary())
 
     def _encode_words(self, texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = list(map(self._cache.get, distinct))
-        unknown = [n for n, known in enumerate(ids) if known is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            for place, encoded in zip(places, self._ids(distinct[places].tolist()), strict=True):
-                ids[place] = encoded
-                if len(self._cache) < self._max_cached_words and len(distinct[place]) <= _MAX_CACHED_WORD_CHARS:
-                    self._cache[distinct[place]] = encoded
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, pa.array(ids, pa.binary()).take(coded.indices)), b"")
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Frequent words come early, so a full cache just takes no more."""
+        known = self._cache.filter(pc.is_in(self._cache["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"].combine_chunks())))
+        calls = (unknown[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(unknown), _WORDS_PER_CALL))
+        new = pa.table([unknown, [ids for call in calls for ids in self._ids(call)]], self._cache.schema)
+        if self._cache.get_total_buffer_size() < self._cache_bytes:
+            self._cache = pa.concat_tables([self._cache, new])
+        found = pa.concat_tables([known, new])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"].combine_chunks()))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -72,6 +76,8 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, max_length: int, text_col
     shared = share(docs.sparkSession, encoder)
 
     def token_ids(texts: pa.Array) -> pa.Array:
+        # Spark already runs a task on every core, so the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return shared.value.encode(texts)
 
     rows = wrap_rows(docs, ids=F.arrow_udf(token_ids, "binary")(whole_text(text_column)))

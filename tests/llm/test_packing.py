@@ -15,7 +15,7 @@ from tallyhouse.llm.pieces import TOKEN_ID, Encoder, cut_into_pieces
 from tests.llm.support import assert_clashes_survive, documents, prose, tokenizer_json, with_clashes
 from tests.support import rows_of
 
-FRAGMENTS = [" ", "\n", "\t", "\v", "\x1c", "\xa0", "́", "J̌", "ΑΣ", "'s", "'", "a", "The", "7", "!", "<|endoftext|>"]
+FRAGMENTS = [" ", "\n", "\t", "\v", "\x1c", "\xa0", "\u0301", "J\u030c", "ΑΣ", "'s", "'", "a", "The", "7", "!", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,7 @@ def library():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return Encoder(tokenizer_json("word_bpe_49k.json"), 1, by_word=True, max_cached_words=50)
+    return Encoder(tokenizer_json("word_bpe_49k.json"), 1, by_word=True, cache_bytes=2000)
 
 
 def one_at_a_time(lengths, capacity):

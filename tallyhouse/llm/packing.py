@@ -17,6 +17,7 @@ from tallyhouse.frames import small_table
 from tallyhouse.llm.rows import named, stored_with_numbers, unwrap_rows, wrap_rows
 from tallyhouse.operators.ordering import ordinal_rank
 
+_HOT_PIECES = 400
 _PLACES = "planned_length long, first_rank long, n_pieces long, per_sequence long, first_sequence long, first_offset long"
 
 
@@ -37,7 +38,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_column: str = "doc_id", see
     # patterns is bounded by the capacity and not by the corpus.
     places = F.broadcast(small_table(pieces.sparkSession, _places(plan), _PLACES))
 
-    ranked, nth = ordinal_rank(rows, ["length"], ["draw", "number"], "rank"), F.col("rank") - F.col("first_rank")
+    ranked = ordinal_rank(rows, ["length"], ["draw", "number"], "rank", _HOT_PIECES)
+    nth = F.col("rank") - F.col("first_rank")
     is_place = (F.col("length") == F.col("planned_length")) & nth.between(0, F.col("n_pieces") - 1)
     results = {
         "sequence_id": F.col("first_sequence") + F.call_function("div", nth, F.col("per_sequence")),

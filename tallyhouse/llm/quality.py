@@ -2,9 +2,11 @@
 
 One dictionary is built from good labelled text and one from bad. The bytes that the good one saves
 over the bad one, per byte of text, become a probability by Platt scaling on labelled texts that
-neither dictionary has seen. Scoring is one pass without a shuffle.
+neither dictionary has seen. The two halves of the labelled texts then swap these roles, and the two
+verdicts are averaged. Scoring is one pass without a shuffle.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,7 @@ _SAMPLE_BLOCKS_PER_TEXT = 4
 _SEGMENTS = {"k": 200, "d": 8}
 # A text of this many bytes is trusted by half; shorter ones stay near the share of good texts.
 _HALF_TRUST_BYTES = 256
+_N_TERMS = 4
 _RIDGE = 1e-2
 _NEWTON_STEPS = 100
 
@@ -29,9 +32,9 @@ _NEWTON_STEPS = 100
 class CompressionSettings:
     """How the classifier is fitted.
 
-    At most ``max_labelled_rows`` labelled documents are used. Half of them give up to four blocks
-    each to the dictionaries, and the others, scored whole, calibrate. Texts are compressed in
-    blocks of ``block_bytes``, since otherwise a long text would soon be its own dictionary.
+    At most ``max_labelled_rows`` labelled documents are used. Each gives up to four blocks to its
+    own half's dictionaries, and is scored whole to calibrate the other half's. Texts are compressed
+    in blocks of ``block_bytes``, since otherwise a long text would soon be its own dictionary.
     """
 
     max_labelled_rows: int = 10_000
@@ -43,10 +46,9 @@ class CompressionSettings:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """Two dictionaries and their calibration. See ``fit_quality_classifier``."""
+    """Pairs of dictionaries, each with the weights that calibrate it. See ``fit_quality_classifier``."""
 
-    dictionaries: "_Dictionaries"
-    weights: np.ndarray
+    judges: Sequence[tuple["_Dictionaries", np.ndarray]]
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score``, the probability that the whole text is good; a column of that name is replaced.
@@ -61,10 +63,11 @@ class QualityClassifier:
         return docs.where(self._probability(text_column) >= min_score)
 
     def _probability(self, text_column: str) -> Column:
-        dictionaries, weights = self.dictionaries, self.weights
+        judges = self.judges
 
         def quality_score(texts: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid(dictionaries.evidence(texts) @ weights))
+            log_odds = [(dictionaries.evidence(texts) * weights).sum(axis=1) for dictionaries, weights in judges]
+            return pa.array(_sigmoid(np.mean(log_odds, axis=0)))
 
         return F.arrow_udf(quality_score, "double")(whole_text(text_column).cast("binary"))
 
@@ -89,16 +92,11 @@ def fit_quality_classifier(
     sample = texts.join(chosen, "id").groupBy("id", "label").agg(F.min("text").alias("text")).drop("id").distinct()
 
     with cached(sample):
-        calibrates = F.pmod(F.xxhash64(F.lit(settings.seed), "text"), F.lit(2)) == 0
-        dictionaries = _build_dictionaries(sample.where(~calibrates), settings)
-
-        def evidence(batch: pa.Array) -> pa.Array:
-            return pa.array(list(dictionaries.evidence(batch)), pa.list_(pa.float64()))
-
-        scored = sample.where(calibrates).select(F.arrow_udf(evidence, "array<double>")("text"), "label")
-        seen = sorted(scored.collect())
-    features = np.array([row[0] for row in seen]).reshape(-1, 3)
-    return QualityClassifier(dictionaries, _platt_weights(features, np.array([row[1] == 1 for row in seen], bool)))
+        in_first = F.pmod(F.xxhash64(F.lit(settings.seed), "text"), F.lit(2)) == 0
+        halves = sample.where(in_first), sample.where(~in_first)
+        built = [_build_dictionaries(half, settings) for half in halves]
+        weights = map(_calibrate, built, reversed(halves))
+        return QualityClassifier(list(zip(built, weights, strict=True)))
 
 
 @dataclass(frozen=True)
@@ -108,14 +106,16 @@ class _Dictionaries:
     settings: CompressionSettings
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """For each text: 1, the trust that its length earns, and the saving per byte times that trust."""
-        bad, good, width = self._compressor(self.bad), self._compressor(self.good), self.settings.block_bytes
-        rows = np.ones((len(texts), 3))
+        """For each text: 1, the trust that its length earns, and per byte and times that trust, the
+        saving and the compressed size. The last shows how much there was to save at all.
+        """
+        compressors, width = [self._compressor(self.bad), self._compressor(self.good)], self.settings.block_bytes
+        rows = np.ones((len(texts), _N_TERMS))
         for row, cell in zip(rows, texts, strict=True):
             text = cell.as_py()
-            blocks = (text[start : start + width] for start in range(0, len(text), width))
-            saving = sum(len(bad.compress(block)) - len(good.compress(block)) for block in blocks)
-            row[1:] = len(text), saving
+            blocks = [text[start : start + width] for start in range(0, len(text), width)]
+            as_bad, as_good = (sum(map(len, map(compressor.compress, blocks))) for compressor in compressors)
+            row[1:] = len(text), as_bad - as_good, as_good
         rows[:, 1:] /= rows[:, 1:2] + _HALF_TRUST_BYTES
         return rows
 
@@ -147,16 +147,25 @@ def _train(blocks: list[bytes], settings: CompressionSettings) -> bytes:
         return b"".join(blocks)[: settings.dictionary_bytes]
 
 
+def _calibrate(dictionaries: _Dictionaries, unseen: DataFrame) -> np.ndarray:
+    def evidence(texts: pa.Array) -> pa.Array:
+        return pa.array(list(dictionaries.evidence(texts)), pa.list_(pa.float64()))
+
+    rows = sorted(unseen.select(F.arrow_udf(evidence, "array<double>")("text"), "label").collect())
+    features = np.array([terms for terms, _ in rows]).reshape(-1, _N_TERMS)
+    return _platt_weights(features, np.array([label == 1 for _, label in rows], bool))
+
+
 def _platt_weights(features: np.ndarray, is_good: np.ndarray) -> np.ndarray:
     """Logistic weights for Platt's smoothed targets. The intercept is the smoothed log odds of good."""
     n_good, n_bad = is_good.sum(), (~is_good).sum()
     targets = np.where(is_good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
     intercept = np.log((n_good + 1) / (n_bad + 1))
     scale = np.sqrt((features[:, 1:] ** 2).sum(axis=0) / max(len(features), 1)) + 1e-12
-    inputs, slopes = features[:, 1:] / scale, np.zeros(2)
+    inputs, slopes = features[:, 1:] / scale, np.zeros(_N_TERMS - 1)
     for _ in range(_NEWTON_STEPS):
         fitted = _sigmoid(intercept + inputs @ slopes)
-        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + _RIDGE * np.eye(2)
+        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + _RIDGE * np.eye(len(slopes))
         step = np.linalg.solve(curvature, inputs.T @ (fitted - targets) + _RIDGE * slopes)
         slopes -= step / max(1.0, np.abs(step).max())
     return np.append(intercept, slopes / scale)

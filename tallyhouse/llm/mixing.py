@@ -21,6 +21,8 @@ from tallyhouse.sources.scratch import materialize, releases_scratch
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# Sources are few, so even one of modest size must be spread over several tasks.
+_HOT_ROWS = 1000
 _WORD, _GAP = r"[^\x20\x09-\x0D]++", r"[\x20\x09-\x0D]*+"
 
 
@@ -142,7 +144,7 @@ def _cut_into_blocks(rows: DataFrame, recipe: Recipe) -> DataFrame:
     epoch = F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))).alias("epoch")
     copies = rows.where(F.col("size") > 0).select("number", "source", "size", "draw", epoch)
     shuffled = ["epoch", F.xxhash64(F.lit(recipe.seed), "epoch", "draw", "size"), "number"]
-    stream = order_groups(copies, ["source"], shuffled).running_totals({"doc_end": F.col("size")}).rows
+    stream = order_groups(copies, ["source"], shuffled, _HOT_ROWS).running_totals({"doc_end": F.col("size")}).rows
     doc_start = F.col("doc_end") - F.col("size")
     blocks = F.sequence(_quotient(doc_start, recipe.block_size), _quotient(F.col("doc_end") - 1, recipe.block_size))
     return stream.select("number", "source", "epoch", doc_start.alias("doc_start"), "doc_end", F.explode(blocks).alias("block"))
@@ -161,8 +163,9 @@ def _schedule(targets: DataFrame, block_size: int) -> DataFrame:
     cells = materialize(shares.withColumn("cell", F.explode(F.sequence(_quotient(lower, width), _quotient(last, width)))))
     points = _golden_points(targets.sparkSession, n_slots).withColumn("cell", _quotient(F.col("point"), width))
     slots = lookup(points, cells, "cell", "inner").where(F.col("point").between(lower, last))
-    ranked, rank = ordinal_rank(slots.select("slot", "source", "quota"), ["source"], ["slot"], "rank"), F.col("rank")
-    return ranked.select("slot", "source", (rank - 1).alias("block"), F.least(rank * block_size, quota).alias("block_end"))
+    ranked = ordinal_rank(slots.select("slot", "source", "quota"), ["source"], ["slot"], "rank", _HOT_ROWS)
+    block_end = F.least(F.col("rank") * block_size, quota).alias("block_end")
+    return ranked.select("slot", "source", (F.col("rank") - 1).alias("block"), block_end)
 
 
 def _golden_points(spark: SparkSession, n_points: int) -> DataFrame:

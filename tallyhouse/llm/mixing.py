@@ -147,7 +147,8 @@ def _cut_into_blocks(rows: DataFrame, recipe: Recipe) -> DataFrame:
     stream = order_groups(copies, ["source"], shuffled, _HOT_ROWS).running_totals({"doc_end": F.col("size")}).rows
     doc_start = F.col("doc_end") - F.col("size")
     blocks = F.sequence(_quotient(doc_start, recipe.block_size), _quotient(F.col("doc_end") - 1, recipe.block_size))
-    return stream.select("number", "source", "epoch", doc_start.alias("doc_start"), "doc_end", F.explode(blocks).alias("block"))
+    touched = stream.withColumn("doc_start", doc_start).withColumn("block", F.explode(blocks))
+    return touched.select("number", "source", "epoch", "doc_start", "doc_end", "block")
 
 
 def _schedule(targets: DataFrame, block_size: int) -> DataFrame:
@@ -160,7 +161,8 @@ def _schedule(targets: DataFrame, block_size: int) -> DataFrame:
 
     # Equal cells, one per source, turn the search for a point's interval into an equi-join.
     width, lower, last = n_slots // max(n_sources, 1) + 1, F.col("upper") - n_blocks, F.col("upper") - 1
-    cells = materialize(shares.withColumn("cell", F.explode(F.sequence(_quotient(lower, width), _quotient(last, width)))))
+    covered = F.sequence(_quotient(lower, width), _quotient(last, width))
+    cells = materialize(shares.withColumn("cell", F.explode(covered)))
     points = _golden_points(targets.sparkSession, n_slots).withColumn("cell", _quotient(F.col("point"), width))
     slots = lookup(points, cells, "cell", "inner").where(F.col("point").between(lower, last))
     ranked = ordinal_rank(slots.select("slot", "source", "quota"), ["source"], ["slot"], "rank", _HOT_ROWS)

@@ -18,7 +18,9 @@ from tallyhouse.llm.rows import named, stored_with_numbers, unwrap_rows, wrap_ro
 from tallyhouse.operators.ordering import ordinal_rank
 
 _HOT_PIECES = 400
-_PLACES = "planned_length long, first_rank long, n_pieces long, per_sequence long, first_sequence long, first_offset long"
+_PLACES = """
+    planned_length long, first_rank long, n_pieces long, per_sequence long, first_sequence long, first_offset long
+"""
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, id_column: str = "doc_id", seed: int = 0) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhouse.llm.pieces import TOKEN_ID, Encoder, cut_into_pieces
 from tests.llm.support import assert_clashes_survive, documents, prose, tokenizer_json, with_clashes
 from tests.support import rows_of
 
-FRAGMENTS = [" ", "\n", "\t", "\v", "\x1c", "\xa0", "\u0301", "J\u030c", "ΑΣ", "'s", "'", "a", "The", "7", "!", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\v\x1c\xa0́'a7!", "J̌", "ΑΣ", "'s", "The", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,8 @@ def ids_of(blob):
 @given(st.lists(st.integers(1, 20), max_size=12), st.lists(st.integers(1, 12), max_size=5), st.integers(1, 12))
 def test_the_histogram_plan_equals_packing_one_piece_at_a_time(single, repeated, times):
     lengths = single + repeated * times
-    planned = [sorted(pattern.elements()) for pattern, repeats in best_two_fit(Counter(lengths), 20) for _ in range(repeats)]
+    plan = best_two_fit(Counter(lengths), 20)
+    planned = [sorted(pattern.elements()) for pattern, repeats in plan for _ in range(repeats)]
     assert planned == one_at_a_time(lengths, 20)
 
 

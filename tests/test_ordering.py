@@ -69,7 +69,7 @@ def test_chained_computations_shuffle_and_sort_the_rows_once(table, as_if_huge):
 
 def test_planning_stays_quick_with_as_many_cuts_as_a_large_cluster_makes(spark, monkeypatch):
     cuts = [Row(hash=0, place=json.dumps({"k0": 0, "k1": n})) for n in range(100_000)]
-    monkeypatch.setattr(ordering, "_find_cuts", lambda places: cuts)
+    monkeypatch.setattr(ordering, "_find_cuts", lambda places, hot_rows: cuts)
     start = time.monotonic()
     plan_of(ordinal_rank(spark.range(100_000), [], ["id"], "rank"))
     assert time.monotonic() - start < 20

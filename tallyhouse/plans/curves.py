@@ -10,6 +10,7 @@ from tallyhouse.metrics.estimates import estimate_curve_areas
 from tallyhouse.metrics.ranking import running_precision
 from tallyhouse.metrics.suites import CAMPAIGN_SIZE
 from tallyhouse.scoring.lines import FILE, scored_lines
+from tallyhouse.sources.scratch import releases_scratch
 from tallyhouse.sources.tables import read_table
 from tallyhouse.tasks import ADOPTION, FRAUD, PROBABILITY_TASKS, Task
 
@@ -21,11 +22,13 @@ def pr_points(spark: SparkSession, folder: str) -> DataFrame:
     return curves.pr_curve(_confusion(spark, folder), FILE)
 
 
+@releases_scratch
 def roc_points(spark: SparkSession, folder: str) -> DataFrame:
     """The ROC curve of every prediction set, without the points that it doesn't need."""
     return curves.roc_curve(_confusion(spark, folder, mark_corners=True), FILE)
 
 
+@releases_scratch
 def threshold_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each set's cutoff and detection rate at false-positive rates from 1% to 10%."""
     return curves.cutoffs_by_fpr(_confusion(spark, folder, mark_corners=True), FILE)
@@ -42,6 +45,7 @@ def recall_at_review_budget(spark: SparkSession, folder: str) -> DataFrame:
     return curves.recall_at_budget(confusion, ["team"], REVIEW_BUDGET)
 
 
+@releases_scratch
 def approx_curve_areas(spark: SparkSession, folder: str) -> DataFrame:
     """ROC and precision-recall areas within 0.005 and 0.02, without sorting the predictions."""
     return estimate_curve_areas(_scored(spark, folder, PROBABILITY_TASKS), FILE)

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.scoring.lines import answer_key, match_lines, parse_lines
 from tallyhouse.scoring.scorer import score_submissions
 from tallyhouse.scoring.validation import audit_format, file_problems
+from tallyhouse.sources.scratch import releases_scratch
 from tallyhouse.sources.submissions import Submissions, submissions_from_table
 from tallyhouse.sources.tables import read_table
 from tallyhouse.tasks import ADOPTION, DUAL_TASKS, FRAUD, TASKS, Task
 
 
+@releases_scratch
 def submission_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every problem that voids a team's file for one of the four tasks."""
     submissions, key = _submissions(spark, folder), answer_key(read_table(spark, folder, "outcomes"), TASKS)
@@ -25,16 +27,19 @@ def submission_format_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_format(_submissions(spark, folder).lines, key, TASKS)
 
 
+@releases_scratch
 def score_adoption(spark: SparkSession, folder: str) -> DataFrame:
     """ROC area, precision at three list lengths and average precision of each valid adoption file."""
     return _scores(spark, folder, [ADOPTION]).drop("task")
 
 
+@releases_scratch
 def score_fraud(spark: SparkSession, folder: str) -> DataFrame:
     """Precision-recall area, F1 and recall at 5% false positives of each valid fraud file."""
     return _scores(spark, folder, [FRAUD]).drop("task")
 
 
+@releases_scratch
 def score_dual_target(spark: SparkSession, folder: str) -> DataFrame:
     """Amount errors and flag agreement of each valid cash-flow and loan file."""
     return _scores(spark, folder, DUAL_TASKS)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from tallyhouse.frames import quoted, union_all
 from tallyhouse.functions.numbers import DECIMAL_NUMBER
 from tallyhouse.functions.text import null_markers
-from tallyhouse.sources.csv_records import DIALECT, CsvFile, number_records, read_cells, survey
+from tallyhouse.sources.csv_records import DIALECT, CsvFile, examine, number_records, read_cells
 from tallyhouse.sources.filesystem import data_files
 
 _WHOLE_NUMBER = r"\A *+[+-]?+[0-9]++ *+\z"
@@ -41,7 +41,7 @@ def read_csv(
     columns are returned as text; see also ``infer_schema``.
     """
     alike = defaultdict(list)
-    for file in _surveyed(spark, path):
+    for file in _examined(spark, path):
         alike[file.header].append(file)
     schema = schema or _text_schema(next(iter(alike)))
     fields = [field for field in schema if all(field.name in header for header in alike)]
@@ -65,7 +65,7 @@ def read_csv(
 
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """The column names of a CSV file, or of a folder's first part."""
-    return _surveyed(spark, path)[0].header
+    return _examined(spark, path)[0].header
 
 
 def infer_schema(spark: SparkSession, path: str) -> T.StructType:
@@ -88,9 +88,9 @@ def infer_schema(spark: SparkSession, path: str) -> T.StructType:
     return T.StructType([T.StructField(name, kinds[fitting.index(True)]) for name, fitting in found])
 
 
-def _surveyed(spark: SparkSession, path: str) -> list[CsvFile]:
+def _examined(spark: SparkSession, path: str) -> list[CsvFile]:
     if files := [file for file in data_files(spark, path) if file.size]:
-        return survey(spark, files)
+        return examine(spark, files)
     raise FileNotFoundError(f"No CSV data at {path}")
 
 

@@ -39,10 +39,10 @@ _STRICT_CELL = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
 # Spark's reader also skips lines of nothing but spaces and control characters.
 _PLAIN_LINE = rf"\A(?:(?![\x00-\x20]++\z){_STRICT_CELL}(?:,{_STRICT_CELL})*+)?\r?\z"
 
-_SURVEYED_HEADER_BYTES = 1 << 12
+_SHORT_HEADER_BYTES = 1 << 12
 _HEADER_READS = (1 << 16, 1 << 20, 1 << 24)
 _MAX_REMEMBERED_FILES = 100_000
-_SURVEYED: dict[Entry, "CsvFile"] = {}
+_EXAMINED: dict[Entry, "CsvFile"] = {}
 
 
 class UnreadableCsv(ValueError):
@@ -58,14 +58,14 @@ class CsvFile:
     is_plain: bool
 
 
-def survey(spark: SparkSession, files: Sequence[Entry]) -> list[CsvFile]:
+def examine(spark: SparkSession, files: Sequence[Entry]) -> list[CsvFile]:
     """Learn all files' headers and kinds in one distributed pass. An unchanged file is looked at once."""
-    known = {file: _SURVEYED.get(file) for file in files}
+    known = {file: _EXAMINED.get(file) for file in files}
     if new := [file for file, found in known.items() if found is None]:
-        known |= _survey(spark, new)
-        if len(_SURVEYED) > _MAX_REMEMBERED_FILES:
-            _SURVEYED.clear()
-        _SURVEYED.update(known)
+        known |= _examine(spark, new)
+        if len(_EXAMINED) > _MAX_REMEMBERED_FILES:
+            _EXAMINED.clear()
+        _EXAMINED.update(known)
     return [known[file] for file in files]
 
 
@@ -96,11 +96,11 @@ def number_records(cells: DataFrame, name: str) -> DataFrame:
     return stored.join(shifts, ["file", "block"]).withColumn(name, F.col("position") + F.col("shift"))
 
 
-def _survey(spark: SparkSession, files: Sequence[Entry]) -> Iterator[tuple[Entry, CsvFile]]:
+def _examine(spark: SparkSession, files: Sequence[Entry]) -> Iterator[tuple[Entry, CsvFile]]:
     line = F.col("value")
     is_simple = line.contains(",") & ~line.contains('"') & ~line.contains("\r")
     order = F.when((F.col("block") == 0) & ~line.isin("", "\r"), F.col("position"))
-    start = F.substring(F.min_by(line, order).cast("binary"), 1, _SURVEYED_HEADER_BYTES)
+    start = F.substring(F.min_by(line, order).cast("binary"), 1, _SHORT_HEADER_BYTES)
     lines = _lines(spark, [file.path for file in files])
     summaries = lines.groupBy("file").agg(start, F.collect_set(is_simple | line.rlike(_PLAIN_LINE)))
     found = {unquote(path): (first_line, kinds) for path, first_line, kinds in summaries.collect()}
@@ -113,7 +113,7 @@ def _survey(spark: SparkSession, files: Sequence[Entry]) -> Iterator[tuple[Entry
 def _header(spark: SparkSession, path: str, first_line: bytes) -> tuple[str, ...]:
     """The first record. The file itself is opened only if that isn't one short line."""
     try:
-        names = _first_record(first_line, len(first_line) < _SURVEYED_HEADER_BYTES)
+        names = _first_record(first_line, len(first_line) < _SHORT_HEADER_BYTES)
         for limit in _HEADER_READS:
             if not names:
                 start = read_bytes(spark, path, limit)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import small_table, union_all
 from tallyhouse.functions.numbers import parse_decimal
 from tallyhouse.functions.text import null_markers
-from tallyhouse.sources.csv_records import CsvFile, UnreadableCsv, read_cells, survey
+from tallyhouse.sources.csv_records import CsvFile, UnreadableCsv, examine, read_cells
 from tallyhouse.sources.filesystem import Entry, data_files, list_entries
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.tasks import TASKS, Task
@@ -111,7 +111,7 @@ def _parse(spark: SparkSession, files: Sequence[_File]) -> tuple[list[DataFrame]
 
 def _scan(spark: SparkSession, files: Sequence[_File]) -> DataFrame:
     owners, alike = {part: file for file in files for part in file.parts}, defaultdict(list)
-    for part, (team, task, _) in zip(survey(spark, list(owners)), owners.values(), strict=True):
+    for part, (team, task, _) in zip(examine(spark, list(owners)), owners.values(), strict=True):
         alike[_Layout(task, part.header, part.path.count("/") - team.path.count("/"))].append(part)
     return union_all(_read_lines(spark, layout, parts) for layout, parts in alike.items())
 

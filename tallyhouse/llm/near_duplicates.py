@@ -151,10 +151,10 @@ def _rare_kmers(texts: DataFrame, minhash: OrderMinHash) -> DataFrame:
 
 
 def _settle(members: DataFrame, classes: DataFrame, bodies: DataFrame, minhash: OrderMinHash) -> DataFrame:
-    """Merge classes until no group can hold a further link. Each round tries more pivots than the last."""
-    for round_number in count():
+    """Merge classes until no group can hold a further link. Each pass tries more pivots than the last."""
+    for n_passes in count():
         labelled = _with_class(members.select("group", "node", "length", "reach"), classes)
-        drawn = _draw_pivots(labelled, minhash, _FIRST_PIVOTS * _PIVOT_GROWTH**round_number)
+        drawn = _draw_pivots(labelled, minhash, _FIRST_PIVOTS * _PIVOT_GROWTH**n_passes)
         if drawn is None:
             return classes
         pivots = drawn.where("is_pivot").select("group", F.struct("node", "class", "length", "reach").alias("other"))

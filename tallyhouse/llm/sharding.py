@@ -1,8 +1,8 @@
 """Shuffling a corpus into shards of nearly equal bytes by histogram sort (Kale and Krishnan, 1993).
 
-Rows are ordered by a hash of their text. Each round counts the exact bytes below some candidate
+Rows are ordered by a hash of their text. Each pass counts the exact bytes below some candidate
 keys on all partitions, and sets finer probes wherever no candidate is yet close enough to its
-target. The rounds read only keys and sizes; the documents themselves are exchanged once.
+target. The passes read only keys and sizes; the documents themselves are exchanged once.
 """
 
 from bisect import bisect_left, bisect_right

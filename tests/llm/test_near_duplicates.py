@@ -104,7 +104,7 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, monkeypatch):
     links = [(a, b) for a, b in combinations(range(len(rows)), 2) if are_similar(listed[a], listed[b])]
     classes = components(range(len(rows)), links)
     lowest = {n: min((rows[m][0] for m in own if rows[m][0] is not None), default=None) for n, own in classes.items()}
-    # Wide buckets make many texts meet that don't link, which the later rounds must sort out.
+    # Wide buckets make many texts meet that don't link, which the later steps must sort out.
     minhash = OrderMinHash(samples_per_band=1, bands=8)
     found = duplicate_classes(with_clashes(documents(spark, rows), "class_id"), minhash).collect()
     expected = [(*row, lowest[n], len(classes[n])) for n, row in enumerate(rows)]

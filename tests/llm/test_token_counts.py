@@ -56,6 +56,7 @@ def test_odd_rows(spark, compiled, count):
 
 
 def test_broken_utf8_counts_as_the_replacement_character(spark, compiled, count):
+    # Made up for the test: a byte that UTF-8 never uses.
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
     assert count_tokens(broken, compiled).select("n_tokens").first()[0] == count("a\ufffdb")
 

@@ -5,6 +5,8 @@ corpus tables. All but the last return the columns they were given, with ``n_cha
 date wherever a text has changed. An empty table gives an empty table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 @releases_scratch
-def _run_stage(stage, docs: DataFrame, sf_dir: str, replaces: list[DataFrame]) -> DataFrame:
+def _run_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, replaces: list[DataFrame]) -> DataFrame:
     return materialize(stage(docs.sparkSession, docs, sf_dir), replaces)
 
 

@@ -3,7 +3,7 @@
 One dictionary is built from good labelled text and one from bad. The bytes that the good one saves
 over the bad one, per byte of text, become a probability by Platt scaling on labelled texts that
 neither dictionary has seen. The two halves of the labelled texts then swap these roles, and the two
-verdicts are averaged. Scoring is one pass without a shuffle.
+scores are averaged. Scoring is one pass without a shuffle.
 """
 
 from collections.abc import Sequence

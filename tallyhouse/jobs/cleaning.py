@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import clean_category
 from tallyhouse.operators.cleaning import normalize_strings
 from tallyhouse.operators.joins import known_keys, lookup
-from tallyhouse.session import run_concurrently
+from tallyhouse.session import run_concurrently, side_session
 from tallyhouse.sources.catalog import ARRIVAL_ORDER, TABLES
 from tallyhouse.sources.outputs import new_run, write_tables
 from tallyhouse.sources.scratch import releases_scratch
@@ -46,7 +46,8 @@ _ACCOUNT_SCHEMA = "table_name STRING, n_in BIGINT, n_orphans BIGINT, n_repeats B
 @releases_scratch
 def clean_dataset(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop orphans and repeats, normalize categories, and account for every dropped row and edit."""
-    tables = read_tables(spark, input_dir)
+    # A session that has observed metrics can no longer be serialized, which some MLlib models need.
+    tables = read_tables(side_session(spark), input_dir)
     with new_run(spark, output_dir) as folder:
         counts = run_concurrently(spark, {name: partial(_clean_table, tables, name, folder) for name in tables})
         account = small_table(spark, [(name, *row) for name, row in counts.items()], _ACCOUNT_SCHEMA)

@@ -57,6 +57,9 @@ class TreeModel:
 
     @classmethod
     def of(cls, train: TrainingRows, ensemble: Model) -> "TreeModel":
+        if getattr(ensemble, "hasSummary", False):
+            # The summary holds the session, which can't be sent to tasks once it has observed metrics.
+            ensemble._java_obj.setSummary(train.rows.sparkSession._jvm.scala.Option.empty())
         if ensemble.hasParam("probabilityCol"):
             ensemble.setProbabilityCol(_OUTPUT).setRawPredictionCol("").setPredictionCol("")
         else:

@@ -39,6 +39,11 @@ def build_session(
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session, with its settings, for work that must leave no trace in the original."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_table
@@ -11,6 +12,7 @@ from tallyhouse.models import trees
 from tallyhouse.models.attribution import boosted_shapley_values, linear_shapley_values, rank_features
 from tallyhouse.models.linear import fit_linear, fit_logistic
 from tallyhouse.models.preparation import TrainingRows, fit_scaler
+from tallyhouse.session import side_session
 from tallyhouse.sources.scratch import materialize
 from tests import brute_force
 from tests.support import frame_of, rows_of
@@ -91,6 +93,13 @@ def test_a_forest_ignores_row_layout_and_survives_storage(rows, tmp_path):
     assert brute_force.roc_area(*frame_of(predicted)[["flag", "p"]].to_numpy().T) > 0.93
 
 
+def test_a_forest_predicts_in_a_session_that_has_observed_metrics(spark):
+    few = side_session(spark).range(50).withColumn("flag", F.col("id") % 2)
+    few.observe(Observation(), F.count("*")).collect()
+    forest = trees.fit_forest_classifier(TrainingRows(few, "id", ["id"]), "flag", SMALL_FOREST)
+    assert len(forest.predict(few, "p").collect()) == 50
+
+
 def test_every_tree_of_a_large_forest_draws_from_all_rows(spark):
     many = spark.range(70_000).withColumn("a", Draws("id").unit()).withColumn("flag", (F.col("a") > 0.5).cast("int"))
     forest = trees.fit_forest_classifier(TrainingRows(many, "id", ["a"]), "flag", trees.ForestSettings(max_depth=1))

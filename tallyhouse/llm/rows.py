@@ -22,8 +22,13 @@ def whole_text(name: str) -> Column:
 
 
 def document_key(doc_id: Column, text_hash: Column) -> Column:
-    """What identifies a document even if its id is null or reused. Keys sort by id, with null last."""
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), text_hash.alias("text_hash"))
+    """What identifies a document even if its id is null or reused. Keys sort by id, with null last.
+
+    Its fields are declared nullable, as they are in a stored table. Otherwise a join with one would
+    cast the key, and so shuffle rows again that are already partitioned by it.
+    """
+    fields = {"no_id": doc_id.isNull(), "id": doc_id, "text_hash": text_hash}
+    return F.struct(*[F.nullif(value, F.lit(None)).alias(name) for name, value in fields.items()])
 
 
 def wrap_rows(df: DataFrame, **working: Column) -> DataFrame:

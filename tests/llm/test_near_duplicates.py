@@ -13,7 +13,9 @@ from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from tallyhouse.llm.order_minhash import OrderMinHash, aligns_within, label_occurrences
+from tallyhouse.sources.scratch import materialize
 from tests.llm.support import assert_clashes_survive, documents, prose, with_clashes, words
+from tests.support import plan_of
 
 MINHASH = OrderMinHash()
 SEQUENCES = st.lists(st.integers(0, 3), max_size=40)
@@ -117,6 +119,8 @@ def test_one_row_of_each_class_stays_when_groups_are_hot(spark, as_if_huge):
     rows = [(n, edited(base, n)) for n in range(10, 50)] + [(5, "the same row")] * 40
     rows += [(60, edited(long)), (61, edited(long[300:], *range(0, 50_000, 100))), (62, edited(long[:30_000]))]
     rows += [(None, None), (None, "alone"), (70, "")]
-    kept = drop_near_duplicates(with_clashes(documents(spark, rows))).collect()
+    distinct = drop_near_duplicates(materialize(with_clashes(documents(spark, rows))))
+    assert plan_of(distinct).count("Exchange") == 2
+    kept = distinct.collect()
     assert Counter(row.doc_id for row in kept) == Counter([5, 10, 60, 62, 70, None])
     assert_clashes_survive(kept)

@@ -7,6 +7,7 @@ lost partition can't move it.
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyhouse.frames import ColumnOrName, aliased, as_column
 from tallyhouse.operators.skew import SAMPLES_PER_SLICE, deal_out, group_hash, sample_for_slices
-from tallyhouse.session import hot_group_rows, max_slices
+from tallyhouse.session import hot_group_rows, max_slices, partitions_for
 
 _SLICE = "_slice"
 _COMPUTED_KEY = "_sort_key"
@@ -151,15 +152,19 @@ def _sort_key(columns: Sequence[ColumnOrName]) -> Column:
 
 
 def _find_cuts(places: DataFrame, hot_rows: float) -> list[Row]:
-    """Places a slice apart within each group, as JSON and in order. A smaller group gets none."""
+    """Places a slice apart, as JSON and in order, within the groups that span a whole slice."""
     spark, n_rows = places.sparkSession, places.count()
     hot_rows = min(hot_rows, hot_group_rows(spark))
     if n_rows < 2 * hot_rows:
         return []
-    sample = sample_for_slices(places, max(hot_rows, n_rows / max_slices(spark)))
-    numbered = sample.withColumn("n", F.row_number().over(Window.partitionBy("hash").orderBy("place")))
-    spaced = numbered.where(F.col("n") % SAMPLES_PER_SLICE == 0)
-    return sorted(spaced.select("hash", "n", F.to_json("place").alias("place")).collect())
+    slice_rows = max(hot_rows, n_rows / max_slices(spark))
+    n_sorters = partitions_for(spark, int(n_rows / slice_rows * SAMPLES_PER_SLICE))
+    sample = sample_for_slices(places, slice_rows).repartitionByRange(n_sorters, "place").sortWithinPartitions("place")
+    numbered = sample.select("hash", F.monotonically_increasing_id().alias("n"), F.to_json("place").alias("place"))
+    # Each partition starts counting at a place of its own, so that short ones get their share of cuts.
+    spaced = numbered.where((F.col("n") + F.hash(F.spark_partition_id())) % SAMPLES_PER_SLICE == 0).collect()
+    n_cuts = Counter(cut.hash for cut in spaced)
+    return sorted(cut for cut in spaced if n_cuts[cut.hash] > 1)
 
 
 def _with_slice(df: DataFrame, place: Column, cuts: Sequence[str]) -> DataFrame:

@@ -2,7 +2,9 @@
 
 One dictionary is built from good labelled text and one from bad. The bytes that the good one saves
 over the bad one, per byte of text, become a probability by Platt scaling on labelled texts that
-neither dictionary has seen. Scoring is one pass without a shuffle.
+neither dictionary has seen. A text that only repeats itself needs neither dictionary and so shows
+no saving, which is why the calibration also sees how far the text shrinks at all. Scoring is one
+pass without a shuffle.
 """
 
 from dataclasses import dataclass
@@ -21,6 +23,7 @@ _SAMPLE_BLOCKS_PER_TEXT = 4
 _SEGMENTS = {"k": 200, "d": 8}
 # A text of this many bytes is trusted by half; shorter ones stay near the share of good texts.
 _HALF_TRUST_BYTES = 256
+_N_TERMS = 4
 _RIDGE = 1e-2
 _NEWTON_STEPS = 100
 
@@ -97,7 +100,7 @@ def fit_quality_classifier(
 
         scored = sample.where(calibrates).select(F.arrow_udf(evidence, "array<double>")("text"), "label")
         seen = sorted(scored.collect())
-    features = np.array([row[0] for row in seen]).reshape(-1, 3)
+    features = np.array([row[0] for row in seen]).reshape(-1, _N_TERMS)
     return QualityClassifier(dictionaries, _platt_weights(features, np.array([row[1] == 1 for row in seen], bool)))
 
 
@@ -108,14 +111,14 @@ class _Dictionaries:
     settings: CompressionSettings
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """For each text: 1, the trust that its length earns, and the saving per byte times that trust."""
+        """For each text: 1, the trust that its length earns, and the bytes saved and left per byte times that."""
         bad, good, width = self._compressor(self.bad), self._compressor(self.good), self.settings.block_bytes
-        rows = np.ones((len(texts), 3))
+        rows = np.ones((len(texts), _N_TERMS))
         for row, cell in zip(rows, texts, strict=True):
             text = cell.as_py()
-            blocks = (text[start : start + width] for start in range(0, len(text), width))
-            saving = sum(len(bad.compress(block)) - len(good.compress(block)) for block in blocks)
-            row[1:] = len(text), saving
+            blocks = [text[start : start + width] for start in range(0, len(text), width)]
+            as_bad, as_good = (sum(map(len, map(compressor.compress, blocks))) for compressor in (bad, good))
+            row[1:] = len(text), as_bad - as_good, min(as_bad, as_good)
         rows[:, 1:] /= rows[:, 1:2] + _HALF_TRUST_BYTES
         return rows
 
@@ -153,10 +156,10 @@ def _platt_weights(features: np.ndarray, is_good: np.ndarray) -> np.ndarray:
     targets = np.where(is_good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
     intercept = np.log((n_good + 1) / (n_bad + 1))
     scale = np.sqrt((features[:, 1:] ** 2).sum(axis=0) / max(len(features), 1)) + 1e-12
-    inputs, slopes = features[:, 1:] / scale, np.zeros(2)
+    inputs, slopes = features[:, 1:] / scale, np.zeros(len(scale))
     for _ in range(_NEWTON_STEPS):
         fitted = _sigmoid(intercept + inputs @ slopes)
-        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + _RIDGE * np.eye(2)
+        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + _RIDGE * np.eye(len(slopes))
         step = np.linalg.solve(curvature, inputs.T @ (fitted - targets) + _RIDGE * slopes)
         slopes -= step / max(1.0, np.abs(step).max())
     return np.append(intercept, slopes / scale)

@@ -47,6 +47,15 @@ def test_scores_are_calibrated_to_noisy_labels(spark, docs):
     assert np.mean([score for n, score in found.items() if n % 4 == 0]) == pytest.approx(0.2, abs=0.25)
 
 
+def test_junk_that_repeats_a_few_good_words_is_rejected(spark):
+    # Made up for the test: every eighth text stutters, in the words of the good ones.
+    texts = [text_of(n) if n % 8 else "".join(f"{word} " * 25 for word in words(n, 10)) for n in range(400)]
+    docs = documents(spark, enumerate(texts))
+    classifier = fit_quality_classifier(docs, small_table(spark, [(n, int(n % 4 > 0)) for n in range(300)], LABELS))
+    kept = classifier.keep_good(docs.where("doc_id >= 300"), 0.3)
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(300, 400) if n % 4]
+
+
 def test_a_long_text_is_judged_by_all_of_it(spark, classifier):
     junk = "".join(text_of(n) for n in range(400, 1200, 4))
     found = scores(classifier, documents(spark, [(0, prose(0, 2000) + junk), (1, text_of(400) + prose(0, 50_000))]))

@@ -4,9 +4,8 @@ The shards are searched in waves that grow geometrically. Each query takes its k
 far into the next wave, where it prunes from the first node on and keeps worse hits from being sent.
 """
 
-import heapq
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -74,39 +73,94 @@ def top_inner_products(
     return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
+@dataclass(eq=False)
+class _Node:
+    """The ascending places of some points, their box as highs and then lows, and its two halves if any."""
+
+    places: np.ndarray
+    box: np.ndarray
+    halves: list["_Node"]
+
+    def walk(self) -> Iterator["_Node"]:
+        yield self
+        for half in self.halves:
+            yield from half.walk()
+
+
+class _Leaders:
+    """Each query's best places and scores so far, best first. A vacancy holds the score to reach."""
+
+    def __init__(self, kth: np.ndarray, k: int, vacant: int):
+        self.scores, self.places = np.repeat(kth[:, None], k, axis=1), np.full((len(kth), k), vacant)
+
+    def would_admit(self, askers: np.ndarray, places: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        last = self.scores[askers, -1]
+        return (scores > last) | (scores == last) & (places < self.places[askers, -1])
+
+    def admit(self, askers: np.ndarray, places: np.ndarray, scores: np.ndarray) -> None:
+        touched, k = np.unique(askers), self.places.shape[1]
+        askers = np.append(np.repeat(touched, k), askers)
+        places, scores = np.append(self.places[touched], places), np.append(self.scores[touched], scores)
+        order = np.lexsort((places, -scores, askers))
+        leading = order[np.searchsorted(askers[order], touched)[:, None] + np.arange(k)]
+        self.places[touched], self.scores[touched] = places[leading], scores[leading]
+
+
 class KdTree:
-    """Points halved at the median of their widest dimension, with a tight box around each half."""
+    """Points halved at the median of their widest dimension, with a tight box around each half.
+
+    Points are placed by id and nodes are numbered by their first place, so that the first of
+    several equal scores or bounds is always the one that wins the tie.
+    """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_rows: int = _LEAF_ROWS):
-        low, high = points.min(axis=0), points.max(axis=0)
-        self._box, self._lowest_id, self._halves = np.concatenate([high, low]), int(ids.min()), ()
-        if len(ids) <= leaf_rows:
-            self._ids, self._points = ids, points
-            return
-        order = np.lexsort((ids, points[:, (high - low).argmax()].astype(float)))
-        self._halves = [KdTree(ids[half], points[half], leaf_rows) for half in np.array_split(order, 2)]
-        self._half_boxes = np.stack([half._box for half in self._halves])
-
-    def search(self, query: np.ndarray, own_id: int, k: int, kth: int | None = None) -> tuple[list[tuple], int]:
-        """The best ``(-score, id)`` that score at least ``kth``, and the number of leaves scanned.
-
-        Nodes are opened best first, by the score of the corner of their box that suits the query
-        best. The search ends when no box could displace the k-th hit.
+        by_id = np.argsort(ids)
+        self._ids, self._points = ids[by_id], points[by_id]
+        self._root = self._split(np.arange(len(ids)), leaf_rows)
+        self._nodes = sorted(self._root.walk(), key=lambda node: node.places[0])
+        self._numbers = {node: number for number, node in enumerate(self._nodes)}
+        self._first_places = np.array([node.places[0] for node in self._nodes])
+
+    def search(
+        self, queries: np.ndarray, own_ids: np.ndarray, k: int, kth: np.ndarray
+    ) -> tuple[list[tuple[np.ndarray, np.ndarray]], int]:
+        """Each query's best ids and scores that reach its ``kth``, and the number of leaf scans in all.
+
+        A query opens nodes best first, by the score of the corner of their box that suits it best,
+        until no box could displace its k-th hit. All queries take their steps together, so that
+        those which reach the same node share one matrix product.
         """
-        corner = np.concatenate([np.maximum(query, 0), np.minimum(query, 0)])
-        to_beat = (math.inf if kth is None else -kth, math.inf)
-        hits, n_scanned, frontier = [], 0, [(-(self._box @ corner), self._lowest_id, id(self), self)]
-        while frontier and frontier[0][:2] < to_beat:
-            node = heapq.heappop(frontier)[-1]
-            if node._halves:
-                for bound, half in zip((node._half_boxes @ corner).tolist(), node._halves, strict=True):
-                    heapq.heappush(frontier, (-bound, half._lowest_id, id(half), half))
-                continue
-            costs, n_scanned = -(node._points @ query), n_scanned + 1
-            if (good := (costs <= to_beat[0]) & (node._ids != own_id)).any():
-                hits = heapq.nsmallest(k, [*hits, *zip(costs[good].tolist(), node._ids[good].tolist(), strict=True)])
-                to_beat = hits[-1] if len(hits) == k else to_beat
-        return hits, n_scanned
+        corners = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        frontier = np.full((len(queries), len(self._nodes)), -np.inf, queries.dtype)
+        frontier[:, self._numbers[self._root]] = corners @ self._root.box
+        leaders, active, n_scans = _Leaders(kth, k, len(self._ids)), np.arange(len(queries)), 0
+        while len(active):
+            chosen = frontier[active].argmax(axis=1)
+            bounds, frontier[active, chosen] = frontier[active, chosen], -np.inf
+            goes_on = (bounds > -np.inf) & leaders.would_admit(active, self._first_places[chosen], bounds)
+            active, chosen, contenders = active[goes_on], chosen[goes_on], []
+            for number in np.unique(chosen):
+                node, askers = self._nodes[number], active[chosen == number]
+                for half in node.halves:
+                    frontier[askers, self._numbers[half]] = corners[askers] @ half.box
+                if not node.halves:
+                    scores, n_scans = queries[askers] @ self._points[node.places].T, n_scans + len(askers)
+                    rows, columns = np.divmod(np.flatnonzero(scores >= leaders.scores[askers, -1:]), scores.shape[1])
+                    contenders.append((askers[rows], node.places[columns], scores[rows, columns]))
+            if contenders:
+                askers, places, scores = map(np.concatenate, zip(*contenders, strict=True))
+                is_other = self._ids[places] != own_ids[askers]
+                leaders.admit(askers[is_other], places[is_other], scores[is_other])
+        hits = zip(leaders.places, leaders.scores, leaders.places < len(self._ids), strict=True)
+        return [(self._ids[places[is_hit]], scores[is_hit]) for places, scores, is_hit in hits], n_scans
+
+    def _split(self, places: np.ndarray, leaf_rows: int) -> _Node:
+        points = self._points[places]
+        low, high, halves = points.min(axis=0), points.max(axis=0), []
+        if len(places) > leaf_rows:
+            order = places[np.argsort(points[:, (high - low).argmax()], kind="stable")]
+            halves = [self._split(np.sort(half), leaf_rows) for half in np.array_split(order, 2)]
+        return _Node(places, np.concatenate([high, low]), halves)
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -116,7 +170,6 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> Iterator[tuple[np
     largest = max(np.abs(matrix.astype(float)).max() for matrix in (points, queries))
     exact = float if largest**2 * points.shape[1] < 2**53 else object
     tree = KdTree(shard["id"].to_numpy(), points.astype(exact))
-    own_ids, kth_scores = block["query_id"].to_pylist(), block["kth"].to_pylist()
-    for query, own_id, kth in zip(queries.astype(exact), own_ids, kth_scores, strict=True):
-        hits, _ = tree.search(query, own_id, k, kth)
-        yield np.array([found for _, found in hits], np.int64), np.array([-int(cost) for cost, _ in hits], np.int64)
+    kth = np.array([-np.inf if score is None else score for score in block["kth"].to_pylist()], exact)
+    hits, _ = tree.search(queries.astype(exact), block["query_id"].to_numpy(), k, kth)
+    return ((ids, scores.astype(np.int64)) for ids, scores in hits)

@@ -65,5 +65,23 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= threshold
+    return _estimated_bytes(df) <= threshold
+
+
+def spread_over_cores(df: DataFrame, bytes_per_task: int) -> DataFrame:
+    """Deal out a table that Spark would scan on only some cores, ahead of work that is costly per row.
+
+    Spark sizes its splits by bytes alone. A table with a split for every core isn't shuffled, and
+    neither is a stream or a table too small for two tasks.
+    """
+    if df.isStreaming:
+        return df
+    spark, size = df.sparkSession, _estimated_bytes(df)
+    n_cores = spark.sparkContext.defaultParallelism
+    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    n_tasks = min(n_cores, size // bytes_per_task)
+    return df.repartition(n_tasks) if n_tasks > 1 and size < n_cores * smallest_split else df
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -11,13 +11,15 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached
+from tallyhouse.frames import cached, spread_over_cores
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.models.preparation import ESTIMATOR_COLUMNS, LABEL, NO_TRAINING_ROWS, TrainingRows, class_label
 from tallyhouse.session import partitions_for
 
 _IS_VALIDATION, _OUTPUT = "_is_validation", "_output"
+# Some thousands of stored rows, which take longer to score than a task takes to load the trees.
+_SCORED_BYTES_PER_TASK = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,8 @@ class TreeModel:
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add a classifier's probability of label 1, or a regressor's estimate."""
         output = vector_to_array(_OUTPUT)[1] if self.ensemble.hasParam("probabilityCol") else F.col(_OUTPUT)
-        return self.stages.transform(df).select(*df.columns, output.alias(name))
+        rows = spread_over_cores(df, _SCORED_BYTES_PER_TASK)
+        return self.stages.transform(rows).select(*df.columns, output.alias(name))
 
     def save(self, path: str) -> None:
         self.stages.save(path)

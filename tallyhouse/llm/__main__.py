@@ -2,9 +2,9 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import queries
 from tallyhouse.session import build_session
@@ -28,10 +28,10 @@ QUERIES = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Write one query's result as Parquet, into a new run under the output folder."""
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] = QUERIES) -> None:
+    """Write the result of one of the offered queries as Parquet, into a new run under the output folder."""
     parser = argparse.ArgumentParser(description="Run a query on a corpus.")
-    parser.add_argument("name", choices=QUERIES)
+    parser.add_argument("name", choices=offered)
     parser.add_argument("--input", required=True, help="folder of the documents, labels and embeddings")
     parser.add_argument("--output", required=True, help="folder that receives this run")
     options = parser.parse_args(arguments)
@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"tallyhouse {options.name}")
     try:
         with new_run(spark, options.output) as folder:
-            QUERIES[options.name](spark, options.input).write.parquet(f"{folder}/{options.name}.parquet")
+            offered[options.name](spark, options.input).write.parquet(f"{folder}/{options.name}.parquet")
     finally:
         release_scratch(spark)
 

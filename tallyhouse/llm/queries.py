@@ -7,7 +7,7 @@ from tallyhouse.llm.kd_search import top_inner_products
 from tallyhouse.llm.learned_search import build_index
 from tallyhouse.llm.mixing import Recipe, mix_sources, word_count
 from tallyhouse.llm.near_duplicates import duplicate_classes
-from tallyhouse.llm.packing import pack_pieces
+from tallyhouse.llm.packing import assemble_sequences, pack_pieces
 from tallyhouse.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from tallyhouse.llm.pieces import Encoder, cut_into_pieces
 from tallyhouse.llm.quality import QualityClassifier, fit_quality_classifier
@@ -129,12 +129,22 @@ def corpus_classifier(spark: SparkSession, folder: str) -> QualityClassifier:
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of the documents and their places, with a checksum standing in for their token ids."""
-    definition = read_tokenizer(docs.sparkSession, PACKING_TOKENIZER, tokenizer_dir)
-    pieces = cut_into_pieces(docs, Encoder(definition, END_OF_DOCUMENT, by_word=True), SEQUENCE_TOKENS)
+    pieces = _pieces(docs, tokenizer_dir)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
     return pack_pieces(digests, SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that ``packing_manifest`` describes, each with its token ids and its pieces' offsets."""
+    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    definition = read_tokenizer(docs.sparkSession, PACKING_TOKENIZER, tokenizer_dir)
+    encoder = Encoder(definition, END_OF_DOCUMENT, by_word=True)
+    return cut_into_pieces(docs.select("doc_id", "text"), encoder, SEQUENCE_TOKENS)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 

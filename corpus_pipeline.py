@@ -3,16 +3,27 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return the columns they were given, with ``n_chars`` brought up to
 date wherever a text has changed. An empty table gives an empty table.
+
+``python corpus_pipeline.py sequences --input DIR --output DIR`` writes the token ids to train on.
+With ``manifest`` in place of ``sequences``, it writes only where each piece of a document lies.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.mixing import leading_words, mix_sources, word_count
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
-from tallyhouse.llm.queries import MIN_QUALITY, RECIPE, corpus_classifier, packing_manifest, read_corpus
+from tallyhouse.llm.queries import (
+    MIN_QUALITY,
+    RECIPE,
+    corpus_classifier,
+    packing_manifest,
+    read_corpus,
+    training_sequences,
+)
 from tallyhouse.llm.repeated_lines import delete_repeated_runs
 from tallyhouse.llm.rows import unwrap_rows, wrap_rows
 from tallyhouse.sources.scratch import materialize, releases_scratch
@@ -68,8 +79,18 @@ STAGES = [
 @releases_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
+    return _run_stages(STAGES, spark, sf_dir)
+
+
+@releases_scratch
+def sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As ``run``, but the token ids travel through the packing, which gives a row per training sequence."""
+    return training_sequences(_run_stages(STAGES[:-1], spark, sf_dir))
+
+
+def _run_stages(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, stored = read_corpus(spark, sf_dir), []
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = _run_stage(stage, docs, sf_dir, stored)
         stored = [docs]
     return docs
@@ -89,3 +110,7 @@ def _with_text_apart(docs: DataFrame) -> DataFrame:
 def _with_new_text(rows: DataFrame) -> DataFrame:
     n_chars = F.when(F.col("changed"), F.length("text")).otherwise(F.col("row.n_chars"))
     return unwrap_rows(rows, {"text": "text", "n_chars": n_chars})
+
+
+if __name__ == "__main__":
+    main(offered={"sequences": sequences, "manifest": run})

@@ -21,7 +21,6 @@ from tallyhouse.session import hot_group_rows, max_slices, partitions_for
 
 _SLICE = "_slice"
 _COMPUTED_KEY = "_sort_key"
-_FIRST_SLICES = 1 << 30
 _TOP_K_FAN_IN = 256
 
 
@@ -118,8 +117,8 @@ def order_groups(
 
     is_cut = group.isin(sorted({cut.hash for cut in cuts}))
     rows = _with_slice(df, F.when(is_cut, place), [cut.place for cut in cuts])
-    # A group's slices keep their order but start at a number of its own, which spreads the groups.
-    rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.pmod(group, F.lit(_FIRST_SLICES)).cast("int"))
+    # The slices of all cut groups are numbered through, so they fill the partitions in turn.
+    rows = rows.withColumn(_SLICE, F.when(is_cut, F.col(_SLICE)).otherwise(F.shiftrightunsigned(F.hash(group), 1)))
     return OrderedGroups(deal_out(rows, _SLICE), by, order, rows.where(is_cut))
 
 

@@ -21,6 +21,11 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(named(name)), F.lit(""))
 
 
+def text_digest(name: str) -> Column:
+    """Sixteen bytes that stand for a whole text."""
+    return F.unhex(F.md5(whole_text(name)))
+
+
 def document_key(doc_id: Column, text_hash: Column) -> Column:
     """What identifies a document even if its id is null or reused. Keys sort by id, with null last.
 

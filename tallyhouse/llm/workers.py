@@ -17,6 +17,11 @@ from pyspark.sql.types import DataType
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def per_batch(kernel: Callable[..., pa.Array], returns: str | DataType) -> Callable[..., Column]:
+    """A column function for a kernel that works on whole Arrow arrays."""
+    return F.arrow_udf(kernel, returns)
+
+
 def per_row(kernel: Callable, returns: str) -> Callable[..., Column]:
     """A column function for a kernel that works on one document at a time.
 

@@ -1,4 +1,4 @@
-"""Reading a tokenizer's JSON file once, so that executors need no copy of it."""
+"""Reading a tokenizer's file once, so that executors need no copy of it."""
 
 import os
 
@@ -10,7 +10,12 @@ MAX_TOKENIZER_BYTES = 64 << 20
 
 
 def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> str:
-    """The JSON of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names.
+    """The JSON of a tokenizer. See ``read_tokenizer_bytes``."""
+    return read_tokenizer_bytes(spark, name, folder).decode()
+
+
+def read_tokenizer_bytes(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names.
 
     A folder without a scheme is local to the submitting machine. What is built from the file gets
     broadcast, so a file over ``MAX_TOKENIZER_BYTES`` is refused.
@@ -22,4 +27,4 @@ def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) ->
     content = read_bytes(spark, path, MAX_TOKENIZER_BYTES + 1)
     if len(content) > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer")
-    return content.decode()
+    return content

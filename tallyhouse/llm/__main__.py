@@ -16,9 +16,12 @@ QUERIES = {
     for query in (
         queries.quality_scores,
         queries.personal_data,
+        queries.exposed_secrets,
         queries.deduplicated_lines,
         queries.near_duplicates,
         queries.token_counts,
+        queries.token_alignment,
+        queries.conversation_trie,
         queries.source_mix,
         queries.packed_sequences,
         queries.balanced_shards,
@@ -32,7 +35,7 @@ def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[
     """Write the result of one of the offered queries as Parquet, into a new run under the output folder."""
     parser = argparse.ArgumentParser(description="Run a query on a corpus.")
     parser.add_argument("name", choices=offered)
-    parser.add_argument("--input", required=True, help="folder of the documents, labels and embeddings")
+    parser.add_argument("--input", required=True, help="folder of the corpus tables")
     parser.add_argument("--output", required=True, help="folder that receives this run")
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")

@@ -3,18 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.digests import member_digests
 from tallyhouse.llm.kd_search import top_inner_products
 from tallyhouse.llm.learned_search import build_index
+from tallyhouse.llm.link_counts import count_links
 from tallyhouse.llm.mixing import Recipe, mix_sources, word_count
 from tallyhouse.llm.near_duplicates import duplicate_classes
 from tallyhouse.llm.packing import assemble_sequences, pack_pieces
 from tallyhouse.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from tallyhouse.llm.pieces import Encoder, cut_into_pieces
+from tallyhouse.llm.prefix_trie import build_prefix_trie
 from tallyhouse.llm.quality import QualityClassifier, fit_quality_classifier
 from tallyhouse.llm.repeated_lines import delete_repeated_runs
+from tallyhouse.llm.secret_patterns import BASE_DETECTORS
+from tallyhouse.llm.secret_scan import VERDICTS, scan_secrets
 from tallyhouse.llm.sharding import Sharding, shard_by_bytes
 from tallyhouse.llm.token_counts import CompiledTokenizer, count_tokens
-from tallyhouse.llm.tokenizer_files import read_tokenizer
+from tallyhouse.llm.tokenizer_files import read_tokenizer, read_tokenizer_bytes
+from tallyhouse.llm.tokenizer_pair import TokenizerPair
 from tallyhouse.sources.filesystem import literal_path
 
 MIN_QUALITY = 0.3
@@ -25,6 +31,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 SHARDING = Sharding(n_shards=8)
 RECIPE = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
@@ -91,20 +98,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and a digest of its four base kinds of personal data, and all its spans."""
-    spans, base_kinds = F.col("spans"), [recognizer.kind for recognizer in BASE_RECOGNIZERS]
-
-    def of(*kinds: str) -> Column:
-        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
-
-    def listed(chosen: Column) -> Column:
-        return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    return find_personal_data(read_corpus(spark, folder)).select(
-        "doc_id",
-        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
-        F.sha2(listed(of(*base_kinds)), 256).alias("base_sha256"),
-        listed(spans).alias("spans"),
-    )
+    base_kinds = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
+    return find_personal_data(read_corpus(spark, folder)).select("doc_id", *_span_summary(base_kinds))
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -116,8 +111,35 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", over_limit.alias("over_limit"))
 
 
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct opening of the conversations, with what storing it once would save."""
+    return trie_summary(read_corpus(spark, folder, "conversations"))
+
+
+def exposed_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and a digest of its three base kinds of secret, all its spans, and their verdicts.
+
+    A document stands for a repository, and its source for the owner.
+    """
+    scan = scan_secrets(read_corpus(spark, folder), repository_column="doc_id", owner_column="source")
+    verdicts = F.col("spans.verdict")
+    return scan.documents.select(
+        "doc_id",
+        *_span_summary([detector.kind for detector in BASE_DETECTORS]),
+        F.array_join(verdicts, ",").alias("verdicts"),
+        *[(F.size(verdicts) - F.size(F.array_remove(verdicts, v))).cast("long").alias(f"n_{v}") for v in VERDICTS],
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece ones, and how usual its links are."""
+    byte_bpe, pieces = ALIGNED_TOKENIZERS
+    files = read_tokenizer(spark, byte_bpe, tokenizer_dir), read_tokenizer_bytes(spark, pieces, tokenizer_dir)
+    return count_links(read_corpus(spark, folder).select("doc_id", "text"), TokenizerPair(*files)).documents
+
+
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
-    """The Parquet table ``documents``, ``labels`` or ``embeddings``."""
+    """The Parquet table ``documents``, ``labels``, ``embeddings`` or ``conversations``."""
     return spark.read.parquet(literal_path(f"{folder}/{table}.parquet"))
 
 
@@ -127,6 +149,14 @@ def corpus_classifier(spark: SparkSession, folder: str) -> QualityClassifier:
     return fit_quality_classifier(read_corpus(spark, folder), labels)
 
 
+def trie_summary(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of ``build_prefix_trie``, named by smallest member and depth, with a digest of who ends there."""
+    trie = build_prefix_trie(turns, conversations)
+    nodes = trie.nodes.join(member_digests(trie.ends, "node", "conv_id", "ends_sha256"), "node", "left")
+    figures = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return nodes.select(*figures, F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of the documents and their places, with a checksum standing in for their token ids."""
     pieces = _pieces(docs, tokenizer_dir)
@@ -145,6 +175,22 @@ def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     return cut_into_pieces(docs.select("doc_id", "text"), encoder, SEQUENCE_TOKENS)
 
 
+def _span_summary(base_kinds: list[str]) -> list[Column]:
+    """From ``spans``: a count for each base kind, a digest of the base spans, and all spans as text."""
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(chosen: Column) -> Column:
+        return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return [
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(listed(of(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    ]
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 

@@ -39,6 +39,18 @@ COLUMNS = {
         "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string"
     ),
     queries.token_counts: "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean",
+    queries.conversation_trie: (
+        "conv_id bigint, depth bigint, parent_conv_id bigint, n_convs bigint, n_children bigint, n_leaves bigint, "
+        "saved_tokens bigint, ends_sha256 string"
+    ),
+    queries.exposed_secrets: (
+        "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, "
+        "verdicts string, n_live bigint, n_shared bigint, n_example bigint, n_placeholder bigint"
+    ),
+    queries.token_alignment: (
+        "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
+        "groups_sha256 string"
+    ),
 }
 
 
@@ -48,7 +60,7 @@ def texts(small_dir):
 
 
 def test_empty_tables_give_empty_results(spark, tiny_dir, tmp_path):
-    for table in ("documents", "labels", "embeddings"):
+    for table in ("documents", "labels", "embeddings", "conversations"):
         pq.write_table(pq.read_schema(f"{tiny_dir}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
 
     def shape(query):

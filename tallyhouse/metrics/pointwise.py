@@ -25,6 +25,11 @@ def r_squared(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
     return F.when(F.min(target) == F.max(target), is_exact).otherwise(explained)
 
 
+def brier_score(actual: ColumnOrName, probability: ColumnOrName) -> Column:
+    """The mean squared error of probabilities of label 1."""
+    return _mean_squared(as_column(probability) - (as_column(actual) == 1).cast("double"))
+
+
 def f1(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
     """The F1 score of 0/1 flags; 0 if neither side has a positive."""
     is_positive, is_flagged = as_column(actual) == 1, as_column(predicted) == 1

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import union_all
 from tallyhouse.functions.numbers import ratio_or_zero
 from tallyhouse.metrics.curves import cumulative_confusion, f1_where, pr_auc, recall_at_fpr, roc_auc
 from tallyhouse.metrics.pointwise import f1, flag_auc, mae, r_squared, rmse
@@ -66,6 +67,11 @@ def dual_target_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def metric_rows(*summaries: DataFrame) -> DataFrame:
+    """One row of ``metric`` and ``value`` for each column of some one-row tables."""
+    return union_all(summary.unpivot([], summary.columns, "metric", "value") for summary in summaries)
+
+
 def _amount_errors() -> list[Column]:
     measures = {"rmse": rmse, "mae": mae, "r2": r_squared}
     return [measure("amount", "prediction").alias(name) for name, measure in measures.items()]

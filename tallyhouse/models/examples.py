@@ -37,8 +37,13 @@ class Examples:
         """Some of these rows, with each copy as a row of its own."""
         return repeat_rows(rows, F.col(self.copies)) if self.copies else rows
 
-    def standardized(self) -> "Examples":
-        """The same rows with features scaled by the training rows' mean and deviation."""
+    def standardized(self, unless_untrained: bool = False) -> "Examples":
+        """The same rows with features scaled by the training rows' mean and deviation.
+
+        Having no training rows is an error, or with ``unless_untrained`` leaves the rows as they are.
+        """
+        if unless_untrained and self.train.rows.isEmpty():
+            return self
         return replace(self, rows=fit_scaler(self.one_by_one(self.train.rows), self.features).apply(self.rows))
 
 

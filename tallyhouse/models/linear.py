@@ -1,8 +1,10 @@
 """Least squares and ridge logistic regression. Their predictions are plain column arithmetic."""
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -10,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import is_finite
-from tallyhouse.models.preparation import ESTIMATOR_COLUMNS, NO_TRAINING_ROWS, TrainingRows, class_label
+from tallyhouse.models.preparation import ESTIMATOR_COLUMNS, NO_TRAINING_ROWS, Scaler, TrainingRows, class_label
 
 _MAX_ITERATIONS = 1000
 # Directions with less than this share of the largest variance are exact dependencies plus noise.
@@ -30,6 +32,12 @@ class LinearModel:
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         return df.withColumn(name, self.margin())
 
+    def on_raw_features(self, scaler: Scaler) -> "LinearModel":
+        """The same model for rows that ``scaler`` has not been applied to."""
+        weights = {name: weight / scaler.spreads[name] for name, weight in self.weights.items()}
+        shift = sum(weight * scaler.centers[name] for name, weight in weights.items())
+        return replace(self, weights=weights, intercept=self.intercept - shift)
+
 
 class LogisticModel(LinearModel):
     """A weighted sum of features that gives the log odds of label 1."""
@@ -38,6 +46,23 @@ class LogisticModel(LinearModel):
         return df.withColumn(name, 1 / (1 + F.exp(-self.margin())))
 
 
+class Moments(NamedTuple):
+    """A number of rows, and the means and population covariance matrix of some of their columns."""
+
+    n_rows: float
+    means: np.ndarray
+    covariance: np.ndarray
+
+    @classmethod
+    def pooled(cls, groups: Sequence["Moments"]) -> "Moments":
+        """The moments of several groups' rows together. A column that is constant in all of them stays so."""
+        sizes, means, covariances = map(np.array, zip(*groups, strict=True))
+        shares = sizes / sizes.sum()
+        mean = means[0] + shares @ (means - means[0])
+        between = (means - mean).T * shares @ (means - mean)
+        return cls(sizes.sum(), mean, np.tensordot(shares, covariances, axes=1) + between)
+
+
 def fit_logistic(train: TrainingRows, label: str) -> LogisticModel:
     """Minimize summed log loss plus half the squared weights; the intercept is not penalized.
 
@@ -84,7 +109,7 @@ def _newton_step(model: LogisticModel, train: TrainingRows, is_positive: Column)
         curved = term * F.col("_curvature")
         return [F.sum(term * F.col("_residual")), *[F.sum(curved * F.col(other)) for other in terms]]
 
-    sums = _aggregate_each(model.predict(train.rows, "_chance").withColumns(slopes), terms, derivatives)
+    [sums] = _aggregate_each(model.predict(train.rows, "_chance").withColumns(slopes), terms, derivatives).values()
     solution = np.array([*model.weights.values(), model.intercept])
     penalty = np.array([1.0] * len(train.features) + [0.0])
     solution -= np.linalg.solve(sums[:, 1:] + np.diag(penalty), sums[:, 0] + penalty * solution)
@@ -93,27 +118,37 @@ def _newton_step(model: LogisticModel, train: TrainingRows, is_positive: Column)
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The columns' means and covariance matrix, which is exactly 0 for a constant column."""
+    if not (found := group_moments(rows, columns, F.lit(0))):
+        raise ValueError(NO_TRAINING_ROWS)
+    return found[0].means, found[0].covariance
+
+
+def group_moments(rows: DataFrame, columns: Sequence[str], group: Column) -> dict[int, Moments]:
+    """The moments of each of a few numbered groups, such as folds, from one scan."""
 
     def figures_of(column: Column) -> list[Column]:
         varies = (F.min(column) < F.max(column)).cast("double")
-        return [F.avg(column), varies, *[F.covar_pop(column, other) for other in columns]]
+        return [F.count("*"), F.avg(column), varies, *[F.covar_pop(column, other) for other in columns]]
 
-    figures = _aggregate_each(rows, columns, figures_of)
-    return figures[:, 0], figures[:, 2:] * np.outer(figures[:, 1], figures[:, 1])
+    return {
+        number: Moments(figures[0, 0], figures[:, 1], figures[:, 3:] * np.outer(figures[:, 2], figures[:, 2]))
+        for number, figures in _aggregate_each(rows, columns, figures_of, group).items()
+    }
 
 
 def _aggregate_each(
-    rows: DataFrame, columns: Sequence[str], aggregates: Callable[[Column], list[Column]]
-) -> np.ndarray:
-    """A matrix with one row of aggregates per column, from one scan.
+    rows: DataFrame, columns: Sequence[str], aggregates: Callable[[Column], list[Column]], group: Column | int = 0
+) -> dict[int, np.ndarray]:
+    """For each group, a matrix with one row of aggregates per column, from one scan.
 
     Grouping by column keeps the plan linear in the number of features rather than quadratic.
     """
-    stacked = rows.select("*", F.posexplode(F.array(*columns)).alias("_column", "_each"))
-    found = dict(stacked.groupBy("_column").agg(F.array(*aggregates(F.col("_each")))).collect())
-    if not found:
-        raise ValueError(NO_TRAINING_ROWS)
-    return np.array([found[n] for n in range(len(columns))])
+    stacked = rows.select("*", F.lit(group).alias("_group"), F.posexplode(F.array(*columns)).alias("_column", "_each"))
+    found = defaultdict(list)
+    totals = stacked.groupBy("_group", "_column").agg(F.array(*aggregates(F.col("_each"))))
+    for number, _, figures in sorted(totals.collect()):
+        found[number].append(figures)
+    return {number: np.array(figures) for number, figures in found.items()}
 
 
 def _by_name(features: Sequence[str], weights: np.ndarray) -> dict[str, float]:

@@ -83,9 +83,12 @@ class TreeModel:
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add a classifier's probability of label 1, or a regressor's estimate."""
+        return self.predict_in_place(spread_over_cores(df, _SCORED_BYTES_PER_TASK), name)
+
+    def predict_in_place(self, df: DataFrame, name: str) -> DataFrame:
+        """As ``predict``, for rows that are already spread over the cores."""
         output = vector_to_array(_OUTPUT)[1] if self.ensemble.hasParam("probabilityCol") else F.col(_OUTPUT)
-        rows = spread_over_cores(df, _SCORED_BYTES_PER_TASK)
-        return self.stages.transform(rows).select(*df.columns, output.alias(name))
+        return self.stages.transform(df).select(*df.columns, output.alias(name))
 
     def save(self, path: str) -> None:
         self.stages.save(path)

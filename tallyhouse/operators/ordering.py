@@ -129,6 +129,13 @@ def ordinal_rank(
     return order_groups(df, by, order, hot_rows).running_totals({name: F.lit(1)}).rows
 
 
+def sorted_slices(df: DataFrame, order: Sequence[ColumnOrName], columns: Sequence[str]) -> DataFrame:
+    """A slice number and ``columns``. The slices ascend by ``order``, each whole and sorted in one partition."""
+    ordered = order_groups(df, [], order)
+    rows = ordered._rows if ordered._rows_of_cut_groups is not None else deal_out(ordered._rows, _SLICE, 1)
+    return rows.sortWithinPartitions(_SLICE, *ordered._order).select(_SLICE, *columns)
+
+
 def top_k(
     df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int, name: str = "rank"
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyhouse.functions.text import UNKNOWN
 from tallyhouse.operators.cleaning import first_per_key, normalize_strings, sanitize_features
 from tallyhouse.operators.encoding import Codebook
 from tallyhouse.operators.joins import enrich
+from tallyhouse.plans.entities import read_entities
 from tallyhouse.sources.catalog import ARRIVAL_ORDER, TRANSACTION_MEASURES
 from tallyhouse.sources.tables import read_table
 
@@ -30,6 +31,12 @@ def fraud_transactions(spark: SparkSession, folder: str, keys: Sequence[str] = _
     return enrich_transactions(kept, dimensions, keys_like=delivered).drop(*_FOREIGN_KEYS)
 
 
+def measured_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The first delivery of each id, labelled or not, with its label and its measures; 0 where one is unusable."""
+    first = read_entities(spark, folder, "card_transactions", *TRANSACTION_MEASURES, "is_fraud")
+    return sanitize_features(first, TRANSACTION_MEASURES)
+
+
 def transaction_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """By foreign key: one row per customer and per merchant, with how often it was delivered."""
     customers = read_table(spark, folder, "bank_customers").groupBy("customer_id")

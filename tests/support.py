@@ -53,6 +53,10 @@ def stored_frame(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pandas()
 
 
+def table_of(spark, frame):
+    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
+
+
 def frame_of(df):
     return df.toArrow().to_pandas()
 

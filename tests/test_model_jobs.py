@@ -12,13 +12,9 @@ from tallyhouse.plans.fraud_rows import FRAUD_FEATURES, fraud_transactions
 from tallyhouse.sources.catalog import TABLES, TRANSACTION_MEASURES
 from tallyhouse.tasks import ADOPTION, CASHFLOW, LOAN_DEFAULT
 from tests import brute_force
+from tests.labelled_rows import FEATURES_SQL
 from tests.support import csv_frame, frame_of, only_run, rows_of, run_sql, stored_frame, stored_rows, write_bank
 
-FEATURES_SQL = {
-    ADOPTION: features_sql.ADOPTION_FEATURES,
-    CASHFLOW: features_sql.CASHFLOW_FEATURES,
-    LOAN_DEFAULT: features_sql.LOAN_FEATURES,
-}
 AUDITED_RUN = {"_COMPLETE", "predictions", "metrics", "class_balance", "table_sizes", "null_counts", "foreign_keys"}
 
 

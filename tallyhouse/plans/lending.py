@@ -1,18 +1,22 @@
-"""Repayment, affordability and the monthly figures of businesses."""
+"""Repayment, affordability, survival and the monthly figures of businesses."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import annuity_payment, finite, round_scaled, safe_ratio, total
+from tallyhouse.functions.text import UNKNOWN
+from tallyhouse.models.survival import product_limit_curves
 from tallyhouse.operators.cleaning import keep_finite, normalize_strings
 from tallyhouse.operators.history import period_change
 from tallyhouse.operators.joins import drop_orphans, lookup
 from tallyhouse.operators.rollups import first_per_entity, period_spread, repayment_detail
 from tallyhouse.plans.entities import read_entities
+from tallyhouse.scoring.lines import of_tasks
 from tallyhouse.sources.catalog import ARRIVAL_ORDER, FINANCIAL_MEASURES
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, releases_scratch
 from tallyhouse.sources.tables import read_table
 from tallyhouse.synthetic.expansion import monthly_installments
+from tallyhouse.tasks import LOAN_DEFAULT, TRAIN
 
 _SHORTEST_TERM, _LONGEST_TERM = 12, 84
 
@@ -76,3 +80,16 @@ def installment_schedule(spark: SparkSession, folder: str) -> DataFrame:
     billed = loans.withColumn("amount_due", round_scaled(finite("monthly_payment"), 2))
     schedule = monthly_installments(billed, months, "origination_date")
     return schedule.select("loan_id", "month_number", "payment_due_date", "amount_due")
+
+
+@releases_scratch
+def loan_survival_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each type's training loans still free of default as days pass, with its standard error.
+
+    A loan that hasn't defaulted is censored on its last observed day, and is at risk only until then.
+    """
+    known = of_tasks(read_table(spark, folder, "outcomes"), [LOAN_DEFAULT]).where(F.col("split") == TRAIN)
+    days = known.select(F.col("entity_id").alias("loan_id"), F.col("amount").alias("day"), "flag")
+    loans = normalize_strings(read_entities(spark, folder, "loans", "loan_type"), ["loan_type"]).fillna(UNKNOWN)
+    curves = product_limit_curves(loans.join(days, "loan_id"), ["loan_type"], "day", "flag")
+    return curves.withColumnRenamed("n_events", "n_defaults")

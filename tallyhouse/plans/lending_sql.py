@@ -1,6 +1,17 @@
 """The queries on loans and business figures, stated for DuckDB."""
 
-from tallyhouse.plans.common_sql import CUSTOMERS, FINANCIALS, LOANS, PAYMENTS, cents, clean, each, finite, union_all
+from tallyhouse.plans.common_sql import (
+    CUSTOMERS,
+    FINANCIALS,
+    LOANS,
+    PAYMENTS,
+    category,
+    cents,
+    clean,
+    each,
+    finite,
+    union_all,
+)
 from tallyhouse.sources.catalog import FINANCIAL_MEASURES
 
 _KNOWN_MONTHS = f"""(
@@ -67,3 +78,21 @@ FROM (
     FROM {LOANS} WHERE term_months BETWEEN 12 AND 84 AND term_months = floor(term_months)
 )
 """
+
+LOAN_SURVIVAL_CURVES = f"""
+WITH days AS (
+    SELECT {category("loan_type")} AS loan_type, amount AS day,
+           count(*) FILTER (flag = 1) AS n_defaults, count(*) FILTER (flag <> 1) AS n_censored
+    FROM {LOANS} JOIN outcomes ON loan_id = entity_id
+    WHERE task = 'loan_default' AND split = 'train' AND {finite("amount")} > 0
+    GROUP BY 1, 2
+), risk_sets AS (
+    SELECT *, (sum(n_defaults + n_censored) OVER (PARTITION BY loan_type ORDER BY day DESC))::BIGINT AS n_at_risk
+    FROM days
+)
+SELECT loan_type, day, n_at_risk, n_defaults, n_censored, product(1 - n_defaults / n_at_risk) OVER so_far AS survival,
+       nullif(survival, 0) * sqrt(sum(n_defaults / n_at_risk / nullif(n_at_risk - n_defaults, 0)) OVER so_far)
+           AS std_error
+FROM risk_sets
+WINDOW so_far AS (PARTITION BY loan_type ORDER BY day)
+"""

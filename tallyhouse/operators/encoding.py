@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import rows_from, small_table
+from tallyhouse.functions.draws import Draws
+from tallyhouse.functions.numbers import as_flag
 from tallyhouse.functions.text import map_values
 from tallyhouse.operators.joins import enrich
-from tallyhouse.operators.ordering import ordinal_rank
+from tallyhouse.operators.ordering import order_groups, ordinal_rank
+from tallyhouse.operators.random_order import random_positions
 from tallyhouse.sources.scratch import materialize
 
 CODEBOOK_SCHEMA = "column_name STRING, value STRING, code INT"
@@ -76,6 +79,34 @@ def rate_codes(train: DataFrame, columns: Sequence[str], label: str) -> Codebook
     return Codebook(materialize(categories.agg(rate.alias("code"))), unseen=overall)
 
 
+def ordered_rate_codes(
+    df: DataFrame, draws: Draws, outputs: Mapping[str, str], label: str, prior: float, prior_rows: float = 1.0
+) -> DataFrame:
+    """Code categories by their rate of label 1 among the rows earlier in a random order (Prokhorenkova et al., 2018).
+
+    Unlike ``rate_codes``, this never lets a row's own label into its code, so a model can't read the
+    label back from a rare category. A rate starts from ``prior_rows`` rows at the ``prior``, which must
+    not be taken from these labels. Rows with a null label come after all others and teach nothing.
+    Values compare exactly, and null is a category.
+
+    Returns the unique key of ``draws``, each labelled row's ``position`` from 1, and the codes under the
+    names in ``outputs``. All columns share one ordered pass, in which a hot category is cut into slices.
+    """
+    keys, is_labelled, position = draws.key_columns, F.col(label).isNotNull(), F.col("position")
+    labelled, _ = random_positions(df.where(is_labelled), draws, "position")
+    rows = labelled.unionByName(df.where(~is_labelled), allowMissingColumns=True)
+    categories = F.array(*[F.col(column).cast("string") for column in outputs]).alias("_values")
+    rows = materialize(rows.select(*keys, position, as_flag(F.col(label).eqNullSafe(1)).alias("_hit"), categories))
+    cells = rows.select(*keys, position, "_hit", F.posexplode("_values").alias("_column", "_value"))
+
+    own = {"_n_rows": as_flag(position.isNotNull()), "_n_hits": F.col("_hit")}
+    counted = order_groups(cells, ["_column", "_value"], [position.isNull(), "position", *keys]).running_totals(own)
+    n_rows, n_hits = (F.col(name) - value for name, value in own.items())
+    code = (n_hits + prior * prior_rows) / (n_rows + prior_rows)
+    codes = [F.max(F.when(F.col("_column") == n, code)).alias(name) for n, name in enumerate(outputs.values())]
+    return counted.rows.groupBy(*keys, position).agg(*codes)
+
+
 def _stack(columns: Sequence[str]) -> Column:
     return rows_from({"column_name": name, "value": F.col(name)} for name in columns)
 

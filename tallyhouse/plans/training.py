@@ -13,15 +13,18 @@ from tallyhouse.models.preparation import TrainingRows, fit_scaler
 from tallyhouse.models.rebalancing import rebalance
 from tallyhouse.models.selection import forward_selection
 from tallyhouse.operators.cleaning import sanitize_features
-from tallyhouse.operators.encoding import label_codes
+from tallyhouse.operators.encoding import label_codes, ordered_rate_codes
 from tallyhouse.plans import features, fraud_rows
-from tallyhouse.plans.entities import entities
+from tallyhouse.plans.entities import entities, read_entities
 from tallyhouse.scoring.lines import answer_key
 from tallyhouse.sources.catalog import TRANSACTION_MEASURES
 from tallyhouse.sources.scratch import materialize, releases_scratch
 from tallyhouse.sources.tables import read_table
 from tallyhouse.tasks import ADOPTION, CASHFLOW, EVAL, FRAUD, LOAN_DEFAULT, TRAIN, Task
 
+USUAL_FRAUD_RATE = 0.04
+
+_CODED_CATEGORIES = {"customer_id": "customer_code", "merchant_id": "merchant_code", "is_online": "online_code"}
 _ENTITY_FEATURES = {
     ADOPTION: features.adoption_features,
     CASHFLOW: features.cashflow_features,
@@ -95,3 +98,15 @@ def rebalance_classes(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
     first = entities(labelled, "card_transactions", "row_no", *TRANSACTION_MEASURES, "is_fraud").drop("transaction_id")
     rows = materialize(sanitize_features(first, TRANSACTION_MEASURES))
     return rebalance(rows, Draws("row_no", seed), TRANSACTION_MEASURES, "is_fraud")
+
+
+@releases_scratch
+def ordered_category_codes(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each transaction's customer, merchant and channel as the fraud rate of those before it in a random order.
+
+    No transaction's own label reaches its codes. Unlabelled ones get the rate of all labelled ones.
+    """
+    rows = materialize(read_entities(spark, folder, "card_transactions", *_CODED_CATEGORIES, "is_fraud"))
+    draws = Draws("transaction_id", seed)["order"]
+    coded = ordered_rate_codes(rows, draws, _CODED_CATEGORIES, "is_fraud", USUAL_FRAUD_RATE)
+    return coded.withColumnRenamed("position", "new_position")

@@ -4,13 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.scoring.lines import answer_key, match_lines, parse_lines
+from tallyhouse.metrics.uncertainty import paired_roc_areas
+from tallyhouse.operators.cleaning import first_per_key
+from tallyhouse.operators.joins import lookup
+from tallyhouse.scoring.lines import FILE, answer_key, match_lines, parse_lines
 from tallyhouse.scoring.scorer import score_submissions
 from tallyhouse.scoring.validation import audit_format, file_problems
-from tallyhouse.sources.scratch import releases_scratch
-from tallyhouse.sources.submissions import Submissions, submissions_from_table
+from tallyhouse.sources.catalog import ARRIVAL_ORDER
+from tallyhouse.sources.scratch import materialize, releases_scratch
+from tallyhouse.sources.submissions import Submissions, of_teams, submissions_from_table
 from tallyhouse.sources.tables import read_table
-from tallyhouse.tasks import ADOPTION, DUAL_TASKS, FRAUD, TASKS, Task
+from tallyhouse.tasks import ADOPTION, DUAL_TASKS, FRAUD, PROBABILITY_TASKS, TASKS, Task
 
 
 @releases_scratch
@@ -45,6 +49,22 @@ def score_dual_target(spark: SparkSession, folder: str) -> DataFrame:
     return _scores(spark, folder, DUAL_TASKS)
 
 
+@releases_scratch
+def team_auc_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the gap between every two teams' ROC areas is more than luck, on the adoption and fraud tasks.
+
+    Only valid files take part, and each id of the answer key counts once, by its first line.
+    """
+    table, tasks = read_table(spark, folder, "submissions"), PROBABILITY_TASKS
+    key = answer_key(read_table(spark, folder, "outcomes"), tasks)
+    lines = materialize(match_lines(parse_lines(of_teams(table), tasks, keep=[ARRIVAL_ORDER]), key))
+    matched = lines.dropna(subset="flag")
+    problems = materialize(file_problems(submissions_from_table(table), lines, matched, key, tasks))
+    valid = lookup(matched, problems.select(*FILE), FILE, "left_anti")
+    scored = materialize(first_per_key(valid, [*FILE, "entity_id"], ARRIVAL_ORDER, ["prediction", "flag"]))
+    return materialize(paired_roc_areas(scored, ["task"], "team"))
+
+
 def _submissions(spark: SparkSession, folder: str) -> Submissions:
     return submissions_from_table(read_table(spark, folder, "submissions"))
 

@@ -111,3 +111,30 @@ SELECT team, task, {cents("sqrt(mse)")} AS rmse, {cents("mae")} AS mae, {four_pl
        {four_places("coalesce((tpr + tnr) / 2, 0)")} AS auc_roc, {four_places("coalesce(f1, 0)")} AS f1
 FROM sums
 """
+
+TEAM_AUC_DIFFERENCES = f"""
+WITH predictions AS (
+    SELECT task, team, entity_id, flag = 1 AS is_positive, arg_min({number("prediction")}, row_no) + 0.0 AS score
+    FROM {_valid("submissions")} JOIN outcomes USING (task, entity_id)
+    WHERE task IN ('product_recommendation', 'fraud_detection') AND split = 'eval'
+    GROUP BY ALL
+), midranks AS (
+    SELECT *, count(*) OVER (PARTITION BY task, team) - count(*) OVER (PARTITION BY task, team, is_positive) AS n_other,
+           (rank() OVER everyone + count(*) OVER everyone - rank() OVER own - count(*) OVER own) / 2 AS n_other_below
+    FROM predictions
+    WINDOW everyone AS (PARTITION BY task, team ORDER BY score),
+           own AS (PARTITION BY task, team, is_positive ORDER BY score)
+), placements AS (
+    SELECT *, if(is_positive, n_other_below, n_other - n_other_below) / n_other AS share FROM midranks WHERE n_other > 1
+), classes AS (
+    SELECT task, a.team AS team_a, b.team AS team_b, is_positive, avg(a.share) AS mean_a, avg(b.share) AS mean_b,
+           var_samp(a.share) / count(*) AS var_a, var_samp(b.share) / count(*) AS var_b,
+           var_samp(a.share - b.share) / count(*) AS var_difference
+    FROM placements a JOIN placements b USING (task, entity_id, is_positive)
+    WHERE a.team < b.team GROUP BY ALL
+)
+SELECT task, team_a, team_b, max(mean_a) FILTER (is_positive) AS auc_a, max(mean_b) FILTER (is_positive) AS auc_b,
+       sqrt(sum(var_a)) AS se_a, sqrt(sum(var_b)) AS se_b, sqrt(sum(var_difference)) AS se_difference,
+       abs(auc_a - auc_b) > 1.96 * se_difference AS significant
+FROM classes GROUP BY task, team_a, team_b HAVING count(*) = 2
+"""

@@ -29,11 +29,11 @@ def answer_key(outcomes: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     return of_tasks(outcomes, tasks).where(F.col("split") == EVAL).drop("split")
 
 
-def parse_lines(lines: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+def parse_lines(lines: DataFrame, tasks: Sequence[Task], keep: Sequence[str] = ()) -> DataFrame:
     """The tasks' lines with ``prediction`` as a number and ``predicted_flag`` as 0 or 1, else null.
 
     ``<field>_unnamed`` says that the header lacks the field's name, and ``<field>_blank`` that the
-    cell is empty or a missing marker.
+    cell is empty or a missing marker. ``keep`` names further columns to carry along.
     """
     names = F.concat(F.lit(","), "header", F.lit(","))
 
@@ -42,6 +42,7 @@ def parse_lines(lines: DataFrame, tasks: Sequence[Task]) -> DataFrame:
 
     return of_tasks(lines, tasks).select(
         *FILE,
+        *keep,
         "entity_id",
         parse_decimal("prediction").alias("prediction"),
         truncated_flag(parse_decimal("predicted_flag")).alias("predicted_flag"),

@@ -60,9 +60,14 @@ class _File(NamedTuple):
     parts: tuple[Entry, ...]
 
 
+def of_teams(table: DataFrame) -> DataFrame:
+    """The rows of a ``submissions`` table that belong to a team. A name starting with a dot is not one."""
+    return table.where(~F.col("team").startswith("."))
+
+
 def submissions_from_table(table: DataFrame) -> Submissions:
-    """The files that a ``submissions`` table holds. A name starting with a dot is not a team."""
-    lines = table.where(~F.col("team").startswith(".")).select(*_LINE_COLUMNS)
+    """The teams' files that a ``submissions`` table holds."""
+    lines = of_teams(table).select(*_LINE_COLUMNS)
     rejected = small_table(table.sparkSession, [], _REJECTED_SCHEMA)
     return Submissions(lines, lines.select("team").distinct(), rejected)
 

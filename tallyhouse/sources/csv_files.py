@@ -1,18 +1,21 @@
 """CSV with a header, in the common dialect: UTF-8, inner quotes doubled, padding significant."""
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Sequence
+import logging
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.frames import quoted, union_all
+from tallyhouse.frames import quoted
 from tallyhouse.functions.numbers import DECIMAL_NUMBER
-from tallyhouse.functions.text import null_markers
-from tallyhouse.sources.csv_records import DIALECT, CsvFile, examine, number_records, read_cells
-from tallyhouse.sources.filesystem import data_files
+from tallyhouse.sources.csv_records import DIALECT, number_records
+from tallyhouse.sources.csv_trees import open_csv_tree
+from tallyhouse.sources.filesystem import literal_path
 
+_LOG = logging.getLogger(__name__)
+
+_MAX_ROWS_PER_FILE = 1_000_000
 _WHOLE_NUMBER = r"\A *+[+-]?+[0-9]++ *+\z"
 _INFINITY = r"(?i)\A *+[+-]?+inf(inity)?+ *+\z"
 
@@ -21,7 +24,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header. Null becomes an empty cell."""
     # The writer's own format would cut times to milliseconds.
     times = {name: F.col(quoted(name)).cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"}
-    df.withColumns(times).write.options(**DIALECT).csv(path)
+    df.withColumns(times).write.options(**DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE, lineSep="\n").csv(path)
+
+
+def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The text cells of a folder from ``write_csv``.
+
+    Its files are of known dialect and bounded size, so each goes whole to one task, without a first look.
+    """
+    return spark.read.options(**DIALECT, multiLine=True, lineSep="\n").csv(literal_path(path))
 
 
 def read_csv(
@@ -32,40 +43,37 @@ def read_csv(
     optional: Collection[str] = (),
     order_column: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file or folder into the declared columns, which are found by name in each part.
+    """Read a CSV file or tree into the declared columns, which are found by name in each file or its folders.
 
     Text keeps its padding and line breaks. A cell is null if it is empty, can't be read as its
-    declared type or, with ``markers_as_null``, is exactly a missing marker such as ``NA``. Columns
-    that are ``optional`` are left out if the files lack them. If they lack the declared
-    ``order_column``, it numbers the rows by file name and place in the file. Without a schema, all
-    columns are returned as text; see also ``infer_schema``.
+    declared type or, with ``markers_as_null``, is exactly a missing marker such as ``NA``. A column
+    that only some files have is null in the others, which is logged. One that no file has is an
+    error, or is left out if it is ``optional``. If the files lack the declared ``order_column``, it
+    numbers the rows by file name and place in the file. Without a schema, the columns of all files
+    and folders are returned as text; see also ``infer_schema``.
     """
-    alike = defaultdict(list)
-    for file in _examined(spark, path):
-        alike[file.header].append(file)
-    schema = schema or _text_schema(next(iter(alike)))
-    fields = [field for field in schema if all(field.name in header for header in alike)]
-    dispensable = (*optional, order_column)
-    if absent := [field.name for field in schema if field not in fields and field.name not in dispensable]:
+    tree = open_csv_tree(spark, path)
+    schema = schema or _text_schema(tree.names)
+    if absent := [name for name in schema.names if name not in (*tree.names, *optional, order_column)]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-
-    names, text = [field.name for field in fields], null_markers if markers_as_null else F.col
-
-    def typed(header: Sequence[str], files: Sequence[CsvFile]) -> DataFrame:
-        places = {name: place for place, name in enumerate(_told_apart(header))}
-        cells = [text(f"cell{places[name]}") for name in _told_apart(names)]
-        values = [_typed(cells[n], field.dataType).alias(f"value{n}") for n, field in enumerate(fields)]
-        return read_cells(spark, files, len(header)).select(*values, "file", "block", "position")
-
-    rows = union_all(typed(header, files) for header, files in alike.items())
+    fields = [field for field in schema if field.name in tree.names]
+    names = [field.name for field in fields]
+    for name, files in zip(names, map(tree.lacking, names), strict=True):
+        if files and name == order_column:
+            raise ValueError(f"{files[0].path} lacks the column {name}, which numbers the other files' rows")
+        if files:
+            _LOG.warning("%s is null in %d files that lack it, such as %s", name, len(files), files[0].path)
+
+    values = {f"value{n}": typed_cell(F.col(f"value{n}"), field.dataType) for n, field in enumerate(fields)}
+    rows = tree.cells(names, markers_as_null).withColumns(values).drop("surplus")
     if order_column in schema.names and order_column not in names:
         rows, names = number_records(rows, f"value{len(names)}"), [*names, order_column]
     return rows.select(*[f"value{n}" for n in range(len(names))]).toDF(*names)
 
 
-def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The column names of a CSV file, or of a folder's first part."""
-    return _examined(spark, path)[0].header
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file or tree."""
+    return open_csv_tree(spark, path).names
 
 
 def infer_schema(spark: SparkSession, path: str) -> T.StructType:
@@ -88,28 +96,14 @@ def infer_schema(spark: SparkSession, path: str) -> T.StructType:
     return T.StructType([T.StructField(name, kinds[fitting.index(True)]) for name, fitting in found])
 
 
-def _examined(spark: SparkSession, path: str) -> list[CsvFile]:
-    if files := [file for file in data_files(spark, path) if file.size]:
-        return examine(spark, files)
-    raise FileNotFoundError(f"No CSV data at {path}")
-
-
-def _told_apart(names: Iterable[str]) -> list[tuple[str, int]]:
-    """Each name with the number of times it came before, since a header may repeat one."""
-    seen, numbered = Counter(), []
-    for name in names:
-        numbered.append((name, seen[name]))
-        seen[name] += 1
-    return numbered
-
-
-def _text_schema(names: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(name, T.StringType()) for name in names])
-
-
-def _typed(text: Column, data_type: T.DataType) -> Column:
+def typed_cell(text: Column, data_type: T.DataType) -> Column:
+    """A cell's text as a value of the type, or null if it isn't one."""
     if isinstance(data_type, T.IntegralType):
         # Tools that hold gaps as NaN write whole numbers as 712.0.
         whole = F.regexp_replace(text, r"\.0*\s*$", "")
         return F.coalesce(text.try_cast(data_type), whole.try_cast(data_type))
     return text.try_cast(data_type)
+
+
+def _text_schema(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])

@@ -51,9 +51,10 @@ class UnreadableCsv(ValueError):
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A file with the names in its first record, and whether it is plain."""
+    """A file with its name in scans, the names in its first record, and whether it is plain."""
 
     path: str
+    uri: str
     header: tuple[str, ...]
     is_plain: bool
 
@@ -103,11 +104,11 @@ def _examine(spark: SparkSession, files: Sequence[Entry]) -> Iterator[tuple[Entr
     start = F.substring(F.min_by(line, order).cast("binary"), 1, _SHORT_HEADER_BYTES)
     lines = _lines(spark, [file.path for file in files])
     summaries = lines.groupBy("file").agg(start, F.collect_set(is_simple | line.rlike(_PLAIN_LINE)))
-    found = {unquote(path): (first_line, kinds) for path, first_line, kinds in summaries.collect()}
+    found = {unquote(uri): (uri, first_line, kinds) for uri, first_line, kinds in summaries.collect()}
     for file in files:
-        first_line, kinds = found.get(file.path, (None, []))
+        uri, first_line, kinds = found.get(file.path, (file.path, None, []))
         is_plain = first_line is not None and all(kinds)
-        yield file, CsvFile(file.path, _header(spark, file.path, first_line or b""), is_plain)
+        yield file, CsvFile(file.path, uri, _header(spark, file.path, first_line or b""), is_plain)
 
 
 def _header(spark: SparkSession, path: str, first_line: bytes) -> tuple[str, ...]:

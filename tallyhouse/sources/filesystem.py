@@ -21,6 +21,11 @@ class Entry:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers take it for bookkeeping rather than data."""
+        return self.name.startswith(".") or self.name.startswith("_") and "=" not in self.name
+
 
 def open_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
@@ -33,6 +38,12 @@ def literal_path(path: str) -> str:
     return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as listings spell it: absolute and with its scheme."""
+    store, location = open_path(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     store, location = open_path(spark, path)
     return store.exists(location)
@@ -50,22 +61,27 @@ def glob_entries(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     return _entries(store.globStatus(location) or [])
 
 
-def data_files(spark: SparkSession, path: str) -> list[Entry]:
-    """The files of a table that is stored as one file or as a folder of parts."""
+def walk(spark: SparkSession, path: str) -> list[Entry]:
+    """All files under a path, at any depth. A hidden folder is listed itself instead of being entered."""
     return [
-        entry
+        found
         for entry in list_entries(spark, path)
-        if not entry.is_folder and not entry.name.startswith((".", "_"))
+        for found in (walk(spark, entry.path) if entry.is_folder and not entry.is_hidden else [entry])
     ]
 
 
+def data_files(spark: SparkSession, path: str) -> list[Entry]:
+    """The files of a table that is stored as one file or as a tree of parts."""
+    return [entry for entry in walk(spark, path) if not entry.is_hidden]
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """Some file of a table, however deep its partitions lie, found without listing all the others."""
     store, location = open_path(spark, path)
     children = store.listStatusIterator(location)
     while children.hasNext():
         [entry] = _entries([children.next()])
-        if not entry.name.startswith((".", "_")):
+        if not entry.is_hidden:
             if found := first_data_file(spark, entry.path) if entry.is_folder else entry.size and entry.path:
                 return found
     return None

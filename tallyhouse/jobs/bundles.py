@@ -14,7 +14,7 @@ from tallyhouse.plans.entities import entities
 from tallyhouse.scoring.lines import of_tasks
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.catalog import ACTIVITY_MEASURES, ARRIVAL_ORDER, FINANCIAL_MEASURES
-from tallyhouse.sources.csv_files import read_csv, write_csv
+from tallyhouse.sources.csv_files import read_written_csv, write_csv
 from tallyhouse.sources.outputs import new_run, publish_tables
 from tallyhouse.sources.scratch import materialize, releases_scratch
 from tallyhouse.sources.tables import read_table
@@ -230,7 +230,7 @@ def _write_bundle(
 
         def deliver(name: str) -> tuple[int, ...]:
             write_csv(labels[name] if name in labels else features[name]().drop(_ROW_KEY), f"{folder}/{name}")
-            written = read_csv(spark, f"{folder}/{name}", markers_as_null=False)
+            written = read_written_csv(spark, f"{folder}/{name}")
             counts = [F.count("*"), F.count_distinct(written[0])] if count_ids else [F.count("*")]
             return *written.agg(*counts).first(), len(written.columns)
 

@@ -5,12 +5,30 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tallyhouse.jobs import baselines, bundles, cleaning, comparisons, first_look, leaderboard, publishing, signal
+from pyspark.sql.types import StructType
+
+from tallyhouse.jobs import (
+    anomalies,
+    baselines,
+    bundles,
+    calibration,
+    campaign,
+    cleaning,
+    comparisons,
+    explanations,
+    first_look,
+    ingestion,
+    leaderboard,
+    loan_survival,
+    publishing,
+    regularization,
+    signal,
+)
 from tallyhouse.models.trees import ForestSettings
 from tallyhouse.plans import (
     curves,
@@ -26,6 +44,7 @@ from tallyhouse.plans import (
     transactions,
 )
 from tallyhouse.session import build_session
+from tallyhouse.sources.catalog import TABLES
 from tallyhouse.sources.outputs import publish_tables
 from tallyhouse.sources.scratch import materialize, release_scratch
 from tallyhouse.streaming.fraud_scoring import start_fraud_scoring
@@ -51,7 +70,8 @@ def _commands(modules: Sequence[ModuleType], folder_parameter: str) -> dict[str,
 
 
 JOBS = _commands([baselines, bundles, cleaning, comparisons, leaderboard, publishing, signal], "input_dir")
-JOBS |= _commands([first_look], "csv_path")
+JOBS |= _commands([anomalies, calibration, campaign, explanations, loan_survival, regularization], "input_dir")
+JOBS |= _commands([first_look, ingestion], "csv_path")
 QUERIES = _commands(
     [curves, damage, features, generation, lending, quality, sampling, scores, targets, training, transactions],
     "folder",
@@ -105,6 +125,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, name: str, options: dict) -> DataFrame:
+    if "schema" in options:
+        options["schema"] = _schema(options["schema"])
     if name in JOBS:
         return JOBS[name](spark, **options)
     if name in STREAMS:
@@ -127,6 +149,10 @@ def _damage(path: str) -> dict[str, Damage]:
     return {table: Damage(**settings) for table, settings in json.loads(Path(path).read_text()).items()}
 
 
+def _schema(declared: str) -> StructType:
+    return TABLES[declared].schema if declared in TABLES else StructType.fromDDL(declared)
+
+
 def _task(name: str) -> Task:
     by_name = {task.name: task for task in TASKS}
     if name not in by_name:
@@ -138,14 +164,17 @@ def _task(name: str) -> Task:
 _OPTIONS = {
     "folder": ("--input", str, "folder of the tables"),
     "input_dir": ("--input", str, "folder of the tables"),
-    "csv_path": ("--input", str, "CSV file or folder of parts, with a header"),
+    "csv_path": ("--input", str, "CSV file or tree of folders, each file with a header"),
     "output_dir": ("--output", str, "folder that receives this run's tables"),
     "work_dir": ("--output", str, "folder for the stream's checkpoint and tables"),
     "teams_dir": ("--teams", str, "folder of <team>/<task>.csv files, instead of the submissions table"),
     "publish_to": ("--publish-to", str, "file-system address for the second copy"),
     "spec_file": ("--spec", str, "JSON file that declares the table"),
+    "schema": ("--schema", str, "name of a catalog table, or columns such as 'id STRING, amount DOUBLE'"),
     "damage": ("--damage", _damage, "local JSON file with the damage settings of each table"),
     "forest": ("--max-depth", _forest, "depth of the forests' trees"),
+    "n_rings": ("--rings", int, "random rings of features per explained row; more give smaller errors"),
+    "budget": ("--budget", Fraction, "share of the transactions that can be reviewed, such as 0.05"),
     "task": ("--task", _task, "name of the prediction task"),
     "seed": ("--seed", int, "seed of all random draws"),
     "interval": ("--interval", str, "keep running, with a batch this often, such as '1 minute'"),

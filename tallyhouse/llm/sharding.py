@@ -8,7 +8,7 @@ target. The passes read only keys and sizes; the documents themselves are exchan
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,13 +31,13 @@ class Sharding:
     """How many shards there are, and how even they must be.
 
     Each border lies within ``tolerance`` of a shard's bytes from its target, or as near as it can
-    without cutting a document or a group of equal texts. A group is cut only if it outweighs both
-    the longest document and ``max_group_share`` of a shard.
+    without cutting a document or a group of equal texts. A group of any size so stays in one shard,
+    which it may overfill. With ``split_groups``, borders may fall between equal texts instead.
     """
 
     n_shards: int
     tolerance: float = 0.001
-    max_group_share: float = 0.1
+    split_groups: bool = False
     seed: int = 0
 
     def __post_init__(self):
@@ -52,8 +52,9 @@ def shard_by_bytes(
     """Add each row's ``size``, its ``shard`` from 0, and its ``slot`` there, gapless from 0.
 
     The size is the text's UTF-8 bytes plus 1, so null and empty texts weigh 1. Equal texts follow
-    each other by a hash of their id, which may be null. Repeated rows each get a slot. With fewer
-    rows than shards some stay empty. Columns named like a result are replaced.
+    each other by a hash of their id, which may be null. Repeated rows each get a slot, and a text of
+    any length stays whole. With fewer distinct texts than shards some stay empty, and an empty table
+    gives an empty one. Columns named like a result are replaced.
     """
     text, seed = named(text_column), F.lit(sharding.seed)
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
@@ -96,8 +97,11 @@ class _Layout:
         total, longest = self._bytes_below[-1], max((cell.longest for cell in self._cells), default=0)
         shard_bytes = total / sharding.n_shards
         targets = [n * shard_bytes for n in range(1, sharding.n_shards) if total]
-        group_bytes = max(sharding.max_group_share * shard_bytes, longest)
-        self._refine(lambda: self._off_target(targets, sharding.tolerance * shard_bytes, group_bytes))
+        tolerance = sharding.tolerance * shard_bytes
+        self._refine(lambda: self._off_target(targets, tolerance, sharding.split_groups))
+        if not sharding.split_groups:
+            targets = self._around_heavy_groups(targets)
+            self._refine(lambda: self._off_target(targets, tolerance, sharding.split_groups))
         borders = [0, *(self._nearest_border(target) for target in targets)]
 
         # A shard is too much for one task, so every cell must also fit a task's share.
@@ -105,8 +109,9 @@ class _Layout:
         self._refine(lambda: (cell for cell in self._cells if cell.size > task_bytes))
         self._first_cells = [bisect_left(self._bytes_below, border) for border in borders]
         many = hot_group_rows(rows.sparkSession)
+        heavy = max(tolerance, longest) if sharding.split_groups else task_bytes
         self.has_heavy_repeats = any(
-            cell.first == cell.last and (cell.size > group_bytes or cell.n_rows > many) for cell in self._cells
+            cell.first == cell.last and (cell.size > heavy or cell.n_rows > many) for cell in self._cells
         )
 
     def exchange(self, rows: DataFrame) -> DataFrame:
@@ -133,13 +138,28 @@ class _Layout:
         while finer := {key for cell in too_coarse() for key in _probes_between(cell.first, cell.last)}:
             self._count(finer | {cell.first for cell in self._cells})
 
-    def _off_target(self, targets: Iterable[float], tolerance: float, group_bytes: float) -> Iterator[_Cell]:
+    def _off_target(self, targets: Iterable[float], tolerance: float, split_groups: bool) -> Iterator[_Cell]:
         for target in targets:
             cell = self._cells[bisect_right(self._bytes_below, target) - 1]
-            stays_whole = cell.first[:_HASH_DIGITS] == cell.last[:_HASH_DIGITS] and cell.size <= group_bytes
+            stays_whole = cell.first[:_HASH_DIGITS] == cell.last[:_HASH_DIGITS] and not split_groups
             if abs(self._nearest_border(target) - target) > tolerance and not stays_whole:
                 yield cell
 
+    def _around_heavy_groups(self, targets: list[float]) -> list[float]:
+        """New targets that give a shard to each group that outweighs one, and even out the stretches between.
+
+        The first targets would leave a shard empty for each further one that falls into such a group.
+        """
+        n_shards, total = len(targets) + 1, self._bytes_below[-1]
+        heavy = {span for span in pairwise(self._bytes_below) if span[1] - span[0] > total / n_shards}
+        edges = sorted({0, total, *(edge for span in heavy for edge in span)})
+        if not heavy or len(edges) - 1 > n_shards:
+            return targets
+        shares = dict.fromkeys(pairwise(edges), 1)
+        while sum(shares.values()) < n_shards and (stretches := [span for span in shares if span not in heavy]):
+            shares[max(stretches, key=lambda span: (span[1] - span[0]) / shares[span])] += 1
+        return [start + (end - start) * n / share for (start, end), share in shares.items() for n in range(share)][1:]
+
     def _nearest_border(self, target: float) -> int:
         above = bisect_right(self._bytes_below, target)
         return min(self._bytes_below[above - 1 : above + 1], key=lambda border: abs(border - target))

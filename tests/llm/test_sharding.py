@@ -1,7 +1,9 @@
 import random
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.sharding import Sharding, shard_by_bytes, write_shards
 from tests.llm.support import assert_clashes_survive, documents, prose, with_clashes
@@ -31,10 +33,31 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
         assert rows_of(shard_by_bytes(documents(spark, ROWS[::-1]), Sharding(8))) == rows_of(sharded)
 
 
+def test_places_equal_those_of_sorting_and_cutting(spark):
+    docs = documents(spark, ROWS)
+    hashed = docs.select("*", *[F.xxhash64(F.lit(0), name) for name in ("text", "doc_id")]).collect()
+    in_order = sorted((by_text % 2**64, by_id % 2**64, n, text) for n, text, by_text, by_id in hashed)
+    below = [0, *accumulate(len(text.encode()) + 1 for *_, text in in_order)]
+    between_texts = [n for n in range(1, len(in_order)) if in_order[n][-1] != in_order[n - 1][-1]]
+    cuts = [min(between_texts, key=lambda n: abs(below[n] - below[-1] * shard / 8)) for shard in range(1, 8)]
+    shards = [in_order[start:end] for start, end in pairwise([0, *cuts, None])]
+    expected = [(row[2], shard, slot) for shard, own in enumerate(shards) for slot, row in enumerate(own)]
+    assert rows_of(shard_by_bytes(docs, Sharding(8, tolerance=0)).select("doc_id", "shard", "slot")) == sorted(expected)
+
+
+@pytest.mark.parametrize(("n_copies", "first_id"), [(160, 5000), (1500, 5000), (1500, None)])
+def test_a_group_of_any_size_stays_in_one_shard_but_not_in_one_task(spark, n_copies, first_id):
+    rows = ROWS + [(first_id and first_id + n, prose(0, 10)) for n in range(n_copies)]
+    sharded = shard_by_bytes(documents(spark, rows), Sharding(8))
+    table = checked(sharded, rows)
+    assert table.groupby("text").shard.nunique().max() == 1 and table.shard.nunique() == 8
+    assert frame_of(sharded.select(F.spark_partition_id().alias("task"), "slot")).task.value_counts().max() < 1200
+
+
 @pytest.mark.parametrize("hot_id", [lambda n: 5000 + n, lambda n: None], ids=["copies", "identical rows"])
-def test_a_group_that_outweighs_a_shard_is_split(spark, hot_id):
-    rows = ROWS + [(hot_id(n), prose(0, 10)) for n in range(1500)]
-    sizes = checked(shard_by_bytes(documents(spark, rows), Sharding(8)), rows).groupby("shard")["size"].sum()
+def test_a_group_that_outweighs_a_shard_can_be_split(spark, hot_id):
+    rows, sharding = ROWS + [(hot_id(n), prose(0, 10)) for n in range(1500)], Sharding(8, split_groups=True)
+    sizes = checked(shard_by_bytes(documents(spark, rows), sharding), rows).groupby("shard")["size"].sum()
     assert list(sizes) == pytest.approx([sizes.sum() / 8] * 8, rel=0.01)
 
 

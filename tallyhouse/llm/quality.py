@@ -7,6 +7,7 @@ no saving, which is why the calibration also sees how far the text shrinks at al
 pass without a shuffle.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +15,16 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tallyhouse.frames import cached
 from tallyhouse.llm.rows import bounded_sample, named, whole_text
 
-_SAMPLE_BLOCKS_PER_TEXT = 4
+_LOG = logging.getLogger(__name__)
+
 # Dictionaries are made of 200-byte segments, rated by their 8-byte runs. Fixing both saves a search.
-_SEGMENTS = {"k": 200, "d": 8}
+# With nothing to search for, no block need be held back to test on.
+_TRAINING = {"k": 200, "d": 8, "split_point": 1.0}
 # A text of this many bytes is trusted by half; shorter ones stay near the share of good texts.
 _HALF_TRUST_BYTES = 256
 _N_TERMS = 4
@@ -32,9 +36,10 @@ _NEWTON_STEPS = 100
 class CompressionSettings:
     """How the classifier is fitted.
 
-    At most ``max_labelled_rows`` labelled documents are used. Half of them give up to four blocks
-    each to the dictionaries, and the others, scored whole, calibrate. Texts are compressed in
-    blocks of ``block_bytes``, since otherwise a long text would soon be its own dictionary.
+    At most ``max_labelled_rows`` labelled documents are used, each of them whole. Half of them train
+    the dictionaries, in one task per class, so lower the bound if texts are very long. The others
+    calibrate. Texts are compressed in blocks of ``block_bytes``, since otherwise a long text would
+    soon be its own dictionary.
     """
 
     max_labelled_rows: int = 10_000
@@ -54,8 +59,8 @@ class QualityClassifier:
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score``, the probability that the whole text is good; a column of that name is replaced.
 
-        Only the text counts, so repeated texts tie. A null text is empty, and scores about the
-        share of good texts among the labelled ones.
+        Only the text counts, at any length, so repeated texts tie. A null text is empty, and scores
+        about the share of good texts among the labelled ones. An empty table gives an empty one.
         """
         return docs.withColumn("score", self._probability(text_column))
 
@@ -112,11 +117,11 @@ class _Dictionaries:
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text: 1, the trust that its length earns, and the bytes saved and left per byte times that."""
-        bad, good, width = self._compressor(self.bad), self._compressor(self.good), self.settings.block_bytes
+        bad, good = self._compressor(self.bad), self._compressor(self.good)
         rows = np.ones((len(texts), _N_TERMS))
         for row, cell in zip(rows, texts, strict=True):
             text = cell.as_py()
-            blocks = [text[start : start + width] for start in range(0, len(text), width)]
+            blocks = _blocks(text, self.settings)
             as_bad, as_good = (sum(map(len, map(compressor.compress, blocks))) for compressor in (bad, good))
             row[1:] = len(text), as_bad - as_good, min(as_bad, as_good)
         rows[:, 1:] /= rows[:, 1:2] + _HALF_TRUST_BYTES
@@ -132,22 +137,33 @@ class _Dictionaries:
 
 
 def _build_dictionaries(sample: DataFrame, settings: CompressionSettings) -> _Dictionaries:
-    size = F.length("text")
-    stride = F.greatest(F.ceil(size / _SAMPLE_BLOCKS_PER_TEXT).cast("int"), F.lit(settings.block_bytes))
-    spread = F.transform(F.sequence(F.lit(1), size, stride), lambda at: F.substring("text", at, settings.block_bytes))
-    rows = sample.where(size > 0).select("label", F.explode(spread).alias("block"))
-    shuffled = sorted(rows.select(F.xxhash64("block"), "label", "block").collect())
-    bad, good = ([bytes(row.block) for row in shuffled if row.label == label] for label in (0, 1))
-    return _Dictionaries(_train(bad, settings), _train(good, settings), settings)
+    def train_class(rows: pa.Table) -> pa.Table:
+        blocks = [block for text in rows["text"] for block in _blocks(text.as_py(), settings)]
+        dictionary, refusal = _train(sorted(blocks, key=xxh3_64_intdigest), settings)
+        return pa.table({"label": rows["label"][:1], "dictionary": [dictionary], "refusal": [refusal]})
+
+    trained = sample.groupBy("label").applyInArrow(train_class, "label double, dictionary binary, refusal string")
+    dictionaries = [b"", b""]
+    for label, dictionary, refusal in trained.collect():
+        dictionaries[int(label)] = bytes(dictionary)
+        if refusal:
+            _LOG.warning("Label %d has too little text to train on (%s), so it serves as it is", label, refusal)
+    return _Dictionaries(*dictionaries, settings)
+
+
+def _blocks(text: bytes, settings: CompressionSettings) -> list[bytes]:
+    return [text[start : start + settings.block_bytes] for start in range(0, len(text), settings.block_bytes)]
 
 
-def _train(blocks: list[bytes], settings: CompressionSettings) -> bytes:
+def _train(blocks: list[bytes], settings: CompressionSettings) -> tuple[bytes, str]:
+    """A dictionary, and the trainer's reason if it refused. Blocks that fit then serve as they are."""
     try:
-        trained = zstandard.train_dictionary(settings.dictionary_bytes, blocks, level=settings.level, **_SEGMENTS)
-        return trained.as_bytes()
-    except zstandard.ZstdError:
-        # The trainer refuses a handful of blocks, which then serve as the dictionary as they are.
-        return b"".join(blocks)[: settings.dictionary_bytes]
+        trained = zstandard.train_dictionary(settings.dictionary_bytes, blocks, level=settings.level, **_TRAINING)
+        return trained.as_bytes(), ""
+    except zstandard.ZstdError as refusal:
+        if sum(map(len, blocks)) > settings.dictionary_bytes:
+            raise
+        return b"".join(blocks), str(refusal)
 
 
 def _platt_weights(features: np.ndarray, is_good: np.ndarray) -> np.ndarray:

@@ -2,9 +2,13 @@ import random
 
 import numpy as np
 import pytest
+import zstandard
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tallyhouse.frames import small_table
 from tallyhouse.llm.quality import CompressionSettings, fit_quality_classifier
+from tests.brute_force import sigmoid
 from tests.llm.support import assert_clashes_survive, documents, prose, with_clashes, words
 
 LABELS = "doc_id BIGINT, quality INT"
@@ -82,3 +86,36 @@ def test_layout_repeats_and_useless_labels_do_not_change_the_fit(spark, classifi
 def test_without_both_classes_all_texts_score_alike(docs, labels, condition, low, high):
     found = list(scores(fit_quality_classifier(docs, labels.where(condition)), docs).values())
     assert low <= min(found) <= high and np.ptp(found) < 1e-9
+
+
+def test_scores_equal_those_of_plain_compression_of_whole_texts_and_a_plain_fit(spark):
+    texts = [text_of(n) if n % 7 else "".join(map(text_of, range(n, 200, 4))) for n in range(90)]
+    is_good, docs = np.array([(n % 4 > 0) != (n % 9 == 0) for n in range(90)]), documents(spark, enumerate(texts))
+    calibrates = np.array(sorted(docs.select("doc_id", F.xxhash64(F.lit(0), "text")).collect()))[:, 1] % 2 == 0
+    blocks = [[text.encode()[at : at + 1024] for at in range(0, len(text.encode()), 1024)] for text in texts]
+    assert max(len(blocks[n]) for n in np.flatnonzero(~calibrates)) > 40
+
+    def compressed_sizes(is_sample):
+        samples = sorted((block for n in np.flatnonzero(is_sample) for block in blocks[n]), key=xxh3_64_intdigest)
+        trained = zstandard.train_dictionary(65_536, samples, level=3, k=200, d=8, split_point=1.0)
+        compressor = zstandard.ZstdCompressor(3, trained, write_dict_id=False, write_content_size=False)
+        return np.array([sum(len(compressor.compress(block)) for block in own) for own in blocks])
+
+    as_bad, as_good = (compressed_sizes(~calibrates & (is_good == label)) for label in (False, True))
+    sizes = np.array([len(text.encode()) for text in texts])
+    terms = np.column_stack([sizes, as_bad - as_good, np.minimum(as_bad, as_good)]) / (sizes[:, None] + 256)
+    terms /= np.sqrt((terms[calibrates] ** 2).mean(axis=0))
+    seen, n_good, n_bad = terms[calibrates], is_good[calibrates].sum(), (~is_good[calibrates]).sum()
+    targets = np.where(is_good[calibrates], (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
+    prior, slopes = np.log((n_good + 1) / (n_bad + 1)), np.zeros(3)
+    for _ in range(5000):
+        gradient = (sigmoid(prior + seen @ slopes) - targets) @ seen + slopes / 100
+        slopes -= np.linalg.solve(seen.T @ seen / 4 + np.eye(3) / 100, gradient)
+
+    found = scores(fit_quality_classifier(docs, small_table(spark, enumerate(map(int, is_good)), LABELS)), docs)
+    assert [found[n] for n in range(90)] == pytest.approx(sigmoid(prior + terms @ slopes), abs=1e-7)
+
+
+def test_a_class_with_too_little_text_is_reported(docs, labels, caplog):
+    fit_quality_classifier(docs, labels.where("quality = 1 OR doc_id IN (4, 8, 28, 32)"))
+    assert "Label 0 has too little text" in caplog.text

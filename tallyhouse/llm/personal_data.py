@@ -87,6 +87,34 @@ def _is_social_security_number(match: Column) -> Column:
     return ~match.rlike("^(000|666|9)|-00-|-0000$")
 
 
+def _iban_pattern() -> str:
+    """A known country's number ends at its length, so that a capitalized word after it isn't taken for more."""
+    known = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in _IBAN_LENGTHS.items()]
+    other = "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
+    return rf"(?=[A-Z]{{2}}[0-9])(?<!\w)(?:{'|'.join(known)}|{other})(?!\w)"
+
+
+# The countries whose IBANs have each number of characters, by ISO 13616.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 _PHONE_WORDS = ("phone", "tel", "telephone", "mobile", "cell", "call", "fax")
 _SERIAL_WORDS = ("order", "invoice", "serial", "tracking", "isbn")
 
@@ -123,7 +151,7 @@ RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"(?<!\w)[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)",
+        _iban_pattern(),
         0.8,
         _is_iban,
         ("iban", "account", "bank", "transfer"),
@@ -160,7 +188,8 @@ def find_personal_data(
     ``min_score``, no context can suppress a confirmed match of ``BASE_RECOGNIZERS``.
 
     Every row is kept and judged alone, also a repeated one. A null or empty text has no spans, and
-    a text of any length is searched whole. An existing column ``spans`` is replaced.
+    a text of any length is searched whole. An empty table gives an empty one, and an existing
+    column ``spans`` is replaced.
     """
     rows, text = wrap_rows(docs, text=whole_text(text_column)), F.col("text")
     found = F.concat(*[_scored_spans(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)])

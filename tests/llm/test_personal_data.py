@@ -56,6 +56,7 @@ def test_checksums_and_context_decide_the_other_kinds(spark):
         "pay GB82 WEST 1234 5698 7654 32 today": [("iban", 0.8)],
         "IBAN: DE89370400440532013000.": [("iban", 1.0)],
         "IBAN: DE89370400440532013001.": [],
+        "to XX83 1234 5678 9012 3456.": [("iban", 0.8)],
         "Social Security no. 123-45-6789": [("ssn", 0.65)],
         "SSN 666-45-6789": [],
         "part 123-45-6789": [],
@@ -83,6 +84,8 @@ def test_redaction_on_odd_rows(spark):
         (None, None),
         ("", ""),
         ("nothing 42", "nothing 42"),
+        ("IBAN: ES91 2100 0418 4502 0005 1332 BIC CAIXESBBXXX", "IBAN: [IBAN] BIC CAIXESBBXXX"),
+        ("IBAN BE68 5390 0754 7034 EUR 100", "IBAN [IBAN] EUR 100"),
         (f"😀 a@b.example\ufeff, {CARD}", "😀 [EMAIL]\ufeff, [CARD]"),
         ("root@192.0.2.1.example ends", "[EMAIL] ends"),
         ("root@192.0.2.1.example ends", "[EMAIL] ends"),

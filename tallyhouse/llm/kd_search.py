@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.rows import stored_with_numbers
@@ -27,6 +27,7 @@ from tallyhouse.sources.scratch import materialize, releases_scratch
 
 _WAVE_GROWTH = 16
 _LEAF_ROWS = 256
+_TOO_LARGE = "is too large for a long; lower the scale"
 
 
 @releases_scratch
@@ -41,16 +42,17 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, as ``query_id``, ``rank``, the row's id and ``score``.
 
-    Every component ``x`` becomes ``floor(scale * x)`` first, so scores are exact; one that a long
-    can't hold is an error. Ties go to the lower id. Rows with the query's own id are no candidates.
+    Every component ``x`` becomes ``floor(scale * x)`` first, so scores are exact. A component or a
+    score that a long can't hold is an error. Ties go to the lower id. Rows with the query's own id
+    are no candidates.
 
     Rows without an id, and vectors that are null or hold a null or non-finite number, take no part.
     Shorter vectors are padded with zeros. A repeated row is found as often as it occurs, and a
-    repeated query is answered once. Other columns are ignored.
+    repeated query is answered once. Other columns are ignored, and an empty table gives an empty one.
     """
 
     def integers(df: DataFrame) -> DataFrame:
-        scaled = F.transform("vector", lambda x: F.floor(x * scale))
+        scaled = F.transform("vector", lambda x: _checked_floor(x * scale))
         return finite_vectors(df, id_column, vector_column).withColumn("vector", scaled)
 
     def search(shard: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,6 +75,11 @@ def top_inner_products(
     return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
+def _checked_floor(value: Column) -> Column:
+    """Spark's own would stop silently at the largest long."""
+    return F.when(F.abs(value) < 2.0**63, F.floor(value)).otherwise(F.raise_error(F.lit(f"A component {_TOO_LARGE}")))
+
+
 @dataclass(eq=False)
 class _Node:
     """The ascending places of some points, their box as highs and then lows, and its two halves if any."""
@@ -172,4 +179,6 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> Iterator[tuple[np
     tree = KdTree(shard["id"].to_numpy(), points.astype(exact))
     kth = np.array([-np.inf if score is None else score for score in block["kth"].to_pylist()], exact)
     hits, _ = tree.search(queries.astype(exact), block["query_id"].to_numpy(), k, kth)
+    if any(abs(score) >= 2**63 for _, scores in hits for score in scores):
+        raise OverflowError(f"A score {_TOO_LARGE}")
     return ((ids, scores.astype(np.int64)) for ids, scores in hits)

@@ -1,31 +1,36 @@
 """Classes of near duplicates, found by Order MinHash and verified by banded alignment.
 
 Exact copies are collapsed first. Texts that agree on a band of their sketches form a bucket, and a
-class is what chains of verified links connect. No bucket is expanded into all its pairs:
+class is what chains of verified links connect. No bucket is expanded into rows of all its pairs:
 
 1. Every member is aligned with the bucket's most central text. That settles nearly all buckets,
    however large, because near copies end up in one class.
-2. Members of the buckets that still hold several classes are regrouped by their rarest k-mers.
-   Similar texts must share one of those, so this loses no link. Texts that merely share a passage
-   drop out here.
-3. Each remaining group aligns pivots with members of other classes until none is left to try.
+2. Of the buckets that still hold several classes, a text stays in question only if other classes
+   have enough of its k-mers. Texts that merely share a passage drop out here.
+3. Buckets that overlap heavily are united, and ``llm.tiles`` finds the links that are left in them.
 """
 
-from itertools import count
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.order_minhash import OrderMinHash, label_occurrences
-from tallyhouse.llm.rows import document_key, named, stored_with_numbers, unwrap_rows, whole_text, wrap_rows
+from tallyhouse.llm.rows import (
+    document_key,
+    named,
+    stored_with_numbers,
+    text_digest,
+    unwrap_rows,
+    whole_text,
+    wrap_rows,
+)
+from tallyhouse.llm.tiles import settle_groups, with_class
 from tallyhouse.llm.workers import per_row
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize, releases_scratch
 
-_FIRST_PIVOTS = 128
-_PIVOT_GROWTH = 8
+_SHINGLE = np.dtype(np.uint64)
 
 
 @releases_scratch
@@ -36,15 +41,14 @@ def duplicate_classes(
 
     Case and white space don't count, so null, empty and blank texts form one class. Texts of any
     length are compared whole. Every row is kept, and repeated rows are copies of each other. A
-    class has a null id only if all its rows have. Columns named like a result are replaced.
+    class has a null id only if all its rows have. An empty table gives an empty one, and columns
+    named like a result are replaced.
     """
     rows = _keyed_texts(docs, id_column, text_column)
-    texts = _classified_texts(rows, minhash).where(F.col("is_linked") | (F.col("n_rows") > 1))
-    totals = texts.groupBy("class").agg(F.min("doc.id").alias("class_id"), F.sum("n_rows").alias("class_size"))
-    known = lookup(texts, materialize(totals), "class").select("doc.text_hash", "class_id", "class_size")
-    labelled = lookup(wrap_rows(docs, text_hash=_digest(text_column)), materialize(known), "text_hash")
+    shared = _shared_classes(rows, _sketched(rows, minhash), minhash)
+    labelled = lookup(wrap_rows(docs, text_hash=text_digest(text_column)), shared, "text_hash")
     results = {
-        "class_id": F.coalesce("class_id", F.col("row")[id_column]),
+        "class_id": F.coalesce("first.id", F.col("row")[id_column]),
         "class_size": F.coalesce("class_size", F.lit(1)),
     }
     return unwrap_rows(labelled, results)
@@ -52,49 +56,74 @@ def duplicate_classes(
 
 @releases_scratch
 def drop_near_duplicates(
-    docs: DataFrame, minhash: OrderMinHash = OrderMinHash(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    minhash: OrderMinHash = OrderMinHash(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Exactly one unchanged row of each class of ``duplicate_classes``: one with the lowest id."""
-    texts = _classified_texts(_keyed_texts(docs, id_column, text_column), minhash)
-    kept = materialize(texts.groupBy("class").agg(F.min("doc").alias("doc")).drop("class"))
-    rows = wrap_rows(docs, doc=document_key(named(id_column), _digest(text_column)))
-    return unwrap_rows(rows.dropDuplicates(["doc"]).join(kept, "doc", "left_semi"), {})
+    """One unchanged row of each class of ``duplicate_classes``: one with the lowest id.
+
+    ``earlier`` may give ids the texts they had before they were edited. A document then also goes if
+    its earlier text is in a class with a lower id, so a copy can't hide by having been cut down.
+    """
+    rows = _keyed_texts(docs, id_column, text_column)
+    if earlier is not None:
+        rows = rows.union(_keyed_texts(earlier, id_column, text_column, is_earlier=True).where(~F.col("doc.no_id")))
+    sketched = materialize(_sketched(rows, minhash))
+    keys = materialize(sketched.groupBy("doc").count().select("*", "doc.id", "doc.is_earlier", "doc.text_hash"))
+    followers = lookup(keys, _shared_classes(rows, sketched, minhash), "text_hash", "inner")
+    former_copies = followers.where(F.col("is_earlier") & (F.col("id") != F.col("first.id"))).select("id").distinct()
+    dropped = followers.where(F.col("doc") != F.col("first")).select("doc")
+    dropped = dropped.union(lookup(keys, former_copies, "id", "left_semi").select("doc"))
+
+    kept = wrap_rows(docs, doc=_key(id_column, text_column))
+    if not keys.where(F.col("count") > 1).isEmpty():
+        kept = kept.dropDuplicates(["doc"])
+    return unwrap_rows(kept.join(materialize(dropped.where(~F.col("doc.is_earlier"))), "doc", "left_anti"), {})
+
+
+def _key(id_column: str, text_column: str, is_earlier: bool = False) -> Column:
+    return document_key(named(id_column), text_digest(text_column), is_earlier=F.lit(is_earlier))
 
 
-def _digest(text_column: str) -> Column:
-    return F.unhex(F.md5(whole_text(text_column)))
+def _keyed_texts(docs: DataFrame, id_column: str, text_column: str, is_earlier: bool = False) -> DataFrame:
+    return docs.select(_key(id_column, text_column, is_earlier).alias("doc"), whole_text(text_column).alias("text"))
 
 
-def _keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    key = document_key(named(id_column), _digest(text_column))
-    return docs.select(key.alias("doc"), whole_text(text_column).alias("text"))
+def _sketched(rows: DataFrame, minhash: OrderMinHash) -> DataFrame:
+    def sketch(text: str) -> np.ndarray:
+        return minhash.sketch(label_occurrences(minhash.shingles(text)))
+
+    return rows.select("doc", per_row(sketch, "array<long>")("text").alias("bands"))
+
 
+@releases_scratch
+def _shared_classes(rows: DataFrame, sketched: DataFrame, minhash: OrderMinHash) -> DataFrame:
+    """For each text in a class of several rows: the key of the class's ``first`` row, and the ``class_size``."""
+    totals = [F.min("doc").alias("doc"), F.count("*").alias("n_rows"), F.first("bands").alias("bands")]
+    texts = stored_with_numbers(sketched.groupBy("doc.text_hash").agg(*totals).drop("text_hash"), "node")
+    texts = with_class(texts.drop("bands"), _linked_classes(texts, rows, minhash))
+    shared = materialize(texts.where(F.col("is_linked") | (F.col("n_rows") > 1)))
+    classes = materialize(shared.groupBy("class").agg(F.min("doc").alias("first"), F.sum("n_rows").alias("class_size")))
+    return materialize(lookup(shared, classes, "class").select("doc.text_hash", "first", "class_size"))
 
-def _classified_texts(rows: DataFrame, minhash: OrderMinHash) -> DataFrame:
-    """Each distinct text's first document, number of rows and class, and whether it has any link."""
-    texts = _sketched_texts(rows, minhash)
+
+def _linked_classes(texts: DataFrame, rows: DataFrame, minhash: OrderMinHash) -> DataFrame:
     members = _bucket_members(texts)
-    wanted = texts.select("node", "doc").join(members, "node", "left_semi")
-    bodies = materialize(rows.dropDuplicates(["doc"]).join(wanted, "doc").select("node", "text"))
+    bodies = _shingled(rows, materialize(texts.select("node", "doc").join(members, "node", "left_semi")), minhash)
 
     centres = members.groupBy("group").agg(F.max_by("node", F.struct("centrality", "node")).alias("pivot"))
     followers = lookup(members, materialize(centres), "group", "inner").where(F.col("node") != F.col("pivot"))
     followers = materialize(followers.select("group", "node", "pivot"), replaces=[members])
     classes = connected_components(_verified(followers, bodies, minhash))
 
-    undecided = _in_mixed_groups(_with_class(followers, classes)).select("node", "class").distinct()
-    classes = _settle(_rare_kmers(bodies.join(undecided, "node"), minhash), classes, bodies, minhash)
-    return _with_class(texts.drop("bands"), classes)
-
-
-def _sketched_texts(rows: DataFrame, minhash: OrderMinHash) -> DataFrame:
-    def sketch(text: str) -> np.ndarray:
-        return minhash.sketch(label_occurrences(minhash.shingles(text)))
-
-    sketched = rows.select("doc", per_row(sketch, "array<long>")("text").alias("bands"))
-    totals = [F.min("doc").alias("doc"), F.count("*").alias("n_rows"), F.first("bands").alias("bands")]
-    texts = sketched.groupBy("doc.text_hash").agg(*totals).drop("text_hash")
-    return stored_with_numbers(texts, "node")
+    undecided = materialize(_in_mixed_groups(with_class(followers.drop("pivot"), classes)), replaces=[followers])
+    if undecided.isEmpty():
+        return classes
+    hopeful = _with_enough_shared(bodies.join(undecided.select("node", "class").distinct(), "node"), minhash)
+    contenders = materialize(_in_mixed_groups(undecided.join(hopeful, "node", "left_semi")))
+    return classes if contenders.isEmpty() else settle_groups(_united(contenders, minhash), classes, bodies, minhash)
 
 
 def _bucket_members(texts: DataFrame) -> DataFrame:
@@ -105,84 +134,61 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
     return materialize(lookup(entries, sizes, "group", "inner").select("group", "node", centrality), replaces=[sizes])
 
 
+def _shingled(rows: DataFrame, wanted: DataFrame, minhash: OrderMinHash) -> DataFrame:
+    """The shingles of the wanted documents, worked out once for all later steps."""
+
+    def shingles(text: str) -> bytes:
+        return minhash.shingles(text).tobytes()
+
+    texts = lookup(rows, wanted, "doc", "inner").select("node", "text").dropDuplicates(["node"])
+    bodies = texts.select("node", per_row(shingles, "binary")("text").alias("shingles"))
+    return materialize(bodies.withColumn("length", F.length("shingles") / _SHINGLE.itemsize))
+
+
 def _verified(candidates: DataFrame, bodies: DataFrame, minhash: OrderMinHash) -> DataFrame:
     """The links among pairs of ``node`` and ``pivot``. A pair that is proposed often is aligned once."""
 
-    def aligns(left: str, right: str) -> bool:
-        return bool(minhash.are_similar(minhash.shingles(left), minhash.shingles(right)))
+    def aligns(left: bytes, right: bytes) -> bool:
+        return bool(minhash.are_similar(np.frombuffer(left, _SHINGLE), np.frombuffer(right, _SHINGLE)))
 
     ends = {"left": F.least("node", "pivot"), "right": F.greatest("node", "pivot")}
     rows = pairs = materialize(candidates.withColumns(ends).select(*ends).distinct())
     for side in ends:
-        rows = lookup(rows, bodies.toDF(side, f"{side}_text"), side, "inner", keys_like=pairs)
-    links = rows.where(per_row(aligns, "boolean")("left_text", "right_text"))
+        own = bodies.select("node", "shingles").toDF(side, f"{side}_shingles")
+        rows = lookup(rows, own, side, "inner", keys_like=pairs)
+    links = rows.where(per_row(aligns, "boolean")("left_shingles", "right_shingles"))
     return materialize(links.select(*ends), replaces=[pairs])
 
 
-def _with_class(nodes: DataFrame, classes: DataFrame) -> DataFrame:
-    labels = {"class": F.coalesce("component", "node"), "is_linked": F.col("component").isNotNull()}
-    return nodes.join(classes, "node", "left").withColumns(labels).drop("component")
-
-
 def _in_mixed_groups(members: DataFrame) -> DataFrame:
-    """The members of groups that hold several classes, with their group's size."""
-    totals = members.groupBy("group").agg(F.count("*").alias("size"), (F.min("class") < F.max("class")).alias("mixed"))
-    return lookup(members, materialize(totals.where("mixed").drop("mixed")), "group", "inner")
+    """The members of groups that hold several classes."""
+    groups = members.groupBy("group").agg((F.min("class") < F.max("class")).alias("is_mixed"))
+    return lookup(members, materialize(groups.where("is_mixed").select("group")), "group", "left_semi")
 
 
 @releases_scratch
-def _rare_kmers(texts: DataFrame, minhash: OrderMinHash) -> DataFrame:
-    """Groups by k-mer, such that any two similar texts of different classes share a group.
+def _with_enough_shared(texts: DataFrame, minhash: OrderMinHash) -> DataFrame:
+    """The nodes of which other classes have at least as many k-mers as the shortest partner would need."""
 
-    ``reach`` counts a text's k-mers that other classes have too and that are no rarer than this
-    one. At the rarest k-mer that two texts share, neither's reach is below their number of matches.
-    """
+    def kmers(shingles: bytes) -> np.ndarray:
+        return label_occurrences(np.frombuffer(shingles, _SHINGLE)).view(np.int64)
+
+    length, labelled = F.col("length"), per_row(kmers, "array<long>")("shingles").alias("kmers")
+    listed = materialize(texts.select("node", "class", length, labelled))
+    shared = _in_mixed_groups(listed.select("node", "class", length, F.explode("kmers").alias("group")))
+    is_enough = F.col("count") >= minhash.needed_matches(length, length * minhash.threshold)
+    return materialize(shared.groupBy("node", length).count().where(is_enough).select("node"))
+
+
+def _united(members: DataFrame, minhash: OrderMinHash) -> DataFrame:
+    """Replace connected buckets by their union where they overlap so much that it is the cheaper to search.
 
-    def kmers(text: str) -> np.ndarray:
-        return label_occurrences(minhash.shingles(text)).view(np.int64)
-
-    listed = materialize(texts.select("node", "class", per_row(kmers, "array<long>")("text").alias("kmers")))
-    sized, length = listed.withColumn("length", F.size("kmers")), F.col("length")
-    entries = sized.select("node", "class", length, F.explode("kmers").alias("group"))
-    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "group"))
-    shared = _in_mixed_groups(entries).select("group", "node", "length", reach.alias("reach"))
-    with_shortest_partner = minhash.needed_matches(length, length * minhash.threshold)
-    return materialize(shared.where(F.col("reach") >= with_shortest_partner))
-
-
-def _settle(members: DataFrame, classes: DataFrame, bodies: DataFrame, minhash: OrderMinHash) -> DataFrame:
-    """Merge classes until no group can hold a further link. Each pass tries more pivots than the last."""
-    for n_passes in count():
-        labelled = _with_class(members.select("group", "node", "length", "reach"), classes)
-        drawn = _draw_pivots(labelled, minhash, _FIRST_PIVOTS * _PIVOT_GROWTH**n_passes)
-        if drawn is None:
-            return classes
-        pivots = drawn.where("is_pivot").select("group", F.struct("node", "class", "length", "reach").alias("other"))
-        needed = minhash.needed_matches(F.col("length"), F.col("other.length"))
-        may_link = (F.col("class") != F.col("other.class")) & (F.least("reach", "other.reach") >= needed)
-        candidates = lookup(drawn, pivots, "group", "inner").where(may_link).withColumn("pivot", F.col("other.node"))
-        classes = connected_components(_verified(candidates, bodies, minhash).union(classes))
-        members = drawn.where(~F.col("is_pivot"))
-
-
-def _draw_pivots(members: DataFrame, minhash: OrderMinHash, n_pivots: int) -> DataFrame | None:
-    """The members of groups that can still hold a link, about ``n_pivots`` in each marked; None if none can.
-
-    One end of a new link lies outside the group's largest class, and its shorter end has the reach
-    for a partner of its own length. So either kind of member would do as pivots; the fewer are used.
+    Near copies meet in most bands, and would be compared in each. A long chain of buckets stays as it is.
     """
-    can_lead = F.col("reach") >= minhash.needed_matches(F.col("length"), F.col("length"))
-    by_class = members.groupBy("group", "class").agg(F.count("*").alias("n"), F.count_if(can_lead).alias("n_leaders"))
-    groups = by_class.groupBy("group").agg(
-        F.max_by("class", F.struct("n", "class")).alias("largest"),
-        (F.sum("n") - F.max("n")).alias("n_outsiders"),
-        F.sum("n_leaders").alias("n_leaders"),
-    )
-    n_due = F.least("n_leaders", "n_outsiders")
-    groups = materialize(groups.where(n_due > 0))
-    if groups.isEmpty():
-        return None
-    is_due = F.when(F.col("n_leaders") < F.col("n_outsiders"), can_lead).otherwise(F.col("class") != F.col("largest"))
-    is_drawn = F.pmod(F.xxhash64("node", F.lit(n_pivots)), n_due) < n_pivots
-    marked = lookup(members, groups, "group", "inner").select(*members.columns, (is_due & is_drawn).alias("is_pivot"))
-    return materialize(marked, replaces=[groups])
+    buckets = materialize(members.groupBy("group").agg(F.min("node").alias("hub"), F.count("*").alias("size")))
+    members = materialize(lookup(members.select("group", "node"), buckets, "group", "inner"))
+    members = members.join(connected_components(members.select("node", "hub").toDF("left", "right")), "node")
+    is_dense = F.pow(F.count_distinct("node"), 2) <= F.sum("size") * minhash.bands
+    unions = materialize(members.groupBy("component").agg(is_dense.alias("is_dense")))
+    group = F.when(F.col("is_dense"), F.col("component")).otherwise(F.col("group")).alias("group")
+    return lookup(members, unions, "component", "inner").select(group, "node").distinct()

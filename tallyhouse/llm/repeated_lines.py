@@ -48,6 +48,7 @@ def delete_repeated_runs(
 
     Every row is kept, even if no line is left. Null and empty texts stay as they are. Rows with the
     same id and text are one document and get one result; other rows of one id follow a hash of the text.
+    Texts and lines of any length are compared whole, and an empty table gives an empty one.
     """
     if min_run_chars < 1:
         raise ValueError("A run must have at least one character")
@@ -66,6 +67,29 @@ def delete_repeated_runs(
     return unwrap_rows(rows, {text_column: shortened, "removed_lines": F.coalesce(removed, F.array())})
 
 
+@releases_scratch
+def texts_before_deletion(
+    docs: DataFrame, originals: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The id and text of each of the ``originals`` of which a document of that id has kept only some lines.
+
+    Lines are compared by hash, so that only the texts that are wanted need to be fetched. An id with
+    several different originals has none.
+    """
+    doc_id, text = named(id_column), whole_text(text_column)
+
+    def outline(df: DataFrame) -> DataFrame:
+        lines = F.transform(F.split(text, "\n"), lambda line: F.hash(line))
+        return df.where(doc_id.isNotNull()).select(doc_id.alias("id"), lines.alias("lines"))
+
+    before = outline(originals).groupBy("id").agg(F.min("lines").alias("before"), F.max("lines").alias("other"))
+    kept = lookup(outline(docs), before.where(F.col("before") == F.col("other")).drop("other"), "id", "inner")
+    is_shortened = (F.size("lines") < F.size("before")) & (F.size(F.array_except("lines", "before")) == 0)
+    shortened = materialize(kept.where(is_shortened).select("id").distinct())
+    wanted = lookup(originals.select(doc_id.alias("id"), text.alias("text")), shortened, "id", "left_semi")
+    return materialize(wanted.toDF(id_column, text_column))
+
+
 def _matched_positions(lines: DataFrame) -> DataFrame:
     """For each document, the positions of its fingerprints that occur more than once in the corpus."""
     chosen = F.transform("fingerprints", lambda at: F.struct(at.alias("position"), F.col("hashes")[at].alias("hash")))

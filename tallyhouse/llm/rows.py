@@ -26,13 +26,15 @@ def text_digest(name: str) -> Column:
     return F.unhex(F.md5(whole_text(name)))
 
 
-def document_key(doc_id: Column, text_hash: Column) -> Column:
+def document_key(doc_id: Column, text_hash: Column, **marks: Column) -> Column:
     """What identifies a document even if its id is null or reused. Keys sort by id, with null last.
 
-    Its fields are declared nullable, as they are in a stored table. Otherwise a join with one would
+    Within an id they sort by any further ``marks``.
+
+    The fields are declared nullable, as they are in a stored table. Otherwise a join with one would
     cast the key, and so shuffle rows again that are already partitioned by it.
     """
-    fields = {"no_id": doc_id.isNull(), "id": doc_id, "text_hash": text_hash}
+    fields = {"no_id": doc_id.isNull(), "id": doc_id, **marks, "text_hash": text_hash}
     return F.struct(*[F.nullif(value, F.lit(None)).alias(name) for name, value in fields.items()])
 
 

@@ -1,3 +1,4 @@
+import logging
 import random
 from collections import Counter
 from fractions import Fraction
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.frames import small_table
-from tallyhouse.llm import near_duplicates
+from tallyhouse.llm import tiles
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from tallyhouse.llm.order_minhash import OrderMinHash, aligns_within, label_occurrences
@@ -93,7 +94,7 @@ def test_components_of_chains_stars_and_random_links(spark, either_scale):
 
 
 def test_classes_equal_those_of_aligning_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_FIRST_PIVOTS", 2)
+    monkeypatch.setattr(tiles, "_BLOCK_TEXTS", 8)
     draw, base, passage, drifting = random.Random(1), words(1, 120), prose(2, 70), words(3, 200)
     texts = [edited(base, *draw.sample(range(120), draw.randint(1, 3))) for _ in range(60)]
     texts += [f"{passage} {prose(100 + n, 5 + n)}" for n in range(25)]
@@ -124,3 +125,32 @@ def test_one_row_of_each_class_stays_when_groups_are_hot(spark, as_if_huge):
     kept = distinct.collect()
     assert Counter(row.doc_id for row in kept) == Counter([5, 10, 60, 62, 70, None])
     assert_clashes_survive(kept)
+
+
+def filled_template(n_texts, n_slots=25):
+    """Texts of 300 words that differ only in slots of two values, and which value each has in each slot."""
+    base, choices = words(7, 300), np.random.default_rng(n_texts).integers(2, size=(n_texts, n_slots))
+    texts = [[f"{w}{row[(n - 5) // 12]}" if n % 12 == 5 else w for n, w in enumerate(base)] for row in choices]
+    return list(map(" ".join, texts)), choices
+
+
+def test_the_production_sketch_loses_no_link_of_a_template_and_aligns_few_pairs(spark, monkeypatch, caplog):
+    monkeypatch.setattr(tiles, "_BLOCK_TEXTS", 100)
+    texts, choices = filled_template(300)
+    # A slot is in five shingles, so the texts that differ in seven are the nearest that could miss the threshold.
+    close = [(a, b) for a, b in combinations(range(300), 2) if (choices[a] != choices[b]).sum() <= 7]
+    kmers = [set(shingles(text)) for text in texts]
+    links = [(a, b) for a, b in close if len(kmers[a] & kmers[b]) >= 0.8 * len(kmers[a] | kmers[b])]
+    with caplog.at_level(logging.INFO, tiles.__name__):
+        found = duplicate_classes(documents(spark, enumerate(texts))).select("doc_id", "class_id").collect()
+    assert dict(found) == {n: min(own) for n, own in components(range(300), links).items()}
+    n_aligned = sum(record.args[0] for record in caplog.records if record.name == tiles.__name__)
+    assert 0 < len(links) < len(close) and 0 < n_aligned < 2 * len(texts)
+
+
+def test_a_copy_cannot_hide_by_having_been_cut_down(spark):
+    first, second = words(1, 200), words(2, 200)
+    now = [(1, edited(first)), (2, "left of two"), (3, "left of three"), (4, "left of four"), (5, "left of five")]
+    before = [(2, edited(first, 50)), (3, edited(second)), (4, edited(second, 9)), (5, "Left of five"), (None, "x")]
+    kept = drop_near_duplicates(documents(spark, now), earlier=documents(spark, before))
+    assert sorted(map(tuple, kept.collect())) == now[::2]

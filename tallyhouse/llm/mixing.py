@@ -65,16 +65,22 @@ class Mix:
         return unwrap_rows(self._docs.join(self._spans, "number"), dict(zip(results, results, strict=True)))
 
     def copies(self) -> DataFrame:
-        """A row per document and ``epoch`` that uses it, with the number of its leading tokens ``taken``."""
-        used = self._spans.groupBy("number", "epoch").agg(F.sum("length").alias("taken"))
-        return unwrap_rows(self._docs.join(used, "number"), {"epoch": "epoch", "size": "size", "taken": "taken"})
+        """A row per document and ``epoch`` that uses it, with its leading tokens ``taken`` and its ``first_slot``."""
+        results = ("epoch", "size", "taken", "first_slot")
+        used = self._used("number", "epoch")
+        return unwrap_rows(self._docs.join(used, "number"), dict(zip(results, results, strict=True)))
 
     def account(self) -> DataFrame:
-        """Every document with its ``size``, its source's size and ``target``, and all tokens ``taken`` of it."""
-        used = self._spans.groupBy("number").agg(F.sum("length").alias("taken"))
-        rows = lookup(self._docs, self._targets, "source").join(used, "number", "left")
-        taken = F.coalesce("taken", F.lit(0))
-        return unwrap_rows(rows, {"size": "size", "source_size": "source_size", "target": "target", "taken": taken})
+        """Every document with its ``size``, its source's size and ``target``, and all tokens ``taken`` of it.
+
+        ``first_slot`` is where training first meets it, and null if it never does.
+        """
+        results = ("size", "source_size", "target", "taken", "first_slot")
+        rows = lookup(self._docs, self._targets, "source").join(self._used("number"), "number", "left")
+        return unwrap_rows(rows.fillna(0, "taken"), dict(zip(results, results, strict=True)))
+
+    def _used(self, *by: str) -> DataFrame:
+        return self._spans.groupBy(*by).agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
 
 
 def mix_sources(
@@ -85,11 +91,10 @@ def mix_sources(
     ``size`` is a document's number of tokens, such as ``word_count``. A source ends one epoch
     before it starts the next, and only its last document is cut short. Null is a source like any
     other, a null or negative size is 0, and repeated rows are separate documents. The shuffle
-    depends only on seed, id and size, so reruns agree. Columns named like a result are replaced.
+    depends only on seed, id and size, so reruns agree. A very long document is spread over as many
+    blocks as it fills. An empty table gives an empty mix, and columns named like a result are replaced.
     """
-    size = F.greatest(size.cast("long"), F.lit(0))
-    # A struct equals another even where both hold null, so the null source needs no special join.
-    source = F.struct(named(source_column).cast("string").alias("name"))
+    size, source = F.greatest(size.cast("long"), F.lit(0)), _source(source_column)
     rows = stored_with_numbers(wrap_rows(docs, source=source, size=size, draw=F.xxhash64(named(id_column))), "number")
     targets = _targets(rows, recipe)
     spans = _cut_into_blocks(rows, recipe).join(_schedule(targets, recipe.block_size), ["source", "block"])
@@ -100,6 +105,18 @@ def mix_sources(
     return Mix(rows, targets, spans.withColumns(parts).where(end > first).select("number", "epoch", "slot", *parts))
 
 
+def interleave(blocks: DataFrame, order: Column, source_column: str = "source") -> DataFrame:
+    """Add a ``slot`` of the golden-ratio schedule to rows that already are blocks of equal size.
+
+    Every row gets one, so the weights are the sources' own numbers of rows. A source's rows follow
+    ``order``, which must tell them apart. Slots ascend with gaps.
+    """
+    rows = materialize(wrap_rows(blocks, source=_source(source_column), order=order))
+    slots = _schedule(materialize(rows.groupBy("source").agg(F.count("*").alias("target"))), block_size=1)
+    ranked = ordinal_rank(rows, ["source"], ["order"], "rank", _HOT_ROWS).withColumn("block", F.col("rank") - 1)
+    return unwrap_rows(ranked.join(slots, ["source", "block"]), {"slot": "slot"})
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(_WORD))
@@ -110,6 +127,11 @@ def leading_words(text: Column, n_words: Column) -> Column:
     return F.regexp_substr(text, F.format_string(f"^(?:{_GAP}{_WORD}){{%d}}+", n_words))
 
 
+def _source(column: str) -> Column:
+    """A struct equals another even where both hold null, so the null source needs no special join."""
+    return F.struct(named(column).cast("string").alias("name"))
+
+
 @releases_scratch
 def _targets(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's size and target.

@@ -29,7 +29,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_column: str = "doc_id", see
     Pieces of equal length are dealt in the order of a seeded hash of their id. Every row is placed,
     also a repeated one or one without an id. A null length counts as 0, and such pieces lie at the
     start of sequence 0. Columns named like a result are replaced. A length that is negative or
-    above ``capacity`` is an error; see ``llm.pieces.cut_into_pieces``.
+    above ``capacity`` is an error; see ``llm.pieces.cut_into_pieces``. An empty table gives an empty one.
     """
     length, draw = F.coalesce(F.col("length").cast("long"), F.lit(0)), F.xxhash64(F.lit(seed), named(id_column))
     rows = stored_with_numbers(wrap_rows(pieces, length=length, draw=draw), "number")

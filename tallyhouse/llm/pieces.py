@@ -70,7 +70,8 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, max_length: int, text_col
     """One row per piece of each document, with ``piece`` (from 0), ``start``, ``length`` and ``token_ids``.
 
     Only a document of more than ``max_length`` tokens is cut, and only its last piece is shorter.
-    A null or empty text is one piece that holds the end id. Repeated rows each get their pieces.
+    A null or empty text is one piece that holds the end id. Repeated rows each get their pieces,
+    a text of any length gets all of its own, and an empty table gives an empty one.
     The pieces keep the document's other columns, except the text and those named like a result.
     """
     shared = share(docs.sparkSession, encoder)

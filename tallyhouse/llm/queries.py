@@ -7,7 +7,7 @@ from tallyhouse.llm.digests import member_digests
 from tallyhouse.llm.kd_search import top_inner_products
 from tallyhouse.llm.learned_search import build_index
 from tallyhouse.llm.link_counts import count_links
-from tallyhouse.llm.mixing import Recipe, mix_sources, word_count
+from tallyhouse.llm.mixing import Recipe, interleave, mix_sources, word_count
 from tallyhouse.llm.near_duplicates import duplicate_classes
 from tallyhouse.llm.packing import assemble_sequences, pack_pieces
 from tallyhouse.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
@@ -21,7 +21,9 @@ from tallyhouse.llm.sharding import Sharding, shard_by_bytes
 from tallyhouse.llm.token_counts import CompiledTokenizer, count_tokens
 from tallyhouse.llm.tokenizer_files import read_tokenizer, read_tokenizer_bytes
 from tallyhouse.llm.tokenizer_pair import TokenizerPair
+from tallyhouse.operators.ordering import ordinal_rank
 from tallyhouse.sources.filesystem import literal_path
+from tallyhouse.sources.scratch import materialize
 
 MIN_QUALITY = 0.3
 N_NEIGHBOURS = 5
@@ -90,10 +92,10 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mix takes of each document, beside its source's size and target."""
+    """How many words the mix takes of each document, and from which slot on, beside its source's size and target."""
     sized = read_corpus(spark, folder).select("doc_id", "source", word_count(F.col("text")).alias("size"))
     account = mix_sources(sized, F.col("size"), RECIPE).account()
-    return account.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return account.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,20 +161,47 @@ def trie_summary(turns: DataFrame, conversations: DataFrame | None = None) -> Da
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of the documents and their places, with a checksum standing in for their token ids."""
-    pieces = _pieces(docs, tokenizer_dir)
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
-    return pack_pieces(digests, SEQUENCE_TOKENS)
+    return _manifest(_pieces(docs.select("doc_id", "text"), tokenizer_dir))
+
+
+def training_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """As ``packing_manifest``, for a mix: with each piece's ``epoch`` and its sequence's training ``position``."""
+    placed = _with_epochs(_manifest(_pieces(docs.select("doc_id", "text", source_of(docs)), tokenizer_dir)))
+    return placed.join(_positions(placed), "sequence_id").select(*placed.drop("source").columns, "position")
 
 
 def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The sequences that ``packing_manifest`` describes, each with its token ids and its pieces' offsets."""
-    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
+    """The sequences that ``training_manifest`` describes: their token ids, their pieces' offsets and their position."""
+    packed = pack_pieces(_pieces(docs.select("doc_id", "text", source_of(docs)), tokenizer_dir), SEQUENCE_TOKENS)
+    return assemble_sequences(packed).join(_positions(_with_epochs(packed.drop("token_ids"))), "sequence_id")
+
+
+def source_of(docs: DataFrame) -> Column:
+    """The documents' ``source``. A table without that column is all of the null source."""
+    return F.col("source") if "source" in docs.columns else F.lit(None).cast("string").alias("source")
 
 
 def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     definition = read_tokenizer(docs.sparkSession, PACKING_TOKENIZER, tokenizer_dir)
-    encoder = Encoder(definition, END_OF_DOCUMENT, by_word=True)
-    return cut_into_pieces(docs.select("doc_id", "text"), encoder, SEQUENCE_TOKENS)
+    return cut_into_pieces(docs, Encoder(definition, END_OF_DOCUMENT, by_word=True), SEQUENCE_TOKENS)
+
+
+def _manifest(pieces: DataFrame) -> DataFrame:
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+
+
+def _with_epochs(placed: DataFrame) -> DataFrame:
+    """Number the copies of each piece from 0. One that the mix has cut short comes last."""
+    placed = materialize(placed)
+    ranked = ordinal_rank(placed, ["doc_id", "piece"], [-F.col("length"), "sequence_id", "offset"], "rank")
+    return materialize(ranked.select(*placed.columns, (F.col("rank") - 1).alias("epoch")), replaces=[placed])
+
+
+def _positions(placed: DataFrame) -> DataFrame:
+    """Schedule the sequences by the source of their longest piece, epoch by epoch and shuffled within each."""
+    order = F.struct("epoch", F.xxhash64(F.lit(RECIPE.seed), "sequence_id").alias("draw"), "sequence_id")
+    leading = placed.where(F.col("offset") == 0).select("sequence_id", "source", "epoch")
+    return interleave(leading, order).select("sequence_id", F.col("slot").alias("position"))
 
 
 def _span_summary(base_kinds: list[str]) -> list[Column]:

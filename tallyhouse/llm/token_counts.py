@@ -28,7 +28,8 @@ def count_tokens(docs: DataFrame, tokenizer: "CompiledTokenizer", text_column: s
     """Add ``n_tokens``: the length of the whole text's encoding, without begin or end tokens.
 
     A special token's string within a text counts as that one token. Null and empty texts have 0
-    tokens. Every row is kept, also a repeated one, and an existing ``n_tokens`` is replaced.
+    tokens, and a text of any length is counted whole. Every row is kept, also a repeated one. An empty
+    table gives an empty one, and an existing ``n_tokens`` is replaced.
     """
     compiled = share(docs.sparkSession, tokenizer)
 

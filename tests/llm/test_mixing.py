@@ -1,12 +1,13 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_table
-from tallyhouse.llm.mixing import Recipe, leading_words, mix_sources, word_count
+from tallyhouse.llm.mixing import Recipe, interleave, leading_words, mix_sources, word_count
+from tallyhouse.llm.queries import source_mix
 from tests.llm.support import assert_clashes_survive, with_clashes
 from tests.support import frame_of, plan_of, rows_of
 
@@ -78,3 +79,35 @@ def test_words_end_only_at_ascii_white_space(spark):
     texts = small_table(spark, [(" a\xa0b\vc\x1cd\n", 1), ("x " * 100_000, 99_999), (None, 0)], "text STRING, n INT")
     found = texts.select(word_count(F.col("text")), leading_words(F.col("text"), F.col("n")))
     assert rows_of(found) == [(0, None), (2, " a\xa0b"), (100_000, "x " * 99_998 + "x")]
+
+
+def golden_slots(n_blocks):
+    """Each source's slots in order, given its number of blocks. Sources are in the order of their intervals."""
+    owners, fibonacci, slots = [name for name, n in n_blocks.items() for _ in range(n)], [1, 1], defaultdict(list)
+    while fibonacci[-1] < len(owners):
+        fibonacci.append(sum(fibonacci[-2:]))
+    for slot in range(fibonacci[-1]):
+        if (point := slot * fibonacci[-2] % fibonacci[-1]) < len(owners):
+            slots[owners[point]].append(slot)
+    return slots
+
+
+def test_the_supplied_documents_start_in_the_slots_of_a_plain_schedule(spark, small_dir):
+    draws = F.array(*[F.xxhash64(F.lit(0), F.lit(epoch), F.xxhash64("doc_id"), "size") for epoch in range(2)])
+    found = source_mix(spark, small_dir).withColumn("draws", draws).collect()
+    quotas = dict(sorted({row.source: int(row.target + 0.5) for row in found}.items()))
+    slots, position, expected = golden_slots({name: -(-n // 2048) for name, n in quotas.items()}), Counter(), {}
+    for _, _, row in sorted((epoch, row.draws[epoch], row) for row in found if row.size for epoch in range(2)):
+        if position[row.source] < quotas[row.source]:
+            expected.setdefault(row.doc_id, slots[row.source][position[row.source] // 2048])
+        position[row.source] += row.size
+    assert {row.doc_id: row.first_slot for row in found} == {row.doc_id: expected.get(row.doc_id) for row in found}
+
+
+def test_ready_blocks_are_interleaved_in_their_own_order(spark):
+    sizes = {None: 30, "a": 2500, "b": 470}
+    blocks = small_table(spark, [(n, name, -n) for name, count in sizes.items() for n in range(count)], SCHEMA)
+    found = interleave(with_clashes(blocks, "slot", "order"), F.col("n")).collect()
+    slots = golden_slots(sizes)
+    assert len(found) == 3000 and all(row.slot == slots[row.source][row.n - 1] for row in found)
+    assert_clashes_survive(found)

@@ -40,6 +40,7 @@ def test_sequences_hold_the_pieces_of_the_manifest_despite_lost_shuffles(spark,
 
     held = Counter((row.sequence_id, start, end - start) for row in sequences for start, end in piece_bounds(row))
     assert held == Counter((row.sequence_id, row.offset, row.length) for row in manifest)
+    assert {row.sequence_id: row.position for row in sequences} == {row.sequence_id: row.position for row in manifest}
     checksums = [zlib.crc32(row.token_ids[4 * a : 4 * b]) for row in sequences for a, b in piece_bounds(row)]
     assert Counter(checksums) == Counter(row.ids_crc32 for row in manifest)
 

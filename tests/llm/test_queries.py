@@ -1,6 +1,7 @@
 """The corpus queries and the pipeline, on the supplied tables and on empty and odd ones."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
@@ -18,7 +19,7 @@ from tallyhouse.llm import __main__ as command
 from tallyhouse.llm import queries
 from tallyhouse.llm.queries_sql import EXACT_NEIGHBOURS
 from tallyhouse.sources.scratch import materialize
-from tests.llm.support import assert_clashes_survive, corpus_rows, tokenizer_json, with_clashes
+from tests.llm.support import assert_clashes_survive, corpus_rows, documents, prose, tokenizer_json, with_clashes
 from tests.llm.test_personal_data import base_spans
 from tests.support import frame_of, only_run, rows_of, stored_frame
 
@@ -34,7 +35,9 @@ COLUMNS = {
     queries.balanced_shards: (
         "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int"
     ),
-    queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, source string",
+    queries.source_mix: (
+        "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, source string, first_slot bigint"
+    ),
     queries.personal_data: (
         "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string"
     ),
@@ -67,7 +70,7 @@ def test_empty_tables_give_empty_results(spark, tiny_dir, tmp_path):
         result = query(spark, str(tmp_path))
         return result.collect() or ", ".join(map(" ".join, result.dtypes))
 
-    expected = {corpus_pipeline.run: COLUMNS[queries.packed_sequences], **COLUMNS}
+    expected = {corpus_pipeline.run: f"{COLUMNS[queries.packed_sequences]}, epoch bigint, position bigint", **COLUMNS}
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(shape, expected)) == list(expected.values())
 
@@ -144,19 +147,28 @@ def test_the_command_line_writes_a_complete_run(spark, tiny_dir, tmp_path, monke
     assert len(stored_frame(only_run(tmp_path), "balanced_shards")) == len(corpus_rows(tiny_dir)) and released
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, small_dir, texts):
+def in_lines(words):
+    return "\n".join(" ".join(words[at : at + 15]) for at in range(0, len(words), 15))
+
+
+def test_each_stage_of_the_pipeline_takes_effect(spark, small_dir, texts, tmp_path):
     good = {row["doc_id"] for row in corpus_rows(small_dir, "labels") if row["quality"]}
     richest = sorted(good, key=lambda n: -len(set(texts[n].split())))
-    first, second = (texts[richest[place]].split()[::-1][:300] for place in (0, 40))
-    # Made up for the test from the corpus's own words: near copies on one line, an exact copy, and junk.
+    first, second, third = (texts[richest[place]].split()[::-1][:300] for place in (0, 40, 60))
+    long = random.Random(0).choices(texts[richest[0]].split(), k=100_000)
+    # Made up for the test from the corpus's own words: near copies on one line and on many, an exact copy, junk
+    # and a very long text.
     planted = [(5000, " ".join(first)), (5001, " ".join(first[3:])), (5002, " ".join(second)), (5003, " ".join(second))]
     planted += [(5002, " ".join(second)), (5004, "!! ".join(first).upper())]
+    planted += [(5007, in_lines(third)), (5008, in_lines(third[:99] + ["edit"] + third[100:])), (5009, in_lines(long))]
     planted += [(5005, None), (5006, ""), (None, " ".join(second[::2]))]
     corpus = queries.read_corpus(spark, small_dir)
     extra = small_table(spark, [(n, text, None, None, len(text or "")) for n, text in planted], corpus.schema)
     tables = [with_clashes(corpus.union(extra), "size", "taken", "epoch", "score", "removed_lines", "length")]
+    tables[0].write.parquet(f"{tmp_path}/documents.parquet")
+    queries.read_corpus(spark, small_dir, "labels").write.parquet(f"{tmp_path}/labels.parquet")
     for _, stage in corpus_pipeline.STAGES:
-        tables.append(materialize(stage(spark, tables[-1], small_dir)))
+        tables.append(materialize(stage(spark, tables[-1], str(tmp_path))))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
 
     rows = [table.collect() for table in tables[1:]]
@@ -164,8 +176,26 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small_dir, texts):
     assert len(good - set(kept)) < 0.02 * len(good) and 5004 not in kept and {5005, 5006, None} <= set(kept)
     assert {5000, 5001, 5002, 5005, 5006, None} <= set(shortened) <= set(kept) - {5003}
     assert {5000, 5002, None} <= set(distinct) <= set(shortened) - {5001, 5006} and max(distinct.values()) == 1
+    assert shortened[5008] and distinct[5007] and not distinct[5008]
+    assert [row.text for row in rows[2] if row.doc_id == 5009] == [in_lines(long)] and packed[5009] > 2
     assert set(mixed) == set(packed) <= set(distinct) and max(mixed.values()) == 2
     n_words = [sum(len((row.text or "").split()) for row in stage) for stage in rows[2:4]]
     assert n_words[1] == pytest.approx(1.5 * n_words[0], abs=11)
     assert all(row.n_chars == len(row.text) for row in rows[3])
     assert_clashes_survive(rows[3])
+
+    assert len({(row.doc_id, row.piece, row.epoch) for row in rows[4]}) == len(rows[4])
+    source_of = {row.doc_id: row.source or "" for row in rows[3]}
+    in_training = sorted((row.position, source_of[row.doc_id], row.epoch) for row in rows[4] if row.offset == 0)
+    positions, sources, epochs = map(np.array, zip(*in_training, strict=True))
+    assert len(set(positions)) == len({(row.sequence_id, row.position) for row in rows[4]})
+    for is_own in sources == np.unique(sources)[:, None]:
+        assert np.abs((is_own - is_own.mean()).cumsum()).max() < 4 and (np.diff(epochs[is_own]) >= 0).all()
+
+
+def test_the_stages_that_edit_or_mix_need_only_ids_and_texts(spark, tiny_dir):
+    docs = documents(spark, [(1, prose(0, 20)), (2, f"{prose(0, 20)}\nnew words")])
+    docs = corpus_pipeline.delete_repeated_lines(spark, docs, tiny_dir)
+    mixed = corpus_pipeline.mix_to_target_weights(spark, materialize(docs), tiny_dir)
+    assert mixed.columns == ["doc_id", "text"] and sum(len(row.text.split()) for row in mixed.collect()) == 33
+    assert {row.doc_id for row in corpus_pipeline.pack_into_sequences(spark, mixed, tiny_dir).collect()} == {1, 2}

@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns they were given, with ``n_chars`` brought up to
-date wherever a text has changed. An empty table gives an empty table.
+corpus tables. All but the last return the columns they were given, of which only ``doc_id`` and
+``text`` are required. ``n_chars`` is brought up to date wherever a text has changed. Every stage takes
+texts of any length whole, and gives an empty table for an empty one.
 
 ``python corpus_pipeline.py sequences --input DIR --output DIR`` writes the token ids to train on.
 With ``manifest`` in place of ``sequences``, it writes only where each piece of a document lies.
@@ -10,7 +11,7 @@ With ``manifest`` in place of ``sequences``, it writes only where each piece of
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.__main__ import main
@@ -20,12 +21,14 @@ from tallyhouse.llm.queries import (
     MIN_QUALITY,
     RECIPE,
     corpus_classifier,
-    packing_manifest,
     read_corpus,
+    source_of,
+    training_manifest,
     training_sequences,
 )
-from tallyhouse.llm.repeated_lines import delete_repeated_runs
-from tallyhouse.llm.rows import unwrap_rows, wrap_rows
+from tallyhouse.llm.repeated_lines import delete_repeated_runs, texts_before_deletion
+from tallyhouse.llm.rows import document_key, named, unwrap_rows, wrap_rows
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize, releases_scratch
 
 
@@ -42,29 +45,43 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts that were null or blank to begin with stay, and so do the repeats of a row that stays.
     """
-    shortened = delete_repeated_runs(_with_text_apart(docs)).withColumn("changed", F.size("removed_lines") > 0)
+    rows = _with_text_apart(docs, doc_id=F.col("doc_id"))
+    shortened = delete_repeated_runs(rows).withColumn("changed", F.size("removed_lines") > 0)
     return _with_new_text(shortened.where(~F.col("changed") | F.col("text").rlike(r"(?U)\S")))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the lowest id among exact and near copies; texts without words count as copies."""
-    return drop_near_duplicates(docs)
+    """Keep the row with the lowest id among exact and near copies; texts without words count as copies.
+
+    Line dedup leaves of a near copy only its edited lines, which resemble nothing. So a document that
+    has lost lines is compared both as it is now and as it stands in the folder.
+    """
+    return drop_near_duplicates(docs, earlier=texts_before_deletion(docs, read_corpus(spark, sf_dir)))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give a row for each time the mix takes a document, which is never for a text without words.
 
     Null is a source, and repeated rows count separately. A source's last document ends at its target.
+    The mix is scheduled on keys and sizes, and the texts are joined to it once.
     """
-    copies = mix_sources(_with_text_apart(docs), word_count(F.col("text")), RECIPE).copies()
-    is_cut, text = F.col("taken") < F.col("size"), F.col("text")
-    taken = F.when(is_cut, leading_words(text, F.col("taken"))).otherwise(text)
-    return _with_new_text(copies.withColumns({"text": taken, "changed": is_cut}))
+    text, others = F.col("text"), F.to_json(F.struct(*map(named, docs.drop("text").columns)))
+    key = document_key(F.col("doc_id"), F.xxhash64(text, others))
+    sized = docs.select("doc_id", source_of(docs), key.alias("doc"), word_count(text).alias("size"))
+    taken = materialize(mix_sources(sized, F.col("size"), RECIPE).copies().select("doc", "size", "taken"))
+    copies = lookup(taken, _with_text_apart(docs, doc=key).dropDuplicates(["doc"]), "doc", "inner")
+    is_cut = F.col("taken") < F.col("size")
+    cut = F.when(is_cut, leading_words(text, F.col("taken"))).otherwise(text)
+    return _with_new_text(copies.withColumns({"text": cut, "changed": is_cut}))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeated or not. A null or empty text is its end token alone."""
-    return packing_manifest(docs)
+    """Place the pieces of every row, repeated or not. A null or empty text is its end token alone.
+
+    ``epoch`` tells a document's copies apart. Sequences are trained on by ascending ``position``, in
+    which every stretch holds the sources in the proportions of the whole mix.
+    """
+    return training_manifest(docs)
 
 
 STAGES = [
@@ -101,15 +118,17 @@ def _run_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, re
     return materialize(stage(docs.sparkSession, docs, sf_dir), replaces)
 
 
-def _with_text_apart(docs: DataFrame) -> DataFrame:
-    """The columns that operators read, beside the wrapped row, in which the text is left blank."""
-    rows = wrap_rows(docs, doc_id=F.col("doc_id"), source=F.col("source"), text=F.col("text"))
+def _with_text_apart(docs: DataFrame, **working: Column) -> DataFrame:
+    """The text and the working columns, beside the wrapped row, in which the text is left blank."""
+    rows = wrap_rows(docs, text=F.col("text"), **working)
     return rows.withColumn("row", F.col("row").withField("text", F.lit("")))
 
 
 def _with_new_text(rows: DataFrame) -> DataFrame:
-    n_chars = F.when(F.col("changed"), F.length("text")).otherwise(F.col("row.n_chars"))
-    return unwrap_rows(rows, {"text": "text", "n_chars": n_chars})
+    results = {"text": F.col("text")}
+    if "n_chars" in rows.schema["row"].dataType.names:
+        results["n_chars"] = F.when(F.col("changed"), F.length("text")).otherwise(F.col("row.n_chars"))
+    return unwrap_rows(rows, results)
 
 
 if __name__ == "__main__":

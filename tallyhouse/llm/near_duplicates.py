@@ -127,10 +127,13 @@ def _linked_classes(texts: DataFrame, rows: DataFrame, minhash: OrderMinHash) ->
 
 
 def _bucket_members(texts: DataFrame) -> DataFrame:
-    """The members of buckets of two or more. A text is central if its buckets are full."""
-    entries = texts.select("node", F.explode("bands").alias("group"))
-    sizes = materialize(entries.groupBy("group").count().where(F.col("count") > 1))
-    centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
+    """The members of buckets with more than one document's versions. A text is central if its buckets are full."""
+    version = ["doc.is_earlier", F.xxhash64("doc.id").alias("id")]
+    entries = texts.select("node", *version, F.explode("bands").alias("group"))
+    has_several = (F.min("id") < F.max("id")) | (F.count_if(~F.col("is_earlier")) > 1)
+    buckets = entries.groupBy("group").agg(F.count("*").alias("size"), has_several.alias("has_several"))
+    sizes = materialize(buckets.where("has_several").drop("has_several"))
+    centrality = F.sum("size").over(Window.partitionBy("node")).alias("centrality")
     return materialize(lookup(entries, sizes, "group", "inner").select("group", "node", centrality), replaces=[sizes])
 
 

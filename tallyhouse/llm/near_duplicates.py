@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.key_filters import fetch_rows, split_by_keys
 from tallyhouse.llm.order_minhash import OrderMinHash, label_occurrences
 from tallyhouse.llm.rows import (
     document_key,
@@ -77,10 +78,11 @@ def drop_near_duplicates(
     dropped = followers.where(F.col("doc") != F.col("first")).select("doc")
     dropped = dropped.union(lookup(keys, former_copies, "id", "left_semi").select("doc"))
 
-    kept = wrap_rows(docs, doc=_key(id_column, text_column))
-    if not keys.where(F.col("count") > 1).isEmpty():
-        kept = kept.dropDuplicates(["doc"])
-    return unwrap_rows(kept.join(materialize(dropped.where(~F.col("doc.is_earlier"))), "doc", "left_anti"), {})
+    is_current = ~F.col("doc.is_earlier")
+    dropped, repeated = materialize(dropped.where(is_current)), keys.where(is_current & (F.col("count") > 1))
+    wrapped = wrap_rows(docs, doc=_key(id_column, text_column))
+    suspects, others = split_by_keys(wrapped, dropped.union(repeated.select("doc")), "doc")
+    return unwrap_rows(others.unionByName(suspects.dropDuplicates(["doc"]).join(dropped, "doc", "left_anti")), {})
 
 
 def _key(id_column: str, text_column: str, is_earlier: bool = False) -> Column:
@@ -137,13 +139,14 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
     return materialize(lookup(entries, sizes, "group", "inner").select("group", "node", centrality), replaces=[sizes])
 
 
+@releases_scratch
 def _shingled(rows: DataFrame, wanted: DataFrame, minhash: OrderMinHash) -> DataFrame:
     """The shingles of the wanted documents, worked out once for all later steps."""
 
     def shingles(text: str) -> bytes:
         return minhash.shingles(text).tobytes()
 
-    texts = lookup(rows, wanted, "doc", "inner").select("node", "text").dropDuplicates(["node"])
+    texts = fetch_rows(rows, wanted, "doc").select("node", "text").dropDuplicates(["node"])
     bodies = texts.select("node", per_row(shingles, "binary")("text").alias("shingles"))
     return materialize(bodies.withColumn("length", F.length("shingles") / _SHINGLE.itemsize))
 

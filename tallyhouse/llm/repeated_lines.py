@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.arrays import let
+from tallyhouse.llm.key_filters import fetch_rows
 from tallyhouse.llm.rows import document_key, named, unwrap_rows, whole_text, wrap_rows
 from tallyhouse.llm.workers import per_row
 from tallyhouse.operators.joins import lookup
@@ -86,7 +87,7 @@ def texts_before_deletion(
     kept = lookup(outline(docs), before.where(F.col("before") == F.col("other")).drop("other"), "id", "inner")
     is_shortened = (F.size("lines") < F.size("before")) & (F.size(F.array_except("lines", "before")) == 0)
     shortened = materialize(kept.where(is_shortened).select("id").distinct())
-    wanted = lookup(originals.select(doc_id.alias("id"), text.alias("text")), shortened, "id", "left_semi")
+    wanted = fetch_rows(originals.select(doc_id.alias("id"), text.alias("text")), shortened, "id")
     return materialize(wanted.toDF(id_column, text_column))
 
 

@@ -121,7 +121,7 @@ def test_one_row_of_each_class_stays_when_groups_are_hot(spark, as_if_huge):
     rows += [(60, edited(long)), (61, edited(long[300:], *range(0, 50_000, 100))), (62, edited(long[:30_000]))]
     rows += [(None, None), (None, "alone"), (70, "")]
     distinct = drop_near_duplicates(materialize(with_clashes(documents(spark, rows))))
-    assert plan_of(distinct).count("Exchange") == 2
+    assert plan_of(distinct).count("Exchange hashpartitioning") == 2
     kept = distinct.collect()
     assert Counter(row.doc_id for row in kept) == Counter([5, 10, 60, 62, 70, None])
     assert_clashes_survive(kept)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.rows import unwrap_rows, whole_text, wrap_rows
-from tallyhouse.llm.workers import share, slabs
+from tallyhouse.llm.workers import per_batch, share, slabs
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -81,7 +81,7 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, max_length: int, text_col
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return shared.value.encode(texts)
 
-    rows = wrap_rows(docs, ids=F.arrow_udf(token_ids, "binary")(whole_text(text_column)))
+    rows = wrap_rows(docs, ids=per_batch(token_ids, "binary")(whole_text(text_column)))
     piece_bytes = max_length * TOKEN_ID.itemsize
     firsts = F.sequence(F.lit(1), F.length("ids"), F.lit(piece_bytes))
     parts = F.transform(firsts, lambda at, n: F.struct(n.alias("n"), F.substring("ids", at, piece_bytes).alias("ids")))

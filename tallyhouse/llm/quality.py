@@ -19,6 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from tallyhouse.frames import cached
 from tallyhouse.llm.rows import bounded_sample, named, whole_text
+from tallyhouse.llm.workers import per_batch
 
 _LOG = logging.getLogger(__name__)
 
@@ -74,7 +75,7 @@ class QualityClassifier:
         def quality_score(texts: pa.Array) -> pa.Array:
             return pa.array(_sigmoid(dictionaries.evidence(texts) @ weights))
 
-        return F.arrow_udf(quality_score, "double")(whole_text(text_column).cast("binary"))
+        return per_batch(quality_score, "double")(whole_text(text_column).cast("binary"))
 
 
 def fit_quality_classifier(
@@ -103,7 +104,7 @@ def fit_quality_classifier(
         def evidence(batch: pa.Array) -> pa.Array:
             return pa.array(list(dictionaries.evidence(batch)), pa.list_(pa.float64()))
 
-        scored = sample.where(calibrates).select(F.arrow_udf(evidence, "array<double>")("text"), "label")
+        scored = sample.where(calibrates).select(per_batch(evidence, "array<double>")("text"), "label")
         seen = sorted(scored.collect())
     features = np.array([row[0] for row in seen]).reshape(-1, _N_TERMS)
     return QualityClassifier(dictionaries, _platt_weights(features, np.array([row[1] == 1 for row in seen], bool)))

@@ -19,7 +19,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 def per_batch(kernel: Callable[..., pa.Array], returns: str | DataType) -> Callable[..., Column]:
     """A column function for a kernel that works on whole Arrow arrays."""
-    return F.arrow_udf(kernel, returns)
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        result = kernel(*columns)
+        # Workers are reused, and Arrow would hold on to the most memory that any earlier step needed.
+        pa.default_memory_pool().release_unused()
+        return result
+
+    apply.__name__ = kernel.__name__
+    return F.arrow_udf(apply, returns)
 
 
 def per_row(kernel: Callable, returns: str) -> Callable[..., Column]:
@@ -34,7 +42,7 @@ def per_row(kernel: Callable, returns: str) -> Callable[..., Column]:
         return pa.array([kernel(*[cell.as_py() for cell in row]) for row in zip(*columns, strict=True)], arrow_type)
 
     apply.__name__ = kernel.__name__
-    return F.arrow_udf(apply, result_type)
+    return per_batch(apply, result_type)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import quoted
+from tallyhouse.frames import quoted, spread_over_cores
 from tallyhouse.llm.rows import stored_with_numbers, unwrap_rows, wrap_rows
 from tallyhouse.llm.token_alignment import Alignment, per_alignment
 from tallyhouse.llm.tokenizer_pair import TokenizerPair
@@ -65,7 +65,8 @@ def count_links(
         sizes = {f"n_{name}": np.diff(bounds) for name, bounds in alignment.bounds.items()}
         return sizes | {"groups_sha256": alignment.group_digests(), "pairs": _packed_pairs(alignment, n_a_ids, n_b_ids)}
 
-    rows = wrap_rows(docs, summary=per_alignment(docs.sparkSession, tokenizers, summarize, _SUMMARY, text_column))
+    summary = per_alignment(docs.sparkSession, tokenizers, summarize, _SUMMARY, text_column)
+    rows = wrap_rows(spread_over_cores(docs, _SLAB_BYTES), summary=summary)
     without_text = F.col("row").withField(quoted(text_column), F.lit("")).alias("row")
     rows = stored_with_numbers(rows.select(without_text, "summary.*"), "number")
     pairs = _count_pairs(rows, n_b_ids)

@@ -8,7 +8,7 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 from contextvars import ContextVar
 from functools import cache, wraps
 from typing import ParamSpec
@@ -25,6 +25,7 @@ _SETUP = threading.Lock()
 # The paths of the tables that this process has written and not yet removed, by their unique names.
 _TABLES: dict[str, str] = {}
 _MADE_IN_CALL: ContextVar[dict[str, SparkSession]] = ContextVar("made_in_call")
+_BUILT_IN_CALL: ContextVar[dict[Hashable, DataFrame]] = ContextVar("built_in_call")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -56,7 +57,7 @@ def releases_scratch(function: Callable[Arguments, DataFrame]) -> Callable[Argum
     @wraps(function)
     def scoped(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
         of_caller, made = _MADE_IN_CALL.get({}), {}
-        token = _MADE_IN_CALL.set(made)
+        token, built = _MADE_IN_CALL.set(made), _BUILT_IN_CALL.set(dict(_BUILT_IN_CALL.get({})))
         try:
             result = function(*args, **kwargs)
             if made:
@@ -64,12 +65,21 @@ def releases_scratch(function: Callable[Arguments, DataFrame]) -> Callable[Argum
             return result
         finally:
             _MADE_IN_CALL.reset(token)
+            _BUILT_IN_CALL.reset(built)
             for name, spark in made.items():
                 _remove(spark, name)
 
     return scoped
 
 
+def once_per_call(key: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+    """Reuse a table within a function that ``releases_scratch``, which is as long as its scratch tables last."""
+    built = _BUILT_IN_CALL.get({})
+    if key not in built:
+        built[key] = build()
+    return built[key]
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Results that read from it become invalid."""
     store, own_folder = open_path(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER}")

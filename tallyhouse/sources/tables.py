@@ -1,6 +1,7 @@
 """Read the catalog's tables from a folder, as Parquet or CSV, always with their declared schemas."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +12,22 @@ from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.exercises import read_exercise
 from tallyhouse.sources.filesystem import first_data_file, literal_path, parquet_columns
 from tallyhouse.sources.outputs import find_table
+from tallyhouse.sources.scratch import once_per_call
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows of ``<name>.parquet``, ``<name>.csv`` or a folder ``<name>`` of either kind.
 
-    Parquet may be partitioned. A declared column that the table lacks is an error, except that CSV
+    Either may be partitioned. A declared column that the table lacks is an error, except that CSV
     rows without arrival numbers are numbered by file name and place in the file. ``folder`` may also
     be the output folder of a job, which stands for its newest complete run, or a packaged exercise
-    (see ``sources.exercises``).
+    (see ``sources.exercises``). A job that asks for a CSV table again doesn't parse or number it again.
     """
     path, schema = find_table(spark, folder, name), TABLES[name].schema
     sample = path and first_data_file(spark, path)
     if path and (path.endswith(".parquet") or sample and sample.endswith(".parquet")):
         return _read_parquet(spark, path, sample, schema)
-
-    rows = read_csv(spark, path, schema, order_column=ARRIVAL_ORDER) if path else read_exercise(spark, folder, name)
-    if rows is None:
-        raise FileNotFoundError(f"{folder} holds no table {name}, neither as Parquet nor as CSV")
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
-    return rows.withColumns(absent).select(*schema.names)
+    return once_per_call((spark, folder, name, path), partial(_read_csv_table, spark, folder, name, path))
 
 
 def read_tables(
@@ -40,6 +37,15 @@ def read_tables(
     return {name: read_table(spark, folder, name) for name in names}
 
 
+def _read_csv_table(spark: SparkSession, folder: str, name: str, path: str | None) -> DataFrame:
+    schema = TABLES[name].schema
+    rows = read_csv(spark, path, schema, order_column=ARRIVAL_ORDER) if path else read_exercise(spark, folder, name)
+    if rows is None:
+        raise FileNotFoundError(f"{folder} holds no table {name}, neither as Parquet nor as CSV")
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
+    return rows.withColumns(absent).select(*schema.names)
+
+
 def _read_parquet(spark: SparkSession, path: str, sample: str | None, schema: StructType) -> DataFrame:
     """Spark would fill an absent column with nulls, so one file's columns and folders are checked."""
     if sample:

@@ -7,8 +7,10 @@ from tallyhouse import cli
 from tallyhouse.frames import small_table
 from tallyhouse.jobs.first_look import csv_inferred_profile
 from tallyhouse.jobs.ingestion import csv_partitioned_ingest
+from tallyhouse.sources.catalog import TABLES
 from tallyhouse.sources.csv_files import read_csv, read_written_csv, write_csv
 from tallyhouse.sources.csv_records import DIALECT, UnreadableCsv
+from tallyhouse.sources.scratch import releases_scratch
 from tallyhouse.sources.tables import read_table
 from tests.awkward_tables import TEXTS
 from tests.support import csv_frame, only_run, plan_of, rows_of, stored_rows
@@ -60,6 +62,17 @@ def test_a_catalog_table_may_be_partitioned_csv(spark, tiny_dir, tmp_path):
     assert "Exchange hashpartitioning" not in plan_of(read_back) and rows_of(read_back) == rows_of(payments)
 
 
+def test_a_job_numbers_a_csv_table_once_however_often_it_asks(spark, tmp_path):
+    @releases_scratch
+    def job():
+        return read_table(spark, str(tmp_path), "loans").union(read_table(spark, str(tmp_path), "loans"))
+
+    for n_loans in (1, 2):
+        write_tree(tmp_path, {"loans.csv": ",".join(list(TABLES["loans"].columns)[1:]) + "\nL1,C1" * n_loans})
+        twice = job()
+        assert twice.count() == 2 * n_loans and len({file.rpartition("/")[0] for file in twice.inputFiles()}) == 2
+
+
 def test_arrival_numbers_must_be_in_all_files_or_none(spark, tmp_path):
     root = write_tree(tmp_path, {"1.csv": "n,a\n5,x\n", "2.csv": "a\ny\n"})
     with pytest.raises(ValueError, match="2.csv lacks the column n"):

@@ -1,11 +1,15 @@
-"""Fraud probabilities that match observed rates. A run holds ``predictions``, the ``mapping`` and ``metrics``."""
+"""Fraud probabilities that match observed rates.
+
+A run holds ``predictions`` and the ``mapping``. Against the answer key, before and after calibration, it also
+holds ``metrics`` and the ``reliability`` of each band of probability.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.metrics.pointwise import brier_score
-from tallyhouse.metrics.suites import metric_rows
+from tallyhouse.metrics.suites import metric_rows, reliability
 from tallyhouse.models.calibration import fit_calibration, out_of_fold_scores, with_folds
 from tallyhouse.models.preparation import TrainingRows
 from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings, TreeModel, fit_forest_classifier
@@ -48,7 +52,9 @@ def calibrated_fraud_probabilities(
 
     unlabelled = calibrated.where(F.col("is_fraud").isNull())
     answers = answer_key(read_table(spark, input_dir, "outcomes"), [FRAUD])
-    errors = unlabelled.join(answers, F.col("transaction_id") == F.col("entity_id")).agg(
+    answered = unlabelled.join(answers, F.col("transaction_id") == F.col("entity_id"))
+    both = answered.unpivot("flag", ["raw_score", "fraud_probability"], "score", "prediction")
+    errors = answered.agg(
         brier_score("flag", "raw_score").alias("mse_before"),
         brier_score("flag", "fraud_probability").alias("mse_after"),
     )
@@ -56,6 +62,7 @@ def calibrated_fraud_probabilities(
         "predictions": unlabelled.select("transaction_id", "fraud_probability"),
         "mapping": calibration.knots(spark).toDF("raw_score", "fraud_probability"),
         "metrics": metric_rows(errors),
+        "reliability": reliability(both, ["score"]),
     }
     publish_tables(spark, tables, output_dir)
     return calibrated

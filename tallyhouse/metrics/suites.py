@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
-from tallyhouse.functions.numbers import ratio_or_zero
+from tallyhouse.functions.numbers import as_flag, ratio_or_zero
 from tallyhouse.metrics.curves import cumulative_confusion, f1_where, pr_auc, recall_at_fpr, roc_auc
 from tallyhouse.metrics.pointwise import f1, flag_auc, mae, r_squared, rmse
 from tallyhouse.metrics.ranking import precision_at, running_precision, summed_hit_precision
@@ -67,6 +67,16 @@ def dual_target_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def reliability(scored: DataFrame, by: Sequence[str], n_bands: int = 10) -> DataFrame:
+    """For equal bands of probability: the rows in each, their mean ``prediction`` and their observed rate."""
+    lower_end = F.least(F.floor(F.col("prediction") * n_bands), F.lit(n_bands - 1)) / n_bands
+    return scored.groupBy(*by, lower_end.alias("band_from")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg(as_flag(F.col("flag") == 1)).alias("observed_rate"),
+    )
+
+
 def metric_rows(*summaries: DataFrame) -> DataFrame:
     """One row of ``metric`` and ``value`` for each column of some one-row tables."""
     return union_all(summary.unpivot([], summary.columns, "metric", "value") for summary in summaries)

@@ -55,7 +55,7 @@ class Calibration:
     def knots(self, spark: SparkSession) -> DataFrame:
         """Each knot's ``score`` and ``probability``, in ascending order."""
         knots = zip(self._isotonic.boundaries.toArray(), self._isotonic.predictions.toArray(), strict=True)
-        return small_table(spark, knots, "score DOUBLE, probability DOUBLE")
+        return small_table(spark, knots, "score DOUBLE, probability DOUBLE").coalesce(1)
 
 
 def fit_calibration(scored: DataFrame, score: str, label: str) -> Calibration:

@@ -1,4 +1,4 @@
-"""Time to an event where many subjects are censored: product-limit curves and Cox's proportional hazards.
+"""Time to an event where many subjects are censored: product-limit curves, log-rank tests and proportional hazards.
 
 A subject is at risk up to and including its time. Times may be any positive numbers, so there can be
 as many as there are rows, and most rows may also share one. Sums over risk sets are therefore running
@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached
-from tallyhouse.functions.numbers import as_flag, finite, safe_ratio
+from tallyhouse.functions.numbers import as_flag, finite, ratio_or_zero, safe_ratio
 from tallyhouse.models.linear import LinearModel
 from tallyhouse.models.newton import Derivatives, minimize
 from tallyhouse.models.preparation import TrainingRows
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import order_groups, sorted_slices
 from tallyhouse.operators.sweeps import fold_slices, ship_with_tasks
 from tallyhouse.sources.scratch import materialize
@@ -31,6 +32,7 @@ ship_with_tasks(__name__)
 # Hazards lie within 9% of their band's middle, so each further term of the series gains a digit.
 _BANDS_PER_DOUBLING = 4
 _SERIES_TERMS = 14
+_ROUNDING = 1e-12
 
 
 def is_observed(time: str) -> Column:
@@ -45,13 +47,6 @@ def product_limit_curves(df: DataFrame, by: Sequence[str], time: str, event: str
     ``n_censored``, ``survival`` and Greenwood's ``std_error``, which is null once survival is 0.
     """
     n_at_risk, n_events, n_leaving = F.col("n_at_risk"), F.col("n_events"), F.col("_n_leaving")
-    counts = df.where(is_observed(time)).groupBy(*by, time).agg(
-        F.count("*").alias("_n_leaving"), F.count_if(F.col(event) == 1).alias("n_events")
-    )
-    counts = materialize(counts)
-    from_the_end = order_groups(counts, by, [-F.col(time)]).running_totals({"n_at_risk": n_leaving})
-    risk_sets = materialize(from_the_end.rows, replaces=[counts])
-
     # Decimals add up exactly, so the curve can't rise by a rounding error between two slices.
     terms = {
         "_log_survival": F.log1p(-n_events / n_at_risk).cast("decimal(27,24)"),
@@ -59,7 +54,7 @@ def product_limit_curves(df: DataFrame, by: Sequence[str], time: str, event: str
     }
     sums = {name: F.coalesce(term, F.lit(0).cast("byte")) for name, term in terms.items()}
     survival = F.when(n_events < n_at_risk, F.exp("_log_survival"))
-    return order_groups(risk_sets, by, [time]).running_totals(sums).rows.select(
+    return order_groups(_risk_sets(df, by, time, event), by, [time]).running_totals(sums).rows.select(
         *by,
         time,
         n_at_risk,
@@ -70,6 +65,39 @@ def product_limit_curves(df: DataFrame, by: Sequence[str], time: str, event: str
     )
 
 
+def log_rank_tests(df: DataFrame, by: Sequence[str], time: str, event: str) -> DataFrame:
+    """Test each group against all others: does it have more or fewer events than its share of the risk sets?
+
+    Returns ``n_subjects``, ``n_events``, ``expected_events`` and the standard normal ``z_score`` of their
+    difference, which is null if nothing could have differed. Each group reads the pooled running sums
+    at its own times only, so no table of all groups at all times is made.
+    """
+    at_risk, n_events, leaving = F.col("n_at_risk").cast("double"), F.col("n_events"), F.col("_n_leaving")
+    spread = ratio_or_zero(n_events * (at_risk - n_events), at_risk - 1)
+    sums = {"_hazard": n_events / at_risk, "_per_subject": spread / at_risk, "_per_pair": spread / at_risk / at_risk}
+    pooled = order_groups(_risk_sets(df, [], time, event), [], [time]).running_totals(sums).rows
+    groups = lookup(_risk_sets(df, by, time, event), materialize(pooled.select(time, *sums)), time).groupBy(*by).agg(
+        F.sum(leaving).alias("n_subjects"),
+        F.sum(n_events).alias("n_events"),
+        F.sum(leaving * F.col("_hazard")).alias("expected_events"),
+        F.sum(leaving * F.col("_per_subject")).alias("_against_all"),
+        F.sum(leaving * (2 * at_risk - leaving) * F.col("_per_pair")).alias("_against_own"),
+    )
+    variance = F.col("_against_all") - F.col("_against_own")
+    deviation = F.when(variance > _ROUNDING * F.col("_against_all"), F.sqrt(variance))
+    z_score = (n_events - F.col("expected_events")) / deviation
+    return groups.select(*by, "n_subjects", n_events, "expected_events", z_score.alias("z_score"))
+
+
+def _risk_sets(df: DataFrame, by: Sequence[str], time: str, event: str) -> DataFrame:
+    counts = df.where(is_observed(time)).groupBy(*by, time).agg(
+        F.count("*").alias("_n_leaving"), F.count_if(F.col(event) == 1).alias("n_events")
+    )
+    counts = materialize(counts)
+    from_the_end = order_groups(counts, by, [-F.col(time)]).running_totals({"n_at_risk": F.col("_n_leaving")})
+    return materialize(from_the_end.rows, replaces=[counts])
+
+
 @dataclass(frozen=True)
 class HazardModel:
     """A subject's survival at a time is ``exp(-cumulative_hazard * hazard_ratio)``.

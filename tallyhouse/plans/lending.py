@@ -88,8 +88,22 @@ def loan_survival_curves(spark: SparkSession, folder: str) -> DataFrame:
 
     A loan that hasn't defaulted is censored on its last observed day, and is at risk only until then.
     """
+    curves = product_limit_curves(_observed_loans(spark, folder), ["loan_type"], "day", "flag")
+    return curves.withColumnRenamed("n_events", "n_defaults")
+
+
+@releases_scratch
+def loan_survival_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each type's training loans default sooner or later than all others, by the log-rank test.
+
+    A ``z_score`` beyond about 2 either way is more than luck; a positive one means more defaults than expected.
+    """
+    tests = log_rank_tests(materialize(_observed_loans(spark, folder)), ["loan_type"], "day", "flag")
+    return tests.toDF("loan_type", "n_loans", "n_defaults", "expected_defaults", "z_score")
+
+
+def _observed_loans(spark: SparkSession, folder: str) -> DataFrame:
     known = of_tasks(read_table(spark, folder, "outcomes"), [LOAN_DEFAULT]).where(F.col("split") == TRAIN)
     days = known.select(F.col("entity_id").alias("loan_id"), F.col("amount").alias("day"), "flag")
     loans = normalize_strings(read_entities(spark, folder, "loans", "loan_type"), ["loan_type"]).fillna(UNKNOWN)
-    curves = product_limit_curves(loans.join(days, "loan_id"), ["loan_type"], "day", "flag")
-    return curves.withColumnRenamed("n_events", "n_defaults")
+    return loans.join(days, "loan_id").drop("loan_id")

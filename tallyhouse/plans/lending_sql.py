@@ -79,13 +79,16 @@ FROM (
 )
 """
 
-LOAN_SURVIVAL_CURVES = f"""
-WITH days AS (
-    SELECT {category("loan_type")} AS loan_type, amount AS day,
-           count(*) FILTER (flag = 1) AS n_defaults, count(*) FILTER (flag <> 1) AS n_censored
+_OBSERVED_LOANS = f"""(
+    SELECT {category("loan_type")} AS loan_type, amount AS day, flag
     FROM {LOANS} JOIN outcomes ON loan_id = entity_id
     WHERE task = 'loan_default' AND split = 'train' AND {finite("amount")} > 0
-    GROUP BY 1, 2
+)"""
+
+LOAN_SURVIVAL_CURVES = f"""
+WITH days AS (
+    SELECT loan_type, day, count(*) FILTER (flag = 1) AS n_defaults, count(*) FILTER (flag <> 1) AS n_censored
+    FROM {_OBSERVED_LOANS} GROUP BY loan_type, day
 ), risk_sets AS (
     SELECT *, (sum(n_defaults + n_censored) OVER (PARTITION BY loan_type ORDER BY day DESC))::BIGINT AS n_at_risk
     FROM days
@@ -96,3 +99,20 @@ SELECT loan_type, day, n_at_risk, n_defaults, n_censored, product(1 - n_defaults
 FROM risk_sets
 WINDOW so_far AS (PARTITION BY loan_type ORDER BY day)
 """
+
+LOAN_SURVIVAL_DIFFERENCES = f"""
+WITH days AS (
+    SELECT day, count(*) FILTER (flag = 1) AS d, sum(count(*)) OVER (ORDER BY day DESC) AS n
+    FROM {_OBSERVED_LOANS} GROUP BY day
+), shares AS (
+    SELECT loan_type, days.day, d, n, count(*) / n AS share
+    FROM days JOIN {_OBSERVED_LOANS} own ON own.day >= days.day GROUP BY loan_type, days.day, d, n
+), expected AS (
+    SELECT loan_type, sum(d * share) AS expected_defaults,
+           sum(d * share * (1 - share) * (n - d) / nullif(n - 1, 0)) AS variance
+    FROM shares GROUP BY loan_type
+)
+SELECT loan_type, count(*) AS n_loans, count(*) FILTER (flag = 1) AS n_defaults, expected_defaults,
+       (n_defaults - expected_defaults) / sqrt(nullif(variance, 0)) AS z_score
+FROM {_OBSERVED_LOANS} JOIN expected USING (loan_type) GROUP BY loan_type, expected_defaults, variance
+"""

@@ -22,7 +22,7 @@ def standardized_sides(folder, task):
     return zip(sides, brute_force.standardized(*(features.loc[side.index].to_numpy() for side in sides)), strict=True)
 
 
-def with_changed_outcomes(folder, target, change, table="outcomes"):
+def changed_bank(folder, target, change, table="outcomes"):
     """A copy of a bank with all rows in reverse order, and with ``change`` applied to those of one table."""
     tables = {name: stored_rows(folder, name)[::-1] for name in TABLES}
     return write_bank(target, **tables | {table: [row | change(row) for row in tables[table]]})

@@ -10,7 +10,7 @@ from tallyhouse.jobs.calibration import calibrated_fraud_probabilities
 from tallyhouse.models.calibration import fit_calibration, out_of_fold_scores, with_folds
 from tallyhouse.models.linear import LinearModel
 from tallyhouse.models.trees import ForestSettings
-from tests.labelled_rows import first_deliveries, other_answers, with_changed_outcomes
+from tests.labelled_rows import changed_bank, first_deliveries, other_answers
 from tests.support import assert_same_rows, csv_frame, frame_of, only_run, rows_of, stored_frame, table_of
 
 
@@ -60,7 +60,12 @@ def test_calibrated_fraud_probabilities_beat_the_raw_scores_and_the_plain_rate(s
     assert after < min(before, 0.9 * ((labelled.is_fraud.mean() - asked.flag) ** 2).mean())
     assert sorted(csv_frame(run / "predictions").transaction_id) == sorted(asked.index)
 
+    bands = csv_frame(run / "reliability")
+    gaps = ((bands.mean_prediction - bands.observed_rate).abs() * bands.n_rows).groupby(bands.score).sum()
+    assert (bands.observed_rate * bands.n_rows).sum() == pytest.approx(2 * asked.flag.sum())
+    assert gaps["fraud_probability"] < gaps["raw_score"] / 3
+
 
 def test_answers_and_row_order_change_no_probability(spark, awkward_dir, tmp_path):
-    folders, forest = [awkward_dir, with_changed_outcomes(awkward_dir, tmp_path, other_answers)], ForestSettings(3, 2)
+    folders, forest = [awkward_dir, changed_bank(awkward_dir, tmp_path, other_answers)], ForestSettings(3, 2)
     assert_same_rows(*(rows_of(calibrated_fraud_probabilities(spark, folder, forest=forest)) for folder in folders))

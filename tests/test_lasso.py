@@ -9,7 +9,7 @@ from tallyhouse.jobs.regularization import shortfall_lasso_path
 from tallyhouse.models.lasso import fit_lasso_path
 from tallyhouse.models.preparation import TrainingRows
 from tallyhouse.tasks import CASHFLOW
-from tests.labelled_rows import other_answers, standardized_sides, with_changed_outcomes
+from tests.labelled_rows import changed_bank, other_answers, standardized_sides
 from tests.support import csv_frame, frame_of, only_run, table_of
 
 
@@ -47,7 +47,7 @@ def test_weights_are_optimal_with_copied_dependent_and_constant_features(spark,
 
 
 def test_the_shortfall_path_ignores_the_answers_and_is_cross_validated(spark, awkward_dir, tmp_path):
-    folder = with_changed_outcomes(awkward_dir, tmp_path / "in", other_answers)
+    folder = changed_bank(awkward_dir, tmp_path / "in", other_answers)
     found = frame_of(shortfall_lasso_path(spark, folder, f"{tmp_path}/out"))
     (train, seen), _ = standardized_sides(awkward_dir, CASHFLOW)
     features, amounts = seen[np.isfinite(train.amount)], train.amount[np.isfinite(train.amount)].to_numpy()
@@ -66,7 +66,7 @@ def test_the_shortfall_path_ignores_the_answers_and_is_cross_validated(spark, aw
 
 @pytest.mark.parametrize(("amount", "n_rows"), [(7.7, 31 * 22), (None, 0)])
 def test_a_constant_or_absent_target(spark, awkward_dir, tmp_path, amount, n_rows):
-    folder = with_changed_outcomes(awkward_dir, tmp_path, lambda row: {"amount": amount})
+    folder = changed_bank(awkward_dir, tmp_path, lambda row: {"amount": amount})
     found = frame_of(shortfall_lasso_path(spark, folder))
     assert len(found) == n_rows and not found[["penalty", "weight", "cv_rmse"]].any(axis=None)
     assert list(found.chosen) == list(found.step_no == 0)

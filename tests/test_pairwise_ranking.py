@@ -10,7 +10,7 @@ from tallyhouse.models.pairwise import fit_pairwise_ranker, pairwise_loss
 from tallyhouse.models.preparation import TrainingRows
 from tallyhouse.tasks import ADOPTION
 from tests import brute_force
-from tests.labelled_rows import other_answers, standardized_sides, with_changed_outcomes
+from tests.labelled_rows import changed_bank, other_answers, standardized_sides
 from tests.support import csv_frame, frame_of, only_run, session_settings, table_of
 
 
@@ -46,7 +46,7 @@ def test_newton_steps_that_overshoot_are_halved():
 
 
 def test_the_call_list_follows_the_optimum_whatever_the_answers(spark, awkward_dir, tmp_path):
-    folder = with_changed_outcomes(awkward_dir, tmp_path / "in", other_answers)
+    folder = changed_bank(awkward_dir, tmp_path / "in", other_answers)
     found = frame_of(adoption_ranking_model(spark, folder, f"{tmp_path}/out")).sort_values("customer_id")
     (train, seen), (held_out, unseen) = standardized_sides(awkward_dir, ADOPTION)
     weights, ridge = np.zeros(seen.shape[1]), np.eye(seen.shape[1]) / len(train)

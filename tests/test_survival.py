@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import small_table
 from tallyhouse.jobs.loan_survival import loan_survival_model
 from tallyhouse.models.preparation import TrainingRows
-from tallyhouse.models.survival import fit_proportional_hazards, product_limit_curves
+from tallyhouse.models.survival import fit_proportional_hazards, log_rank_tests, product_limit_curves
 from tallyhouse.tasks import LOAN_DEFAULT
-from tests.labelled_rows import standardized_sides, with_changed_outcomes
+from tests.labelled_rows import changed_bank, standardized_sides
 from tests.support import assert_same_rows, csv_frame, frame_of, only_run, rows_of, table_of
 
 
@@ -55,6 +55,13 @@ def test_a_curve_worked_out_by_hand(spark):
     assert_same_rows(sorted(map(tuple, curve.collect())), expected)
 
 
+def test_a_log_rank_test_worked_out_by_hand(spark):
+    rows = [("early", 1.0, 1), ("early", 2.0, 0), (None, 2.0, 1), (None, 3.0, 0), ("gone", 0.5, 0)]
+    loans, z_score = small_table(spark, rows, "kind STRING, day DOUBLE, flag INT"), (1 / 6) / (1 / 4 + 2 / 9) ** 0.5
+    expected = [("early", 2, 1, 5 / 6, z_score), ("gone", 1, 0, 0.0, None), (None, 2, 1, 7 / 6, -z_score)]
+    assert_same_rows(rows_of(log_rank_tests(loans, ["kind"], "day", "flag")), expected)
+
+
 def test_curves_in_slices_equal_running_products_and_never_rise(spark, subjects, as_if_huge):
     grouped = subjects.assign(kind=np.where(subjects.x > 1, "high", None))
     curves = frame_of(product_limit_curves(table_of(spark, grouped), ["kind"], "time", "event"))
@@ -103,5 +110,5 @@ def test_the_loan_job_on_awkward_days(spark, awkward_dir, tmp_path):
 
 
 def test_without_training_defaults_every_loan_survives_whatever_the_answers(spark, awkward_dir, tmp_path):
-    folder = with_changed_outcomes(awkward_dir, tmp_path, lambda row: {"flag": int(row["split"] == "eval")})
+    folder = changed_bank(awkward_dir, tmp_path, lambda row: {"flag": int(row["split"] == "eval")})
     assert {row[1:] for row in rows_of(loan_survival_model(spark, folder))} == {(1.0, 0.0, 0.0, 1095.0)}

@@ -16,6 +16,9 @@ TOKEN_ID = np.dtype("<u4")
 
 _SLAB_BYTES = 8 << 20
 _WORDS_PER_CALL = 4096
+# Latin letters that no normalization turns into anything but letters, and the marks that may end a clause.
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[A-Za-zß-öø-ÿ]+[{_MARKS}]?$"
 
 
 class Encoder:
@@ -23,6 +26,7 @@ class Encoder:
 
     A tokenizer that drops white space encodes a word alike wherever it stands. For such a one, set
     ``by_word``: each distinct word is then encoded once, and about ``cache_bytes`` of them are kept.
+    If it also lower-cases and sets punctuation apart, ``Word``, ``word`` and ``word,`` are one word.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, by_word: bool = False, cache_bytes: int = 48 << 20):
@@ -34,6 +38,8 @@ class Encoder:
         probe = " One, two\tand\n\nthree "
         if by_word and self._ids([probe]) != [b"".join(self._ids(probe.split()))]:
             raise ValueError("This tokenizer keeps white space, so it can't encode by word")
+        marked, apart = ([f"{word}{mark}" for mark in _MARKS] for word in ("The Café", "the café "))
+        self._by_stem = self._ids(marked) == self._ids(apart)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as little-endian unsigned 32-bit numbers."""
@@ -47,9 +53,18 @@ class Encoder:
     def _encode_words(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
+        ids = (self._look_up_stems if self._by_stem else self._look_up)(coded.dictionary).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
+    def _look_up_stems(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)), words)
+        has_mark = pc.less(pc.binary_length(stems), pc.binary_length(words))
+        marks = pc.if_else(has_mark, pc.utf8_slice_codeunits(words, -1), "")
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Frequent words come early, so a full cache just takes no more."""
         known = self._cache.filter(pc.is_in(self._cache["word"], words))

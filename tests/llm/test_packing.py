@@ -105,3 +105,12 @@ def test_places_ignore_the_layout_and_pieces_without_tokens_take_no_room(spark):
     assert sorted(row[2:] for row in placed[2:]) == [(0, offset) for offset in accumulate([0] + [3] * 9)]
     with pytest.raises(ValueError, match="between 0 and 2"):
         pack_pieces(pieces, 2)
+
+
+def test_words_that_differ_in_case_or_a_final_mark_keep_the_library_ids():
+    fragments = [*"aZéßÉİſ.,;:!?' \n1", " ", "word", "'s", "\u0301", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    draw, definition = random.Random(0), tokenizer_json("word_bpe_49k.json")
+    texts = ["".join(draw.choices(fragments, k=draw.randrange(20))) for _ in range(5000)]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    found = Encoder(definition, 1, by_word=True).encode(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [[*encoding.ids, 1] for encoding in expected]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import annuity_payment, finite, round_scaled, safe_ratio, total
 from tallyhouse.functions.text import UNKNOWN
-from tallyhouse.models.survival import product_limit_curves
+from tallyhouse.models.survival import log_rank_tests, product_limit_curves
 from tallyhouse.operators.cleaning import keep_finite, normalize_strings
 from tallyhouse.operators.history import period_change
 from tallyhouse.operators.joins import drop_orphans, lookup

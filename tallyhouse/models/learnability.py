@@ -14,13 +14,15 @@ from tallyhouse.models.attribution import boosted_shapley_values, rank_features
 from tallyhouse.models.preparation import TrainingRows
 from tallyhouse.models.trees import DEFAULT_BOOSTING, BoostingSettings, TreeModel, fit_boosted_classifier
 from tallyhouse.operators.cleaning import sanitize_features
-from tallyhouse.operators.encoding import rate_codes
+from tallyhouse.operators.encoding import ordered_rate_codes
 from tallyhouse.operators.profiling import null_counts
 from tallyhouse.operators.splits import split_three_way
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.tasks import EVAL, TEST, TRAIN
 
 _MISSING_NUMBER = -1
+# The code of a category that no earlier row has. A rate taken from the labels would carry each row's own.
+_UNSEEN_RATE = 0.5
 _SUMMARY_SCHEMA = """
     name STRING, label STRING, n_rows BIGINT, n_positive BIGINT, missing_share DOUBLE, n_features INT, n_trees INT
 """
@@ -58,25 +60,28 @@ class Probe:
 def fit_probe(table: LabelledTable, settings: BoostingSettings = DEFAULT_BOOSTING) -> Probe:
     """Split the rows and learn the label from ``train``; ``eval`` only decides when to stop.
 
-    Missing numbers become -1. Categories count as they are spelled, null being one of them, and
-    are coded by their rate of positives in the training rows.
+    Missing numbers become -1. Categories count as they are spelled, null being one of them. They are
+    coded by their rate of positives in the training rows that come earlier in a random order, so even
+    a column of ids can't give the trees a row's own label.
     """
-    # The prefix keeps null apart from every real spelling.
-    categories = [F.coalesce(F.concat(F.lit("="), name), F.lit("")).alias(name) for name in table.categorical]
-    flag = as_flag(F.col(table.label) == 1).alias("flag")
-    split = split_three_way(table.rows, Draws(table.key, table.seed)["split"])
-    rows = split.select(table.key, "split", flag, *table.numeric, *categories)
-    rows = sanitize_features(rows, table.numeric, _MISSING_NUMBER)
+    flag, draws = as_flag(F.col(table.label) == 1).alias("flag"), Draws(table.key, table.seed)
+    rows = split_three_way(table.rows, draws["split"]).select(table.key, "split", flag, *table.features)
+    rows = materialize(sanitize_features(rows, table.numeric, _MISSING_NUMBER))
     if table.categorical:
-        codebook = rate_codes(rows.where(F.col("split") == TRAIN), table.categorical, "flag")
-        rates = {name: f"_{name}_rate" for name in table.categorical}
-        coded = codebook.encode(rows, rates).withColumns({name: F.col(rate) for name, rate in rates.items()})
-        rows = coded.select(*rows.columns)
-    rows = materialize(rows)
+        rows = materialize(_with_ordered_codes(rows, draws["order"], table.categorical), replaces=[rows])
     seen = TrainingRows(rows.where(F.col("split") != TEST), table.key, table.features)
     return Probe(fit_boosted_classifier(seen, "flag", F.col("split") == EVAL, settings), rows)
 
 
+def _with_ordered_codes(rows: DataFrame, draws: Draws, categorical: Sequence[str]) -> DataFrame:
+    """Replace categories by codes to which only the labels of the training rows contribute."""
+    outputs = {name: f"_code{n}" for n, name in enumerate(categorical)}
+    taught = rows.withColumn("flag", F.when(F.col("split") == TRAIN, F.col("flag")))
+    codes = ordered_rate_codes(taught, draws, outputs, "flag", _UNSEEN_RATE).drop("position")
+    coded = rows.drop(*categorical).join(codes, draws.key_columns)
+    return coded.select(*[F.col(outputs.get(name, name)).alias(name) for name in rows.columns])
+
+
 def learnability_report(table: LabelledTable, settings: BoostingSettings = DEFAULT_BOOSTING) -> dict[str, DataFrame]:
     """The tables ``summary``, ``features``, ``performance``, ``thresholds`` and ``feature_ranking``.
 

@@ -92,11 +92,11 @@ def ordered_rate_codes(
     Returns the unique key of ``draws``, each labelled row's ``position`` from 1, and the codes under the
     names in ``outputs``. All columns share one ordered pass, in which a hot category is cut into slices.
     """
-    keys, is_labelled, position = draws.key_columns, F.col(label).isNotNull(), F.col("position")
-    labelled, _ = random_positions(df.where(is_labelled), draws, "position")
-    rows = labelled.unionByName(df.where(~is_labelled), allowMissingColumns=True)
+    keys, is_labelled, position = draws.key_columns, F.col("_hit").isNotNull(), F.col("position")
     categories = F.array(*[F.col(column).cast("string") for column in outputs]).alias("_values")
-    rows = materialize(rows.select(*keys, position, as_flag(F.col(label).eqNullSafe(1)).alias("_hit"), categories))
+    rows = df.select(*keys, as_flag(F.col(label) == 1).alias("_hit"), categories)
+    labelled, _ = random_positions(rows.where(is_labelled), draws, "position")
+    rows = materialize(labelled.unionByName(rows.where(~is_labelled), allowMissingColumns=True).fillna(0, "_hit"))
     cells = rows.select(*keys, position, "_hit", F.posexplode("_values").alias("_column", "_value"))
 
     own = {"_n_rows": as_flag(position.isNotNull()), "_n_hits": F.col("_hit")}

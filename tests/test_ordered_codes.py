@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 
 from tallyhouse.functions.draws import Draws
+from tallyhouse.models.learnability import LabelledTable, fit_probe, learnability_report
+from tallyhouse.models.trees import BoostingSettings
 from tallyhouse.operators.encoding import ordered_rate_codes
 from tallyhouse.plans.training import ordered_category_codes
 from tests.labelled_rows import first_deliveries
@@ -43,5 +45,33 @@ def test_flipping_a_label_in_a_hot_category_changes_only_later_codes(spark, as_i
     assert abs(before.position.corr(rows.id)) < 0.15 and abs(before.position.corr(coded(rows, 2).position)) < 0.15
 
 
+def shop_visits(count):
+    """The label depends on the shop. The position in the queue tells rows apart and means nothing."""
+    random = np.random.default_rng(0)
+    shops = random.integers(40, size=count)
+    labels = (random.random(count) < np.where(shops % 2, 0.8, 0.2)).astype(int)
+    return pd.DataFrame({"id": range(count), "shop": shops.astype(str), "position": range(count), "label": labels})
+
+
+def test_boosted_trees_learn_from_a_category_but_not_from_a_column_of_ids(spark):
+    table = LabelledTable("visits", table_of(spark, shop_visits(4000)), "id", "label", [], ["shop", "position"])
+    report = learnability_report(table, BoostingSettings(max_trees=4))
+    areas = frame_of(report["performance"]).set_index("split").auc_roc
+    assert areas["test"] > 0.74 and areas["train"] < 0.86
+    assert dict(report["feature_ranking"].select("feature", "importance").collect())["position"] == 0
+
+
+def test_held_out_labels_reach_no_code_of_the_boosted_trees(spark):
+    def coded(visits):
+        table = LabelledTable("visits", table_of(spark, visits), "id", "label", ["position"], ["shop"])
+        return frame_of(fit_probe(table, BoostingSettings(max_trees=1)).rows).set_index("id").sort_index()
+
+    visits = shop_visits(300)
+    before = coded(visits)
+    after = coded(visits.assign(label=visits.label.where(before.split == "train", 1 - visits.label)))
+    assert list(after.shop) == list(before.shop) and list(after.flag) != list(before.flag)
+    assert list(before.position) == list(visits.position)
+
+
 def test_no_transactions_give_no_codes(spark, empty_dir):
     assert ordered_category_codes(spark, empty_dir).collect() == []

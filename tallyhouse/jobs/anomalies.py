@@ -1,24 +1,27 @@
 """Choosing transactions for review without any label.
 
-A run holds all ``scores``, the ``review_list`` in rank order, the ``forest`` for scoring later
-transactions, and ``metrics`` on those transactions that happen to have a label.
+A run of the review holds all ``scores``, the ``review_list`` in rank order, the ``forest`` for scoring
+later transactions, and ``metrics`` on those transactions that happen to have a label. A run of the
+reasons holds the ``reasons`` for each listed transaction, and ``main_reasons`` for the list as a whole.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import rows_from
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.functions.numbers import as_flag
 from tallyhouse.metrics.curves import cumulative_confusion, roc_auc
 from tallyhouse.metrics.suites import metric_rows
-from tallyhouse.models.isolation import fit_isolation_forest
+from tallyhouse.models.coalitions import exact_shapley_values, typical_row
+from tallyhouse.models.isolation import IsolationForest, fit_isolation_forest
 from tallyhouse.operators.ordering import ordinal_rank
 from tallyhouse.plans.curves import REVIEW_BUDGET
 from tallyhouse.plans.fraud_rows import measured_transactions
 from tallyhouse.sources.catalog import TRANSACTION_MEASURES
-from tallyhouse.sources.outputs import new_run, write_tables
+from tallyhouse.sources.outputs import new_run, publish_tables, write_tables
 from tallyhouse.sources.scratch import materialize, releases_scratch
 
 
@@ -36,11 +39,7 @@ def fraud_anomaly_review(
     """
     rows = materialize(measured_transactions(spark, input_dir))
     forest = fit_isolation_forest(rows, Draws("transaction_id", seed), TRANSACTION_MEASURES)
-    scored = materialize(forest.score(rows, ["transaction_id", "is_fraud"]).drop("mean_path_length"))
-    ranked = ordinal_rank(scored, [], [-F.col("anomaly_score"), "transaction_id"], "anomaly_rank")
-    is_reviewed = F.col("anomaly_rank") * budget.denominator <= F.col("anomaly_rank_total") * budget.numerator
-    ranked = materialize(ranked.withColumn("review", is_reviewed), replaces=[scored])
-
+    ranked = _ranked(rows, forest, budget)
     scores = ranked.select("transaction_id", "anomaly_score", "anomaly_rank", "review")
     listed = materialize(scores.where("review").drop("review").join(rows.drop("is_fraud"), "transaction_id"))
     tables = {"scores": scores, "review_list": listed.orderBy("anomaly_rank"), "metrics": _against_labels(ranked)}
@@ -50,6 +49,46 @@ def fraud_anomaly_review(
     return scores
 
 
+@releases_scratch
+def fraud_anomaly_reasons(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    budget: Fraction = REVIEW_BUDGET,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Why each transaction is on the review list: what each of its measures adds to its anomaly score.
+
+    The list is that of ``fraud_anomaly_review`` for the same budget and seed. A transaction gets a row per
+    measure, with its ``value``, the median ``typical_value`` and its exact Shapley ``contribution``, ranked
+    from the largest. The contributions add up to its ``anomaly_score`` less the ``typical_score``.
+    """
+    rows, keys = materialize(measured_transactions(spark, input_dir)), ["transaction_id", "anomaly_rank"]
+    forest = fit_isolation_forest(rows, Draws("transaction_id", seed), TRANSACTION_MEASURES)
+    listed = materialize(_ranked(rows, forest, budget).where("review").select(*keys).join(rows, "transaction_id"))
+    typical = dict.fromkeys(TRANSACTION_MEASURES, 0.0) if rows.isEmpty() else typical_row(rows, TRANSACTION_MEASURES)
+
+    measures = rows_from({"feature": name, "value": F.col(name), "typical_value": typical[name]} for name in typical)
+    explained = exact_shapley_values(forest, listed, "transaction_id", typical)
+    rank = F.row_number().over(Window.partitionBy("transaction_id").orderBy(F.desc("contribution"), "feature"))
+    reasons = listed.select(*keys, measures).join(explained, ["transaction_id", "feature"])
+    names = {"prediction": "anomaly_score", "base_prediction": "typical_score"}
+    reasons = materialize(reasons.withColumnsRenamed(names).withColumn("reason_rank", rank))
+    main_reasons = reasons.groupBy("feature").agg(
+        F.count_if(F.col("reason_rank") == 1).alias("n_transactions"), F.avg("contribution").alias("mean_contribution")
+    )
+    tables = {"reasons": reasons.orderBy("anomaly_rank", "reason_rank"), "main_reasons": main_reasons}
+    publish_tables(spark, tables, output_dir)
+    return reasons
+
+
+def _ranked(rows: DataFrame, forest: IsolationForest, budget: Fraction) -> DataFrame:
+    scored = materialize(forest.score(rows, ["transaction_id", "is_fraud"]).drop("mean_path_length"))
+    ranked = ordinal_rank(scored, [], [-F.col("anomaly_score"), "transaction_id"], "anomaly_rank")
+    is_reviewed = F.col("anomaly_rank") * budget.denominator <= F.col("anomaly_rank_total") * budget.numerator
+    return materialize(ranked.withColumn("review", is_reviewed), replaces=[scored])
+
+
 def _against_labels(ranked: DataFrame) -> DataFrame:
     labelled = ranked.dropna(subset="is_fraud").withColumnsRenamed({"is_fraud": "flag", "anomaly_score": "prediction"})
     reviewed = F.avg(F.when(F.col("flag") == 1, as_flag(F.col("review")))).alias("fraud_share_under_review")

@@ -8,8 +8,11 @@ equally often. So the estimate is unbiased, always adds up to the prediction, an
 three such features or where features interact only in pairs.
 
 The coalitions are made, scored and summed within one task. Only a row per ring is shuffled.
+
+Up to six features have no more coalitions than two rings have arcs. ``exact_shapley_values`` asks about them all.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Protocol
@@ -19,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import rows_from, spread_over_cores
+from tallyhouse.frames import Names, as_names, rows_from, spread_over_cores
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.functions.numbers import as_flag, total
 from tallyhouse.models.preparation import NO_TRAINING_ROWS
@@ -27,6 +30,7 @@ from tallyhouse.models.trees import TreeModel
 from tallyhouse.operators.quantiles import order_statistics
 
 DEFAULT_RINGS = 2
+MAX_EXACT_FEATURES = 16
 
 # Each stored row turns into about a hundred predictions.
 _EXPLAINED_BYTES_PER_TASK = 4 << 10
@@ -89,6 +93,37 @@ def sampled_shapley_values(
     return estimates.select(key, by_feature, *ends)
 
 
+def exact_shapley_values(model: FittedModel, df: DataFrame, key: Names, typical: Mapping[str, object]) -> DataFrame:
+    """As ``sampled_shapley_values``, but from every coalition and so without a ``std_error``.
+
+    Each further feature doubles the predictions per row.
+    """
+    if len(typical) > MAX_EXACT_FEATURES:
+        raise ValueError(f"More than {MAX_EXACT_FEATURES} features have too many coalitions; sample them instead")
+    keys, n_features, members, output = as_names(key), len(typical), F.col("_members"), F.col("_output")
+    ends = {"prediction": 2**n_features - 1, "base_prediction": 0}
+    is_member = {name: F.getbit(members, F.lit(n)) == 1 for n, name in enumerate(typical)}
+    rows = spread_over_cores(df.select(*keys, *typical), _EXPLAINED_BYTES_PER_TASK)
+    coalitions = rows.withColumn("_members", F.explode(F.sequence(F.lit(0), F.lit(ends["prediction"]))))
+    mixed = {name: F.when(is_member[name], F.col(name)).otherwise(value) for name, value in typical.items()}
+    scored = _predictor(model)(coalitions.withColumns(mixed), "_output")
+
+    # By the number of other members: the share of all orders of joining in which just those precede a feature.
+    shares = F.lit([1 / (n_features * math.comb(n_features - 1, n_others)) for n_others in range(n_features)])
+
+    def contribution(name: str) -> Column:
+        size = F.bit_count(members)
+        share = F.when(is_member[name], F.get(shares, size - 1)).otherwise(-F.get(shares, size))
+        return F.when(F.every(F.col(name).eqNullSafe(typical[name])), 0.0).otherwise(F.sum(share * output))
+
+    sums = scored.groupBy(*keys).agg(
+        *[F.max(F.when(members == number, output)).alias(name) for name, number in ends.items()],
+        F.array(*map(contribution, typical)).alias("_values"),
+    )
+    by_feature = rows_from({"feature": name, "contribution": F.col("_values")[n]} for n, name in enumerate(typical))
+    return sums.select(*keys, by_feature, *ends)
+
+
 def _rings(rows: DataFrame, typical: Mapping[str, object], n_rings: int, seed: int) -> DataFrame:
     """A row per ring, with its size and each feature's place on it, which is null for a typical value."""
     draws = Draws(["_ring", *typical], seed)

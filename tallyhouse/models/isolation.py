@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import Names, as_names, spread_over_cores
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.numbers import as_flag
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, repeat_rows
 from tallyhouse.operators.random_order import leading_rows, random_positions
 from tallyhouse.operators.sweeps import ship_with_tasks
 from tallyhouse.sources.filesystem import literal_path
@@ -59,6 +59,17 @@ class IsolationForest:
 
         A row whose paths are as long as is usual for the sample size scores one half.
         """
+        return self._walk(df, key).drop("_copies")
+
+    def predict(self, df: DataFrame, name: str) -> DataFrame:
+        """Add each row's anomaly score, so that the forest can be explained like any other model.
+
+        This groups by all columns, so ``score`` is the cheaper for wide rows.
+        """
+        walked = self._walk(df.select(F.struct("*").alias("_row"), *self.features), "_row")
+        return repeat_rows(walked, F.col("_copies")).select("_row.*", F.col("anomaly_score").alias(name))
+
+    def _walk(self, df: DataFrame, key: Names) -> DataFrame:
         n_trees, n_rows = self.trees.agg(F.count("*"), F.coalesce(F.max("n_rows"), F.lit(1))).first()
         values = F.array(*[F.col(name).cast("double") for name in self.features]).alias("_values")
         rows = spread_over_cores(df.select(*as_names(key), values), _SCORED_BYTES_PER_TASK)
@@ -69,9 +80,9 @@ class IsolationForest:
             visits = visits.withColumn("_node", node * 2 + as_flag(is_above))
 
         units = (F.get("path_lengths", node - 2 ** _depth(n_rows)) / _LENGTH_UNIT).cast("long")
-        mean = F.sum(units) * (_LENGTH_UNIT / max(n_trees, 1))
+        mean, copies = F.avg(units) * _LENGTH_UNIT, F.count_if(F.col("tree") == 0).alias("_copies")
         score = F.pow(0.5, mean / usual_path_length(n_rows)) if n_rows > 1 else F.lit(0.5)
-        return visits.groupBy(*as_names(key)).agg(mean.alias("mean_path_length"), score.alias("anomaly_score"))
+        return visits.groupBy(*as_names(key)).agg(mean.alias("mean_path_length"), score.alias("anomaly_score"), copies)
 
     def save(self, path: str) -> None:
         self.trees.withColumn("features", F.lit(list(self.features))).write.parquet(path)

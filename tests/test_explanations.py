@@ -12,7 +12,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.explanations import explain_models, fraud_score_explanations
-from tallyhouse.models.coalitions import sampled_shapley_values, typical_row
+from tallyhouse.models.coalitions import exact_shapley_values, sampled_shapley_values, typical_row
 from tallyhouse.plans import features_sql
 from tallyhouse.plans.fraud_model import FraudModel
 from tallyhouse.plans.fraud_rows import FRAUD_FEATURES, fraud_transactions
@@ -81,6 +81,19 @@ def test_one_ring_is_exact_for_pairwise_interactions_and_needs_no_python(spark,
     assert found.std_error.isna().all() and "Python" not in plan_of(explained) and "Join" not in plan_of(explained)
 
 
+def test_all_coalitions_give_the_exact_values(spark, rows):
+    model = Formula("tanh(a * b * c * d) + greatest(a, b, c)")
+    explained = exact_shapley_values(model, table_of(spark, rows), "id", TYPICAL)
+    found = by_feature(frame_of(explained), "id", "contribution", TYPICAL)
+    assert found == pytest.approx(exact_values(worth_under(spark, model), rows, TYPICAL), abs=1e-12)
+    assert not found[0].any() and not found[:20, 2].any() and "Join" not in plan_of(explained)
+
+
+def test_too_many_coalitions_are_refused(spark):
+    with pytest.raises(ValueError, match="sample them"):
+        exact_shapley_values(Formula("1"), spark.range(1), "id", {f"x{n}": 0 for n in range(17)})
+
+
 def test_an_mllib_pipeline_on_text_categories_is_explained_and_ranked(spark, rows, tmp_path):
     kinds = rows.assign(kind=np.where(rows.b > 0, "up", "down"), label=(rows.a > 0) & (rows.b > 0))
     table = table_of(spark, kinds.astype({"label": float}))

@@ -2,6 +2,7 @@
 
 The shards are searched in waves that grow geometrically. Each query takes its k-th best score so
 far into the next wave, where it prunes from the first node on and keeps worse hits from being sent.
+A task builds a shard's tree once, and its queries stream past it in blocks.
 """
 
 from collections.abc import Iterator
@@ -12,17 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.query_streams import Index, stream_past_shards
 from tallyhouse.llm.rows import stored_with_numbers
-from tallyhouse.llm.vectors import (
-    QUERY,
-    Tiles,
-    as_matrix,
-    as_queries,
-    best_hits,
-    finite_vectors,
-    search_tiles,
-    shard_of,
-)
+from tallyhouse.llm.vectors import QUERY, Tiles, as_matrix, as_queries, best_hits, finite_vectors, shard_of
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize, releases_scratch
 
 _WAVE_GROWTH = 16
@@ -55,16 +49,18 @@ def top_inner_products(
         scaled = F.transform("vector", lambda x: _checked_floor(x * scale))
         return finite_vectors(df, id_column, vector_column).withColumn("vector", scaled)
 
-    def search(shard: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return _search_shard(shard, block, k)
+    def build_index(shard: pa.Table) -> Index:
+        return _index_shard(shard, k)
 
     rows, asked = stored_with_numbers(integers(vectors), "number"), materialize(as_queries(integers(queries)))
-    n_shards, n_blocks = tiles.n_shards(rows.count()), F.lit(tiles.n_blocks(asked.count()))
+    n_shards, n_blocks = tiles.n_shards(rows.count()), tiles.n_blocks(asked.count())
     rows = rows.withColumn("shard", shard_of(F.lit(n_shards)))
 
     def wave(bounded: DataFrame, first: int, end: int) -> DataFrame:
         sent = bounded.withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(end - 1))))
-        return search_tiles(rows.where(F.col("shard").between(first, end - 1)), sent, n_blocks, search, "long")
+        shards = rows.where(F.col("shard").between(first, end - 1))
+        n_lanes = min(n_blocks, max(1, shuffle_partitions(rows.sparkSession) // (end - first)))
+        return stream_past_shards(shards, sent, build_index, n_lanes, tiles.queries_per_block)
 
     best, n_searched = materialize(best_hits(wave(asked.withColumn("kth", F.lit(None).cast("long")), 0, 1), k)), 1
     while n_searched < n_shards:
@@ -170,15 +166,21 @@ class KdTree:
         return _Node(places, np.concatenate([high, low]), halves)
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    points = as_matrix(shard["vector"])
-    queries = as_matrix(block["vector"], points.shape[1])
-    # Doubles are fast, and exact while no sum can pass 2**53. Beyond that, Python's integers are used.
-    largest = max(np.abs(matrix.astype(float)).max() for matrix in (points, queries))
-    exact = float if largest**2 * points.shape[1] < 2**53 else object
-    tree = KdTree(shard["id"].to_numpy(), points.astype(exact))
-    kth = np.array([-np.inf if score is None else score for score in block["kth"].to_pylist()], exact)
-    hits, _ = tree.search(queries.astype(exact), block["query_id"].to_numpy(), k, kth)
-    if any(abs(score) >= 2**63 for _, scores in hits for score in scores):
-        raise OverflowError(f"A score {_TOO_LARGE}")
-    return ((ids, scores.astype(np.int64)) for ids, scores in hits)
+def _index_shard(shard: pa.Table, k: int) -> Index:
+    row_ids, points, trees = shard["id"].to_numpy(), as_matrix(shard["vector"]), {}
+    largest_point = np.abs(points.astype(float)).max()
+
+    def search(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        queries = as_matrix(block["vector"], points.shape[1])
+        # Doubles are fast, and exact while no sum can pass 2**53. Beyond that, Python's integers are used.
+        largest = max(largest_point, np.abs(queries.astype(float)).max())
+        exact = float if largest**2 * points.shape[1] < 2**53 else object
+        if exact not in trees:
+            trees[exact] = KdTree(row_ids, points.astype(exact))
+        kth = np.array([-np.inf if score is None else score for score in block["kth"].to_pylist()], exact)
+        hits, _ = trees[exact].search(queries.astype(exact), block["query_id"].to_numpy(), k, kth)
+        if any(abs(score) >= 2**63 for _, scores in hits for score in scores):
+            raise OverflowError(f"A score {_TOO_LARGE}")
+        return ((ids, scores.astype(np.int64)) for ids, scores in hits)
+
+    return search

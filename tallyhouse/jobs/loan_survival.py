@@ -1,18 +1,25 @@
 """Time to default, where a loan that hasn't defaulted counts as censored rather than as defaulting at the end.
 
-A run holds ``predictions``, the ``training_loans`` by fate, the ``weights``, the ``baseline_hazard`` and
-``metrics`` against the answer key.
+A run of the model holds ``predictions``, the ``training_loans`` by fate, the ``weights``, the
+``baseline_hazard`` and ``metrics`` against the answer key. A run of the comparison holds its ``report``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import small_table
+from tallyhouse.frames import aliased, rows_from, small_table, union_all
+from tallyhouse.functions.numbers import as_flag
 from tallyhouse.metrics.curves import cumulative_confusion, roc_auc
 from tallyhouse.metrics.pointwise import rmse
 from tallyhouse.metrics.suites import metric_rows
+from tallyhouse.models.linear import LinearModel, fit_linear, fit_logistic
+from tallyhouse.models.preparation import TrainingRows
 from tallyhouse.models.survival import fit_proportional_hazards, is_observed
+from tallyhouse.models.survival_metrics import concordance, horizon_scores
 from tallyhouse.plans.training import task_examples
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.outputs import publish_tables
 from tallyhouse.sources.scratch import materialize, releases_scratch
 from tallyhouse.tasks import LOAN_DEFAULT
@@ -50,6 +57,51 @@ def loan_survival_model(spark: SparkSession, input_dir: str, output_dir: str | N
     return predictions
 
 
+@releases_scratch
+def compare_survival_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Benchmark proportional hazards against models that ignore censoring, by metrics that respect it.
+
+    The ``linear`` model takes every loan's last day for its day of default. The ``logistic`` ones, one per
+    horizon, take a loan that was censored earlier for a good one. Returns a row per ``model``, ``metric``
+    and ``horizon_days``, on the held-out loans. The concordance spans all days, so its horizon is null.
+    """
+    examples = task_examples(spark, input_dir, LOAN_DEFAULT).standardized()
+    train, loans = examples.train.where(is_observed("amount")), examples.held_out
+    fits = {days: partial(_fit_default_by, train, days) for days in EARLY_DEFAULT_DAYS}
+    fits["hazards"] = partial(fit_proportional_hazards, train, "amount", "flag")
+    fits["linear"] = partial(fit_linear, train, "amount")
+    models = run_concurrently(spark, fits)
+
+    hazards, columns = models["hazards"], {days: f"default_by_{days}" for days in EARLY_DEFAULT_DAYS}
+    risks = {"hazards": hazards.log_ratio.margin(), "linear": -models["linear"].margin()}
+    ranked = loans.select("amount", "flag", rows_from({"model": name, "risk": risk} for name, risk in risks.items()))
+    by_hazards = by_logistic = loans
+    for days, name in columns.items():
+        by_hazards = by_hazards.withColumn(name, hazards.event_probability(hazards.hazard_ratio(), days))
+        by_logistic = models[days].predict(by_logistic, name)
+    outlooks = {"hazards": by_hazards, "logistic": by_logistic}
+    rated = union_all(rows.withColumn("model", F.lit(name)) for name, rows in outlooks.items())
+
+    def over_all_days() -> DataFrame:
+        index = concordance(ranked, ["model"], "amount", "flag", "risk")
+        return index.select("model", *aliased({"metric": F.lit("concordance"), "value": "concordance"}))
+
+    def at_horizons() -> DataFrame:
+        scores = horizon_scores(rated, ["model"], "amount", "flag", columns)
+        listed = scores.unpivot(["model", "horizon"], ["auc_roc", "brier_score"], "metric", "value")
+        return listed.select("model", "metric", F.col("horizon").cast("int").alias("horizon_days"), "value")
+
+    parts = run_concurrently(spark, {"at_horizons": at_horizons, "over_all_days": over_all_days})
+    report = materialize(union_all(parts.values(), allow_missing=True)).orderBy("metric", "horizon_days", "model")
+    publish_tables(spark, {"report": report}, output_dir)
+    return report
+
+
+def _fit_default_by(train: TrainingRows, days: int) -> LinearModel:
+    rows = train.rows.withColumn("flag", as_flag(F.col("flag").eqNullSafe(1) & (F.col("amount") <= days)))
+    return fit_logistic(TrainingRows(rows, train.key, train.features), "flag")
+
+
 def _fates(train: DataFrame) -> DataFrame:
     is_fitted, has_defaulted = is_observed("amount"), F.col("flag").eqNullSafe(1)
     return train.agg(

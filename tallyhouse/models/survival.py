@@ -47,14 +47,8 @@ def product_limit_curves(df: DataFrame, by: Sequence[str], time: str, event: str
     ``n_censored``, ``survival`` and Greenwood's ``std_error``, which is null once survival is 0.
     """
     n_at_risk, n_events, n_leaving = F.col("n_at_risk"), F.col("n_events"), F.col("_n_leaving")
-    # Decimals add up exactly, so the curve can't rise by a rounding error between two slices.
-    terms = {
-        "_log_survival": F.log1p(-n_events / n_at_risk).cast("decimal(27,24)"),
-        "_variance": safe_ratio(n_events / n_at_risk, n_at_risk - n_events),
-    }
-    sums = {name: F.coalesce(term, F.lit(0).cast("byte")) for name, term in terms.items()}
     survival = F.when(n_events < n_at_risk, F.exp("_log_survival"))
-    return order_groups(_risk_sets(df, by, time, event), by, [time]).running_totals(sums).rows.select(
+    return _running_products(df, by, time, event).select(
         *by,
         time,
         n_at_risk,
@@ -65,6 +59,14 @@ def product_limit_curves(df: DataFrame, by: Sequence[str], time: str, event: str
     )
 
 
+def event_shares(df: DataFrame, by: Sequence[str], time: str, event: str) -> DataFrame:
+    """For each time of an event, the ``share`` of its group that one such event stands for: its step of the curve."""
+    n_at_risk, n_events = F.col("n_at_risk"), F.col("n_events")
+    n_sharing = F.when(n_events < n_at_risk, n_at_risk - n_events).otherwise(n_at_risk)
+    steps = _running_products(df, by, time, event).where(n_events > 0)
+    return steps.select(*by, time, (F.exp("_log_survival") / n_sharing).alias("share"))
+
+
 def log_rank_tests(df: DataFrame, by: Sequence[str], time: str, event: str) -> DataFrame:
     """Test each group against all others: does it have more or fewer events than its share of the risk sets?
 
@@ -89,6 +91,18 @@ def log_rank_tests(df: DataFrame, by: Sequence[str], time: str, event: str) -> D
     return groups.select(*by, "n_subjects", n_events, "expected_events", z_score.alias("z_score"))
 
 
+def _running_products(df: DataFrame, by: Sequence[str], time: str, event: str) -> DataFrame:
+    """The risk sets with the log of survival and Greenwood's sum. A time that nobody survives adds to neither."""
+    n_at_risk, n_events = F.col("n_at_risk"), F.col("n_events")
+    # Decimals add up exactly, so the curve can't rise by a rounding error between two slices.
+    terms = {
+        "_log_survival": F.log1p(-n_events / n_at_risk).cast("decimal(27,24)"),
+        "_variance": safe_ratio(n_events / n_at_risk, n_at_risk - n_events),
+    }
+    sums = {name: F.coalesce(term, F.lit(0).cast("byte")) for name, term in terms.items()}
+    return order_groups(_risk_sets(df, by, time, event), by, [time]).running_totals(sums).rows
+
+
 def _risk_sets(df: DataFrame, by: Sequence[str], time: str, event: str) -> DataFrame:
     counts = df.where(is_observed(time)).groupBy(*by, time).agg(
         F.count("*").alias("_n_leaving"), F.count_if(F.col(event) == 1).alias("n_events")

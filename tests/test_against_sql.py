@@ -50,11 +50,13 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
 def checks(request, spark):
-    """The checks of all queries on one set of tables, run side by side to save time.
+    """The checks of all selected queries on one set of tables, run side by side to save time.
 
     The awkward tables also take the paths that are meant for huge ones.
     """
     folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = [case["query"] for case in cases if case["checks"] == request.param]
 
     def check(query):
         if query is leaderboard.leaderboard and request.param == "empty_dir":
@@ -66,7 +68,7 @@ def checks(request, spark):
         assert not [step for step in SLOW_STEPS if step in plan_of(result)]
 
     with session_settings(spark, AS_IF_HUGE if request.param == "awkward_dir" else {}), ThreadPoolExecutor(6) as pool:
-        return {query: pool.submit(check, query) for query in STATEMENTS}
+        return {query: pool.submit(check, query) for query in selected}
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

@@ -174,6 +174,7 @@ _OPTIONS = {
     "damage": ("--damage", _damage, "local JSON file with the damage settings of each table"),
     "forest": ("--max-depth", _forest, "depth of the forests' trees"),
     "n_rings": ("--rings", int, "random rings of features per explained row; more give smaller errors"),
+    "n_intervals": ("--intervals", int, "quantile intervals of each feature's curve"),
     "budget": ("--budget", Fraction, "share of the transactions that can be reviewed, such as 0.05"),
     "task": ("--task", _task, "name of the prediction task"),
     "seed": ("--seed", int, "seed of all random draws"),

@@ -1,6 +1,9 @@
-"""Explaining models row by row. A run holds the tables ``contributions`` and ``feature_ranking``."""
+"""Explaining models row by row, and feature by feature.
 
-from collections.abc import Mapping
+A run of the first kind holds the tables ``contributions`` and ``feature_ranking``, and one of the second ``effects``.
+"""
+
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import union_all
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.models.coalitions import DEFAULT_RINGS, FittedModel, sampled_shapley_values, typical_row
+from tallyhouse.models.effects import DEFAULT_INTERVALS, accumulated_local_effects
 from tallyhouse.models.linear import LinearModel, fit_logistic
 from tallyhouse.models.preparation import TrainingRows, fit_scaler
 from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings, fit_forest_classifier
@@ -16,9 +20,12 @@ from tallyhouse.operators.encoding import label_codes
 from tallyhouse.operators.joins import repeat_rows
 from tallyhouse.plans.fraud_rows import FRAUD_CATEGORIES, FRAUD_FEATURES, encode_transactions, fraud_transactions
 from tallyhouse.session import run_concurrently
+from tallyhouse.sources.catalog import TRANSACTION_MEASURES
 from tallyhouse.sources.outputs import publish_tables
 from tallyhouse.sources.scratch import materialize, releases_scratch
 
+_NUMERIC_FEATURES = (*TRANSACTION_MEASURES, "account_age_days")
+
 
 @releases_scratch
 def explain_models(
@@ -65,23 +72,55 @@ def fraud_score_explanations(
     The balanced ``forest`` of the fraud baseline and an unweighted ``logistic`` regression are each
     fitted and explained. A transaction's contributions add up to the difference in probability.
     """
+    train, unlabelled = _fraud_sides(spark, input_dir)
+    medians = partial(typical_row, repeat_rows(train.rows, train.weight), FRAUD_FEATURES)
+    models = run_concurrently(spark, _fraud_fits(train, forest) | {"typical": medians})
+    typical = models.pop("typical")
+    explained = explain_models(models, unlabelled, "transaction_id", typical, output_dir, n_rings, seed)
+    names = {"prediction": "fraud_probability", "base_prediction": "base_probability"}
+    return explained.drop("std_error").withColumnsRenamed(names)
+
+
+@releases_scratch
+def fraud_feature_effects(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = DEFAULT_FOREST,
+    n_intervals: int = DEFAULT_INTERVALS,
+) -> DataFrame:
+    """How the fraud probability rises or falls along each measure and the account's age.
+
+    The curves are the accumulated local effects of the balanced ``forest`` and the unweighted ``logistic``
+    regression, over all unlabelled transactions. They show from which values on a model gets suspicious.
+    """
+    train, unlabelled = _fraud_sides(spark, input_dir)
+    fits, rows = _fraud_fits(train, forest), materialize(unlabelled.select(*FRAUD_FEATURES))
+
+    def trace(name: str) -> DataFrame:
+        curves = accumulated_local_effects(fits[name](), rows, _NUMERIC_FEATURES, n_intervals)
+        return materialize(curves.select(F.lit(name).alias("model"), "*"))
+
+    effects = union_all(run_concurrently(spark, {name: partial(trace, name) for name in fits}).values())
+    publish_tables(spark, {"effects": effects.orderBy("model", "feature", "value_to")}, output_dir)
+    return effects
+
+
+def _fraud_sides(spark: SparkSession, input_dir: str) -> tuple[TrainingRows, DataFrame]:
+    """The labelled and the unlabelled transactions, encoded alike."""
     enriched = materialize(fraud_transactions(spark, input_dir))
     rows = encode_transactions(enriched, label_codes(enriched, FRAUD_CATEGORIES))
     train = TrainingRows(rows.dropna(subset="is_fraud"), "row_no", FRAUD_FEATURES, F.col("copies"))
-    one_by_one = repeat_rows(train.rows, train.weight)
+    return train, rows.where(F.col("is_fraud").isNull())
+
 
+def _fraud_fits(train: TrainingRows, forest: ForestSettings) -> dict[str, Callable[[], FittedModel]]:
     def fit_unscaled_logistic() -> LinearModel:
-        scaler = fit_scaler(one_by_one, FRAUD_FEATURES)
+        scaler = fit_scaler(repeat_rows(train.rows, train.weight), FRAUD_FEATURES)
         scaled = TrainingRows(scaler.apply(train.rows), train.key, FRAUD_FEATURES, train.weight)
         return fit_logistic(scaled, "is_fraud").on_raw_features(scaler)
 
-    steps = {
+    return {
         "forest": lambda: fit_forest_classifier(train.balanced("is_fraud"), "is_fraud", forest),
         "logistic": fit_unscaled_logistic,
-        "typical": partial(typical_row, one_by_one, FRAUD_FEATURES),
     }
-    models = run_concurrently(spark, steps)
-    typical, unlabelled = models.pop("typical"), rows.where(F.col("is_fraud").isNull())
-    explained = explain_models(models, unlabelled, "transaction_id", typical, output_dir, n_rings, seed)
-    names = {"prediction": "fraud_probability", "base_prediction": "base_probability"}
-    return explained.drop("std_error").withColumnsRenamed(names)

@@ -74,7 +74,7 @@ def sampled_shapley_values(
     if n_rings < 1:
         raise ValueError("An estimate needs at least one ring")
     rows = spread_over_cores(df.select(key, *typical), _EXPLAINED_BYTES_PER_TASK)
-    scored = _predictor(model)(_coalitions(_rings(rows, typical, n_rings, seed), typical), "_output")
+    scored = predictor_of(model)(_coalitions(_rings(rows, typical, n_rings, seed), typical), "_output")
 
     output, shares = F.col("_output"), {name: f"_share{n}" for n, name in enumerate(typical)}
     ends = {"prediction": _ALL_FEATURES, "base_prediction": _NO_FEATURE}
@@ -106,7 +106,7 @@ def exact_shapley_values(model: FittedModel, df: DataFrame, key: Names, typical:
     rows = spread_over_cores(df.select(*keys, *typical), _EXPLAINED_BYTES_PER_TASK)
     coalitions = rows.withColumn("_members", F.explode(F.sequence(F.lit(0), F.lit(ends["prediction"]))))
     mixed = {name: F.when(is_member[name], F.col(name)).otherwise(value) for name, value in typical.items()}
-    scored = _predictor(model)(coalitions.withColumns(mixed), "_output")
+    scored = predictor_of(model)(coalitions.withColumns(mixed), "_output")
 
     # By the number of other members: the share of all orders of joining in which just those precede a feature.
     shares = F.lit([1 / (n_features * math.comb(n_features - 1, n_others)) for n_others in range(n_features)])
@@ -157,7 +157,8 @@ def _share(offset: Column, length: Column, size: Column) -> Column:
     return F.when(offset < length, made).when(offset >= length, -added_to) / (2 * size)
 
 
-def _predictor(model: FittedModel) -> Callable[[DataFrame, str], DataFrame]:
+def predictor_of(model: FittedModel) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that adds the model's output to rows under a name, without moving them between tasks."""
     if isinstance(model, Transformer):
         return partial(_transformer_output, model)
     return model.predict_in_place if isinstance(model, TreeModel) else model.predict

@@ -1,7 +1,8 @@
 """Time to default, where a loan that hasn't defaulted counts as censored rather than as defaulting at the end.
 
 A run of the model holds ``predictions``, the ``training_loans`` by fate, the ``weights``, the
-``baseline_hazard`` and ``metrics`` against the answer key. A run of the comparison holds its ``report``.
+``baseline_hazard`` and ``metrics`` against the answer key. A run of the comparison holds its ``report``,
+and one of the features' tests the ``hazard_ratios``.
 """
 
 from functools import partial
@@ -16,7 +17,7 @@ from tallyhouse.metrics.pointwise import rmse
 from tallyhouse.metrics.suites import metric_rows
 from tallyhouse.models.linear import LinearModel, fit_linear, fit_logistic
 from tallyhouse.models.preparation import TrainingRows
-from tallyhouse.models.survival import fit_proportional_hazards, is_observed
+from tallyhouse.models.survival import fit_proportional_hazards, hazard_ratio_tests, is_observed
 from tallyhouse.models.survival_metrics import concordance, horizon_scores
 from tallyhouse.plans.training import task_examples
 from tallyhouse.session import run_concurrently
@@ -57,6 +58,20 @@ def loan_survival_model(spark: SparkSession, input_dir: str, output_dir: str | N
     return predictions
 
 
+@releases_scratch
+def loan_hazard_ratios(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What a standard deviation of each loan feature does to the hazard of default, and whether that lasts.
+
+    The survival model takes each effect to be the same on every day of a loan. A ``drift_z_score`` far
+    from 0 says that it isn't, so that the model misjudges early defaults against late ones. Only the
+    training loans are read. See ``models.survival.hazard_ratio_tests`` for the columns.
+    """
+    examples = task_examples(spark, input_dir, LOAN_DEFAULT).standardized(unless_untrained=True)
+    ratios = hazard_ratio_tests(examples.train, "amount", "flag")
+    publish_tables(spark, {"hazard_ratios": ratios}, output_dir)
+    return ratios
+
+
 @releases_scratch
 def compare_survival_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Benchmark proportional hazards against models that ignore censoring, by metrics that respect it.

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached
+from tallyhouse.frames import cached, small_table
 from tallyhouse.functions.numbers import as_flag, finite, ratio_or_zero, safe_ratio
+from tallyhouse.metrics.uncertainty import SIGNIFICANT_ERRORS
 from tallyhouse.models.linear import LinearModel
 from tallyhouse.models.newton import Derivatives, minimize
 from tallyhouse.models.preparation import TrainingRows
@@ -29,10 +30,17 @@ from tallyhouse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+RATIO_SCHEMA = (
+    "feature STRING, weight DOUBLE, std_error DOUBLE, hazard_ratio DOUBLE, ratio_low DOUBLE, ratio_high DOUBLE, "
+    "drift DOUBLE, drift_z_score DOUBLE"
+)
+
 # Hazards lie within 9% of their band's middle, so each further term of the series gains a digit.
 _BANDS_PER_DOUBLING = 4
 _SERIES_TERMS = 14
 _ROUNDING = 1e-12
+# For standardized features, less information on a drift than this per event is rounding noise.
+_LEAST_INFORMATION = 1e-9
 
 
 def is_observed(time: str) -> Column:
@@ -164,16 +172,66 @@ def fit_proportional_hazards(train: TrainingRows, time: str, event: str, ridge:
     Rows are unweighted, and those without an observed time are left out. Without events, all weights
     are 0 and everyone survives. The rows are sorted once; each Newton step then scans them twice in place.
     """
-    observed = train.rows.where(is_observed(time)).select(
+    observed = _observed(train, time, event)
+    with cached(_timeline(observed, train.features)) as timeline:
+        weights = minimize(partial(_partial_loss, timeline), len(train.features), ridge)
+    log_ratio = LinearModel(dict(zip(train.features, weights.tolist(), strict=True)), 0.0)
+    return HazardModel(log_ratio, _baseline(observed, F.exp(log_ratio.margin())))
+
+
+def hazard_ratio_tests(train: TrainingRows, time: str, event: str, ridge: float = 1.0) -> DataFrame:
+    """How sure each weight of ``fit_proportional_hazards`` is, and whether it holds at all times.
+
+    Returns a row per standardized feature, as ``RATIO_SCHEMA`` lists it. The error and the ratio's 95%
+    interval come from the curvature of the penalized likelihood. ``drift`` estimates by how much the
+    weight changes per unit of log time, and its z-score is the score test of Grambsch and Therneau (1994):
+    far from 0, the hazards aren't proportional. Both are null for a constant feature, and without events
+    at two times.
+
+    The test needs the loss's derivatives with each event weighted by a power of its log time, so it
+    costs three more passes over the rows that the fit has sorted.
+    """
+    observed, n_features, log_time = _observed(train, time, event), len(train.features), F.log("_time")
+    summary = observed.where(F.col("_has_event") == 1).agg(F.count("*"), F.min(log_time), F.avg(log_time))
+    n_events, earliest, mean = (value or 0 for value in summary.first())
+    # A marker with weight 0 would pass for a subject, so log time is counted from before the first event.
+    origin = earliest - 1
+
+    with cached(_timeline(observed, [*train.features, "_time"])) as timeline:
+
+        def weighted(power: int) -> DataFrame:
+            events = {name: F.col(name) * F.pow(log_time - origin, power) for name in ("_n_events", "_has_event")}
+            return timeline.withColumns(events).drop("_time")
+
+        weights = minimize(partial(_partial_loss, timeline.drop("_time")), n_features, ridge)
+        by_power = [_partial_loss(weighted(power), weights) for power in range(3)]
+
+    figures, rows = _errors_and_drifts(by_power, mean - origin, ridge), []
+    for name, weight, (error, score, information) in zip(train.features, weights, figures, strict=True):
+        ratios = np.exp(weight + SIGNIFICANT_ERRORS * error * np.array([0, -1, 1]))
+        is_testable = information > _LEAST_INFORMATION * n_events
+        drift = (score / information, score / math.sqrt(information)) if is_testable else (None, None)
+        rows.append((name, weight, error, *ratios, *drift))
+    return small_table(observed.sparkSession, rows, RATIO_SCHEMA)
+
+
+def _errors_and_drifts(by_power: Sequence[Derivatives], mean_log_time: float, ridge: float) -> np.ndarray:
+    """By feature: its weight's error, and the score and information of a drift once all weights may adapt to it."""
+    (_, gradient, hessian), (_, timed_gradient, timed_hessian), (_, _, twice_timed_hessian) = by_power
+    covariance = np.linalg.inv(hessian + ridge * np.eye(len(hessian)))
+    with_weights = timed_hessian - mean_log_time * hessian
+    alone = twice_timed_hessian - mean_log_time * (timed_hessian + with_weights)
+    information = (alone - with_weights @ covariance @ with_weights).diagonal()
+    return np.column_stack([np.sqrt(covariance.diagonal()), mean_log_time * gradient - timed_gradient, information])
+
+
+def _observed(train: TrainingRows, time: str, event: str) -> DataFrame:
+    return train.rows.where(is_observed(time)).select(
         F.col(time).cast("double").alias("_time"),
         as_flag(F.col(event).eqNullSafe(1)).alias("_has_event"),
         F.xxhash64(train.key).alias("_draw"),
         *train.features,
     )
-    with cached(_timeline(observed, train.features)) as timeline:
-        weights = minimize(partial(_partial_loss, timeline), len(train.features), ridge)
-    log_ratio = LinearModel(dict(zip(train.features, weights.tolist(), strict=True)), 0.0)
-    return HazardModel(log_ratio, _baseline(observed, F.exp(log_ratio.margin())))
 
 
 def _timeline(observed: DataFrame, features: Sequence[str]) -> DataFrame:

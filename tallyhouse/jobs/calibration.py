@@ -12,7 +12,7 @@ from tallyhouse.metrics.pointwise import brier_score
 from tallyhouse.metrics.suites import metric_rows, reliability
 from tallyhouse.models.calibration import fit_calibration, out_of_fold_scores, with_folds
 from tallyhouse.models.preparation import TrainingRows
-from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings, TreeModel, fit_forest_classifier
+from tallyhouse.models.trees import DEFAULT_FOREST, ForestModel, ForestSettings, fit_forest_classifier
 from tallyhouse.plans.fraud_rows import measured_transactions
 from tallyhouse.scoring.lines import answer_key
 from tallyhouse.sources.catalog import TRANSACTION_MEASURES
@@ -39,7 +39,7 @@ def calibrated_fraud_probabilities(
     Unlabelled transactions get the forests' mean. The answer key is read for the metrics only.
     """
 
-    def fit(others: DataFrame) -> TreeModel:
+    def fit(others: DataFrame) -> ForestModel:
         train = TrainingRows(others, "transaction_id", TRANSACTION_MEASURES)
         return fit_forest_classifier(train.balanced("is_fraud"), "is_fraud", forest)
 

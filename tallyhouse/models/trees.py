@@ -1,5 +1,6 @@
 """Random forests and gradient-boosted trees."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -8,25 +9,29 @@ from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached, spread_over_cores
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.functions.numbers import is_finite
+from tallyhouse.models.forests import Forest, grow_forest
 from tallyhouse.models.preparation import ESTIMATOR_COLUMNS, LABEL, NO_TRAINING_ROWS, TrainingRows, class_label
-from tallyhouse.session import partitions_for
+from tallyhouse.session import large_forest_rows, partitions_for
+from tallyhouse.sources.filesystem import open_path
 
 _IS_VALIDATION, _OUTPUT = "_is_validation", "_output"
 # Some thousands of stored rows, which take longer to score than a task takes to load the trees.
 _SCORED_BYTES_PER_TASK = 256 << 10
+# Complete trees double with each level. Deeper ones are left to MLlib, which keeps only the nodes in use.
+_MAX_COMPLETE_DEPTH = 12
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The shape of a forest. Every tree draws from all training rows.
 
-    MLlib grows its trees one level per pass, so depth sets the cost.
+    The trees grow by one level per pass, so depth sets the cost.
     """
 
     trees: int = 100
@@ -98,16 +103,25 @@ class TreeModel:
         return cls(PipelineModel.load(path))
 
 
-def fit_forest_classifier(train: TrainingRows, label: str, settings: ForestSettings = DEFAULT_FOREST) -> TreeModel:
+ForestModel = TreeModel | Forest
+
+
+def load_forest(spark: SparkSession, path: str) -> ForestModel:
+    """A saved forest of either kind."""
+    store, stages = open_path(spark, f"{path}/stages")
+    return TreeModel.load(path) if store.exists(stages) else Forest.load(spark, path)
+
+
+def fit_forest_classifier(train: TrainingRows, label: str, settings: ForestSettings = DEFAULT_FOREST) -> ForestModel:
     """A forest for the probability of label 1. Each split tries the square root of the features."""
     forest = partial(RandomForestClassifier, featureSubsetStrategy="sqrt")
-    return _fit_forest(forest, train, class_label(label), settings)
+    return _fit_forest(forest, train, class_label(label), math.ceil(math.sqrt(len(train.features))), settings)
 
 
-def fit_forest_regressor(train: TrainingRows, target: str, settings: ForestSettings = DEFAULT_FOREST) -> TreeModel:
+def fit_forest_regressor(train: TrainingRows, target: str, settings: ForestSettings = DEFAULT_FOREST) -> ForestModel:
     """A forest for an amount, on the rows where that is finite. Each split tries all features."""
     forest = partial(RandomForestRegressor, featureSubsetStrategy="all")
-    return _fit_forest(forest, train.where(is_finite(target)), F.col(target).alias(LABEL), settings)
+    return _fit_forest(forest, train.where(is_finite(target)), F.col(target).alias(LABEL), len(train.features), settings)
 
 
 def fit_boosted_classifier(
@@ -131,8 +145,12 @@ def fit_boosted_classifier(
 
 
 def _fit_forest(
-    forest: Callable[..., Estimator], train: TrainingRows, target: Column, settings: ForestSettings
-) -> TreeModel:
+    forest: Callable[..., Estimator], train: TrainingRows, target: Column, n_tried: int, settings: ForestSettings
+) -> ForestModel:
+    """MLlib takes each row through each tree on its own, which is affordable only for a small table."""
+    n_rows, depth = train.rows.count(), settings.max_depth
+    if n_rows and n_rows >= large_forest_rows(train.rows.sparkSession) and 1 <= depth <= _MAX_COMPLETE_DEPTH:
+        return grow_forest(train, target, n_rows, settings.trees, depth, n_tried, settings.min_leaf_rows, settings.seed)
     estimator = forest(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
@@ -140,7 +158,7 @@ def _fit_forest(
         seed=settings.seed,
         **ESTIMATOR_COLUMNS,
     )
-    with cached(_placed(train, train.rows.count()).as_vectors(target)) as vectors:
+    with cached(_placed(train, n_rows).as_vectors(target)) as vectors:
         return TreeModel.of(train, estimator.fit(vectors))
 
 

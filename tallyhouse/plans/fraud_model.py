@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.preparation import TrainingRows
-from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings, TreeModel, fit_forest_classifier
+from tallyhouse.models.trees import DEFAULT_FOREST, ForestModel, ForestSettings, fit_forest_classifier, load_forest
 from tallyhouse.operators.encoding import CODEBOOK_SCHEMA, Codebook, label_codes
 from tallyhouse.plans.fraud_rows import FRAUD_CATEGORIES, FRAUD_FEATURES, encode_transactions
 from tallyhouse.sources.filesystem import literal_path
@@ -16,7 +16,7 @@ from tallyhouse.sources.filesystem import literal_path
 class FraudModel:
     """Everything needed to score a transaction the way the training rows were prepared."""
 
-    forest: TreeModel
+    forest: ForestModel
     codebook: Codebook
 
     @classmethod
@@ -30,7 +30,7 @@ class FraudModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
         codes = spark.read.schema(CODEBOOK_SCHEMA).parquet(literal_path(f"{folder}/codes"))
-        return cls(TreeModel.load(f"{folder}/forest"), Codebook(codes))
+        return cls(load_forest(spark, f"{folder}/forest"), Codebook(codes))
 
     def save(self, folder: str) -> None:
         self.forest.save(f"{folder}/forest")

@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 
 HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 50_000
+LARGE_FOREST_ROWS = "spark.tallyhouse.largeForestRows"
+_DEFAULT_LARGE_FOREST_ROWS = 100_000
 _SLICES_PER_PARTITION = 4
 _MIN_ROWS_PER_PARTITION = 10_000
 _MAX_CONCURRENT_STEPS = 10
@@ -64,6 +66,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
 
 
+def large_forest_rows(spark: SparkSession) -> int:
+    """The number of training rows from which a forest is grown by ``models.forests`` rather than by MLlib."""
+    return int(spark.conf.get(LARGE_FOREST_ROWS, str(_DEFAULT_LARGE_FOREST_ROWS)))
+
+
 def run_concurrently(
     spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:

@@ -8,7 +8,8 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
 from typing import ParamSpec
@@ -51,6 +52,17 @@ def materialize(df: DataFrame, replaces: Iterable[DataFrame] = ()) -> DataFrame:
     return spark.read.schema(df.schema).parquet(literal_path(path))
 
 
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, for a table that is needed only while the block runs."""
+    table = materialize(df)
+    try:
+        yield table
+    finally:
+        [name] = _scanned_names(table)
+        _remove(df.sparkSession, name)
+
+
 def releases_scratch(function: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """Make a function remove the tables that it materialized, except those its result still reads."""
 

@@ -26,7 +26,7 @@ from tallyhouse.frames import Names, as_names, rows_from, spread_over_cores
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.functions.numbers import as_flag, total
 from tallyhouse.models.preparation import NO_TRAINING_ROWS
-from tallyhouse.models.trees import TreeModel
+from tallyhouse.models.trees import ForestModel
 from tallyhouse.operators.quantiles import order_statistics
 
 DEFAULT_RINGS = 2
@@ -78,9 +78,11 @@ def sampled_shapley_values(
 
     output, shares = F.col("_output"), {name: f"_share{n}" for n, name in enumerate(typical)}
     ends = {"prediction": _ALL_FEATURES, "base_prediction": _NO_FEATURE}
+    # Spark generates a method per sum. Beside the mixed features, the shares would make one too long to be compiled.
+    parts = [_share(F.col(f"_offset{n}"), F.col("_length"), F.col("_size")) * output for n in range(len(typical))]
     rings = scored.groupBy(key, "_ring").agg(
         *[F.max(F.when(F.col("_arc") == arc, output)).alias(name) for name, arc in ends.items()],
-        *[total(F.col(share) * output).alias(share) for share in shares.values()],
+        *[total(part).alias(share) for part, share in zip(parts, shares.values(), strict=True)],
     )
     estimates = rings.groupBy(key).agg(
         *[F.max(name).alias(name) for name in ends],
@@ -137,16 +139,14 @@ def _rings(rows: DataFrame, typical: Mapping[str, object], n_rings: int, seed: i
 
 
 def _coalitions(rings: DataFrame, typical: Mapping[str, object]) -> DataFrame:
-    """A row of mixed features per arc, with the share of its worth that goes to each feature."""
+    """A row of mixed features per arc, with its length and each feature's offset from its start."""
     size, arc = F.col("_size"), F.col("_arc")
     length = F.when(arc == _NO_FEATURE, 0).when(arc == _ALL_FEATURES, size).otherwise(F.floor(arc / size) + 1)
     offsets = {f"_offset{n}": F.pmod(F.col(f"_place{n}") - arc, size) for n in range(len(typical))}
     arcs = rings.withColumn("_arc", F.explode(F.sequence(F.lit(_NO_FEATURE), size * (size - 1) - 1)))
     mixed = {}
     for n, (name, value) in enumerate(typical.items()):
-        offset = F.col(f"_offset{n}")
-        mixed[name] = F.when(offset < F.col("_length"), F.col(name)).otherwise(value)
-        mixed[f"_share{n}"] = _share(offset, F.col("_length"), size)
+        mixed[name] = F.when(F.col(f"_offset{n}") < F.col("_length"), F.col(name)).otherwise(value)
     return arcs.withColumns({"_length": length, **offsets}).withColumns(mixed)
 
 
@@ -161,7 +161,7 @@ def predictor_of(model: FittedModel) -> Callable[[DataFrame, str], DataFrame]:
     """A function that adds the model's output to rows under a name, without moving them between tasks."""
     if isinstance(model, Transformer):
         return partial(_transformer_output, model)
-    return model.predict_in_place if isinstance(model, TreeModel) else model.predict
+    return model.predict_in_place if isinstance(model, ForestModel) else model.predict
 
 
 def _transformer_output(model: Transformer, df: DataFrame, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sampled Shapley values against the enumeration of all coalitions."""
 
 import math
+import re
 from itertools import product
 
 import numpy as np
@@ -17,7 +18,7 @@ from tallyhouse.plans import features_sql
 from tallyhouse.plans.fraud_model import FraudModel
 from tallyhouse.plans.fraud_rows import FRAUD_FEATURES, fraud_transactions
 from tests import brute_force
-from tests.support import csv_frame, frame_of, only_run, plan_of, run_sql, table_of
+from tests.support import csv_frame, frame_of, only_run, plan_of, run_sql, session_settings, table_of
 
 TYPICAL = {"a": 0.5, "b": -1.0, "c": 0.0, "d": 2.0}
 
@@ -81,6 +82,15 @@ def test_one_ring_is_exact_for_pairwise_interactions_and_needs_no_python(spark,
     assert found.std_error.isna().all() and "Python" not in plan_of(explained) and "Join" not in plan_of(explained)
 
 
+def test_the_arcs_of_ten_features_are_summed_in_methods_short_enough_to_be_compiled(spark):
+    typical = {f"x{n}": 0.0 for n in range(10)}
+    wide = spark.range(5).withColumns({name: F.rand(n) for n, name in enumerate(typical)}).repartition(2)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        explained = sampled_shapley_values(Formula(" + ".join(typical)), wide, "id", typical)
+        code = spark._jvm.PythonSQLUtils.explainString(explained._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_all_coalitions_give_the_exact_values(spark, rows):
     model = Formula("tanh(a * b * c * d) + greatest(a, b, c)")
     explained = exact_shapley_values(model, table_of(spark, rows), "id", TYPICAL)

@@ -8,11 +8,13 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tallyhouse.models import tree_arrays
+from tallyhouse.models.coalitions import sampled_shapley_values
 from tallyhouse.models.preparation import TrainingRows
 from tallyhouse.models.trees import ForestSettings, fit_forest_classifier, fit_forest_regressor, load_forest
 from tallyhouse.session import LARGE_FOREST_ROWS
 from tests import brute_force
-from tests.support import frame_of, rows_of, session_settings, table_of
+from tests.support import frame_of, plan_of, rows_of, session_settings, table_of
+from tests.test_explanations import by_feature, exact_values, worth_under
 
 FEATURES = ["a", "b", "noise"]
 
@@ -81,3 +83,12 @@ def test_a_single_class_is_predicted_for_every_row(spark, as_if_large, points, f
     train = TrainingRows(table_of(spark, points[points.flag == flag]), "id", FEATURES)
     forest = fit_forest_classifier(train, "flag", ForestSettings(3, 2))
     assert set(frame_of(forest.predict(table_of(spark, points), "p")).p) == {flag}
+
+
+def test_coalitions_are_scored_in_batches_where_they_are_made(spark, as_if_large, points):
+    table, typical = table_of(spark, points), dict.fromkeys(FEATURES, 0)
+    forest = fit_forest_classifier(TrainingRows(table, "id", FEATURES), "flag", ForestSettings(5, 2))
+    explained = sampled_shapley_values(forest, table, "id", typical)
+    assert plan_of(explained).count("ArrowEvalPython") == 1 and plan_of(explained).count("RoundRobin") <= 1
+    found = by_feature(frame_of(explained), "id", "contribution", typical)
+    assert found == pytest.approx(exact_values(worth_under(spark, forest), points, typical), abs=1e-12)

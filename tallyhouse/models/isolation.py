@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import Names, as_names, spread_over_cores
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.numbers import as_flag
-from tallyhouse.operators.joins import lookup, repeat_rows
+from tallyhouse.models.tree_arrays import descend, keep_freed_memory
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.random_order import leading_rows, random_positions
 from tallyhouse.operators.sweeps import ship_with_tasks
 from tallyhouse.sources.filesystem import literal_path
@@ -25,6 +26,7 @@ from tallyhouse.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 _TREE_SCHEMA = "tree long, n_rows long, splits array<long>, thresholds array<double>, path_lengths array<double>"
+_NODE_ARRAYS = ("splits", "thresholds", "path_lengths")
 _SCORED_BYTES_PER_TASK = 64 << 10
 # Path lengths are summed as whole multiples of this, so that equal rows get equal scores in any order.
 _LENGTH_UNIT = 2.0**-40
@@ -59,17 +61,6 @@ class IsolationForest:
 
         A row whose paths are as long as is usual for the sample size scores one half.
         """
-        return self._walk(df, key).drop("_copies")
-
-    def predict(self, df: DataFrame, name: str) -> DataFrame:
-        """Add each row's anomaly score, so that the forest can be explained like any other model.
-
-        This groups by all columns, so ``score`` is the cheaper for wide rows.
-        """
-        walked = self._walk(df.select(F.struct("*").alias("_row"), *self.features), "_row")
-        return repeat_rows(walked, F.col("_copies")).select("_row.*", F.col("anomaly_score").alias(name))
-
-    def _walk(self, df: DataFrame, key: Names) -> DataFrame:
         n_trees, n_rows = self.trees.agg(F.count("*"), F.coalesce(F.max("n_rows"), F.lit(1))).first()
         values = F.array(*[F.col(name).cast("double") for name in self.features]).alias("_values")
         rows = spread_over_cores(df.select(*as_names(key), values), _SCORED_BYTES_PER_TASK)
@@ -80,9 +71,30 @@ class IsolationForest:
             visits = visits.withColumn("_node", node * 2 + as_flag(is_above))
 
         units = (F.get("path_lengths", node - 2 ** _depth(n_rows)) / _LENGTH_UNIT).cast("long")
-        mean, copies = F.avg(units) * _LENGTH_UNIT, F.count_if(F.col("tree") == 0).alias("_copies")
-        score = F.pow(0.5, mean / usual_path_length(n_rows)) if n_rows > 1 else F.lit(0.5)
-        return visits.groupBy(*as_names(key)).agg(mean.alias("mean_path_length"), score.alias("anomaly_score"), copies)
+        mean = F.avg(units) * _LENGTH_UNIT
+        score = _anomaly_score(mean, n_rows)
+        return visits.groupBy(*as_names(key)).agg(mean.alias("mean_path_length"), score.alias("anomaly_score"))
+
+    def predict(self, df: DataFrame, name: str) -> DataFrame:
+        """Add each row's anomaly score, so that the forest can be explained like any other model.
+
+        The scores are those of ``score``. Whole batches walk the trees, so rows need no key and aren't grouped.
+        """
+        trees = self.trees.toArrow()
+        if not trees.num_rows:
+            return df.limit(0).select("*", F.lit(None).cast("double").alias(name))
+        splits, thresholds, lengths = (np.stack(trees[part].to_numpy()) for part in _NODE_ARRAYS)
+        n_rows = max(trees["n_rows"].to_pylist())
+        units = (lengths / _LENGTH_UNIT).astype(np.int64)
+
+        def mean_units(*columns: pa.Array) -> pa.Array:
+            points = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+            return _mean_units(points, splits, thresholds, units, _depth(n_rows))
+
+        # In Spark NaN is above every threshold. In the arrays it stands for null.
+        inputs = [F.nanvl(F.col(feature).cast("double"), F.lit(np.inf)) for feature in self.features]
+        mean = F.arrow_udf(mean_units, "double")(*inputs) * _LENGTH_UNIT
+        return df.select("*", _anomaly_score(mean, n_rows).alias(name))
 
     def save(self, path: str) -> None:
         self.trees.withColumn("features", F.lit(list(self.features))).write.parquet(path)
@@ -124,6 +136,27 @@ def usual_path_length(n_rows: int) -> float:
     return 2.0 * sum(1 / n for n in range(2, n_rows + 1))
 
 
+def _anomaly_score(mean_path_length: Column, n_rows: int) -> Column:
+    return F.pow(0.5, mean_path_length / usual_path_length(n_rows)) if n_rows > 1 else F.lit(0.5)
+
+
+def _mean_units(
+    points: np.ndarray, splits: np.ndarray, thresholds: np.ndarray, units: np.ndarray, depth: int
+) -> pa.Array:
+    """Each row's mean over the trees that ask for none of its missing features; null if all do."""
+    keep_freed_memory()
+    starts, is_missing = np.arange(len(points)) * points.shape[1], np.isnan(points)
+    checked_steps = range(1, depth + 1) if is_missing.any() else ()
+    total, n_trees = np.zeros((2, len(points)), np.int64)
+    for tree, lengths in enumerate(units):
+        node, counts = descend(points, starts, splits[tree], thresholds[tree], depth), True
+        for step in checked_steps:
+            counts &= ~is_missing.take(starts + splits[tree][node >> step])
+        total += counts * lengths.take(node - 2**depth)
+        n_trees += counts
+    return pa.array(total / np.maximum(n_trees, 1), mask=n_trees == 0)
+
+
 def _depth(n_rows: int) -> int:
     """Only paths shorter than the usual matter, so trees stop where a balanced one would."""
     return (n_rows - 1).bit_length()

@@ -7,7 +7,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tallyhouse.models import tree_arrays
+from tallyhouse.models import forests, tree_arrays
 from tallyhouse.models.coalitions import sampled_shapley_values
 from tallyhouse.models.preparation import TrainingRows
 from tallyhouse.models.trees import ForestSettings, fit_forest_classifier, fit_forest_regressor, load_forest
@@ -92,3 +92,17 @@ def test_coalitions_are_scored_in_batches_where_they_are_made(spark, as_if_large
     assert plan_of(explained).count("ArrowEvalPython") == 1 and plan_of(explained).count("RoundRobin") <= 1
     found = by_feature(frame_of(explained), "id", "contribution", typical)
     assert found == pytest.approx(exact_values(worth_under(spark, forest), points, typical), abs=1e-12)
+
+
+def test_more_partitions_send_no_more_histograms(spark, as_if_large, points, monkeypatch):
+    sent, choose = [], forests._chosen_splits
+
+    def counting(histograms, *others):
+        sent.append(histograms.count())
+        return choose(histograms, *others)
+
+    monkeypatch.setattr(forests, "_chosen_splits", counting)
+    train = TrainingRows(table_of(spark, points).repartition(12), "id", FEATURES)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        fit_forest_regressor(train, "amount", ForestSettings(trees=7, max_depth=1))
+    assert sent == [2 * 7]

@@ -106,4 +106,4 @@ def _observed_loans(spark: SparkSession, folder: str) -> DataFrame:
     known = of_tasks(read_table(spark, folder, "outcomes"), [LOAN_DEFAULT]).where(F.col("split") == TRAIN)
     days = known.select(F.col("entity_id").alias("loan_id"), F.col("amount").alias("day"), "flag")
     loans = normalize_strings(read_entities(spark, folder, "loans", "loan_type"), ["loan_type"]).fillna(UNKNOWN)
-    return loans.join(days, "loan_id").drop("loan_id")
+    return loans.join(days.where(finite("day") > 0), "loan_id").drop("loan_id")

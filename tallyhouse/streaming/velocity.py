@@ -33,11 +33,10 @@ def start_customer_velocity(transactions: DataFrame, work_dir: str, interval: st
     customers = KeyedTable(spark, f"{work_dir}/customers", _CUSTOMERS_SCHEMA, ["customer_id"])
 
     def update(fresh: DataFrame, batch_id: int) -> None:
-        arrived = fresh.dropna(subset="time").groupBy("customer_id", "time").agg(F.count("*").alias("n"))
-        with cached(arrived):
-            known = moments.read(as_of_batch=batch_id - 1, keys_of=arrived).drop("last_time")
-            with cached(arrived.unionByName(known)) as merged:
-                moments.upsert(_lump_old_moments(merged), batch_id)
+        arrived = fresh.dropna(subset="time").select("customer_id", "time", F.lit(1).cast("long").alias("n"))
+        known = moments.read(as_of_batch=batch_id - 1, keys_of=arrived).drop("last_time")
+        with cached(known):
+            moments.upsert(_lump_old_moments(arrived.unionByName(known)), batch_id)
         customers.upsert(_summarize(moments.changes(batch_id)), batch_id)
 
     stream = transactions.select("row_no", "transaction_id", "customer_id", F.col("transaction_datetime").alias("time"))

@@ -151,6 +151,25 @@ def test_velocity_state_does_not_grow_with_history(spark, tmp_path):
     assert spark.read.parquet(*map(str, tmp_path.glob("work/moments/*/*"))).count() == 4
 
 
+def test_velocity_counts_equal_times_without_a_shuffle_of_their_own(spark, tmp_path, monkeypatch):
+    (tmp_path / "landing").mkdir()
+    rows = [
+        {"row_no": n, "transaction_id": f"T{n}", "customer_id": "C", "transaction_datetime": FIRST_MOMENT}
+        for n in range(3)
+    ]
+    write_rows(tmp_path / "landing/a.parquet", "card_transactions", rows)
+    plans, upsert = [], KeyedTable.upsert
+
+    def recording(table, changed, batch_id):
+        plans.append(plan_of(changed))
+        upsert(table, changed, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert", recording)
+    stream = read_table_stream(spark, f"{tmp_path}/landing", "card_transactions")
+    assert rows_of(start_customer_velocity(stream, f"{tmp_path}/work").result()) == [("C", 3, FIRST_MOMENT, 0.0, 0)]
+    assert plans and not re.search(r"hashpartitioning\(customer_id#\d+, time#", plans[0])
+
+
 def test_batches_out_of_order_leave_one_row_and_one_count_per_id(spark, awkward_dir, tmp_path):
     (tmp_path / "landing").mkdir()
     for second, numbers in enumerate([(20, 21), (10, 21), (30, 31)], start=1):

@@ -6,15 +6,20 @@ variance is also the best by Gini impurity, so classifiers and regressors are gr
 
 The rows are binned and stored once. In each pass a task streams one slice of them past some of the trees.
 The slices' histograms meet by tree, and only the chosen splits reach the driver.
+
+On a long table of few features, only the smaller side of each split is tallied. The other side's histograms are
+what is left of their parent's, which are stored from one level to the next.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import spread_over_cores, union_all
@@ -27,10 +32,14 @@ from tallyhouse.models.tree_arrays import (
     bin_edges,
     binned_batch,
     blocks_of,
-    descend,
+    by_node,
     feature_matrix,
     keep_freed_memory,
+    sum_of_trees,
+    tally_children,
     tally_level,
+    top_tests,
+    with_siblings,
 )
 from tallyhouse.sources.filesystem import literal_path
 from tallyhouse.sources.scratch import materialized
@@ -44,6 +53,8 @@ _ROWS_PER_FILE = 250_000
 # Every slice sends a whole set of histograms, so idle cores get other trees rather than thinner slices.
 _MIN_ROWS_PER_SLICE = 1_000_000
 _HISTOGRAM_BYTES_PER_TASK = 64 << 20
+# Subtraction needs histograms of all features, tried or not, and a stored table per level.
+_MIN_SUBTRACTED_ROWS, _MAX_SUBTRACTED_FEATURES = 5_000_000, 12
 _SCORED_BYTES_PER_TASK = 256 << 10
 
 
@@ -74,15 +85,11 @@ class Forest:
     def predict_in_place(self, df: DataFrame, name: str) -> DataFrame:
         """As ``predict``, for rows that are already spread over the cores."""
         splits, thresholds, values = self.splits, self.thresholds, self.values
-        depth = splits.shape[1].bit_length() - 1
+        tests = top_tests(splits, thresholds)
 
         def mean_of_trees(*columns: pa.Array) -> pa.Array:
             keep_freed_memory()
-            points = feature_matrix(columns)
-            starts, total = np.arange(len(points)) * len(columns), np.zeros(len(points))
-            for tree, outputs in enumerate(values):
-                total += outputs.take(descend(points, starts, splits[tree], thresholds[tree], depth))
-            return pa.array(total / len(values))
+            return pa.array(sum_of_trees(feature_matrix(columns), splits, thresholds, values, tests) / len(values))
 
         inputs = [F.col(feature).cast("double") for feature in self.features]
         # Declared nondeterministic only so that a later filter on the output doesn't walk the trees again.
@@ -121,20 +128,28 @@ def grow_forest(
         *inputs,
     )
     edges = _edges(rows, n_rows)
-    with materialized(_binned(rows, edges, n_slices * math.ceil(n_rows / n_slices / _ROWS_PER_FILE))) as stored:
-        binned = stored.coalesce(n_slices)
+    is_subtracted = n_rows >= _MIN_SUBTRACTED_ROWS and len(features) <= _MAX_SUBTRACTED_FEATURES
+    with ExitStack() as stored:
+        n_files = n_slices * math.ceil(n_rows / n_slices / _ROWS_PER_FILE)
+        binned, parents = stored.enter_context(materialized(_binned(rows, edges, n_files))).coalesce(n_slices), []
         for level in range(depth):
             width = 1 << level
             order = random.random((n_trees, width, len(features))).argsort(axis=2)
             tried = np.sort(order[:, :, :n_tried], axis=2).astype(np.min_scalar_type(len(features)))
-            n_bytes = tried.size * N_BINS * len(TALLIES) * 8
-            n_groups = math.ceil(n_cores / n_slices)
-            n_groups = min(n_groups * math.ceil(n_bytes / n_groups / _HISTOGRAM_BYTES_PER_TASK), n_trees)
-            histograms = union_all(
-                _histograms(binned, level, own, salts[own], splits[own, :width], cuts[own, :width], tried[own])
-                for own in np.array_split(np.arange(n_trees), n_groups)
-            )
-            tree, node, feature, cut, n_low, n_high, low, high = _chosen_splits(histograms, tried, min_leaf)
+            grown = salts, splits[:, :width], cuts[:, :width]
+            if is_subtracted:
+                is_tallied, is_last = _smaller_siblings(sizes[:, : 2 * width]), level == depth - 1
+                tally, n_histograms = partial(tally_children, n_features=len(features)), len(features) * width / 2
+                histograms = _by_groups_of_trees(binned, n_slices, n_histograms, tally, *grown, is_tallied)
+                histograms = union_all([histograms.withColumn("node", F.lit(0)), *parents])
+                chosen = _subtracted_splits(histograms, is_tallied[:, width:], tried, min_leaf, is_last)
+                if not is_last:
+                    chosen = stored.enter_context(materialized(chosen))
+                    parents = [chosen.select("tree", "sums", "node")]
+            else:
+                histograms = _by_groups_of_trees(binned, n_slices, n_tried * width, tally_level, *grown, tried)
+                chosen = _chosen_splits(histograms, tried, min_leaf)
+            tree, node, feature, cut, n_low, n_high, low, high = map(np.array, chosen.drop("sums").toArrow().columns)
             is_open = (node == 1) | (cuts[tree, node // 2] < N_BINS - 1)
             values[:, 2 * width : 4 * width] = values[:, width : 2 * width].repeat(2, axis=1)
             tree, node = tree[is_open], node[is_open]
@@ -161,41 +176,81 @@ def _binned(rows: DataFrame, edges: np.ndarray, n_files: int) -> DataFrame:
     return rows.mapInArrow(bin_rows, _BINNED_SCHEMA).repartition(n_files)
 
 
+def _smaller_siblings(sizes: np.ndarray) -> np.ndarray:
+    """By tree and node, whether it is the root or has fewer draws than its sibling. Ties go to the high side."""
+    is_high = sizes[:, 1::2] <= sizes[:, ::2]
+    is_high[:, 0] = True
+    return np.stack([~is_high, is_high], axis=2).reshape(sizes.shape)
+
+
+def _by_groups_of_trees(
+    binned: DataFrame, n_slices: int, histograms_per_tree: float, tally: Callable[..., np.ndarray], *by_tree: np.ndarray
+) -> DataFrame:
+    """A row per slice and tree, from as many groups of trees as fill the cores and fit a task's memory."""
+    n_trees = len(by_tree[0])
+    n_bytes = n_trees * histograms_per_tree * N_BINS * len(TALLIES) * 8
+    n_groups = math.ceil(binned.sparkSession.sparkContext.defaultParallelism / n_slices)
+    n_groups = min(n_groups * math.ceil(n_bytes / n_groups / _HISTOGRAM_BYTES_PER_TASK), n_trees)
+    return union_all(
+        _histograms(binned, own, tally, [array[own] for array in by_tree])
+        for own in np.array_split(np.arange(n_trees), n_groups)
+    )
+
+
 def _histograms(
-    binned: DataFrame,
-    level: int,
-    trees: Sequence[int],
-    salts: np.ndarray,
-    splits: np.ndarray,
-    cuts: np.ndarray,
-    tried: np.ndarray,
+    binned: DataFrame, trees: Sequence[int], tally: Callable[..., np.ndarray], arrays: Sequence[np.ndarray]
 ) -> DataFrame:
-    """A row per slice and tree, with the histograms of all the tree's nodes on one level."""
+    """A row per slice and tree, with the histograms that ``tally`` makes of the tree's nodes on one level."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep_freed_memory()
-        _, width, n_tried = tried.shape
-        sums = np.zeros((len(trees), n_tried, len(TALLIES) * width * N_BINS))
-        for block in blocks_of(batches):
-            for n, own in enumerate(sums):
-                tally_level(own, block, salts[n], splits[n], cuts[n], level, tried[n])
-        for tree, own in zip(trees, sums, strict=True):
+        for tree, own in zip(trees, tally(blocks_of(batches), *arrays), strict=True):
             yield pa.record_batch({"tree": [tree], "sums": [own.tobytes()]})
 
-    return binned.mapInArrow(tally, "tree long, sums binary")
+    return binned.mapInArrow(tally_slice, "tree long, sums binary")
 
 
-def _chosen_splits(histograms: DataFrame, tried: np.ndarray, min_leaf: int) -> list[np.ndarray]:
-    """The columns of ``_SPLITS_SCHEMA``, for each node of the level that any row has reached."""
+def _chosen_splits(histograms: DataFrame, tried: np.ndarray, min_leaf: int) -> DataFrame:
+    """A row of ``_SPLITS_SCHEMA`` for each node of the level that any row has reached."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = 0
         for batch in batches:
             tree = batch["tree"][0].as_py()
             sums = sum((np.frombuffer(part.as_buffer()) for part in batch["sums"]), sums)
-        found = best_splits(sums, tried[tree], min_leaf)
+        found = best_splits(by_node(sums, tried.shape[1]), tried[tree], min_leaf)
         yield pa.record_batch({"tree": np.full(len(found["node"]), tree), **found})
 
-    n_tasks = min(histograms.sparkSession.sparkContext.defaultParallelism, len(tried))
-    by_tree = histograms.repartition(n_tasks, "tree").groupBy("tree")
-    return [column.to_numpy() for column in by_tree.applyInArrow(choose, _SPLITS_SCHEMA).toArrow().columns]
+    return _per_tree(histograms, len(tried)).applyInArrow(choose, _SPLITS_SCHEMA)
+
+
+def _subtracted_splits(
+    histograms: DataFrame, is_tallied: np.ndarray, tried: np.ndarray, min_leaf: int, is_last: bool
+) -> DataFrame:
+    """As ``_chosen_splits``, from the histograms of each parent ``node`` and, as node 0, of the tallied children.
+
+    Unless the level ``is_last``, each node gets its own histograms as ``sums``.
+    """
+    width = tried.shape[1]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            tree = batch["tree"][0].as_py()
+            for node, part in zip(batch["node"].to_pylist(), batch["sums"], strict=True):
+                sums[node] = sums.get(node, 0) + np.frombuffer(part.as_buffer())
+        tallied = by_node(sums.pop(0), max(width // 2, 1))
+        parents = np.zeros(tallied.shape)
+        for node, own in sums.items():
+            parents[:, node - width // 2] = own.reshape(len(TALLIES), -1, N_BINS)
+        level = with_siblings(tallied, parents, is_tallied[tree])
+        found = best_splits(level[:, np.arange(width)[:, None], tried[tree]], tried[tree], min_leaf)
+        kept = pa.array([None if is_last else level[:, node - width].tobytes() for node in found["node"]], pa.binary())
+        yield pa.record_batch({"tree": np.full(len(kept), tree), **found, "sums": kept})
+
+    return _per_tree(histograms, len(tried)).applyInArrow(choose, f"{_SPLITS_SCHEMA}, sums binary")
+
+
+def _per_tree(histograms: DataFrame, n_trees: int) -> GroupedData:
+    n_tasks = min(histograms.sparkSession.sparkContext.defaultParallelism, n_trees)
+    return histograms.repartition(n_tasks, "tree").groupBy("tree")

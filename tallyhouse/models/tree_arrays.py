@@ -1,7 +1,7 @@
 """What a task does with its batch of rows while a forest of ``models.forests`` is grown or applied."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ PACKED = {"tickets": np.uint64, "weights": np.float64, "weighted_targets": np.fl
 # Enough rows to be worth bringing a tree's histograms into the processor's cache.
 _BLOCK_ROWS = 40_000
 _REUSED_BYTES = 30 << 20
+# So many levels are cheaper to take with a bit for every row and node than with a step for every row.
+_TOP_LEVELS = 7
 _DRAW_BITS = 16
 # Means closer than this share of their size differ only by rounding.
 _ROUNDING = 1e-12
@@ -45,10 +47,15 @@ def bin_edges(values: np.ndarray) -> np.ndarray:
 
 def binned_batch(batch: pa.RecordBatch, edges: np.ndarray) -> pa.RecordBatch:
     """A whole batch as one row of packed arrays, with a byte for each feature. The features are the last columns."""
-    columns = feature_matrix(batch.columns[-len(edges) :]).T.copy()
     tickets, weights, targets = (batch[name].to_numpy() for name in ("ticket", "weight", "target"))
-    bins = (columns[:, None] > edges[:, :, None]).sum(axis=1, dtype=np.uint8).T
-    return pa.record_batch([[part.tobytes()] for part in (tickets, weights, weights * targets, bins)], list(PACKED))
+    parts = tickets, weights, weights * targets, bins_of(batch, edges)
+    return pa.record_batch([[part.tobytes()] for part in parts], list(PACKED))
+
+
+def bins_of(batch: pa.RecordBatch, edges: np.ndarray) -> np.ndarray:
+    """The bins of a batch's last columns, by row and feature."""
+    columns = feature_matrix(batch.columns[-len(edges) :]).T.copy()
+    return (columns[:, None] > edges[:, :, None]).sum(axis=1, dtype=np.uint8).T
 
 
 def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -65,11 +72,8 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, .
 
 
 def _block(parts: list[list[np.ndarray]]) -> tuple[np.ndarray, ...]:
-    """Targets of 0 add nothing, so their rows come last and the array of targets ends before them."""
     tickets, weights, targets, bins = map(np.concatenate, zip(*parts, strict=True))
-    order = np.argsort(targets == 0, kind="stable")
-    bins = bins.reshape(len(tickets), -1).take(order, axis=0)
-    return tickets[order], weights[order], targets[targets != 0], bins.ravel()
+    return tickets, weights, targets, bins.reshape(len(tickets), -1)
 
 
 def keep_freed_memory() -> None:
@@ -77,12 +81,63 @@ def keep_freed_memory() -> None:
     np.empty(_REUSED_BYTES, np.uint8)
 
 
+def top_tests(splits: np.ndarray, limits: np.ndarray) -> tuple[list[tuple], np.ndarray]:
+    """The distinct pairs of feature and limit in the top levels of some trees, and which each node there tests."""
+    top = np.s_[:, 1 : 1 << _TOP_LEVELS]
+    tests, numbers = np.unique(np.rec.fromarrays([splits[top].ravel(), limits[top].ravel()]), return_inverse=True)
+    return tests.tolist(), numbers.reshape(splits[top].shape)
+
+
+def top_nodes(points: np.ndarray, tests: Sequence[tuple], numbers: np.ndarray) -> Iterator[np.ndarray]:
+    """Tree by tree, the node that each row reaches under the levels of ``top_tests``.
+
+    Each test is made once for all trees. A node holds a bit for each row, so a few bit operations split a level.
+    """
+    columns, n_rows = points.T.copy(), len(points)
+    is_above = np.empty((len(tests), (n_rows + 7) // 8), np.uint8)
+    for bits, (feature, limit) in zip(is_above, tests, strict=True):
+        bits[:] = np.packbits(columns[feature] > limit)
+    n_together = max(_BLOCK_ROWS // max(n_rows, 1), 1)
+    for first in range(0, len(numbers), n_together):
+        trees = numbers[first : first + n_together]
+        nodes = np.ones((len(trees), n_rows), np.uint8)
+        reached = np.full((len(trees), 1, is_above.shape[1]), 0xFF, np.uint8)
+        for level in range(numbers.shape[1].bit_length()):
+            width = 1 << level
+            high = is_above.take(trees[:, width - 1 : 2 * width - 1], axis=0)
+            high &= reached
+            nodes += nodes
+            nodes += np.unpackbits(np.bitwise_or.reduce(high, axis=1), axis=1, count=n_rows)
+            if 2 * width < numbers.shape[1]:
+                parents, reached = reached, np.empty((len(trees), 2 * width, is_above.shape[1]), np.uint8)
+                np.bitwise_xor(parents, high, out=reached[:, ::2])
+                reached[:, 1::2] = high
+        yield from nodes
+
+
 def descend(cells: np.ndarray, starts: np.ndarray, splits: np.ndarray, limits: np.ndarray, steps: int) -> np.ndarray:
     """The node of one tree that each row reaches in so many steps. A row's features follow its start in ``cells``."""
     if not steps:
         return np.ones(len(starts), np.intp)
-    node = 2 + (_take(cells, starts + splits[1]) > limits[1])
-    for _ in range(steps - 1):
+    return _step_down(2 + (_take(cells, starts + splits[1]) > limits[1]), cells, starts, splits, limits, steps - 1)
+
+
+def sum_of_trees(
+    points: np.ndarray, splits: np.ndarray, limits: np.ndarray, values: np.ndarray, tests: tuple
+) -> np.ndarray:
+    """For each row, the sum of the ``values`` of its leaves. ``tests`` are the trees' ``top_tests``."""
+    starts, total = np.arange(len(points)) * points.shape[1], np.zeros(len(points))
+    steps = splits.shape[1].bit_length() - 1 - _TOP_LEVELS
+    for tree, top in enumerate(top_nodes(points, *tests)):
+        total += _take(values[tree], _step_down(top, points, starts, splits[tree], limits[tree], steps))
+    return total
+
+
+def _step_down(
+    node: np.ndarray, cells: np.ndarray, starts: np.ndarray, splits: np.ndarray, limits: np.ndarray, steps: int
+) -> np.ndarray:
+    node = node.astype(np.intp, copy=False)
+    for _ in range(steps):
         place = _take(splits, node)
         place += starts
         is_above = _take(cells, place) > _take(limits, node)
@@ -92,30 +147,79 @@ def descend(cells: np.ndarray, starts: np.ndarray, splits: np.ndarray, limits: n
 
 
 def tally_level(
-    sums: np.ndarray,
-    block: tuple[np.ndarray, ...],
-    salt: np.uint64,
+    blocks: Iterable[tuple[np.ndarray, ...]], salts: np.ndarray, splits: np.ndarray, cuts: np.ndarray, tried: np.ndarray
+) -> np.ndarray:
+    """By tree, the histograms of every node on the level under ``splits``, over the features that it tries."""
+    _, width, n_tried = tried.shape
+    steps, tried = width.bit_length() - 1 - _TOP_LEVELS, tried.swapaxes(1, 2).astype(np.intp, order="C")
+
+    def pick(tree: int, top: np.ndarray, tickets: np.ndarray, bins: np.ndarray) -> tuple:
+        drawn, draws = _bootstrap(tickets, salts[tree])
+        starts = drawn * bins.shape[1]
+        node = _step_down(_take(top, drawn), bins, starts, splits[tree], cuts[tree], steps) - width
+        return drawn, draws, node, (_take(bins, _take(features, node) + starts) for features in tried[tree])
+
+    return _tally(blocks, top_tests(splits, cuts), pick, (len(salts), n_tried, width))
+
+
+def tally_children(
+    blocks: Iterable[tuple[np.ndarray, ...]],
+    salts: np.ndarray,
     splits: np.ndarray,
     cuts: np.ndarray,
-    level: int,
-    tried: np.ndarray,
-) -> None:
-    """Add one tree's draws from a block to ``sums``, which have a row for each tried feature."""
-    tickets, weights, targets, cells = block
-    draws = _take(_DRAWS, (tickets * salt >> np.uint64(64 - _DRAW_BITS)).view(np.int64))
-    drawn = np.flatnonzero(draws > 0)
-    draws, starts = _take(draws, drawn).astype(float), drawn * (len(cells) // len(tickets))
-    n_targets, sizes = drawn.searchsorted(len(targets)), np.empty(len(drawn), complex)
-    sizes.real, sizes.imag = draws, draws * _take(weights, drawn)
-    amounts = draws[:n_targets] * _take(targets, drawn[:n_targets])
-    node = descend(cells, starts, splits, cuts, level) - (1 << level)
-    first_bin = node * N_BINS
-    for features, size_sums, target_sums in zip(tried.T.astype(np.intp, order="C"), *_tallies(sums), strict=True):
-        place = _take(features, node)
-        place += starts
-        np.add(first_bin, _take(cells, place), out=place)
-        np.add.at(size_sums, place, sizes)
-        np.add.at(target_sums, place[:n_targets], amounts)
+    is_tallied: np.ndarray,
+    n_features: int,
+) -> np.ndarray:
+    """As ``tally_level``, but over all features, for the root or for the one of two siblings that ``is_tallied``."""
+    width = splits.shape[1]
+    steps = width.bit_length() - 1 - _TOP_LEVELS
+
+    def pick(tree: int, node: np.ndarray, tickets: np.ndarray, bins: np.ndarray) -> tuple:
+        if steps > 0:
+            node = _step_down(node, bins, np.arange(0, bins.size, n_features), splits[tree], cuts[tree], steps)
+        wanted = np.flatnonzero(_take(is_tallied[tree], node))
+        drawn, draws = _bootstrap(_take(tickets, wanted), salts[tree])
+        drawn = _take(wanted, drawn)
+        return drawn, draws, ((_take(node, drawn) - width) >> 1).astype(np.intp), bins.take(drawn, axis=0).T
+
+    return _tally(blocks, top_tests(splits, cuts), pick, (len(salts), n_features, max(width // 2, 1)))
+
+
+def _tally(blocks: Iterable[tuple], tests: tuple, pick: Callable[..., tuple], shape: tuple[int, ...]) -> np.ndarray:
+    """Histograms by tree, feature and node. ``pick`` gives a tree's rows in a block, their draws, nodes and bins.
+
+    Most rows of a classifier have target 0 and one usual weight. They come last in a block and are only counted.
+    """
+    n_trees, n_features, width = shape
+    sums = np.zeros((n_trees, n_features, len(TALLIES) * width * N_BINS))
+    counts, usual = np.zeros((n_trees, n_features, width * N_BINS)), 0.0
+    for tickets, weights, targets, bins in blocks:
+        usual = usual or np.median(weights)
+        is_plain = (targets == 0) & (weights == usual) & (weights != 0)
+        order, n_weighed = np.argsort(is_plain, kind="stable"), np.count_nonzero(~is_plain)
+        tickets, weights, targets, bins = (part.take(order, axis=0) for part in (tickets, weights, targets, bins))
+        for tree, top in enumerate(top_nodes(bins, *tests)):
+            drawn, draws, node, columns = pick(tree, top, tickets, bins)
+            n, first_bin = drawn.searchsorted(n_weighed), node * N_BINS
+            sizes, amounts = draws[:n].astype(complex), draws[:n] * _take(targets, drawn[:n])
+            sizes.imag = draws[:n] * _take(weights, drawn[:n])
+            for column, plain, size_sums, target_sums in zip(columns, counts[tree], *_tallies(sums[tree]), strict=True):
+                place = first_bin + column
+                np.add.at(plain, place[n:], draws[n:])
+                np.add.at(size_sums, place[:n], sizes)
+                np.add.at(target_sums, place[:n], amounts)
+    for own, plain in zip(sums, counts, strict=True):
+        size_sums, _ = _tallies(own)
+        size_sums += plain * complex(1, usual)
+    return sums
+
+
+def _bootstrap(tickets: np.ndarray, salt: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the rows that a tree draws, and how often it draws each."""
+    numbers = tickets * salt
+    numbers >>= np.uint64(64 - _DRAW_BITS)
+    drawn = np.flatnonzero(numbers >= np.uint64(_DRAWS.searchsorted(np.uint8(1))))
+    return drawn, _take(_DRAWS, _take(numbers.view(np.int64), drawn)).astype(float)
 
 
 def _tallies(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,14 +228,26 @@ def _tallies(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums[:, : 2 * n_cells].view(complex), sums[:, 2 * n_cells :]
 
 
-def best_splits(sums: np.ndarray, tried: np.ndarray, min_leaf: int) -> dict[str, np.ndarray]:
+def by_node(sums: np.ndarray, width: int) -> np.ndarray:
+    """A tree's tallied histograms of so many nodes, by tally, node, feature and bin."""
+    sizes, targets = _tallies(sums.reshape(-1, len(TALLIES) * width * N_BINS))
+    return np.array([sizes.real, sizes.imag, targets]).reshape(len(TALLIES), -1, width, N_BINS).swapaxes(1, 2)
+
+
+def with_siblings(tallied: np.ndarray, parents: np.ndarray, is_tallied: np.ndarray) -> np.ndarray:
+    """The histograms of a whole level. A node that wasn't tallied has what its sibling leaves of their parent's."""
+    siblings = np.where(parents[0] > tallied[0], parents - tallied, 0)
+    level = np.empty((len(TALLIES), len(is_tallied), *tallied.shape[2:]))
+    level[:, is_tallied], level[:, ~is_tallied] = tallied, siblings[:, : len(is_tallied) // 2]
+    return level
+
+
+def best_splits(histograms: np.ndarray, tried: np.ndarray, min_leaf: int) -> dict[str, np.ndarray]:
     """Each reached ``node`` of a level with its ``feature`` and ``cut``, and the draws and mean of both sides.
 
     A node that no split improves gets the last bin as its cut, which keeps all rows on the low side.
     """
     width, n_tried = tried.shape
-    sizes, targets = _tallies(sums.reshape(n_tried, -1))
-    histograms = np.array([sizes.real, sizes.imag, targets]).reshape(-1, n_tried, width, N_BINS).swapaxes(1, 2)
     nodes = np.flatnonzero(histograms[1, :, 0].sum(axis=1))
     below = histograms[:, nodes].cumsum(axis=3)
     shape = len(TALLIES), len(nodes), n_tried * N_BINS

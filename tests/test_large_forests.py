@@ -106,3 +106,28 @@ def test_more_partitions_send_no_more_histograms(spark, as_if_large, points, mon
     with session_settings(spark, {"spark.sql.shuffle.partitions": "50"}):
         fit_forest_regressor(train, "amount", ForestSettings(trees=7, max_depth=1))
     assert sent == [2 * 7]
+
+
+def test_tallying_only_the_smaller_sides_gives_the_same_forest(spark, as_if_large, points, monkeypatch):
+    noisy = points.assign(flag=points.flag.mask(points.id % 3 == 0, 1 - points.flag))
+    train = TrainingRows(table_of(spark, noisy), "id", FEATURES, F.col("copies")).balanced("flag")
+    settings = ForestSettings(trees=2, max_depth=9, min_leaf_rows=1)
+    whole = fit_forest_classifier(train, "flag", settings)
+    monkeypatch.setattr(forests, "_MIN_SUBTRACTED_ROWS", 1)
+    monkeypatch.setattr(forests, "tally_level", None)
+    subtracted = fit_forest_classifier(train, "flag", settings)
+    assert np.isfinite(whole.thresholds[:, 256:]).any()
+    for name in ("splits", "thresholds", "values", "n_rows"):
+        assert np.array_equal(getattr(subtracted, name), getattr(whole, name))
+
+
+@pytest.mark.parametrize("depth", [1, 7, 10])
+@pytest.mark.parametrize("n_rows", [0, 1, 13_001])
+def test_bitmaps_lead_to_the_leaves_of_a_walk_step_by_step(depth, n_rows):
+    random = np.random.default_rng(depth)
+    cells, starts = random.integers(5, size=(n_rows, 3)).astype(float), np.arange(n_rows) * 3
+    splits, limits = random.integers(3, size=(5, 1 << depth)), random.choice([0, 1, 2.5, np.inf], (5, 1 << depth))
+    values = random.random((5, 2 << depth))
+    walked = sum(values[n][tree_arrays.descend(cells, starts, splits[n], limits[n], depth)] for n in range(5))
+    found = tree_arrays.sum_of_trees(cells, splits, limits, values, tree_arrays.top_tests(splits, limits))
+    assert np.array_equal(found, walked)

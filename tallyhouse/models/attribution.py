@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_table
+from tallyhouse.models.boosting import BoostedTrees
 from tallyhouse.models.linear import LinearModel
 from tallyhouse.models.trees import TreeModel
 from tallyhouse.sources.scratch import scratch_path
@@ -31,7 +32,7 @@ def linear_shapley_values(model: LinearModel, standardized: DataFrame) -> DataFr
     return standardized.select(*[(F.col(name) * weight).alias(name) for name, weight in model.weights.items()])
 
 
-def boosted_shapley_values(model: TreeModel, df: DataFrame) -> DataFrame:
+def boosted_shapley_values(model: TreeModel | BoostedTrees, df: DataFrame) -> DataFrame:
     """One column per feature with its contribution to each row's log odds.
 
     These are the path-dependent values of Lundberg, Erion and Lee (2018). What a leaf contributes
@@ -41,7 +42,7 @@ def boosted_shapley_values(model: TreeModel, df: DataFrame) -> DataFrame:
     features = model.features
     leaves = [
         ([(feature, c.above, c.at_most) for feature, c in path.items()], _contribution_table(value, path))
-        for value, path in _leaves(model, df)
+        for value, path in (_array_leaves(model) if isinstance(model, BoostedTrees) else _leaves(model, df))
         if path
     ]
     bits = np.arange(len(features), dtype=np.uint32)[:, None]
@@ -98,6 +99,21 @@ def _descend(
         yield from _descend(nodes, nodes[child], {**path, feature: condition})
 
 
+def _array_leaves(model: BoostedTrees) -> Iterator[tuple[float, dict[int, _Condition]]]:
+    """As ``_leaves``, for complete trees, in which a leaf higher up has an infinite threshold."""
+    pending = [(tree, 1, {}) for tree in range(model.n_trees)]
+    while pending:
+        tree, node, path = pending.pop()
+        if node >= model.splits.shape[1] or (threshold := float(model.thresholds[tree, node])) == math.inf:
+            yield model.values[tree, node], path
+            continue
+        feature, n_rows = int(model.splits[tree, node]), model.n_rows[tree]
+        above, at_most, share = path.get(feature, _Condition())
+        sides = {2 * node: (above, min(at_most, threshold)), 2 * node + 1: (max(above, threshold), at_most)}
+        for child, limits in sides.items():
+            pending.append((tree, child, {**path, feature: _Condition(*limits, share * n_rows[child] / n_rows[node])}))
+
+
 def _contribution_table(value: float, path: Mapping[int, _Condition]) -> np.ndarray:
     """A leaf's Shapley values, by feature on its path and by bit pattern of the conditions met.
 

@@ -120,14 +120,8 @@ def grow_forest(
     salts = random.integers(2**64, size=n_trees, dtype=np.uint64) | np.uint64(1)
     splits, cuts = np.zeros((n_trees, 1 << depth), np.intp), np.full((n_trees, 1 << depth), N_BINS - 1, np.uint8)
     values, sizes = np.zeros((2, n_trees, 2 << depth))
-    inputs = [F.col(name).cast("double").alias(f"x{n}") for n, name in enumerate(features)]
-    rows = train.rows.select(
-        F.xxhash64(F.lit("bootstrap"), F.lit(seed), train.key).alias("ticket"),
-        target.cast("double").alias("target"),
-        train.weight.cast("double").alias("weight"),
-        *inputs,
-    )
-    edges = _edges(rows, n_rows)
+    rows = ticketed_rows(train, target, seed)
+    edges = edges_of_bins(rows, n_rows)
     is_subtracted = n_rows >= _MIN_SUBTRACTED_ROWS and len(features) <= _MAX_SUBTRACTED_FEATURES
     with ExitStack() as stored:
         n_files = n_slices * math.ceil(n_rows / n_slices / _ROWS_PER_FILE)
@@ -160,8 +154,18 @@ def grow_forest(
     return Forest(spark, features, splits, edges[splits, cuts], values, sizes)
 
 
-def _edges(rows: DataFrame, n_rows: int) -> np.ndarray:
-    """The upper edge of every bin, by feature."""
+def ticketed_rows(train: TrainingRows, target: Column, seed: int) -> DataFrame:
+    """Each row's random ``ticket``, its ``target``, its ``weight`` and then its features."""
+    return train.rows.select(
+        F.xxhash64(F.lit("bootstrap"), F.lit(seed), train.key).alias("ticket"),
+        target.cast("double").alias("target"),
+        train.weight.cast("double").alias("weight"),
+        *[F.col(name).cast("double").alias(f"x{n}") for n, name in enumerate(train.features)],
+    )
+
+
+def edges_of_bins(rows: DataFrame, n_rows: int) -> np.ndarray:
+    """The upper edge of every bin, by feature of the ``ticketed_rows``."""
     drawn = rows.where(F.pmod("ticket", F.lit(max(n_rows // _EDGE_ROWS, 1))) == 0).drop("ticket", "target", "weight")
     return np.array([bin_edges(column) for column in feature_matrix(drawn.toArrow().columns).T])
 

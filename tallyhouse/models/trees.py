@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import cached, spread_over_cores
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.functions.numbers import is_finite
+from tallyhouse.models.boosting import BoostedTrees, boost_trees
 from tallyhouse.models.forests import Forest, grow_forest
 from tallyhouse.models.preparation import ESTIMATOR_COLUMNS, LABEL, NO_TRAINING_ROWS, TrainingRows, class_label
-from tallyhouse.session import large_forest_rows, partitions_for
+from tallyhouse.session import large_boosting_rows, large_forest_rows, partitions_for
 from tallyhouse.sources.filesystem import open_path
 
 _IS_VALIDATION, _OUTPUT = "_is_validation", "_output"
@@ -25,6 +26,8 @@ _IS_VALIDATION, _OUTPUT = "_is_validation", "_output"
 _SCORED_BYTES_PER_TASK = 256 << 10
 # Complete trees double with each level. Deeper ones are left to MLlib, which keeps only the nodes in use.
 _MAX_COMPLETE_DEPTH = 12
+# The histograms of boosted trees meet on the driver, so they must stay small.
+_MAX_BOOSTED_DEPTH, _MAX_BOOSTED_HISTOGRAMS = 7, 4096
 
 
 @dataclass(frozen=True)
@@ -126,8 +129,14 @@ def fit_forest_regressor(train: TrainingRows, target: str, settings: ForestSetti
 
 def fit_boosted_classifier(
     seen: TrainingRows, label: str, is_validation: Column, settings: BoostingSettings = DEFAULT_BOOSTING
-) -> TreeModel:
+) -> TreeModel | BoostedTrees:
     """Boosted trees for the probability of label 1. Validation rows only choose how many are kept."""
+    n_rows, n_validation = seen.rows.agg(F.count("*"), F.count_if(is_validation)).first()
+    n_train, n_trees, depth = n_rows - n_validation, settings.max_trees, settings.max_depth
+    is_compact = 1 <= depth <= _MAX_BOOSTED_DEPTH and len(seen.features) << depth <= _MAX_BOOSTED_HISTOGRAMS
+    if is_compact and n_trees > 0 and n_train >= max(large_boosting_rows(seen.rows.sparkSession), 1):
+        rules = settings.learning_rate, settings.min_gain, settings.min_leaf_rows, settings.seed
+        return boost_trees(seen, class_label(label), is_validation.eqNullSafe(True), n_train, n_trees, depth, *rules)
     booster = GBTClassifier(
         maxIter=settings.max_trees,
         maxDepth=settings.max_depth,
@@ -137,7 +146,6 @@ def fit_boosted_classifier(
         seed=settings.seed,
         **ESTIMATOR_COLUMNS,
     )
-    n_rows, n_validation = seen.rows.agg(F.count("*"), F.count_if(is_validation)).first()
     if n_validation:
         booster.setValidationIndicatorCol(_IS_VALIDATION)
     with cached(_placed(seen, n_rows).as_vectors(class_label(label), is_validation.alias(_IS_VALIDATION))) as vectors:

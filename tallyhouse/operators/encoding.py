@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import rows_from, small_table
@@ -11,8 +11,10 @@ from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.numbers import as_flag
 from tallyhouse.functions.text import map_values
 from tallyhouse.operators.joins import enrich
-from tallyhouse.operators.ordering import order_groups, ordinal_rank
+from tallyhouse.operators.ordering import ordinal_rank
 from tallyhouse.operators.random_order import random_positions
+from tallyhouse.operators.skew import deal_out
+from tallyhouse.session import partitions_for
 from tallyhouse.sources.scratch import materialize
 
 CODEBOOK_SCHEMA = "column_name STRING, value STRING, code INT"
@@ -90,21 +92,41 @@ def ordered_rate_codes(
     Values compare exactly, and null is a category.
 
     Returns the unique key of ``draws``, each labelled row's ``position`` from 1, and the codes under the
-    names in ``outputs``. All columns share one ordered pass, in which a hot category is cut into slices.
+    names in ``outputs``. The order is cut into equal blocks, which all columns share, so no task gets the whole
+    of a hot category. What a category had in earlier blocks is joined to its rows.
     """
     keys, is_labelled, position = draws.key_columns, F.col("_hit").isNotNull(), F.col("position")
-    categories = F.array(*[F.col(column).cast("string") for column in outputs]).alias("_values")
-    rows = df.select(*keys, as_flag(F.col(label) == 1).alias("_hit"), categories)
-    labelled, _ = random_positions(rows.where(is_labelled), draws, "position")
+    values = [F.col(column).cast("string").alias(f"_value{n}") for n, column in enumerate(outputs)]
+    rows = df.select(*keys, as_flag(F.col(label) == 1).alias("_hit"), *values)
+    labelled, n_labelled = random_positions(rows.where(is_labelled), draws, "position")
     rows = materialize(labelled.unionByName(rows.where(~is_labelled), allowMissingColumns=True).fillna(0, "_hit"))
-    cells = rows.select(*keys, position, "_hit", F.posexplode("_values").alias("_column", "_value"))
-
-    own = {"_n_rows": as_flag(position.isNotNull()), "_n_hits": F.col("_hit")}
-    counted = order_groups(cells, ["_column", "_value"], [position.isNull(), "position", *keys]).running_totals(own)
-    n_rows, n_hits = (F.col(name) - value for name, value in own.items())
-    code = (n_hits + prior * prior_rows) / (n_rows + prior_rows)
-    codes = [F.max(F.when(F.col("_column") == n, code)).alias(name) for n, name in enumerate(outputs.values())]
-    return counted.rows.groupBy(*keys, position).agg(*codes)
+    n_blocks = partitions_for(df.sparkSession, rows.count())
+    in_order = F.floor((position - 1) / (n_labelled // n_blocks + 1))
+    blocks = rows.withColumn("_block", F.coalesce(in_order.cast("int"), n_blocks + F.pmod(F.hash(*keys), n_blocks)))
+
+    def code(n_rows: Column, n_hits: Column) -> Column:
+        return (n_hits + prior * prior_rows) / (n_rows + prior_rows)
+
+    rows, running, final = blocks, [], []
+    for n, name in enumerate(outputs.values()):
+        rows = _with_earlier_blocks(rows, blocks, f"_value{n}", f"_earlier{n}")
+        n_rows, n_hits = (F.coalesce(F.col(f"_earlier{n}")[total], F.lit(0)) for total in ("n_rows", "n_hits"))
+        so_far = Window.partitionBy("_block", f"_value{n}").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+        n_before, hits_before = F.row_number().over(so_far) - 1, F.sum("_hit").over(so_far) - F.col("_hit")
+        running.append(code(n_rows + n_before, n_hits + hits_before).alias(name))
+        final.append(F.max(code(n_rows, n_hits)).alias(name))
+    taught = deal_out(rows.where(position.isNotNull()), "_block", n_blocks).select(*keys, position, *running)
+    return taught.unionByName(rows.where(position.isNull()).groupBy(*keys, position).agg(*final))
+
+
+def _with_earlier_blocks(rows: DataFrame, blocks: DataFrame, column: str, name: str) -> DataFrame:
+    """Add a struct of the ``n_rows`` and ``n_hits`` that a row's category has in earlier blocks; null for none."""
+    earlier = Window.partitionBy(column).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = blocks.groupBy(column, "_block").agg(F.count("position").alias("n_rows"), F.sum("_hit").alias("n_hits"))
+    totals = F.struct(*[F.sum(total).over(earlier).alias(total) for total in ("n_rows", "n_hits")])
+    carries = counts.select(F.col(column).alias("_category"), F.col("_block").alias("_at"), totals.alias(name))
+    is_own = F.col(column).eqNullSafe(F.col("_category")) & (F.col("_block") == F.col("_at"))
+    return rows.join(materialize(carries.where(F.col(name)["n_rows"] > 0)), is_own, "left").drop("_category", "_at")
 
 
 def _stack(columns: Sequence[str]) -> Column:

@@ -15,6 +15,8 @@ HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 50_000
 LARGE_FOREST_ROWS = "spark.tallyhouse.largeForestRows"
 _DEFAULT_LARGE_FOREST_ROWS = 100_000
+LARGE_BOOSTING_ROWS = "spark.tallyhouse.largeBoostingRows"
+_DEFAULT_LARGE_BOOSTING_ROWS = 2_000_000
 _SLICES_PER_PARTITION = 4
 _MIN_ROWS_PER_PARTITION = 10_000
 _MAX_CONCURRENT_STEPS = 10
@@ -71,6 +73,11 @@ def large_forest_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_FOREST_ROWS, str(_DEFAULT_LARGE_FOREST_ROWS)))
 
 
+def large_boosting_rows(spark: SparkSession) -> int:
+    """The number of training rows from which trees are boosted by ``models.boosting`` rather than by MLlib."""
+    return int(spark.conf.get(LARGE_BOOSTING_ROWS, str(_DEFAULT_LARGE_BOOSTING_ROWS)))
+
+
 def run_concurrently(
     spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:

@@ -12,7 +12,7 @@ from tallyhouse.models.trees import BoostingSettings
 from tallyhouse.operators.encoding import ordered_rate_codes
 from tallyhouse.plans.training import ordered_category_codes
 from tests.labelled_rows import first_deliveries
-from tests.support import frame_of, table_of
+from tests.support import frame_of, plan_of, table_of
 
 CODES = {"customer_id": "customer_code", "merchant_id": "merchant_code", "is_online": "online_code"}
 
@@ -45,6 +45,19 @@ def test_flipping_a_label_in_a_hot_category_changes_only_later_codes(spark, as_i
     assert abs(before.position.corr(rows.id)) < 0.15 and abs(before.position.corr(coded(rows, 2).position)) < 0.15
 
 
+def test_codes_run_on_across_blocks_without_a_row_per_cell(spark, either_scale):
+    random, n = np.random.default_rng(0), 35_000
+    rows = pd.DataFrame({"id": range(n), "hot": random.choice(["a", "a", "", None], n), "rare": np.arange(n) % 9001})
+    rows["label"] = pd.array(random.choice([0, 0, 1, None], n), "Int64")
+    codes = ordered_rate_codes(table_of(spark, rows), Draws("id", 1), {"hot": "h", "rare": "r"}, "label", 0.3)
+    assert "Generate" not in plan_of(codes)
+    found = rows.merge(frame_of(codes), on="id").sort_values("position")
+    own = pd.DataFrame({"seen": found.label.notna(), "hits": found.label.fillna(0)}).astype(int)
+    for column, name in {"hot": "h", "rare": "r"}.items():
+        before = own.groupby(found[column], dropna=False).cumsum() - own
+        assert len(found) == n and list(found[name]) == list((before.hits + 0.3) / (before.seen + 1))
+
+
 def shop_visits(count):
     """The label depends on the shop. The position in the queue tells rows apart and means nothing."""
     random = np.random.default_rng(0)

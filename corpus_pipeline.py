@@ -29,7 +29,7 @@ from tallyhouse.llm.queries import (
 from tallyhouse.llm.repeated_lines import delete_repeated_runs, texts_before_deletion
 from tallyhouse.llm.rows import document_key, named, unwrap_rows, wrap_rows
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize, releases_scratch
+from tallyhouse.sources.scratch import compact_scratch, materialize, releases_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -101,8 +101,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @releases_scratch
 def sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """As ``run``, but the token ids travel through the packing, which gives a row per training sequence."""
-    return training_sequences(_run_stages(STAGES[:-1], spark, sf_dir))
+    """As ``run``, but the token ids travel through the packing, which gives a row per training sequence.
+
+    The mix is read only once, so it is tokenized as it is made rather than stored.
+    """
+    with compact_scratch():
+        distinct = _run_stages(STAGES[:-2], spark, sf_dir)
+        return training_sequences(mix_to_target_weights(spark, distinct, sf_dir))
 
 
 def _run_stages(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:

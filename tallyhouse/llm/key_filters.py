@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import fits_broadcast
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -35,6 +36,14 @@ def fetch_rows(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     return lookup(materialize(split_by_keys(rows, wanted, on)[0]), wanted, on, "inner")
 
 
+def annotate_rows(rows: DataFrame, notes: DataFrame, on: str, keys_like: DataFrame) -> DataFrame:
+    """A left join with a stored table, which shuffles hardly any of the rows that have no match there."""
+    if fits_broadcast(notes):
+        return lookup(rows, notes, on)
+    suspects, others = split_by_keys(rows, notes, on)
+    return lookup(suspects, notes, on, keys_like=keys_like).unionByName(others, allowMissingColumns=True)
+
+
 def _is_set(bit: Column) -> Column:
     byte = F.substring("_bitmap", F.shiftright(bit, 3).cast("int") + 1, 1)
     return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1

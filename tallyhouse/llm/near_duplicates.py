@@ -113,7 +113,7 @@ def _shared_classes(rows: DataFrame, sketched: DataFrame, minhash: OrderMinHash)
 
 def _linked_classes(texts: DataFrame, rows: DataFrame, minhash: OrderMinHash) -> DataFrame:
     members = _bucket_members(texts)
-    bodies = _shingled(rows, materialize(texts.select("node", "doc").join(members, "node", "left_semi")), minhash)
+    bodies = _bodies(rows, materialize(texts.select("node", "doc").join(members, "node", "left_semi")))
 
     centres = members.groupBy("group").agg(F.max_by("node", F.struct("centrality", "node")).alias("pivot"))
     followers = lookup(members, materialize(centres), "group", "inner").where(F.col("node") != F.col("pivot"))
@@ -125,7 +125,10 @@ def _linked_classes(texts: DataFrame, rows: DataFrame, minhash: OrderMinHash) ->
         return classes
     hopeful = _with_enough_shared(bodies.join(undecided.select("node", "class").distinct(), "node"), minhash)
     contenders = materialize(_in_mixed_groups(undecided.join(hopeful, "node", "left_semi")))
-    return classes if contenders.isEmpty() else settle_groups(_united(contenders, minhash), classes, bodies, minhash)
+    if contenders.isEmpty():
+        return classes
+    shingled = _shingled(bodies.join(contenders.select("node").distinct(), "node"), minhash)
+    return settle_groups(_united(contenders, minhash), classes, shingled, minhash)
 
 
 def _bucket_members(texts: DataFrame) -> DataFrame:
@@ -140,13 +143,17 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
 
 
 @releases_scratch
-def _shingled(rows: DataFrame, wanted: DataFrame, minhash: OrderMinHash) -> DataFrame:
-    """The shingles of the wanted documents, worked out once for all later steps."""
+def _bodies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the wanted documents. They go through the joins in place of their shingles, which are larger."""
+    return materialize(fetch_rows(rows, wanted, "doc").dropDuplicates(["doc"]).select("node", "text"))
+
+
+def _shingled(texts: DataFrame, minhash: OrderMinHash) -> DataFrame:
+    """The shingles of the texts that go into tiles, worked out once however many tiles they go to."""
 
     def shingles(text: str) -> bytes:
         return minhash.shingles(text).tobytes()
 
-    texts = fetch_rows(rows, wanted, "doc").select("node", "text").dropDuplicates(["node"])
     bodies = texts.select("node", per_row(shingles, "binary")("text").alias("shingles"))
     return materialize(bodies.withColumn("length", F.length("shingles") / _SHINGLE.itemsize))
 
@@ -154,15 +161,15 @@ def _shingled(rows: DataFrame, wanted: DataFrame, minhash: OrderMinHash) -> Data
 def _verified(candidates: DataFrame, bodies: DataFrame, minhash: OrderMinHash) -> DataFrame:
     """The links among pairs of ``node`` and ``pivot``. A pair that is proposed often is aligned once."""
 
-    def aligns(left: bytes, right: bytes) -> bool:
-        return bool(minhash.are_similar(np.frombuffer(left, _SHINGLE), np.frombuffer(right, _SHINGLE)))
+    def aligns(left: str, right: str) -> bool:
+        return bool(minhash.are_similar(minhash.shingles(left), minhash.shingles(right)))
 
     ends = {"left": F.least("node", "pivot"), "right": F.greatest("node", "pivot")}
     rows = pairs = materialize(candidates.withColumns(ends).select(*ends).distinct())
     for side in ends:
-        own = bodies.select("node", "shingles").toDF(side, f"{side}_shingles")
+        own = bodies.select("node", "text").toDF(side, f"{side}_text")
         rows = lookup(rows, own, side, "inner", keys_like=pairs)
-    links = rows.where(per_row(aligns, "boolean")("left_shingles", "right_shingles"))
+    links = rows.where(per_row(aligns, "boolean")("left_text", "right_text"))
     return materialize(links.select(*ends), replaces=[pairs])
 
 
@@ -176,11 +183,11 @@ def _in_mixed_groups(members: DataFrame) -> DataFrame:
 def _with_enough_shared(texts: DataFrame, minhash: OrderMinHash) -> DataFrame:
     """The nodes of which other classes have at least as many k-mers as the shortest partner would need."""
 
-    def kmers(shingles: bytes) -> np.ndarray:
-        return label_occurrences(np.frombuffer(shingles, _SHINGLE)).view(np.int64)
+    def kmers(text: str) -> np.ndarray:
+        return label_occurrences(minhash.shingles(text)).view(np.int64)
 
-    length, labelled = F.col("length"), per_row(kmers, "array<long>")("shingles").alias("kmers")
-    listed = materialize(texts.select("node", "class", length, labelled))
+    length, labelled = F.col("length"), per_row(kmers, "array<long>")("text").alias("kmers")
+    listed = materialize(texts.select("node", "class", labelled).withColumn("length", F.size("kmers").cast("double")))
     shared = _in_mixed_groups(listed.select("node", "class", length, F.explode("kmers").alias("group")))
     is_enough = F.col("count") >= minhash.needed_matches(length, length * minhash.threshold)
     return materialize(shared.groupBy("node", length).count().where(is_enough).select("node"))

@@ -7,35 +7,44 @@ the whole corpus would give, however it is partitioned.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_table
 from tallyhouse.llm.rows import named, stored_with_numbers, unwrap_rows, wrap_rows
 from tallyhouse.operators.ordering import ordinal_rank
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import materialize
 
 _HOT_PIECES = 400
+# Sharded pieces are sorted in partitions of about 64 MB of ids. The limit bounds the broadcast of their borders.
+_TOKENS_PER_PARTITION, _MAX_SIZED_PARTITIONS, _SHARDS_PER_PARTITION = 16 << 20, 1024, 8
 _PLACES = """
     planned_length long, first_rank long, n_pieces long, per_sequence long, first_sequence long, first_offset long
 """
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, id_column: str = "doc_id", seed: int = 0, sharded: bool = False
+) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0, by its ``length``.
 
     Pieces of equal length are dealt in the order of a seeded hash of their id. Every row is placed,
     also a repeated one or one without an id. A null length counts as 0, and such pieces lie at the
     start of sequence 0. Columns named like a result are replaced. A length that is negative or
     above ``capacity`` is an error; see ``llm.pieces.cut_into_pieces``. An empty table gives an empty one.
+
+    If ``sharded``, pieces also get their ``shard``, a run of consecutive sequences, and are partitioned by it.
+    Token ids then reach ``assemble_sequences`` in a single shuffle.
     """
     length, draw = F.coalesce(F.col("length").cast("long"), F.lit(0)), F.xxhash64(F.lit(seed), named(id_column))
     rows = stored_with_numbers(wrap_rows(pieces, length=length, draw=draw), "number")
     if not rows.where(~F.col("length").between(0, capacity)).isEmpty():
         raise ValueError(f"Every piece's length must be between 0 and {capacity}")
-    plan = best_two_fit(dict(rows.groupBy("length").count().collect()), capacity)
+    plan = list(best_two_fit(dict(rows.groupBy("length").count().collect()), capacity))
     # Each pattern of the plan uses up a length or leaves too few of it to repeat, so the number of
     # patterns is bounded by the capacity and not by the corpus.
     places = F.broadcast(small_table(pieces.sparkSession, _places(plan), _PLACES))
@@ -47,15 +56,42 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_column: str = "doc_id", see
         "sequence_id": F.col("first_sequence") + F.call_function("div", nth, F.col("per_sequence")),
         "offset": F.col("first_offset") + nth % F.col("per_sequence") * F.col("length"),
     }
-    return unwrap_rows(ranked.join(places, is_place, "left"), {name: _or_zero(c) for name, c in results.items()})
+    results = {name: _or_zero(number) for name, number in results.items()}
+    if sharded:
+        placed = ranked.join(places, is_place, "left").withColumns(results)
+        ranked = _ranked_in_shards(rows, placed, sum(repeats for _, repeats in plan), capacity)
+        results["shard"] = F.col("shard")
+    return unwrap_rows(ranked.join(places, is_place, "left"), results)
+
 
+def assemble_sequences(packed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per sequence: its ``token_ids``, and the ``offsets`` at which its pieces begin.
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``offsets`` at which its pieces begin."""
+    ``within`` names columns to keep that all pieces of a sequence share. Pieces partitioned by them aren't shuffled.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
-    sequences = packed.where(F.col("length") > 0).groupBy("sequence_id").agg(parts.alias("parts"))
+    sequences = packed.where(F.col("length") > 0).groupBy(*within, "sequence_id").agg(parts.alias("parts"))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
-    return sequences.select("sequence_id", joined.alias("token_ids"), F.col("parts.offset").alias("offsets"))
+    return sequences.select("sequence_id", joined.alias("token_ids"), F.col("parts.offset").alias("offsets"), *within)
+
+
+def _ranked_in_shards(rows: DataFrame, placed: DataFrame, n_sequences: int, capacity: int) -> DataFrame:
+    """The rows partitioned by ``shard``, with the ``rank`` that they have in ``placed``, of which only keys are read.
+
+    The ranks of a length ascend with their sequences. So a shard holds one run of each length, and the two
+    ends of the runs tell every row its shard.
+    """
+    n_sized = min(n_sequences * capacity // _TOKENS_PER_PARTITION, _MAX_SIZED_PARTITIONS)
+    n_partitions, order = max(n_sized, shuffle_partitions(rows.sparkSession)), F.struct("draw", "number")
+    per_shard = n_sequences // (n_partitions * _SHARDS_PER_PARTITION) + 1
+    shard = F.call_function("div", F.col("sequence_id"), F.lit(per_shard))
+    runs = placed.groupBy(F.col("length").alias("run_length"), shard.alias("shard")).agg(
+        F.min(order).alias("first"), F.max(order).alias("last"), (F.min("rank") - 1).alias("n_before")
+    )
+    is_own_run = (F.col("length") == F.col("run_length")) & order.between(F.col("first"), F.col("last"))
+    dealt = rows.join(F.broadcast(materialize(runs)), is_own_run).drop("run_length", "first", "last")
+    nth = F.row_number().over(Window.partitionBy("shard", "length").orderBy("draw", "number"))
+    return dealt.repartition(n_partitions, "shard").withColumn("rank", F.col("n_before") + nth)
 
 
 def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:

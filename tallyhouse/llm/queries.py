@@ -172,8 +172,16 @@ def training_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The sequences that ``training_manifest`` describes: their token ids, their pieces' offsets and their position."""
-    packed = pack_pieces(_pieces(docs.select("doc_id", "text", source_of(docs)), tokenizer_dir), SEQUENCE_TOKENS)
-    return assemble_sequences(packed).join(_positions(_with_epochs(packed.drop("token_ids"))), "sequence_id")
+    pieces = _pieces(docs.select("doc_id", "text", source_of(docs)), tokenizer_dir)
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS, sharded=True)
+    # The positions are joined by shard, since a join by sequence would shuffle the token ids again.
+    positions = _positions(_with_epochs(packed.drop("token_ids")), "shard").groupBy("shard").agg(
+        F.min("sequence_id").alias("first"),
+        F.sort_array(F.collect_list(F.struct("sequence_id", "position")))["position"].alias("positions"),
+    )
+    position = F.get("positions", (F.col("sequence_id") - F.col("first")).cast("int")).alias("position")
+    sequences = assemble_sequences(packed, ["shard"]).join(positions.hint("shuffle_hash"), "shard")
+    return sequences.select("sequence_id", "token_ids", "offsets", position)
 
 
 def source_of(docs: DataFrame) -> Column:
@@ -197,11 +205,11 @@ def _with_epochs(placed: DataFrame) -> DataFrame:
     return materialize(ranked.select(*placed.columns, (F.col("rank") - 1).alias("epoch")), replaces=[placed])
 
 
-def _positions(placed: DataFrame) -> DataFrame:
+def _positions(placed: DataFrame, *kept: str) -> DataFrame:
     """Schedule the sequences by the source of their longest piece, epoch by epoch and shuffled within each."""
     order = F.struct("epoch", F.xxhash64(F.lit(RECIPE.seed), "sequence_id").alias("draw"), "sequence_id")
-    leading = placed.where(F.col("offset") == 0).select("sequence_id", "source", "epoch")
-    return interleave(leading, order).select("sequence_id", F.col("slot").alias("position"))
+    leading = placed.where(F.col("offset") == 0).select("sequence_id", "source", "epoch", *kept)
+    return interleave(leading, order).select("sequence_id", F.col("slot").alias("position"), *kept)
 
 
 def _span_summary(base_kinds: list[str]) -> list[Column]:

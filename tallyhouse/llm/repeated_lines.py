@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.arrays import let
-from tallyhouse.llm.key_filters import fetch_rows
+from tallyhouse.llm.key_filters import annotate_rows, split_by_keys
 from tallyhouse.llm.rows import document_key, named, unwrap_rows, whole_text, wrap_rows
 from tallyhouse.llm.workers import per_row
 from tallyhouse.operators.joins import lookup
@@ -62,7 +62,7 @@ def delete_repeated_runs(
     lines = materialize(winnowed.select("doc", "lines.*"))
     removals = _later_repeats(_extensions(lines, _matched_positions(lines), min_run_chars))
 
-    rows = lookup(wrap_rows(docs, doc=key), removals, "doc", keys_like=lines)
+    rows = annotate_rows(wrap_rows(docs, doc=key), removals, "doc", keys_like=lines)
     text, removed = F.col("row")[text_column], F.col("removed")
     shortened = F.when(removed.isNull(), text).otherwise(_without_lines(text, removed))
     return unwrap_rows(rows, {text_column: shortened, "removed_lines": F.coalesce(removed, F.array())})
@@ -87,7 +87,8 @@ def texts_before_deletion(
     kept = lookup(outline(docs), before.where(F.col("before") == F.col("other")).drop("other"), "id", "inner")
     is_shortened = (F.size("lines") < F.size("before")) & (F.size(F.array_except("lines", "before")) == 0)
     shortened = materialize(kept.where(is_shortened).select("id").distinct())
-    wanted = fetch_rows(originals.select(doc_id.alias("id"), text.alias("text")), shortened, "id")
+    texts = originals.select(doc_id.alias("id"), text.alias("text"))
+    wanted = lookup(split_by_keys(texts, shortened, "id")[0], shortened, "id", "inner", keys_like=texts)
     return materialize(wanted.toDF(id_column, text_column))
 
 

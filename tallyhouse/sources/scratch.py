@@ -27,6 +27,7 @@ _SETUP = threading.Lock()
 _TABLES: dict[str, str] = {}
 _MADE_IN_CALL: ContextVar[dict[str, SparkSession]] = ContextVar("made_in_call")
 _BUILT_IN_CALL: ContextVar[dict[Hashable, DataFrame]] = ContextVar("built_in_call")
+_CODEC: ContextVar[str | None] = ContextVar("codec", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -45,7 +46,7 @@ def materialize(df: DataFrame, replaces: Iterable[DataFrame] = ()) -> DataFrame:
     name = path.rpartition("/")[2]
     _TABLES[name] = path
     _MADE_IN_CALL.get({})[name] = spark
-    df.write.parquet(path)
+    df.write.parquet(path, compression=_CODEC.get())
     for table in replaces:
         [superseded] = _scanned_names(table)
         _remove(spark, superseded)
@@ -63,6 +64,16 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         _remove(df.sparkSession, name)
 
 
+@contextmanager
+def compact_scratch() -> Iterator[None]:
+    """Materialize with Zstandard while the block runs, which shrinks text far more than Spark's default does."""
+    token = _CODEC.set("zstd")
+    try:
+        yield
+    finally:
+        _CODEC.reset(token)
+
+
 def releases_scratch(function: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """Make a function remove the tables that it materialized, except those its result still reads."""
 

@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 from tallyhouse.frames import small_table
 from tallyhouse.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from tallyhouse.llm.pieces import TOKEN_ID, Encoder, cut_into_pieces
+from tallyhouse.llm.queries import training_sequences
 from tests.llm.support import assert_clashes_survive, documents, prose, tokenizer_json, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 FRAGMENTS = [*" \n\t\v\x1c\xa0́'a7!", "J̌", "ΑΣ", "'s", "The", "<|endoftext|>"]
 
@@ -114,3 +115,24 @@ def test_words_that_differ_in_case_or_a_final_mark_keep_the_library_ids():
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     found = Encoder(definition, 1, by_word=True).encode(pa.array(texts)).to_pylist()
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [[*encoding.ids, 1] for encoding in expected]
+
+
+@pytest.mark.parametrize("n_pieces", [0, 3000])
+def test_sharded_pieces_get_the_same_places(spark, n_pieces):
+    lengths = random.Random(0).choices([None, 0, 3, 7, 12, 20, 32, 32, 32], k=n_pieces)
+    rows = [(n % 1000 or None, length) for n, length in enumerate(lengths)]
+    pieces = small_table(spark, rows, "doc_id long, length long")
+    sharded = pack_pieces(pieces, 32, sharded=True)
+    assert Counter(sharded.drop("shard").collect()) == Counter(pack_pieces(pieces, 32).collect())
+
+
+def test_token_ids_are_shuffled_once_on_their_way_into_sequences(spark):
+    docs = small_table(spark, [(n, "some words " * 40 * n) for n in range(30)], "doc_id long, text string")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pending, n_shuffles = [training_sequences(docs)._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        step = pending.pop()
+        scanned = [step.collectLeaves().apply(n).schema().catalogString() for n in range(step.collectLeaves().size())]
+        n_shuffles += step.nodeName() == "Exchange" and any("token_ids" in schema for schema in scanned)
+        pending += [step.children().apply(n) for n in range(step.children().size())]
+    assert n_shuffles == 1

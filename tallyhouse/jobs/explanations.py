@@ -72,7 +72,7 @@ def fraud_score_explanations(
     The balanced ``forest`` of the fraud baseline and an unweighted ``logistic`` regression are each
     fitted and explained. A transaction's contributions add up to the difference in probability.
     """
-    train, unlabelled = _fraud_sides(spark, input_dir)
+    train, unlabelled = _fraud_sides(fraud_transactions(spark, input_dir))
     medians = partial(typical_row, repeat_rows(train.rows, train.weight), FRAUD_FEATURES)
     models = run_concurrently(spark, _fraud_fits(train, forest) | {"typical": medians})
     typical = models.pop("typical")
@@ -94,7 +94,7 @@ def fraud_feature_effects(
     The curves are the accumulated local effects of the balanced ``forest`` and the unweighted ``logistic``
     regression, over all unlabelled transactions. They show from which values on a model gets suspicious.
     """
-    train, unlabelled = _fraud_sides(spark, input_dir)
+    train, unlabelled = _fraud_sides(fraud_transactions(spark, input_dir).drop("transaction_id"))
     fits, rows = _fraud_fits(train, forest), materialize(unlabelled.select(*FRAUD_FEATURES))
 
     def trace(name: str) -> DataFrame:
@@ -106,9 +106,9 @@ def fraud_feature_effects(
     return effects
 
 
-def _fraud_sides(spark: SparkSession, input_dir: str) -> tuple[TrainingRows, DataFrame]:
+def _fraud_sides(transactions: DataFrame) -> tuple[TrainingRows, DataFrame]:
     """The labelled and the unlabelled transactions, encoded alike."""
-    enriched = materialize(fraud_transactions(spark, input_dir))
+    enriched = materialize(transactions)
     rows = encode_transactions(enriched, label_codes(enriched, FRAUD_CATEGORIES))
     train = TrainingRows(rows.dropna(subset="is_fraud"), "row_no", FRAUD_FEATURES, F.col("copies"))
     return train, rows.where(F.col("is_fraud").isNull())

@@ -10,11 +10,12 @@ The moved rows are made, scored and summed within one task. Only a row per inter
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import rows_from, small_table, spread_over_cores
-from tallyhouse.functions.numbers import as_flag, finite
+from tallyhouse.frames import small_table, spread_over_cores
+from tallyhouse.functions.numbers import is_finite
 from tallyhouse.models.coalitions import FittedModel, predictor_of
 from tallyhouse.operators.quantiles import order_statistics
 
@@ -40,15 +41,19 @@ def accumulated_local_effects(
     edges = _quantile_edges(df, features, n_intervals)
     if not edges:
         return small_table(df.sparkSession, [], EFFECTS_SCHEMA)
-    scored = predictor_of(model)(_at_both_ends(spread_over_cores(df, _MOVED_BYTES_PER_TASK), edges), "_output")
-
-    output, is_upper, low, high = map(F.col, ["_output", "_is_upper", "_from", "_to"])
-    intervals = scored.groupBy(F.col("_feature").alias("feature"), low.alias("value_from"), high.alias("value_to")).agg(
+    ends, stride = _edge_table(edges)
+    moved = _at_both_ends(spread_over_cores(df, _MOVED_BYTES_PER_TASK), list(edges), ends, stride)
+    scored = predictor_of(model)(moved, "_output")
+
+    output, is_upper, interval = map(F.col, ["_output", "_is_upper", "_interval"])
+    feature = F.get(F.lit(list(edges)), (interval / stride).cast("int"))
+    low, high = F.get(ends, interval), F.get(ends, interval + 1)
+    intervals = scored.groupBy(interval).agg(
         F.count_if(is_upper).alias("n_rows"),
         (F.avg(F.when(is_upper, output)) - F.avg(F.when(~is_upper, output))).alias("rise"),
         F.avg((high - F.col("_value")) / (high - low)).alias("share_ahead"),
     )
-    return _accumulate(intervals)
+    return _accumulate(intervals.withColumns({"feature": feature, "value_from": low, "value_to": high}))
 
 
 def _quantile_edges(df: DataFrame, features: Sequence[str], n_intervals: int) -> dict[str, list[float]]:
@@ -61,17 +66,27 @@ def _quantile_edges(df: DataFrame, features: Sequence[str], n_intervals: int) ->
     return {name: own for name, own in zip(features, edges, strict=True) if len(own) > 1}
 
 
-def _at_both_ends(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Two copies of a row for each feature, which is moved to the lower and to the upper end of its interval."""
+def _edge_table(edges: Mapping[str, Sequence[float]]) -> tuple[Column, int]:
+    """All edges as one array, and the power of two to which each feature's are filled up with infinity."""
+    stride = 1 << (max(map(len, edges.values())) - 1).bit_length()
+    filled = [np.pad(own, (0, stride - len(own)), constant_values=np.inf) for own in edges.values()]
+    return F.lit(np.concatenate(filled)), stride
+
 
-    def interval(name: str) -> dict[str, Column | str]:
-        value, own = finite(F.col(name).cast("double")), F.lit(list(edges[name]))
-        number = sum((as_flag(value > edge) for edge in edges[name][1:-1]), F.lit(0))
-        return {"_feature": name, "_value": value, "_from": F.get(own, number), "_to": F.get(own, number + 1)}
+def _at_both_ends(rows: DataFrame, features: Sequence[str], ends: Column, stride: int) -> DataFrame:
+    """Two copies of a row for each feature, which is moved to the lower and to the upper end of its interval.
 
-    placed = rows.select("*", rows_from(map(interval, edges))).dropna(subset="_value")
-    end, types = F.when(F.col("_is_upper"), F.col("_to")).otherwise(F.col("_from")), dict(rows.dtypes)
-    moved = {name: F.when(F.col("_feature") == name, end.cast(types[name])).otherwise(F.col(name)) for name in edges}
+    ``_interval`` is the place of the lower end in the ``_edge_table``. One binary search serves all features:
+    a comparison for every edge would make a method too long for the JVM to compile.
+    """
+    feature, value, interval = map(F.col, ["_feature", "_value", "_interval"])
+    values = F.posexplode(F.array(*[F.col(name).cast("double") for name in features])).alias("_feature", "_value")
+    placed = rows.select("*", values).where(is_finite(value)).withColumn("_interval", feature * stride)
+    for power in range(1, stride.bit_length()):
+        ahead = interval + (stride >> power)
+        placed = placed.withColumn("_interval", F.when(value > F.get(ends, ahead), ahead).otherwise(interval))
+    end, types = F.get(ends, interval + F.col("_is_upper").cast("int")), dict(rows.dtypes)
+    moved = {name: F.when(feature == n, end.cast(types[name])).otherwise(F.col(name)) for n, name in enumerate(features)}
     return placed.withColumn("_is_upper", F.explode(F.lit([False, True]))).withColumns(moved)
 
 

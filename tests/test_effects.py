@@ -1,5 +1,6 @@
 """Accumulated local effects against a loop over the intervals."""
 
+import re
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +15,16 @@ from tallyhouse.jobs.explanations import fraud_feature_effects
 from tallyhouse.models.effects import accumulated_local_effects
 from tallyhouse.models.trees import ForestSettings
 from tallyhouse.sources.catalog import TRANSACTION_MEASURES
-from tests.support import assert_same_rows, csv_frame, frame_of, only_run, plan_of, stored_frame, table_of
+from tests.support import (
+    assert_same_rows,
+    csv_frame,
+    frame_of,
+    only_run,
+    plan_of,
+    session_settings,
+    stored_frame,
+    table_of,
+)
 from tests.test_explanations import Formula
 
 
@@ -64,6 +74,20 @@ def test_curves_equal_the_loop_and_give_a_correlated_bystander_nothing(spark, ro
     assert not [step for step in ("Join", "EvalPython") if step in plan_of(curves)]
 
 
+@pytest.mark.parametrize("n_intervals", [20, 31, 32])
+def test_many_edges_make_no_method_too_long_to_compile(spark, capsys, n_intervals):
+    wide = pd.DataFrame(np.random.default_rng(0).normal(size=(200, 6)), columns=list("abcdef"))
+    formula, longest_compiled = "a * b + c * d + e * f", 8000
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        curves = accumulated_local_effects(Formula(formula), table_of(spark, wide), list(wide), n_intervals)
+        curves.explain("codegen")
+        found = frame_of(curves).sort_values("value_to").set_index("feature")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < longest_compiled
+    for name in wide:
+        expected = plain_curve(lambda moved: moved.eval(formula), wide, name, n_intervals)
+        assert found.loc[[name]].to_numpy() == pytest.approx(expected, abs=1e-12)
+
+
 def test_the_curves_of_a_linear_pipeline_have_its_weights_as_slopes(spark, rows):
     table = table_of(spark, rows.assign(label=2 * rows.a - 3 * rows.visits))
     stages = [VectorAssembler(inputCols=["a", "visits"], outputCol="features"), LinearRegression()]

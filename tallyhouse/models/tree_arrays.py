@@ -20,6 +20,8 @@ _REUSED_BYTES = 30 << 20
 # So many levels are cheaper to take with a bit for every row and node than with a step for every row.
 _TOP_LEVELS = 7
 _DRAW_BITS = 16
+# So many rows' random numbers for all trees stay in the processor's cache.
+_DRAWN_TOGETHER = 256
 # Means closer than this share of their size differ only by rounding.
 _ROUNDING = 1e-12
 # How many of all numbers of ``_DRAW_BITS`` stand for at most 0, 1, 2 ... draws, under Poisson's law of mean 1.
@@ -171,18 +173,65 @@ def tally_children(
     n_features: int,
 ) -> np.ndarray:
     """As ``tally_level``, but over all features, for the root or for the one of two siblings that ``is_tallied``."""
-    width = splits.shape[1]
-    steps = width.bit_length() - 1 - _TOP_LEVELS
+    width, numbered = splits.shape[1], splits.astype(np.min_scalar_type(n_features))
+    starts = np.arange(0)
 
-    def pick(tree: int, node: np.ndarray, tickets: np.ndarray, bins: np.ndarray) -> tuple:
-        if steps > 0:
-            node = _step_down(node, bins, np.arange(0, bins.size, n_features), splits[tree], cuts[tree], steps)
-        wanted = np.flatnonzero(_take(is_tallied[tree], node))
+    def pick(tree: int, top: np.ndarray, tickets: np.ndarray, bins: np.ndarray) -> tuple:
+        nonlocal starts
+        if width <= 1 << _TOP_LEVELS:
+            parent, is_wanted = (top - width) >> 1, _look_up(is_tallied[tree], top)
+        else:
+            if len(starts) != len(bins):
+                starts = np.arange(0, bins.size, n_features)
+            parent, is_above = _last_steps(top, bins, starts, numbered[tree], cuts[tree])
+            is_wanted = is_above == _look_up(is_tallied[tree, width + 1 :: 2], parent)
+        wanted = np.flatnonzero(is_wanted)
         drawn, draws = _bootstrap(_take(tickets, wanted), salts[tree])
         drawn = _take(wanted, drawn)
-        return drawn, draws, ((_take(node, drawn) - width) >> 1).astype(np.intp), bins.take(drawn, axis=0).T
+        return drawn, draws, _take(parent, drawn).astype(np.intp), bins.take(drawn, axis=0).T
+
+    if width == 1:
+        return _tally_roots(blocks, salts, n_features)
+    return _tally(blocks, top_tests(splits, cuts), pick, (len(salts), n_features, width // 2))
+
 
-    return _tally(blocks, top_tests(splits, cuts), pick, (len(salts), n_features, max(width // 2, 1)))
+def _last_steps(
+    top: np.ndarray, bins: np.ndarray, starts: np.ndarray, splits: np.ndarray, cuts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From its node of ``top_nodes``: each row's place on the last level of ``splits``, and whether it is above there.
+
+    Places count from the start of their level, so that they fit a byte for as long as possible.
+    """
+    width = 1 << _TOP_LEVELS
+    place = top - width
+    while True:
+        level = np.s_[width : 2 * width]
+        is_above = _take(bins, starts + _look_up(splits[level], place)) > _look_up(cuts[level], place)
+        width *= 2
+        if width == len(splits):
+            return place, is_above
+        place = 2 * place.astype(np.min_scalar_type(width - 1), copy=False) + is_above.view(np.uint8)
+
+
+def _tally_roots(blocks: Iterable[tuple], salts: np.ndarray, n_features: int) -> np.ndarray:
+    """As ``_tally``, for the roots. A bin has the same rows in all of them, so their draws are added side by side."""
+    totals = np.zeros((n_features, N_BINS, len(TALLIES), len(salts)))
+    for tickets, weights, targets, bins in blocks:
+        draws = np.empty((len(tickets), len(salts)), np.uint8)
+        for first in range(0, len(tickets), _DRAWN_TOGETHER):
+            numbers = _draw_numbers(tickets[first : first + _DRAWN_TOGETHER, None], salts)
+            draws[first : first + _DRAWN_TOGETHER] = _take(_DRAWS, numbers)
+        usual = np.median(weights)
+        is_weighed = (targets != 0) | (weights != usual)
+        amounts = np.array([np.ones(len(tickets)), weights, targets])
+        for by_bin, column in zip(totals, bins.T, strict=True):
+            kinds = 2 * column + is_weighed
+            groups = np.split(np.argsort(kinds, kind="stable"), np.bincount(kinds, minlength=2 * N_BINS).cumsum()[:-1])
+            for own, plain, weighed in zip(by_bin, groups[::2], groups[1::2], strict=True):
+                own[:2] += np.outer([1, usual], draws.take(plain, axis=0).sum(axis=0, dtype=np.uint32))
+                own += np.einsum("ar,rt->at", amounts[:, weighed], draws.take(weighed, axis=0).astype(float))
+    n_draws, weight, target = totals.transpose(2, 3, 0, 1)
+    return np.concatenate([np.stack([n_draws, weight], axis=3).reshape(len(salts), n_features, -1), target], axis=2)
 
 
 def _tally(blocks: Iterable[tuple], tests: tuple, pick: Callable[..., tuple], shape: tuple[int, ...]) -> np.ndarray:
@@ -216,10 +265,16 @@ def _tally(blocks: Iterable[tuple], tests: tuple, pick: Callable[..., tuple], sh
 
 def _bootstrap(tickets: np.ndarray, salt: np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """The places of the rows that a tree draws, and how often it draws each."""
-    numbers = tickets * salt
+    numbers = _draw_numbers(tickets, salt)
+    drawn = np.flatnonzero(numbers >= _DRAWS.searchsorted(np.uint8(1)))
+    return drawn, _take(_DRAWS, _take(numbers, drawn)).astype(float)
+
+
+def _draw_numbers(tickets: np.ndarray, salts: np.ndarray | np.uint64) -> np.ndarray:
+    """Random places in ``_DRAWS``."""
+    numbers = tickets * salts
     numbers >>= np.uint64(64 - _DRAW_BITS)
-    drawn = np.flatnonzero(numbers >= np.uint64(_DRAWS.searchsorted(np.uint8(1))))
-    return drawn, _take(_DRAWS, _take(numbers.view(np.int64), drawn)).astype(float)
+    return numbers.view(np.int64)
 
 
 def _tallies(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -262,6 +317,13 @@ def best_splits(histograms: np.ndarray, tried: np.ndarray, min_leaf: int) -> dic
     return split | {name: side[np.arange(len(nodes)), best] for name, side in sides.items()}
 
 
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """As ``_take``. Bytes are looked up by bytes without first widening them to indices."""
+    if table.itemsize > 1 or places.itemsize > 1:
+        return _take(table, places)
+    return np.frombuffer(bytearray(places.data).translate(table.tobytes().ljust(256)), table.dtype)
+
+
 def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For places known to be in range, where wrapping is cheaper than checking."""
     return values.take(places, mode="wrap")

@@ -121,6 +121,29 @@ def test_tallying_only_the_smaller_sides_gives_the_same_forest(spark, as_if_larg
         assert np.array_equal(getattr(subtracted, name), getattr(whole, name))
 
 
+def random_blocks(random, n_features):
+    """Blocks of several sizes, in which most rows have target 0 and the same weight."""
+    for n_rows in (3000, 1, 700):
+        weights = random.choice([0, 0.5, 3], n_rows, p=[0.1, 0.7, 0.2])
+        targets = weights * random.choice([-2, 0, 1], n_rows, p=[0.1, 0.7, 0.2])
+        bins = random.integers(tree_arrays.N_BINS, size=(n_rows, n_features), dtype=np.uint8)
+        yield random.integers(2**64, size=n_rows, dtype=np.uint64), weights, targets, bins
+
+
+@pytest.mark.parametrize("level", [0, 1, 7, 8, 9, 11])
+def test_roots_are_tallied_together_and_children_as_in_a_whole_level(level, monkeypatch):
+    random, width = np.random.default_rng(level), 1 << level
+    blocks, salts = list(random_blocks(random, 3)), random.integers(2**64, size=4, dtype=np.uint64)
+    grown = salts, random.integers(3, size=(4, width)), random.integers(32, size=(4, width), dtype=np.uint8)
+    is_tallied = forests._smaller_siblings(random.random((4, 2 * width)))
+    whole = tree_arrays.tally_level(blocks, *grown, np.tile(np.arange(3), (4, width, 1)))
+    if not level:
+        monkeypatch.setattr(tree_arrays, "_bootstrap", None)
+    for tree, found in enumerate(tree_arrays.tally_children(blocks, *grown, is_tallied, 3)):
+        expected = tree_arrays.by_node(whole[tree], width)[:, is_tallied[tree, width:]]
+        assert np.array_equal(tree_arrays.by_node(found, max(width // 2, 1)), expected)
+
+
 @pytest.mark.parametrize("depth", [1, 7, 10])
 @pytest.mark.parametrize("n_rows", [0, 1, 13_001])
 def test_bitmaps_lead_to_the_leaves_of_a_walk_step_by_step(depth, n_rows):

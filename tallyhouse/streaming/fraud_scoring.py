@@ -7,7 +7,7 @@ from tallyhouse.functions.numbers import threshold_flag
 from tallyhouse.plans.fraud_model import FraudModel
 from tallyhouse.plans.fraud_rows import enrich_transactions, fraud_transactions, transaction_dimensions
 from tallyhouse.sources.outputs import latest_run, new_run
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialized
 from tallyhouse.streaming.runner import RunningStream, start_first_deliveries
 from tallyhouse.streaming.store import AppendTable
 
@@ -34,6 +34,7 @@ def start_fraud_scoring(
 def stored_model(spark: SparkSession, input_dir: str, model_dir: str) -> FraudModel:
     """Load the newest stored model. Only if there is none, fit one on ``input_dir`` and store it."""
     if latest_run(spark, model_dir) is None:
-        with new_run(spark, model_dir) as folder:
-            FraudModel.fit(materialize(fraud_transactions(spark, input_dir))).save(folder)
+        transactions = fraud_transactions(spark, input_dir).drop("transaction_id")
+        with new_run(spark, model_dir) as folder, materialized(transactions) as enriched:
+            FraudModel.fit(enriched).save(folder)
     return FraudModel.load(spark, latest_run(spark, model_dir))

@@ -5,6 +5,7 @@ import os
 import re
 from collections import defaultdict
 from datetime import timedelta
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from tallyhouse.models.trees import ForestSettings
 from tallyhouse.plans.fraud_model import FraudModel
 from tallyhouse.plans.fraud_rows import FRAUD_CATEGORIES, fraud_transactions
 from tallyhouse.sources.outputs import new_run
-from tallyhouse.streaming.fraud_scoring import start_fraud_scoring
+from tallyhouse.streaming.fraud_scoring import start_fraud_scoring, stored_model
 from tallyhouse.streaming.intake import start_transaction_intake
 from tallyhouse.streaming.runner import read_table_stream
 from tallyhouse.streaming.store import AppendTable, KeyedTable
@@ -138,6 +139,23 @@ def test_fraud_scores_equal_those_of_the_stored_model(spark, run_with_a_crash, a
     assert str(only_run(tmp_path / "work/model")) == folder
 
 
+def test_the_first_fit_stores_no_ids_and_leaves_no_copy_of_the_transactions(spark, awkward_dir, tmp_path, monkeypatch):
+    fit, columns, files = FraudModel.fit, [], []
+
+    def watched_fit(enriched):
+        columns.extend(enriched.columns)
+        files.extend(urlparse(file).path for file in enriched.inputFiles())
+        assert all(map(os.path.exists, files))
+        return fit(enriched, ForestSettings(trees=2, max_depth=2))
+
+    monkeypatch.setattr(FraudModel, "fit", watched_fit)
+    model = stored_model(spark, awkward_dir, f"{tmp_path}/model")
+    assert "transaction_id" not in columns
+    assert files and not any(map(os.path.exists, files))
+    rows = fraud_transactions(spark, awkward_dir)
+    assert model.predict(rows, "p").where("p BETWEEN 0 AND 1").count() == rows.count()
+
+
 def test_velocity_state_does_not_grow_with_history(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     moments = [FIRST_MOMENT + timedelta(hours=12 * n) for n in range(100)]

@@ -7,7 +7,7 @@ from tallyhouse.models.comparison import compare_models
 from tallyhouse.models.examples import Examples
 from tallyhouse.models.trees import DEFAULT_FOREST, ForestSettings
 from tallyhouse.plans.entities import read_entities
-from tallyhouse.plans.training import task_examples
+from tallyhouse.plans.training import fraud_examples, task_examples
 from tallyhouse.sources.outputs import publish_tables
 from tallyhouse.sources.scratch import releases_scratch
 from tallyhouse.synthetic.recipes import signal_examples
@@ -27,7 +27,7 @@ def compare_fraud_models(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Logistic regression against a forest on the metrics for rare events."""
-    return _report(task_examples(spark, input_dir, FRAUD), FRAUD, forest, output_dir)
+    return _report(fraud_examples(spark, input_dir, labelled_ids=False), FRAUD, forest, output_dir)
 
 
 @releases_scratch

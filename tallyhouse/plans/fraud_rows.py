@@ -21,12 +21,20 @@ FRAUD_FEATURES = [*TRANSACTION_MEASURES, "account_age_days", *[f"{name}_enc" for
 _FOREIGN_KEYS = ("customer_id", "merchant_id")
 
 
-def fraud_transactions(spark: SparkSession, folder: str, keys: Sequence[str] = _FOREIGN_KEYS) -> DataFrame:
-    """All labelled deliveries and the first delivery of each unlabelled id, enriched along ``keys``."""
+def fraud_transactions(
+    spark: SparkSession, folder: str, keys: Sequence[str] = _FOREIGN_KEYS, labelled_ids: bool = True
+) -> DataFrame:
+    """All labelled deliveries and the first delivery of each unlabelled id, enriched along ``keys``.
+
+    Without ``labelled_ids``, labelled rows go by ``row_no`` alone. Their ids, the bulkiest column, are null.
+    """
     delivered = read_table(spark, folder, "card_transactions").drop("transaction_datetime")
     is_labelled = F.col("is_fraud").isNotNull()
     to_predict = first_per_key(delivered.where(~is_labelled), "transaction_id", ARRIVAL_ORDER)
-    kept = delivered.where(is_labelled).unionByName(to_predict)
+    labelled = delivered.where(is_labelled)
+    if not labelled_ids:
+        labelled = labelled.withColumn("transaction_id", F.lit(None).cast("string"))
+    kept = labelled.unionByName(to_predict)
     dimensions = {key: table for key, table in transaction_dimensions(spark, folder).items() if key in keys}
     return enrich_transactions(kept, dimensions, keys_like=delivered).drop(*_FOREIGN_KEYS)
 

@@ -34,14 +34,20 @@ _ENTITY_FEATURES = {
 
 def task_examples(spark: SparkSession, folder: str, task: Task) -> Examples:
     """A task's unscaled feature rows that have a label, of both splits."""
-    outcomes = read_table(spark, folder, "outcomes")
     if task is FRAUD:
-        rows = materialize(fraud_rows.fraud_transactions(spark, folder))
-        coded = fraud_rows.encode_transactions(rows, label_codes(rows, fraud_rows.FRAUD_CATEGORIES))
-        return Examples(label_transactions(coded, outcomes), fraud_rows.FRAUD_FEATURES, key="row_no", copies="copies")
+        return fraud_examples(spark, folder)
+    outcomes = read_table(spark, folder, "outcomes")
     return attach_labels(_ENTITY_FEATURES[task](spark, folder), outcomes, task)
 
 
+def fraud_examples(spark: SparkSession, folder: str, labelled_ids: bool = True) -> Examples:
+    """The examples of the fraud task. Without ``labelled_ids``, only the held-out ones have an ``entity_id``."""
+    outcomes = read_table(spark, folder, "outcomes")
+    rows = materialize(fraud_rows.fraud_transactions(spark, folder, labelled_ids=labelled_ids))
+    coded = fraud_rows.encode_transactions(rows, label_codes(rows, fraud_rows.FRAUD_CATEGORIES))
+    return Examples(label_transactions(coded, outcomes), fraud_rows.FRAUD_FEATURES, key="row_no", copies="copies")
+
+
 def label_transactions(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Transactions by ``entity_id`` with their ``split`` and ``flag``.
 

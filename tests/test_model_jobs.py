@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import baselines, comparisons
 from tallyhouse.jobs.signal import signal_report
@@ -144,6 +145,14 @@ def test_compare_adoption_models(spark, small_dir, tmp_path):
     assert report["forest", "auc_roc"] > 0.7
 
 
+def test_compare_fraud_models_carries_only_the_ids_of_held_out_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(comparisons, "_report", lambda examples, *_: examples.rows)
+    compared, whole = comparisons.compare_fraud_models(spark, awkward_dir), training.fraud_examples(spark, awkward_dir)
+    assert not whole.held_out.isEmpty() and not whole.train.rows.isEmpty()
+    held_out_id = F.when(F.col("split") == "eval", F.col("entity_id"))
+    assert rows_of(compared) == rows_of(whole.rows.withColumn("entity_id", held_out_id))
+
+
 def test_compare_fraud_models_counts_multiplied_rows(spark, small_dir):
     result = comparisons.compare_fraud_models(spark, small_dir)
     rows, report = run_sql(small_dir, features_sql.FRAUD_FEATURES).to_pandas(), report_of(result)

@@ -8,11 +8,11 @@ batches share a parent folder, their era, so that a batch never has to list the
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.frames import small_table
+from tallyhouse.frames import fits_broadcast, small_table
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.filesystem import glob_entries, literal_path
 from tallyhouse.sources.outputs import complete_folders, numbered_folder
@@ -49,6 +49,9 @@ class KeyedTable:
     A batch writes only what changed, and readers take each key's newest version. So that reading
     doesn't slow down for ever, an era lasts ``snapshot_every`` batches and begins with the whole
     table. Files are sorted by a hash bucket of the key, so a reader of few keys skips most of them.
+
+    ``one_row_per_key`` promises that no batch repeats a key. Then no key has more rows than an era
+    has batches, so none is too heavy for a window, which finds the newest in a single scan.
     """
 
     spark: SparkSession
@@ -56,6 +59,7 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     snapshot_every: int = 32
+    one_row_per_key: bool = False
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         live, era = self._live_folders(batch_id), batch_id // self.snapshot_every
@@ -70,13 +74,13 @@ class KeyedTable:
 
     def read(self, as_of_batch: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows; optionally as they were after a batch, or only for another table's keys."""
-        versions = stored = self._versions(self._live_folders(as_of_batch).values())
-        if keys_of is not None:
+        live = self._live_folders(as_of_batch)
+        stored, keys = self._versions(live.values()), None
+        if live and keys_of is not None:
             keys = keys_of.select(*self.key).distinct()
             buckets = ", ".join(str(bucket) for (bucket,) in keys.select(self._bucket).distinct().collect())
             stored = stored.where(f"{_BUCKET} IN ({buckets or 'NULL'})")
-            versions = lookup(stored, keys, self.key, "left_semi")
-        return self._newest(versions, keys_like=stored).to(StructType.fromDDL(self.schema))
+        return self._newest(stored, keys).to(StructType.fromDDL(self.schema))
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -100,9 +104,21 @@ class KeyedTable:
     def _versions(self, folders: Iterable[str]) -> DataFrame:
         return _scan(self.spark, folders, f"{self.schema}, {_VERSION} BIGINT, {_BUCKET} INT")
 
-    def _newest(self, versions: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
-        newest = versions.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
-        return lookup(versions, newest, [*self.key, _VERSION], "left_semi", keys_like)
+    def _newest(self, stored: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of each key's newest version, optionally only for ``keys``. A key with a null has none."""
+        key, versions = list(self.key), stored
+        if keys is not None and (self.one_row_per_key or fits_broadcast(keys)):
+            versions, keys = stored.join(keys, key, "left_semi"), None
+        if self.one_row_per_key:
+            for name in key:
+                versions = versions.where(F.col(name).isNotNull())
+            marked = versions.withColumn("_newest", F.max(_VERSION).over(Window.partitionBy(*key)))
+            return marked.where(F.col(_VERSION) == F.col("_newest")).drop("_newest")
+        newest = versions.groupBy(*key).agg(F.max(_VERSION).alias(_VERSION))
+        if keys is not None:
+            # Too many keys to broadcast. Here each is one row, so the join needs no search for hot ones.
+            newest = newest.join(keys, key, "left_semi")
+        return lookup(versions, newest, [*key, _VERSION], "left_semi", keys_like=stored)
 
 
 def _era_folder(path: str, era: int) -> str:

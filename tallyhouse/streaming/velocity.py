@@ -30,7 +30,7 @@ def start_customer_velocity(transactions: DataFrame, work_dir: str, interval: st
     """Keep the table ``customers``: count, latest time, the gap before it and the day's count."""
     spark = transactions.sparkSession
     moments = KeyedTable(spark, f"{work_dir}/moments", _MOMENTS_SCHEMA, ["customer_id"])
-    customers = KeyedTable(spark, f"{work_dir}/customers", _CUSTOMERS_SCHEMA, ["customer_id"])
+    customers = KeyedTable(spark, f"{work_dir}/customers", _CUSTOMERS_SCHEMA, ["customer_id"], one_row_per_key=True)
 
     def update(fresh: DataFrame, batch_id: int) -> None:
         arrived = fresh.dropna(subset="time").select("customer_id", "time", F.lit(1).cast("long").alias("n"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_table
 from tallyhouse.models.trees import ForestSettings
+from tallyhouse.operators import joins
 from tallyhouse.plans.fraud_model import FraudModel
 from tallyhouse.plans.fraud_rows import FRAUD_CATEGORIES, fraud_transactions
 from tallyhouse.sources.outputs import new_run
@@ -223,3 +224,48 @@ def test_keyed_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 2), ("b", 0), ("c", 4), ("c", 5)]
     assert rows_of(table.read(as_of_batch=0)) == batches[0]
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+
+
+def test_reading_many_keys_samples_once_and_joins_the_stored_rows_once(spark, as_if_huge, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "key STRING, n INT", ["key"])
+    hot = [("hot", n) for n in range(200)]
+    for batch_id, rows in enumerate([[*hot, ("a", 0), ("b", 0), (None, 0)], [*hot[50:], ("a", 1), ("a", 1), ("c", 1)]]):
+        table.upsert(small_table(spark, rows, table.schema), batch_id)
+    searches, hot_shares = [], joins.hot_shares
+
+    def recording(df, keys):
+        searches.append(hot_shares(df, keys))
+        return searches[-1]
+
+    monkeypatch.setattr(joins, "hot_shares", recording)
+    found = table.read(keys_of=small_table(spark, [("a",), ("a",), ("b",), ("hot",), ("new",), (None,)], "key STRING"))
+    assert len(searches) == 1 and searches[0]
+    assert plan_of(found).count("SortMergeJoin") == 2
+    assert rows_of(found) == [("a", 1), ("a", 1), ("b", 0), *hot[50:]]
+
+
+def test_a_table_of_one_row_per_key_is_read_in_one_scan(spark, either_scale, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key STRING, n INT", ["key"], snapshot_every=2, one_row_per_key=True)
+    for batch_id, rows in enumerate([[("a", 0), ("b", 0), (None, 0)], [("a", 1), ("", 1)], [("b", None)], [(None, 3)]]):
+        table.upsert(small_table(spark, rows, table.schema), batch_id)
+    assert plan_of(table.read()).count("FileScan") == 1
+    assert rows_of(table.read()) == [("", 1), ("a", 1), ("b", None)]
+    assert rows_of(table.read(1, small_table(spark, [("b",), ("b",), (None,)], "key STRING"))) == [("b", 0)]
+
+
+def test_velocity_leaves_out_null_customers_and_times_and_repeated_ids(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    later = FIRST_MOMENT + timedelta(hours=3)
+    batches = [
+        [(0, "T0", "C", FIRST_MOMENT), (1, "T1", None, FIRST_MOMENT), (2, "T2", "D", None)],
+        [(3, "T0", "D", later), (4, "T2", "D", later), (5, None, "C", later), (6, "T3", None, later)],
+    ]
+    names = ("row_no", "transaction_id", "customer_id", "transaction_datetime")
+    for second, rows in enumerate(batches, start=1):
+        file = tmp_path / f"landing/{second}.parquet"
+        write_rows(file, "card_transactions", [dict(zip(names, row, strict=True)) for row in rows])
+        os.utime(file, (second, second))
+    stream = read_table_stream(spark, f"{tmp_path}/landing", "card_transactions", files_per_batch=1)
+    result = start_customer_velocity(stream, f"{tmp_path}/work").result()
+    assert plan_of(result).count("FileScan") == 1
+    assert rows_of(result) == [("C", 2, later, 3.0, 1)]

@@ -9,15 +9,19 @@ from pyspark.sql import types as T
 
 from tallyhouse.frames import quoted
 from tallyhouse.functions.numbers import DECIMAL_NUMBER
-from tallyhouse.sources.csv_records import DIALECT, number_records
+from tallyhouse.sources.csv_records import DIALECT, examine_with_flags, number_records
 from tallyhouse.sources.csv_trees import open_csv_tree
-from tallyhouse.sources.filesystem import literal_path
+from tallyhouse.sources.filesystem import data_files, literal_path
 
 _LOG = logging.getLogger(__name__)
 
 _MAX_ROWS_PER_FILE = 1_000_000
 _WHOLE_NUMBER = r"\A *+[+-]?+[0-9]++ *+\z"
 _INFINITY = r"(?i)\A *+[+-]?+inf(inity)?+ *+\z"
+_TRUTH = r"(?i)\A(true|false)\z"
+# One bit for each type that a cell fits, in order of preference.
+_WHOLE, _REAL, _BOOLEAN = 1, 2, 4
+_TYPES = {_WHOLE: T.LongType(), _REAL: T.DoubleType(), _BOOLEAN: T.BooleanType()}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -81,19 +85,27 @@ def infer_schema(spark: SparkSession, path: str) -> T.StructType:
 
     As in pandas, a column is ``BIGINT`` if every cell is a 64-bit integer, else ``DOUBLE`` if every
     cell is a number or missing, else ``BOOLEAN`` if every cell is true or false. Any other column is
-    text, and so are all columns of a table without rows.
+    text, and so are all columns of a table without rows. For plain files with one header, that scan
+    is the one that examines them.
     """
 
     def fits(cell: Column) -> Column:
         is_whole = cell.rlike(_WHOLE_NUMBER) & cell.try_cast("long").isNotNull()
         is_real = cell.isNull() | cell.rlike(DECIMAL_NUMBER) | cell.rlike(_INFINITY)
-        is_truth = cell.isNotNull() & F.lower(cell).isin("true", "false")
-        return F.array(F.every(is_whole), F.every(is_real), F.every(is_truth), F.lit(True))
-
-    cells, kinds = read_csv(spark, path), (T.LongType(), T.DoubleType(), T.BooleanType(), T.StringType())
-    by_place = cells.toDF(*[f"cell{n}" for n in range(len(cells.columns))])
-    found = zip(cells.columns, by_place.agg(*[fits(F.col(name)) for name in by_place.columns]).first(), strict=True)
-    return T.StructType([T.StructField(name, kinds[fitting.index(True)]) for name, fitting in found])
+        return F.when(is_whole, _WHOLE | _REAL).when(is_real, _REAL).when(cell.rlike(_TRUTH), _BOOLEAN).otherwise(0)
+
+    def first_type(fitting: int | None) -> T.DataType:
+        return next((kind for bit, kind in _TYPES.items() if bit & (fitting or 0)), T.StringType())
+
+    found = examine_with_flags(spark, [file for file in data_files(spark, path) if file.size], fits)
+    cells = read_csv(spark, path)
+    # Folders may add columns that no line holds.
+    if found is None or len(found) < len(cells.columns):
+        by_place = cells.toDF(*[f"cell{n}" for n in range(len(cells.columns))])
+        rows = by_place.select(F.array(*[fits(F.col(name)) for name in by_place.columns]).alias("flags"))
+        found = rows.agg(*[F.bit_and(F.col("flags")[n]) for n in range(len(cells.columns))]).first()
+    columns = zip(cells.columns, found, strict=True)
+    return T.StructType([T.StructField(name, first_type(fitting)) for name, fitting in columns])
 
 
 def typed_cell(text: Column, data_type: T.DataType) -> Column:

@@ -10,17 +10,20 @@ those files are read as lines, which are joined into records across all tasks.
 
 import csv
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import and_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
 from tallyhouse.functions.numbers import as_flag
+from tallyhouse.functions.text import null_markers
 from tallyhouse.sources.filesystem import Entry, literal_path, read_bytes
-from tallyhouse.sources.scratch import materialize, releases_scratch
+from tallyhouse.sources.scratch import materialize, once_per_call, releases_scratch
 
 DIALECT = {
     "header": True,
@@ -63,17 +66,45 @@ def examine(spark: SparkSession, files: Sequence[Entry]) -> list[CsvFile]:
     """Learn all files' headers and kinds in one distributed pass. An unchanged file is looked at once."""
     known = {file: _EXAMINED.get(file) for file in files}
     if new := [file for file, found in known.items() if found is None]:
-        known |= _examine(spark, new)
-        if len(_EXAMINED) > _MAX_REMEMBERED_FILES:
-            _EXAMINED.clear()
-        _EXAMINED.update(known)
+        known |= _examine(spark, new, _summarize(_lines(spark, [file.path for file in new])))
+        _remember(known)
     return [known[file] for file in files]
 
 
+def examine_with_flags(
+    spark: SparkSession, files: Sequence[Entry], flags: Callable[[Column], Column]
+) -> list[int] | None:
+    """Examine the files, and find in the same pass the ``flags`` that all cells of each column share.
+
+    ``flags`` turns a cell, null if it is missing, into bits. The pass takes every line for a record
+    under the first file's header. If that proves wrong, or the files need no examining, the result
+    is ``None`` and the caller has to scan the cells itself.
+    """
+    if all(file in _EXAMINED for file in files):
+        return None
+    header, text = _header(spark, files[0].path, b""), F.btrim("value", F.lit("\r"))
+    lines = _lines(spark, [file.path for file in files]).withColumn("cells", _split_cells(text))
+    is_header, of_absent = F.col("cells") == F.lit(list(header)), flags(F.lit(None).cast("string"))
+    lines = lines.withColumn("is_data", (text != "") & ~is_header)
+    lines = lines.withColumn("flags", F.transform(F.transform("cells", null_markers), flags))
+    by_place = [F.when(F.col("is_data"), F.coalesce(F.get("flags", n), of_absent)) for n in range(len(header))]
+    shared = F.array(*map(F.bit_and, by_place))
+    summaries = _summarize(lines, F.count_if(is_header).alias("n_headers"), shared.alias("shared"))
+    examined = _examine(spark, files, summaries)
+    _remember(examined)
+
+    are_alike = all(file.is_plain and file.header == header for file in examined.values())
+    if not are_alike or any(summary.n_headers != 1 for summary in summaries):
+        return None
+    with_rows = [summary.shared for summary in summaries if None not in summary.shared]
+    return [reduce(and_, of_files) for of_files in zip(*with_rows, strict=True)] or None
+
+
 def read_cells(spark: SparkSession, files: Sequence[CsvFile], n_cells: int) -> DataFrame:
     """The data records' leading cells as text, ``cell0`` and so on; an empty or absent cell is null.
 
     ``file``, ``block`` and ``position`` give their order. Positions are consecutive within a block.
+    A job that asks for the same files again doesn't join their lines into records again.
     """
     names, parts = [f"cell{n}" for n in range(n_cells)], []
     if plain := [literal_path(file.path) for file in files if file.is_plain]:
@@ -81,7 +112,8 @@ def read_cells(spark: SparkSession, files: Sequence[CsvFile], n_cells: int) -> D
         parts.append(cells.select(*names, *_place()))
     if others := [file.path for file in files if not file.is_plain]:
         cells = [F.nullif(F.get("cells", n), F.lit("")).alias(name) for n, name in enumerate(names)]
-        parts.append(_joined_records(spark, others).select(*cells, "file", F.lit(0).alias("block"), "position"))
+        records = once_per_call((spark, _joined_records, *others), partial(_joined_records, spark, others))
+        parts.append(records.select(*cells, "file", F.lit(0).alias("block"), "position"))
     return union_all(parts)
 
 
@@ -97,18 +129,28 @@ def number_records(cells: DataFrame, name: str) -> DataFrame:
     return stored.join(shifts, ["file", "block"]).withColumn(name, F.col("position") + F.col("shift"))
 
 
-def _examine(spark: SparkSession, files: Sequence[Entry]) -> Iterator[tuple[Entry, CsvFile]]:
+def _summarize(lines: DataFrame, *more: Column) -> list[Row]:
+    """For each file: its name, the start of its first line, whether its lines are plain, and ``more`` aggregates."""
     line = F.col("value")
     is_simple = line.contains(",") & ~line.contains('"') & ~line.contains("\r")
     order = F.when((F.col("block") == 0) & ~line.isin("", "\r"), F.col("position"))
     start = F.substring(F.min_by(line, order).cast("binary"), 1, _SHORT_HEADER_BYTES)
-    lines = _lines(spark, [file.path for file in files])
-    summaries = lines.groupBy("file").agg(start, F.collect_set(is_simple | line.rlike(_PLAIN_LINE)))
-    found = {unquote(uri): (uri, first_line, kinds) for uri, first_line, kinds in summaries.collect()}
+    return lines.groupBy("file").agg(start, F.collect_set(is_simple | line.rlike(_PLAIN_LINE)), *more).collect()
+
+
+def _examine(spark: SparkSession, files: Sequence[Entry], summaries: Sequence[Row]) -> dict[Entry, CsvFile]:
+    found, examined = {unquote(uri): (uri, first_line, kinds) for uri, first_line, kinds, *_ in summaries}, {}
     for file in files:
         uri, first_line, kinds = found.get(file.path, (file.path, None, []))
         is_plain = first_line is not None and all(kinds)
-        yield file, CsvFile(file.path, uri, _header(spark, file.path, first_line or b""), is_plain)
+        examined[file] = CsvFile(file.path, uri, _header(spark, file.path, first_line or b""), is_plain)
+    return examined
+
+
+def _remember(files: Mapping[Entry, CsvFile]) -> None:
+    if len(_EXAMINED) > _MAX_REMEMBERED_FILES:
+        _EXAMINED.clear()
+    _EXAMINED.update(files)
 
 
 def _header(spark: SparkSession, path: str, first_line: bytes) -> tuple[str, ...]:
@@ -217,4 +259,5 @@ def _split_cells(record: Column) -> Column:
         inside, after = (F.regexp_extract(cell, rf'(?s)\A"({_QUOTED})"(.*)', group) for group in (1, 2))
         return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1), unquoted)
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    return F.when(record.contains('"'), F.transform(cells, unquoted)).otherwise(F.split(record, ","))

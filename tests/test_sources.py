@@ -20,13 +20,13 @@ from tallyhouse.jobs.first_look import csv_inferred_profile
 from tallyhouse.plans.sampling import split_three_way
 from tallyhouse.plans.transactions import fraud_history_features
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources import scratch
-from tallyhouse.sources.csv_files import infer_schema, read_csv, write_csv
+from tallyhouse.sources import csv_records, scratch
+from tallyhouse.sources.csv_files import infer_schema, read_csv, read_header, write_csv
 from tallyhouse.sources.csv_records import UnreadableCsv
 from tallyhouse.sources.outputs import latest_run, new_run, publish_tables
 from tallyhouse.sources.tables import read_table
 from tests.awkward_tables import TEXTS
-from tests.support import assert_same_rows, csv_frame, only_run, plan_of, rows_of, session_settings
+from tests.support import assert_same_rows, count_jobs, csv_frame, only_run, plan_of, rows_of, session_settings
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 # Made up for the test: contents on which simple ways of reading CSV disagree.
@@ -39,6 +39,22 @@ TRICKY_FILES = {
     "one long cell": 'a,b\n1,"' + "x,y\n" * 500 + '"\n2,z',
     "anything": "a,b,c\n" + "".join(random.Random(0).choices('x",\n\r ', k=3000)) + 'x"\n',
 }
+# Made up for the test: odd deliveries, each with the types of its columns.
+ODD_DELIVERIES = {
+    "gaps": ({"a.csv": 'a,b,c,d,e\n1,NA,true,"",1\n\n2,1,,,2,x\n3,2,true,\n'}, "bigint double string double double"),
+    "quotes": (
+        {"a.csv": '"a,",b,c,d\r\n"1","""2""","1,2","FALSE"\r\n\r\n 2 ,3,4,tRue'},
+        "bigint string string boolean",
+    ),
+    "limits": ({"a.csv": "\ufeffa,b,c,d\n9223372036854775808,-Inf,1\0,fal\u017fe\n"}, "double double string string"),
+    "late cells": ({"a.csv": "a,b\n" + "1,1\n" * 99, "b.csv": "a,b\n", "c.csv": "a,b\n1.5,x\n"}, "double string"),
+    "one column": ({"a.csv": "a\n1\n\n1\n"}, "bigint"),
+    "blank line": ({"a.csv": "a\n1\n \n"}, "string"),
+    "repeated header": ({"a.csv": "a,b\n1,2\na,b\n"}, "string string"),
+    "other headers": ({"a.csv": "a,b\n1,x\n", "b.csv": "b,a,c\ny,2,3\n"}, "bigint string double"),
+    "folders": ({"day=1/a.csv": "a\n1\n", "day=2/a.csv": "a\n2\n"}, "bigint bigint"),
+    "line breaks": ({"a.csv": 'a,b\n1,"x\ny,z"\n2,\n'}, "bigint string"),
+}
 
 
 @pytest.mark.parametrize("name", ["bank_customers", "card_transactions"])
@@ -95,6 +111,34 @@ def test_types_are_inferred_from_every_cell_and_names_are_kept(spark, tmp_path):
     assert infer_schema(spark, f"{tmp_path}/no rows.csv").simpleString() == "struct<a:string,b:string>"
 
 
+@pytest.mark.parametrize("name", ODD_DELIVERIES)
+def test_types_do_not_depend_on_whether_the_files_were_examined_before(spark, tmp_path, name):
+    files, types = ODD_DELIVERIES[name]
+    for file, content in files.items():
+        (tmp_path / file).parent.mkdir(exist_ok=True)
+        (tmp_path / file).write_bytes(content.encode())
+    with session_settings(spark, {SPLIT_SIZE: "200"}):
+        first, again = (infer_schema(spark, str(tmp_path)) for _ in range(2))
+    assert first == again and [field.dataType.simpleString() for field in first] == types.split()
+
+
+def test_types_of_plain_files_take_no_pass_beyond_the_one_that_finds_their_headers(spark, tmp_path):
+    for name in ("one", "other"):
+        write_csv(spark.range(100, numPartitions=2).selectExpr("id", "'a, b' AS text"), f"{tmp_path}/{name}")
+    schema, n_jobs = count_jobs(spark, lambda: infer_schema(spark, f"{tmp_path}/one").simpleString())
+    assert schema == "struct<id:bigint,text:string>"
+    assert n_jobs == count_jobs(spark, lambda: read_header(spark, f"{tmp_path}/other"))[1] > 0
+
+
+def test_a_profile_joins_lines_into_records_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "t.csv").write_text('n,text\n1,"x\ny"\n1,"x\ny"\n,\n')
+    calls, join = [], csv_records._joined_records
+    monkeypatch.setattr(csv_records, "_joined_records", lambda *given: calls.append(given) or join(*given))
+    profile = csv_inferred_profile(spark, f"{tmp_path}/t.csv")
+    assert [row[:5] for row in rows_of(profile)] == [("n", "DOUBLE", 1, 2, 1), ("text", "STRING", 1, 2, 1)]
+    assert len(calls) == 1
+
+
 def test_an_exercise_may_name_its_tables_and_keys_differently(spark, tmp_path):
     (tmp_path / "borrowers.csv").write_text("borrower_id,credit_score\nBR1,712\n")
     (tmp_path / "train.csv").write_text("loan_id,days_to_early_default,default_flag\nL1,1095,0\n")

Read each copy back in one pass in csv_publish

Symptom: Every CSV copy was read twice after it was written, first only to learn its header and whether any record spans lines.
Evidence: On the smaller tables (0.01 GB) the run read 2,439,532 rows and 130 MB in 155 stages, 84 of them scans.
Fix: Watch for line breaks while the rows are written, so that read_csv can skip its first pass over tables without any. Both copies are still parsed in full for the receipts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1277 -> 1322 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 16.25 -> 10.81 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 5576 -> 5495 s, shuffle 10.57 -> 10.57 GB, spill 4.00 -> 3.37 GB, read 97.55 -> 64.91 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1476 -> 1282 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 16.20 -> 10.76 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import small_table
 from tallyhouse.functions.numbers import total
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.csv_files import read_csv, write_csv
+from tallyhouse.sources.csv_files import read_csv, write_csv_to_read_back
 from tallyhouse.sources.outputs import new_run
 from tallyhouse.sources.scratch import releases_scratch
 from tallyhouse.sources.tables import read_tables
@@ -37,7 +37,7 @@ def csv_publish(
 
 
 def _deliver(df: DataFrame, path: str) -> tuple[int, int, int]:
-    write_csv(df, path)
+    write_csv_to_read_back(df, path)
     cells = read_csv(df.sparkSession, path, markers_as_null=False)
     n_rows, n_filled, n_chars = cells.agg(
         F.count("*"),

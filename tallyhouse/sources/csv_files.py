@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.frames import quoted
 from tallyhouse.functions.numbers import DECIMAL_NUMBER
-from tallyhouse.sources.csv_records import DIALECT, examine_with_flags, number_records
+from tallyhouse.sources.csv_records import DIALECT, examine_with_flags, note_plain, number_records
 from tallyhouse.sources.csv_trees import open_csv_tree
 from tallyhouse.sources.filesystem import data_files, literal_path
 
@@ -31,6 +31,19 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.withColumns(times).write.options(**DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE, lineSep="\n").csv(path)
 
 
+def write_csv_to_read_back(df: DataFrame, path: str) -> None:
+    """As ``write_csv``, and spare ``read_csv`` its first pass over the files if every record is one line.
+
+    The writer quotes whatever else is special, so only line breaks are looked for as the rows go by.
+    """
+    texts = [F.col(quoted(field.name)) for field in df.schema if isinstance(field.dataType, T.StringType)]
+    text, breaks = F.concat_ws("", *texts), Observation()
+    write_csv(df.observe(breaks, F.count_if(text.contains("\n") | text.contains("\r")).alias("n_rows")), path)
+    # A line without a comma may be blank, and a plain file has no such record.
+    if not breaks.get["n_rows"] and len(df.columns) > 1 and all(name.isprintable() for name in df.columns):
+        note_plain(df.sparkSession, data_files(df.sparkSession, path), df.columns)
+
+
 def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
     """The text cells of a folder from ``write_csv``.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import union_all
 from tallyhouse.functions.numbers import as_flag
 from tallyhouse.functions.text import null_markers
-from tallyhouse.sources.filesystem import Entry, literal_path, read_bytes
+from tallyhouse.sources.filesystem import Entry, literal_path, open_path, read_bytes
 from tallyhouse.sources.scratch import materialize, once_per_call, releases_scratch
 
 DIALECT = {
@@ -100,6 +100,12 @@ def examine_with_flags(
     return [reduce(and_, of_files) for of_files in zip(*with_rows, strict=True)] or None
 
 
+def note_plain(spark: SparkSession, files: Sequence[Entry], header: Sequence[str]) -> None:
+    """Spare ``examine`` its pass over files whose writer knows their header, and that they are plain."""
+    uris = {file: open_path(spark, file.path)[1].toUri().toString() for file in files}
+    _remember({file: CsvFile(file.path, uri, tuple(header), True) for file, uri in uris.items()})
+
+
 def read_cells(spark: SparkSession, files: Sequence[CsvFile], n_cells: int) -> DataFrame:
     """The data records' leading cells as text, ``cell0`` and so on; an empty or absent cell is null.
 

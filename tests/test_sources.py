@@ -17,16 +17,27 @@ from pyspark.sql.types import StructType
 from tallyhouse.frames import small_table
 from tallyhouse.functions.text import MISSING_MARKERS
 from tallyhouse.jobs.first_look import csv_inferred_profile
+from tallyhouse.jobs.publishing import csv_publish
 from tallyhouse.plans.sampling import split_three_way
 from tallyhouse.plans.transactions import fraud_history_features
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources import csv_records, scratch
-from tallyhouse.sources.csv_files import infer_schema, read_csv, read_header, write_csv
+from tallyhouse.sources.csv_files import infer_schema, read_csv, read_header, write_csv, write_csv_to_read_back
 from tallyhouse.sources.csv_records import UnreadableCsv
+from tallyhouse.sources.csv_trees import open_csv_tree
 from tallyhouse.sources.outputs import latest_run, new_run, publish_tables
 from tallyhouse.sources.tables import read_table
 from tests.awkward_tables import TEXTS
-from tests.support import assert_same_rows, count_jobs, csv_frame, only_run, plan_of, rows_of, session_settings
+from tests.support import (
+    assert_same_rows,
+    count_jobs,
+    csv_frame,
+    only_run,
+    plan_of,
+    rows_of,
+    session_settings,
+    write_bank,
+)
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 # Made up for the test: contents on which simple ways of reading CSV disagree.
@@ -76,6 +87,37 @@ def test_every_short_mix_of_special_characters_survives(spark, tmp_path):
     assert rows_of(read_csv(spark, f"{tmp_path}/out", markers_as_null=False)) == rows_of(original)
 
 
+@pytest.mark.parametrize(
+    ("characters", "names", "is_known"),
+    [('a"\0,\t \\#', ["a.b", 'say "c"'], True), ("a\n", "ab", False), ("a\r", "ab", False), ("a ", "a", False)],
+)
+def test_what_the_writer_knows_is_what_examining_finds(spark, tmp_path, monkeypatch, characters, names, is_known):
+    texts = [None, None, *("".join(mix) for size in (1, 2, 3) for mix in product(characters, repeat=size))]
+    schema = ", ".join(f"cell{n} STRING" for n in range(len(names)))
+    original = small_table(spark, [[text] * len(names) for text in texts], schema).toDF(*names)
+    write_csv_to_read_back(original, path := f"{tmp_path}/out 100%")
+    known, n_jobs = count_jobs(spark, lambda: open_csv_tree(spark, path).files)
+    assert (n_jobs == 0) == is_known
+    monkeypatch.setattr(csv_records, "_EXAMINED", {})
+    assert known == open_csv_tree(spark, path).files
+
+
+def test_publishing_examines_only_the_tables_with_line_breaks(spark, tmp_path, monkeypatch):
+    merchants = [{"merchant_id": "M", "merchant_name": 'a "b", c', "merchant_city": ""}] * 2 + [{}]
+    folder = write_bank(tmp_path / "in", merchants=merchants, businesses=[{"business_id": "B\r\n1"}])
+    examined, lines = set(), csv_records._lines
+
+    def recording(session, paths):
+        examined.update(Path(path).parent.name for path in paths)
+        return lines(session, paths)
+
+    monkeypatch.setattr(csv_records, "_lines", recording)
+    receipts = rows_of(csv_publish(spark, folder, f"{tmp_path}/out", f"{tmp_path}/published"))
+    assert examined == {"businesses"}
+    counts = {"merchants": (3, 14, 18), "businesses": (1, 7, 4)}
+    assert len(receipts) == 20 and all(row[2:] == counts.get(row[0], (0, 0, 0)) for row in receipts)
+
+
 def test_other_tools_read_the_written_text_unchanged(spark, tmp_path):
     write_csv(small_table(spark, [(text, n) for n, text in enumerate(TEXTS)], "text STRING, n INT"), f"{tmp_path}/out")
     written = csv_frame(tmp_path / "out", engine="python", keep_default_na=False, dtype={"text": str}).sort_values("n")
